@@ -1,0 +1,20 @@
+"""One row per phone, from rows with telephone text in ``number``."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adsift.functions.phones import phone_keys, phone_pieces
+
+
+def explode_pieces(rows: DataFrame) -> DataFrame:
+    """Repeat each row per piece of its ``number``, adding ``piece_no`` and ``phone``.
+
+    No row is lost: one without a number gives piece 0 with a null phone.
+    """
+    pieces = F.coalesce(phone_pieces("number"), F.array(F.lit(None)))
+    return rows.select("*", F.posexplode(pieces).alias("piece_no", "phone"))
+
+
+def explode_phone_keys(rows: DataFrame) -> DataFrame:
+    """Repeat each row per distinct ``phone_key`` in its ``number``; rows without one are left out."""
+    return rows.withColumn("phone_key", F.explode(phone_keys("number")))

@@ -1,0 +1,50 @@
+"""Where redirects finally lead."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adsift.functions.urls import resolve_href, url_key
+from adsift.operators.chains import chain_ends
+from adsift.operators.joins import lookup_join
+from adsift.operators.pages import is_redirect
+
+MAX_REDIRECTS = 20
+
+
+def _refuse_invalid(targets: DataFrame) -> DataFrame:
+    return targets.withColumn("refusal", F.when(F.isnull("url_key"), "invalid"))
+
+
+def redirect_destinations(
+    pages: DataFrame, screen: Callable[[DataFrame], DataFrame] = _refuse_invalid
+) -> DataFrame:
+    """One row per redirect among the current ``pages``, with the end of its chain.
+
+    ``outcome`` is ``landed``, ``missing``, ``too_many_redirects`` or the ``refusal`` that ``screen`` gives a
+    target's ``url_key``. ``final_key`` is the key landed on or found missing, ``fetch_id`` and
+    ``final_status`` are those of the page landed on, and ``hops`` counts the redirects followed.
+    """
+    targets = pages.where(is_redirect()).select(
+        F.col("url_key").alias("node"), url_key(resolve_href("url", "location")).alias("url_key")
+    )
+    stored = pages.select("url_key", "fetch_id", "status", is_redirect().alias("redirects"))
+    admitted = F.isnull("refusal")
+    links = screen(lookup_join(targets, stored, "url_key")).select(
+        "node",
+        F.when(admitted & F.col("redirects"), F.col("url_key")).alias("next"),
+        F.lit(1).cast("bigint").alias("steps"),
+        F.coalesce("refusal", F.when(F.isnull("fetch_id"), "missing").otherwise("landed")).alias("outcome"),
+        F.when(admitted, F.struct("url_key", "fetch_id", "status")).alias("target"),
+    )
+    arrived = F.isnull("next") & (F.col("steps") <= MAX_REDIRECTS)
+    target = F.when(arrived, F.col("target"))
+    return chain_ends(links, MAX_REDIRECTS).select(
+        F.col("node").alias("url_key"),
+        F.when(arrived, F.col("outcome")).otherwise("too_many_redirects").alias("outcome"),
+        F.when(arrived, F.col("steps").cast("int")).alias("hops"),
+        target.url_key.alias("final_key"),
+        target.status.alias("final_status"),
+        target.fetch_id.alias("fetch_id"),
+    )

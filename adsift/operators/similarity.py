@@ -1,0 +1,22 @@
+"""Finding all texts that are one typing error apart, without comparing texts that are not."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def one_edit_pairs(rows: DataFrame, text: str, scope: str) -> DataFrame:
+    """The distinct ``lesser`` and ``greater`` texts of a ``scope`` that one edit turns into each other.
+
+    Each text is listed once per character, with that character cut out. Two texts differ by a replacement if
+    they agree after the same cut, and by an insertion if one is the other after a cut. Whatever the join
+    pairs up is thus a result, and a key has at most as many texts as there are characters to fill its gap.
+    ``rows`` must be distinct.
+    """
+    place = F.col("place")
+    cuts = rows.select(scope, text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("place")).withColumn(
+        "rest", F.overlay(text, F.lit(""), place, 1)
+    )
+    replaced = cuts.join(cuts.withColumnRenamed(text, "other"), [scope, "place", "rest"]).where(F.col(text) < F.col("other"))
+    inserted = cuts.withColumnRenamed("rest", "other").join(rows.select(scope, text).toDF(scope, "other"), [scope, "other"], "left_semi")
+    pair = [scope, F.least(text, "other").alias("lesser"), F.greatest(text, "other").alias("greater")]
+    return replaced.select(pair).unionByName(inserted.select(pair).distinct())
