@@ -18,6 +18,14 @@ from adsift.operators.similarity import one_edit_pairs
 from adsift.sources.storage import materialize, output_folder, publish_table
 from adsift.sources.tables import read_table
 
+__all__ = [
+    "phone_directory",
+    "top_advertisers",
+    "phone_cohorts",
+    "advertiser_clusters",
+    "similar_advertiser_names",
+]
+
 
 def phone_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table ``directory``: one row per phone, with its usual name and category and its ads.

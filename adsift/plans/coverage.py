@@ -15,6 +15,15 @@ from adsift.profiles import AD_BOARD, ALL_LINKS, SiteProfile
 from adsift.sources.storage import materialize
 from adsift.sources.tables import read_distinct, read_table
 
+__all__ = [
+    "broken_ad_links",
+    "orphan_ad_pages",
+    "pagination_ends",
+    "search_page_gaps",
+    "most_linked_ads",
+    "page_link_rank",
+]
+
 
 def broken_ad_links(
     spark: SparkSession, data_dir: str, spider: str = "main", profile: SiteProfile = AD_BOARD

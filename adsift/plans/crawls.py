@@ -14,6 +14,16 @@ from adsift.sources.storage import Folder, materialize, output_folder, publish_t
 from adsift.sources.tables import read_distinct, read_table
 from adsift.sources.workbooks import MAX_DATA_ROWS, write_workbooks
 
+__all__ = [
+    "crawl_ads",
+    "crawl_links",
+    "scrape_content",
+    "scrape_harvested_links",
+    "crawl_to_phone_workbooks",
+    "follow_pagination",
+    "crawl_similar_ads",
+]
+
 # The spiders whose start URLs are listing pages.
 LISTING_SPIDERS = ("main", "links")
 

@@ -13,6 +13,8 @@ from adsift.operators.redirects import MAX_REDIRECTS
 from adsift.sources.storage import Folder, materialize, materialize_with, output_folder
 from adsift.sources.tables import SCHEMAS, read_table
 
+__all__ = ["fetch_live_pages"]
+
 
 def fetch_live_pages(
     spark: SparkSession,

@@ -21,6 +21,20 @@ from adsift.operators.sizing import spread
 from adsift.profiles import AD_BOARD, ARTICLE_FIELDS, NAVIGATION_LINKS, SiteProfile
 from adsift.sources.tables import read_table
 
+__all__ = [
+    "extract_record",
+    "extract_name",
+    "extract_category",
+    "extract_number",
+    "extract_links",
+    "extract_next_page",
+    "filter_has_next",
+    "extract_all_numbers",
+    "extract_by_selectors",
+    "scrape_article_pages",
+    "harvest_navigation_links",
+]
+
 # Every task needs every rule of a selector table, which is therefore limited like a setting.
 MAX_SELECTOR_RULES = 10_000
 

@@ -22,6 +22,22 @@ from adsift.operators.site import StoredSites
 from adsift.sources.storage import materialize, output_folder, publish_table
 from adsift.sources.tables import read_distinct, read_table
 
+__all__ = [
+    "seed_urls",
+    "page_scan",
+    "filter_http_success",
+    "resolve_url",
+    "canonical_url",
+    "dedup_urls",
+    "filter_allowed_domains",
+    "parse_robots",
+    "filter_robots",
+    "resolve_redirects",
+    "follow_links",
+    "next_fetch_batches",
+    "retry_candidates",
+]
+
 
 def seed_urls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each spider's start URLs, with the spellings of one URL merged and counted.

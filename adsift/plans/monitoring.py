@@ -15,6 +15,14 @@ from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.storage import materialize
 from adsift.sources.tables import read_table
 
+__all__ = [
+    "fetch_status_rollup",
+    "selector_drift",
+    "robots_compliance_audit",
+    "page_change_rates",
+    "ignorable_url_parameters",
+]
+
 
 def fetch_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report fetches, response classes, bytes and download time per host and day, per host, and overall."""

@@ -8,6 +8,8 @@ from adsift.operators.phones import explode_pieces
 from adsift.profiles import AD_FIELDS
 from adsift.sources.tables import read_distinct, read_table
 
+__all__ = ["split_phones", "explode_phones", "reset_row_index", "normalize_phones"]
+
 
 def split_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to every record the list ``phone``: its number split at commas and the white space after them."""

@@ -12,6 +12,15 @@ from adsift.operators.versions import newest, version_history
 from adsift.sources.storage import materialize, output_folder, publish_table
 from adsift.sources.tables import read_distinct, read_table
 
+__all__ = [
+    "validate_ad_records",
+    "review_sample",
+    "ad_contact_history",
+    "crawl_run_diff",
+    "ad_survival",
+    "category_summary",
+]
+
 # The problems for which a record is held back.
 BLOCKING_PROBLEMS = ("bad_link", "no_phone")
 

@@ -21,6 +21,8 @@ from adsift.sources.storage import materialize, output_folder
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import read_table
 
+__all__ = ["crawl_ads_resume", "continue_crawl"]
+
 FIRST_STOP = datetime(2025, 4, 15, tzinfo=UTC)
 
 # `kind` is "listing" or "record" for a page that is done, and "start", "next" or "ad" for a waiting URL.

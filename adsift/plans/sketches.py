@@ -13,6 +13,14 @@ from adsift.operators.records import all_runs
 from adsift.sources.storage import materialize, output_folder, publish_table
 from adsift.sources.tables import read_distinct, read_table
 
+__all__ = [
+    "approx_distinct_urls",
+    "approx_run_overlap",
+    "approx_frequent_phones",
+    "approx_fetch_quantiles",
+    "approx_seen_filter",
+]
+
 # 2**14 registers or hashes give a standard error of about 0.8%.
 _SKETCH_SIZE_LOG2 = 14
 

@@ -18,6 +18,8 @@ from adsift.sources.storage import materialize, output_folder, publish_table
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import read_distinct, read_table
 
+__all__ = ["page_store_merge", "ad_records_upsert", "recrawl_and_merge", "erase_opt_outs"]
+
 
 class IncompleteErasure(RuntimeError):
     """The table no longer shows the erased records, but folders of earlier runs still hold them."""

@@ -15,6 +15,8 @@ from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import stream_table
 from adsift.streaming.runner import for_each_batch, run_stream
 
+__all__ = ["stream_pages_to_phones", "stream_fetch_health", "stream_crawl_sessions"]
+
 
 def stream_pages_to_phones(
     spark: SparkSession,

@@ -14,6 +14,8 @@ from adsift.sources.tables import stream_table
 from adsift.sources.workbooks import sheet_rows
 from adsift.streaming.runner import for_each_batch
 
+__all__ = ["stream_phone_registry", "clean_phones_inbox"]
+
 
 def stream_phone_registry(
     spark: SparkSession,

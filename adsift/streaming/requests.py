@@ -17,6 +17,8 @@ from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import read_table, stream_table
 from adsift.streaming.runner import for_each_batch
 
+__all__ = ["stream_admit_requests", "stream_request_fetch_match"]
+
 # How long a request waits for its fetch.
 MAX_WAIT = HOUR
 

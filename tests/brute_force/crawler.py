@@ -1,5 +1,6 @@
 """A crawler that visits the stored pages one by one."""
 
+import re
 from collections import deque
 
 from tests.brute_force import pages, urls
@@ -13,6 +14,10 @@ def redirects(fetch):
     return fetch.status in (301, 302, 303, 307, 308) and bool(fetch.location)
 
 
+def ad_fetches(fetches):
+    return {fetch for fetch in fetches if succeeded(fetch) and re.search("-adv[0-9]", fetch.url)}
+
+
 def histories(fetches):
     """Each URL key's distinct fetches, oldest first."""
     by_key = {}

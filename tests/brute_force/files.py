@@ -8,6 +8,8 @@ import zipfile
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+from tests.brute_force import phones
+
 FIELDS = ("link", "name", "category", "number")
 
 
@@ -63,6 +65,19 @@ def is_usable(cells):
     return cells is not None and "number" in header(cells).values()
 
 
+def cleaned_rows(workbook):
+    cells = sheet_cells(workbook.file_bytes)
+    ads = sheet_ads(cells) if is_usable(cells) else []
+    rows = [(*ad, phone or None) for ad in ads for phone in phones.pieces(ad[3])]
+    return [(workbook.workbook_id, row_index, *row) for row_index, row in enumerate(rows)]
+
+
+def counting_workbooks(workbooks):
+    """Each path's newest usable workbook."""
+    in_order = sorted(workbooks, key=lambda workbook: (workbook.modified_at, workbook.workbook_id))
+    return {book.file_path: book for book in in_order if is_usable(sheet_cells(book.file_bytes))}.values()
+
+
 def parsed(text, feed_format):
     try:
         return minidom.parseString(text).documentElement if feed_format == "xml" else json.loads(text)
@@ -122,3 +137,20 @@ def salvaged_items(text, feed_format):
     spans = json_spans(text) if feed_format == "json" else re.findall("(?s)(?=(<item>.*?</item>))", text)
     items = [parsed(span, feed_format) for span in spans]
     return [json_item(item) if feed_format == "json" else xml_item(item) for item in items if item is not None]
+
+
+def feed_in_folder(folder, feed_format):
+    return [item for file in folder.rglob("part-*") for item in feed_items(file.read_bytes().decode(), feed_format)]
+
+
+def sheet_texts(cells):
+    """The header and data rows as tuples of text."""
+    last_row, last_column = max(row for row, _ in cells), max(header(cells))
+    return [
+        tuple(cells.get((row, column), [None])[0] for column in range(1, last_column + 1))
+        for row in range(1, last_row + 1)
+    ]
+
+
+def sheets_in_folder(folder):
+    return {file: sheet_texts(sheet_cells(file.read_bytes())) for file in sorted(folder.rglob("*")) if file.is_file()}
