@@ -1,0 +1,76 @@
+"""What the models may look at."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from adsift.functions.expressions import ColumnOrName, pipe
+from adsift.functions.phones import phone_keys
+from adsift.functions.text import category_key, null_if_empty
+from adsift.functions.urls import host_of, path_and_query
+
+
+def name_words(name: ColumnOrName) -> Column:
+    """The words of a name in lower case, without punctuation; empty for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def advertiser_clues(name: ColumnOrName, number: ColumnOrName) -> Column:
+    """Hints at an advertiser's category: the name, its words, the phones, and how many of each there are.
+
+    Every ad has the clue ``any``, which decides when nothing else is known.
+    """
+    return pipe(
+        F.struct(name_words(name).alias("words"), phone_keys(number).alias("phones")),
+        """ad -> array_distinct(concat(
+            array('any', 'name ' || array_join(ad.words, ' '), concat_ws(' ', 'sizes', size(ad.words), size(ad.phones))),
+            transform(ad.words, word -> 'word ' || word),
+            transform(ad.phones, phone -> 'phone ' || phone)))""",
+    )
+
+
+def url_tokens(key: ColumnOrName) -> Column:
+    """A URL key's host, folders, query parameter names, and the size of its numbers, which tells an ad's age."""
+    return pipe(
+        F.struct(host_of(key).alias("host"), path_and_query(key).alias("rest")),
+        r"""url -> array_distinct(concat(
+            array(url.host),
+            regexp_extract_all(url.rest, r'/[^/?]*+(?=/)|(?<=[?&])[^?&=]*+=', 0),
+            transform(regexp_extract_all(url.rest, r'[0-9]{3,}', 0), digits -> rpad(left(digits, 2), length(digits), '0'))))""",
+    )
+
+
+def comparable_ad() -> Column:
+    """An ad's link, name, category and number in the form that ``pair_features`` compares."""
+    real_phones = F.filter(phone_keys("number"), lambda key: ~key.rlike(r"^(.)\1*$"))
+    letter_triples = F.regexp_extract_all(F.array_join(name_words("name"), " "), F.lit("(?=(...))"), 1)
+    return F.struct(
+        "link",
+        name_words("name").alias("words"),
+        letter_triples.alias("triples"),
+        real_phones.alias("phones"),
+        null_if_empty(category_key("category")).alias("category"),
+    )
+
+
+def pair_features(left: Column, right: Column) -> Column:
+    """How alike two ads are, as an array of numbers from 0 to 1 that is the same in either order."""
+
+    def overlap(part: str) -> Column:
+        return F.try_divide(F.size(F.array_intersect(left[part], right[part])), F.size(F.array_union(left[part], right[part])))
+
+    def both_have(part: str) -> Column:
+        return F.least(F.size(left[part]), F.size(right[part])) > 0
+
+    features = [
+        left.link == right.link,
+        both_have("phones"),
+        F.arrays_overlap(left.phones, right.phones),
+        overlap("phones"),
+        both_have("words"),
+        F.get(left.words, 0) == F.get(right.words, 0),
+        overlap("words"),
+        overlap("triples"),
+        left.category == right.category,
+        left.category != right.category,
+    ]
+    return F.array(*[F.zeroifnull(feature.cast("double")) for feature in features])

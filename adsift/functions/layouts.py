@@ -1,0 +1,84 @@
+"""What a page's markup looks like apart from its content, for finding templates and selectors."""
+
+import re
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from adsift.functions.expressions import ColumnOrName, pipe
+from adsift.functions.markup import PAGES_PER_READER, Nesting, Page, attributes_of, class_tokens, page_reader
+from adsift.functions.selectors import Step
+
+STEPS_TYPE = "array<struct<tag: string, class_token: string, attr_name: string, attr_value: string>>"
+
+# Besides classes, these attributes tend to belong to a template rather than to a page.
+_TEMPLATE_ATTRIBUTES = ("id", "itemprop", "role", "style")
+_DIGITS = re.compile(r"\d+")
+
+_AS_CSS = """steps -> array_join(transform(steps, step -> concat_ws('',
+    step.tag, '.' || step.class_token, '[' || step.attr_name || '="' || step.attr_value || '"]')), ' ')"""
+
+
+def layout_parts(html: ColumnOrName) -> Column:
+    """The sorted set of a page's ``parent>child`` elements. It ignores text, numbers and repetition."""
+    return _per_page(html, _layout_parts, "array<string>")
+
+
+def candidate_selectors(html: ColumnOrName) -> Column:
+    """Short selectors for each text on a page: their ``steps``, and the first ``text`` that they would give."""
+    return _per_page(html, _candidate_selectors, f"array<struct<steps: {STEPS_TYPE}, text: string>>")
+
+
+def as_css(steps: ColumnOrName) -> Column:
+    """A selector's steps in the notation that people know."""
+    return pipe(steps, _AS_CSS)
+
+
+def _per_page(html: ColumnOrName, describe: Callable[[Page], list], result: str) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(result))
+
+    @F.arrow_udf(result)
+    def describe_pages(bodies: pa.Array) -> pa.Array:
+        described = []
+        for start in range(0, len(bodies), PAGES_PER_READER):
+            read = page_reader(_naming_steps)
+            described += [describe(read(body)) if body else [] for body in bodies[start : start + PAGES_PER_READER].to_pylist()]
+        return pa.array(described, arrow_type)
+
+    return describe_pages.asNondeterministic()(html)
+
+
+def _naming_steps(name: str, markup: str) -> tuple[Step, ...]:
+    """The steps that tell an element from others of its tag."""
+    attributes = attributes_of(markup)
+    by_class = [Step(name, token) for token in sorted(set(class_tokens(attributes)))]
+    return (*by_class, *(Step(name, None, key, attributes[key]) for key in _TEMPLATE_ATTRIBUTES if key in attributes))
+
+
+def _layout_parts(page: Page) -> list[str]:
+    def label(element: Nesting) -> str:
+        names = [_DIGITS.sub("0", step.class_token or step.attr_value) for step in element.tag.mark]
+        return ".".join([element.tag.name, *names])
+
+    labels = {element: label(element) for element in set(page.nestings) if element.path}
+    return sorted({f"{labels.get(element.parent, '')}>{own}" for element, own in labels.items()})
+
+
+def _candidate_selectors(page: Page) -> list[tuple[tuple[Step, ...], str]]:
+    first_texts = {}
+    for place, nesting in enumerate(page.nestings):
+        if nesting.container.path and nesting.container not in first_texts and (text := page.text(place)):
+            first_texts[nesting.container] = text
+    proposed, results = set(), {}
+    for element, text in first_texts.items():
+        own = [Step(element.tag.name), *element.tag.mark]
+        named_ancestors = [ancestor.tag.mark for ancestor in element.path[:-1] if ancestor.tag.mark]
+        for step in own:
+            proposed.update([(step,)], [(outer, step) for mark in named_ancestors[-1:] for outer in mark])
+            for steps in [(step,), *((outer, step) for mark in named_ancestors for outer in mark)]:
+                results.setdefault(steps, text)
+    return [(steps, text) for steps, text in results.items() if steps in proposed]

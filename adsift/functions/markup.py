@@ -2,12 +2,19 @@
 
 Spark's own ``xpath`` functions need well-formed XML, which pages rarely are. This follows a browser where
 it matters for selectors: case, void and raw-text elements, implied and stray end tags, and entities.
-It does not move misplaced table content or reopen unclosed formatting elements.
+It does not add or move table parts, or reopen unclosed formatting elements.
+
+This code sees every byte of a crawl, so it builds no tree. Pages repeat their tags and their nesting, and each
+is worked out once; reading a page is then one regex split and two dictionary lookups per tag.
 """
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
+from operator import getitem
 
 
 def _names(text: str) -> frozenset[str]:
@@ -19,7 +26,6 @@ _VOID = _names("area base br col embed hr img input link meta param source track
 _VERBATIM = _names("iframe noembed noframes script style xmp")
 _TEXT_ONLY = _VERBATIM | _names("textarea title")
 _FOREIGN = _names("math svg")
-_FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _BLOCKS = _HEADINGS | _names(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -42,20 +48,30 @@ _IMPLIED_ENDS = (
     (_SECTIONS | _names("tr"), _names("colgroup tr"), _TABLE),
     (_SECTIONS, _SECTIONS, _TABLE),
     (_names("optgroup option"), _names("option"), _SPECIAL),
-    (_names("a"), _names("a"), _SCOPES),
+    (_names("a"), _names("a"), _SPECIAL),
 )
 
+# Browsers nest no deeper either. The limit keeps a page of unclosed tags from taking quadratic time.
+_MAX_DEPTH = 512
+
+PAGES_PER_READER = 2_000
+
 _SPACE = r" \t\n\f"
-_ATTRIBUTES = rf"""(?:[^>=]++|=[{_SPACE}]*+(?:"[^"]*+"?|'[^']*+'?|[^{_SPACE}>]*+))*+"""
-_TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z!?/]))*+)
-         (?: (<({"|".join(sorted(_TEXT_ONLY))})(?=[{_SPACE}/>]){_ATTRIBUTES}>)
-             ((?:[^<]++|<(?!/\3[{_SPACE}/>]))*+)
-           | (</?[a-z]{_ATTRIBUTES}>)
-           | <!--(?:-?>|.*?--!?>) | <(?!!--|/?[a-z])[^>]*+> | .* )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_TAG_REST = rf"""[^>=]*+(?:=(?:"[^"]*+"|[{_SPACE}]*+(?:"[^"]*+"?|'[^']*+'?|[^{_SPACE}>]*+))[^>=]*+)*+>"""
+_TEXT_ONLY_ELEMENT = "|".join(
+    rf"(?i:{name})(?=[{_SPACE}/>]){_TAG_REST}[^<]*+(?:<(?!/(?i:{name})[{_SPACE}/>])[^<]*+)*+"
+    for name in sorted(_TEXT_ONLY)
 )
-_NAME = re.compile(rf"</?([^{_SPACE}/>]+)")
+# What can follow "<": an end tag; a text-only element; a start tag; a comment; whatever was cut off.
+_MARKUP = re.compile(
+    rf"""<(?=[A-Za-z!?/])
+         (?: (/[A-Za-z]{_TAG_REST} | {_TEXT_ONLY_ELEMENT} | [A-Za-z]{_TAG_REST})
+           | !--(?:-?>|.*?--!?>) | (?!!--|/?[A-Za-z])[^>]*+>
+           | .* )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_TAG = re.compile(_TAG_REST)
+_NAME = re.compile(rf"/?([^{_SPACE}/>]+)")
 _ATTRIBUTE = re.compile(
     rf"""([^{_SPACE}/>][^{_SPACE}/>=]*)(?:[{_SPACE}]*=[{_SPACE}]*(?:"([^"]*)"|'([^']*)'|([^{_SPACE}>]*)))?"""
 )
@@ -79,85 +95,134 @@ def decode_entities(text: str, in_attribute: bool = False) -> str:
     return _ENTITY.sub(decode, text) if "&" in text else text
 
 
+def attributes_of(markup: str) -> dict[str, str]:
+    """The decoded attributes of a start tag. Of two with the same name, the first counts."""
+    found = _ATTRIBUTE.findall(markup, _NAME.match(markup).end(), _TAG.match(markup).end())
+    return {name.lower(): decode_entities("".join(value), in_attribute=True) for name, *value in reversed(found)}
+
+
+def class_tokens(attributes: dict[str, str]) -> list[str]:
+    """The tokens of the ``class`` attribute."""
+    return _CLASS_TOKEN.findall(attributes.get("class", ""))
+
+
+class Memo(dict):
+    """A dictionary that computes what it lacks. A hit costs no Python call, unlike one of a cached function."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key: Hashable) -> object:
+        value = self[key] = self._compute(key)
+        return value
+
+
+@dataclass(eq=False)
 class Tag:
-    """A start or end tag. Pages of one site repeat most tags, so equal tags share one object."""
-
-    def __init__(self, source: str):
-        head = _NAME.match(source)
-        self.name = name = head[1].lower()
-        self.is_start = source[1] != "/"
-        self.is_void = name in _VOID
-        self.self_closing = source.endswith("/>")
-        self.attributes = {
-            key.lower(): decode_entities(double or single or bare, in_attribute=True)
-            for key, double, single, bare in reversed(_ATTRIBUTE.findall(source, head.end()))
-        }
-        self.classes = _CLASS_TOKEN.findall(self.attributes.get("class", ""))
-        if self.is_start:
-            self.ends = [(ended, shields) for starts, ended, shields in _IMPLIED_ENDS if name in starts]
-        elif name in _TABLE or name in _CELLS or name in _SECTIONS or name == "tr":
-            self.ends = [({name}, _TABLE)]
-        elif name in _SPECIAL or name in _FORMATTING:
-            self.ends = [(_HEADINGS if name in _HEADINGS else {name}, _SCOPES)]
+    """All tags that agree in name, kind and the ``mark`` that the reader's user gave them."""
+
+    name: str
+    is_start: bool
+    self_closing: bool
+    mark: Hashable
+
+
+class Nesting(Memo):
+    """An element, known by its tag and those of its ancestors. ``nesting[tag]`` is the nesting after that tag."""
+
+    __hash__, __eq__ = object.__hash__, object.__eq__
+
+    def __init__(self, tag: Tag | None = None, parent: "Nesting | None" = None):
+        super().__init__(self._after)
+        self.tag, self.parent = tag, parent
+        self.path: tuple[Nesting, ...] = () if parent is None else (*parent.path, self)
+        self._children = Memo(lambda child: Nesting(child, self))
+        in_foreign = any(element.tag.name in _FOREIGN for element in self.path)
+        is_empty = tag is not None and (tag.name in _VOID or (tag.self_closing and in_foreign))
+        self.container = parent if is_empty else self
+
+    def _after(self, tag: Tag | None) -> "Nesting":
+        nesting = self.container
+        if tag is None:
+            return nesting
+        if not tag.is_start:
+            return nesting._after_end(tag.name)
+        for starts, ended, shields in _IMPLIED_ENDS:
+            if tag.name in starts and (element := nesting._innermost(ended, shields)) is not None:
+                nesting = element.parent
+        return (nesting if len(nesting.path) < _MAX_DEPTH else nesting.parent)._children[tag]
+
+    def _after_end(self, name: str) -> "Nesting":
+        if name in _TABLE | _CELLS | _SECTIONS or name == "tr":
+            shields = _TABLE
         else:
-            self.ends = [] if name in ("body", "html") else [({name}, _SPECIAL)]
+            shields = _SCOPES if name in _SPECIAL else _SPECIAL
+        element = self._innermost(_HEADINGS if name in _HEADINGS else {name}, shields)
+        return self if element is None or name in ("body", "html") else element.parent
 
+    def _innermost(self, names: frozenset[str], shields: frozenset[str]) -> "Nesting | None":
+        for element in reversed(self.path):
+            if element.tag.name in names:
+                return element
+            if element.tag.name in shields:
+                break
+        return None
 
-class Page:
-    """A page's elements, numbered in document order, and its text nodes.
 
-    ``tags[n]`` and ``parents[n]`` describe element ``n``; the parent of a top-level node is -1.
-    ``texts`` holds ``(parent, source text)`` in document order. Any tag or comment ends a text node.
+@dataclass
+class Page:
+    """A page as a row of places, one per tag or comment, each with the text node that follows it."""
+
+    markups: list[str | None]
+    texts: list[str]
+    nestings: list[Nesting]
+
+    @cached_property
+    def marks(self) -> set[Hashable]:
+        """The distinct marks of the page's elements."""
+        return {nesting.tag.mark for nesting in set(self.nestings) if nesting.path}
+
+    def opens_element(self, place: int) -> bool:
+        """Whether a start tag stands at ``place``; ``nestings[place]`` is then its element."""
+        return self.markups[place] is not None and self.markups[place][0] != "/"
+
+    def text(self, place: int) -> str:
+        """The decoded text node after ``place``, a child of ``nestings[place].container``; empty if none."""
+        name = self.opens_element(place) and self.nestings[place].tag.name
+        if name not in _TEXT_ONLY:
+            return decode_entities(self.texts[place])
+        content = self.markups[place][_TAG.match(self.markups[place]).end() :]
+        return content if name in _VERBATIM else decode_entities(content)
+
+    def extent(self, start: int) -> Iterator[int]:
+        """The places within the element that opens at ``start``, that one included."""
+        depth = len(self.nestings[start].path)
+        if self.nestings[start].container is self.nestings[start]:
+            yield start
+            for place in range(start + 1, len(self.nestings)):
+                if len(self.nestings[place].path) - self.opens_element(place) < depth:
+                    return
+                yield place
+
+
+def page_reader(mark: Callable[[str, str], Hashable]) -> Callable[[str], Page]:
+    """A function that reads any text as a page. ``mark(name, markup)`` says what is to be kept of a start tag.
+
+    Its memory grows with the pages that it has read, so take a new one after ``PAGES_PER_READER``.
     """
 
-    def __init__(self, source: str, known_tags: dict[str, Tag]):
-        self.tags, self.parents, self.texts = tags, parents, texts = [], [], []
-        self._open, self._open_names = open_elements, open_names = [-1], [""]
-        if "\r" in source:
-            source = source.replace("\r\n", "\n").replace("\r", "\n")
-        for text, text_only_tag, _, inner_text, markup in _TOKEN.findall(source):
-            if text:
-                texts.append((open_elements[-1], text))
-            markup = markup or text_only_tag
-            if not markup:
-                continue
-            tag = known_tags.get(markup) or known_tags.setdefault(markup, Tag(markup))
-            for ended, shields in tag.ends:
-                if open_names[-1] in ended:
-                    del open_elements[-1], open_names[-1]
-                elif not ended.isdisjoint(open_names):
-                    self._close(ended, shields)
-            if tag.is_start:
-                parents.append(open_elements[-1])
-                tags.append(tag)
-                if not (tag.is_void or tag.self_closing and not _FOREIGN.isdisjoint([*open_names, tag.name])):
-                    open_elements.append(len(tags) - 1)
-                    open_names.append(tag.name)
-                if inner_text:
-                    texts.append((len(tags) - 1, inner_text))
-
-    def _close(self, ended: frozenset[str], shields: frozenset[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            name = self._open_names[depth]
-            if name in ended:
-                blocks_stay_open = name in _FORMATTING and not _SPECIAL.isdisjoint(self._open_names[depth:])
-                closed = slice(depth, depth + 1 if blocks_stay_open else None)
-                del self._open[closed], self._open_names[closed]
-            if name in ended or name in shields:
-                return
-
-    def lineage(self, element: int) -> Iterator[int]:
-        """The element and its ancestors, innermost first."""
-        while element >= 0:
-            yield element
-            element = self.parents[element]
-
-    def decoded(self, parent: int, text: str) -> str:
-        """The value of an entry of ``texts``."""
-        return text if parent >= 0 and self.tags[parent].name in _VERBATIM else decode_entities(text)
-
-
-def read_pages(sources: Iterable[str | None]) -> Iterator[Page]:
-    """Read a batch of pages; a missing body is an empty page."""
-    known_tags: dict[str, Tag] = {}
-    return (Page(source or "", known_tags) for source in sources)
+    def classify(markup: str | None) -> Tag | None:
+        if markup is None:
+            return None
+        name, is_start = _NAME.match(markup)[1].lower(), markup[0] != "/"
+        return kinds[name, is_start, markup.endswith("/>"), mark(name, markup) if is_start else None]
+
+    kinds, tags, outside = Memo(lambda fields: Tag(*fields)), Memo(classify), Nesting()
+
+    def read(source: str) -> Page:
+        parts = _MARKUP.split(source.replace("\r\n", "\n").replace("\r", "\n") if "\r" in source else source)
+        markups = [None, *parts[1::2]]
+        nestings = accumulate(map(tags.__getitem__, markups[1:]), getitem, initial=outside)
+        return Page(markups, parts[::2], list(nestings))
+
+    return read

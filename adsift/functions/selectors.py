@@ -1,7 +1,10 @@
 """Selectors as plain data, and the column function that applies many of them in one reading of a page."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress, count
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -9,40 +12,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from adsift.functions.expressions import ColumnOrName
-from adsift.functions.markup import Page, read_pages
+from adsift.functions.markup import (
+    PAGES_PER_READER,
+    Memo,
+    Nesting,
+    Page,
+    attributes_of,
+    class_tokens,
+    decode_entities,
+    page_reader,
+)
 
+# The entities that can stand for an ASCII letter, digit or underscore.
+_ESCAPED_WORD = re.compile("&(?:#|lowbar;|UnderBar;|fjlig;)")
 
-@dataclass(frozen=True)
-class Step:
-    """Conditions on one element; ``None`` sets no condition. Give tag and attribute names in lower case.
 
-    ``text`` must equal one of its direct text nodes. Each of ``children`` must be met by a direct child.
-    """
+class Step(NamedTuple):
+    """Conditions on one element; ``None`` sets no condition. Give tag and attribute names in lower case."""
 
     tag: str | None = None
     class_token: str | None = None
     attr_name: str | None = None
     attr_value: str | None = None
+
+    def accepts(self, attributes: dict[str, str]) -> bool:
+        """Whether an element of the right tag meets the conditions on its attributes."""
+        if self.class_token is not None and self.class_token not in class_tokens(attributes):
+            return False
+        value = attributes.get(self.attr_name)
+        return self.attr_name is None or (value is not None and self.attr_value in (None, value))
+
+    def words(self) -> list[str]:
+        """Words that must occur in the source of a matching tag, unless entities spell them."""
+        literals = (self.class_token, self.attr_name and self.attr_value)
+        return re.findall(r"\w+", " ".join(filter(None, literals)), re.ASCII)
+
+
+@dataclass(frozen=True)
+class Child:
+    """A direct child that an element must have. ``text`` must equal one of the child's own text nodes."""
+
+    step: Step
     text: str | None = None
-    children: tuple["Step", ...] = ()
-
-    def elements(self, page: Page) -> list[int]:
-        """The elements of a page that meet all conditions, in document order."""
-        name, tags = self.tag, page.tags
-        found = range(len(tags)) if name is None else [n for n, tag in enumerate(tags) if tag.name == name]
-        if self.class_token is not None:
-            found = [n for n in found if self.class_token in tags[n].classes]
-        if self.attr_name is not None:
-            found = [n for n in found if self.attr_name in tags[n].attributes]
-            if self.attr_value is not None:
-                found = [n for n in found if tags[n].attributes[self.attr_name] == self.attr_value]
-        if found and self.text is not None:
-            among = set(found)
-            found = sorted({n for n, text in page.texts if n in among and page.decoded(n, text) == self.text})
-        for child in self.children:
-            parents = {page.parents[n] for n in child.elements(page)} if found else ()
-            found = [n for n in found if n in parents]
-        return list(found)
 
 
 @dataclass(frozen=True)
@@ -50,52 +61,111 @@ class Selector:
     """Elements nested as ``steps`` say, outermost first and at any depth, and what to take from them.
 
     The values are the ``attribute`` of each element that has it. Without one they are the elements' direct
-    text nodes or, with ``whole_text``, all text inside each element.
+    text nodes or, with ``whole_text``, all text inside each element. Entities are decoded; nothing is trimmed.
     """
 
     steps: tuple[Step, ...]
     attribute: str | None = None
     whole_text: bool = False
+    children: tuple[Child, ...] = ()
 
-    def elements(self, page: Page) -> list[int]:
-        """The matching elements of a page, each once, in document order."""
-        found = self.steps[0].elements(page) if self.steps else []
-        for step in self.steps[1:]:
-            outer = set(found)
-            inner = step.elements(page) if outer else []
-            found = [n for n in inner if not outer.isdisjoint(page.lineage(page.parents[n]))]
-        return found
-
-    def values(self, page: Page) -> list[str]:
-        """The selected values in document order, entities decoded and nothing trimmed."""
-        found = self.elements(page)
-        if not found:
-            return []
-        if self.attribute is not None:
-            attributes = (page.tags[n].attributes for n in found)
-            return [present[self.attribute] for present in attributes if self.attribute in present]
-        if self.whole_text:
-            inside = {n: [] for n in found}
-            for parent, text in page.texts:
-                for n in inside.keys() & page.lineage(parent):
-                    inside[n].append(page.decoded(parent, text))
-            return ["".join(pieces) for pieces in inside.values()]
-        among = set(found)
-        return [page.decoded(parent, text) for parent, text in page.texts if parent in among]
+    def all_steps(self) -> list[Step]:
+        """The steps of the selector and of its children."""
+        return [*self.steps, *(child.step for child in self.children)]
 
 
 def select_values(html: ColumnOrName, selectors: Mapping[str, Selector]) -> Column:
-    """A struct with one array of values per selector. Null or broken HTML is no error."""
+    """A struct with one array per selector: its values in document order. Null or broken HTML is no error."""
     names, rules = list(selectors), list(selectors.values())
 
     @F.arrow_udf(StructType([StructField(name, ArrayType(StringType())) for name in names]))
     def select_from_html(bodies: pa.Array) -> pa.Array:
-        columns = [[] for _ in rules]
-        for page in read_pages(bodies.to_pylist()):
-            for values, rule in zip(columns, rules):
-                values.append(rule.values(page))
-        arrays = [pa.array(values, pa.list_(bodies.type)) for values in columns]
+        chunks = (bodies[start : start + PAGES_PER_READER] for start in range(0, len(bodies), PAGES_PER_READER))
+        pages = [values for chunk in chunks for values in select_from_pages(chunk.to_pylist(), rules)]
+        arrays = [pa.array([page[n] for page in pages], pa.list_(bodies.type)) for n in range(len(rules))]
         return pa.StructArray.from_arrays(arrays, names)
 
     # The mark keeps Catalyst from copying the call into filters on its result, which reads pages twice.
     return select_from_html.asNondeterministic()(html)
+
+
+def select_from_pages(sources: Sequence[str | None], selectors: Sequence[Selector]) -> list[list[list[str]]]:
+    """For each page, the values of each selector. A page is read once, and only if some selector may match."""
+    read, may_match = page_reader(_steps_met(selectors)), _prefilter(selectors)
+    wanted_at = Memo(lambda nesting: _wanted_at(nesting, selectors))
+    pages = [[[] for _ in selectors] for _ in sources]
+    for source, values in zip(sources, pages):
+        if not source or not may_match(source):
+            continue
+        page = read(source)
+        for place in compress(count(), map(wanted_at.__getitem__, page.nestings)):
+            for n, takes_element in wanted_at[page.nestings[place]]:
+                if not takes_element:
+                    values[n] += filter(None, [page.text(place)])
+                elif page.opens_element(place):
+                    values[n] += _element_values(page, place, selectors[n])
+    return pages
+
+
+def _steps_met(selectors: Sequence[Selector]) -> Callable[[str, str], frozenset[Step]]:
+    """The mark of a start tag is the set of steps that it meets."""
+    steps = {step: step.words() for selector in selectors for step in selector.all_steps()}
+    by_name = Memo(lambda name: [(step, words) for step, words in steps.items() if step.tag in (None, name)])
+
+    def mark(name: str, markup: str) -> frozenset[Step]:
+        possible = [step for step, words in by_name[name] if "&" in markup or all(map(markup.__contains__, words))]
+        attributes = attributes_of(markup) if possible else {}
+        return frozenset([step for step in possible if step.accepts(attributes)])
+
+    return mark
+
+
+def _prefilter(selectors: Sequence[Selector]) -> Callable[[str], bool]:
+    """A search in a page's source that rules out most pages without any match, far quicker than reading them."""
+    needs = []
+    for steps in filter(None, map(Selector.all_steps, selectors)):
+        words = [word for step in steps for word in step.words()]
+        needs.append(list(map(re.compile, words or [f"<(?i:{re.escape(steps[0].tag or '')})"])))
+
+    def may_match(source: str) -> bool:
+        searched = source + decode_entities(source) if _ESCAPED_WORD.search(source) else source
+        return any(all(pattern.search(searched) for pattern in patterns) for patterns in needs)
+
+    return may_match
+
+
+def _wanted_at(nesting: Nesting, selectors: Sequence[Selector]) -> list[tuple[int, bool]]:
+    """The selectors, by number, that want something at this nesting, and whether it is the element or the text."""
+    wanted = []
+    for n, selector in enumerate(selectors):
+        takes_element = bool(selector.attribute is not None or selector.whole_text or selector.children)
+        marks = [element.tag.mark for element in (nesting if takes_element else nesting.container).path]
+        ancestors = iter(marks[:-1])
+        is_met = bool(marks and selector.steps) and selector.steps[-1] in marks[-1]
+        if is_met and all(any(step in mark for mark in ancestors) for step in selector.steps[:-1]):
+            wanted.append((n, takes_element))
+    return wanted
+
+
+def _element_values(page: Page, start: int, selector: Selector) -> list[str]:
+    if not all(_has_child(page, start, child) for child in selector.children):
+        return []
+    if selector.attribute is not None:
+        attributes = attributes_of(page.markups[start])
+        return [attributes[selector.attribute]] if selector.attribute in attributes else []
+    return ["".join(map(page.text, page.extent(start)))] if selector.whole_text else _own_texts(page, start)
+
+
+def _has_child(page: Page, start: int, child: Child) -> bool:
+    return any(child.step in mark for mark in page.marks) and any(
+        page.nestings[place].parent is page.nestings[start]
+        and page.opens_element(place)
+        and child.step in page.nestings[place].tag.mark
+        and (child.text is None or child.text in _own_texts(page, place))
+        for place in page.extent(start)
+    )
+
+
+def _own_texts(page: Page, start: int) -> list[str]:
+    own_places = (place for place in page.extent(start) if page.nestings[place].container is page.nestings[start])
+    return list(filter(None, map(page.text, own_places)))

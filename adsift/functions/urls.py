@@ -13,7 +13,8 @@ from adsift.functions.text import WHITE_SPACE
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
 _AUTHORITY = "(?://[^/?#]*+)?+"
 
-_STRIP = r"text -> btrim(text, ' \t\n\u000b\u000c\r')"
+# Trimming a set of characters is slow, so it is only done where an end may need it.
+_STRIP = "text -> if(least(ascii(text), ascii(right(text, 1))) > 32, text, btrim(text, ' \t\n\v\f\r'))"
 
 # url_encode escapes too much. The escapes that are wanted get a second layer, then one layer is decoded.
 _ESCAPE_UNPRINTABLE = """text -> if(

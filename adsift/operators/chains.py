@@ -1,78 +1,135 @@
 """Walking chains in which every node has at most one successor: pagination and redirects.
 
 A table of links has one row per ``node`` and its successor ``next``. Following a chain link by link would
-take one Spark job per page. Pointer jumping joins the table to itself instead, so that each pass multiplies
-the distance a link spans, and a chain of any length, with or without a cycle, takes O(log length) passes.
+take one Spark job per page, so it is done in two other ways:
+
+1. Links are partitioned by a ``locality``, such as their site, and each task walks what it has at hand.
+   Spark sizes these partitions and splits a large site over many. Most chains end here.
+2. Chains that cross partitions go on by pointer jumping. The table is joined to itself, so that each pass
+   multiplies the distance a link spans. Any chain, with or without a cycle, takes O(log length) passes.
 """
 
-import math
+import heapq
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adsift.functions.expressions import ColumnOrName
+from adsift.operators.blocks import map_blocks
 from adsift.operators.joins import lookup_join
 from adsift.operators.sizing import fits_broadcast
-from adsift.sources.storage import materialize, materialize_with
+from adsift.sources.storage import materialize
 
 # Links followed per pass. Joins with a broadcast table shuffle nothing, so fewer, longer passes are cheaper.
 _SHUFFLED_HOPS, _BROADCAST_HOPS = 2, 6
 
+# More links than any table holds: a chain that is this long runs in a cycle.
+_ENDLESS = 2**40
+
 
-def chain_ends(links: DataFrame, max_links: float = math.inf) -> DataFrame:
+def chain_ends(links: DataFrame, locality: ColumnOrName = "node", max_steps: int = _ENDLESS) -> DataFrame:
     """Follow every node's chain to its end: a link whose ``next`` is null or has no row.
 
-    The result has the columns of ``links``. ``steps`` is summed along the chain and ``least``, if there is
-    such a column, is the chain's minimum. All other columns are those of the last link. ``next`` is null if
-    the chain ends. Otherwise it is a node on the chain's cycle, or one at least ``max_links`` ahead.
+    The result has the columns of ``links``. ``steps``, which is 1 for a link with a successor, is summed along
+    the chain, and ``least``, if there is such a column, is the chain's minimum. All other columns are those
+    of the last link. ``next`` is null if the chain ends. Otherwise it is a node on the chain's cycle, or one at
+    least ``max_steps`` ahead.
     """
-    links, open_chains = materialize_with(links, F.count("next"))
+    unsettled = F.isnotnull("next") & (F.col("steps") < max_steps)
+    links = materialize(map_blocks(links, locality, lambda block: _ends_in_block(block, max_steps)))
     span, open_before = 1, None
-    while span < max_links and not _all_walked(open_chains, open_before, span):
-        walked, hops = _walk(links)
-        advanced = walked.select([_along_path(name) for name in links.columns])
-        closed = links.where(F.isnull("next"))
-        open_before, span = open_chains, span * hops
-        links, open_chains = materialize_with(advanced.unionByName(closed), F.count("next"))
+    while not _all_walked(open_chains := links.where(unsettled).count(), open_before, span):
+        walked, hops = _walk(links.where(unsettled), links)
+        advanced = walked.select([_along_path(name).alias(name) for name in links.columns])
+        links = materialize(advanced.unionByName(links.where(~unsettled)))
+        span, open_before = span * hops, open_chains
     return links
 
 
-def chain_depths(starts: DataFrame, links: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def chain_depths(
+    starts: DataFrame, links: DataFrame, locality: ColumnOrName = "node", groups: Sequence[str] = ()
+) -> DataFrame:
     """Per group, every ``node`` that a start leads to, with its least ``depth``: the start's own plus the links.
 
-    The links of every pass are kept. Applied from the longest span to the shortest, they spell out each
-    depth digit by digit, and chains that merge are walked once rather than once per start.
+    Chains that merge are walked once, not once per start. ``links`` is read several times.
     """
-    levels = []
     links = links.select("node", "next").where(F.isnotnull("next"))
-    span, open_before, open_chains = 1, None, math.inf
-    while not _all_walked(open_chains, open_before, span):
-        walked, hops = _walk(links)
-        open_before = open_chains
-        level, open_chains = materialize_with(
-            walked.select("node", "next", F.col("path.next").alias("ahead")), F.count("next")
-        )
-        levels.append((span, level.select("node", "ahead")))
-        links, span = level.select("node", "next").where(F.isnotnull("next")), span * hops
-
-    reached = starts.select(*groups, "node", F.col("depth").cast("bigint"))
+    starts = starts.select(*groups, "node", F.col("depth").cast("bigint"))
+    reached = map_blocks(starts.unionByName(links, allowMissingColumns=True), locality, _depths_in_block)
+    # A walk was interrupted where its block had no link for a node although the table has one.
+    reached = reached.join(links.toDF("node", "known_next"), "node", "left").select(
+        *starts.columns, (F.isnull("next") & F.isnotnull("known_next")).alias("interrupted")
+    )
+    reached = materialize(reached)
+    if reached.where("interrupted").isEmpty():
+        return reached.drop("interrupted")
+    onwards = _depths_by_jumping(reached.where("interrupted").drop("interrupted"), links, groups)
+    return materialize(_least_depths(reached.drop("interrupted").unionByName(onwards), groups))
+
+
+def _ends_in_block(links: pa.Table, max_steps: int) -> pa.Table:
+    """Pointer jumping on row numbers, as far as the successors are in the block."""
+    ahead = pc.index_in(links["next"], links["node"]).fill_null(-1).to_numpy().copy()
+    last, steps = np.arange(len(links)), links["steps"].to_numpy().copy()
+    ranked = links["least" if "least" in links.column_names else "node"]
+    by_rank = pc.sort_indices(ranked).to_numpy()
+    least_rank = np.argsort(by_rank)
+    while len(moving := np.flatnonzero((ahead >= 0) & (steps < max_steps))):
+        via = ahead[moving]
+        steps[moving] = np.minimum(steps[moving] + steps[via], _ENDLESS)
+        least_rank[moving] = np.minimum(least_rank[moving], least_rank[via])
+        last[moving], ahead[moving] = last[via], ahead[via]
+    folded = {"node": links["node"], "steps": steps, "least": ranked.take(by_rank[least_rank])}
+    return pa.table([folded.get(name, links[name].take(last)) for name in links.column_names], schema=links.schema)
+
+
+def _depths_in_block(block: pa.Table) -> pa.Table:
+    """Walk from a block's starts, nearest first. Rows are the groups, ``node``, a start's ``depth``, a link's ``next``."""
+    rows = list(zip(*block.to_pydict().values()))
+    successors = {node: successor for *_, node, depth, successor in rows if depth is None}
+    frontier = sorted((depth, tuple(group), node) for *group, node, depth, _ in rows if depth is not None)
+    depths = {}
+    while frontier:
+        depth, group, node = heapq.heappop(frontier)
+        if (group, node) not in depths:
+            depths[group, node] = depth
+            if node in successors:
+                heapq.heappush(frontier, (depth + 1, group, successors[node]))
+    reached = [(*group, node, depth, successors.get(node)) for (group, node), depth in depths.items()]
+    return pa.table(list(map(list, zip(*reached))), schema=block.schema) if reached else block.slice(0, 0)
+
+
+def _depths_by_jumping(starts: DataFrame, links: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The links of every pass are kept. From the longest span to the shortest, they spell out each depth's digits."""
+    levels, span, open_before = [], 1, None
+    while not _all_walked(open_chains := links.count(), open_before, span):
+        walked, hops = _walk(links, links)
+        level = materialize(walked.withColumn("path", F.col("path.next")))
+        levels.append((span, level.drop("next")))
+        links = level.drop("path").where(F.isnotnull("next"))
+        span, open_before = span * hops, open_chains
+    reached = starts
     for span, level in reversed(levels):
-        stops = F.concat(F.array("node"), F.coalesce("ahead", F.array()))
-        reached = (
-            reached.join(level, "node", "left")
-            .select(*groups, "depth", F.posexplode(stops).alias("jumps", "node"))
-            .groupBy(*groups, "node")
-            .agg(F.min(F.col("depth") + F.col("jumps").cast("bigint") * span).alias("depth"))
-        )
-    return materialize(reached)
-
-
-def _walk(links: DataFrame) -> tuple[DataFrame, int]:
-    """For each node with a successor: the ``path`` of its next few links, and the node ``next`` after them."""
+        stops = F.posexplode(F.concat(F.array("node"), F.coalesce("path", F.array()))).alias("jumps", "node")
+        jumped = reached.join(level, "node", "left").select(*groups, "depth", stops)
+        reached = _least_depths(jumped.withColumn("depth", F.col("depth") + F.col("jumps").cast("bigint") * span), groups)
+    return reached
+
+
+def _least_depths(reached: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return reached.groupBy(*groups, "node").agg(F.min("depth").alias("depth"))
+
+
+def _walk(first_links: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """For each first link: the ``path`` of it and the few that follow, and the node ``next`` after them."""
     hops = _BROADCAST_HOPS if fits_broadcast(links) else _SHUFFLED_HOPS
-    link = F.struct(*[name for name in links.columns if name != "node"])
+    link = F.struct(*links.drop("node").columns)
     successors = links.select("node", link)
-    walked = links.where(F.isnotnull("next")).select("node", "next", link.alias("link_0"))
+    walked = first_links.select("node", "next", link.alias("link_0"))
     for hop in range(1, hops):
         walked = lookup_join(walked, successors.toDF("next", f"link_{hop}"), "next")
         walked = walked.withColumn("next", F.col(f"link_{hop}.next"))
@@ -84,12 +141,10 @@ def _along_path(name: str) -> Column:
     if name in ("node", "next"):
         return F.col(name)
     if name == "steps":
-        return F.aggregate("path.steps", F.lit(0).cast("bigint"), lambda total, steps: total + steps).alias(name)
-    if name == "least":
-        return F.array_min("path.least").alias(name)
-    return F.element_at(f"path.{name}", -1).alias(name)
+        return F.expr(f"least(aggregate(path.steps, 0L, (total, steps) -> total + steps), {_ENDLESS})")
+    return F.array_min("path.least") if name == "least" else F.element_at(f"path.{name}", -1)
 
 
-def _all_walked(open_chains: float, open_before: float | None, span: int) -> bool:
+def _all_walked(open_chains: int, open_before: int | None, span: int) -> bool:
     """A pass that closes no chain leaves only those with a cycle; none is longer than all of them together."""
     return open_chains == 0 or (open_chains == open_before and span >= open_chains)

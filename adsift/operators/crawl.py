@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import DEFAULT_AGENT
-from adsift.functions.urls import without_fragment
+from adsift.functions.urls import host_of, without_fragment
 from adsift.operators.chains import chain_depths, chain_ends
 from adsift.operators.joins import lookup_join, measured
 from adsift.operators.pages import linked_key, with_url_key
@@ -47,7 +47,7 @@ class Crawl:
         next_links = materialize(self.next_links()) if next_links is None else next_links
         links = next_links.where("outcome = 'ok'").select("page_key", "final_key").toDF("node", "next")
         starts = start_pages.select(*groups, F.col("url_key").alias("node"), F.lit(0).alias("depth"))
-        return chain_depths(starts, links, groups).withColumnRenamed("node", "url_key")
+        return chain_depths(starts, links, host_of("node"), groups).withColumnRenamed("node", "url_key")
 
     def ad_links(self, pages: DataFrame | None = None) -> DataFrame:
         """``page_key``, ``link_no``, ``href`` and target ``url_key`` of the ad anchors on some or all pages."""
@@ -82,11 +82,12 @@ class Crawl:
                 F.when(followed, "no_next").otherwise(F.col("outcome")).alias("end_reason"),
             )
         )
-        ends = chain_ends(links)
+        ends = chain_ends(links, host_of("node"))
         endless = ends.where(F.isnotnull("next"))
         laps = materialize(_laps(links, endless))
         approaches = links.join(endless, "node", "left_semi").join(laps, "node", "left_anti").drop("least")
-        ends = ends.where(F.isnull("next")).drop("least").unionByName(chain_ends(approaches.unionByName(laps)))
+        ends_of_laps = chain_ends(approaches.unionByName(laps), host_of("node"))
+        ends = ends.where(F.isnull("next")).drop("least").unionByName(ends_of_laps)
         return (
             start_pages.select(F.col("url_key").alias("node"))
             .join(ends, "node", "left")

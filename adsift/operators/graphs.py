@@ -1,16 +1,16 @@
 """Iterative jobs on a table of edges ``(source, target)``. Every pass ends in a table in the shared folder."""
 
-from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adsift.operators.blocks import map_blocks
 from adsift.operators.chains import chain_depths, chain_ends
 from adsift.operators.joins import lookup_join
 from adsift.operators.sizing import fits_broadcast, shuffle_partitions
-from adsift.sources.storage import materialize, materialize_with
+from adsift.sources.storage import materialize
 
 # A search that is still going after this many passes takes a shortcut along its unbranched stretches.
 _PASSES_PER_SHORTCUT = 8
@@ -41,9 +41,9 @@ def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("depth").alias("depth"), (~F.equal_null(F.min("depth"), F.min("before"))).alias("improved"))
         )
-        compared, improvements = materialize_with(compared, F.count_if("improved"))
+        compared = materialize(compared)
         improved, best = compared.where("improved").drop("improved"), compared.drop("improved")
-        if not improvements:
+        if improved.isEmpty():
             break
     return starts.unionByName(best)
 
@@ -61,11 +61,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     labels = edges.select("source", "target").toDF("node", "component").limit(0)
     while True:
-        edges, remaining = materialize_with(_thinned(edges), F.count("*"))
-        if not remaining:
+        edges = edges.where("source != target").select("source", "target")
+        edges = materialize(map_blocks(edges, "target", _stars_in_block))
+        if edges.isEmpty():
             return labels
         attached = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("next"))
-        roots = chain_ends(attached.withColumn("component", F.col("next"))).select("node", "component")
+        roots = chain_ends(attached.selectExpr("*", "1L AS steps", "next AS component")).select("node", "component")
         labels = materialize(_relabeled(labels, "component", roots).unionByName(roots))
         edges = _relabeled(_relabeled(edges, "source", roots), "target", roots)
 
@@ -75,22 +76,15 @@ def _relabeled(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(name, F.coalesce("_root", name)).select(rows.columns)
 
 
-def _thinned(edges: DataFrame) -> DataFrame:
-    """Fewer edges that connect the same nodes, each from a greater to a lesser one."""
-    distinct = edges.where("source != target").select("source", "target").distinct()
-    return distinct.mapInArrow(_stars_per_batch, distinct.schema)
-
-
-def _stars_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A combiner: within one batch of edges, link each node straight to the least one that it reaches."""
-    for batch in batches:
-        parents = {}
-        for edge in zip(*batch.to_pydict().values()):
-            lesser, greater = sorted(_root(parents, node) for node in edge)
-            if lesser != greater:
-                parents[greater] = lesser
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema=batch.schema)
+def _stars_in_block(edges: pa.Table) -> pa.Table:
+    """Fewer edges that connect the same nodes: from each node straight to the least one that it reaches."""
+    parents = {}
+    for edge in zip(*edges.to_pydict().values()):
+        lesser, greater = sorted(_root(parents, node) for node in edge)
+        if lesser != greater:
+            parents[greater] = lesser
+    nodes = list(parents)
+    return pa.table([nodes, [_root(parents, node) for node in nodes]], schema=edges.schema)
 
 
 def _root(parents: dict, node: object) -> object:
@@ -107,9 +101,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     out_links = edges.groupBy(F.col("source").alias("id")).agg(F.collect_list("target").alias("targets"))
     out_links = nodes.select("id").join(out_links, "id", "left")
-    out_links, node_count = materialize_with(
-        out_links.withColumn("targets", F.coalesce("targets", F.array(F.lit(_EVERYWHERE)))), F.count("*")
-    )
+    out_links = materialize(out_links.withColumn("targets", F.coalesce("targets", F.array(F.lit(_EVERYWHERE)))))
+    node_count = out_links.count()
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
     if not fits_broadcast(out_links):
@@ -119,10 +112,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     score, received = F.lit(1 / node_count), nodes.select("id", F.lit(0.0).alias("received")).limit(0)
     for _ in range(iterations):
         shares = out_links.join(received, "id", "left").select("targets", (score / F.size("targets")).alias("share"))
-        received, unlinked = materialize_with(
-            shares.select(F.explode("targets").alias("id"), "share").groupBy("id").agg(F.sum("share").alias("received")),
-            F.sum(F.when(F.col("id") == _EVERYWHERE, F.col("received")).otherwise(0.0)),
-        )
+        sent = shares.select(F.explode("targets").alias("id"), "share")
+        received = materialize(sent.groupBy("id").agg(F.sum("share").alias("received")))
+        unlinked = sum(row.received for row in received.where(F.col("id") == _EVERYWHERE).collect())
         score = (1 - damping + damping * unlinked) / node_count + damping * F.zeroifnull("received")
     out_links.unpersist()
     return nodes.join(received, "id", "left").select(*nodes.columns, score.alias("score"))

@@ -19,8 +19,16 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     finds the hot ones; their rows are salted over many tasks and only their table rows are copied.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+    joined = rows.join(F.broadcast(table), key, how) if fits_broadcast(table) else _salted_join(rows, table, key, how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Make a lookup table's size known. Estimates ignore filters, so one that seems large is written out."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     salts = F.lit(1)
     for value, tasks in _tasks_per_hot_key(rows, key).items():
         salts = F.when(F.col(key).eqNullSafe(value), tasks).otherwise(salts)
@@ -30,11 +38,6 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     return salted_rows.join(salted_table, [key, "_salt"], how).drop("_salt")
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """Make a lookup table's size known. Estimates ignore filters, so one that seems large is written out."""
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def _tasks_per_hot_key(rows: DataFrame, key: str) -> dict[object, int]:
     """Over how many tasks to spread each key that has more than half a shuffle partition's share of rows."""
     frequent = F.call_function("approx_top_k", F.col(key), F.lit(_HOT_KEY_CANDIDATES))

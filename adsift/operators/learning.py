@@ -1,0 +1,116 @@
+"""Learning from rows so that no row is scored by a model that saw its own label."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator, Model
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adsift.operators.joins import lookup_join
+from adsift.operators.numbering import top_per_group, with_row_index
+from adsift.sources.storage import materialize
+
+FOLDS = 3
+
+# A clue speaks only for the labels that it is most often seen with.
+_LABELS_PER_CLUE = 8
+
+_K_MEANS_STARTS = 4
+
+
+def cross_fit(rows: DataFrame, classifier: Estimator, fold_by: Column) -> tuple[DataFrame, Model | None]:
+    """Add ``score``, the probability that the boolean ``label`` is true; also return the model of all labels.
+
+    Rows are dealt into folds by a hash of ``fold_by``, and each fold is scored by a model of the others.
+    Rows without a label are scored too. Where there is nothing to learn from, the score is one half.
+    """
+    rows = materialize(rows.withColumn("_fold", F.pmod(F.xxhash64(fold_by), F.lit(FOLDS))))
+    training = rows.where(F.isnotnull("label")).withColumn("label", F.col("label").cast("double"))
+    labelled_folds = training.agg(F.collect_set("_fold")).first()[0]
+
+    def fit_without(fold: int) -> Model | None:
+        return classifier.fit(training.where(F.col("_fold") != fold)) if set(labelled_folds) - {fold} else None
+
+    *fold_models, full_model = _in_parallel(rows.sparkSession, fit_without, range(FOLDS + 1))
+    scored = [with_score(rows.where(F.col("_fold") == fold), model) for fold, model in enumerate(fold_models)]
+    return reduce(DataFrame.unionByName, scored).drop("_fold"), full_model
+
+
+def with_score(rows: DataFrame, model: Model | None) -> DataFrame:
+    """Add ``score``, a binary classifier's probability of the positive class."""
+    if model is None:
+        return rows.withColumn("score", F.lit(0.5))
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+
+
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """One row: the labelled rows, and ``auc``, the chance that a true one scores above a false one."""
+    labelled = scored.where(F.isnotnull("label")).select("score", F.col("label").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
+    return labelled.agg(F.count("*").alias("held_out_rows"), F.when(F.min("label") < F.max("label"), auc).alias("auc"))
+
+
+def count_votes(rows: DataFrame) -> DataFrame:
+    """A voting model of rows with a text ``label`` and distinct ``clues``: per clue, how often it has each label.
+
+    The model is a table, so it can remember every phone and name that was ever seen.
+    """
+    counts = rows.where(F.isnotnull("label")).select(F.explode("clues").alias("clue"), "label").groupBy("clue", "label").count()
+    # One label more than will vote, in case taking out a row's own vote changes which are the most frequent.
+    leading = top_per_group(counts, ["clue"], [F.desc("count"), F.desc("label")], _LABELS_PER_CLUE + 1)
+    votes = leading.groupBy("clue").agg(F.collect_list(F.struct("count", "label")).alias("votes"))
+    return votes.join(counts.groupBy("clue").agg(F.sum("count").alias("total")), "clue")
+
+
+def predict_by_votes(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
+    """``key``, ``label`` and ``predicted`` of the rows that have clues; decisive clues outvote vague ones.
+
+    A row with a ``label`` is taken to be part of the model and its own votes are subtracted. That gives
+    exactly the prediction of a model built without it.
+    """
+    others_votes = F.transform(
+        "votes",
+        lambda vote: F.struct((vote["count"] - F.equal_null(vote.label, "label").cast("int")).alias("count"), vote.label.alias("choice")),
+    )
+    ballots = lookup_join(rows.select(key, "label", F.explode("clues").alias("clue")), model, "clue").select(
+        key,
+        "label",
+        (F.col("total") - F.isnotnull("label").cast("int")).alias("total"),
+        F.inline_outer(F.slice(F.sort_array(others_votes, asc=False), 1, _LABELS_PER_CLUE)),
+    )
+    # Decimals add up to the same sum in any order, so ties always fall the same way.
+    weight = F.pow(F.col("count") / (F.col("total") + 1), 3).cast("decimal(20, 18)")
+    return (
+        ballots.groupBy(key, "label", "choice")
+        .agg(F.sum(F.when(F.col("count") > 0, weight)).alias("weight"))
+        .groupBy(key, "label")
+        .agg(F.max_by("choice", F.when(F.isnotnull("weight"), F.struct("weight", "choice"))).alias("predicted"))
+    )
+
+
+def k_means_segments(points: DataFrame, segments: int) -> DataFrame:
+    """Add ``segment`` to distinct rows of ``point`` (an array of doubles) and ``weight``; the best of several starts."""
+    points = materialize(points)
+    if points.count() <= segments:
+        return with_row_index(points, ["point"], "segment").withColumn("segment", F.col("segment").cast("int"))
+    vectors = points.withColumn("features", array_to_vector("point"))
+
+    def fit(seed: int) -> tuple[int, float, int, Model]:
+        model = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=200, tol=1e-9).fit(vectors)
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost, seed, model
+
+    *_, best = min(_in_parallel(points.sparkSession, fit, range(_K_MEANS_STARTS)))
+    return best.transform(vectors).drop("features")
+
+
+def _in_parallel(spark: SparkSession, function: Callable, arguments: Iterable) -> list:
+    """Fits spend much of their time between small jobs, so several are kept going at once."""
+    with ThreadPoolExecutor() as threads:
+        pending = [threads.submit(inheritable_thread_target(spark)(function), argument) for argument in arguments]
+        return [result.result() for result in pending]

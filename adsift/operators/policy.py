@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adsift.functions.expressions import pipe
 from adsift.functions.robots import (
     DEFAULT_AGENT,
     ROBOTS_PATH,
@@ -27,15 +28,18 @@ class AllowedDomains:
         self._domains = domains.where("domain_name != ''").select(F.lower("domain_name").alias("domain"))
 
     @cached_property
-    def _literal_list(self) -> Column | None:
-        names = [row.domain for row in self._domains.take(_MAX_LITERAL_DOMAINS + 1)]
-        return F.lit(names).cast("array<string>") if len(names) <= _MAX_LITERAL_DOMAINS else None
+    def _literal_test(self) -> Column | None:
+        suffixes = [f".{row.domain}" for row in self._domains.take(_MAX_LITERAL_DOMAINS + 1)]
+        if len(suffixes) > _MAX_LITERAL_DOMAINS:
+            return None
+        literals = F.lit(sorted(set(suffixes))).cast("array<string>")
+        onsite = pipe(host_of("url_key"), "host -> '.' || host", lambda host: F.exists(literals, lambda suffix: host.endswith(suffix)))
+        return F.coalesce(onsite, F.lit(False))
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``onsite``: whether the host of the row's ``url_key`` is allowed."""
-        if self._literal_list is not None:
-            onsite = F.arrays_overlap(parent_domains(host_of("url_key")), self._literal_list)
-            return rows.withColumn("onsite", F.coalesce(onsite, F.lit(False)))
+        if self._literal_test is not None:
+            return rows.withColumn("onsite", self._literal_test)
         rows = rows.withColumn("_host", host_of("url_key"))
         allowed_hosts = (
             rows.select("_host")

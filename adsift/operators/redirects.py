@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adsift.functions.urls import resolve_href, url_key
+from adsift.functions.urls import host_of, resolve_href, url_key
 from adsift.operators.chains import chain_ends
 from adsift.operators.joins import lookup_join
 from adsift.operators.pages import is_redirect
@@ -40,7 +40,7 @@ def redirect_destinations(
     )
     arrived = F.isnull("next") & (F.col("steps") <= MAX_REDIRECTS)
     target = F.when(arrived, F.col("target"))
-    return chain_ends(links, MAX_REDIRECTS).select(
+    return chain_ends(links, host_of("node"), MAX_REDIRECTS).select(
         F.col("node").alias("url_key"),
         F.when(arrived, F.col("outcome")).otherwise("too_many_redirects").alias("outcome"),
         F.when(arrived, F.col("steps").cast("int")).alias("hops"),

@@ -1,8 +1,14 @@
-"""Finding all texts that are one typing error apart, without comparing texts that are not."""
+"""Finding similar texts and similar sets without comparing everything with everything."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adsift.operators.chains import chain_ends
+from adsift.operators.joins import lookup_join
+
+# Two sets with a similarity of 0.8 share a bucket in all but one of 100,000 cases.
+_BANDS, _HASHES_PER_BAND = 24, 4
+
 
 def one_edit_pairs(rows: DataFrame, text: str, scope: str) -> DataFrame:
     """The distinct ``lesser`` and ``greater`` texts of a ``scope`` that one edit turns into each other.
@@ -20,3 +26,30 @@ def one_edit_pairs(rows: DataFrame, text: str, scope: str) -> DataFrame:
     inserted = cuts.withColumnRenamed("rest", "other").join(rows.select(scope, text).toDF(scope, "other"), [scope, "other"], "left_semi")
     pair = [scope, F.least(text, "other").alias("lesser"), F.greatest(text, "other").alias("greater")]
     return replaced.select(pair).unionByName(inserted.select(pair).distinct())
+
+
+def cluster_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Give each row of ``node``, ``items`` and ``weight`` the ``cluster`` of the heavy set that it resembles.
+
+    A set attaches to the most similar heavier one, by Jaccard similarity, and sets that attach to none name
+    the clusters (quick shift, Vedaldi and Soatto 2008). Unlike linking all similar pairs, this cannot merge
+    two common sets through a rare one between them. Candidates come from MinHash buckets, each of which
+    proposes only its heaviest set, so the work is linear however full a bucket is.
+    """
+    signature = F.expr(
+        f"""transform(sequence(0, {_BANDS - 1}), band -> xxhash64(band, transform(sequence(1, {_HASHES_PER_BAND}),
+            n -> array_min(transform(items, item -> xxhash64(item, band, n))))))"""
+    )
+    sets = sets.select("node", "weight", F.transform("items", lambda item: F.xxhash64(item)).alias("items"))
+    buckets = sets.select("node", "weight", F.explode(signature).alias("bucket"))
+    heaviest = buckets.groupBy("bucket").agg(F.max_by("node", F.struct("weight", "node")).alias("next"))
+    candidates = lookup_join(buckets, heaviest, "bucket").where("node != next").select("node", "next").distinct()
+    compared = lookup_join(candidates, sets.select("node", "items").toDF("next", "others"), "next").join(sets, "node")
+    similarity = F.try_divide(F.size(F.array_intersect("items", "others")), F.size(F.array_union("items", "others")))
+    attached = (
+        compared.where(similarity >= min_similarity)
+        .groupBy("node")
+        .agg(F.max_by("next", F.struct(similarity, "next")).alias("next"))
+    )
+    roots = chain_ends(attached.selectExpr("*", "1L AS steps", "next AS cluster"))
+    return sets.join(roots, "node", "left").select("node", F.coalesce("cluster", "node").alias("cluster"))

@@ -10,7 +10,7 @@ from adsift.operators.joins import lookup_join, measured
 from adsift.operators.pages import RETRYABLE_STATUSES, current_pages, is_redirect, with_url_key
 from adsift.operators.policy import AllowedDomains, mark_permitted, rules_by_origin, rules_of_fetch
 from adsift.operators.redirects import MAX_REDIRECTS
-from adsift.sources.storage import Folder, materialize, materialize_with, output_folder
+from adsift.sources.storage import Folder, materialize, output_folder
 from adsift.sources.tables import SCHEMAS, read_table
 
 __all__ = ["fetch_live_pages"]
@@ -41,8 +41,8 @@ def fetch_live_pages(
     robots = current_pages(store.read().limit(0), rules_of_fetch(agent))
     for _ in range(1 + MAX_REDIRECTS):
         onsite = domains.mark(requests.distinct()).where("onsite").join(done, "url_key", "left_anti")
-        requests, waiting = materialize_with(onsite.select("url_key", _robots_key().alias("robots_key")), F.count("*"))
-        if not waiting:
+        requests = materialize(onsite.select("url_key", _robots_key().alias("robots_key")))
+        if requests.isEmpty():
             break
         unknown = requests.select(F.col("robots_key").alias("url_key")).distinct().join(robots, "url_key", "left_anti")
         if not unknown.isEmpty():
@@ -63,16 +63,14 @@ class _PageStore:
         self._transport, self._max_concurrent = transport, max_concurrent
         self._spark, self._fetches, self._failures = spark, output / "page_fetches.parquet", output / "failures"
         self._fetches.create()
-        self._next_id = self.read().agg(F.max("fetch_id") + 1).first()[0] or 0
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(SCHEMAS["page_fetches"]).parquet(str(self._fetches))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Download and store ``requests``; return all attempts, those without a response too."""
-        attempts = download(requests, self._transport, self._next_id, self._max_concurrent)
-        attempts, next_id = materialize_with(attempts, F.max("fetch_id") + 1)
-        self._next_id = next_id or self._next_id
+        first_id = self.read().agg(F.max("fetch_id") + 1).first()[0] or 0
+        attempts = materialize(download(requests, self._transport, first_id, self._max_concurrent))
         responses = attempts.where(F.isnull("error")).drop("error").withColumn("stored_at", F.current_timestamp())
         responses.write.mode("append").parquet(str(self._fetches))
         failures = attempts.where(F.isnotnull("error")).select("url", "fetched_at", "error")

@@ -14,12 +14,19 @@ from adsift.operators.records import CONTACT_FIELDS, RECORD_ORDER
 from adsift.operators.versions import newest
 from adsift.plans.crawls import open_crawl, start_urls_of
 from adsift.profiles import AD_FIELDS
-from adsift.sources.storage import materialize, output_folder, publish_table
+from adsift.sources.storage import Folder, materialize, output_folder, publish_table
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import read_distinct, read_table
 
 __all__ = ["page_store_merge", "ad_records_upsert", "recrawl_and_merge", "erase_opt_outs"]
 
+_PAGE_STORE = """
+    url_key string,
+    latest struct<fetched_at: timestamp, fetch_id: bigint, status: int>,
+    good struct<fetched_at: timestamp, fetch_id: bigint, html_bytes: bigint>,
+    good_html string,
+    first_fetched_at timestamp"""
+
 
 class IncompleteErasure(RuntimeError):
     """The table no longer shows the erased records, but folders of earlier runs still hold them."""
@@ -44,7 +51,7 @@ def page_store_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     output = output_folder(spark, output_dir, "page_store_merge")
     fetches = read_table(spark, data_dir, "page_fetches")
     publish_table(fetches.where(F.isnull(url_key("url"))).select("fetch_id", "url").distinct(), output / "rejected")
-    table = StoredTable(spark, output / "pages", _as_pages(fetches).schema, _merge_pages)
+    table = page_store(spark, str(output))
     for batch in arrival_batches(fetches, "stored_at", batches):
         table.upsert(_as_pages(batch))
     return table.read().select(
@@ -57,6 +64,11 @@ def page_store_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def page_store(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The table that ``page_store_merge`` keeps in ``output_dir``, with each page's ``good_html``."""
+    return StoredTable(spark, Folder(spark.sparkContext, output_dir) / "pages", _PAGE_STORE, _merge_pages)
+
+
 def _as_pages(fetches: DataFrame) -> DataFrame:
     is_good = is_success() & F.isnotnull("html")
     return with_url_key(fetches).select(

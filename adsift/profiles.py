@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from adsift.functions.selectors import Selector, Step
+from adsift.functions.selectors import Child, Selector, Step
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,9 @@ class SiteProfile:
 AD_BOARD = SiteProfile(
     ad_links=Selector((Step("a", class_token="title_synopsis_adv"),), attribute="href"),
     next_link=Selector(
-        (Step("a", children=(Step("span", attr_name="class", attr_value="pageoff"), Step("span", text="»"))),),
+        (Step("a"),),
         attribute="href",
+        children=(Child(Step("span", attr_name="class", attr_value="pageoff")), Child(Step("span"), text="»")),
     ),
     fields={
         "name": Selector(

@@ -5,12 +5,14 @@ import io
 import json
 import re
 import zipfile
+from string import ascii_uppercase, digits
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 from tests.brute_force import phones
 
 FIELDS = ("link", "name", "category", "number")
+COLUMNS = [first + second for first in ["", *ascii_uppercase] for second in ascii_uppercase]
 
 
 def inner_text(node):
@@ -25,10 +27,10 @@ def sheet_cells(content):
         return None
 
     def elements(part, tag):
-        return minidom.parseString(package.read(part)).getElementsByTagName(tag) if part in package.namelist() else []
+        return minidom.parseString(package.read(part)).getElementsByTagNameNS("*", tag) if part in package.namelist() else []
 
     def joined(node, tag):
-        text = "".join(map(inner_text, node.getElementsByTagName(tag)))
+        text = "".join(map(inner_text, node.getElementsByTagNameNS("*", tag)))
         return re.sub("_x([0-9A-Fa-f]{4})_", lambda match: chr(int(match[1], 16)), text)
 
     first_tab = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
@@ -38,9 +40,9 @@ def sheet_cells(content):
     cells, row_no = {}, 0
     for row in elements(part[1:] if part.startswith("/") else f"xl/{part}", "row"):
         row_no, column_no = int(row.getAttribute("r") or row_no + 1), 0
-        for cell in row.getElementsByTagName("c"):
+        for cell in row.getElementsByTagNameNS("*", "c"):
             address, kind, value = cell.getAttribute("r"), cell.getAttribute("t"), joined(cell, "v")
-            column_no = ord(address[0]) - ord("A") + 1 if address else column_no + 1
+            column_no = COLUMNS.index(address.rstrip(digits)) + 1 if address else column_no + 1
             others = {"inlineStr": joined(cell, "t"), "b": "TRUE" if value == "1" else "FALSE", "e": ""}
             if text := strings[int(value)] if kind == "s" else others.get(kind, value):
                 cells[row_no, column_no] = text, kind in ("", "n")
