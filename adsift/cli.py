@@ -48,17 +48,25 @@ _OPTION_TYPES = {
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job."""
-    parser = argparse.ArgumentParser(prog="adsift", description="Run one job over a folder of Parquet tables.")
+    parser = argparse.ArgumentParser(
+        prog="adsift", description="Run one job over a folder of Parquet tables."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--result-dir", help="save the returned rows here as Parquet, instead of showing some")
+        command.add_argument(
+            "--result-dir", help="save the returned rows here as Parquet, instead of showing some"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if reading := _OPTION_TYPES.get(parameter.annotation):
                 optional = parameter.default is not parameter.empty
-                usage = {"default": parameter.default, "help": "default: %(default)s"} if optional else {"required": True}
+                usage = (
+                    {"default": parameter.default, "help": "default: %(default)s"}
+                    if optional
+                    else {"required": True}
+                )
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **reading, **usage)
     return parser
 

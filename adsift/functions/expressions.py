@@ -1,6 +1,6 @@
 """Helpers for composing long expressions without evaluating their parts repeatedly."""
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,19 +13,19 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def pipe(value: ColumnOrName, *steps: str | Callable[[Column], Column]) -> Column:
-    """Pass ``value`` through lambdas, written in SQL (``"text -> lower(text)"``) or in Python.
+def pipe(value: ColumnOrName, *steps: str) -> Column:
+    """Pass ``value`` through SQL lambdas such as ``"text -> lower(text)"``.
 
     Nesting column functions copies the inner expression once per use. A lambda binds its argument
     instead, so each step is planned and evaluated once however often the next one mentions it.
     """
-    boxed = F.array(value)
-    for step in steps:
-        if isinstance(step, str):
-            boxed = F.call_function("transform", boxed, F.expr(step))
-        else:
-            boxed = F.transform(boxed, step)
-    return boxed[0]
+    step = steps[0] if len(steps) == 1 else f"value -> {piped('value', *steps)}"
+    return F.call_function("transform", F.array(value), F.expr(step))[0]
+
+
+def piped(value: str, *steps: str) -> str:
+    """``pipe`` for a value in SQL, to be used inside another step."""
+    return reduce(lambda boxed, step: f"transform({boxed}, {step})", steps, f"array({value})") + "[0]"
 
 
 def required(value: Column) -> Column:

@@ -22,7 +22,8 @@ def advertiser_clues(name: ColumnOrName, number: ColumnOrName) -> Column:
     return pipe(
         F.struct(name_words(name).alias("words"), phone_keys(number).alias("phones")),
         """ad -> array_distinct(concat(
-            array('any', 'name ' || array_join(ad.words, ' '), concat_ws(' ', 'sizes', size(ad.words), size(ad.phones))),
+            array('any', 'name ' || array_join(ad.words, ' ')),
+            array(concat_ws(' ', 'sizes', size(ad.words), size(ad.phones))),
             transform(ad.words, word -> 'word ' || word),
             transform(ad.phones, phone -> 'phone ' || phone)))""",
     )
@@ -35,7 +36,9 @@ def url_tokens(key: ColumnOrName) -> Column:
         r"""url -> array_distinct(concat(
             array(url.host),
             regexp_extract_all(url.rest, r'/[^/?]*+(?=/)|(?<=[?&])[^?&=]*+=', 0),
-            transform(regexp_extract_all(url.rest, r'[0-9]{3,}', 0), digits -> rpad(left(digits, 2), length(digits), '0'))))""",
+            transform(
+                regexp_extract_all(url.rest, r'[0-9]{3,}', 0),
+                digits -> rpad(left(digits, 2), length(digits), '0'))))""",
     )
 
 
@@ -56,7 +59,9 @@ def pair_features(left: Column, right: Column) -> Column:
     """How alike two ads are, as an array of numbers from 0 to 1 that is the same in either order."""
 
     def overlap(part: str) -> Column:
-        return F.try_divide(F.size(F.array_intersect(left[part], right[part])), F.size(F.array_union(left[part], right[part])))
+        return F.try_divide(
+            F.size(F.array_intersect(left[part], right[part])), F.size(F.array_union(left[part], right[part]))
+        )
 
     def both_have(part: str) -> Column:
         return F.least(F.size(left[part]), F.size(right[part])) > 0

@@ -46,7 +46,10 @@ def _per_page(html: ColumnOrName, describe: Callable[[Page], list], result: str)
         described = []
         for start in range(0, len(bodies), PAGES_PER_READER):
             read = page_reader(_naming_steps)
-            described += [describe(read(body)) if body else [] for body in bodies[start : start + PAGES_PER_READER].to_pylist()]
+            described += [
+                describe(read(body)) if body else []
+                for body in bodies[start : start + PAGES_PER_READER].to_pylist()
+            ]
         return pa.array(described, arrow_type)
 
     return describe_pages.asNondeterministic()(html)
@@ -56,7 +59,10 @@ def _naming_steps(name: str, markup: str) -> tuple[Step, ...]:
     """The steps that tell an element from others of its tag."""
     attributes = attributes_of(markup)
     by_class = [Step(name, token) for token in sorted(set(class_tokens(attributes)))]
-    return (*by_class, *(Step(name, None, key, attributes[key]) for key in _TEMPLATE_ATTRIBUTES if key in attributes))
+    return (
+        *by_class,
+        *(Step(name, None, key, attributes[key]) for key in _TEMPLATE_ATTRIBUTES if key in attributes),
+    )
 
 
 def _layout_parts(page: Page) -> list[str]:

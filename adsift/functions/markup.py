@@ -4,8 +4,8 @@ Spark's own ``xpath`` functions need well-formed XML, which pages rarely are. Th
 it matters for selectors: case, void and raw-text elements, implied and stray end tags, and entities.
 It does not add or move table parts, or reopen unclosed formatting elements.
 
-This code sees every byte of a crawl, so it builds no tree. Pages repeat their tags and their nesting, and each
-is worked out once; reading a page is then one regex split and two dictionary lookups per tag.
+This code sees every byte of a crawl, so it builds no tree. Pages repeat their tags and their nesting, and
+each is worked out once; reading a page is then one regex split and two dictionary lookups per tag.
 """
 
 import html
@@ -98,7 +98,9 @@ def decode_entities(text: str, in_attribute: bool = False) -> str:
 def attributes_of(markup: str) -> dict[str, str]:
     """The decoded attributes of a start tag. Of two with the same name, the first counts."""
     found = _ATTRIBUTE.findall(markup, _NAME.match(markup).end(), _TAG.match(markup).end())
-    return {name.lower(): decode_entities("".join(value), in_attribute=True) for name, *value in reversed(found)}
+    return {
+        name.lower(): decode_entities("".join(value), in_attribute=True) for name, *value in reversed(found)
+    }
 
 
 def class_tokens(attributes: dict[str, str]) -> list[str]:

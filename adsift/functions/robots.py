@@ -7,9 +7,9 @@ A URL is thus decided by one many-to-one join on its origin, however many rules
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adsift.functions.expressions import ColumnOrName, column, pipe
+from adsift.functions.expressions import ColumnOrName, column, pipe, piped
 from adsift.functions.text import without_byte_order_mark
-from adsift.functions.urls import path_and_query, percent_encode
+from adsift.functions.urls import PERCENT_ENCODE, path_and_query
 
 DEFAULT_AGENT = "adbot"
 ROBOTS_PATH = "/robots.txt"
@@ -25,9 +25,16 @@ _GROUPS = r"""lines -> transform(
     regexp_extract_all(lines, r'(?dm)^(?:user-agent:.*\n)++(?:(?:dis)?allow:.*\n)*+', 0),
     block -> split(block, '\n'))"""
 
-_RULES = """blocks -> transform(
+_GROUPS_FOR_AGENT = """blocks -> if(
+    exists(blocks, lines -> array_contains(lines, file.agent_line)),
+    filter(blocks, lines -> array_contains(lines, file.agent_line)),
+    filter(blocks, lines -> array_contains(lines, 'user-agent:*')))"""
+
+_PATTERN = piped("substr(line, instr(line, ':') + 1)", *PERCENT_ENCODE)
+
+_RULES = f"""blocks -> transform(
     filter(flatten(blocks), line -> line RLIKE '(?s)^(?:dis)?allow:.'),
-    line -> named_struct('value', substr(line, instr(line, ':') + 1), 'allow', line LIKE 'allow%'))"""
+    line -> named_struct('pattern', {_PATTERN}, 'allow', line LIKE 'allow%'))"""
 
 # The longest pattern comes first, then Allow before Disallow. `head` and `tail` are the literal text before
 # the first and after the last wildcard; they settle most rules without a regex. The regex takes each inner
@@ -57,19 +64,11 @@ def is_robots_file(key: ColumnOrName) -> Column:
 
 def robots_rules(text: ColumnOrName, agent: str = DEFAULT_AGENT) -> Column:
     """The distinct rules of a robots file that bind ``agent``: its own groups', or else those for ``*``."""
-
-    def binding_groups(groups: Column) -> Column:
-        own = F.filter(groups, lambda lines: F.array_contains(lines, f"user-agent:{agent.lower()}"))
-        general = F.filter(groups, lambda lines: F.array_contains(lines, "user-agent:*"))
-        return F.when(F.size(own) > 0, own).otherwise(general)
-
-    def encoded(rules: Column) -> Column:
-        return F.transform(
-            rules, lambda rule: F.struct(percent_encode(rule.value).alias("pattern"), rule.allow.alias("allow"))
-        )
-
+    file = F.struct(
+        without_byte_order_mark(text).alias("text"), F.lit(f"user-agent:{agent.lower()}").alias("agent_line")
+    )
     return pipe(
-        without_byte_order_mark(text), _TIDY_LINES, _GROUPS, binding_groups, _RULES, encoded, _BY_PRECEDENCE
+        file, "file -> " + piped("file.text", _TIDY_LINES, _GROUPS, _GROUPS_FOR_AGENT, _RULES, _BY_PRECEDENCE)
     )
 
 

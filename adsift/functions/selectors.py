@@ -61,7 +61,8 @@ class Selector:
     """Elements nested as ``steps`` say, outermost first and at any depth, and what to take from them.
 
     The values are the ``attribute`` of each element that has it. Without one they are the elements' direct
-    text nodes or, with ``whole_text``, all text inside each element. Entities are decoded; nothing is trimmed.
+    text nodes or, with ``whole_text``, all text inside each element. Entities are decoded; nothing is
+    trimmed.
     """
 
     steps: tuple[Step, ...]
@@ -80,7 +81,9 @@ def select_values(html: ColumnOrName, selectors: Mapping[str, Selector]) -> Colu
 
     @F.arrow_udf(StructType([StructField(name, ArrayType(StringType())) for name in names]))
     def select_from_html(bodies: pa.Array) -> pa.Array:
-        chunks = (bodies[start : start + PAGES_PER_READER] for start in range(0, len(bodies), PAGES_PER_READER))
+        chunks = (
+            bodies[start : start + PAGES_PER_READER] for start in range(0, len(bodies), PAGES_PER_READER)
+        )
         pages = [values for chunk in chunks for values in select_from_pages(chunk.to_pylist(), rules)]
         arrays = [pa.array([page[n] for page in pages], pa.list_(bodies.type)) for n in range(len(rules))]
         return pa.StructArray.from_arrays(arrays, names)
@@ -91,31 +94,35 @@ def select_values(html: ColumnOrName, selectors: Mapping[str, Selector]) -> Colu
 
 def select_from_pages(sources: Sequence[str | None], selectors: Sequence[Selector]) -> list[list[list[str]]]:
     """For each page, the values of each selector. A page is read once, and only if some selector may match."""
-    read, may_match = page_reader(_steps_met(selectors)), _prefilter(selectors)
+    attributes = Memo(attributes_of)
+    read, may_match = page_reader(_steps_met(selectors, attributes)), _prefilter(selectors)
     wanted_at = Memo(lambda nesting: _wanted_at(nesting, selectors))
+    child_steps = [(n, child.step) for n, selector in enumerate(selectors) for child in selector.children]
     pages = [[[] for _ in selectors] for _ in sources]
     for source, values in zip(sources, pages):
         if not source or not may_match(source):
             continue
         page = read(source)
+        hopeless = {n for n, step in child_steps if not any(step in mark for mark in page.marks)}
         for place in compress(count(), map(wanted_at.__getitem__, page.nestings)):
             for n, takes_element in wanted_at[page.nestings[place]]:
                 if not takes_element:
                     values[n] += filter(None, [page.text(place)])
-                elif page.opens_element(place):
-                    values[n] += _element_values(page, place, selectors[n])
+                elif n not in hopeless and page.opens_element(place):
+                    values[n] += _element_values(page, place, selectors[n], attributes)
     return pages
 
 
-def _steps_met(selectors: Sequence[Selector]) -> Callable[[str, str], frozenset[Step]]:
+def _steps_met(selectors: Sequence[Selector], attributes: Memo) -> Callable[[str, str], frozenset[Step]]:
     """The mark of a start tag is the set of steps that it meets."""
     steps = {step: step.words() for selector in selectors for step in selector.all_steps()}
     by_name = Memo(lambda name: [(step, words) for step, words in steps.items() if step.tag in (None, name)])
 
     def mark(name: str, markup: str) -> frozenset[Step]:
-        possible = [step for step, words in by_name[name] if "&" in markup or all(map(markup.__contains__, words))]
-        attributes = attributes_of(markup) if possible else {}
-        return frozenset([step for step in possible if step.accepts(attributes)])
+        possible = [
+            step for step, words in by_name[name] if "&" in markup or all(map(markup.__contains__, words))
+        ]
+        return frozenset([step for step in possible if step.accepts(attributes[markup])])
 
     return mark
 
@@ -147,17 +154,17 @@ def _wanted_at(nesting: Nesting, selectors: Sequence[Selector]) -> list[tuple[in
     return wanted
 
 
-def _element_values(page: Page, start: int, selector: Selector) -> list[str]:
+def _element_values(page: Page, start: int, selector: Selector, attributes: Memo) -> list[str]:
     if not all(_has_child(page, start, child) for child in selector.children):
         return []
     if selector.attribute is not None:
-        attributes = attributes_of(page.markups[start])
-        return [attributes[selector.attribute]] if selector.attribute in attributes else []
+        value = attributes[page.markups[start]].get(selector.attribute)
+        return [] if value is None else [value]
     return ["".join(map(page.text, page.extent(start)))] if selector.whole_text else _own_texts(page, start)
 
 
 def _has_child(page: Page, start: int, child: Child) -> bool:
-    return any(child.step in mark for mark in page.marks) and any(
+    return any(
         page.nestings[place].parent is page.nestings[start]
         and page.opens_element(place)
         and child.step in page.nestings[place].tag.mark
@@ -167,5 +174,7 @@ def _has_child(page: Page, start: int, child: Child) -> bool:
 
 
 def _own_texts(page: Page, start: int) -> list[str]:
-    own_places = (place for place in page.extent(start) if page.nestings[place].container is page.nestings[start])
+    own_places = (
+        place for place in page.extent(start) if page.nestings[place].container is page.nestings[start]
+    )
     return list(filter(None, map(page.text, own_places)))

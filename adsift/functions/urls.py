@@ -7,7 +7,7 @@ links are full of. None of these functions fails on any input.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adsift.functions.expressions import ColumnOrName, pipe
+from adsift.functions.expressions import ColumnOrName, pipe, piped
 from adsift.functions.text import WHITE_SPACE
 
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
@@ -29,6 +29,11 @@ _UPPER_CASE_ESCAPES = r"""text -> if(
         piece -> if(startswith(piece, '%'), upper(piece), piece)), ''),
     text)"""
 
+# The steps that escape spaces, control and non-ASCII characters as UTF-8, and put all escapes in upper case.
+PERCENT_ENCODE = (_ESCAPE_UNPRINTABLE, _UPPER_CASE_ESCAPES)
+
+_PATH_AND_QUERY = "://[^/?#]*([^#]*)"
+
 # Most URLs are their own key: a lower-case host, no query, no fragment and nothing left to escape.
 _OWN_KEY = r'^https?://[a-z0-9._-]++/(?:[!"$&->@-~]++|%[0-9A-F]{2})*+\z'
 
@@ -51,12 +56,16 @@ _ROOTED_PATH = "target -> if(startswith(target, '/'), target, '/' || target)"
 _SORT_QUERY = """target -> if(
     contains(target, '?'),
     regexp_replace(
-        concat(substring_index(target, '?', 1), '?', translate(array_join(sort_array(regexp_extract_all(
+        concat(substring_index(target, '?', 1), '?', replace(array_join(sort_array(regexp_extract_all(
             regexp_replace(substr(target, instr(target, '?') + 1), '(?=[^&])([^&=]*)=?([^&]*)', '$1 $2'),
             '[^&]+', 0)), '&'), ' ', '=')),
         '^([^?]*+)[?]$', '$1'),
     target)"""
 
+_KEY_ROOT = piped(f"regexp_extract(url, r'{_WEB_ROOT}', 0)", _LOWER_CASE_ROOT)
+_KEY_REST = piped(f"regexp_extract(url, '{_PATH_AND_QUERY}', 1)", *PERCENT_ENCODE, _ROOTED_PATH, _SORT_QUERY)
+_KEY = f"url -> if(url RLIKE r'{_OWN_KEY}', url, {_KEY_ROOT} || {_KEY_REST})"
+
 # RFC 3986 section 5.2.2: how an href begins decides how much of the base stands before it.
 _MERGE = rf"""link -> named_struct(
     'has_path', link.href RLIKE '^[^?#]',
@@ -90,13 +99,17 @@ _ONLY_IF_ABSOLUTE = rf"""url -> if(
     url RLIKE r'^{_SCHEME}(?:(?!//)|//(?:[^/?#\[\]]++|\[[^/?#\[\]]*+\])*+(?![\[\]]))', url, NULL)"""
 
 
+def _resolved(base: str, href: str) -> str:
+    link = f"named_struct('base', {piped(base, _STRIP)}, 'href', {piped(href, _STRIP)})"
+    return piped(link, _MERGE, _REMOVE_DOT_SEGMENTS, _ONLY_IF_ABSOLUTE)
+
+
 def resolve_href(base: ColumnOrName, href: ColumnOrName) -> Column:
     """Make ``href`` absolute by RFC 3986, without encoding, decoding or changing case.
 
     The result is null if it has no scheme, or an unpaired square bracket in its authority.
     """
-    link = F.struct(pipe(base, _STRIP).alias("base"), pipe(href, _STRIP).alias("href"))
-    return pipe(link, _MERGE, _REMOVE_DOT_SEGMENTS, _ONLY_IF_ABSOLUTE)
+    return pipe(F.array(base, href), f"pair -> {_resolved('pair[0]', 'pair[1]')}")
 
 
 def page_base(page_url: ColumnOrName, base_href: ColumnOrName) -> Column:
@@ -104,23 +117,13 @@ def page_base(page_url: ColumnOrName, base_href: ColumnOrName) -> Column:
     return F.coalesce(F.when(F.isnotnull(base_href), resolve_href(page_url, base_href)), page_url)
 
 
-def percent_encode(text: ColumnOrName) -> Column:
-    """Escape spaces, control and non-ASCII characters as UTF-8, and put all escapes in upper case."""
-    return pipe(text, _ESCAPE_UNPRINTABLE, _UPPER_CASE_ESCAPES)
-
-
 def url_key(url: ColumnOrName) -> Column:
     """The identity that all spellings of a web URL share; null unless it is http(s) with a usable host.
 
     Scheme and host go to lower case, the fragment is dropped, path and query are percent-encoded and the
     query's pairs are sorted. User info, port, path case, dot segments and repeated pairs stay significant.
     """
-    return pipe(url, _STRIP, lambda text: F.when(text.rlike(_OWN_KEY), text).otherwise(_normalized(text)))
-
-
-def _normalized(url: Column) -> Column:
-    root = pipe(F.regexp_extract(url, _WEB_ROOT, 0), _LOWER_CASE_ROOT)
-    return F.concat(root, pipe(percent_encode(path_and_query(url)), _ROOTED_PATH, _SORT_QUERY))
+    return pipe(url, _STRIP, _KEY)
 
 
 def without_fragment(url: ColumnOrName) -> Column:
@@ -140,7 +143,7 @@ def origin_of(key: ColumnOrName) -> Column:
 
 def path_and_query(url: ColumnOrName) -> Column:
     """What stands between the authority and the fragment of an absolute URL."""
-    return F.regexp_extract(url, "://[^/?#]*([^#]*)", 1)
+    return F.regexp_extract(url, _PATH_AND_QUERY, 1)
 
 
 def parent_domains(host: ColumnOrName) -> Column:

@@ -20,7 +20,9 @@ def build_filter(rows: DataFrame, key: str) -> DataFrame:
     distinct_keys = rows.agg(F.approx_count_distinct(key)).first()[0]
     blocks = max(math.ceil(distinct_keys / _KEYS_PER_BLOCK), 1)
     words = F.array(*[F.bit_or(_bit(key, word)) for word in range(_WORDS)])
-    return rows.groupBy(_block(key, blocks)).agg(words.alias("words"), F.lit(blocks).cast("bigint").alias("blocks"))
+    return rows.groupBy(_block(key, blocks)).agg(
+        words.alias("words"), F.lit(blocks).cast("bigint").alias("blocks")
+    )
 
 
 def probe_filter(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
@@ -28,7 +30,11 @@ def probe_filter(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
     blocks = next((row.blocks for row in bloom.select("blocks").take(1)), 1)
     hits = F.array(*[F.col("words")[word].bitwiseAND(_bit(key, word)) for word in range(_WORDS)])
     maybe_seen = F.isnotnull("words") & ~F.array_contains(hits, 0)
-    return rows.select("*", _block(key, blocks)).join(bloom, "block", "left").select(*rows.columns, maybe_seen.alias("maybe_seen"))
+    return (
+        rows.select("*", _block(key, blocks))
+        .join(bloom, "block", "left")
+        .select(*rows.columns, maybe_seen.alias("maybe_seen"))
+    )
 
 
 def _block(key: str, blocks: int) -> Column:

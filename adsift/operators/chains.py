@@ -11,6 +11,7 @@ take one Spark job per page, so it is done in two other ways:
 
 import heapq
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from adsift.sources.storage import materialize
 # Links followed per pass. Joins with a broadcast table shuffle nothing, so fewer, longer passes are cheaper.
 _SHUFFLED_HOPS, _BROADCAST_HOPS = 2, 6
 
+# A pager that leads to another site interrupts a walk only once, so walks are resumed before jumping begins.
+_BLOCK_WALKS = 3
+
 # More links than any table holds: a chain that is this long runs in a cycle.
 _ENDLESS = 2**40
 
@@ -34,10 +38,10 @@ _ENDLESS = 2**40
 def chain_ends(links: DataFrame, locality: ColumnOrName = "node", max_steps: int = _ENDLESS) -> DataFrame:
     """Follow every node's chain to its end: a link whose ``next`` is null or has no row.
 
-    The result has the columns of ``links``. ``steps``, which is 1 for a link with a successor, is summed along
-    the chain, and ``least``, if there is such a column, is the chain's minimum. All other columns are those
-    of the last link. ``next`` is null if the chain ends. Otherwise it is a node on the chain's cycle, or one at
-    least ``max_steps`` ahead.
+    The result has the columns of ``links``. ``steps``, which is 1 for a link with a successor, is summed
+    along the chain, and ``least``, if there is such a column, is the chain's minimum. All other columns are
+    those of the last link. ``next`` is null if the chain ends. Otherwise it is a node on the chain's cycle,
+    or one at least ``max_steps`` ahead.
     """
     unsettled = F.isnotnull("next") & (F.col("steps") < max_steps)
     links = materialize(map_blocks(links, locality, lambda block: _ends_in_block(block, max_steps)))
@@ -59,16 +63,26 @@ def chain_depths(
     """
     links = links.select("node", "next").where(F.isnotnull("next"))
     starts = starts.select(*groups, "node", F.col("depth").cast("bigint"))
-    reached = map_blocks(starts.unionByName(links, allowMissingColumns=True), locality, _depths_in_block)
-    # A walk was interrupted where its block had no link for a node although the table has one.
-    reached = reached.join(links.toDF("node", "known_next"), "node", "left").select(
-        *starts.columns, (F.isnull("next") & F.isnotnull("known_next")).alias("interrupted")
+    walks = []
+    for _ in range(_BLOCK_WALKS):
+        walked = map_blocks(starts.unionByName(links, allowMissingColumns=True), locality, _depths_in_block)
+        # A walk was interrupted where its block had no link for a node although the table has one.
+        interrupted = (F.isnull("next") & F.isnotnull("known_next")).alias("interrupted")
+        walked = walked.join(links.toDF("node", "known_next"), "node", "left").select(
+            *starts.columns, interrupted
+        )
+        walked = materialize(walked)
+        walks.append(walked.drop("interrupted"))
+        starts = walked.where("interrupted").drop("interrupted")
+        if starts.isEmpty():
+            break
+    else:
+        walks.append(_depths_by_jumping(starts, links, groups))
+    return (
+        walks[0]
+        if len(walks) == 1
+        else materialize(_least_depths(reduce(DataFrame.unionByName, walks), groups))
     )
-    reached = materialize(reached)
-    if reached.where("interrupted").isEmpty():
-        return reached.drop("interrupted")
-    onwards = _depths_by_jumping(reached.where("interrupted").drop("interrupted"), links, groups)
-    return materialize(_least_depths(reached.drop("interrupted").unionByName(onwards), groups))
 
 
 def _ends_in_block(links: pa.Table, max_steps: int) -> pa.Table:
@@ -84,11 +98,13 @@ def _ends_in_block(links: pa.Table, max_steps: int) -> pa.Table:
         least_rank[moving] = np.minimum(least_rank[moving], least_rank[via])
         last[moving], ahead[moving] = last[via], ahead[via]
     folded = {"node": links["node"], "steps": steps, "least": ranked.take(by_rank[least_rank])}
-    return pa.table([folded.get(name, links[name].take(last)) for name in links.column_names], schema=links.schema)
+    return pa.table(
+        [folded.get(name, links[name].take(last)) for name in links.column_names], schema=links.schema
+    )
 
 
 def _depths_in_block(block: pa.Table) -> pa.Table:
-    """Walk from a block's starts, nearest first. Rows are the groups, ``node``, a start's ``depth``, a link's ``next``."""
+    """Walk from a block's starts, nearest first. A row is a start with a ``depth`` or a link with a ``next``."""
     rows = list(zip(*block.to_pydict().values()))
     successors = {node: successor for *_, node, depth, successor in rows if depth is None}
     frontier = sorted((depth, tuple(group), node) for *group, node, depth, _ in rows if depth is not None)
@@ -116,7 +132,9 @@ def _depths_by_jumping(starts: DataFrame, links: DataFrame, groups: Sequence[str
     for span, level in reversed(levels):
         stops = F.posexplode(F.concat(F.array("node"), F.coalesce("path", F.array()))).alias("jumps", "node")
         jumped = reached.join(level, "node", "left").select(*groups, "depth", stops)
-        reached = _least_depths(jumped.withColumn("depth", F.col("depth") + F.col("jumps").cast("bigint") * span), groups)
+        reached = _least_depths(
+            jumped.withColumn("depth", F.col("depth") + F.col("jumps").cast("bigint") * span), groups
+        )
     return reached
 
 

@@ -19,7 +19,11 @@ class Crawl:
     """A crawl over stored pages. Its steps take and return DataFrames of pages named by ``url_key``."""
 
     def __init__(
-        self, fetches: DataFrame, domains: DataFrame, profile: SiteProfile = AD_BOARD, agent: str = DEFAULT_AGENT
+        self,
+        fetches: DataFrame,
+        domains: DataFrame,
+        profile: SiteProfile = AD_BOARD,
+        agent: str = DEFAULT_AGENT,
     ):
         self.fields = list(profile.fields)
         self.sites = StoredSites(
@@ -38,7 +42,9 @@ class Crawl:
     def next_links(self) -> DataFrame:
         """The lookup of every non-empty next-page link, with the page that it stands on as ``page_key``."""
         pagers = self.sites.pages.where("next_href != ''")
-        return self.sites.lookup(pagers.select("url_key", linked_key("next_href")).toDF("page_key", "url_key"))
+        return self.sites.lookup(
+            pagers.select("url_key", linked_key("next_href")).toDF("page_key", "url_key")
+        )
 
     def listings(
         self, start_pages: DataFrame, groups: Sequence[str] = (), next_links: DataFrame | None = None
@@ -52,7 +58,10 @@ class Crawl:
     def ad_links(self, pages: DataFrame | None = None) -> DataFrame:
         """``page_key``, ``link_no``, ``href`` and target ``url_key`` of the ad anchors on some or all pages."""
         anchors = self._stored(pages).select(
-            F.col("url_key").alias("page_key"), "url", "base_href", F.posexplode("ad_hrefs").alias("link_no", "href")
+            F.col("url_key").alias("page_key"),
+            "url",
+            "base_href",
+            F.posexplode("ad_hrefs").alias("link_no", "href"),
         )
         return anchors.select("page_key", "link_no", "href", linked_key("href").alias("url_key"))
 
@@ -108,7 +117,9 @@ def _laps(links: DataFrame, endless: DataFrame) -> DataFrame:
 
     The pages on cycles are exactly those that endless chains point at, and ``least`` names their cycle.
     """
-    on_cycles = measured(endless.join(endless.select(F.col("next").alias("node")).distinct(), "node", "left_semi"))
+    on_cycles = measured(
+        endless.join(endless.select(F.col("next").alias("node")).distinct(), "node", "left_semi")
+    )
     lengths = on_cycles.groupBy("least").agg(F.count("*").alias("length"))
     cycle_links = links.select("node", "next").join(on_cycles.select("node", "least"), "node")
     return lookup_join(cycle_links, lengths, "least").select(

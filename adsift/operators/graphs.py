@@ -39,7 +39,10 @@ def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
         compared = (
             offers.unionByName(best.withColumn("before", F.col("depth")), allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.min("depth").alias("depth"), (~F.equal_null(F.min("depth"), F.min("before"))).alias("improved"))
+            .agg(
+                F.min("depth").alias("depth"),
+                (~F.equal_null(F.min("depth"), F.min("before"))).alias("improved"),
+            )
         )
         compared = materialize(compared)
         improved, best = compared.where("improved").drop("improved"), compared.drop("improved")
@@ -49,7 +52,9 @@ def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _only_links(edges: DataFrame) -> DataFrame:
-    fanned = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("next"), F.count("*").alias("n"))
+    fanned = edges.groupBy(F.col("source").alias("node")).agg(
+        F.min("target").alias("next"), F.count("*").alias("n")
+    )
     return materialize(fanned.where("n = 1").drop("n"))
 
 
@@ -66,7 +71,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             return labels
         attached = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("next"))
-        roots = chain_ends(attached.selectExpr("*", "1L AS steps", "next AS component")).select("node", "component")
+        roots = chain_ends(
+            attached.selectExpr("*", "1L AS steps", "next AS component")
+        ).select("node", "component")
         labels = materialize(_relabeled(labels, "component", roots).unionByName(roots))
         edges = _relabeled(_relabeled(edges, "source", roots), "target", roots)
 
@@ -101,17 +108,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     out_links = edges.groupBy(F.col("source").alias("id")).agg(F.collect_list("target").alias("targets"))
     out_links = nodes.select("id").join(out_links, "id", "left")
-    out_links = materialize(out_links.withColumn("targets", F.coalesce("targets", F.array(F.lit(_EVERYWHERE)))))
+    out_links = materialize(
+        out_links.withColumn("targets", F.coalesce("targets", F.array(F.lit(_EVERYWHERE))))
+    )
     node_count = out_links.count()
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
     if not fits_broadcast(out_links):
         # The links are shuffled once; from then on only scores travel.
-        out_links = out_links.repartition(shuffle_partitions(nodes), "id").sortWithinPartitions("id").persist()
+        out_links = (
+            out_links.repartition(shuffle_partitions(nodes), "id").sortWithinPartitions("id").persist()
+        )
 
     score, received = F.lit(1 / node_count), nodes.select("id", F.lit(0.0).alias("received")).limit(0)
     for _ in range(iterations):
-        shares = out_links.join(received, "id", "left").select("targets", (score / F.size("targets")).alias("share"))
+        shares = out_links.join(received, "id", "left").select(
+            "targets", (score / F.size("targets")).alias("share")
+        )
         sent = shares.select(F.explode("targets").alias("id"), "share")
         received = materialize(sent.groupBy("id").agg(F.sum("share").alias("received")))
         unlinked = sum(row.received for row in received.where(F.col("id") == _EVERYWHERE).collect())

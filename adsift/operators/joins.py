@@ -19,7 +19,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     finds the hot ones; their rows are salted over many tasks and only their table rows are copied.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    joined = rows.join(F.broadcast(table), key, how) if fits_broadcast(table) else _salted_join(rows, table, key, how)
+    joined = (
+        rows.join(F.broadcast(table), key, how)
+        if fits_broadcast(table)
+        else _salted_join(rows, table, key, how)
+    )
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
@@ -35,7 +39,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataF
     # The salt is a hash and not a random number, so a recomputed partition sends each row the same way.
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table, [key, "_salt"], how).drop("_salt")
+    return salted_rows.join(salted_table.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def _tasks_per_hot_key(rows: DataFrame, key: str) -> dict[object, int]:

@@ -35,7 +35,9 @@ def cross_fit(rows: DataFrame, classifier: Estimator, fold_by: Column) -> tuple[
     labelled_folds = training.agg(F.collect_set("_fold")).first()[0]
 
     def fit_without(fold: int) -> Model | None:
-        return classifier.fit(training.where(F.col("_fold") != fold)) if set(labelled_folds) - {fold} else None
+        return (
+            classifier.fit(training.where(F.col("_fold") != fold)) if set(labelled_folds) - {fold} else None
+        )
 
     *fold_models, full_model = _in_parallel(rows.sparkSession, fit_without, range(FOLDS + 1))
     scored = [with_score(rows.where(F.col("_fold") == fold), model) for fold, model in enumerate(fold_models)]
@@ -53,7 +55,9 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row: the labelled rows, and ``auc``, the chance that a true one scores above a false one."""
     labelled = scored.where(F.isnotnull("label")).select("score", F.col("label").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
-    return labelled.agg(F.count("*").alias("held_out_rows"), F.when(F.min("label") < F.max("label"), auc).alias("auc"))
+    return labelled.agg(
+        F.count("*").alias("held_out_rows"), F.when(F.min("label") < F.max("label"), auc).alias("auc")
+    )
 
 
 def count_votes(rows: DataFrame) -> DataFrame:
@@ -61,7 +65,12 @@ def count_votes(rows: DataFrame) -> DataFrame:
 
     The model is a table, so it can remember every phone and name that was ever seen.
     """
-    counts = rows.where(F.isnotnull("label")).select(F.explode("clues").alias("clue"), "label").groupBy("clue", "label").count()
+    counts = (
+        rows.where(F.isnotnull("label"))
+        .select(F.explode("clues").alias("clue"), "label")
+        .groupBy("clue", "label")
+        .count()
+    )
     # One label more than will vote, in case taking out a row's own vote changes which are the most frequent.
     leading = top_per_group(counts, ["clue"], [F.desc("count"), F.desc("label")], _LABELS_PER_CLUE + 1)
     votes = leading.groupBy("clue").agg(F.collect_list(F.struct("count", "label")).alias("votes"))
@@ -76,7 +85,10 @@ def predict_by_votes(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
     """
     others_votes = F.transform(
         "votes",
-        lambda vote: F.struct((vote["count"] - F.equal_null(vote.label, "label").cast("int")).alias("count"), vote.label.alias("choice")),
+        lambda vote: F.struct(
+            (vote["count"] - F.equal_null(vote.label, "label").cast("int")).alias("count"),
+            vote.label.alias("choice"),
+        ),
     )
     ballots = lookup_join(rows.select(key, "label", F.explode("clues").alias("clue")), model, "clue").select(
         key,
@@ -90,19 +102,25 @@ def predict_by_votes(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
         ballots.groupBy(key, "label", "choice")
         .agg(F.sum(F.when(F.col("count") > 0, weight)).alias("weight"))
         .groupBy(key, "label")
-        .agg(F.max_by("choice", F.when(F.isnotnull("weight"), F.struct("weight", "choice"))).alias("predicted"))
+        .agg(
+            F.max_by("choice", F.when(F.isnotnull("weight"), F.struct("weight", "choice"))).alias("predicted")
+        )
     )
 
 
 def k_means_segments(points: DataFrame, segments: int) -> DataFrame:
-    """Add ``segment`` to distinct rows of ``point`` (an array of doubles) and ``weight``; the best of several starts."""
+    """Add ``segment`` to distinct rows of ``point`` (an array) and ``weight``; the best of several starts."""
     points = materialize(points)
     if points.count() <= segments:
-        return with_row_index(points, ["point"], "segment").withColumn("segment", F.col("segment").cast("int"))
+        return with_row_index(points, ["point"], "segment").withColumn(
+            "segment", F.col("segment").cast("int")
+        )
     vectors = points.withColumn("features", array_to_vector("point"))
 
     def fit(seed: int) -> tuple[int, float, int, Model]:
-        model = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=200, tol=1e-9).fit(vectors)
+        model = KMeans(
+            k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=200, tol=1e-9
+        ).fit(vectors)
         return model.summary.clusterSizes.count(0), model.summary.trainingCost, seed, model
 
     *_, best = min(_in_parallel(points.sparkSession, fit, range(_K_MEANS_STARTS)))
@@ -112,5 +130,7 @@ def k_means_segments(points: DataFrame, segments: int) -> DataFrame:
 def _in_parallel(spark: SparkSession, function: Callable, arguments: Iterable) -> list:
     """Fits spend much of their time between small jobs, so several are kept going at once."""
     with ThreadPoolExecutor() as threads:
-        pending = [threads.submit(inheritable_thread_target(spark)(function), argument) for argument in arguments]
+        pending = [
+            threads.submit(inheritable_thread_target(spark)(function), argument) for argument in arguments
+        ]
         return [result.result() for result in pending]

@@ -23,7 +23,9 @@ def with_row_index(rows: DataFrame, order: Sequence[str], name: str = "row_index
     place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
     sizes = dict(ordered.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    return ordered.withColumn(name, F.from_json(F.lit(str(list(offsets))), "array<bigint>")[partition] + place)
+    return ordered.withColumn(
+        name, F.from_json(F.lit(str(list(offsets))), "array<bigint>")[partition] + place
+    )
 
 
 def with_index_in_group(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:

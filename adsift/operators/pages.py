@@ -38,7 +38,9 @@ def with_url_key(rows: DataFrame, url: ColumnOrName = "url") -> DataFrame:
 
 def current_pages(fetches: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The newest fetch of each URL key, whatever its status: its id, time, status and ``columns``."""
-    return newest(with_url_key(fetches).select("url_key", *FETCH_ORDER, "status", *columns), ["url_key"], FETCH_ORDER)
+    return newest(
+        with_url_key(fetches).select("url_key", *FETCH_ORDER, "status", *columns), ["url_key"], FETCH_ORDER
+    )
 
 
 def extract(

@@ -32,9 +32,12 @@ class AllowedDomains:
         suffixes = [f".{row.domain}" for row in self._domains.take(_MAX_LITERAL_DOMAINS + 1)]
         if len(suffixes) > _MAX_LITERAL_DOMAINS:
             return None
-        literals = F.lit(sorted(set(suffixes))).cast("array<string>")
-        onsite = pipe(host_of("url_key"), "host -> '.' || host", lambda host: F.exists(literals, lambda suffix: host.endswith(suffix)))
-        return F.coalesce(onsite, F.lit(False))
+        test = F.struct(
+            host_of("url_key").alias("host"), F.lit(suffixes).cast("array<string>").alias("suffixes")
+        )
+        return pipe(
+            test, "test -> exists(test.suffixes, suffix -> endswith('.' || test.host, suffix)) IS TRUE"
+        )
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``onsite``: whether the host of the row's ``url_key`` is allowed."""
@@ -89,5 +92,9 @@ def mark_refusal(
     It is the first that applies of ``invalid``, ``offsite`` and ``robots``. Start URLs may be off-site.
     """
     onsite = F.col("onsite") if is_start is None else F.col("onsite") | is_start
-    refusal = F.when(F.isnull("url_key"), "invalid").when(~onsite, "offsite").when(~F.col("permitted"), "robots")
-    return mark_permitted(domains.mark(rows), rules).withColumn("refusal", refusal).drop("onsite", "permitted")
+    refusal = (
+        F.when(F.isnull("url_key"), "invalid").when(~onsite, "offsite").when(~F.col("permitted"), "robots")
+    )
+    return (
+        mark_permitted(domains.mark(rows), rules).withColumn("refusal", refusal).drop("onsite", "permitted")
+    )

@@ -19,7 +19,9 @@ def newest_per_link(records: DataFrame, *columns: str) -> DataFrame:
 
 def newest_per_run(records: DataFrame, *columns: str) -> DataFrame:
     """Each ad's newest record within each crawl run."""
-    return newest(records.select("run_date", "link", *RECORD_ORDER, *columns), ["run_date", "link"], RECORD_ORDER)
+    return newest(
+        records.select("run_date", "link", *RECORD_ORDER, *columns), ["run_date", "link"], RECORD_ORDER
+    )
 
 
 def all_runs(records: DataFrame) -> Column:

@@ -22,8 +22,12 @@ def one_edit_pairs(rows: DataFrame, text: str, scope: str) -> DataFrame:
     cuts = rows.select(scope, text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("place")).withColumn(
         "rest", F.overlay(text, F.lit(""), place, 1)
     )
-    replaced = cuts.join(cuts.withColumnRenamed(text, "other"), [scope, "place", "rest"]).where(F.col(text) < F.col("other"))
-    inserted = cuts.withColumnRenamed("rest", "other").join(rows.select(scope, text).toDF(scope, "other"), [scope, "other"], "left_semi")
+    replaced = cuts.join(cuts.withColumnRenamed(text, "other"), [scope, "place", "rest"]).where(
+        F.col(text) < F.col("other")
+    )
+    inserted = cuts.withColumnRenamed("rest", "other").join(
+        rows.select(scope, text).toDF(scope, "other"), [scope, "other"], "left_semi"
+    )
     pair = [scope, F.least(text, "other").alias("lesser"), F.greatest(text, "other").alias("greater")]
     return replaced.select(pair).unionByName(inserted.select(pair).distinct())
 
@@ -43,9 +47,15 @@ def cluster_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
     sets = sets.select("node", "weight", F.transform("items", lambda item: F.xxhash64(item)).alias("items"))
     buckets = sets.select("node", "weight", F.explode(signature).alias("bucket"))
     heaviest = buckets.groupBy("bucket").agg(F.max_by("node", F.struct("weight", "node")).alias("next"))
-    candidates = lookup_join(buckets, heaviest, "bucket").where("node != next").select("node", "next").distinct()
-    compared = lookup_join(candidates, sets.select("node", "items").toDF("next", "others"), "next").join(sets, "node")
-    similarity = F.try_divide(F.size(F.array_intersect("items", "others")), F.size(F.array_union("items", "others")))
+    candidates = (
+        lookup_join(buckets, heaviest, "bucket").where("node != next").select("node", "next").distinct()
+    )
+    compared = lookup_join(
+        candidates, sets.select("node", "items").toDF("next", "others"), "next"
+    ).join(sets, "node")
+    similarity = F.try_divide(
+        F.size(F.array_intersect("items", "others")), F.size(F.array_union("items", "others"))
+    )
     attached = (
         compared.where(similarity >= min_similarity)
         .groupBy("node")

@@ -63,7 +63,11 @@ class StoredSites:
     def _destinations(self) -> DataFrame:
         """The end of an admitted request, for every stored key."""
         direct = self.pages.where(~is_redirect()).select(
-            "url_key", F.lit("landed").alias("outcome"), F.col("url_key").alias("final_key"), "fetch_id", "status"
+            "url_key",
+            F.lit("landed").alias("outcome"),
+            F.col("url_key").alias("final_key"),
+            "fetch_id",
+            "status",
         )
         redirected = redirect_destinations(self.pages, self.screen).select(
             "url_key", "outcome", "final_key", "fetch_id", F.col("final_status").alias("status")
@@ -71,7 +75,10 @@ class StoredSites:
         outcome = F.col("outcome")
         return direct.unionByName(redirected).select(
             "url_key",
-            F.when(outcome != "landed", outcome).when(is_success(), "ok").otherwise("http_error").alias("outcome"),
+            F.when(outcome != "landed", outcome)
+            .when(is_success(), "ok")
+            .otherwise("http_error")
+            .alias("outcome"),
             "final_key",
             "fetch_id",
         )

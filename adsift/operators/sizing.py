@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# Arrays that repeat from row to row, such as robots rules, are far larger in memory than in their files.
+_ARRAY_EXPANSION = 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Catalyst's size estimate: file sizes for a scan, and far too high rather than too low after a join."""
@@ -10,7 +13,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    expansion = _ARRAY_EXPANSION if "array<" in rows.schema.simpleString() else 1
+    return estimated_bytes(rows) * expansion <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

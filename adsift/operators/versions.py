@@ -121,7 +121,9 @@ def version_history(rows: DataFrame, key: str, time: str, values: Sequence[str])
         .where(F.col("_place") > F.col("_continued"))
         .select(
             key,
-            (F.col("_versions_before") + F.col("_place") - F.col("_continued")).cast("int").alias("version_no"),
+            (F.col("_versions_before") + F.col("_place") - F.col("_continued"))
+            .cast("int")
+            .alias("version_no"),
             "_state.*",
             "valid_from",
             F.coalesce("_next_in_hour", "_next_after_hour").alias("valid_to"),
@@ -147,6 +149,8 @@ def _link_hours(candidates: DataFrame, key: str) -> DataFrame:
         key,
         "_hour",
         "_continued",
-        F.zeroifnull(F.sum(F.col("_candidates") - F.col("_continued")).over(earlier)).alias("_versions_before"),
+        F.zeroifnull(
+            F.sum(F.col("_candidates") - F.col("_continued")).over(earlier)
+        ).alias("_versions_before"),
         F.min(first_change).over(later).alias("_next_after_hour"),
     )

@@ -61,8 +61,12 @@ def top_advertisers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
     """Rank the phones with the most ads in each crawl run and category."""
     groups = ["run_date", "category_key"]
     records = read_table(spark, data_dir, "ad_records").withColumn("category_key", category_key("category"))
-    counts = explode_phone_keys(records).groupBy(*groups, "phone_key").agg(F.count_distinct("link").alias("ads"))
-    return top_per_group(counts, groups, [F.desc("ads"), F.asc("phone_key")], top).select(*groups, "place", "phone_key", "ads")
+    counts = (
+        explode_phone_keys(records).groupBy(*groups, "phone_key").agg(F.count_distinct("link").alias("ads"))
+    )
+    return top_per_group(counts, groups, [F.desc("ads"), F.asc("phone_key")], top).select(
+        *groups, "place", "phone_key", "ads"
+    )
 
 
 def phone_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,9 @@ def advertiser_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group phones into advertisers: phones that share an ad belong together, over chains of any length."""
     records = read_table(spark, data_dir, "ad_records").withColumn("phones", phone_keys("number"))
     # Linking a record's phones to its least one connects them without forming all their pairs.
-    stars = materialize(records.select(F.explode("phones").alias("source"), F.array_min("phones").alias("target")).distinct())
+    stars = materialize(
+        records.select(F.explode("phones").alias("source"), F.array_min("phones").alias("target")).distinct()
+    )
     components = connected_components(stars).toDF("phone_key", "cluster_key")
 
     def clustered(rows: DataFrame) -> DataFrame:
@@ -108,7 +114,10 @@ def advertiser_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = materialize(
         phones.unionByName(ads, allowMissingColumns=True)
         .groupBy("cluster_key")
-        .agg(F.count_if(F.isnull("link")).alias("cluster_phones"), F.count_distinct("link").alias("cluster_ads"))
+        .agg(
+            F.count_if(F.isnull("link")).alias("cluster_phones"),
+            F.count_distinct("link").alias("cluster_ads"),
+        )
     )
     return lookup_join(phones, sizes, "cluster_key").select("phone_key", *sizes.columns)
 
@@ -121,8 +130,12 @@ def similar_advertiser_names(spark: SparkSession, data_dir: str, min_length: int
     """
     all_names = ""
     records = read_table(spark, data_dir, "ad_records").where(F.isnotnull("name"))
-    scoped = records.select("name", F.explode(F.array_append(phone_keys("number"), all_names)).alias("scope")).distinct()
-    names = scoped.withColumn("name", compose_unicode(trim_white_space("name"))).where(F.length("name") >= min_length)
+    scoped = records.select(
+        "name", F.explode(F.array_append(phone_keys("number"), all_names)).alias("scope")
+    ).distinct()
+    names = scoped.withColumn("name", compose_unicode(trim_white_space("name"))).where(
+        F.length("name") >= min_length
+    )
     return (
         one_edit_pairs(materialize(names.distinct()), "name", "scope")
         .groupBy(F.col("lesser").alias("name_a"), F.col("greater").alias("name_b"))

@@ -46,7 +46,9 @@ def orphan_ad_pages(
     crawl = open_crawl(spark, data_dir, profile)
     found = crawl.ad_pages(crawl.listings(crawl.start_pages(start_urls_of(spark, data_dir, spider))))
     stored_ads = crawl.sites.pages.dropna(how="all", subset=crawl.fields).select("url_key")
-    linked = crawl.ad_links().where("url_key != page_key").select("url_key", F.lit("unreached").alias("reason"))
+    linked = (
+        crawl.ad_links().where("url_key != page_key").select("url_key", F.lit("unreached").alias("reason"))
+    )
     return (
         crawl.sites.screen(stored_ads)
         .join(found, "url_key", "left_anti")
@@ -94,10 +96,14 @@ def most_linked_ads(spark: SparkSession, data_dir: str, top: int = 100) -> DataF
     )
 
 
-def page_link_rank(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_link_rank(
+    spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Score the successfully stored pages by PageRank over all their links, to decide what to recrawl first."""
     fetches = without_error_bodies(spread(read_table(spark, data_dir, "page_fetches"), "fetch_id"))
-    pages = current_pages(extract(fetches, every={"hrefs": ALL_LINKS}, with_base=True), "url", "base_href", "hrefs")
+    pages = current_pages(
+        extract(fetches, every={"hrefs": ALL_LINKS}, with_base=True), "url", "base_href", "hrefs"
+    )
     # Numbers are far cheaper to shuffle twenty times than URLs. Writing them out makes them stable.
     pages = materialize(pages.where(is_success()).withColumn("id", F.monotonically_increasing_id()))
     nodes = pages.select("url_key", "id")

@@ -32,7 +32,9 @@ def open_crawl(
     spark: SparkSession, data_dir: str, profile: SiteProfile = AD_BOARD, agent: str = DEFAULT_AGENT
 ) -> Crawl:
     """Read all stored pages, ready to be crawled within the allowed domains."""
-    fetches, domains = read_table(spark, data_dir, "page_fetches"), read_table(spark, data_dir, "allowed_domains")
+    fetches, domains = (
+        read_table(spark, data_dir, "page_fetches"), read_table(spark, data_dir, "allowed_domains")
+    )
     return Crawl(fetches, domains, profile, agent)
 
 
@@ -52,7 +54,8 @@ def crawl_ads(
 ) -> DataFrame:
     """Run the full crawl through pagination and ad links, and write one record per ad page to ``feed``.
 
-    A link that fails drops only itself. An ad counts once, however often or by whichever redirect it is reached.
+    A link that fails drops only itself. An ad counts once, however often or by whichever redirect it is
+    reached.
     """
     check_feed_format(feed_format)
     ads = open_crawl(spark, data_dir, profile, agent).ads(start_urls_of(spark, data_dir, spider))
@@ -89,7 +92,9 @@ def scrape_content(
     check_feed_format(feed_format)
     crawl = open_crawl(spark, data_dir, profile.without_links(), agent)
     records = crawl.records(crawl.start_pages(start_urls_of(spark, data_dir, spider)))
-    return _export(records.select(crawl.fields), output_folder(spark, output_dir, "scrape_content"), feed_format)
+    return _export(
+        records.select(crawl.fields), output_folder(spark, output_dir, "scrape_content"), feed_format
+    )
 
 
 def scrape_harvested_links(
@@ -107,9 +112,13 @@ def scrape_harvested_links(
     check_feed_format(feed_format)
     output = output_folder(spark, output_dir, "scrape_harvested_links")
     crawl = open_crawl(spark, data_dir, profile.without_links(), agent)
-    links = read_distinct(spark, data_dir, "link_records", "*").withColumn("url_key", linked_key("href", "page_url"))
+    links = read_distinct(spark, data_dir, "link_records", "*").withColumn(
+        "url_key", linked_key("href", "page_url")
+    )
     links = materialize(crawl.sites.lookup(links))
-    publish_table(links.where("outcome != 'ok'").select("link_id", "page_url", "href", "outcome"), output / "rejected")
+    publish_table(
+        links.where("outcome != 'ok'").select("link_id", "page_url", "href", "outcome"), output / "rejected"
+    )
     ad_pages = (
         links.where("outcome = 'ok'")
         .groupBy(F.col("final_key").alias("url_key"))

@@ -44,7 +44,11 @@ def fetch_live_pages(
         requests = materialize(onsite.select("url_key", _robots_key().alias("robots_key")))
         if requests.isEmpty():
             break
-        unknown = requests.select(F.col("robots_key").alias("url_key")).distinct().join(robots, "url_key", "left_anti")
+        unknown = (
+            requests.select(F.col("robots_key").alias("url_key"))
+            .distinct()
+            .join(robots, "url_key", "left_anti")
+        )
         if not unknown.isEmpty():
             fetched = current_pages(store.fetch(unknown), rules_of_fetch(agent))
             robots = materialize(robots.unionByName(fetched))
@@ -61,7 +65,9 @@ class _PageStore:
 
     def __init__(self, spark: SparkSession, output: Folder, transport: Transport, max_concurrent: int):
         self._transport, self._max_concurrent = transport, max_concurrent
-        self._spark, self._fetches, self._failures = spark, output / "page_fetches.parquet", output / "failures"
+        self._spark, self._fetches, self._failures = (
+            spark, output / "page_fetches.parquet", output / "failures"
+        )
         self._fetches.create()
 
     def read(self) -> DataFrame:
@@ -71,7 +77,9 @@ class _PageStore:
         """Download and store ``requests``; return all attempts, those without a response too."""
         first_id = self.read().agg(F.max("fetch_id") + 1).first()[0] or 0
         attempts = materialize(download(requests, self._transport, first_id, self._max_concurrent))
-        responses = attempts.where(F.isnull("error")).drop("error").withColumn("stored_at", F.current_timestamp())
+        responses = (
+            attempts.where(F.isnull("error")).drop("error").withColumn("stored_at", F.current_timestamp())
+        )
         responses.write.mode("append").parquet(str(self._fetches))
         failures = attempts.where(F.isnotnull("error")).select("url", "fetched_at", "error")
         failures.write.mode("append").parquet(str(self._failures))

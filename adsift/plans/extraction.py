@@ -81,7 +81,9 @@ def extract_links(spark: SparkSession, data_dir: str, profile: SiteProfile = AD_
 
 def extract_next_page(spark: SparkSession, data_dir: str, profile: SiteProfile = AD_BOARD) -> DataFrame:
     """Find the fetches whose first pager anchor has a non-empty href, and the URL key that it leads to."""
-    found = extract(successful_fetches(spark, data_dir), first={"next_href": profile.next_link}, with_base=True)
+    found = extract(
+        successful_fetches(spark, data_dir), first={"next_href": profile.next_link}, with_base=True
+    )
     pagers = found.where("next_href != ''")
     return pagers.select("fetch_id", "next_href", linked_key("next_href").alias("next_key")).distinct()
 
@@ -100,8 +102,12 @@ def extract_all_numbers(spark: SparkSession, data_dir: str, profile: SiteProfile
     """
     fetches = without_error_bodies(spread(read_table(spark, data_dir, "page_fetches"), "fetch_id"))
     pages = current_pages(extract(fetches, every={"numbers": profile.fields["number"]}), "numbers")
-    nodes = pages.where(F.size("numbers") > 1).select("url_key", F.posexplode("numbers").alias("node_no", "number"))
-    first_nodes = explode_phone_keys(nodes).groupBy("url_key", "phone_key").agg(F.min("node_no").alias("node_no"))
+    nodes = pages.where(F.size("numbers") > 1).select(
+        "url_key", F.posexplode("numbers").alias("node_no", "number")
+    )
+    first_nodes = (
+        explode_phone_keys(nodes).groupBy("url_key", "phone_key").agg(F.min("node_no").alias("node_no"))
+    )
     return first_nodes.where("node_no > 0")
 
 
@@ -113,13 +119,18 @@ def extract_by_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     selectors = load_selectors(read_table(spark, data_dir, "field_selectors")) or {"": Selector(())}
     # Users' field names may hold any character, so the rules go by number until they are rows.
     numbered = {f"rule_{n}": selector for n, selector in enumerate(selectors.values())}
-    found = successful_fetches(spark, data_dir).select("fetch_id", select_values("html", numbered).alias("found"))
+    found = successful_fetches(spark, data_dir).select(
+        "fetch_id", select_values("html", numbered).alias("found")
+    )
     by_name = F.map_from_arrays(F.lit(list(selectors)), F.array("found.*"))
     return (
         found.select("fetch_id", F.explode(by_name).alias("field_name", "values"))
         .where(F.size("values") > 0)
         .select(
-            "fetch_id", "field_name", F.get("values", 0).alias("first_match"), F.size("values").alias("match_count")
+            "fetch_id",
+            "field_name",
+            F.get("values", 0).alias("first_match"),
+            F.size("values").alias("match_count"),
         )
         .distinct()
     )

@@ -45,8 +45,14 @@ def seed_urls(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     URLs that cannot be crawled at all, such as blank or relative ones, are written to ``rejected``.
     """
     starts = read_table(spark, data_dir, "start_urls")
-    publish_table(starts.where(F.isnull(url_key("url"))), output_folder(spark, output_dir, "seed_urls") / "rejected")
-    return with_url_key(starts).groupBy("spider", "url_key").agg(F.min("url").alias("url"), F.count("*").alias("copies"))
+    publish_table(
+        starts.where(F.isnull(url_key("url"))), output_folder(spark, output_dir, "seed_urls") / "rejected"
+    )
+    return (
+        with_url_key(starts)
+        .groupBy("spider", "url_key")
+        .agg(F.min("url").alias("url"), F.count("*").alias("copies"))
+    )
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +171,9 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The failures of a page are those after its last other fetch, so no page's fetches need sorting.
     """
-    fetches = with_url_key(read_table(spark, data_dir, "page_fetches")).select("url_key", "status", *FETCH_ORDER)
+    fetches = with_url_key(read_table(spark, data_dir, "page_fetches")).select(
+        "url_key", "status", *FETCH_ORDER
+    )
     retryable, position = F.col("status").isin(*RETRYABLE_STATUSES), F.struct(*FETCH_ORDER)
     settled = (
         fetches.where(~retryable)
@@ -190,5 +198,7 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_sites(spark: SparkSession, data_dir: str, agent: str) -> StoredSites:
-    fetches, domains = read_table(spark, data_dir, "page_fetches"), read_table(spark, data_dir, "allowed_domains")
+    fetches, domains = (
+        read_table(spark, data_dir, "page_fetches"), read_table(spark, data_dir, "allowed_domains")
+    )
     return StoredSites(fetches, domains, agent=agent)

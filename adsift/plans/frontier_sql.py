@@ -11,7 +11,9 @@ PAGE_SCAN = f"""
 SELECT url_key, fetch_id, url, status, location, fetched_at, strlen(html) AS html_bytes FROM {CURRENT_PAGES}
 """
 
-FILTER_HTTP_SUCCESS = "SELECT DISTINCT fetch_id, url, status FROM page_fetches WHERE status BETWEEN 200 AND 299"
+FILTER_HTTP_SUCCESS = (
+    "SELECT DISTINCT fetch_id, url, status FROM page_fetches WHERE status BETWEEN 200 AND 299"
+)
 
 CANONICAL_URL = f"SELECT request_id, url_key FROM {REQUESTS}"
 

@@ -41,7 +41,9 @@ def cluster_page_layouts(
 
     # Pages with the very same parts are one shape, so that only the few distinct shapes are clustered.
     totals = [F.count("*").alias("weight"), F.min("url_key").alias("example_key")]
-    shapes = materialize(pages.groupBy("node", "items").agg(*totals, *[F.count_if(name).alias(name) for name in selectors]))
+    shapes = materialize(
+        pages.groupBy("node", "items").agg(*totals, *[F.count_if(name).alias(name) for name in selectors])
+    )
     clusters = materialize(cluster_sets(shapes, min_similarity).toDF("node", "layout_id"))
     shares = {f"{name}_share": F.sum(name) / F.sum("weight") for name in selectors}
     layouts = (
@@ -56,7 +58,9 @@ def cluster_page_layouts(
     )
     layouts = publish_table(layouts, output_folder(spark, output_dir, "cluster_page_layouts") / "layouts")
     assigned = lookup_join(pages.select("url_key", "node"), clusters, "node")
-    return lookup_join(assigned, layouts, "layout_id").select("url_key", "layout_id", "layout_pages", "covered")
+    return lookup_join(assigned, layouts, "layout_id").select(
+        "url_key", "layout_id", "layout_pages", "covered"
+    )
 
 
 def learn_replacement_selectors(
@@ -68,11 +72,11 @@ def learn_replacement_selectors(
 ) -> DataFrame:
     """Propose a selector for each host and field that the present one no longer finds, in the table ``selectors``.
 
-    A candidate is confirmed by a page on which it gives a value that was scraped from the same ad before, be it
-    in the records or from an older fetch. Hosts share templates, so confirmations are pooled: ``agreement`` is
-    their share of all pages on which the candidate could be checked. Each host gets the trusted candidate that
-    repairs most of its pages; ``repaired_pages`` against ``ad_pages`` tells a redesign from a stray variant.
-    ``steps`` is in the form that ``extract_by_selectors`` takes.
+    A candidate is confirmed by a page on which it gives a value that was scraped from the same ad before,
+    be it in the records or from an older fetch. Hosts share templates, so confirmations are pooled:
+    ``agreement`` is their share of all pages on which the candidate could be checked. Each host gets the
+    trusted candidate that repairs most of its pages; ``repaired_pages`` against ``ad_pages`` tells a
+    redesign from a stray variant. ``steps`` is in the form that ``extract_by_selectors`` takes.
     """
     fields = list(AD_BOARD.fields)
     ads = with_url_key(successful_fetches(spark, data_dir).where(F.col("url").rlike(AD_BOARD.ad_url_pattern)))
@@ -90,13 +94,24 @@ def learn_replacement_selectors(
         .unpivot("url_key", fields, "field_name", "text")
     )
     pages = newest(ads, ["url_key"], FETCH_ORDER)
-    trials = pages.withColumn("field_name", F.explode("lost_fields")).select("url_key", "field_name", F.inline("candidates"))
+    trials = pages.withColumn("field_name", F.explode("lost_fields")).select(
+        "url_key", "field_name", F.inline("candidates")
+    )
     proposals = _best_per_host(materialize(_trials_per_host(trials, known)), min_confirmations, min_agreement)
     hosts = ads.groupBy(host_of("url_key").alias("host")).agg(F.count_distinct("url_key").alias("ad_pages"))
     proposals = proposals.join(hosts, "host").select(
-        "host", "field_name", as_css("steps").alias("selector"), "steps", "ad_pages", "repaired_pages", "confirmed_pages", "agreement"
+        "host",
+        "field_name",
+        as_css("steps").alias("selector"),
+        "steps",
+        "ad_pages",
+        "repaired_pages",
+        "confirmed_pages",
+        "agreement",
+    )
+    return publish_table(
+        proposals, output_folder(spark, output_dir, "learn_replacement_selectors") / "selectors"
     )
-    return publish_table(proposals, output_folder(spark, output_dir, "learn_replacement_selectors") / "selectors")
 
 
 def _best_per_host(per_host: DataFrame, min_confirmations: int, min_agreement: float) -> DataFrame:

@@ -40,12 +40,17 @@ def predict_category(spark: SparkSession, data_dir: str, output_dir: str | None
     output = output_folder(spark, output_dir, "predict_category")
     ads = materialize(
         newest_per_link(read_table(spark, data_dir, "ad_records"), *CONTACT_FIELDS).select(
-            "link", null_if_empty(category_key("category")).alias("label"), advertiser_clues("name", "number").alias("clues")
+            "link",
+            null_if_empty(category_key("category")).alias("label"),
+            advertiser_clues("name", "number").alias("clues"),
         )
     )
-    predictions = materialize(predict_by_votes(ads, "link", publish_table(count_votes(ads), output / "model")))
+    predictions = materialize(
+        predict_by_votes(ads, "link", publish_table(count_votes(ads), output / "model"))
+    )
     report = predictions.where(F.isnotnull("label")).agg(
-        F.count("*").alias("held_out_rows"), F.avg(F.equal_null("label", "predicted").cast("int")).alias("accuracy")
+        F.count("*").alias("held_out_rows"),
+        F.avg(F.equal_null("label", "predicted").cast("int")).alias("accuracy"),
     )
     write_feed(report, output / "report")
     return predictions.toDF("link", "known_category", "predicted_category")
@@ -53,7 +58,9 @@ def predict_category(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def score_categories(ads: DataFrame, model_dir: str) -> DataFrame:
     """``link`` and ``predicted_category`` of a later crawl's ads, one row per link, by a saved model."""
-    rows = ads.select("link", F.lit(None).cast("string").alias("label"), advertiser_clues("name", "number").alias("clues"))
+    rows = ads.select(
+        "link", F.lit(None).cast("string").alias("label"), advertiser_clues("name", "number").alias("clues")
+    )
     predictions = predict_by_votes(rows, "link", ads.sparkSession.read.parquet(model_dir))
     return predictions.select("link", F.col("predicted").alias("predicted_category"))
 
@@ -62,13 +69,19 @@ def predict_dead_ads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: SiteProfile = AD_BOARD
 ) -> DataFrame:
     """Estimate from its URL alone the ``risk`` that an ad page is gone, so that promising links go first."""
-    ads = current_pages(read_table(spark, data_dir, "page_fetches")).where(F.col("url_key").rlike(profile.ad_url_pattern))
-    ads = ads.select("url_key", F.col("status").isin(*DEAD_STATUSES).alias("label"), url_tokens("url_key").alias("tokens"))
+    ads = current_pages(read_table(spark, data_dir, "page_fetches")).where(
+        F.col("url_key").rlike(profile.ad_url_pattern)
+    )
+    ads = ads.select(
+        "url_key", F.col("status").isin(*DEAD_STATUSES).alias("label"), url_tokens("url_key").alias("tokens")
+    )
     # Unscaled features let the penalty hold back rare tokens, such as small hosts, more than common ones.
     classifier = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**14, binary=True),
-            LogisticRegression(family="binomial", regParam=0.002, standardization=False, maxIter=20, tol=1e-4),
+            LogisticRegression(
+                family="binomial", regParam=0.002, standardization=False, maxIter=20, tol=1e-4
+            ),
         ]
     )
     scored, model = cross_fit(ads, classifier, F.col("url_key"))
@@ -84,13 +97,17 @@ def score_urls(urls: DataFrame, model_dir: str) -> DataFrame:
 
 def match_advertisers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from the verdicts on pairs of ads whether they have one advertiser, and score all pairs."""
-    pairs = _with_pair_features(read_table(spark, data_dir, "match_labels"), read_table(spark, data_dir, "ad_records"))
+    pairs = _with_pair_features(
+        read_table(spark, data_dir, "match_labels"), read_table(spark, data_dir, "ad_records")
+    )
     pairs = pairs.select("pair_id", F.col("same_advertiser").alias("label"), "links", "features")
     classifier = Pipeline(stages=[LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4)])
     # Folds go by the two ads, so a pair that was judged twice cannot give its own verdict away.
     scored, model = cross_fit(pairs, classifier, F.col("links"))
     _save(scored, model, output_folder(spark, output_dir, "match_advertisers"))
-    return scored.select("pair_id", F.col("label").alias("same_advertiser"), F.col("score").alias("match_probability"))
+    return scored.select(
+        "pair_id", F.col("label").alias("same_advertiser"), F.col("score").alias("match_probability")
+    )
 
 
 def score_pairs(pairs: DataFrame, records: DataFrame, model_dir: str) -> DataFrame:
@@ -104,7 +121,9 @@ def _with_pair_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
     for side in ("left", "right"):
         pairs = lookup_join(pairs, ads.toDF(f"{side}_record_id", side), f"{side}_record_id", "inner")
     features = array_to_vector(pair_features(F.col("left"), F.col("right")))
-    return pairs.withColumns({"links": F.sort_array(F.array("left.link", "right.link")), "features": features})
+    return pairs.withColumns(
+        {"links": F.sort_array(F.array("left.link", "right.link")), "features": features}
+    )
 
 
 def _save(scored: DataFrame, model: Model | None, output: Folder) -> None:
@@ -126,5 +145,9 @@ def advertiser_segments(spark: SparkSession, data_dir: str, segments: int = 5) -
         .agg(*[F.count_distinct(source).alias(name) for name, source in counted.items()])
         .withColumn("counts", F.concat_ws(" ", *counted))
     )
-    points = phones.groupBy("counts", *counted).agg(F.count("*").alias("weight"), F.array(*map(F.log1p, counted)).alias("point"))
-    return lookup_join(phones, k_means_segments(points, segments).select("counts", "segment"), "counts").drop("counts")
+    points = phones.groupBy("counts", *counted).agg(
+        F.count("*").alias("weight"), F.array(*map(F.log1p, counted)).alias("point")
+    )
+    return lookup_join(
+        phones, k_means_segments(points, segments).select("counts", "segment"), "counts"
+    ).drop("counts")

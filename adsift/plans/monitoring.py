@@ -78,22 +78,31 @@ def selector_drift(
         .unpivot(["host", "fetch_date", "ad_fetches"], fields, "field_name", "matched")
         .select("host", "fetch_date", "field_name", "ad_fetches", "matched")
     )
-    earlier = Window.partitionBy("host", "field_name").orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, -1)
-    fell = F.col("matched") / F.col("ad_fetches") < F.col("earlier_rate") * tolerated_share
-    return days.withColumn("earlier_rate", F.sum("matched").over(earlier) / F.sum("ad_fetches").over(earlier)).withColumn(
-        "drifted", F.coalesce((F.col("ad_fetches") >= min_fetches) & fell, F.lit(False))
+    earlier = (
+        Window.partitionBy("host", "field_name")
+        .orderBy("fetch_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    fell = F.col("matched") / F.col("ad_fetches") < F.col("earlier_rate") * tolerated_share
+    earlier_rate = F.sum("matched").over(earlier) / F.sum("ad_fetches").over(earlier)
+    drifted = F.coalesce((F.col("ad_fetches") >= min_fetches) & fell, F.lit(False))
+    return days.withColumn("earlier_rate", earlier_rate).withColumn("drifted", drifted)
 
 
 def robots_compliance_audit(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT) -> DataFrame:
     """Find the fetches that the robots file known at their time forbade, and whether today's file still does."""
     fetches = with_url_key(read_table(spark, data_dir, "page_fetches"))
     fetches = materialize(
-        fetches.select("url_key", origin_of("url_key").alias("origin"), *FETCH_ORDER, rules_of_fetch(agent)).distinct()
+        fetches.select(
+            "url_key", origin_of("url_key").alias("origin"), *FETCH_ORDER, rules_of_fetch(agent)
+        ).distinct()
     )
     files = measured(fetches.where(is_robots_file("url_key")))
     in_force = as_of_join(
-        fetches.where(~is_robots_file("url_key")).drop("rules"), files.select("origin", *FETCH_ORDER), "origin", "fetched_at"
+        fetches.where(~is_robots_file("url_key")).drop("rules"),
+        files.select("origin", *FETCH_ORDER),
+        "origin",
+        "fetched_at",
     ).select("fetch_id", "url_key", F.col("match.fetch_id").alias("robots_fetch_id"))
     rules = files.select(F.col("fetch_id").alias("robots_fetch_id"), "rules")
     forbidden = (

@@ -24,11 +24,15 @@ def explode_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reset_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the phone rows of all distinct records from 0 without gaps, by record and piece."""
-    pieces = explode_pieces(read_distinct(spark, data_dir, "ad_records", "record_id", "number")).drop("number")
+    pieces = explode_pieces(
+        read_distinct(spark, data_dir, "ad_records", "record_id", "number")
+    ).drop("number")
     return with_row_index(pieces, ["record_id", "piece_no"]).select("row_index", *pieces.columns)
 
 
 def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every non-empty piece its phone key, which is null for pieces that are no phone numbers."""
     pieces = explode_pieces(read_distinct(spark, data_dir, "ad_records", "record_id", "number"))
-    return pieces.where("phone != ''").select("record_id", "piece_no", "phone", phone_key("phone").alias("phone_key"))
+    return pieces.where("phone != ''").select(
+        "record_id", "piece_no", "phone", phone_key("phone").alias("phone_key")
+    )

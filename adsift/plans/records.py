@@ -32,11 +32,15 @@ def validate_ad_records(spark: SparkSession, data_dir: str, output_dir: str | No
         "no_name": is_blank("name"),
         "no_category": is_blank("category"),
         "no_phone": F.size(phone_keys("number")) == 0,
-        "bad_piece": F.exists(phone_pieces("number"), lambda piece: ~is_blank(piece) & F.isnull(phone_key(piece))),
+        "bad_piece": F.exists(
+            phone_pieces("number"), lambda piece: ~is_blank(piece) & F.isnull(phone_key(piece))
+        ),
     }
     checked = materialize(
         read_distinct(spark, data_dir, "ad_records", "*")
-        .withColumn("problems", F.array_compact(F.array(*[F.when(test, name) for name, test in tests.items()])))
+        .withColumn(
+            "problems", F.array_compact(F.array(*[F.when(test, name) for name, test in tests.items()]))
+        )
         .withColumn("accepted", ~F.arrays_overlap("problems", F.lit(list(BLOCKING_PROBLEMS))))
     )
     output = output_folder(spark, output_dir, "validate_ad_records")
@@ -61,28 +65,38 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFra
 def ad_contact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table ``history``: each ad's versions of name, category and number, with validity periods."""
     records = read_table(spark, data_dir, "ad_records").select("link", *RECORD_ORDER, *CONTACT_FIELDS)
-    history = version_history(newest(records, ["link", "scraped_at"], ["record_id"]), "link", "scraped_at", CONTACT_FIELDS)
+    history = version_history(
+        newest(records, ["link", "scraped_at"], ["record_id"]), "link", "scraped_at", CONTACT_FIELDS
+    )
     return publish_table(history, output_folder(spark, output_dir, "ad_contact_history") / "history")
 
 
 def crawl_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ads ``added``, ``removed`` or ``changed`` in each crawl run, against the run before it."""
     records = read_table(spark, data_dir, "ad_records")
-    state = F.struct(F.array_position("runs", F.col("run_date")).alias("run_no"), F.struct(*CONTACT_FIELDS).alias("contact"))
+    state = F.struct(
+        F.array_position("runs", F.col("run_date")).alias("run_no"),
+        F.struct(*CONTACT_FIELDS).alias("contact"),
+    )
     # After the reduction to one state per run, no link has more rows than there are runs.
     by_run = Window.partitionBy("link").orderBy("run_date")
     states = (
         newest_per_run(records, *CONTACT_FIELDS)
         .withColumn("runs", all_runs(records))
-        .select("link", "run_date", state.alias("now"), F.get("runs", state.run_no.cast("int")).alias("next_run"))
+        .select(
+            "link", "run_date", state.alias("now"), F.get("runs", state.run_no.cast("int")).alias("next_run")
+        )
         .withColumns({"before": F.lag("now").over(by_run), "next_seen": F.lead("run_date").over(by_run)})
     )
     in_run_before = F.equal_null("before.run_no", F.col("now.run_no") - 1)
     number, old_number, nothing = F.col("now.contact.number"), F.col("before.contact.number"), F.lit(None)
     arrival = F.when(~in_run_before & (F.col("now.run_no") > 1), _change("run_date", "added", nothing, number)).when(
-        in_run_before & (F.col("before.contact") != F.col("now.contact")), _change("run_date", "changed", old_number, number)
+        in_run_before & (F.col("before.contact") != F.col("now.contact")),
+        _change("run_date", "changed", old_number, number),
+    )
+    departure = F.when(
+        ~F.equal_null("next_run", "next_seen"), _change("next_run", "removed", number, nothing)
     )
-    departure = F.when(~F.equal_null("next_run", "next_seen"), _change("next_run", "removed", number, nothing))
     return states.select(F.inline(F.array_compact(F.array(arrival, departure))))
 
 
@@ -113,23 +127,42 @@ def ad_survival(spark: SparkSession, data_dir: str) -> DataFrame:
         ads.withColumn("runs", all_runs(records))
         .groupBy(category_key("category").alias("category_key"), lifetime.cast("int").alias("lifetime"))
         .agg(F.count("*").alias("ads"), F.count_if(F.col("last_run") < F.array_max("runs")).alias("ended"))
-        .select("category_key", "lifetime", F.sum("ads").over(category.orderBy(F.desc("lifetime"))).alias("at_risk"), "ended")
-        .withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(category.orderBy("lifetime")))
+        .select(
+            "category_key",
+            "lifetime",
+            F.sum("ads").over(category.orderBy(F.desc("lifetime"))).alias("at_risk"),
+            "ended",
+        )
+        .withColumn(
+            "survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(category.orderBy("lifetime"))
+        )
     )
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count records, ads, ads with a phone and distinct phones by crawl run and category, with all subtotals."""
-    records = read_distinct(spark, data_dir, "ad_records", "record_id", "run_date", "link", "category", "number")
-    records = records.select("run_date", category_key("category").alias("category_key"), "link", phone_keys("number").alias("phones"))
+    records = read_distinct(
+        spark, data_dir, "ad_records", "record_id", "run_date", "link", "category", "number"
+    )
+    records = records.select(
+        "run_date",
+        category_key("category").alias("category_key"),
+        "link",
+        phone_keys("number").alias("phones"),
+    )
     # A record's link and phones become rows, so one grouping makes them distinct at every level. Four
     # distinct counts under a cube would instead copy each row sixteen times.
     things = records.select(
-        "run_date", "category_key", (F.size("phones") > 0).alias("has_phone"), F.posexplode(F.array_prepend("phones", F.col("link")))
+        "run_date",
+        "category_key",
+        (F.size("phones") > 0).alias("has_phone"),
+        F.posexplode(F.array_prepend("phones", F.col("link"))),
     ).withColumn("is_ad", F.col("pos") == 0)
     levels = [["run_date", "category_key"], ["run_date"], ["category_key"], []]
     return (
-        things.groupingSets([[*level, "is_ad", "col"] for level in levels], "run_date", "category_key", "is_ad", "col")
+        things.groupingSets(
+            [[*level, "is_ad", "col"] for level in levels], "run_date", "category_key", "is_ad", "col"
+        )
         .agg(F.count("*").alias("records"), F.bool_or("has_phone").alias("has_phone"))
         .groupBy("run_date", "category_key")
         .agg(

@@ -84,9 +84,13 @@ def _crawl_on(crawl: Crawl, waiting: DataFrame, saved: DataFrame) -> DataFrame:
     read_before = saved.where("kind = 'listing'").select("url_key")
     scraped_before = saved.where("kind = 'record'").select("url_key")
 
-    resumed = materialize(crawl.sites.lookup(waiting.select("kind", "url_key").distinct(), F.col("kind") == "start"))
+    resumed = materialize(
+        crawl.sites.lookup(waiting.select("kind", "url_key").distinct(), F.col("kind") == "start")
+    )
     entry_pages = reached_pages(resumed.where("kind != 'ad'")).join(read_before, "url_key", "left_anti")
-    next_links = materialize(lookup_join(crawl.next_links(), read_before.toDF("final_key"), "final_key", "left_anti"))
+    next_links = materialize(
+        lookup_join(crawl.next_links(), read_before.toDF("final_key"), "final_key", "left_anti")
+    )
     listings = crawl.listings(entry_pages, next_links=next_links).select("url_key")
 
     requested = materialize(

@@ -43,13 +43,17 @@ def trimmed(text: str) -> str:
 
 def phone_keys(text: str) -> str:
     """An expression for the list of distinct phone keys in ``text``."""
-    digits = f"list_transform(string_split(coalesce({text}, ''), ','), lambda p: regexp_replace(p, '[^0-9]', '', 'g'))"
+    digits = (
+        f"list_transform(string_split(coalesce({text}, ''), ','), lambda p: regexp_replace(p, '[^0-9]', '', 'g'))"
+    )
     return f"list_distinct(list_filter({digits}, lambda digits: length(digits) BETWEEN 7 AND 15))"
 
 
 def without_parameter(name: str) -> str:
     """An expression for ``url_key`` without the pairs whose name is the expression ``name``."""
-    others = f"array_to_string(list_filter({QUERY_PAIRS}, lambda pair: split_part(pair, '=', 1) != {name}), '&')"
+    others = (
+        f"array_to_string(list_filter({QUERY_PAIRS}, lambda pair: split_part(pair, '=', 1) != {name}), '&')"
+    )
     return f"concat(split_part(url_key, '?', 1), '?' || nullif({others}, ''))"
 
 

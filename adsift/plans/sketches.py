@@ -51,7 +51,9 @@ def approx_distinct_urls(spark: SparkSession, data_dir: str, output_dir: str | N
 def approx_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many phones any two crawl runs have together and in common, from one theta sketch per run."""
     mentions = explode_phone_keys(read_table(spark, data_dir, "ad_records"))
-    runs = materialize(mentions.groupBy("run_date").agg(F.theta_sketch_agg("phone_key", _SKETCH_SIZE_LOG2).alias("sketch")))
+    runs = materialize(
+        mentions.groupBy("run_date").agg(F.theta_sketch_agg("phone_key", _SKETCH_SIZE_LOG2).alias("sketch"))
+    )
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_SIZE_LOG2))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
@@ -71,7 +73,9 @@ def approx_frequent_phones(spark: SparkSession, data_dir: str, min_share: float
     found, and none with less than half that share.
     """
     counters = math.ceil(16 / min_share)
-    frequent = F.call_function("approx_top_k", F.col("phone_key"), F.lit(math.ceil(2 / min_share)), F.lit(counters))
+    frequent = F.call_function(
+        "approx_top_k", F.col("phone_key"), F.lit(math.ceil(2 / min_share)), F.lit(counters)
+    )
     return (
         explode_phone_keys(read_table(spark, data_dir, "ad_records"))
         .agg(F.count("*").alias("total"), frequent.alias("frequent"))
@@ -89,13 +93,19 @@ def approx_fetch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         read_distinct(spark, data_dir, "page_fetches", "fetch_id", "host", "elapsed_ms")
         .where(F.isnotnull("elapsed_ms"))
         .groupBy("host")
-        .agg(F.count("*").alias("timed_fetches"), *[quantiles[n].alias(f"p{percent}_ms") for n, percent in enumerate(percents)])
+        .agg(
+            F.count("*").alias("timed_fetches"),
+            *[quantiles[n].alias(f"p{percent}_ms") for n, percent in enumerate(percents)],
+        )
     )
 
 
 def approx_seen_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a Bloom filter of all stored URLs as ``seen_filter``, and test the queued URLs against it alone."""
     stored = with_url_key(read_table(spark, data_dir, "page_fetches")).select("url_key")
-    bloom = publish_table(build_filter(stored, "url_key"), output_folder(spark, output_dir, "approx_seen_filter") / "seen_filter")
+    bloom = publish_table(
+        build_filter(stored, "url_key"),
+        output_folder(spark, output_dir, "approx_seen_filter") / "seen_filter",
+    )
     queued = with_url_key(read_table(spark, data_dir, "crawl_requests")).select("url_key").distinct()
     return probe_filter(queued, "url_key", bloom)

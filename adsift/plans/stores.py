@@ -39,10 +39,14 @@ def arrival_batches(rows: DataFrame, arrived_at: str, batches: int) -> Iterator[
         return
     length = (last - first) // batches + 1
     for start in range(first, last + 1, length):
-        yield rows.where(F.col(arrived_at).between(*(F.timestamp_micros(F.lit(t)) for t in (start, start + length - 1))))
+        yield rows.where(
+            F.col(arrived_at).between(*(F.timestamp_micros(F.lit(t)) for t in (start, start + length - 1)))
+        )
 
 
-def page_store_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def page_store_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Load the fetches, batch by batch, into the table ``pages``: each URL's newest fetch and last good copy.
 
     A late fetch never replaces a newer one, and an error never removes the good copy, so neither batch
@@ -50,7 +54,9 @@ def page_store_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output = output_folder(spark, output_dir, "page_store_merge")
     fetches = read_table(spark, data_dir, "page_fetches")
-    publish_table(fetches.where(F.isnull(url_key("url"))).select("fetch_id", "url").distinct(), output / "rejected")
+    publish_table(
+        fetches.where(F.isnull(url_key("url"))).select("fetch_id", "url").distinct(), output / "rejected"
+    )
     table = page_store(spark, str(output))
     for batch in arrival_batches(fetches, "stored_at", batches):
         table.upsert(_as_pages(batch))
@@ -74,7 +80,9 @@ def _as_pages(fetches: DataFrame) -> DataFrame:
     return with_url_key(fetches).select(
         "url_key",
         F.struct(*FETCH_ORDER, "status").alias("latest"),
-        F.when(is_good, F.struct(*FETCH_ORDER, F.octet_length("html").cast("bigint").alias("html_bytes"))).alias("good"),
+        F.when(
+            is_good, F.struct(*FETCH_ORDER, F.octet_length("html").cast("bigint").alias("html_bytes"))
+        ).alias("good"),
         F.when(is_good, F.col("html")).alias("good_html"),
         F.col("fetched_at").alias("first_fetched_at"),
     )
@@ -90,7 +98,9 @@ def _merge_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def ad_records_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def ad_records_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Load the records, batch by batch, into the master table ``ads``: each link's newest values and its runs.
 
     Neither batch boundaries nor loading a batch again change the table. Ads of the latest run are ``active``.
@@ -112,13 +122,19 @@ def _merge_ads(ads: DataFrame) -> DataFrame:
     return newest(ads, ["link"], RECORD_ORDER, runs)
 
 
-def recrawl_and_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, spider: str = "main") -> DataFrame:
+def recrawl_and_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spider: str = "main"
+) -> DataFrame:
     """Run the full crawl and merge it into the table ``ads``, which starts out from the earlier records.
 
     Each ad is marked ``new``, ``changed``, ``unchanged`` or ``not_seen``; the last keep their known values.
     """
-    records = with_url_key(read_table(spark, data_dir, "ad_records"), "link").select("url_key", *RECORD_ORDER, *AD_FIELDS)
-    known = newest(records, ["url_key"], RECORD_ORDER).select("url_key", *AD_FIELDS, F.lit("not_seen").alias("change_kind"))
+    records = with_url_key(read_table(spark, data_dir, "ad_records"), "link").select(
+        "url_key", *RECORD_ORDER, *AD_FIELDS
+    )
+    known = newest(records, ["url_key"], RECORD_ORDER).select(
+        "url_key", *AD_FIELDS, F.lit("not_seen").alias("change_kind")
+    )
     table = StoredTable(spark, output_folder(spark, output_dir, "recrawl_and_merge") / "ads", known.schema)
     if table.version < 0:
         table.replace(known)
@@ -159,7 +175,9 @@ def erase_opt_outs(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     barred_phones = requests.select(F.explode(phone_keys("phone")).alias("phone_key")).distinct()
     shown = explode_phone_keys(table.read()).select("link", "phone_key").distinct()
-    barred_links = materialize(lookup_join(shown, barred_phones, "phone_key", "left_semi").select("link").distinct())
+    barred_links = materialize(
+        lookup_join(shown, barred_phones, "phone_key", "left_semi").select("link").distinct()
+    )
     if not barred_links.isEmpty():
         table.replace(lookup_join(table.read(), barred_links, "link", "left_anti"))
     if leftovers := table.obsolete_folders():

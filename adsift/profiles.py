@@ -30,7 +30,9 @@ AD_BOARD = SiteProfile(
     next_link=Selector(
         (Step("a"),),
         attribute="href",
-        children=(Child(Step("span", attr_name="class", attr_value="pageoff")), Child(Step("span"), text="»")),
+        children=(
+            Child(Step("span", attr_name="class", attr_value="pageoff")), Child(Step("span"), text="»")
+        ),
     ),
     fields={
         "name": Selector(

@@ -49,7 +49,12 @@ class Folder:
         return self._file_system.exists(self._path)
 
     def glob(self, pattern: str) -> list[str]:
-        return sorted(found.getPath().toString() for found in self._file_system.globStatus((self / pattern)._path))
+        return sorted(
+            found.getPath().toString() for found in self._file_system.globStatus((self / pattern)._path)
+        )
+
+    def size(self) -> int:
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def create(self) -> None:
         self._file_system.mkdirs(self._path)

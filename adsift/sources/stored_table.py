@@ -15,8 +15,9 @@ class StoredTable:
 
     A folder counts only once it is marked as committed, so a stop within a batch leaves the earlier state
     readable. ``merge`` reduces rows with equal keys to one; it must not care about order or grouping. It is
-    applied on reading, so a batch costs its own size rather than the table's, and every ``compact_after``
-    batches the table is rewritten as a whole. Without ``merge`` rows are only appended. One writer at a time.
+    applied on reading, so a batch costs its own size rather than the table's. The table is rewritten as a
+    whole only when more than ``compact_after`` batches have grown to half its size. Without ``merge`` rows
+    are only appended. There must be one writer at a time.
     """
 
     def __init__(
@@ -51,7 +52,7 @@ class StoredTable:
         if batch_id is not None and batch_id <= version:
             return
         self._commit(self._merge(rows), version + 1 if batch_id is None else batch_id, "batch")
-        if len(self._current()) > self._compact_after:
+        if self._is_fragmented():
             self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
@@ -66,6 +67,13 @@ class StoredTable:
         """What earlier runs left that is no longer part of the table. Its owner may delete these."""
         return sorted(set(self._folder.glob("*-*")) - set(self._current()))
 
+    def _is_fragmented(self) -> bool:
+        parts = self._current()
+        if len(parts) <= self._compact_after:
+            return False
+        base, *batches = (Folder(self._spark.sparkContext, part).size() for part in parts)
+        return sum(batches) >= base / 2
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         position = max((int(_label(part)[0]) for part in self._committed()), default=-1) + 1
         part = OwnFolder(self._folder, f"{position:08d}-{kind}-{version}")

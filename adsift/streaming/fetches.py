@@ -35,7 +35,9 @@ def stream_pages_to_phones(
     ads = fetches.where(is_success() & F.col("url").rlike(profile.ad_url_pattern))
     phones = explode_pieces(extract_records(ads, profile.fields, "fetch_id").dropDuplicates(["fetch_id"]))
     feed = str(output / "feed")
-    run_stream(spark, phones.writeStream.format("json").options(path=feed, **JSON_OPTIONS), output, poll_seconds)
+    run_stream(
+        spark, phones.writeStream.format("json").options(path=feed, **JSON_OPTIONS), output, poll_seconds
+    )
     return spark.read.schema(phones.schema).json(feed)
 
 

@@ -83,5 +83,9 @@ def clean_phones_inbox(
 
 def _newest_versions(rows: DataFrame) -> DataFrame:
     version = F.struct(*WORKBOOK_ORDER)
-    latest = rows.where(~is_data_row()).groupBy("file_path").agg(F.max_by("workbook_id", version).alias("workbook_id"))
+    latest = (
+        rows.where(~is_data_row())
+        .groupBy("file_path")
+        .agg(F.max_by("workbook_id", version).alias("workbook_id"))
+    )
     return lookup_join(rows, latest.select("workbook_id"), "workbook_id", "left_semi")

@@ -40,7 +40,9 @@ def stream_admit_requests(
     rules = materialize(current_rules(read_table(spark, data_dir, "page_fetches"), agent))
     requests = with_url_key(stream_table(spark, data_dir, "crawl_requests", files_per_batch))
     requests = requests.select("page_role", "url_key", "request_id")
-    unseen = requests.mapInArrow(_without_nearby_repeats, requests.schema).dropDuplicates(["page_role", "url_key"])
+    unseen = requests.mapInArrow(_without_nearby_repeats, requests.schema).dropDuplicates(
+        ["page_role", "url_key"]
+    )
     queue = StoredTable(spark, output / "queue", requests.schema)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +77,8 @@ def stream_request_fetch_match(
     requests = with_url_key(stream_table(spark, data_dir, "crawl_requests", files_per_batch))
     fetches = with_url_key(stream_table(spark, data_dir, "page_fetches", files_per_batch))
     arrivals = requests.select("url_key", F.col("queued_at").alias("at"), "request_id").unionByName(
-        fetches.select("url_key", F.col("fetched_at").alias("at"), "fetch_id", "status"), allowMissingColumns=True
+        fetches.select("url_key", F.col("fetched_at").alias("at"), "fetch_id", "status"),
+        allowMissingColumns=True,
     )
     events = StoredTable(spark, output / "events", arrivals.schema)
     match_schema = "request_id bigint, match struct<wait_micros: bigint, fetch_id: bigint, status: int>"
@@ -93,16 +96,24 @@ def stream_request_fetch_match(
 def _around(batch: DataFrame, events: DataFrame) -> DataFrame:
     """The events that a batch can match: those of its URLs, close enough in time. The time range prunes the scan."""
     first, last = batch.agg(F.unix_micros(F.min("at")), F.unix_micros(F.max("at"))).first()
-    bounds = (F.timestamp_micros(F.lit(instant)) for instant in (first - micros(MAX_WAIT), last + micros(MAX_WAIT)))
-    return lookup_join(events.where(F.col("at").between(*bounds)), batch.select("url_key").distinct(), "url_key", "left_semi")
+    bounds = (
+        F.timestamp_micros(F.lit(instant)) for instant in (first - micros(MAX_WAIT), last + micros(MAX_WAIT))
+    )
+    return lookup_join(
+        events.where(F.col("at").between(*bounds)), batch.select("url_key").distinct(), "url_key", "left_semi"
+    )
 
 
 def _first_fetches(events: DataFrame) -> DataFrame:
     requests = events.where(F.isnotnull("request_id")).select("url_key", "at", "request_id")
     fetches = events.where(F.isnotnull("fetch_id")).select("url_key", "at", "fetch_id", "status")
     wait = micros_between("at", "match.at")
-    match = F.when(wait <= micros(MAX_WAIT), F.struct(wait.alias("wait_micros"), "match.fetch_id", "match.status"))
-    return as_of_join(requests, fetches, "url_key", "at", forward=True).select("request_id", match.alias("match"))
+    match = F.when(
+        wait <= micros(MAX_WAIT), F.struct(wait.alias("wait_micros"), "match.fetch_id", "match.status")
+    )
+    return as_of_join(requests, fetches, "url_key", "at", forward=True).select(
+        "request_id", match.alias("match")
+    )
 
 
 def _earliest_matches(matches: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, output: Folder, poll_seconds: int | None) -> None:
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, output: Folder, poll_seconds: int | None
+) -> None:
     """Work off the files that have arrived and return; with ``poll_seconds``, keep watching for more.
 
     Seen sets outgrow the heap, so state is kept in RocksDB unless the session names another store.
@@ -42,4 +44,6 @@ def for_each_batch(
         finally:
             batch.unpersist()
 
-    run_stream(stream.sparkSession, stream.writeStream.foreachBatch(handle_once_computed), output, poll_seconds)
+    run_stream(
+        stream.sparkSession, stream.writeStream.foreachBatch(handle_once_computed), output, poll_seconds
+    )

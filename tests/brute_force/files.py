@@ -27,7 +27,11 @@ def sheet_cells(content):
         return None
 
     def elements(part, tag):
-        return minidom.parseString(package.read(part)).getElementsByTagNameNS("*", tag) if part in package.namelist() else []
+        return (
+            minidom.parseString(package.read(part)).getElementsByTagNameNS("*", tag)
+            if part in package.namelist()
+            else []
+        )
 
     def joined(node, tag):
         text = "".join(map(inner_text, node.getElementsByTagNameNS("*", tag)))
@@ -56,7 +60,10 @@ def header(cells):
 def data_rows(cells):
     """Each data row as {header: (text, stored as a number)}, the leftmost of equal headers counting."""
     last_row, columns = max((row for row, _ in cells), default=1), list(reversed(header(cells).items()))
-    return [{name: cells.get((row, column), (None, False)) for column, name in columns} for row in range(2, last_row + 1)]
+    return [
+        {name: cells.get((row, column), (None, False)) for column, name in columns}
+        for row in range(2, last_row + 1)
+    ]
 
 
 def sheet_ads(cells):
@@ -92,7 +99,9 @@ def json_item(item):
 
 
 def xml_item(item):
-    return tuple(next((inner_text(node) for node in item.getElementsByTagName(name)), "") or None for name in FIELDS)
+    return tuple(
+        next((inner_text(node) for node in item.getElementsByTagName(name)), "") or None for name in FIELDS
+    )
 
 
 def csv_records(text):
@@ -108,7 +117,9 @@ def feed_items(text, feed_format):
     text = text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
     if feed_format == "csv":
         names, *records = list(csv_records(text)) or [[]]
-        whole = [dict(zip(names, record)) for record in records if len(record) == len(names) and record != names]
+        whole = [
+            dict(zip(names, record)) for record in records if len(record) == len(names) and record != names
+        ]
         return [tuple(record.get(name) or None for name in FIELDS) for record in whole]
     if feed_format == "xml":
         root = parsed(text, "xml")
@@ -138,11 +149,17 @@ def salvaged_items(text, feed_format):
         return []
     spans = json_spans(text) if feed_format == "json" else re.findall("(?s)(?=(<item>.*?</item>))", text)
     items = [parsed(span, feed_format) for span in spans]
-    return [json_item(item) if feed_format == "json" else xml_item(item) for item in items if item is not None]
+    return [
+        json_item(item) if feed_format == "json" else xml_item(item) for item in items if item is not None
+    ]
 
 
 def feed_in_folder(folder, feed_format):
-    return [item for file in folder.rglob("part-*") for item in feed_items(file.read_bytes().decode(), feed_format)]
+    return [
+        item
+        for file in folder.rglob("part-*")
+        for item in feed_items(file.read_bytes().decode(), feed_format)
+    ]
 
 
 def sheet_texts(cells):
@@ -155,4 +172,8 @@ def sheet_texts(cells):
 
 
 def sheets_in_folder(folder):
-    return {file: sheet_texts(sheet_cells(file.read_bytes())) for file in sorted(folder.rglob("*")) if file.is_file()}
+    return {
+        file: sheet_texts(sheet_cells(file.read_bytes()))
+        for file in sorted(folder.rglob("*"))
+        if file.is_file()
+    }

@@ -6,7 +6,9 @@ from functools import cache
 from html.parser import HTMLParser
 
 VOID = {"base", "br", "hr", "img", "input", "link", "meta"}
-ENDED_BY = {"td": {"td"}, "tr": {"tr"}, "li": {"li"}, "p": {"p"}, "div": {"p"}, "table": {"p"}, "footer": {"p"}}
+ENDED_BY = {
+    "td": {"td"}, "tr": {"tr"}, "li": {"li"}, "p": {"p"}, "div": {"p"}, "table": {"p"}, "footer": {"p"}
+}
 
 
 @dataclass(eq=False)

@@ -3,7 +3,9 @@
 import re
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
-URL_PARTS = re.compile(r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?", re.S)
+URL_PARTS = re.compile(
+    r"(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)(?:\?([^#]*))?(?:#(.*))?", re.S
+)
 
 
 def remove_dot_segments(path):
@@ -25,13 +27,17 @@ def resolve(base, href):
     scheme, authority, path, query, fragment = URL_PARTS.fullmatch(href.strip(ASCII_SPACE)).groups()
     has_path = bool(path)
     if scheme is None:
-        scheme, base_authority, base_path, base_query, _ = URL_PARTS.fullmatch(base.strip(ASCII_SPACE)).groups()
+        scheme, base_authority, base_path, base_query, _ = URL_PARTS.fullmatch(
+            base.strip(ASCII_SPACE)
+        ).groups()
         if authority is None:
             authority = base_authority
             if not path:
                 path, query = base_path, base_query if query is None else query
             elif not path.startswith("/"):
-                folder = "/" if authority is not None and not base_path else base_path[: base_path.rfind("/") + 1]
+                folder = (
+                    "/" if authority is not None and not base_path else base_path[: base_path.rfind("/") + 1]
+                )
                 path = folder + path
     if scheme is None or re.search(r"[\[\]]", re.sub(r"\[[^\[\]]*\]", "", authority or "")):
         return None

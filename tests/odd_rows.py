@@ -22,13 +22,24 @@ NAMES = [
 ]
 NUMBERS = [
     *(None, "", ",", "call us", "000 12", "0" * 16, "000-000-0101;000-000-0102", "０００１２３４５６７"),
-    *("000-000-0101,", ",000-000-0102", " 0000000103 , (000) 000-0103 ", "0000000104,\N{NO-BREAK SPACE}\x1c0000000105"),
+    *(
+        "000-000-0101,",
+        ",000-000-0102",
+        " 0000000103 , (000) 000-0103 ",
+        "0000000104,\N{NO-BREAK SPACE}\x1c0000000105",
+    ),
     "0000000105,\N{ZERO WIDTH SPACE}0000000106,,x",
 ]
 ODD_URLS = [
     *("", " ", "/relative", "mailto:a@ads.example", "http://[bad", "https:///nohost", "https://a b.example/"),
     *("https://notads.example/x", "https://ads.example@other.test/", "https://guest@M.ads.example:8080/x y"),
-    *(f" {PINNED}#top\n", "HTTPS://ADS.EXAMPLE", f"{SITE}/f%c3%bcr?b=2&a&&b=1", f"{SITE}/für?a=&b=1&b=2", f"{SITE}/5%"),
+    *(
+        f" {PINNED}#top\n",
+        "HTTPS://ADS.EXAMPLE",
+        f"{SITE}/f%c3%bcr?b=2&a&&b=1",
+        f"{SITE}/für?a=&b=1&b=2",
+        f"{SITE}/5%",
+    ),
 ]
 
 
@@ -54,29 +65,52 @@ def ad_page(name, category, *numbers, similar=()):
     return f"<table><tr><td class=name_adder>{seller}<td>{phones}</table><ul>{anchors(similar)}</ul>"
 
 
-def fetch(fetch_id, url, html=None, status=200, location=None, at=START, delay=1, host="ads.example", elapsed=5):
+def fetch(
+    fetch_id, url, html=None, status=200, location=None, at=START, delay=1, host="ads.example", elapsed=5
+):
     return fetch_id, host, url, html, status, location, elapsed, at, at + timedelta(minutes=delay)
 
 
-def record(record_id, link, name="Marta", category="(Shop)", number=SWITCHBOARD, at=START, run_date=date(2025, 1, 6)):
+def record(
+    record_id, link, name="Marta", category="(Shop)", number=SWITCHBOARD, at=START, run_date=date(2025, 1, 6)
+):
     return record_id, run_date, link, name, category, number, at, at
 
 
 def site_pages(rng):
     """(url, html, status, location) of sites with every kind of broken pagination and redirect."""
-    ads = [f"{SITE}/{rng.choice(['', '', 'old/', 'private/', 'private/open/'])}item-adv{n}.html" for n in range(40)]
+    ads = [
+        f"{SITE}/{rng.choice(['', '', 'old/', 'private/', 'private/open/'])}item-adv{n}.html"
+        for n in range(40)
+    ]
     pages = [(url, ad_page(rng.choice(NAMES), "(Shop)", *rng.sample(NUMBERS, 2))) for url in ads[4:]]
     pages += [(url, ad_page("Gone", None), rng.choice([404, 410, 503])) for url in ads[2:8]]
     pages += [(f"{url}?ref=a&ref=b&lang={n % 2}", html) for n, (url, html) in enumerate(pages[:3])]
     pages += [(f"{url}?lang={n % 2}", html[n:]) for n, (url, html) in enumerate(pages[:4])]
     pages += [(url, ad_page("Stray", "", "1")) for url in ODD_URLS] + [(f"{SITE}/empty", None, 204)]
-    pages += [(f"{SITE}/hop/{n}", None, 301, f"{n + 1}" if n < 21 else f"../{ads[9][20:]}#x") for n in range(22)]
-    moves = {"loop": "loop", "out": "//notads.example/x", "hidden": "/private/x", "lost": "/no", "mail": "mailto:a"}
+    pages += [
+        (f"{SITE}/hop/{n}", None, 301, f"{n + 1}" if n < 21 else f"../{ads[9][20:]}#x") for n in range(22)
+    ]
+    moves = {
+        "loop": "loop", "out": "//notads.example/x", "hidden": "/private/x", "lost": "/no", "mail": "mailto:a"
+    }
     pages += [(f"{SITE}/{path}", None, 302, target) for path, target in {**moves, "nowhere": ""}.items()]
-    pages += [("https://other.test/in", None, 307, f"{SITE}/b?page=1"), ("https://other.test/", listing_page(ads[:9], "in"))]
-    pages += [(f"{SITE}/row-adv{n}.html", ad_page("Row", None, similar=[f"row-adv{n + 1}.html", PINNED])) for n in range(4)]
-    hrefs = [*ads, *ODD_URLS, *(f"/{path}" for path in [*moves, "nowhere", "hop/1", "hop/2", "empty", "row-adv0.html"])]
-    last_links = {"a": "?page=3", "b": "/a?page=5", "c": "", "d": "/lost", "e": ads[2], "f": "?page=7", "g": "/out"}
+    pages += [
+        ("https://other.test/in", None, 307, f"{SITE}/b?page=1"),
+        ("https://other.test/", listing_page(ads[:9], "in")),
+    ]
+    pages += [
+        (f"{SITE}/row-adv{n}.html", ad_page("Row", None, similar=[f"row-adv{n + 1}.html", PINNED]))
+        for n in range(4)
+    ]
+    hrefs = [
+        *ads,
+        *ODD_URLS,
+        *(f"/{path}" for path in [*moves, "nowhere", "hop/1", "hop/2", "empty", "row-adv0.html"]),
+    ]
+    last_links = {
+        "a": "?page=3", "b": "/a?page=5", "c": "", "d": "/lost", "e": ads[2], "f": "?page=7", "g": "/out"
+    }
     for search, last_link in last_links.items():
         for page_no in range(1, 8):
             shown = [PINNED, *rng.sample(hrefs, 5)]
@@ -89,11 +123,15 @@ def site_pages(rng):
 
 def page_fetches(rng):
     pages = site_pages(rng)
-    pages += [(PINNED, ad_page("Pinned", None, rng.choice([SWITCHBOARD, None])) + rng.choice("ab")) for _ in range(80)]
+    pages += [
+        (PINNED, ad_page("Pinned", None, rng.choice([SWITCHBOARD, None])) + rng.choice("ab"))
+        for _ in range(80)
+    ]
     pages += [(f"{SITE}/flaky{n % 4}", "busy", rng.choice([200, 404, 429, 503, 503])) for n in range(24)]
     rows = [
         fetch(n, *page, at=minutes(rng.randrange(6) * 15 + rng.choice([0] * 8 + [106, 3000])),
-              delay=rng.choice([0, 1, 1, 1, 1, 1, 60, 61]), host=rng.choice(["ads.example"] * 6 + ["ADS.example", ""]),
+              delay=rng.choice([0, 1, 1, 1, 1, 1, 60, 61]),
+              host=rng.choice(["ads.example"] * 6 + ["ADS.example", ""]),
               elapsed=rng.choice([None, *range(9)]))
         for n, page in enumerate(pages)
     ]
@@ -101,12 +139,19 @@ def page_fetches(rng):
         (f"{SITE}/robots.txt", "User-agent: *\nDisallow: /old\nDisallow: /*=2$\nDisallow: /*d/", 200, 15),
         (f"{SITE}/robots.txt", "User-agent: *\nDisallow: /", 500, 45),
         (f"{SITE}/robots.txt", "User-agent: *\nDisallow: /", 200, 60),
-        (f"{SITE}/robots.txt#", "User-agent: AdBot\rDisallow: /private/ # no\r\nAllow: /private/open", 200, 60),
+        (
+            f"{SITE}/robots.txt#",
+            "User-agent: AdBot\rDisallow: /private/ # no\r\nAllow: /private/open",
+            200,
+            60,
+        ),
         ("https://m.ads.example:8080/robots.txt", "User-agent: *\nDisallow: /x y", 200, 0),
         ("https://guest@other.test/robots.txt", "User-agent: *\nDisallow: /", 200, 0),
         ("https://notads.example/robots.txt", None, 200, 0),
     ]
-    return rows + [fetch(1000 + n, url, text, status, at=minutes(at)) for n, (url, text, status, at) in enumerate(robots)]
+    return rows + [
+        fetch(1000 + n, url, text, status, at=minutes(at)) for n, (url, text, status, at) in enumerate(robots)
+    ]
 
 
 def ad_records(rng):
@@ -115,10 +160,16 @@ def ad_records(rng):
     chain = [f"0000002{n * 7 % 30:02d}, 0000002{(n + 1) * 7 % 30:02d}" for n in range(25)]
     rows = []
     for record_id in range(-5, 300):
-        values = [rng.choice(NAMES + TEXTS), rng.choice(["(Shop)"] * 30 + [" (SHOP) "] * 9 + TEXTS), rng.choice(NUMBERS + chain)]
+        values = [
+            rng.choice(NAMES + TEXTS),
+            rng.choice(["(Shop)"] * 30 + [" (SHOP) "] * 9 + TEXTS),
+            rng.choice(NUMBERS + chain),
+        ]
         values = values if rng.random() < 0.6 else ["Marta Lind", "(Shop)", SWITCHBOARD]
         at = minutes(rng.randrange(40) * 10)
-        rows.append((record_id, rng.choice(runs), rng.choice(links), *values, at, minutes(rng.randrange(900))))
+        rows.append(
+            (record_id, rng.choice(runs), rng.choice(links), *values, at, minutes(rng.randrange(900)))
+        )
     return [*rows, record(400, "", None, "", None, run_date=date(2025, 1, 20))]
 
 
@@ -131,14 +182,17 @@ def workbook(*rows, shared=()):
 
     def relations(*pairs):
         return "<Relationships>" + "".join(
-            f'<Relationship Id="r{n}" Type="urn:x/{kind}" Target="{target}"/>' for n, (kind, target) in enumerate(pairs)
+            f'<Relationship Id="r{n}" Type="urn:x/{kind}" Target="{target}"/>'
+            for n, (kind, target) in enumerate(pairs)
         ) + "</Relationships>"
 
     parts = {
         "_rels/.rels": relations(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": '<workbook xmlns:r="urn:r"><sheets><sheet r:id="r1"/><sheet r:id="r0"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": relations(
-            ("worksheet", "sheet1.xml"), ("worksheet", "/xl/sheet2.xml"), ("sharedStrings", "sharedStrings.xml")
+            ("worksheet", "sheet1.xml"),
+            ("worksheet", "/xl/sheet2.xml"),
+            ("sharedStrings", "sharedStrings.xml"),
         ),
         "xl/sheet1.xml": f"<worksheet><sheetData>{cells(['number'])}{cells(['wrong sheet'])}</sheetData></worksheet>",
         "xl/sheet2.xml": f'<worksheet xmlns="urn:main"><sheetData>{"".join(map(cells, rows))}</sheetData></worksheet>',
@@ -152,7 +206,9 @@ def workbook(*rows, shared=()):
 
 
 def workbooks():
-    plain = workbook(["link", "name", "number"], [PINNED, "NA", f"{SWITCHBOARD}, ,0001"], [], [" x", "=1+1", None], [])
+    plain = workbook(
+        ["link", "name", "number"], [PINNED, "NA", f"{SWITCHBOARD}, ,0001"], [], [" x", "=1+1", None], []
+    )
     typed = workbook(
         ["note", None, "number", "number", "link"],
         '<row r="3"><c r="C3"><v>1.2E+7</v></c><c><v>2</v></c><c t="s"><v>0</v></c></row>',
@@ -173,17 +229,26 @@ def workbooks():
 def feed_files():
     items = [json.dumps({"number": "0001", "name": text, "extra": {"name": "}"}}) for text in TEXTS]
     array = f"[{', '.join(items)}, 7, {{}}]"
-    xml = "<items><item><name> a&amp;b </name><link/><x>1</x></item><other/><item><number>01</number></item></items>"
+    xml = (
+        "<items><item><name> a&amp;b </name><link/><x>1</x></item><other/><item><number>01</number></item></items>"
+    )
     table = 'name,x,link\r\n"a,""b""\nc",1,\r\n,,\ntoo,few\n\nname,x,link\n"",2,"l\r"\r\n'
     odd_values = '{"link": 5, "name": ["a"], "category": null, "number": ""}'
     texts = {
-        "jsonlines": ["\r\n".join(items), f'{odd_values}\n\n[{{}}]\n{{}} x\n{{}}{{}}\n{{}}]\n{{}}}}\n {{}} \n"a"\n{items[3][:20]}'],
+        "jsonlines": [
+            "\r\n".join(items),
+            f'{odd_values}\n\n[{{}}]\n{{}} x\n{{}}{{}}\n{{}}]\n{{}}}}\n {{}} \n"a"\n{items[3][:20]}',
+        ],
         "json": [array, array[:-40], array + array, f"[{odd_values}]", items[0], array[:30] + array],
         "xml": [f'<?xml version="1.0" encoding="utf-8"?>{xml}', xml[:-12], xml + xml, xml[:-20] + xml],
         "csv": [table, table + "cut,off,here", table + '"open,\n1,2,3\n', "name", "name\n\nx\n"],
         "yaml": ["- name: a"],
     }
-    marked = [(kind, text) for kind, some in texts.items() for text in [*some, "", "\N{ZERO WIDTH NO-BREAK SPACE}" + some[0]]]
+    marked = [
+        (kind, text)
+        for kind, some in texts.items()
+        for text in [*some, "", "\N{ZERO WIDTH NO-BREAK SPACE}" + some[0]]
+    ]
     return [(n, f"feeds/{n}", kind, minutes(n * 20), text) for n, (kind, text) in enumerate(marked)]
 
 
@@ -200,10 +265,16 @@ def field_selectors():
 
 
 def article_pages():
-    links = '<nav><a href="/a">1</a><p><a href="/a#x">2</a><a href="//example.org:81/ü">3</a><a>4</a></nav><a href=/b>'
+    links = (
+        '<nav><a href="/a">1</a><p><a href="/a#x">2</a><a href="//example.org:81/ü">3</a><a>4</a></nav><a href=/b>'
+    )
     article = '<h1>no</h1><div class="x ad"></div><article><h1>A <b>b&amp;</b>c<!-- d --></h1><footer>e<p>f'
-    urls = ["https://a.example.org/x#y", "https://a.example.org/x#y", "https://notexample.org/", None, "nonsense"]
-    pages = [(url, links + article) for url in urls] + [(urls[0], None), (urls[2], f'<base href="//b.example.org">{links}')]
+    urls = [
+        "https://a.example.org/x#y", "https://a.example.org/x#y", "https://notexample.org/", None, "nonsense"
+    ]
+    pages = [(url, links + article) for url in urls] + [
+        (urls[0], None), (urls[2], f'<base href="//b.example.org">{links}')
+    ]
     return [(n, *page) for n, page in enumerate(pages)]
 
 
@@ -216,29 +287,47 @@ def all_tables(seed=1):
         return rng.sample(rows, len(rows))
 
     fetches, records = page_fetches(rng), ad_records(rng)
-    unstored = [f"https://{host}ads.example/new{n}" for host in ("", "a.", "b.") for n in range(len(host) + 2)]
+    unstored = [
+        f"https://{host}ads.example/new{n}" for host in ("", "a.", "b.") for n in range(len(host) + 2)
+    ]
     urls = [row[2] for row in fetches] + unstored
     starts = [f"{SITE}/{search}?page=1" for search in "acdefg"] + [f"{SITE}/a?page=6", f"{SITE}/f?page=7#x"]
     starts += ["https://other.test/", "https://other.test/in", f"{SITE}/out", *ODD_URLS]
-    start_urls = [(url, spider) for spider in ("main", "Main") for url in starts] + [(url, "links") for url in starts[3:]]
+    start_urls = [(url, spider) for spider in ("main", "Main") for url in starts] + [
+        (url, "links") for url in starts[3:]
+    ]
     relative = [url.replace(SITE, rng.choice([SITE, "", ".."])) for url in urls]
     return {
         "page_fetches": with_copies(fetches),
         "start_urls": with_copies(start_urls + [(url, "content") for url in urls[::2]]),
         "crawl_requests": with_copies(
-            [(n, url, rng.choice(["ad", "Ad", "listing"]), *[minutes(rng.randrange(-5, 12) * 15)] * 2) for n, url in enumerate(urls)]
+            [
+                (n, url, rng.choice(["ad", "Ad", "listing"]), *[minutes(rng.randrange(-5, 12) * 15)] * 2)
+                for n, url in enumerate(urls)
+            ]
         ),
         "link_records": with_copies(
             [
-                (n, rng.choice([*starts[:3], "junk"]), rng.choice([None, None, "/old/", "http://[", ""]), href, minutes(-n))
+                (
+                    n,
+                    rng.choice([*starts[:3], "junk"]),
+                    rng.choice([None, None, "/old/", "http://[", ""]),
+                    href,
+                    minutes(-n),
+                )
                 for n, href in enumerate(relative)
             ]
         ),
         "ad_records": with_copies(records),
         "workbooks": workbooks(),
         "feed_files": feed_files(),
-        "match_labels": [(n, rng.randrange(310), rng.randrange(310), rng.choice([True, False, None])) for n in range(60)],
-        "opt_outs": [(n, phone, START) for n, phone in enumerate([None, "", "stop", "(000) 000 0101, 0000000105", "0000000101"])],
+        "match_labels": [
+            (n, rng.randrange(310), rng.randrange(310), rng.choice([True, False, None])) for n in range(60)
+        ],
+        "opt_outs": [
+            (n, phone, START)
+            for n, phone in enumerate([None, "", "stop", "(000) 000 0101, 0000000105", "0000000101"])
+        ],
         "allowed_domains": [("ads.example",), ("ADS.example",), ("m.ads.example",), ("",), (" other.test",)],
         "field_selectors": field_selectors(),
         "pages": article_pages(),

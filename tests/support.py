@@ -91,7 +91,9 @@ def assert_same_rows(actual, expected, schema=None):
     if schema:
         assert ", ".join(f"{name} {kind}" for name, kind in actual.dtypes) == schema
     actual, expected = Counter(rows_of(actual)), Counter(rows_of(expected))
-    surplus, lacking = (sorted(rows.elements(), key=_exact_part) for rows in (actual - expected, expected - actual))
+    surplus, lacking = (
+        sorted(rows.elements(), key=_exact_part) for rows in (actual - expected, expected - actual)
+    )
     assert len(surplus) == len(lacking), f"surplus rows {surplus[:3]}, lacking rows {lacking[:3]}"
     for got, wanted in zip(surplus, lacking):
         assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), f"got {got}, wanted {wanted}"

@@ -21,8 +21,14 @@ def one_edit_apart(one, other):
 def test_similar_advertiser_names(spark, tables):
     shown = defaultdict(set)
     for row in tables["ad_records"]:
-        shown[unicodedata.normalize("NFC", (row.name or "").strip(WHITE_SPACE))].update(phones.keys(row.number))
+        shown[
+            unicodedata.normalize("NFC", (row.name or "").strip(WHITE_SPACE))
+        ].update(phones.keys(row.number))
     pairs = combinations(sorted(name for name in shown if len(name) >= 5), 2)
     expected = [(a, b, len(shown[a] & shown[b])) for a, b in pairs if one_edit_apart(a, b)]
     assert expected
-    assert_same_rows(similar_advertiser_names(spark, str(tables)), expected, "name_a string, name_b string, shared_phones bigint")
+    assert_same_rows(
+        similar_advertiser_names(spark, str(tables)),
+        expected,
+        "name_a string, name_b string, shared_phones bigint",
+    )

@@ -29,13 +29,17 @@ MODULES = (
     streams_sql,
     workbooks_sql,
 )
-STATEMENTS = {name.lower(): sql for module in MODULES for name, sql in vars(module).items() if name.lower() in JOBS}
+STATEMENTS = {
+    name.lower(): sql for module in MODULES for name, sql in vars(module).items() if name.lower() in JOBS
+}
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_equals_its_statement(spark, tables, job):
     expected = tables.sql(STATEMENTS[job])
     result = JOBS[job](spark, str(tables)).toArrow()
-    assert [(field.name, field.type.id) for field in result.schema] == [(field.name, field.type.id) for field in expected.schema]
+    assert [(field.name, field.type.id) for field in result.schema] == [
+        (field.name, field.type.id) for field in expected.schema
+    ]
     assert expected.num_rows
     assert_same_rows(result, expected)

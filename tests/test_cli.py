@@ -14,16 +14,22 @@ def test_session(spark, monkeypatch):
 
 
 def test_a_job_takes_its_options_and_saves_its_result(odd_tables, output, tmp_path):
-    options = ["--output-dir", str(output), "--feed-formats", "csv", "xml", "--result-dir", str(tmp_path / "result")]
+    options = [
+        "--output-dir", str(output), "--feed-formats", "csv", "xml", "--result-dir", str(tmp_path / "result")
+    ]
     cli.main(["feed_export", str(odd_tables), *options])
     assert {row[0] for row in rows_of(tmp_path / "result")} == {"csv", "xml"}
     assert list((output / "xml").glob("part-*.xml")) and not (output / "json").exists()
 
 
 def test_options_have_the_types_and_defaults_of_the_parameters():
-    arguments = ["continue_crawl", "tables", "--output-dir", "out", "--run-no", "3", "--stored-before", "2025-04-15"]
+    arguments = [
+        "continue_crawl", "tables", "--output-dir", "out", "--run-no", "3", "--stored-before", "2025-04-15"
+    ]
     options = cli.build_parser().parse_args(arguments)
-    assert (options.run_no, options.stored_before, options.spider) == (3, datetime(2025, 4, 15, tzinfo=UTC), "main")
+    assert (options.run_no, options.stored_before, options.spider) == (
+        3, datetime(2025, 4, 15, tzinfo=UTC), "main"
+    )
 
 
 def test_the_help_lists_every_job(capsys):

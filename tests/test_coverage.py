@@ -20,7 +20,9 @@ def test_broken_ad_links(spark, tables):
         for link_no, href in enumerate(pages.ad_hrefs(crawler.pages[key].html))
     ]
     schema = "listing_key string, link_no int, href string, outcome string"
-    assert_same_rows(coverage.broken_ad_links(spark, str(tables)), [row for row in anchors if row[3] != "ok"], schema)
+    assert_same_rows(
+        coverage.broken_ad_links(spark, str(tables)), [row for row in anchors if row[3] != "ok"], schema
+    )
 
 
 def test_orphan_ad_pages(spark, tables):
@@ -29,7 +31,11 @@ def test_orphan_ad_pages(spark, tables):
     linked = {target for key in stored for target in crawler.ad_keys(key) if target != key}
 
     def reason(key):
-        reasons = {"offsite": not crawler.onsite(key), "robots": not crawler.permitted(key), "unreached": key in linked}
+        reasons = {
+            "offsite": not crawler.onsite(key),
+            "robots": not crawler.permitted(key),
+            "unreached": key in linked,
+        }
         return next(filter(reasons.get, reasons), "unlinked")
 
     missed = stored.keys() - crawler.ad_pages(crawler.listings(starts(tables)))
@@ -58,7 +64,9 @@ def test_most_linked_ads(spark, tables):
         if key and urls.key_of(link.page_url):
             shown_on[key].append(urls.key_of(link.page_url))
     ranked = sorted((-len(set(listings)), -len(listings), key) for key, listings in shown_on.items())[:100]
-    expected = [(place, key, -listings, -anchors) for place, (listings, anchors, key) in enumerate(ranked, start=1)]
+    expected = [
+        (place, key, -listings, -anchors) for place, (listings, anchors, key) in enumerate(ranked, start=1)
+    ]
     schema = "place int, url_key string, listings bigint, anchors bigint"
     assert_same_rows(coverage.most_linked_ads(spark, str(tables)), expected, schema)
 
@@ -66,7 +74,10 @@ def test_most_linked_ads(spark, tables):
 def test_page_link_rank(spark, tables):
     nodes = {key: page for key, page in tables.crawler.pages.items() if succeeded(page)}
     targets = {
-        key: {target for href in pages.hrefs(page.html) if (target := tables.crawler.target(key, href)) in nodes} - {key}
+        key: {
+            target for href in pages.hrefs(page.html) if (target := tables.crawler.target(key, href)) in nodes
+        }
+        - {key}
         for key, page in nodes.items()
     }
     scores = dict.fromkeys(nodes, 1 / len(nodes))
@@ -78,4 +89,6 @@ def test_page_link_rank(spark, tables):
         scores = {key: 0.15 / len(nodes) + 0.85 * received[key] for key in nodes}
     in_links = Counter(target for linked in targets.values() for target in linked)
     expected = [(key, in_links[key], scores[key]) for key in nodes]
-    assert_same_rows(coverage.page_link_rank(spark, str(tables)), expected, "url_key string, in_links bigint, score double")
+    assert_same_rows(
+        coverage.page_link_rank(spark, str(tables)), expected, "url_key string, in_links bigint, score double"
+    )

@@ -37,20 +37,35 @@ def test_downloads_obey_domains_and_robots_and_resume(spark, new_tables, output)
         "https://m.ads.example/b": (404, None, None),
     }
     busy = {f"{SITE}/busy": (503, None, None), "https://busy.ads.example/robots.txt": (503, None, None)}
-    unwanted = dict.fromkeys([f"{SITE}/private/1", f"{SITE}/private/2", "https://other.test/", "https://busy.ads.example/c"], (200, "", None))
-    queued = [f"{SITE}/{path}" for path in ("a", "a#x", "loop", "hide", "leave", "moved", "busy", "down", "private/1", "robots.txt")]
+    unwanted = dict.fromkeys(
+        [f"{SITE}/private/1", f"{SITE}/private/2", "https://other.test/", "https://busy.ads.example/c"],
+        (200, "", None),
+    )
+    queued = [
+        f"{SITE}/{path}"
+        for path in ("a", "a#x", "loop", "hide", "leave", "moved", "busy", "down", "private/1", "robots.txt")
+    ]
     queued += ["junk", "https://other.test/", "https://busy.ads.example/c"]
-    new_tables.add(crawl_requests=[(n, url, "ad", START, START) for n, url in enumerate(queued)], allowed_domains=[("ads.example",)])
-
-    first = fetch_live_pages(spark, str(new_tables), str(output), transport=transport_for(wanted | busy | unwanted))
+    new_tables.add(
+        crawl_requests=[(n, url, "ad", START, START) for n, url in enumerate(queued)],
+        allowed_domains=[("ads.example",)],
+    )
+
+    first = fetch_live_pages(
+        spark, str(new_tables), str(output), transport=transport_for(wanted | busy | unwanted)
+    )
     expected = [(url, response[0]) for url, response in [*wanted.items(), *[*busy.items()] * 3]]
     assert_same_rows(first.select("url", "status"), expected)
     assert [row[0] for row in rows_of(output / "failures")] == [f"{SITE}/down"] * 3
 
     recovered = dict.fromkeys([*busy, f"{SITE}/down", "https://busy.ads.example/c"], (200, "", None))
-    fetch_live_pages(spark, str(new_tables), str(output), transport=transport_for(wanted | unwanted | recovered))
+    fetch_live_pages(
+        spark, str(new_tables), str(output), transport=transport_for(wanted | unwanted | recovered)
+    )
     store = read_table(spark, str(output), "page_fetches")
-    assert_same_rows(store.select("url", "status"), expected + [(url, 200) for url in [*recovered, f"{SITE}/robots.txt"]])
+    assert_same_rows(
+        store.select("url", "status"), expected + [(url, 200) for url in [*recovered, f"{SITE}/robots.txt"]]
+    )
     assert store.select("fetch_id").distinct().count() == store.count()
 
 
@@ -64,7 +79,9 @@ def test_concurrent_requests_stay_within_both_caps(spark):
         moments = sorted((float(at), step) for body in bodies for at, step in zip(body.split(), (1, -1)))
         return max(accumulate(step for _, step in moments))
 
-    keys = spark.createDataFrame([(f"https://h{n % 2 * n}.example/{n}",) for n in range(120)], "url_key string")
+    keys = spark.createDataFrame(
+        [(f"https://h{n % 2 * n}.example/{n}",) for n in range(120)], "url_key string"
+    )
     rows = rows_of(download(keys, slow, max_concurrent=16, per_host=3).select("host", "html"))
     assert len(rows) == 120 and 1 < most_at_once(body for _, body in rows) <= 16
     assert most_at_once(body for host, body in rows if host == "h0.example") <= 3

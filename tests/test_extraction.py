@@ -19,7 +19,9 @@ def successful_pages(tables):
 
 
 def test_extract_record(spark, tables):
-    expected = [(f.fetch_id, f.url.partition("#")[0], *pages.record(f.html)) for f in successful_fetches(tables)]
+    expected = [
+        (f.fetch_id, f.url.partition("#")[0], *pages.record(f.html)) for f in successful_fetches(tables)
+    ]
     schema = "fetch_id bigint, link string, name string, category string, number string"
     assert_same_rows(extraction.extract_record(spark, str(tables)), expected, schema)
 
@@ -32,8 +34,12 @@ def test_extract_one_field(spark, odd_tables, place, field):
 
 
 def test_extract_links(spark, tables):
-    expected = [(f.fetch_id, *link) for f in successful_fetches(tables) for link in enumerate(pages.ad_hrefs(f.html))]
-    assert_same_rows(extraction.extract_links(spark, str(tables)), expected, "fetch_id bigint, link_no int, href string")
+    expected = [
+        (f.fetch_id, *link) for f in successful_fetches(tables) for link in enumerate(pages.ad_hrefs(f.html))
+    ]
+    assert_same_rows(
+        extraction.extract_links(spark, str(tables)), expected, "fetch_id bigint, link_no int, href string"
+    )
 
 
 def test_extract_next_page(spark, tables):
@@ -47,7 +53,9 @@ def test_extract_next_page(spark, tables):
 
 
 def test_filter_has_next(spark, tables):
-    found = [(key, page.fetch_id, pages.next_href(page.html)) for key, page in successful_pages(tables).items()]
+    found = [
+        (key, page.fetch_id, pages.next_href(page.html)) for key, page in successful_pages(tables).items()
+    ]
     assert_same_rows(extraction.filter_has_next(spark, str(tables)), [row for row in found if row[2]])
 
 
@@ -94,17 +102,27 @@ def test_scrape_article_pages(spark, tables):
         root = pages.tree(page.html)
         headlines = [heading for article in root.find("article") for heading in article.find("h1")]
         found = (headlines, [div for div in root.find("div") if div.has_class("ad")], root.find("footer"))
-        return page.page_id, page.url and page.url.partition("#")[0], *(n[0].all_text() if n else None for n in found)
+        return (
+            page.page_id,
+            page.url and page.url.partition("#")[0],
+            *(n[0].all_text() if n else None for n in found),
+        )
 
     schema = "page_id bigint, link string, headline string, advert string, footer string"
-    assert_same_rows(extraction.scrape_article_pages(spark, str(tables)), map(scraped, tables["pages"]), schema)
+    assert_same_rows(
+        extraction.scrape_article_pages(spark, str(tables)), map(scraped, tables["pages"]), schema
+    )
 
 
 def test_harvest_navigation_links(spark, tables):
     sources = defaultdict(list)
     for page in tables["pages"]:
-        for href in pages.hrefs(page.html, lambda anchor: any(node.tag == "nav" for node in anchor.ancestors())):
-            key = page.url is not None and urls.key_of(urls.resolve_on_page(page.url, pages.base_href(page.html), href))
+        for href in pages.hrefs(
+            page.html, lambda anchor: any(node.tag == "nav" for node in anchor.ancestors())
+        ):
+            key = page.url is not None and urls.key_of(
+                urls.resolve_on_page(page.url, pages.base_href(page.html), href)
+            )
             if key and f".{urls.host_of(key)}".endswith(".example.org"):
                 sources[key].append(page.page_id)
     expected = [(key, len(page_ids), len(set(page_ids))) for key, page_ids in sources.items()]

@@ -16,18 +16,26 @@ def values(n):
 
 def redesigned(n):
     name, category, number = values(n)
-    return f'<div class="card"><h3 class="who">{name}</h3><em>{category}</em></div><div id="call"><p>{number}</div>{"<img>" * (n % 5 == 0)}'
+    card = f'<div class="card"><h3 class="who">{name}</h3><em>{category}</em></div>'
+    return f'{card}<div id="call"><p>{number}</div>{"<img>" * (n % 5 == 0)}'
 
 
 @pytest.fixture(scope="module")
 def redesign(tmp_path_factory):
     """One of two hosts has changed. Of its twenty ads, three are known from records and three from older fetches."""
-    pages = [(OLD.format(n), ad_page(*values(n)), 9) for n in range(30)] + [(NEW.format(n), redesigned(n), 9) for n in range(20)]
+    pages = [(OLD.format(n), ad_page(*values(n)), 9) for n in range(30)] + [
+        (NEW.format(n), redesigned(n), 9) for n in range(20)
+    ]
     pages += [(NEW.format(n), ad_page(*values(n)), 0) for n in range(3)]
-    fetches = [fetch(n, url, FRAME.format(n=n, content=content), at=minutes(at)) for n, (url, content, at) in enumerate(pages)]
+    fetches = [
+        fetch(n, url, FRAME.format(n=n, content=content), at=minutes(at))
+        for n, (url, content, at) in enumerate(pages)
+    ]
     odd = [(listing_page(["a"]), 200), (None, 200), ("no markup", 200), (redesigned(1), 500)]
     return Tables(tmp_path_factory.mktemp("redesign")).add(
-        page_fetches=fetches + fetches[:9] + [fetch(100 + n, f"https://ads.example/{n}", *page) for n, page in enumerate(odd)],
+        page_fetches=fetches
+        + fetches[:9]
+        + [fetch(100 + n, f"https://ads.example/{n}", *page) for n, page in enumerate(odd)],
         ad_records=[record(n, NEW.format(n), *values(n if n < 6 else 99)) for n in range(3, 7)],
     )
 
@@ -50,6 +58,15 @@ def test_learned_selectors_scrape_the_ads_that_were_never_seen_before(spark, red
         ("new.ads.example", "category", "em", 20),
         ("new.ads.example", "number", "p", 20),
     }
-    redesign.add(field_selectors=[(row.field_name, None, [step.asDict() for step in row.steps]) for row in learned])
-    scraped = extraction.extract_by_selectors(spark, str(redesign)).where("fetch_id BETWEEN 30 AND 49").drop("match_count")
-    assert_same_rows(scraped, [(30 + n, *field) for n in range(20) for field in zip(["name", "category", "number"], values(n))])
+    redesign.add(
+        field_selectors=[(row.field_name, None, [step.asDict() for step in row.steps]) for row in learned]
+    )
+    scraped = (
+        extraction.extract_by_selectors(spark, str(redesign))
+        .where("fetch_id BETWEEN 30 AND 49")
+        .drop("match_count")
+    )
+    assert_same_rows(
+        scraped,
+        [(30 + n, *field) for n in range(20) for field in zip(["name", "category", "number"], values(n))],
+    )

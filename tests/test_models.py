@@ -18,7 +18,9 @@ def report(output):
 
 
 def auc(rows):
-    true, false = (np.array([score for _, label, score in rows if label is wanted]) for wanted in (True, False))
+    true, false = (
+        np.array([score for _, label, score in rows if label is wanted]) for wanted in (True, False)
+    )
     return (np.sign(true[:, None] - false).mean() + 1) / 2
 
 
@@ -33,7 +35,9 @@ def test_predict_category_beats_the_commonest_category(spark, sample_tables, out
     assert accuracy > max(counts.values()) / counts.total() + 0.3
     assert report(output) == {"held_out_rows": counts.total(), "accuracy": pytest.approx(accuracy)}
 
-    later = spark.createDataFrame([("a", "Unheard Motors", None), ("b", None, None)], "link string, name string, number string")
+    later = spark.createDataFrame(
+        [("a", "Unheard Motors", None), ("b", None, None)], "link string, name string, number string"
+    )
     scored = dict(rows_of(models.score_categories(later, str(output / "model"))))
     assert scored["a"] == "(dealer)" and scored["b"] in counts
 
@@ -43,38 +47,56 @@ def test_predict_category_beats_the_commonest_category(spark, sample_tables, out
     [(["a", "b"], ["b", "a"]), (["a", None], [None, "a"]), ([None, " "], [None, None])],
 )
 def test_an_ad_never_votes_for_itself(spark, new_tables, categories, predicted):
-    new_tables.add(ad_records=[record(n, str(n), f"Name{n}", category) for n, category in enumerate(categories)])
+    new_tables.add(
+        ad_records=[record(n, str(n), f"Name{n}", category) for n, category in enumerate(categories)]
+    )
     assert [row[2] for row in sorted(rows_of(models.predict_category(spark, str(new_tables))))] == predicted
 
 
 def test_predict_dead_ads_ranks_dead_pages_first(spark, sample_tables, output):
     rows = rows_of(models.predict_dead_ads(spark, str(sample_tables), str(output)))
-    ads = {key: page for key, page in sample_tables.crawler.pages.items() if key.partition("-adv")[2][:1].isdigit()}
-    assert_same_rows([row[:2] for row in rows], [(key, page.status in (404, 410)) for key, page in ads.items()])
+    ads = {
+        key: page
+        for key, page in sample_tables.crawler.pages.items()
+        if key.partition("-adv")[2][:1].isdigit()
+    }
+    assert_same_rows(
+        [row[:2] for row in rows], [(key, page.status in (404, 410)) for key, page in ads.items()]
+    )
     assert auc(rows) > 0.7
     assert report(output)["auc"] == pytest.approx(auc(rows), abs=0.01)
 
-    unfetched = spark.createDataFrame([(f"{SITE}/archive/x-adv1.html",), (f"{SITE}/home/x-adv1.html",)], "url string")
+    unfetched = spark.createDataFrame(
+        [(f"{SITE}/archive/x-adv1.html",), (f"{SITE}/home/x-adv1.html",)], "url string"
+    )
     archived, fresh = sorted(rows_of(models.score_urls(unfetched, str(output / "model"))))
     assert 1 > archived[2] > fresh[2] > 0
 
 
 def test_a_page_cannot_give_its_own_status_away(spark, new_tables):
     rng = random.Random(1)
-    new_tables.add(page_fetches=[fetch(n, f"{SITE}/own{n:x}/-adv1", status=rng.choice([200, 404])) for n in range(600)])
+    new_tables.add(
+        page_fetches=[fetch(n, f"{SITE}/own{n:x}/-adv1", status=rng.choice([200, 404])) for n in range(600)]
+    )
     assert auc(rows_of(models.predict_dead_ads(spark, str(new_tables)))) == pytest.approx(0.5, abs=0.1)
 
 
 @pytest.mark.parametrize("statuses", [[200], [200] * 9, [404] * 9])
 def test_risks_are_probabilities_even_with_nothing_to_learn(spark, new_tables, statuses):
-    new_tables.add(page_fetches=[fetch(n, f"{SITE}/-adv{n}", status=status) for n, status in enumerate(statuses)])
-    assert [0 <= risk <= 1 for *_, risk in rows_of(models.predict_dead_ads(spark, str(new_tables)))] == [True] * len(statuses)
+    new_tables.add(
+        page_fetches=[fetch(n, f"{SITE}/-adv{n}", status=status) for n, status in enumerate(statuses)]
+    )
+    assert [
+        0 <= risk <= 1 for *_, risk in rows_of(models.predict_dead_ads(spark, str(new_tables)))
+    ] == [True] * len(statuses)
 
 
 def test_match_advertisers_scores_every_pair_of_known_records(spark, odd_tables):
     rows = rows_of(models.match_advertisers(spark, str(odd_tables)))
     ids = {row.record_id for row in odd_tables["ad_records"]}
-    pairs = [pair for pair in odd_tables["match_labels"] if {pair.left_record_id, pair.right_record_id} <= ids]
+    pairs = [
+        pair for pair in odd_tables["match_labels"] if {pair.left_record_id, pair.right_record_id} <= ids
+    ]
     assert_same_rows([row[:2] for row in rows], [(pair.pair_id, pair.same_advertiser) for pair in pairs])
     assert all(0 <= probability <= 1 for *_, probability in rows)
 
@@ -84,7 +106,9 @@ def test_match_advertisers_ranks_true_pairs_first_in_either_order(spark, sample_
     assert auc(rows) > 0.9
     assert report(output)["auc"] == pytest.approx(auc(rows), abs=0.01)
 
-    pairs, records = (spark.read.parquet(f"{sample_tables}/{name}.parquet") for name in ("match_labels", "ad_records"))
+    pairs, records = (
+        spark.read.parquet(f"{sample_tables}/{name}.parquet") for name in ("match_labels", "ad_records")
+    )
     swapped = pairs.toDF("pair_id", "right_record_id", "left_record_id", "same_advertiser")
     scored = models.score_pairs(pairs.unionByName(swapped), records, str(output / "model"))
     assert set(Counter(rows_of(scored.select("pair_id", "match_probability"))).values()) == {2}
@@ -96,7 +120,9 @@ def test_advertiser_segments(spark, tables):
     for row in tables["ad_records"]:
         for key in phones.keys(row.number):
             seen[key].append((row.link, row.run_date, row.name))
-    counts = [(key, *(len(set(values) - {None}) for values in zip(*sightings))) for key, sightings in seen.items()]
+    counts = [
+        (key, *(len(set(values) - {None}) for values in zip(*sightings))) for key, sightings in seen.items()
+    ]
     assert_same_rows([row[:4] for row in rows], counts)
 
     points, segments = np.log1p([row[1:4] for row in rows]), np.array([row[4] for row in rows])
@@ -107,6 +133,10 @@ def test_advertiser_segments(spark, tables):
 
 
 def test_few_distinct_points_get_a_segment_each(spark, new_tables):
-    new_tables.add(ad_records=[record(1, "a", number="0000001, 0000002, 0000003"), record(2, "b", number="0000003")])
+    new_tables.add(
+        ad_records=[record(1, "a", number="0000001, 0000002, 0000003"), record(2, "b", number="0000003")]
+    )
     segments = models.advertiser_segments(spark, str(new_tables)).select("phone_key", "segment")
-    assert_same_rows(segments, [("0000001", 0), ("0000002", 0), ("0000003", 1)], "phone_key string, segment int")
+    assert_same_rows(
+        segments, [("0000001", 0), ("0000002", 0), ("0000003", 1)], "phone_key string, segment int"
+    )

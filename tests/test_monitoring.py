@@ -37,7 +37,9 @@ def test_robots_compliance_audit(spark, tables):
             known = [file for file in by_key.get(robots_key, []) if file.fetched_at <= fetch.fetched_at]
             for file in filter(succeeded, known[-1:]):
                 if pattern := urls.forbidding_pattern(urls.robots_rules(file.html), key):
-                    expected.append((fetch.fetch_id, key, file.fetch_id, pattern, tables.crawler.permitted(key)))
+                    expected.append(
+                        (fetch.fetch_id, key, file.fetch_id, pattern, tables.crawler.permitted(key))
+                    )
     schema = "fetch_id bigint, url_key string, robots_fetch_id bigint, pattern string, permitted_now boolean"
     assert_same_rows(monitoring.robots_compliance_audit(spark, str(tables)), expected, schema)
 
@@ -50,6 +52,10 @@ def test_page_change_rates(spark, tables):
             body_changes = sum(before != after for before, after in neighbours)
             contact_changes = sum(pages.record(before) != pages.record(after) for before, after in neighbours)
             days = (fetches[-1].fetched_at - fetches[0].fetched_at).total_seconds() / 86_400
-            expected.append((key, len(fetches), body_changes, contact_changes, body_changes / days if days else None))
-    schema = "url_key string, fetches bigint, body_changes bigint, contact_changes bigint, changes_per_day double"
+            expected.append(
+                (key, len(fetches), body_changes, contact_changes, body_changes / days if days else None)
+            )
+    schema = (
+        "url_key string, fetches bigint, body_changes bigint, contact_changes bigint, changes_per_day double"
+    )
     assert_same_rows(monitoring.page_change_rates(spark, str(tables)), expected, schema)

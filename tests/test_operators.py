@@ -42,7 +42,9 @@ def scattered(request):
 def tangled_chains():
     """A long chain with branches that merge into it, a cycle with a tail, and a loop; nodes in random order."""
     name = random.Random(1).sample(range(1000), 200)
-    successors = {n: n + 1 for n in [*range(60), *range(100, 111)]} | {70: 30, 71: 70, 72: 30, 111: 105, 120: 120}
+    successors = (
+        {n: n + 1 for n in [*range(60), *range(100, 111)]} | {70: 30, 71: 70, 72: 30, 111: 105, 120: 120}
+    )
     return {name[node]: name[successor] for node, successor in successors.items()}, name
 
 
@@ -54,7 +56,9 @@ def test_salting_does_not_change_a_join(table, like_a_cluster, how):
 
 
 def test_a_hot_key_is_spread_over_tasks_unless_the_table_is_broadcast(spark, table, request):
-    rows, values = table([(max(n - 900, 0), n) for n in range(1000)], "key int, n int"), table([(0,), (1,)], "key int")
+    rows, values = (
+        table([(max(n - 900, 0), n) for n in range(1000)], "key int, n int"), table([(0,), (1,)], "key int")
+    )
     assert "BroadcastHashJoin" in physical_plan(lookup_join(rows, values, "key"))
     request.getfixturevalue("like_a_cluster")
     rows_per_task = Counter(rows_of(lookup_join(rows, values, "key").select(F.spark_partition_id())))
@@ -63,7 +67,10 @@ def test_a_hot_key_is_spread_over_tasks_unless_the_table_is_broadcast(spark, tab
 
 def test_chain_ends(table, scattered):
     successors, _ = tangled_chains()
-    links = table([(n, ahead, 1, n, ahead) for n, ahead in successors.items()], "node int, next int, steps long, least int, last int")
+    links = table(
+        [(n, ahead, 1, n, ahead) for n, ahead in successors.items()],
+        "node int, next int, steps long, least int, last int",
+    )
     for node, ahead, steps, least, last in (rows := rows_of(chain_ends(links))):
         path = list(breadth_first([node], lambda n: [successors[n]] if n in successors else []))
         if path[-1] in successors:
@@ -81,8 +88,13 @@ def test_chain_depths(table, scattered):
         for group, nodes in starts.items()
         for reached in breadth_first(nodes, lambda n: [successors[n]] if n in successors else []).items()
     ]
-    start_rows = table([(group, node, 0) for group, nodes in starts.items() for node in nodes], "g string, node int, depth int")
-    assert_same_rows(chain_depths(start_rows, table(successors.items(), "node int, next int"), groups=["g"]), expected)
+    start_rows = table(
+        [(group, node, 0) for group, nodes in starts.items() for node in nodes],
+        "g string, node int, depth int",
+    )
+    assert_same_rows(
+        chain_depths(start_rows, table(successors.items(), "node int, next int"), groups=["g"]), expected
+    )
 
 
 def test_shortest_depths_corrects_a_shortcut_that_was_a_detour(table):
@@ -90,7 +102,9 @@ def test_shortest_depths_corrects_a_shortcut_that_was_a_detour(table):
     branching = [(1000 + n, target) for n in range(10) for target in (1001 + n, 2000)]
     edges = [*row, (0, 1000), *branching, (1010, 200), (300, 0), (5, 5), (3000, 1)]
     expected = breadth_first([0], lambda node: [target for source, target in edges if source == node])
-    assert_same_rows(shortest_depths(table([(0,)], "node int"), table(edges, "source int, target int")), expected.items())
+    assert_same_rows(
+        shortest_depths(table([(0,)], "node int"), table(edges, "source int, target int")), expected.items()
+    )
 
 
 def test_connected_components(table, tiny_blocks):
@@ -99,12 +113,16 @@ def test_connected_components(table, tiny_blocks):
     for one, other in edges:
         neighbours[one].append(other)
         neighbours[other].append(one)
-    expected = [(node, least) for node in neighbours if (least := min(breadth_first([node], neighbours.get))) != node]
+    expected = [
+        (node, least) for node in neighbours if (least := min(breadth_first([node], neighbours.get))) != node
+    ]
     assert_same_rows(connected_components(table(edges, "source int, target int")), expected)
 
 
 def test_page_rank_with_links_too_large_to_broadcast(table, like_a_cluster):
-    scores = page_rank(table([(0,), (1,)], "id long"), table([(0, 1)], "source long, target long"), 2, damping=0.5)
+    scores = page_rank(
+        table([(0,), (1,)], "id long"), table([(0, 1)], "source long, target long"), 2, damping=0.5
+    )
     assert_same_rows(scores, [(0, 13 / 32), (1, 19 / 32)])
 
 
@@ -115,10 +133,20 @@ def test_as_of_join(table, like_a_cluster, forward):
     versions = [(rng.choice("aaab?"), minutes(rng.randrange(4, 36) * 15), n) for n in range(25)]
 
     def match(key, at):
-        usable = [version[1:] for version in versions if version[0] == key and (version[1] >= at if forward else version[1] <= at)]
+        usable = [
+            version[1:]
+            for version in versions
+            if version[0] == key and (version[1] >= at if forward else version[1] <= at)
+        ]
         return (min if forward else max)(usable, default=None)
 
-    joined = as_of_join(table(events, "k string, at timestamp, n int"), table(versions, "k string, at timestamp, v int"), "k", "at", forward)
+    joined = as_of_join(
+        table(events, "k string, at timestamp, n int"),
+        table(versions, "k string, at timestamp, v int"),
+        "k",
+        "at",
+        forward,
+    )
     assert_same_rows(joined, [(*event, match(*event[:2])) for event in events])
 
 
@@ -135,13 +163,26 @@ def test_short_and_long_domain_lists_agree(table, further_domains):
     names = ["Ads.example", "ads.example", "test", "", *(f"d{n}.example" for n in range(further_domains))]
     expected = {
         **dict.fromkeys(["https://ads.example/", "http://u@a_b.ads.example:1/", "https://x.test/"], True),
-        **dict.fromkeys(["https://notads.example/", "https://ads.example@x/", "https://ads.example./", None], False),
+        **dict.fromkeys(
+            ["https://notads.example/", "https://ads.example@x/", "https://ads.example./", None], False
+        ),
     }
     keys = table([(key,) for key in expected], "url_key string")
     assert_same_rows(AllowedDomains(table(zip(names), "domain_name string")).mark(keys), expected.items())
 
 
 def test_a_rare_set_between_two_common_ones_does_not_merge_them(table):
-    sets = {"a": (range(20), 50), "a2": (range(19), 9), "between": (range(2, 21), 1), "b": (range(4, 23), 40), "far": (range(50, 60), 1)}
-    rows = table([(node, list(items), weight) for node, (items, weight) in sets.items()], "node string, items array<int>, weight int")
-    assert_same_rows(cluster_sets(rows, 0.8), {"a": "a", "a2": "a", "between": "a", "b": "b", "far": "far"}.items())
+    sets = {
+        "a": (range(20), 50),
+        "a2": (range(19), 9),
+        "between": (range(2, 21), 1),
+        "b": (range(4, 23), 40),
+        "far": (range(50, 60), 1),
+    }
+    rows = table(
+        [(node, list(items), weight) for node, (items, weight) in sets.items()],
+        "node string, items array<int>, weight int",
+    )
+    assert_same_rows(
+        cluster_sets(rows, 0.8), {"a": "a", "a2": "a", "between": "a", "b": "b", "far": "far"}.items()
+    )

@@ -47,12 +47,16 @@ def test_the_status_filter_and_the_columns_reach_the_scan(spark, odd_tables, cap
     assert "ReadSchema: struct<fetch_id:bigint,html:string,status:int>" in plan
 
 
-@pytest.mark.parametrize("job", ["retry_candidates", "search_page_gaps", "approx_fetch_quantiles", "page_store_merge"])
+@pytest.mark.parametrize(
+    "job", ["retry_candidates", "search_page_gaps", "approx_fetch_quantiles", "page_store_merge"]
+)
 def test_jobs_that_need_no_bodies_read_none(spark, odd_tables, capsys, job):
     assert not re.search("ReadSchema: .*html:string", explained(spark, odd_tables, job, capsys))
 
 
-@pytest.mark.parametrize("job", ["resolve_url", "dedup_urls", "filter_robots", "normalize_phones", "category_summary"])
+@pytest.mark.parametrize(
+    "job", ["resolve_url", "dedup_urls", "filter_robots", "normalize_phones", "category_summary"]
+)
 def test_url_robots_and_phone_work_stays_in_the_jvm_and_in_parallel(spark, odd_tables, job):
     plan = physical_plan(JOBS[job](spark, str(odd_tables)))
     assert not re.search("Python|Arrow|SinglePartition|CartesianProduct|NestedLoop", plan)

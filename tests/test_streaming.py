@@ -20,7 +20,12 @@ def run_with_a_stop(spark, new_tables, output):
 
     def run(job, **arriving):
         def let_arrive(third):
-            new_tables.add(**{name: rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3] for name, rows in arriving.items()})
+            new_tables.add(
+                **{
+                    name: rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3]
+                    for name, rows in arriving.items()
+                }
+            )
 
         let_arrive(0)
         let_arrive(1)
@@ -35,17 +40,28 @@ def run_with_a_stop(spark, new_tables, output):
 
 
 def phone_rows(tables):
-    records = [(f.fetch_id, f.url.partition("#")[0], *pages.record(f.html)) for f in ad_fetches(tables["page_fetches"])]
+    records = [
+        (f.fetch_id, f.url.partition("#")[0], *pages.record(f.html))
+        for f in ad_fetches(tables["page_fetches"])
+    ]
     return [(*row, *piece) for row in records for piece in enumerate(phones.pieces(row[-1]))]
 
 
 def inbox_rows(tables):
-    return [(book.file_path, *row) for book in files.counting_workbooks(tables["workbooks"]) for row in files.cleaned_rows(book)]
+    return [
+        (book.file_path, *row)
+        for book in files.counting_workbooks(tables["workbooks"])
+        for row in files.cleaned_rows(book)
+    ]
 
 
 def assert_admitted_once(result, tables):
     requests = {(row.page_role, urls.key_of(row.url), row.request_id) for row in tables["crawl_requests"]}
-    admissible = {row for row in requests if row[1] and tables.crawler.onsite(row[1]) and tables.crawler.permitted(row[1])}
+    admissible = {
+        row
+        for row in requests
+        if row[1] and tables.crawler.onsite(row[1]) and tables.crawler.permitted(row[1])
+    }
     assert result.dtypes == [("page_role", "string"), ("url_key", "string"), ("request_id", "bigint")]
     assert set(rows := rows_of(result)) <= admissible
     assert_same_rows([row[:2] for row in rows], {row[:2] for row in admissible})
@@ -66,7 +82,10 @@ def test_stream_admit_requests(spark, sample_tables):
 
 
 def test_the_phone_feed_survives_a_stop(run_with_a_stop, odd_tables):
-    assert_same_rows(run_with_a_stop(stream_pages_to_phones, page_fetches=odd_tables["page_fetches"]), phone_rows(odd_tables))
+    assert_same_rows(
+        run_with_a_stop(stream_pages_to_phones, page_fetches=odd_tables["page_fetches"]),
+        phone_rows(odd_tables),
+    )
 
 
 def test_the_inbox_survives_a_stop_with_versions_in_any_order(run_with_a_stop, odd_tables):
@@ -76,7 +95,9 @@ def test_the_inbox_survives_a_stop_with_versions_in_any_order(run_with_a_stop, o
 
 def test_the_seen_set_survives_a_stop(run_with_a_stop, odd_tables, new_tables):
     new_tables.add(page_fetches=odd_tables["page_fetches"], allowed_domains=odd_tables["allowed_domains"])
-    assert_admitted_once(run_with_a_stop(stream_admit_requests, crawl_requests=odd_tables["crawl_requests"]), odd_tables)
+    assert_admitted_once(
+        run_with_a_stop(stream_admit_requests, crawl_requests=odd_tables["crawl_requests"]), odd_tables
+    )
 
 
 def test_the_registry_survives_a_stop(run_with_a_stop, odd_tables):
@@ -85,18 +106,27 @@ def test_the_registry_survives_a_stop(run_with_a_stop, odd_tables):
 
 
 def test_waiting_requests_survive_a_stop(run_with_a_stop, odd_tables):
-    result = run_with_a_stop(stream_request_fetch_match, crawl_requests=odd_tables["crawl_requests"], page_fetches=odd_tables["page_fetches"])
+    result = run_with_a_stop(
+        stream_request_fetch_match,
+        crawl_requests=odd_tables["crawl_requests"],
+        page_fetches=odd_tables["page_fetches"],
+    )
     assert_same_rows(result, odd_tables.sql(streams_sql.STREAM_REQUEST_FETCH_MATCH))
 
 
 def test_health_counts_each_fetch_once_across_a_stop(run_with_a_stop, odd_tables, output):
     arriving = sorted(odd_tables["page_fetches"] * 2, key=lambda row: row.stored_at)
-    assert_same_rows(run_with_a_stop(stream_fetch_health, page_fetches=arriving), odd_tables.sql(streams_sql.STREAM_FETCH_HEALTH))
+    assert_same_rows(
+        run_with_a_stop(stream_fetch_health, page_fetches=arriving),
+        odd_tables.sql(streams_sql.STREAM_FETCH_HEALTH),
+    )
     late = {(row.fetch_id,) for row in arriving if (row.stored_at - row.fetched_at).total_seconds() > 3600}
     assert_same_rows([row[:1] for row in rows_of(output / "late")], late)
 
 
 def test_a_late_fetch_joins_two_sessions_across_a_stop(run_with_a_stop):
     arriving = [fetch(at, SITE, status=200 if at else 500, at=minutes(at)) for at in (0, 60, 91, 60, 30, 0)]
-    expected = [("ads.example", minutes(0), minutes(60), 3, 2), ("ads.example", minutes(91), minutes(91), 1, 1)]
+    expected = [
+        ("ads.example", minutes(0), minutes(60), 3, 2), ("ads.example", minutes(91), minutes(91), 1, 1)
+    ]
     assert_same_rows(run_with_a_stop(stream_crawl_sessions, page_fetches=arriving), expected)
