@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName
 
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -21,6 +22,11 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def between_micros(time: str, first: int, last: int) -> Column:
+    """Whether a timestamp lies between two instants since the epoch, as a filter that reaches the scan."""
+    return F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+
+
 def slot_start(time: ColumnOrName, width: timedelta) -> Column:
     """The start of the slot that holds ``time``, when slots of ``width`` are counted from the epoch."""
     instant = F.unix_micros(time)

@@ -54,6 +54,12 @@ def chain_ends(links: DataFrame, locality: ColumnOrName = "node", max_steps: int
     return links
 
 
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for links without cycles, in which ``next`` is a node's parent."""
+    links = parents.selectExpr("node", "next", "1L AS steps", "next AS root")
+    return chain_ends(links).select("node", "root")
+
+
 def chain_depths(
     starts: DataFrame, links: DataFrame, locality: ColumnOrName = "node", groups: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from adsift.functions.robots import DEFAULT_AGENT
 from adsift.functions.urls import host_of, without_fragment
 from adsift.operators.chains import chain_depths, chain_ends
-from adsift.operators.joins import lookup_join, measured
-from adsift.operators.pages import linked_key, with_url_key
+from adsift.operators.joins import lookup_join
+from adsift.operators.pages import extract, linked_key, linked_keys, ready_to_read, with_url_key
 from adsift.operators.site import StoredSites, reached_pages
 from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.storage import materialize
@@ -26,13 +26,10 @@ class Crawl:
         agent: str = DEFAULT_AGENT,
     ):
         self.fields = list(profile.fields)
-        self.sites = StoredSites(
-            fetches,
-            domains,
-            first={**profile.fields, "next_href": profile.next_link},
-            every={"ad_hrefs": profile.ad_links},
-            agent=agent,
-        )
+        first = {**profile.fields, "next_href": profile.next_link}
+        read = extract(ready_to_read(fetches), first, {"ad_hrefs": profile.ad_links}, with_base=True)
+        targets = [linked_key("next_href").alias("next_key"), linked_keys("ad_hrefs").alias("ad_keys")]
+        self.sites = StoredSites(read, domains, [*first, "ad_hrefs", *targets], agent)
 
     def start_pages(self, start_urls: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """The pages that each group's start ``url`` values lead to."""
@@ -42,9 +39,7 @@ class Crawl:
     def next_links(self) -> DataFrame:
         """The lookup of every non-empty next-page link, with the page that it stands on as ``page_key``."""
         pagers = self.sites.pages.where("next_href != ''")
-        return self.sites.lookup(
-            pagers.select("url_key", linked_key("next_href")).toDF("page_key", "url_key")
-        )
+        return self.sites.lookup(pagers.select("url_key", "next_key").toDF("page_key", "url_key"))
 
     def listings(
         self, start_pages: DataFrame, groups: Sequence[str] = (), next_links: DataFrame | None = None
@@ -57,13 +52,9 @@ class Crawl:
 
     def ad_links(self, pages: DataFrame | None = None) -> DataFrame:
         """``page_key``, ``link_no``, ``href`` and target ``url_key`` of the ad anchors on some or all pages."""
-        anchors = self._stored(pages).select(
-            F.col("url_key").alias("page_key"),
-            "url",
-            "base_href",
-            F.posexplode("ad_hrefs").alias("link_no", "href"),
-        )
-        return anchors.select("page_key", "link_no", "href", linked_key("href").alias("url_key"))
+        stored = self.sites.pages if pages is None else self.sites.pages.join(pages, "url_key", "left_semi")
+        anchors = stored.select("url_key", F.posexplode(F.arrays_zip("ad_hrefs", "ad_keys")))
+        return anchors.select("url_key", "pos", "col.*").toDF("page_key", "link_no", "href", "url_key")
 
     def ad_pages(self, listings: DataFrame) -> DataFrame:
         """The distinct pages that the listings' ad links lead to. A pinned ad is looked up only once."""
@@ -108,21 +99,19 @@ class Crawl:
             )
         )
 
-    def _stored(self, pages: DataFrame | None) -> DataFrame:
-        return self.sites.pages if pages is None else self.sites.pages.join(pages, "url_key", "left_semi")
-
 
 def _laps(links: DataFrame, endless: DataFrame) -> DataFrame:
     """For each page on a cycle, one final link that stands for the lap from it to the page before it.
 
-    The pages on cycles are exactly those that endless chains point at, and ``least`` names their cycle.
+    An endless chain points at a page on its cycle. That page's ``least`` is the cycle's least page, from
+    which the cycle is walked once to list and count its pages.
     """
-    on_cycles = measured(
-        endless.join(endless.select(F.col("next").alias("node")).distinct(), "node", "left_semi")
-    )
-    lengths = on_cycles.groupBy("least").agg(F.count("*").alias("length"))
-    cycle_links = links.select("node", "next").join(on_cycles.select("node", "least"), "node")
-    return lookup_join(cycle_links, lengths, "least").select(
+    landings = endless.select(F.col("next").alias("node")).distinct()
+    cycles = endless.join(landings, "node", "left_semi").select("least").distinct()
+    starts = cycles.selectExpr("least AS cycle", "least AS node", "0 AS depth")
+    members = chain_depths(starts, links, host_of("node"), ["cycle"])
+    lengths = members.groupBy("cycle").agg(F.count("*").alias("length"))
+    return lookup_join(members.join(links, "node"), lengths, "cycle").select(
         F.col("next").alias("node"),
         F.lit(None).cast("string").alias("next"),
         (F.col("length") - 1).alias("steps"),

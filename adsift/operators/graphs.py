@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsift.operators.blocks import map_blocks
-from adsift.operators.chains import chain_depths, chain_ends
+from adsift.operators.chains import chain_depths, tree_roots
 from adsift.operators.joins import lookup_join
 from adsift.operators.sizing import fits_broadcast, shuffle_partitions
 from adsift.sources.storage import materialize
@@ -70,10 +70,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(map_blocks(edges, "target", _stars_in_block))
         if edges.isEmpty():
             return labels
-        attached = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("next"))
-        roots = chain_ends(
-            attached.selectExpr("*", "1L AS steps", "next AS component")
-        ).select("node", "component")
+        parents = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("next"))
+        roots = tree_roots(parents).toDF("node", "component")
         labels = materialize(_relabeled(labels, "component", roots).unionByName(roots))
         edges = _relabeled(_relabeled(edges, "source", roots), "target", roots)
 

@@ -35,9 +35,9 @@ def cross_fit(rows: DataFrame, classifier: Estimator, fold_by: Column) -> tuple[
     labelled_folds = training.agg(F.collect_set("_fold")).first()[0]
 
     def fit_without(fold: int) -> Model | None:
-        return (
-            classifier.fit(training.where(F.col("_fold") != fold)) if set(labelled_folds) - {fold} else None
-        )
+        if not set(labelled_folds) - {fold}:
+            return None
+        return classifier.fit(training.where(F.col("_fold") != fold))
 
     *fold_models, full_model = _in_parallel(rows.sparkSession, fit_without, range(FOLDS + 1))
     scored = [with_score(rows.where(F.col("_fold") == fold), model) for fold, model in enumerate(fold_models)]
@@ -118,9 +118,8 @@ def k_means_segments(points: DataFrame, segments: int) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector("point"))
 
     def fit(seed: int) -> tuple[int, float, int, Model]:
-        model = KMeans(
-            k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=200, tol=1e-9
-        ).fit(vectors)
+        k_means = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-9, weightCol="weight")
+        model = k_means.setPredictionCol("segment").fit(vectors)
         return model.summary.clusterSizes.count(0), model.summary.trainingCost, seed, model
 
     *_, best = min(_in_parallel(points.sparkSession, fit, range(_K_MEANS_STARTS)))

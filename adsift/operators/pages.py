@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adsift.functions.expressions import ColumnOrName, required
 from adsift.functions.selectors import Selector, select_values
 from adsift.functions.urls import page_base, resolve_href, url_key, without_fragment
+from adsift.operators.sizing import spread
 from adsift.operators.versions import newest
 from adsift.profiles import BASE_HREF
 
@@ -69,11 +70,16 @@ def extract_records(pages: DataFrame, fields: Mapping[str, Selector], *keep: str
     return extract(pages, first=fields).select(*keep, without_fragment("url").alias("link"), *fields)
 
 
-def without_error_bodies(fetches: DataFrame) -> DataFrame:
-    """Blank the ``html`` of unsuccessful fetches, which still hide older ones but are never read."""
-    return fetches.withColumn("html", F.when(is_success(), F.col("html")))
+def ready_to_read(fetches: DataFrame) -> DataFrame:
+    """All fetches, spread over the cores. Unsuccessful ones lose their ``html``, but still hide older ones."""
+    return spread(fetches.withColumn("html", F.when(is_success(), F.col("html"))), "fetch_id")
 
 
 def linked_key(href: ColumnOrName, page_url: str = "url") -> Column:
     """The URL key that an href leads to, from a row with the page's URL and ``base_href``."""
-    return url_key(resolve_href(page_base(page_url, "base_href"), href))
+    return F.when(F.isnotnull(href), url_key(resolve_href(page_base(page_url, "base_href"), href)))
+
+
+def linked_keys(hrefs: ColumnOrName) -> Column:
+    """``linked_key`` for each of a page's hrefs."""
+    return F.transform(hrefs, lambda href: linked_key(href))

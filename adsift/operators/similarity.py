@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adsift.operators.chains import chain_ends
+from adsift.operators.chains import tree_roots
 from adsift.operators.joins import lookup_join
 
 # Two sets with a similarity of 0.8 share a bucket in all but one of 100,000 cases.
@@ -18,16 +18,13 @@ def one_edit_pairs(rows: DataFrame, text: str, scope: str) -> DataFrame:
     pairs up is thus a result, and a key has at most as many texts as there are characters to fill its gap.
     ``rows`` must be distinct.
     """
-    place = F.col("place")
-    cuts = rows.select(scope, text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("place")).withColumn(
-        "rest", F.overlay(text, F.lit(""), place, 1)
-    )
-    replaced = cuts.join(cuts.withColumnRenamed(text, "other"), [scope, "place", "rest"]).where(
-        F.col(text) < F.col("other")
-    )
-    inserted = cuts.withColumnRenamed("rest", "other").join(
-        rows.select(scope, text).toDF(scope, "other"), [scope, "other"], "left_semi"
-    )
+    texts = rows.select(scope, text)
+    places = texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text))))
+    cuts = places.withColumn("rest", F.overlay(text, F.lit(""), "place", 1))
+    same_cut = cuts.join(cuts.withColumnRenamed(text, "other"), [scope, "place", "rest"])
+    replaced = same_cut.where(F.col(text) < F.col("other"))
+    shortened = cuts.withColumnRenamed("rest", "other")
+    inserted = shortened.join(texts.toDF(scope, "other"), [scope, "other"], "left_semi")
     pair = [scope, F.least(text, "other").alias("lesser"), F.greatest(text, "other").alias("greater")]
     return replaced.select(pair).unionByName(inserted.select(pair).distinct())
 
@@ -50,9 +47,8 @@ def cluster_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
     candidates = (
         lookup_join(buckets, heaviest, "bucket").where("node != next").select("node", "next").distinct()
     )
-    compared = lookup_join(
-        candidates, sets.select("node", "items").toDF("next", "others"), "next"
-    ).join(sets, "node")
+    others = sets.select("node", "items").toDF("next", "others")
+    compared = lookup_join(candidates, others, "next").join(sets, "node")
     similarity = F.try_divide(
         F.size(F.array_intersect("items", "others")), F.size(F.array_union("items", "others"))
     )
@@ -61,5 +57,5 @@ def cluster_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
         .groupBy("node")
         .agg(F.max_by("next", F.struct(similarity, "next")).alias("next"))
     )
-    roots = chain_ends(attached.selectExpr("*", "1L AS steps", "next AS cluster"))
-    return sets.join(roots, "node", "left").select("node", F.coalesce("cluster", "node").alias("cluster"))
+    rooted = sets.join(tree_roots(attached), "node", "left")
+    return rooted.select("node", F.coalesce("root", "node").alias("cluster"))

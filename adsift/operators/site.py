@@ -1,41 +1,35 @@
 """The stored pages as a stand-in for the live sites: requesting a URL becomes a join."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adsift.functions.expressions import ColumnOrName
 from adsift.functions.robots import DEFAULT_AGENT
-from adsift.functions.selectors import Selector
 from adsift.operators.joins import lookup_join, measured
-from adsift.operators.pages import current_pages, extract, is_redirect, is_success, without_error_bodies
+from adsift.operators.pages import current_pages, is_redirect, is_success
 from adsift.operators.policy import AllowedDomains, mark_refusal, rules_by_origin, rules_of_fetch
 from adsift.operators.redirects import redirect_destinations
-from adsift.operators.sizing import spread
 from adsift.sources.storage import materialize
 
 
 class StoredSites:
     """The current page of every URL in a fetch log, under a crawl's domain and robots rules.
 
-    The log is scanned once, when the object is made. ``pages`` keeps no bodies, only what the selectors
-    ``first`` and ``every`` find in them, so all later steps work on a small fraction of the data.
+    The log is scanned once, when the object is made. ``pages`` keeps no bodies, only the ``content`` columns
+    that the caller has derived from them, so all later steps work on a small fraction of the data.
     """
 
     def __init__(
         self,
         fetches: DataFrame,
         domains: DataFrame,
-        first: Mapping[str, Selector] | None = None,
-        every: Mapping[str, Selector] | None = None,
+        content: Sequence[ColumnOrName] = (),
         agent: str = DEFAULT_AGENT,
     ):
-        read = fetches
-        if first or every:
-            read = extract(without_error_bodies(spread(fetches, "fetch_id")), first, every, with_base=True)
-        found = [name for name in read.columns if name not in fetches.columns]
-        self.pages = materialize(current_pages(read, "url", "location", rules_of_fetch(agent), *found))
+        self.pages = materialize(current_pages(fetches, "url", "location", rules_of_fetch(agent), *content))
         self._domains = AllowedDomains(domains)
         self._rules = measured(rules_by_origin(self.pages))
 

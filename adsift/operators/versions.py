@@ -1,7 +1,7 @@
 """Rows that are versions of the same thing: the newest one, the one in force, and the whole history.
 
 One page or ad may hold a large share of all rows. So nothing here sorts all versions of a key in one task:
-windows run within a key's hour, and only one summary per hour meets the key's other hours.
+windows run within a key's minute, and only one summary per minute meets the key's other minutes.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adsift.functions.times import HOUR, slot_start
+from adsift.functions.times import MINUTE, slot_start
 from adsift.sources.storage import materialize
 
 
@@ -42,21 +42,21 @@ def as_of_join(
     timeline = (
         events.withColumn("_is_event", F.lit(True))
         .unionByName(versions.select(key, time, F.struct(time, *details).alias("match")), True)
-        .withColumn("_hour", slot_start(time, HOUR))
+        .withColumn("_minute", slot_start(time, MINUTE))
     )
-    other_hours = Window.partitionBy(key).orderBy(in_direction("_hour"))
+    other_minutes = Window.partitionBy(key).orderBy(in_direction("_minute"))
     carried_over = (
-        timeline.groupBy(key, "_hour")
+        timeline.groupBy(key, "_minute")
         .agg(best("match").alias("match"))
-        .withColumn("match", best("match").over(other_hours.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("match", best("match").over(other_minutes.rowsBetween(Window.unboundedPreceding, -1)))
     )
     # What is carried over has no time and goes first; a version goes before an event of the same instant.
-    within_hour = Window.partitionBy(key, "_hour").orderBy(
+    within_minute = Window.partitionBy(key, "_minute").orderBy(
         F.isnotnull(time), in_direction(time), F.isnotnull("_is_event")
     )
     return (
         timeline.unionByName(carried_over, allowMissingColumns=True)
-        .withColumn("match", best("match").over(within_hour.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("match", best("match").over(within_minute.rowsBetween(Window.unboundedPreceding, 0)))
         .where("_is_event")
         .select(*events.columns, "match")
     )
@@ -68,15 +68,17 @@ def count_changes(rows: DataFrame, key: str, order: Sequence[str], counters: Map
     ``order`` begins with a timestamp. ``counters`` maps each count's name to the column that it watches.
     """
     time = order[0]
-    within_hour = Window.partitionBy(key, "_hour").orderBy(*order)
-    compared = rows.withColumns(
-        {"_hour": slot_start(time, HOUR), "_state": F.struct(*counters.values())}
-    ).withColumn("_before", F.lag("_state").over(within_hour))
+    within_minute = Window.partitionBy(key, "_minute").orderBy(*order)
+    compared = (
+        rows.withColumn("_minute", slot_start(time, MINUTE))
+        .withColumn("_state", F.struct(*counters.values()))
+        .withColumn("_before", F.lag("_state").over(within_minute))
+    )
 
     def changes(watched: str) -> Column:
         return F.count_if(F.isnotnull("_before") & ~F.equal_null(f"_before.{watched}", f"_state.{watched}"))
 
-    hours = compared.groupBy(key, "_hour").agg(
+    minutes = compared.groupBy(key, "_minute").agg(
         F.count("*").alias("versions"),
         F.min(time).alias("first_at"),
         F.max(time).alias("last_at"),
@@ -85,7 +87,7 @@ def count_changes(rows: DataFrame, key: str, order: Sequence[str], counters: Map
         *[changes(watched).alias(name) for name, watched in counters.items()],
     )
     return (
-        hours.withColumn("_before", F.lag("_last_state").over(Window.partitionBy(key).orderBy("_hour")))
+        minutes.withColumn("_before", F.lag("_last_state").over(Window.partitionBy(key).orderBy("_minute")))
         .groupBy(key)
         .agg(
             F.sum("versions").alias("versions"),
@@ -101,23 +103,23 @@ def version_history(rows: DataFrame, key: str, time: str, values: Sequence[str])
 
     ``rows`` has at most one row per ``key`` and ``time``. The last period of a key has no end.
     """
-    within_hour = Window.partitionBy(key, "_hour").orderBy("valid_from")
-    # An hour's first row stays a candidate until it has been compared with the hour before.
+    within_minute = Window.partitionBy(key, "_minute").orderBy("valid_from")
+    # A minute's first row stays a candidate until it has been compared with the minute before.
     candidates = materialize(
         rows.select(
             key,
-            slot_start(time, HOUR).alias("_hour"),
+            slot_start(time, MINUTE).alias("_minute"),
             F.col(time).alias("valid_from"),
             F.struct(*values).alias("_state"),
         )
-        .withColumn("_repeats", F.equal_null("_state", F.lag("_state").over(within_hour)))
+        .withColumn("_repeats", F.equal_null("_state", F.lag("_state").over(within_minute)))
         .where("NOT _repeats")
         .drop("_repeats")
-        .withColumn("_place", F.row_number().over(within_hour))
-        .withColumn("_next_in_hour", F.lead("valid_from").over(within_hour))
+        .withColumn("_place", F.row_number().over(within_minute))
+        .withColumn("_next_in_minute", F.lead("valid_from").over(within_minute))
     )
     return (
-        candidates.join(_link_hours(candidates, key), [key, "_hour"])
+        candidates.join(_link_minutes(candidates, key), [key, "_minute"])
         .where(F.col("_place") > F.col("_continued"))
         .select(
             key,
@@ -126,31 +128,30 @@ def version_history(rows: DataFrame, key: str, time: str, values: Sequence[str])
             .alias("version_no"),
             "_state.*",
             "valid_from",
-            F.coalesce("_next_in_hour", "_next_after_hour").alias("valid_to"),
+            F.coalesce("_next_in_minute", "_next_after_minute").alias("valid_to"),
         )
     )
 
 
-def _link_hours(candidates: DataFrame, key: str) -> DataFrame:
-    """Per key and hour: whether it opens with the version before, and what precedes and follows it."""
-    hours = candidates.groupBy(key, "_hour").agg(
+def _link_minutes(candidates: DataFrame, key: str) -> DataFrame:
+    """Per key and minute: whether it opens with the version before, and what precedes and follows it."""
+    minutes = candidates.groupBy(key, "_minute").agg(
         F.count("*").alias("_candidates"),
-        F.min_by(F.struct("_state", "valid_from", "_next_in_hour"), "_place").alias("_first"),
+        F.min_by(F.struct("_state", "valid_from", "_next_in_minute"), "_place").alias("_first"),
         F.max_by("_state", "_place").alias("_last_state"),
     )
-    forwards = Window.partitionBy(key).orderBy("_hour")
+    forwards = Window.partitionBy(key).orderBy("_minute")
     earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(key).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(key).orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
     continued = F.equal_null("_first._state", F.lag("_last_state").over(forwards)).cast("int")
-    first_change = F.when(F.col("_continued") == 1, F.col("_first._next_in_hour")).otherwise(
+    first_change = F.when(F.col("_continued") == 1, F.col("_first._next_in_minute")).otherwise(
         F.col("_first.valid_from")
     )
-    return hours.withColumn("_continued", continued).select(
+    new_versions = F.col("_candidates") - F.col("_continued")
+    return minutes.withColumn("_continued", continued).select(
         key,
-        "_hour",
+        "_minute",
         "_continued",
-        F.zeroifnull(
-            F.sum(F.col("_candidates") - F.col("_continued")).over(earlier)
-        ).alias("_versions_before"),
-        F.min(first_change).over(later).alias("_next_after_hour"),
+        F.zeroifnull(F.sum(new_versions).over(earlier)).alias("_versions_before"),
+        F.min(first_change).over(later).alias("_next_after_minute"),
     )

@@ -130,11 +130,12 @@ def similar_advertiser_names(spark: SparkSession, data_dir: str, min_length: int
     """
     all_names = ""
     records = read_table(spark, data_dir, "ad_records").where(F.isnotnull("name"))
-    scoped = records.select(
-        "name", F.explode(F.array_append(phone_keys("number"), all_names)).alias("scope")
-    ).distinct()
-    names = scoped.withColumn("name", compose_unicode(trim_white_space("name"))).where(
-        F.length("name") >= min_length
+    scopes = F.explode(F.array_append(phone_keys("number"), all_names))
+    names = (
+        records.select("name", scopes.alias("scope"))
+        .distinct()
+        .withColumn("name", compose_unicode(trim_white_space("name")))
+        .where(F.length("name") >= min_length)
     )
     return (
         one_edit_pairs(materialize(names.distinct()), "name", "scope")

@@ -8,8 +8,7 @@ from adsift.functions.urls import parameter_name, query_pairs, url_key, without_
 from adsift.operators.graphs import page_rank
 from adsift.operators.joins import lookup_join
 from adsift.operators.numbering import missing_ranges
-from adsift.operators.pages import current_pages, extract, is_success, linked_key, without_error_bodies
-from adsift.operators.sizing import spread
+from adsift.operators.pages import current_pages, extract, is_success, linked_key, linked_keys, ready_to_read
 from adsift.plans.crawls import open_crawl, start_urls_of
 from adsift.profiles import AD_BOARD, ALL_LINKS, SiteProfile
 from adsift.sources.storage import materialize
@@ -100,15 +99,13 @@ def page_link_rank(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score the successfully stored pages by PageRank over all their links, to decide what to recrawl first."""
-    fetches = without_error_bodies(spread(read_table(spark, data_dir, "page_fetches"), "fetch_id"))
-    pages = current_pages(
-        extract(fetches, every={"hrefs": ALL_LINKS}, with_base=True), "url", "base_href", "hrefs"
-    )
+    fetches = ready_to_read(read_table(spark, data_dir, "page_fetches"))
+    read = extract(fetches, every={"hrefs": ALL_LINKS}, with_base=True)
+    pages = current_pages(read, F.array_distinct(F.array_compact(linked_keys("hrefs"))).alias("targets"))
     # Numbers are far cheaper to shuffle twenty times than URLs. Writing them out makes them stable.
     pages = materialize(pages.where(is_success()).withColumn("id", F.monotonically_increasing_id()))
     nodes = pages.select("url_key", "id")
-    anchors = spread(pages, "id").withColumn("href", F.explode(F.array_distinct("hrefs")))
-    links = anchors.select(F.col("id").alias("source"), required(linked_key("href")).alias("url_key"))
+    links = pages.select(F.col("id").alias("source"), F.explode("targets").alias("url_key"))
     edges = lookup_join(links, nodes.toDF("url_key", "target"), "url_key", "inner").where("source != target")
     edges = materialize(edges.select("source", "target").distinct())
     in_links = edges.groupBy(F.col("target").alias("id")).agg(F.count("*").alias("in_links"))

@@ -64,10 +64,8 @@ class _PageStore:
     """The fetch log that downloads are appended to, with ids that continue from its greatest."""
 
     def __init__(self, spark: SparkSession, output: Folder, transport: Transport, max_concurrent: int):
-        self._transport, self._max_concurrent = transport, max_concurrent
-        self._spark, self._fetches, self._failures = (
-            spark, output / "page_fetches.parquet", output / "failures"
-        )
+        self._spark, self._transport, self._max_concurrent = spark, transport, max_concurrent
+        self._fetches, self._failures = output / "page_fetches.parquet", output / "failures"
         self._fetches.create()
 
     def read(self) -> DataFrame:

@@ -14,7 +14,7 @@ from adsift.operators.pages import (
     extract_records,
     is_success,
     linked_key,
-    without_error_bodies,
+    ready_to_read,
 )
 from adsift.operators.phones import explode_phone_keys
 from adsift.operators.sizing import spread
@@ -90,7 +90,7 @@ def extract_next_page(spark: SparkSession, data_dir: str, profile: SiteProfile =
 
 def filter_has_next(spark: SparkSession, data_dir: str, profile: SiteProfile = AD_BOARD) -> DataFrame:
     """Keep the pages whose pagination goes on: their newest fetch has a non-empty next-page link."""
-    fetches = without_error_bodies(spread(read_table(spark, data_dir, "page_fetches"), "fetch_id"))
+    fetches = ready_to_read(read_table(spark, data_dir, "page_fetches"))
     pages = current_pages(extract(fetches, first={"next_href": profile.next_link}), "next_href")
     return pages.where("next_href != ''").select("url_key", "fetch_id", "next_href")
 
@@ -100,7 +100,7 @@ def extract_all_numbers(spark: SparkSession, data_dir: str, profile: SiteProfile
 
     ``node_no`` is the first telephone text, counted from 0, that shows the phone.
     """
-    fetches = without_error_bodies(spread(read_table(spark, data_dir, "page_fetches"), "fetch_id"))
+    fetches = ready_to_read(read_table(spark, data_dir, "page_fetches"))
     pages = current_pages(extract(fetches, every={"numbers": profile.fields["number"]}), "numbers")
     nodes = pages.where(F.size("numbers") > 1).select(
         "url_key", F.posexplode("numbers").alias("node_no", "number")

@@ -8,9 +8,8 @@ from adsift.functions.text import trim_white_space
 from adsift.functions.urls import host_of
 from adsift.operators.joins import lookup_join
 from adsift.operators.numbering import top_per_group
-from adsift.operators.pages import FETCH_ORDER, current_pages, extract, with_url_key, without_error_bodies
+from adsift.operators.pages import FETCH_ORDER, current_pages, extract, with_url_key, ready_to_read
 from adsift.operators.similarity import cluster_sets
-from adsift.operators.sizing import spread
 from adsift.operators.versions import newest
 from adsift.plans.extraction import successful_fetches
 from adsift.profiles import AD_BOARD, SiteProfile
@@ -34,7 +33,7 @@ def cluster_page_layouts(
     share of its pages that each selector matches.
     """
     selectors = {**profile.fields, "ad_link": profile.ad_links}
-    fetches = without_error_bodies(spread(read_table(spark, data_dir, "page_fetches"), "fetch_id"))
+    fetches = ready_to_read(read_table(spark, data_dir, "page_fetches"))
     matched = [F.isnotnull(name).alias(name) for name in selectors]
     pages = current_pages(extract(fetches, first=selectors), layout_parts("html").alias("items"), *matched)
     pages = materialize(pages.where(F.size("items") > 0).withColumn("node", F.md5(F.to_json("items"))))

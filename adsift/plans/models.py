@@ -148,6 +148,5 @@ def advertiser_segments(spark: SparkSession, data_dir: str, segments: int = 5) -
     points = phones.groupBy("counts", *counted).agg(
         F.count("*").alias("weight"), F.array(*map(F.log1p, counted)).alias("point")
     )
-    return lookup_join(
-        phones, k_means_segments(points, segments).select("counts", "segment"), "counts"
-    ).drop("counts")
+    segmented = k_means_segments(points, segments).select("counts", "segment")
+    return lookup_join(phones, segmented, "counts").drop("counts")

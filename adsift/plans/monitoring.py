@@ -92,18 +92,12 @@ def selector_drift(
 def robots_compliance_audit(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT) -> DataFrame:
     """Find the fetches that the robots file known at their time forbade, and whether today's file still does."""
     fetches = with_url_key(read_table(spark, data_dir, "page_fetches"))
-    fetches = materialize(
-        fetches.select(
-            "url_key", origin_of("url_key").alias("origin"), *FETCH_ORDER, rules_of_fetch(agent)
-        ).distinct()
-    )
+    fetches = materialize(fetches.select("url_key", *FETCH_ORDER, rules_of_fetch(agent)).distinct())
+    fetches = fetches.withColumn("origin", origin_of("url_key"))
     files = measured(fetches.where(is_robots_file("url_key")))
-    in_force = as_of_join(
-        fetches.where(~is_robots_file("url_key")).drop("rules"),
-        files.select("origin", *FETCH_ORDER),
-        "origin",
-        "fetched_at",
-    ).select("fetch_id", "url_key", F.col("match.fetch_id").alias("robots_fetch_id"))
+    pages = fetches.where(~is_robots_file("url_key")).drop("rules")
+    matched = as_of_join(pages, files.select("origin", *FETCH_ORDER), "origin", "fetched_at")
+    in_force = matched.select("fetch_id", "url_key", F.col("match.fetch_id").alias("robots_fetch_id"))
     rules = files.select(F.col("fetch_id").alias("robots_fetch_id"), "rules")
     forbidden = (
         lookup_join(in_force, rules, "robots_fetch_id", "inner")

@@ -24,9 +24,8 @@ def explode_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reset_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the phone rows of all distinct records from 0 without gaps, by record and piece."""
-    pieces = explode_pieces(
-        read_distinct(spark, data_dir, "ad_records", "record_id", "number")
-    ).drop("number")
+    records = read_distinct(spark, data_dir, "ad_records", "record_id", "number")
+    pieces = explode_pieces(records).drop("number")
     return with_row_index(pieces, ["record_id", "piece_no"]).select("row_index", *pieces.columns)
 
 

@@ -89,15 +89,14 @@ def crawl_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({"before": F.lag("now").over(by_run), "next_seen": F.lead("run_date").over(by_run)})
     )
     in_run_before = F.equal_null("before.run_no", F.col("now.run_no") - 1)
+    differs = F.col("before.contact") != F.col("now.contact")
     number, old_number, nothing = F.col("now.contact.number"), F.col("before.contact.number"), F.lit(None)
-    arrival = F.when(~in_run_before & (F.col("now.run_no") > 1), _change("run_date", "added", nothing, number)).when(
-        in_run_before & (F.col("before.contact") != F.col("now.contact")),
-        _change("run_date", "changed", old_number, number),
-    )
-    departure = F.when(
-        ~F.equal_null("next_run", "next_seen"), _change("next_run", "removed", number, nothing)
-    )
-    return states.select(F.inline(F.array_compact(F.array(arrival, departure))))
+    changes = [
+        F.when(~in_run_before & (F.col("now.run_no") > 1), _change("run_date", "added", nothing, number)),
+        F.when(in_run_before & differs, _change("run_date", "changed", old_number, number)),
+        F.when(~F.equal_null("next_run", "next_seen"), _change("next_run", "removed", number, nothing)),
+    ]
+    return states.select(F.inline(F.array_compact(F.array(*changes))))
 
 
 def _change(run_date: str, kind: str, old_number: Column, new_number: Column) -> Column:
@@ -156,12 +155,12 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_date",
         "category_key",
         (F.size("phones") > 0).alias("has_phone"),
-        F.posexplode(F.array_prepend("phones", F.col("link"))),
-    ).withColumn("is_ad", F.col("pos") == 0)
+        F.posexplode(F.array_prepend("phones", F.col("link"))).alias("place", "thing"),
+    ).withColumn("is_ad", F.col("place") == 0)
     levels = [["run_date", "category_key"], ["run_date"], ["category_key"], []]
     return (
         things.groupingSets(
-            [[*level, "is_ad", "col"] for level in levels], "run_date", "category_key", "is_ad", "col"
+            [[*level, "is_ad", "thing"] for level in levels], "run_date", "category_key", "is_ad", "thing"
         )
         .agg(F.count("*").alias("records"), F.bool_or("has_phone").alias("has_phone"))
         .groupBy("run_date", "category_key")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.phones import phone_keys
+from adsift.functions.times import between_micros
 from adsift.functions.urls import url_key
 from adsift.operators.joins import lookup_join
 from adsift.operators.pages import FETCH_ORDER, is_success, with_url_key
@@ -39,9 +40,7 @@ def arrival_batches(rows: DataFrame, arrived_at: str, batches: int) -> Iterator[
         return
     length = (last - first) // batches + 1
     for start in range(first, last + 1, length):
-        yield rows.where(
-            F.col(arrived_at).between(*(F.timestamp_micros(F.lit(t)) for t in (start, start + length - 1)))
-        )
+        yield rows.where(between_micros(arrived_at, start, start + length - 1))
 
 
 def page_store_merge(
@@ -77,12 +76,11 @@ def page_store(spark: SparkSession, output_dir: str) -> StoredTable:
 
 def _as_pages(fetches: DataFrame) -> DataFrame:
     is_good = is_success() & F.isnotnull("html")
+    size = F.octet_length("html").cast("bigint").alias("html_bytes")
     return with_url_key(fetches).select(
         "url_key",
         F.struct(*FETCH_ORDER, "status").alias("latest"),
-        F.when(
-            is_good, F.struct(*FETCH_ORDER, F.octet_length("html").cast("bigint").alias("html_bytes"))
-        ).alias("good"),
+        F.when(is_good, F.struct(*FETCH_ORDER, size)).alias("good"),
         F.when(is_good, F.col("html")).alias("good_html"),
         F.col("fetched_at").alias("first_fetched_at"),
     )

@@ -43,26 +43,31 @@ class Folder:
 
     @property
     def uri(self) -> str:
+        """The path with percent-escapes, as libraries other than Hadoop take it."""
         return self._path.toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
     def glob(self, pattern: str) -> list[str]:
+        """The sorted paths below the folder that match a pattern with wildcards."""
         return sorted(
             found.getPath().toString() for found in self._file_system.globStatus((self / pattern)._path)
         )
 
     def size(self) -> int:
+        """The bytes of all files below the folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 
     def touch(self, name: str) -> None:
+        """Create an empty file in the folder."""
         self._file_system.create((self / name)._path).close()
 
     def move_to(self, target: "Folder") -> None:
+        """Rename the folder; ``target`` must not exist."""
         target.parent.create()
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from adsift.operators import blocks
 from adsift.session import build_session
 from tests import odd_rows
 from tests.support import Tables
@@ -63,3 +64,12 @@ def like_a_cluster(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def tiny_blocks(spark, monkeypatch):
+    """Tables stay broadcastable, but no block holds a whole chain."""
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -129,7 +129,7 @@ def page_fetches(rng):
     ]
     pages += [(f"{SITE}/flaky{n % 4}", "busy", rng.choice([200, 404, 429, 503, 503])) for n in range(24)]
     rows = [
-        fetch(n, *page, at=minutes(rng.randrange(6) * 15 + rng.choice([0] * 8 + [106, 3000])),
+        fetch(n, *page, at=minutes(rng.randrange(6) * 15 + rng.choice([0] * 6 + [0.25, 0.5, 106, 3000])),
               delay=rng.choice([0, 1, 1, 1, 1, 1, 60, 61]),
               host=rng.choice(["ads.example"] * 6 + ["ADS.example", ""]),
               elapsed=rng.choice([None, *range(9)]))
@@ -166,7 +166,7 @@ def ad_records(rng):
             rng.choice(NUMBERS + chain),
         ]
         values = values if rng.random() < 0.6 else ["Marta Lind", "(Shop)", SWITCHBOARD]
-        at = minutes(rng.randrange(40) * 10)
+        at = minutes(rng.randrange(40) / 6)
         rows.append(
             (record_id, rng.choice(runs), rng.choice(links), *values, at, minutes(rng.randrange(900)))
         )

@@ -43,7 +43,7 @@ def test_orphan_ad_pages(spark, tables):
     assert_same_rows(coverage.orphan_ad_pages(spark, str(tables)), expected, "url_key string, reason string")
 
 
-def test_pagination_ends(spark, tables):
+def walks(tables):
     def walk(start):
         visited, last = {start}, start
         while next_keys := tables.crawler.next_keys(last):
@@ -53,8 +53,16 @@ def test_pagination_ends(spark, tables):
             visited.add(last := key)
         return start, len(visited), last, "no_next"
 
+    return map(walk, starts(tables))
+
+
+def test_pagination_ends(spark, tables):
     schema = "start_key string, listing_pages bigint, last_key string, end_reason string"
-    assert_same_rows(coverage.pagination_ends(spark, str(tables)), map(walk, starts(tables)), schema)
+    assert_same_rows(coverage.pagination_ends(spark, str(tables)), walks(tables), schema)
+
+
+def test_pagination_ends_when_cycles_cross_blocks(spark, odd_tables, tiny_blocks):
+    assert_same_rows(coverage.pagination_ends(spark, str(odd_tables)), walks(odd_tables))
 
 
 def test_most_linked_ads(spark, tables):

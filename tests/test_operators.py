@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from adsift.operators import blocks
 from adsift.operators.chains import chain_depths, chain_ends
 from adsift.operators.graphs import connected_components, page_rank, shortest_depths
 from adsift.operators.joins import lookup_join
@@ -25,15 +24,6 @@ def table(spark):
     return lambda rows, schema: materialize(spark.createDataFrame(list(rows), schema))
 
 
-@pytest.fixture
-def tiny_blocks(spark, monkeypatch):
-    """Tables stay broadcastable, but no block holds a chain."""
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 3)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
 @pytest.fixture(params=["like_a_cluster", "tiny_blocks"])
 def scattered(request):
     request.getfixturevalue(request.param)
@@ -129,8 +119,8 @@ def test_page_rank_with_links_too_large_to_broadcast(table, like_a_cluster):
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join(table, like_a_cluster, forward):
     rng = random.Random(2)
-    events = [(rng.choice("aab!"), minutes(rng.randrange(40) * 15), n) for n in range(200)]
-    versions = [(rng.choice("aaab?"), minutes(rng.randrange(4, 36) * 15), n) for n in range(25)]
+    events = [(rng.choice("aab!"), minutes(rng.randrange(40) / 4), n) for n in range(200)]
+    versions = [(rng.choice("aaab?"), minutes(rng.randrange(4, 36) / 4), n) for n in range(25)]
 
     def match(key, at):
         usable = [
