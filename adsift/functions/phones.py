@@ -29,3 +29,9 @@ def phone_keys(number: ColumnOrName) -> Column:
     digit_runs = F.regexp_replace(F.coalesce(number, F.lit("")), "[^0-9,]+", "")
     whole_run = rf"\b[0-9]{{{MIN_DIGITS},{MAX_DIGITS}}}\b"
     return F.array_distinct(F.regexp_extract_all(digit_runs, F.lit(whole_run), 0))
+
+
+def with_plain_separators(number: ColumnOrName) -> Column:
+    """Telephone text with ASCII digits for full-width ones, and a comma for whatever is no part of a number."""
+    plain_digits = F.translate(number, "０１２３４５６７８９", "0123456789")
+    return F.regexp_replace(plain_digits, r"[^0-9().\p{Pd}\p{Zs}]+", ",")

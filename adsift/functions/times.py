@@ -22,7 +22,12 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def between_micros(time: str, first: int, last: int) -> Column:
+def days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The days of 86,400 seconds from one timestamp to another, with their fraction."""
+    return micros_between(earlier, later) / micros(DAY)
+
+
+def is_within(time: str, first: int, last: int) -> Column:
     """Whether a timestamp lies between two instants since the epoch, as a filter that reaches the scan."""
     return F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
 

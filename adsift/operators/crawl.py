@@ -36,10 +36,14 @@ class Crawl:
         starts = with_url_key(start_urls).select(*groups, "url_key").distinct()
         return reached_pages(self.sites.lookup(starts, is_start=F.lit(True)), *groups)
 
+    def pagers(self, pages: DataFrame | None = None) -> DataFrame:
+        """``page_key`` and target ``url_key`` of the non-empty next-page links on some or all pages."""
+        pagers = self._stored(pages).where("next_href != ''")
+        return pagers.select("url_key", "next_key").toDF("page_key", "url_key")
+
     def next_links(self) -> DataFrame:
-        """The lookup of every non-empty next-page link, with the page that it stands on as ``page_key``."""
-        pagers = self.sites.pages.where("next_href != ''")
-        return self.sites.lookup(pagers.select("url_key", "next_key").toDF("page_key", "url_key"))
+        """The lookup of all ``pagers``."""
+        return self.sites.lookup(self.pagers())
 
     def listings(
         self, start_pages: DataFrame, groups: Sequence[str] = (), next_links: DataFrame | None = None
@@ -52,8 +56,7 @@ class Crawl:
 
     def ad_links(self, pages: DataFrame | None = None) -> DataFrame:
         """``page_key``, ``link_no``, ``href`` and target ``url_key`` of the ad anchors on some or all pages."""
-        stored = self.sites.pages if pages is None else self.sites.pages.join(pages, "url_key", "left_semi")
-        anchors = stored.select("url_key", F.posexplode(F.arrays_zip("ad_hrefs", "ad_keys")))
+        anchors = self._stored(pages).select("url_key", F.posexplode(F.arrays_zip("ad_hrefs", "ad_keys")))
         return anchors.select("url_key", "pos", "col.*").toDF("page_key", "link_no", "href", "url_key")
 
     def ad_pages(self, listings: DataFrame) -> DataFrame:
@@ -99,6 +102,9 @@ class Crawl:
             )
         )
 
+    def _stored(self, pages: DataFrame | None) -> DataFrame:
+        return self.sites.pages if pages is None else self.sites.pages.join(pages, "url_key", "left_semi")
+
 
 def _laps(links: DataFrame, endless: DataFrame) -> DataFrame:
     """For each page on a cycle, one final link that stands for the lap from it to the page before it.

@@ -1,0 +1,30 @@
+"""How many intervals overlap at most, by a sweep that is split into minutes."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from adsift.functions.times import MINUTE, slot_start
+
+
+def peak_overlap(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Per key: the ``peak`` number of intervals open at once, and ``peak_at``, when it was first reached.
+
+    An interval is open from its start until just before its end. A minute's own peak is found without knowing
+    what was open when it began; that is added afterwards from one row per minute.
+    """
+    changes = (
+        intervals.select(key, F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "change"))
+        .groupBy(key, "at")
+        .agg(F.sum("change").alias("change"), slot_start("at", MINUTE).alias("minute"))
+    )
+    first_peak = [F.max("peak").alias("peak"), F.min_by("at", F.struct(-F.col("peak"), "at")).alias("at")]
+    earlier = Window.partitionBy(key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        changes.withColumn("peak", F.sum("change").over(Window.partitionBy(key, "minute").orderBy("at")))
+        .groupBy(key, "minute")
+        .agg(*first_peak, F.sum("change").alias("change"))
+        .withColumn("peak", F.col("peak") + F.zeroifnull(F.sum("change").over(earlier)))
+        .groupBy(key)
+        .agg(*first_peak)
+        .withColumnRenamed("at", "peak_at")
+    )

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import required
-from adsift.functions.urls import parameter_name, query_pairs, url_key, without_parameter
+from adsift.functions.urls import host_of, parameter_name, query_pairs, url_key, without_parameter
 from adsift.operators.graphs import page_rank
 from adsift.operators.joins import lookup_join
 from adsift.operators.numbering import missing_ranges
 from adsift.operators.pages import current_pages, extract, is_success, linked_key, linked_keys, ready_to_read
 from adsift.plans.crawls import open_crawl, start_urls_of
+from adsift.plans.frontier import resolve_redirects
 from adsift.profiles import AD_BOARD, ALL_LINKS, SiteProfile
 from adsift.sources.storage import materialize
 from adsift.sources.tables import read_distinct, read_table
@@ -21,6 +22,8 @@ __all__ = [
     "search_page_gaps",
     "most_linked_ads",
     "page_link_rank",
+    "crawl_stats",
+    "redirect_sinks",
 ]
 
 
@@ -111,3 +114,44 @@ def page_link_rank(
     in_links = edges.groupBy(F.col("target").alias("id")).agg(F.count("*").alias("in_links"))
     scored = page_rank(nodes, edges, iterations, damping).join(in_links, "id", "left")
     return scored.select("url_key", F.zeroifnull("in_links").alias("in_links"), "score")
+
+
+def crawl_stats(
+    spark: SparkSession, data_dir: str, spider: str = "main", profile: SiteProfile = AD_BOARD
+) -> DataFrame:
+    """Sum up the full crawl: what became of its ``start``, ``next`` and ``ad`` requests.
+
+    Per kind and outcome, ``requests`` counts every link, ``urls`` the distinct URL keys among them, and
+    ``pages`` the distinct stored pages that they end on.
+    """
+    crawl = open_crawl(spark, data_dir, profile.without_fields())
+    start_urls = start_urls_of(spark, data_dir, spider)
+    listings = crawl.listings(crawl.start_pages(start_urls))
+    requests = (
+        start_urls.select(F.lit("start").alias("kind"), url_key("url").alias("url_key"))
+        .union(crawl.pagers(listings).select(F.lit("next"), "url_key"))
+        .union(crawl.ad_links(listings).select(F.lit("ad"), "url_key"))
+    )
+    return (
+        crawl.sites.lookup(requests.groupBy("kind", "url_key").count(), is_start=F.col("kind") == "start")
+        .groupBy("kind", "outcome")
+        .agg(
+            F.sum("count").alias("requests"),
+            F.count("url_key").alias("urls"),
+            F.count_distinct("fetch_id").alias("pages"),
+        )
+    )
+
+
+def redirect_sinks(spark: SparkSession, data_dir: str, min_redirects: int = 3) -> DataFrame:
+    """Find the pages that many URLs redirect to, such as a notice for removed ads.
+
+    A crawl takes such a page for an ad, and the ads behind it vanish without any error.
+    """
+    return (
+        resolve_redirects(spark, data_dir)
+        .where("outcome = 'landed'")
+        .groupBy("final_key", "final_status")
+        .agg(F.count("*").alias("redirects"), F.count_distinct(host_of("url_key")).alias("hosts"))
+        .where(F.col("redirects") >= min_redirects)
+    )

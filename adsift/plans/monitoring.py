@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import DEFAULT_AGENT, forbidding_pattern, is_robots_file
-from adsift.functions.times import DAY, micros, micros_between, utc_date
+from adsift.functions.times import days_between, utc_date
 from adsift.functions.urls import origin_of, parameter_name, query_pairs, without_parameter
+from adsift.operators.download import MAX_CONCURRENT_REQUESTS, MAX_REQUESTS_PER_HOST
+from adsift.operators.intervals import peak_overlap
 from adsift.operators.joins import lookup_join, measured
 from adsift.operators.pages import FETCH_ORDER, current_pages, extract, is_success, with_url_key
 from adsift.operators.policy import mark_permitted, rules_by_origin, rules_of_fetch
@@ -13,7 +15,7 @@ from adsift.operators.versions import as_of_join, count_changes, newest
 from adsift.plans.extraction import successful_fetches
 from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.storage import materialize
-from adsift.sources.tables import read_table
+from adsift.sources.tables import read_distinct, read_table
 
 __all__ = [
     "fetch_status_rollup",
@@ -21,6 +23,8 @@ __all__ = [
     "robots_compliance_audit",
     "page_change_rates",
     "ignorable_url_parameters",
+    "recrawl_priorities",
+    "peak_concurrency",
 ]
 
 
@@ -115,7 +119,7 @@ def page_change_rates(spark: SparkSession, data_dir: str, profile: SiteProfile =
         "url_key", *FETCH_ORDER, _body_digest(), F.struct(*profile.fields).alias("contact")
     )
     counters = {"body_changes": "body", "contact_changes": "contact"}
-    days = micros_between("first_at", "last_at") / micros(DAY)
+    days = days_between("first_at", "last_at")
     return (
         count_changes(states.distinct(), "url_key", FETCH_ORDER, counters)
         .where("versions > 1")
@@ -151,6 +155,54 @@ def ignorable_url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recrawl_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate for each page fetched at several times how likely it has changed by the end of the log.
+
+    Changes are taken to come at random. Several can fall between two fetches and be seen as one, so the rate
+    is corrected as by Cho and Garcia-Molina (2003). Pages with the highest ``stale_probability`` go first.
+    """
+    fetches = read_table(spark, data_dir, "page_fetches")
+    bodies = with_url_key(fetches.where(is_success() & F.isnotnull("html"))).select(
+        "url_key", *FETCH_ORDER, _body_digest()
+    )
+    intervals = F.col("versions") - 1
+    changes = intervals * F.log((intervals + 0.5) / (intervals - F.col("changes") + 0.5))
+    return (
+        count_changes(bodies.distinct(), "url_key", FETCH_ORDER, {"changes": "body"})
+        .where("last_at > first_at")
+        .select(
+            "url_key",
+            days_between("last_at", fetches.select(F.max("fetched_at")).scalar()).alias("age_days"),
+            (changes / days_between("first_at", "last_at")).alias("changes_per_day"),
+        )
+        .withColumn("stale_probability", -F.expm1(-F.col("changes_per_day") * F.col("age_days")))
+    )
+
+
+def peak_concurrency(
+    spark: SparkSession,
+    data_dir: str,
+    max_concurrent: int = MAX_CONCURRENT_REQUESTS,
+    max_per_host: int = MAX_REQUESTS_PER_HOST,
+) -> DataFrame:
+    """Check the crawler's politeness: the most downloads that were in flight at once, against its caps.
+
+    There is one row per host, and one with a null host for all hosts together. Only timed fetches count.
+    """
+    ended_at = F.timestamp_micros(F.unix_micros("fetched_at") + F.col("elapsed_ms").cast("bigint") * 1000)
+    downloads = (
+        read_distinct(spark, data_dir, "page_fetches", "fetch_id", "host", "fetched_at", "elapsed_ms")
+        .where("elapsed_ms > 0")
+        .select(
+            F.explode(F.array("host", F.lit(None))).alias("host"), "fetched_at", ended_at.alias("ended_at")
+        )
+    )
+    cap = F.when(F.isnull("host"), max_concurrent).otherwise(max_per_host)
+    return peak_overlap(downloads, "host", "fetched_at", "ended_at").withColumn(
+        "over_cap", F.col("peak") > cap
+    )
+
+
 def _body_digest() -> Column:
     """Bodies are compared by their SHA-256, so that they need not be shuffled."""
     return F.unhex(F.sha2("html", 256)).alias("body")

@@ -1,14 +1,15 @@
 """Cleaning the telephone text of scraped records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adsift.functions.phones import phone_key, phone_pieces
+from adsift.functions.phones import phone_key, phone_keys, phone_pieces, with_plain_separators
 from adsift.operators.numbering import with_row_index
 from adsift.operators.phones import explode_pieces
 from adsift.profiles import AD_FIELDS
 from adsift.sources.tables import read_distinct, read_table
 
-__all__ = ["split_phones", "explode_phones", "reset_row_index", "normalize_phones"]
+__all__ = ["split_phones", "explode_phones", "reset_row_index", "normalize_phones", "recover_missed_phones"]
 
 
 def split_phones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +36,17 @@ def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.where("phone != ''").select(
         "record_id", "piece_no", "phone", phone_key("phone").alias("phone_key")
     )
+
+
+def recover_missed_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the phones that splitting at commas loses: those in full-width digits, or joined in another way.
+
+    Only pieces without a phone key are looked at again. They are cut at everything that cannot be part of one
+    number, such as ``;``, ``/`` or a word. There is one row per record and phone that it did not have before.
+    """
+    records = read_distinct(spark, data_dir, "ad_records", "record_id", "number")
+    unusable = F.filter(phone_pieces("number"), lambda piece: F.isnull(phone_key(piece)))
+    recovered = phone_keys(with_plain_separators(F.array_join(unusable, ",")))
+    return records.select(
+        "record_id", F.explode(F.array_except(recovered, phone_keys("number"))).alias("phone_key")
+    )

@@ -1,6 +1,6 @@
 """What the jobs in ``phones`` return, in DuckDB SQL."""
 
-from adsift.plans.shared_sql import PHONE_PIECES
+from adsift.plans.shared_sql import PHONE_PIECES, phone_keys
 
 _PIECE_ROWS = f"""(
     SELECT * EXCLUDE (pieces), CAST(generate_subscripts(pieces, 1) - 1 AS int) AS piece_no, unnest(pieces) AS phone
@@ -22,3 +22,14 @@ SELECT DISTINCT record_id, piece_no, phone,
 FROM {_PIECE_ROWS}
 WHERE phone != ''
 """
+
+RECOVER_MISSED_PHONES = rf"""
+WITH parts AS (
+    SELECT record_id,
+        unnest(regexp_extract_all(translate(phone, '０１２３４５６７８９', '0123456789'), '[0-9().\p{{Pd}}\p{{Zs}}]+')) AS part
+    FROM ({NORMALIZE_PHONES}) WHERE phone_key IS NULL
+)
+SELECT record_id, unnest({phone_keys("part")}) AS phone_key FROM parts
+EXCEPT
+SELECT record_id, phone_key FROM ({NORMALIZE_PHONES})
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.phones import phone_keys
-from adsift.functions.times import between_micros
+from adsift.functions.times import is_within
 from adsift.functions.urls import url_key
 from adsift.operators.joins import lookup_join
 from adsift.operators.pages import FETCH_ORDER, is_success, with_url_key
@@ -40,7 +40,7 @@ def arrival_batches(rows: DataFrame, arrived_at: str, batches: int) -> Iterator[
         return
     length = (last - first) // batches + 1
     for start in range(first, last + 1, length):
-        yield rows.where(between_micros(arrived_at, start, start + length - 1))
+        yield rows.where(is_within(arrived_at, start, start + length - 1))
 
 
 def page_store_merge(

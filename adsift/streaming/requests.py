@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import DEFAULT_AGENT
-from adsift.functions.times import HOUR, between_micros, micros, micros_between
+from adsift.functions.times import HOUR, is_within, micros, micros_between
 from adsift.operators.joins import lookup_join
 from adsift.operators.pages import with_url_key
 from adsift.operators.policy import AllowedDomains, current_rules, mark_refusal
@@ -96,7 +96,7 @@ def stream_request_fetch_match(
 def _around(batch: DataFrame, events: DataFrame) -> DataFrame:
     """The events that a batch can match: those of its URLs, close enough in time. The time range prunes the scan."""
     first, last = batch.agg(F.unix_micros(F.min("at")), F.unix_micros(F.max("at"))).first()
-    nearby = events.where(between_micros("at", first - micros(MAX_WAIT), last + micros(MAX_WAIT)))
+    nearby = events.where(is_within("at", first - micros(MAX_WAIT), last + micros(MAX_WAIT)))
     return lookup_join(nearby, batch.select("url_key").distinct(), "url_key", "left_semi")
 
 

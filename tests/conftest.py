@@ -16,12 +16,10 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     # A time zone far from UTC shows that no result depends on it.
     settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    session = build_session(
-        "local[4]", {**settings, "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
-    )
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

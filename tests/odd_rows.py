@@ -21,6 +21,7 @@ NAMES = [
     *("Marta Li🏠d", "Märta Lind", "Ma\N{COMBINING DIAERESIS}rta Lind", "Anna", "Anne", "Annas"),
 ]
 NUMBERS = [
+    "0000000107 or 0000000108 / 12, 0000000107",
     *(None, "", ",", "call us", "000 12", "0" * 16, "000-000-0101;000-000-0102", "０００１２３４５６７"),
     *(
         "000-000-0101,",

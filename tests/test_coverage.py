@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from adsift.plans import coverage
 from tests.brute_force import pages, urls
-from tests.brute_force.crawler import succeeded
+from tests.brute_force.crawler import redirects, succeeded
 from tests.support import assert_same_rows
 
 
@@ -100,3 +100,29 @@ def test_page_link_rank(spark, tables):
     assert_same_rows(
         coverage.page_link_rank(spark, str(tables)), expected, "url_key string, in_links bigint, score double"
     )
+
+
+def test_crawl_stats(spark, tables):
+    crawler, found = tables.crawler, defaultdict(list)
+    requests = [("start", urls.key_of(row.url)) for row in tables["start_urls"] if row.spider == "main"]
+    for listing in crawler.listings(starts(tables)):
+        requests += [("next", key) for key in crawler.next_keys(listing)]
+        requests += [("ad", key) for key in crawler.ad_keys(listing)]
+    for kind, key in requests:
+        outcome, final_key, _ = crawler.lookup(key, is_start=kind == "start")
+        found[kind, outcome].append((key, final_key))
+    expected = [
+        (*group, len(ends), len(dict(ends).keys() - {None}), len(crawler.pages.keys() & dict(ends).values()))
+        for group, ends in found.items()
+    ]
+    assert_same_rows(coverage.crawl_stats(spark, str(tables)), expected)
+
+
+def test_redirect_sinks(spark, tables):
+    crawler, hosts = tables.crawler, defaultdict(list)
+    for key in (key for key, page in crawler.pages.items() if redirects(page)):
+        hosts[crawler.lookup(key, checked=False)[1]].append(urls.host_of(key))
+    sinks = [key for key in hosts if key in crawler.pages and len(hosts[key]) >= 3]
+    expected = [(key, crawler.pages[key].status, len(hosts[key]), len(set(hosts[key]))) for key in sinks]
+    assert expected
+    assert_same_rows(coverage.redirect_sinks(spark, str(tables)), expected)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adsift.operators.chains import chain_depths, chain_ends
 from adsift.operators.graphs import connected_components, page_rank, shortest_depths
+from adsift.operators.intervals import peak_overlap
 from adsift.operators.joins import lookup_join
 from adsift.operators.numbering import with_index_in_group, with_row_index
 from adsift.operators.policy import AllowedDomains
@@ -176,3 +177,17 @@ def test_a_rare_set_between_two_common_ones_does_not_merge_them(table):
     assert_same_rows(
         cluster_sets(rows, 0.8), {"a": "a", "a2": "a", "between": "a", "b": "b", "far": "far"}.items()
     )
+
+
+def test_peak_overlap_of_intervals_that_span_minutes(table, like_a_cluster):
+    rng = random.Random(4)
+    starts = [(rng.choice(["a", "a", None]), rng.randrange(60) / 4) for _ in range(90)]
+    intervals = [(key, minutes(start), minutes(start + rng.randrange(1, 20) / 4)) for key, start in starts]
+
+    def peak(key):
+        own = [interval[1:] for interval in intervals if interval[0] == key]
+        open_at = {at: sum(start <= at < end for start, end in own) for at, _ in sorted(own)}
+        return key, max(open_at.values()), max(open_at, key=open_at.get)
+
+    result = peak_overlap(table(intervals, "k string, start timestamp, end timestamp"), "k", "start", "end")
+    assert_same_rows(result, [peak("a"), peak(None)])
