@@ -118,7 +118,7 @@ def k_means_segments(points: DataFrame, segments: int) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector("point"))
 
     def fit(seed: int) -> tuple[int, float, int, Model]:
-        k_means = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-9, weightCol="weight")
+        k_means = KMeans(k=segments, seed=seed, initSteps=4, maxIter=200, tol=1e-9, weightCol="weight")
         model = k_means.setPredictionCol("segment").fit(vectors)
         return model.summary.clusterSizes.count(0), model.summary.trainingCost, seed, model
 

@@ -1,10 +1,11 @@
 """Finding similar texts and similar sets without comparing everything with everything."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsift.operators.chains import tree_roots
 from adsift.operators.joins import lookup_join
+from adsift.sources.storage import materialize
 
 # Two sets with a similarity of 0.8 share a bucket in all but one of 100,000 cases.
 _BANDS, _HASHES_PER_BAND = 24, 4
@@ -14,19 +15,29 @@ def one_edit_pairs(rows: DataFrame, text: str, scope: str) -> DataFrame:
     """The distinct ``lesser`` and ``greater`` texts of a ``scope`` that one edit turns into each other.
 
     Each text is listed once per character, with that character cut out. Two texts differ by a replacement if
-    they agree after the same cut, and by an insertion if one is the other after a cut. Whatever the join
-    pairs up is thus a result, and a key has at most as many texts as there are characters to fill its gap.
-    ``rows`` must be distinct.
+    they agree after the same cut, and by an insertion if one is the other after a cut. Whatever the joins
+    pair up is thus a result, and a key has at most as many texts as there are characters to fill its gap.
+    Only hashes of the cuts are shuffled, so long texts stay cheap; the pairs are then checked on the texts.
     """
-    texts = rows.select(scope, text)
+
+    def hashed(value: Column) -> Column:
+        return F.xxhash64(scope, value).alias("hash")
+
+    texts = materialize(rows.select(scope, text).distinct().withColumn("id", F.monotonically_increasing_id()))
     places = texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text))))
-    cuts = places.withColumn("rest", F.overlay(text, F.lit(""), "place", 1))
-    same_cut = cuts.join(cuts.withColumnRenamed(text, "other"), [scope, "place", "rest"])
-    replaced = same_cut.where(F.col(text) < F.col("other"))
-    shortened = cuts.withColumnRenamed("rest", "other")
-    inserted = shortened.join(texts.toDF(scope, "other"), [scope, "other"], "left_semi")
-    pair = [scope, F.least(text, "other").alias("lesser"), F.greatest(text, "other").alias("greater")]
-    return replaced.select(pair).unionByName(inserted.select(pair).distinct())
+    # Size estimates overlook that the texts have multiplied, and would have the cuts broadcast.
+    cuts = places.select("id", "place", hashed(F.overlay(text, F.lit(""), "place", 1))).hint("merge")
+    replaced = cuts.join(cuts.withColumnRenamed("id", "other_id"), ["place", "hash"]).where("id < other_id")
+    inserted = cuts.join(texts.select(F.col("id").alias("other_id"), hashed(F.col(text))), "hash")
+    return (
+        replaced.unionByName(inserted)
+        .select("id", "other_id")
+        .distinct()
+        .join(texts, "id")
+        .join(texts.select("id", text).toDF("other_id", "other"), "other_id")
+        .where(F.levenshtein(text, "other", 1) == 1)
+        .select(scope, F.least(text, "other").alias("lesser"), F.greatest(text, "other").alias("greater"))
+    )
 
 
 def cluster_sets(sets: DataFrame, min_similarity: float) -> DataFrame:

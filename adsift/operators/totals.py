@@ -1,0 +1,13 @@
+"""Reports with subtotals."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_total_if_empty(report: DataFrame, source: DataFrame, **labels: str) -> DataFrame:
+    """Give a rollup over an empty ``source`` the overall row that Spark leaves out: zero counts, and ``labels``."""
+    if not source.isEmpty():
+        return report
+    values = {name: 0 for name, kind in report.dtypes if kind == "bigint"} | labels
+    total = [F.lit(values.get(name)).cast(kind).alias(name) for name, kind in report.dtypes]
+    return report.sparkSession.range(1).select(total)

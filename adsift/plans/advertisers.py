@@ -138,7 +138,7 @@ def similar_advertiser_names(spark: SparkSession, data_dir: str, min_length: int
         .where(F.length("name") >= min_length)
     )
     return (
-        one_edit_pairs(materialize(names.distinct()), "name", "scope")
+        one_edit_pairs(names, "name", "scope")
         .groupBy(F.col("lesser").alias("name_a"), F.col("greater").alias("name_b"))
         .agg(F.count_if(F.col("scope") != all_names).alias("shared_phones"))
     )

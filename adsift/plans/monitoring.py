@@ -11,6 +11,7 @@ from adsift.operators.intervals import peak_overlap
 from adsift.operators.joins import lookup_join, measured
 from adsift.operators.pages import FETCH_ORDER, current_pages, extract, is_success, with_url_key
 from adsift.operators.policy import mark_permitted, rules_by_origin, rules_of_fetch
+from adsift.operators.totals import with_total_if_empty
 from adsift.operators.versions import as_of_join, count_changes, newest
 from adsift.plans.extraction import successful_fetches
 from adsift.profiles import AD_BOARD, SiteProfile
@@ -55,7 +56,7 @@ def fetch_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("elapsed_ms").alias("mean_elapsed_ms"),
         )
     )
-    return report.select("grain", *report.drop("grain").columns)
+    return with_total_if_empty(report.select("grain", *report.drop("grain").columns), fetches, grain="all")
 
 
 def selector_drift(

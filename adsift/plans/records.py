@@ -8,6 +8,7 @@ from adsift.functions.text import category_key, is_blank
 from adsift.functions.urls import url_key
 from adsift.operators.numbering import top_per_group
 from adsift.operators.records import CONTACT_FIELDS, RECORD_ORDER, all_runs, newest_per_run
+from adsift.operators.totals import with_total_if_empty
 from adsift.operators.versions import newest, version_history
 from adsift.sources.storage import materialize, output_folder, publish_table
 from adsift.sources.tables import read_distinct, read_table
@@ -158,7 +159,7 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.posexplode(F.array_prepend("phones", F.col("link"))).alias("place", "thing"),
     ).withColumn("is_ad", F.col("place") == 0)
     levels = [["run_date", "category_key"], ["run_date"], ["category_key"], []]
-    return (
+    summary = (
         things.groupingSets(
             [[*level, "is_ad", "thing"] for level in levels], "run_date", "category_key", "is_ad", "thing"
         )
@@ -171,3 +172,4 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~F.col("is_ad")).alias("phones"),
         )
     )
+    return with_total_if_empty(summary, records)

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adsift.functions.times import utc_week_start
@@ -43,11 +43,16 @@ def approx_distinct_urls(spark: SparkSession, data_dir: str, output_dir: str | N
     return weekly.select(
         "host",
         "week_start",
-        F.hll_sketch_estimate("sketch").alias("urls_in_week"),
-        F.hll_sketch_estimate(to_date).alias("urls_to_date"),
+        _distinct_count(F.col("sketch")).alias("urls_in_week"),
+        _distinct_count(to_date).alias("urls_to_date"),
     )
 
 
+def _distinct_count(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its input; a merged one does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many phones any two crawl runs have together and in common, from one theta sketch per run."""
     mentions = explode_phone_keys(read_table(spark, data_dir, "ad_records"))

@@ -2,10 +2,11 @@
 
 import unicodedata
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 from adsift.plans.advertisers import similar_advertiser_names
 from tests.brute_force import phones
+from tests.odd_rows import record
 from tests.support import assert_same_rows
 
 WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
@@ -32,3 +33,18 @@ def test_similar_advertiser_names(spark, tables):
         expected,
         "name_a string, name_b string, shared_phones bigint",
     )
+
+
+def test_long_names_are_compared_to_their_last_character(spark, new_tables):
+    stem = "".join(f"ə{n}" for n in range(1500))
+    names = [stem, f"{stem}a", f"{stem}🏠", f"{stem}xy", f"x{stem}z"]
+    new_tables.add(ad_records=[record(n, "link", name) for n, name in enumerate(names)])
+    expected = [(*pair, 1) for pair in combinations(names[:3], 2)]
+    assert_same_rows(similar_advertiser_names(spark, str(new_tables)), expected)
+
+
+def test_every_pair_in_a_dense_family_of_names(spark, new_tables):
+    names = sorted("".join(letters) for length in (5, 6) for letters in product("aə🏠", repeat=length))[::3]
+    new_tables.add(ad_records=[record(n, "link", name, number=None) for n, name in enumerate(names)])
+    expected = [(a, b, 0) for a, b in combinations(names, 2) if one_edit_apart(a, b)]
+    assert_same_rows(similar_advertiser_names(spark, str(new_tables)), expected)

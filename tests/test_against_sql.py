@@ -43,3 +43,9 @@ def test_job_equals_its_statement(spark, tables, job):
     ]
     assert expected.num_rows
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("job", ["fetch_status_rollup", "category_summary", "reset_row_index", "xlsx_write"])
+def test_job_equals_its_statement_on_empty_tables(spark, new_tables, job):
+    new_tables.add(page_fetches=[], ad_records=[])
+    assert_same_rows(JOBS[job](spark, str(new_tables)), new_tables.sql(STATEMENTS[job]))

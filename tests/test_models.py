@@ -140,3 +140,12 @@ def test_few_distinct_points_get_a_segment_each(spark, new_tables):
     assert_same_rows(
         segments, [("0000001", 0), ("0000002", 0), ("0000003", 1)], "phone_key string, segment int"
     )
+
+
+def test_six_distinct_points_fill_five_segments(spark, new_tables):
+    ads_per_phone = [1] * 50 + [400, 401, 402, 403, 404]
+    ads = [(phone, ad) for phone, count in enumerate(ads_per_phone) for ad in range(count)]
+    new_tables.add(
+        ad_records=[record(n, str(ad), number=f"{phone:07d}") for n, (phone, ad) in enumerate(ads)]
+    )
+    assert {row[4] for row in rows_of(models.advertiser_segments(spark, str(new_tables)))} == set(range(5))
