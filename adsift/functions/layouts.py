@@ -1,7 +1,8 @@
 """What a page's markup looks like apart from its content, for finding templates and selectors."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -10,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from adsift.functions.expressions import ColumnOrName, pipe
-from adsift.functions.markup import PAGES_PER_READER, Nesting, Page, attributes_of, class_tokens, page_reader
+from adsift.functions.markup import PAGES_PER_READER, Memo, Nesting, Page, attributes_of, class_tokens, page_reader
 from adsift.functions.selectors import Step
 
 STEPS_TYPE = "array<struct<tag: string, class_token: string, attr_name: string, attr_value: string>>"
@@ -30,7 +31,9 @@ def layout_parts(html: ColumnOrName) -> Column:
 
 def candidate_selectors(html: ColumnOrName) -> Column:
     """Short selectors for each text on a page: their ``steps``, and the first ``text`` that they would give."""
-    return _per_page(html, _candidate_selectors, f"array<struct<steps: {STEPS_TYPE}, text: string>>")
+    return _per_page(
+        html, partial(map, _candidate_selectors), f"array<struct<steps: {STEPS_TYPE}, text: string>>"
+    )
 
 
 def as_css(steps: ColumnOrName) -> Column:
@@ -38,18 +41,17 @@ def as_css(steps: ColumnOrName) -> Column:
     return pipe(steps, _AS_CSS)
 
 
-def _per_page(html: ColumnOrName, describe: Callable[[Page], list], result: str) -> Column:
+def _per_page(
+    html: ColumnOrName, describe: Callable[[Iterable[Page]], Iterable[list]], result: str
+) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     @F.arrow_udf(result)
     def describe_pages(bodies: pa.Array) -> pa.Array:
         described = []
         for start in range(0, len(bodies), PAGES_PER_READER):
-            read = page_reader(_naming_steps)
-            described += [
-                describe(read(body)) if body else []
-                for body in bodies[start : start + PAGES_PER_READER].to_pylist()
-            ]
+            sources = bodies[start : start + PAGES_PER_READER].fill_null("").to_pylist()
+            described += describe(map(page_reader(_naming_steps), sources))
         return pa.array(described, arrow_type)
 
     return describe_pages.asNondeterministic()(html)
@@ -65,13 +67,16 @@ def _naming_steps(name: str, markup: str) -> tuple[Step, ...]:
     )
 
 
-def _layout_parts(page: Page) -> list[str]:
-    def label(element: Nesting) -> str:
-        names = [_DIGITS.sub("0", step.class_token or step.attr_value) for step in element.tag.mark]
-        return ".".join([element.tag.name, *names])
+def _layout_parts(pages: Iterable[Page]) -> Iterator[list[str]]:
+    parts = Memo(lambda element: f"{_label(element.parent)}>{_label(element)}")
+    return (sorted({parts[element] for element in set(page.nestings) if element.path}) for page in pages)
+
 
-    labels = {element: label(element) for element in set(page.nestings) if element.path}
-    return sorted({f"{labels.get(element.parent, '')}>{own}" for element, own in labels.items()})
+def _label(element: Nesting) -> str:
+    if not element.path:
+        return ""
+    names = [_DIGITS.sub("0", step.class_token or step.attr_value) for step in element.tag.mark]
+    return ".".join([element.tag.name, *names])
 
 
 def _candidate_selectors(page: Page) -> list[tuple[tuple[Step, ...], str]]:

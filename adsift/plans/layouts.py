@@ -86,16 +86,15 @@ def learn_replacement_selectors(
             "url_key", *FETCH_ORDER, *fields, lost_fields.alias("lost_fields"), candidates.alias("candidates")
         )
     )
+    lost = newest(ads, ["url_key"], FETCH_ORDER).withColumn("field_name", F.explode("lost_fields"))
+    trials = materialize(lost.select("url_key", "field_name", F.inline("candidates")))
     records = with_url_key(read_table(spark, data_dir, "ad_records"), "link")
     known = (
         records.select("url_key", *fields)
         .unionByName(ads.select("url_key", *fields))
+        .transform(lookup_join, trials.select("url_key").distinct(), "url_key", "left_semi")
         .unpivot("url_key", fields, "field_name", "text")
     )
-    pages = newest(ads, ["url_key"], FETCH_ORDER)
-    trials = pages.withColumn("field_name", F.explode("lost_fields")).select(
-        "url_key", "field_name", F.inline("candidates")
-    )
     proposals = _best_per_host(materialize(_trials_per_host(trials, known)), min_confirmations, min_agreement)
     hosts = ads.groupBy(host_of("url_key").alias("host")).agg(F.count_distinct("url_key").alias("ad_pages"))
     proposals = proposals.join(hosts, "host").select(

@@ -23,6 +23,7 @@ from adsift.sources.tables import read_table
 
 __all__ = ["crawl_ads_resume", "continue_crawl"]
 
+# Where ``crawl_ads_resume`` stops its first run unless it is told otherwise.
 FIRST_STOP = datetime(2025, 4, 15, tzinfo=UTC)
 
 # `kind` is "listing" or "record" for a page that is done, and "start", "next" or "ad" for a waiting URL.
