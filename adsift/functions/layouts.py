@@ -1,8 +1,7 @@
 """What a page's markup looks like apart from its content, for finding templates and selectors."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -11,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from adsift.functions.expressions import ColumnOrName, pipe
-from adsift.functions.markup import PAGES_PER_READER, Memo, Nesting, Page, attributes_of, class_tokens, page_reader
+from adsift.functions.markup import Memo, Nesting, Page, attributes_of, class_tokens, map_pages, page_reader
 from adsift.functions.selectors import Step
 
 STEPS_TYPE = "array<struct<tag: string, class_token: string, attr_name: string, attr_value: string>>"
@@ -26,13 +25,13 @@ _AS_CSS = """steps -> array_join(transform(steps, step -> concat_ws('',
 
 def layout_parts(html: ColumnOrName) -> Column:
     """The sorted set of a page's ``parent>child`` elements. It ignores text, numbers and repetition."""
-    return _per_page(html, _layout_parts, "array<string>")
+    return _per_page(html, _parts_reader, "array<string>")
 
 
 def candidate_selectors(html: ColumnOrName) -> Column:
     """Short selectors for each text on a page: their ``steps``, and the first ``text`` that they would give."""
     return _per_page(
-        html, partial(map, _candidate_selectors), f"array<struct<steps: {STEPS_TYPE}, text: string>>"
+        html, _candidates_reader, f"array<struct<steps: {STEPS_TYPE}, text: string>>"
     )
 
 
@@ -41,18 +40,12 @@ def as_css(steps: ColumnOrName) -> Column:
     return pipe(steps, _AS_CSS)
 
 
-def _per_page(
-    html: ColumnOrName, describe: Callable[[Iterable[Page]], Iterable[list]], result: str
-) -> Column:
+def _per_page(html: ColumnOrName, new_reader: Callable[[], Callable[[str], list]], result: str) -> Column:
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     @F.arrow_udf(result)
     def describe_pages(bodies: pa.Array) -> pa.Array:
-        described = []
-        for start in range(0, len(bodies), PAGES_PER_READER):
-            sources = bodies[start : start + PAGES_PER_READER].fill_null("").to_pylist()
-            described += describe(map(page_reader(_naming_steps), sources))
-        return pa.array(described, arrow_type)
+        return pa.array(map_pages(bodies, new_reader), arrow_type)
 
     return describe_pages.asNondeterministic()(html)
 
@@ -67,9 +60,15 @@ def _naming_steps(name: str, markup: str) -> tuple[Step, ...]:
     )
 
 
-def _layout_parts(pages: Iterable[Page]) -> Iterator[list[str]]:
+def _parts_reader() -> Callable[[str], list[str]]:
+    read = page_reader(_naming_steps)
     parts = Memo(lambda element: f"{_label(element.parent)}>{_label(element)}")
-    return (sorted({parts[element] for element in set(page.nestings) if element.path}) for page in pages)
+    return lambda source: sorted({parts[element] for element in set(read(source).nestings) if element.path})
+
+
+def _candidates_reader() -> Callable[[str], list]:
+    read = page_reader(_naming_steps)
+    return lambda source: _candidate_selectors(read(source))
 
 
 def _label(element: Nesting) -> str:

@@ -16,6 +16,8 @@ from functools import cached_property
 from itertools import accumulate
 from operator import getitem
 
+import pyarrow as pa
+
 
 def _names(text: str) -> frozenset[str]:
     return frozenset(text.split())
@@ -54,7 +56,7 @@ _IMPLIED_ENDS = (
 # Browsers nest no deeper either. The limit keeps a page of unclosed tags from taking quadratic time.
 _MAX_DEPTH = 512
 
-PAGES_PER_READER = 2_000
+_PAGES_PER_READER = 2_000
 
 _SPACE = r" \t\n\f"
 _TAG_REST = rf"""[^>=]*+(?:=(?:"[^"]*+"|[{_SPACE}]*+(?:"[^"]*+"?|'[^']*+'?|[^{_SPACE}>]*+))[^>=]*+)*+>"""
@@ -208,10 +210,7 @@ class Page:
 
 
 def page_reader(mark: Callable[[str, str], Hashable]) -> Callable[[str], Page]:
-    """A function that reads any text as a page. ``mark(name, markup)`` says what is to be kept of a start tag.
-
-    Its memory grows with the pages that it has read, so take a new one after ``PAGES_PER_READER``.
-    """
+    """A function that reads any text as a page. ``mark(name, markup)`` says what is to be kept of a start tag."""
 
     def classify(markup: str | None) -> Tag | None:
         if markup is None:
@@ -228,3 +227,15 @@ def page_reader(mark: Callable[[str, str], Hashable]) -> Callable[[str], Page]:
         return Page(markups, parts[::2], list(nestings))
 
     return read
+
+
+def map_pages(bodies: pa.Array, new_reader: Callable[[], Callable[[str], object]]) -> list:
+    """Apply a reader to each body; null is an empty page, and equal bodies nearby are read once.
+
+    A reader's memory grows with the pages that it has seen, so it is replaced from time to time.
+    """
+    results = []
+    for start in range(0, len(bodies), _PAGES_PER_READER):
+        sources = bodies[start : start + _PAGES_PER_READER].fill_null("").to_pylist()
+        results += map(Memo(new_reader()).__getitem__, sources)
+    return results

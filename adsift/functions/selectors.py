@@ -13,13 +13,13 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from adsift.functions.expressions import ColumnOrName
 from adsift.functions.markup import (
-    PAGES_PER_READER,
     Memo,
     Nesting,
     Page,
     attributes_of,
     class_tokens,
     decode_entities,
+    map_pages,
     page_reader,
 )
 
@@ -81,10 +81,7 @@ def select_values(html: ColumnOrName, selectors: Mapping[str, Selector]) -> Colu
 
     @F.arrow_udf(StructType([StructField(name, ArrayType(StringType())) for name in names]))
     def select_from_html(bodies: pa.Array) -> pa.Array:
-        chunks = (
-            bodies[start : start + PAGES_PER_READER] for start in range(0, len(bodies), PAGES_PER_READER)
-        )
-        pages = [values for chunk in chunks for values in select_from_pages(chunk.to_pylist(), rules)]
+        pages = map_pages(bodies, lambda: page_scraper(rules))
         arrays = [pa.array([page[n] for page in pages], pa.list_(bodies.type)) for n in range(len(rules))]
         return pa.StructArray.from_arrays(arrays, names)
 
@@ -92,25 +89,28 @@ def select_values(html: ColumnOrName, selectors: Mapping[str, Selector]) -> Colu
     return select_from_html.asNondeterministic()(html)
 
 
-def select_from_pages(sources: Sequence[str | None], selectors: Sequence[Selector]) -> list[list[list[str]]]:
-    """For each page, the values of each selector. A page is read once, and only if some selector may match."""
+def page_scraper(selectors: Sequence[Selector]) -> Callable[[str], list[list[str]]]:
+    """A function that gives each selector's values in a page. It reads a page only if some selector may match."""
     attributes = Memo(attributes_of)
     read, may_match = page_reader(_steps_met(selectors, attributes)), _prefilter(selectors)
     wanted_at = Memo(lambda nesting: _wanted_at(nesting, selectors))
     child_steps = [(n, child.step) for n, selector in enumerate(selectors) for child in selector.children]
-    pages = [[[] for _ in selectors] for _ in sources]
-    for source, values in zip(sources, pages):
-        if not source or not may_match(source):
-            continue
+
+    def scrape(source: str) -> list[list[str]]:
+        values = [[] for _ in selectors]
+        if not may_match(source):
+            return values
         page = read(source)
-        hopeless = {n for n, step in child_steps if not any(step in mark for mark in page.marks)}
+        lacking_children = {n for n, step in child_steps if not any(step in mark for mark in page.marks)}
         for place in compress(count(), map(wanted_at.__getitem__, page.nestings)):
             for n, takes_element in wanted_at[page.nestings[place]]:
                 if not takes_element:
                     values[n] += filter(None, [page.text(place)])
-                elif n not in hopeless and page.opens_element(place):
+                elif n not in lacking_children and page.opens_element(place):
                     values[n] += _element_values(page, place, selectors[n], attributes)
-    return pages
+        return values
+
+    return scrape
 
 
 def _steps_met(selectors: Sequence[Selector], attributes: Memo) -> Callable[[str, str], frozenset[Step]]:

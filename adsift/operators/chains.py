@@ -74,21 +74,17 @@ def chain_depths(
         walked = map_blocks(starts.unionByName(links, allowMissingColumns=True), locality, _depths_in_block)
         # A walk was interrupted where its block had no link for a node although the table has one.
         interrupted = (F.isnull("next") & F.isnotnull("known_next")).alias("interrupted")
-        walked = walked.join(links.toDF("node", "known_next"), "node", "left").select(
-            *starts.columns, interrupted
-        )
-        walked = materialize(walked)
+        walked = walked.join(links.toDF("node", "known_next"), "node", "left")
+        walked = materialize(walked.select(*starts.columns, interrupted))
         walks.append(walked.drop("interrupted"))
         starts = walked.where("interrupted").drop("interrupted")
         if starts.isEmpty():
             break
     else:
         walks.append(_depths_by_jumping(starts, links, groups))
-    return (
-        walks[0]
-        if len(walks) == 1
-        else materialize(_least_depths(reduce(DataFrame.unionByName, walks), groups))
-    )
+    if len(walks) == 1:
+        return walks[0]
+    return materialize(_least_depths(reduce(DataFrame.unionByName, walks), groups))
 
 
 def _ends_in_block(links: pa.Table, max_steps: int) -> pa.Table:
