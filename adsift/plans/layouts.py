@@ -92,6 +92,7 @@ def learn_replacement_selectors(
     known = (
         records.select("url_key", *fields)
         .unionByName(ads.select("url_key", *fields))
+        .distinct()
         .transform(lookup_join, trials.select("url_key").distinct(), "url_key", "left_semi")
         .unpivot("url_key", fields, "field_name", "text")
     )

@@ -13,6 +13,7 @@ from adsift.sources.feeds import JSON_OPTIONS
 from adsift.sources.storage import output_folder
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import stream_table
+from adsift.streaming.repeats import first_arrivals
 from adsift.streaming.runner import for_each_batch, run_stream
 
 __all__ = ["stream_pages_to_phones", "stream_fetch_health", "stream_crawl_sessions"]
@@ -33,7 +34,7 @@ def stream_pages_to_phones(
     output = output_folder(spark, output_dir, "stream_pages_to_phones")
     fetches = stream_table(spark, data_dir, "page_fetches", files_per_batch)
     ads = fetches.where(is_success() & F.col("url").rlike(profile.ad_url_pattern))
-    phones = explode_pieces(extract_records(ads, profile.fields, "fetch_id").dropDuplicates(["fetch_id"]))
+    phones = explode_pieces(first_arrivals(extract_records(ads, profile.fields, "fetch_id"), ["fetch_id"]))
     feed = str(output / "feed")
     run_stream(
         spark, phones.writeStream.format("json").options(path=feed, **JSON_OPTIONS), output, poll_seconds
@@ -58,8 +59,7 @@ def stream_fetch_health(
     fetches = (
         stream_table(spark, data_dir, "page_fetches", files_per_batch)
         .select("fetch_id", "host", "status", "elapsed_ms", "fetched_at", "stored_at")
-        .withWatermark("stored_at", max_disorder)
-        .dropDuplicates(["fetch_id", "stored_at"])
+        .transform(first_arrivals, ["fetch_id", "stored_at"], watermark=("stored_at", max_disorder))
     )
     health = StoredTable(spark, output / "health", _as_hours(fetches).schema, _merge_hours)
     late = StoredTable(spark, output / "late", fetches.schema)
@@ -108,7 +108,7 @@ def stream_crawl_sessions(
     slots = (
         stream_table(spark, data_dir, "page_fetches", files_per_batch)
         .select("fetch_id", "host", "status", "fetched_at")
-        .dropDuplicates(["fetch_id"])
+        .transform(first_arrivals, ["fetch_id"])
         .select(
             "host",
             slot_start("fetched_at", gap).alias("slot"),

@@ -1,8 +1,5 @@
 """Jobs on the stream of queued requests."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +12,7 @@ from adsift.operators.versions import as_of_join
 from adsift.sources.storage import materialize, output_folder
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import read_table, stream_table
+from adsift.streaming.repeats import first_arrivals
 from adsift.streaming.runner import for_each_batch
 
 __all__ = ["stream_admit_requests", "stream_request_fetch_match"]
@@ -40,9 +38,7 @@ def stream_admit_requests(
     rules = materialize(current_rules(read_table(spark, data_dir, "page_fetches"), agent))
     requests = with_url_key(stream_table(spark, data_dir, "crawl_requests", files_per_batch))
     requests = requests.select("page_role", "url_key", "request_id")
-    unseen = requests.mapInArrow(_without_nearby_repeats, requests.schema).dropDuplicates(
-        ["page_role", "url_key"]
-    )
+    unseen = first_arrivals(requests, ["page_role", "url_key"])
     queue = StoredTable(spark, output / "queue", requests.schema)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
@@ -53,13 +49,6 @@ def stream_admit_requests(
     return queue.read()
 
 
-def _without_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A combiner. A stream's deduplication has none, and would send every request for a pinned ad to one task."""
-    for batch in batches:
-        firsts = pa.table(batch).group_by(["page_role", "url_key"]).aggregate([("request_id", "min")])
-        yield from firsts.rename_columns(batch.schema.names).to_batches()
-
-
 def stream_request_fetch_match(
     spark: SparkSession,
     data_dir: str,
@@ -85,7 +74,7 @@ def stream_request_fetch_match(
     matches = StoredTable(spark, output / "matches", match_schema, _earliest_matches)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        events.upsert(batch, batch_id)
+        events.upsert(batch.distinct(), batch_id)
         matches.upsert(_first_fetches(_around(batch, events.read())), batch_id)
 
     for_each_batch(arrivals, match, output, poll_seconds)
