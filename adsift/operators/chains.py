@@ -71,7 +71,7 @@ def chain_depths(
     starts = starts.select(*groups, "node", F.col("depth").cast("bigint"))
     walks = []
     for _ in range(_BLOCK_WALKS):
-        walked = map_blocks(starts.unionByName(links, allowMissingColumns=True), locality, _depths_in_block)
+        walked = walk_in_blocks(starts, links, locality)
         # A walk was interrupted where its block had no link for a node although the table has one.
         interrupted = (F.isnull("next") & F.isnotnull("known_next")).alias("interrupted")
         walked = walked.join(links.toDF("node", "known_next"), "node", "left")
@@ -87,6 +87,14 @@ def chain_depths(
     return materialize(_least_depths(reduce(DataFrame.unionByName, walks), groups))
 
 
+def walk_in_blocks(starts: DataFrame, links: DataFrame, locality: ColumnOrName) -> DataFrame:
+    """The nodes that ``starts`` reach without leaving a block, with their ``depth`` by that way.
+
+    Here a node may have several links. ``next`` is one of its successors, or null if its block has none.
+    """
+    return map_blocks(starts.unionByName(links, allowMissingColumns=True), locality, _depths_in_block)
+
+
 def _ends_in_block(links: pa.Table, max_steps: int) -> pa.Table:
     """Pointer jumping on row numbers, as far as the successors are in the block."""
     ahead = pc.index_in(links["next"], links["node"]).fill_null(-1).to_numpy().copy()
@@ -108,16 +116,21 @@ def _ends_in_block(links: pa.Table, max_steps: int) -> pa.Table:
 def _depths_in_block(block: pa.Table) -> pa.Table:
     """Walk from a block's starts, nearest first. A row is a start with a ``depth`` or a link with a ``next``."""
     rows = list(zip(*block.to_pydict().values()))
-    successors = {node: successor for *_, node, depth, successor in rows if depth is None}
+    successors = {}
+    for *_, node, depth, successor in rows:
+        if depth is None:
+            successors.setdefault(node, []).append(successor)
     frontier = sorted((depth, tuple(group), node) for *group, node, depth, _ in rows if depth is not None)
     depths = {}
     while frontier:
         depth, group, node = heapq.heappop(frontier)
         if (group, node) not in depths:
             depths[group, node] = depth
-            if node in successors:
-                heapq.heappush(frontier, (depth + 1, group, successors[node]))
-    reached = [(*group, node, depth, successors.get(node)) for (group, node), depth in depths.items()]
+            for successor in successors.get(node, ()):
+                heapq.heappush(frontier, (depth + 1, group, successor))
+    reached = [
+        (*group, node, depth, successors.get(node, [None])[0]) for (group, node), depth in depths.items()
+    ]
     return pa.table(list(map(list, zip(*reached))), schema=block.schema) if reached else block.slice(0, 0)
 
 

@@ -6,25 +6,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adsift.functions.expressions import ColumnOrName
 from adsift.operators.blocks import map_blocks
-from adsift.operators.chains import chain_depths, tree_roots
+from adsift.operators.chains import chain_depths, tree_roots, walk_in_blocks
 from adsift.operators.joins import lookup_join
 from adsift.operators.sizing import fits_broadcast, shuffle_partitions
 from adsift.sources.storage import materialize
 
-# A search that is still going after this many passes takes a shortcut along its unbranched stretches.
+# A search that is still going after this many passes takes a shortcut.
 _PASSES_PER_SHORTCUT = 8
 
 # The node that stands for "everywhere": pages without links pass their score to it.
 _EVERYWHERE = -1
 
 
-def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def shortest_depths(starts: DataFrame, edges: DataFrame, locality: ColumnOrName = "node") -> DataFrame:
     """Every ``node`` reachable from the distinct start nodes, with the fewest edges to it as ``depth``.
 
-    Each pass follows the edges of the nodes whose depth has just improved. A long row of single links would
-    cost one pass per link, so from time to time such rows are crossed by pointer jumping; where that was
-    not the shortest way, later passes correct it.
+    Each pass follows the edges of the nodes whose depth has just improved. A long path would cost one pass
+    per edge, so from time to time the search runs ahead: along unbranched stretches by pointer jumping, and
+    over all edges within a ``locality``. Where that was not the shortest way, later passes correct it.
     """
     starts = materialize(starts.select("node", F.lit(0).cast("bigint").alias("depth")))
     edges = edges.where("source != target").select("source", "target")
@@ -35,7 +36,8 @@ def shortest_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
             F.col("target").alias("node"), (F.col("depth") + 1).alias("depth")
         )
         if pass_no % _PASSES_PER_SHORTCUT == 0:
-            offers = chain_depths(offers, _only_links(edges))
+            jumped = chain_depths(offers, _only_links(edges), locality)
+            offers = walk_in_blocks(jumped, edges.toDF("node", "next"), locality).drop("next")
         compared = (
             offers.unionByName(best.withColumn("before", F.col("depth")), allowMissingColumns=True)
             .groupBy("node")

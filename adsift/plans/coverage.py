@@ -104,10 +104,8 @@ def page_link_rank(
     """Score the successfully stored pages by PageRank over all their links, to decide what to recrawl first."""
     fetches = ready_to_read(read_table(spark, data_dir, "page_fetches"))
     read = extract(fetches, every={"hrefs": ALL_LINKS}, with_base=True)
-    pages = current_pages(
-        read, "url", "base_href", F.array_distinct("hrefs").alias("hrefs")
-    ).where(is_success())
-    targets = F.array_compact(linked_keys("hrefs")).alias("targets")
+    pages = current_pages(read, "url", "base_href", "hrefs").where(is_success())
+    targets = F.array_compact(linked_keys(F.array_distinct("hrefs"))).alias("targets")
     # Numbers are far cheaper to shuffle twenty times than URLs. Writing them out makes them stable.
     pages = materialize(pages.select("url_key", targets, F.monotonically_increasing_id().alias("id")))
     nodes = pages.select("url_key", "id")

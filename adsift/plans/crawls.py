@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import DEFAULT_AGENT
+from adsift.functions.urls import host_of
 from adsift.operators.crawl import Crawl
 from adsift.operators.graphs import shortest_depths
 from adsift.operators.pages import linked_key
@@ -167,7 +168,7 @@ def crawl_similar_ads(
     followed = crawl.sites.lookup(crawl.ad_links()).where("outcome = 'ok'")
     edges = materialize(followed.select("page_key", "final_key").toDF("source", "target"))
     listed = edges.join(listings.select(F.col("url_key").alias("source")), "source", "left_semi")
-    found = shortest_depths(listed.select(F.col("target").alias("node")).distinct(), edges)
+    found = shortest_depths(listed.select(F.col("target").alias("node")).distinct(), edges, host_of("node"))
     pages = found.select(F.col("node").alias("url_key"), F.col("depth").cast("int").alias("distance"))
     return crawl.records(pages).drop("url_key")
 

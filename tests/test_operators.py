@@ -88,7 +88,7 @@ def test_chain_depths(table, scattered):
     )
 
 
-def test_shortest_depths_corrects_a_shortcut_that_was_a_detour(table):
+def test_shortest_depths_corrects_a_shortcut_that_was_a_detour(table, tiny_blocks):
     row = [(n, n + 1) for n in range(300)]
     branching = [(1000 + n, target) for n in range(10) for target in (1001 + n, 2000)]
     edges = [*row, (0, 1000), *branching, (1010, 200), (300, 0), (5, 5), (3000, 1)]
@@ -98,6 +98,13 @@ def test_shortest_depths_corrects_a_shortcut_that_was_a_detour(table):
     )
 
 
+def test_shortest_depths_crosses_a_long_row_of_mutual_links(table):
+    edges = table([edge for n in range(2000) for edge in ((n, n + 1), (n + 1, n))], "source int, target int")
+    assert_same_rows(
+        shortest_depths(table([(500,)], "node int"), edges), [(n, abs(n - 500)) for n in range(2001)]
+    )
+
+
 def test_connected_components(table, tiny_blocks):
     edges = [*tangled_chains()[0].items(), *((5000, leaf) for leaf in range(4000, 4020))]
     neighbours = defaultdict(list)
