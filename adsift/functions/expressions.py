@@ -1,5 +1,6 @@
 """Helpers for composing long expressions without evaluating their parts repeatedly."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once per row even if ``body`` uses it inside an array lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def pipe(value: ColumnOrName, *steps: str) -> Column:
     """Pass ``value`` through SQL lambdas such as ``"text -> lower(text)"``.
 

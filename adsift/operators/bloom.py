@@ -14,31 +14,53 @@ _WORDS = 8
 # 16 bits per key, which makes about one probe in a thousand a false positive.
 _KEYS_PER_BLOCK = 32
 
+# A filter that is broadcast has at most 16 MB of bits. Beyond 8 million keys it lets more rows through.
+_BROADCAST_BLOCKS = 1 << 18
+
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """The filter of a column's values: rows of ``block``, ``words`` and the total number of ``blocks``."""
     distinct_keys = rows.agg(F.approx_count_distinct(key)).first()[0]
-    blocks = max(math.ceil(distinct_keys / _KEYS_PER_BLOCK), 1)
-    words = F.array(*[F.bit_or(_bit(key, word)) for word in range(_WORDS)])
-    return rows.groupBy(_block(key, blocks)).agg(
-        words.alias("words"), F.lit(blocks).cast("bigint").alias("blocks")
+    blocks = _blocks_for(distinct_keys)
+    return _filter_words(rows, key, blocks).select(
+        F.col("_block").alias("block"),
+        F.col("_words").alias("words"),
+        F.lit(blocks).cast("bigint").alias("blocks"),
     )
 
 
 def probe_filter(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
     """Add ``maybe_seen`` to rows with distinct keys: true for every key in the filter, and for few others."""
     blocks = next((row.blocks for row in bloom.select("blocks").take(1)), 1)
-    hits = F.array(*[F.col("words")[word].bitwiseAND(_bit(key, word)) for word in range(_WORDS)])
-    maybe_seen = F.isnotnull("words") & ~F.array_contains(hits, 0)
+    return _probed(rows, key, bloom.select("block", "words").toDF("_block", "_words"), blocks, "maybe_seen")
+
+
+def might_contain(rows: DataFrame, key: str, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true wherever ``key`` is one of the distinct ``keys``, without shuffling ``rows``."""
+    blocks = min(_blocks_for(keys.count()), _BROADCAST_BLOCKS)
+    return _probed(rows, key, F.broadcast(_filter_words(keys, key, blocks)), blocks, flag)
+
+
+def _blocks_for(keys: int) -> int:
+    return max(math.ceil(keys / _KEYS_PER_BLOCK), 1)
+
+
+def _filter_words(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    words = F.array(*[F.bit_or(_bit(key, word)) for word in range(_WORDS)])
+    return rows.groupBy(_block(key, blocks).alias("_block")).agg(words.alias("_words"))
+
+
+def _probed(rows: DataFrame, key: str, words: DataFrame, blocks: int, flag: str) -> DataFrame:
+    hits = F.array(*[F.col("_words")[word].bitwiseAND(_bit(key, word)) for word in range(_WORDS)])
     return (
-        rows.select("*", _block(key, blocks))
-        .join(bloom, "block", "left")
-        .select(*rows.columns, maybe_seen.alias("maybe_seen"))
+        rows.join(words, _block(key, blocks) == F.col("_block"), "left")
+        .withColumn(flag, F.isnotnull("_words") & ~F.array_contains(hits, 0))
+        .drop("_block", "_words")
     )
 
 
 def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
 def _bit(key: str, word: int) -> Column:

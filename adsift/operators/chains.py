@@ -23,7 +23,7 @@ from adsift.functions.expressions import ColumnOrName
 from adsift.operators.blocks import map_blocks
 from adsift.operators.joins import lookup_join
 from adsift.operators.sizing import fits_broadcast
-from adsift.sources.storage import materialize
+from adsift.sources.storage import materialize, release
 
 # Links followed per pass. Joins with a broadcast table shuffle nothing, so fewer, longer passes are cheaper.
 _SHUFFLED_HOPS, _BROADCAST_HOPS = 2, 6
@@ -49,7 +49,8 @@ def chain_ends(links: DataFrame, locality: ColumnOrName = "node", max_steps: int
     while not _all_walked(open_chains := links.where(unsettled).count(), open_before, span):
         walked, hops = _walk(links.where(unsettled), links)
         advanced = walked.select([_along_path(name).alias(name) for name in links.columns])
-        links = materialize(advanced.unionByName(links.where(~unsettled)))
+        links, spent = materialize(advanced.unionByName(links.where(~unsettled))), links
+        release(spent)
         span, open_before = span * hops, open_chains
     return links
 

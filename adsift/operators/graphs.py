@@ -11,7 +11,7 @@ from adsift.operators.blocks import map_blocks
 from adsift.operators.chains import chain_depths, tree_roots, walk_in_blocks
 from adsift.operators.joins import lookup_join
 from adsift.operators.sizing import fits_broadcast, shuffle_partitions
-from adsift.sources.storage import materialize
+from adsift.sources.storage import materialize, release
 
 # A search that is still going after this many passes takes a shortcut.
 _PASSES_PER_SHORTCUT = 8
@@ -67,15 +67,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     this makes, and each tree becomes one node. Two phases at least halve the nodes, whatever the diameter.
     """
     labels = edges.select("source", "target").toDF("node", "component").limit(0)
+    spent = []
     while True:
         edges = edges.where("source != target").select("source", "target")
-        edges = materialize(map_blocks(edges, "target", _stars_in_block))
-        if edges.isEmpty():
+        stars = materialize(map_blocks(edges, "target", _stars_in_block))
+        release(*spent)
+        if stars.isEmpty():
             return labels
-        parents = edges.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("next"))
+        parents = stars.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("next"))
         roots = tree_roots(parents).toDF("node", "component")
-        labels = materialize(_relabeled(labels, "component", roots).unionByName(roots))
-        edges = _relabeled(_relabeled(edges, "source", roots), "target", roots)
+        merged = materialize(_relabeled(labels, "component", roots).unionByName(roots)) if spent else roots
+        labels, spent = merged, [stars, labels]
+        # Once its sources are relabelled, all edges of a star are equal; only one of them is looked up again.
+        edges = _relabeled(_relabeled(stars, "source", roots).distinct(), "target", roots)
 
 
 def _relabeled(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The many-to-one join of this library, made for keys such as a pinned ad or the largest host."""
+"""Joins made for hot keys, such as a pinned ad or the largest host, and for rows too wide to shuffle."""
 
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adsift.operators.bloom import might_contain
 from adsift.operators.sizing import fits_broadcast, shuffle_partitions
 from adsift.sources.storage import materialize
 
@@ -12,18 +13,22 @@ from adsift.sources.storage import materialize
 _HOT_KEY_CANDIDATES = 100
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot_keys: bool = True
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per ``key``, however unevenly ``rows`` use the keys.
 
     A table within the broadcast threshold is broadcast. Otherwise an extra pass over the keys of ``rows``
-    finds the hot ones; their rows are salted over many tasks and only their table rows are copied.
+    finds the hot ones; their rows are salted over many tasks and only their table rows are copied. A caller
+    whose keys are distinct saves that pass with ``hot_keys=False``.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    joined = (
-        rows.join(F.broadcast(table), key, how)
-        if fits_broadcast(table)
-        else _salted_join(rows, table, key, how)
-    )
+    if fits_broadcast(table):
+        joined = rows.join(F.broadcast(table), key, how)
+    elif hot_keys and (tasks_per_key := _tasks_per_hot_key(rows, key)):
+        joined = _salted_join(rows, table, key, how, tasks_per_key)
+    else:
+        joined = rows.join(table, key, how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
@@ -32,19 +37,45 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
-    salts = F.lit(1)
-    for value, tasks in _tasks_per_hot_key(rows, key).items():
-        salts = F.when(F.col(key).eqNullSafe(value), tasks).otherwise(salts)
-    # The salt is a hash and not a random number, so a recomputed partition sends each row the same way.
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The wide ``rows`` whose key is in ``keys``, a measured table of one column with distinct values.
+
+    Keys that are too many to broadcast are first applied as a Bloom filter, so unwanted rows are not shuffled.
+    """
+    (key,) = keys.columns
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys.toDF("_key")), F.col(key) == F.col("_key"), "left_semi")
+    likely = might_contain(rows, key, keys, "_likely").where("_likely").drop("_likely")
+    # Catalyst would push a semi-join below the filter; it leaves an inner join where it is.
+    return likely.join(keys.toDF("_key"), F.col(key) == F.col("_key")).drop("_key")
+
+
+def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``keep_keys`` leaves out. Those that the Bloom filter clears are not shuffled."""
+    (key,) = keys.columns
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys.toDF("_key")), F.col(key) == F.col("_key"), "left_anti")
+    probed = might_contain(rows, key, keys, "_likely")
+    compared = probed.where("_likely").join(keys.toDF("_key"), F.col(key) == F.col("_key"), "left")
+    return probed.where("NOT _likely").union(compared.where("_key IS NULL").drop("_key")).drop("_likely")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, tasks_per_key: dict[int, int]
+) -> DataFrame:
+    tasks = F.map_from_arrays(F.lit(list(tasks_per_key)).cast("array<bigint>"), F.lit(list(tasks_per_key.values())))
+    salts = F.coalesce(tasks[F.xxhash64(F.col(key).cast(rows.schema[key].dataType))], F.lit(1))
+    # Unlike a random number, this salt sends each row of a recomputed partition the same way again. The
+    # partition's number parts equal rows, so no task gets many more of them than one had before.
+    salt = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+    salted_rows = rows.withColumn("_salt", F.pmod(salt, salts).cast("int"))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return salted_rows.join(salted_table, [key, "_salt"], how).drop("_salt")
 
 
-def _tasks_per_hot_key(rows: DataFrame, key: str) -> dict[object, int]:
-    """Over how many tasks to spread each key that has more than half a shuffle partition's share of rows."""
-    frequent = F.call_function("approx_top_k", F.col(key), F.lit(_HOT_KEY_CANDIDATES))
+def _tasks_per_hot_key(rows: DataFrame, key: str) -> dict[int, int]:
+    """By its hash, over how many tasks to spread each key with more than half a shuffle partition's share."""
+    frequent = F.call_function("approx_top_k", F.xxhash64(key), F.lit(_HOT_KEY_CANDIDATES))
     total, candidates = rows.agg(F.count("*"), frequent).first()
     rows_per_task = max(total / (2 * shuffle_partitions(rows)), 1)
     return {value: math.ceil(count / rows_per_task) for value, count in candidates if count > rows_per_task}

@@ -22,11 +22,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _sql_settings(rows).numShufflePartitions()
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work. A large scan is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    too_few_splits = estimated_bytes(rows) < cores * _sql_settings(rows).filesOpenCostInBytes()
-    return rows.repartition(cores, by) if too_few_splits else rows
+def spread(rows: DataFrame, by: str, least_bytes: int = 1) -> DataFrame:
+    """Give every core a share, of ``least_bytes`` or more, of a small scan before costly per-row work.
+
+    A large scan is left alone.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    shares = min(cores, size // least_bytes)
+    too_few_splits = size < cores * _sql_settings(rows).filesOpenCostInBytes()
+    return rows.repartition(shares, by) if too_few_splits and shares > 1 else rows
 
 
 def _sql_settings(rows: DataFrame):

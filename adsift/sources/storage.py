@@ -4,12 +4,14 @@ Nothing here deletes a folder that it has not just created itself.
 """
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +45,8 @@ class Folder:
 
     @property
     def uri(self) -> str:
-        """The path with percent-escapes, as libraries other than Hadoop take it."""
-        return self._path.toUri().toASCIIString()
+        """The path as PyArrow takes it: with percent-escapes, and with its own name for the S3 scheme."""
+        return re.sub("^s3a:", "s3:", self._path.toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -87,15 +89,21 @@ class OwnFolder(Folder):
         self._file_system.deleteOnExit(self._path)
 
 
+_scratch_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without the setting."""
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only a session without executors of its own may do without the setting. It gets a temporary folder, which
+    is removed with all that it holds when the application ends.
+    """
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="adsift-"))
-    return context.getCheckpointDir()
+    return str(_scratch_folder(context, f"file:{tempfile.gettempdir()}"))
 
 
 @cache
@@ -109,12 +117,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and read them back.
 
     Unlike a checkpoint the table is compressed, has prunable columns and tells the planner its true size.
-    It is removed when the application ends.
+    It is removed by ``release``, or else when the application ends.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(_scratch_folder(spark.sparkContext, shared_folder(spark)), "table")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(folder))
+    table = spark.read.schema(rows.schema).parquet(str(folder))
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing reads any more. Other DataFrames are ignored."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
