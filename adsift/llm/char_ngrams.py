@@ -1,0 +1,61 @@
+"""The character n-grams of words as integers, and their counts over a corpus.
+
+A *gram* is a character with the three before it, 16 bits each and the latest lowest, so its last n characters
+are ``gram & MASKS[n - 1]``. Letters are lower-cased; all else, and both ends of a word, count as ``BLANK``.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adsift.functions.expressions import ColumnOrName, column
+from adsift.llm.batches import bound_batches, python_strings, split_words, whole_text
+
+ORDER, CHARACTER_BITS = 4, 16
+MASKS = (0xFFFF, 0xFFFF_FFFF, 0xFFFF_FFFF_FFFF, -1)
+BLANK = ord(" ")
+
+# Characters beyond 16 bits share the numbers of the surrogates, which no text has.
+_SURROGATES = range(0xD800, 0xE000)
+
+
+def folded(code_points: np.ndarray) -> np.ndarray:
+    """Code points in 16 bits."""
+    return np.where(code_points > MASKS[0], _SURROGATES.start + code_points % len(_SURROGATES), code_points)
+
+
+def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The grams that end in a letter or just after one, and for each the number of its word, in order."""
+    lower, gap = pc.utf8_lower(words), " " * (ORDER - 1)
+    points = np.frombuffer(gap.join(["", *python_strings(lower), ""]).encode("utf-32-le"), "<u4")
+    is_letter = np.strings.isalpha(points.view("<U1"))
+    points = np.where(is_letter, folded(points), BLANK).astype(np.int64)
+    ends = np.flatnonzero(is_letter[1:] | is_letter[:-1]) + 1
+    grams = points[ends]
+    for back in range(1, ORDER):
+        grams |= points[ends - back] << (back * CHARACTER_BITS)
+    word_of_point = np.repeat(np.arange(len(words)), pc.utf8_length(lower).to_numpy() + len(gap))
+    return grams, word_of_point[ends - len(gap)]
+
+
+def count_grams(docs: DataFrame, group: ColumnOrName) -> DataFrame:
+    """Per integer ``group`` of documents, every ``gram`` of their whole texts with its ``count``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in pc.unique(batch["group"]):
+                words = split_words(batch["text"].filter(pc.equal(batch["group"], number)))
+                grams, word_of_gram = word_grams(words.vocabulary)
+                distinct = pa.array(grams).dictionary_encode()
+                counts = np.bincount(distinct.indices.to_numpy(), np.bincount(words.codes)[word_of_gram])
+                columns = [pa.repeat(number, len(counts)), distinct.dictionary, counts.astype(np.int64)]
+                yield pa.record_batch(columns, ["group", "gram", "count"])
+
+    bound_batches(docs.sparkSession)
+    texts = docs.select(column(group).cast("int").alias("group"), whole_text("text").alias("text"))
+    per_batch = texts.mapInArrow(count, "group int, gram bigint, count bigint")
+    return per_batch.groupBy("group", "gram").agg(F.sum("count").alias("count"))

@@ -1,0 +1,28 @@
+"""Logistic regression on a table that is small because Spark has aggregated or sampled it."""
+
+import numpy as np
+
+_RIDGE = 0.05
+_MAX_STEPS, _TOLERANCE = 200, 1e-7
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 * (1 + np.tanh(log_odds / 2))
+
+
+def fit_logistic(features: np.ndarray, positive: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The weights for rows that occur ``counts`` times and are ``positive`` with that probability.
+
+    Newton's method, with a small ridge and with steps of bounded length.
+    """
+    weights = np.zeros(features.shape[1])
+    for _ in range(_MAX_STEPS):
+        predicted = sigmoid(features @ weights)
+        gradient = features.T @ (counts * (predicted - positive)) + _RIDGE * weights
+        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), gradient)
+        longest = np.abs(step).max(initial=0)
+        weights -= step / max(longest, 1)
+        if longest < _TOLERANCE:
+            break
+    return weights

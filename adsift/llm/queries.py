@@ -1,0 +1,179 @@
+"""Each operator applied to the whole ``documents`` table of a folder, with one compact row per document or piece.
+
+Tokenizer files are taken from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR`` names.
+"""
+
+import hashlib
+import os
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adsift.llm.batches import map_batches
+from adsift.llm.bpe import ByteBpe
+from adsift.llm.digest_index import DigestIndex
+from adsift.llm.jaccard import JaccardJoin
+from adsift.llm.language import LanguageModel
+from adsift.llm.licenses import scan_licenses
+from adsift.llm.packing import pack_documents, packed_pieces
+from adsift.llm.pii import PiiModel
+from adsift.llm.pii_labelers import KINDS
+from adsift.llm.quality import apply_rules
+from adsift.llm.token_files import read_token_files, write_token_files
+from adsift.llm.tokens import DocumentTokenizer, ids_crc32, little_endian
+from adsift.llm.toxicity import ToxicityModel
+from adsift.operators.sizing import spread
+from adsift.sources.storage import output_folder
+
+# A smaller share of a table is not worth a task that has to load a model first.
+_LEAST_TASK_BYTES = 1 << 20
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``; one of a few large row groups is shared out among the cores."""
+    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", _LEAST_TASK_BYTES)
+
+
+def held_out() -> Column:
+    """The fifth of the documents whose labels no model learns from."""
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5, F.lit(0)).alias("held_out")
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, the quality rules that it breaks, and whether it is kept.
+
+    ``base_failed`` marks what no table of rules can save: under 50 words, or over half of them repeated.
+    """
+    base_failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
+    return apply_rules(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        (F.col("kept") & ~base_failed).alias("kept"),
+        F.array_join("broken_rules", ",").alias("broken_rules"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every text, and give the number of ids and the SHA-256 of both results."""
+    bpe = ByteBpe.from_file(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    encoded = read_documents(spark, data_dir).select("doc_id", bpe.encode("text").alias("ids"))
+    ids_sha256 = map_batches(
+        lambda lists: pa.array([hashlib.sha256(ids).hexdigest() for ids in little_endian(lists)], pa.string()),
+        "ids",
+        "string",
+    )
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids").select(
+        "doc_id", "n_tokens", ids_sha256.alias("ids_sha256"), F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return JaccardJoin(read_documents(spark, data_dir)).components()
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Enter the documents into a digest index, by default a new one, and tell which of equal texts stays."""
+    index = DigestIndex(spark, output_folder(spark, index_dir, "digest_index"))
+    verdicts = index.add(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its base spans counted by kind and digested, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_documents(spark, data_dir)
+    base = F.filter("spans", lambda span: span.is_base)
+    return docs.select("doc_id", PiiModel.fit(docs).spans("text").alias("spans")).select(
+        "doc_id",
+        *[count_of(kind.name) for kind in KINDS if kind.is_base],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where licences are named, and the labels of those and of all notices that it contains."""
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from the documents that are not held out, and identify that of every document."""
+    docs = read_documents(spark, data_dir)
+    model = LanguageModel.fit(docs.where(~held_out()))
+    spans = F.transform("found.spans", lambda span: F.concat_ws(":", span.lang, span.start, span.end))
+    return docs.select("doc_id", model.identify("text").alias("found")).select(
+        "doc_id",
+        held_out(),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def export_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents' ids as Arrow files to ``tokens``, and report each one's place and checksum from them."""
+    tokenizer = DocumentTokenizer(_tokenizer_file(tokenizer_dir, "word_bpe_49k.json"), end_id=2)
+    folder = output_folder(spark, output_dir, "token_ids") / "tokens"
+    write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer, folder)
+    stored = read_token_files(spark, folder).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    return stored.select("doc_id", "start", "n_tokens", ids_crc32("token_ids").alias("ids_crc32"))
+
+
+def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1024 ids, and tell where each piece lies."""
+    return training_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("token_ids")
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of the packed ``docs``, each with its ``token_ids`` and their checksum."""
+    tokenizer = DocumentTokenizer(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), end_id=0)
+    return packed_pieces(pack_documents(docs, tokenizer)).select(
+        "doc_id",
+        "start",
+        "length",
+        ids_crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "token_ids",
+    )
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labels that are not held out, and score every document for toxicity."""
+    docs = read_documents(spark, data_dir)
+    scored = docs.select("doc_id", toxicity_model(docs, data_dir).score("text").alias("score"))
+    return scored.select("doc_id", held_out(), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model of ``docs`` and of those rows of the table ``labels`` that are not held out."""
+    return ToxicityModel.fit(docs, docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where(~held_out()))
+
+
+def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

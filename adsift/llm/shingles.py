@@ -1,0 +1,40 @@
+"""A text as the sorted set of the 64-bit hashes of its word n-grams."""
+
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+
+from adsift.llm.batches import owners, python_strings, split_words
+
+# An odd multiplier without structure: 2 ** 64 divided by the golden ratio.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Per text, its distinct runs of ``width`` words, with A to Z lower-cased, in ascending order of hash.
+
+    A shorter text is one shingle, and a text without words has none.
+    """
+    words = split_words(pc.ascii_lower(texts))
+    spellings = python_strings(words.vocabulary.cast(pa.binary()))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+    # Zeros between the texts keep shingles from reaching into the next one.
+    gap = width - 1
+    padded = np.zeros(len(words.codes) + gap * (len(texts) + 1), np.uint64)
+    padded[np.arange(len(words.codes)) + gap * owners(words.offsets)] = hashes[words.codes]
+    shingles = np.zeros(len(padded) - gap, np.uint64)
+    for word in range(width):
+        shingles += padded[word : word + len(shingles)]
+        shingles *= _MIXER
+        shingles ^= shingles >> np.uint64(32)
+
+    sets = []
+    for number, (first, end) in enumerate(pairwise(words.offsets.tolist())):
+        start, count = first + gap * number, max(end - first - gap, min(end - first, 1))
+        ordered = np.sort(shingles[start : start + count].view(np.int64))
+        sets.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))
+    return sets

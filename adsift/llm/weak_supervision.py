@@ -1,0 +1,31 @@
+"""Probabilistic labels from the votes of unreliable labelers, without any true labels (Ratner et al. 2016).
+
+It works on the distinct patterns of votes with their counts, so its cost does not depend on the corpus.
+"""
+
+import numpy as np
+
+from adsift.llm.logistic import sigmoid
+
+# Before any data, a labeler counts as right on 8 of 10 votes. It is always taken to be better than chance.
+_PRIOR_RIGHT, _PRIOR_VOTES = 8.0, 10.0
+_ACCURACY_RANGE = (0.6, 0.99)
+
+_MAX_STEPS, _TOLERANCE = 200, 1e-7
+
+
+def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each labeler's accuracy and each pattern's probability of being positive, by expectation-maximisation.
+
+    ``votes`` has a row per pattern and a column per labeler: 1, -1, or 0 to abstain. Labelers are taken to err
+    independently (Dawid and Skene 1979), so one that often contradicts the others loses weight.
+    """
+    accuracies = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
+    for _ in range(_MAX_STEPS):
+        positive = sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
+        right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
+        before = accuracies
+        accuracies = np.clip((right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES), *_ACCURACY_RANGE)
+        if np.allclose(accuracies, before, rtol=0, atol=_TOLERANCE):
+            break
+    return accuracies, positive
