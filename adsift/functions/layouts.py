@@ -63,7 +63,7 @@ def _naming_steps(name: str, markup: str) -> tuple[Step, ...]:
 def _parts_reader() -> Callable[[str], list[str]]:
     read = page_reader(_naming_steps)
     parts = Memo(lambda element: f"{_label(element.parent)}>{_label(element)}")
-    return lambda source: sorted({parts[element] for element in set(read(source).nestings) if element.path})
+    return lambda source: sorted({parts[element] for element in set(read(source).nestings) if element.depth})
 
 
 def _candidates_reader() -> Callable[[str], list]:
@@ -72,23 +72,29 @@ def _candidates_reader() -> Callable[[str], list]:
 
 
 def _label(element: Nesting) -> str:
-    if not element.path:
+    if not element.depth:
         return ""
     names = [_DIGITS.sub("0", step.class_token or step.attr_value) for step in element.tag.mark]
     return ".".join([element.tag.name, *names])
 
 
 def _candidate_selectors(page: Page) -> list[tuple[tuple[Step, ...], str]]:
-    first_texts = {}
+    first_texts, named_above = {}, {}
     for place, nesting in enumerate(page.nestings):
-        if nesting.container.path and nesting.container not in first_texts and (text := page.text(place)):
+        if nesting.depth > 1:
+            named_above[nesting] = nesting.parent if nesting.parent.tag.mark else named_above.get(nesting.parent)
+        if nesting.container.depth and nesting.container not in first_texts and (text := page.text(place)):
             first_texts[nesting.container] = text
-    proposed, results = set(), {}
+    proposed, results, credited = set(), {}, set()
     for element, text in first_texts.items():
-        own = [Step(element.tag.name), *element.tag.mark]
-        named_ancestors = [ancestor.tag.mark for ancestor in element.path[:-1] if ancestor.tag.mark]
-        for step in own:
-            proposed.update([(step,)], [(outer, step) for mark in named_ancestors[-1:] for outer in mark])
-            for steps in [(step,), *((outer, step) for mark in named_ancestors for outer in mark)]:
-                results.setdefault(steps, text)
+        for step in (Step(element.tag.name), *element.tag.mark):
+            ancestor = named_above.get(element)
+            proposed.update([(step,)], [] if ancestor is None else [(outer, step) for outer in ancestor.tag.mark])
+            results.setdefault((step,), text)
+            # Above an ancestor that already has a first text for this step, all others have one too.
+            while ancestor is not None and (ancestor, step) not in credited:
+                credited.add((ancestor, step))
+                for outer in ancestor.tag.mark:
+                    results.setdefault((outer, step), text)
+                ancestor = named_above.get(ancestor)
     return [(steps, text) for steps, text in results.items() if steps in proposed]

@@ -53,9 +53,6 @@ _IMPLIED_ENDS = (
     (_names("a"), _names("a"), _SPECIAL),
 )
 
-# Browsers nest no deeper either. The limit keeps a page of unclosed tags from taking quadratic time.
-_MAX_DEPTH = 512
-
 _PAGES_PER_READER = 2_000
 
 _SPACE = r" \t\n\f"
@@ -132,18 +129,27 @@ class Tag:
 
 
 class Nesting(Memo):
-    """An element, known by its tag and those of its ancestors. ``nesting[tag]`` is the nesting after that tag."""
+    """An element, known by its tag and those of its ancestors. ``nesting[tag]`` is the nesting after that tag.
+
+    Unclosed tags can nest elements to any ``depth``. So besides its parent each one points to a farther
+    ancestor and knows the names that it passes over, which makes a search upwards logarithmic (Myers 1983).
+    """
 
     __hash__, __eq__ = object.__hash__, object.__eq__
 
     def __init__(self, tag: Tag | None = None, parent: "Nesting | None" = None):
         super().__init__(self._after)
-        self.tag, self.parent = tag, parent
-        self.path: tuple[Nesting, ...] = () if parent is None else (*parent.path, self)
+        self.tag, self.parent, self.container = tag, parent, self
         self._children = Memo(lambda child: Nesting(child, self))
-        in_foreign = any(element.tag.name in _FOREIGN for element in self.path)
-        is_empty = tag is not None and (tag.name in _VOID or (tag.self_closing and in_foreign))
-        self.container = parent if is_empty else self
+        self.depth, self._in_foreign, self._farther, self._passed = 0, False, self, frozenset()
+        if parent is None:
+            return
+        self.depth, self._in_foreign = parent.depth + 1, parent._in_foreign or tag.name in _FOREIGN
+        if tag.name in _VOID or (tag.self_closing and self._in_foreign):
+            self.container = parent
+        self._farther, self._passed, above = parent, frozenset([tag.name]), parent._farther
+        if parent.depth - above.depth == above.depth - above._farther.depth:
+            self._farther, self._passed = above._farther, self._passed | parent._passed | above._passed
 
     def _after(self, tag: Tag | None) -> "Nesting":
         nesting = self.container
@@ -154,7 +160,7 @@ class Nesting(Memo):
         for starts, ended, shields in _IMPLIED_ENDS:
             if tag.name in starts and (element := nesting._innermost(ended, shields)) is not None:
                 nesting = element.parent
-        return (nesting if len(nesting.path) < _MAX_DEPTH else nesting.parent)._children[tag]
+        return nesting._children[tag]
 
     def _after_end(self, name: str) -> "Nesting":
         if name in _TABLE | _CELLS | _SECTIONS or name == "tr":
@@ -165,11 +171,14 @@ class Nesting(Memo):
         return self if element is None or name in ("body", "html") else element.parent
 
     def _innermost(self, names: frozenset[str], shields: frozenset[str]) -> "Nesting | None":
-        for element in reversed(self.path):
+        element = self
+        while element.depth:
             if element.tag.name in names:
                 return element
             if element.tag.name in shields:
                 break
+            is_clear = element._passed.isdisjoint(names) and element._passed.isdisjoint(shields)
+            element = element._farther if is_clear else element.parent
         return None
 
 
@@ -184,7 +193,7 @@ class Page:
     @cached_property
     def marks(self) -> set[Hashable]:
         """The distinct marks of the page's elements."""
-        return {nesting.tag.mark for nesting in set(self.nestings) if nesting.path}
+        return {nesting.tag.mark for nesting in set(self.nestings) if nesting.depth}
 
     def opens_element(self, place: int) -> bool:
         """Whether a start tag stands at ``place``; ``nestings[place]`` is then its element."""
@@ -200,11 +209,11 @@ class Page:
 
     def extent(self, start: int) -> Iterator[int]:
         """The places within the element that opens at ``start``, that one included."""
-        depth = len(self.nestings[start].path)
+        depth = self.nestings[start].depth
         if self.nestings[start].container is self.nestings[start]:
             yield start
             for place in range(start + 1, len(self.nestings)):
-                if len(self.nestings[place].path) - self.opens_element(place) < depth:
+                if self.nestings[place].depth - self.opens_element(place) < depth:
                     return
                 yield place
 

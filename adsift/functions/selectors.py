@@ -93,7 +93,8 @@ def page_scraper(selectors: Sequence[Selector]) -> Callable[[str], list[list[str
     """A function that gives each selector's values in a page. It reads a page only if some selector may match."""
     attributes = Memo(attributes_of)
     read, may_match = page_reader(_steps_met(selectors, attributes)), _prefilter(selectors)
-    wanted_at = Memo(lambda nesting: _wanted_at(nesting, selectors))
+    progress = Memo(lambda nesting: _progress_above(nesting, selectors, progress))
+    wanted_at = Memo(lambda nesting: _wanted_at(nesting, selectors, progress))
     child_steps = [(n, child.step) for n, selector in enumerate(selectors) for child in selector.children]
 
     def scrape(source: str) -> list[list[str]]:
@@ -141,15 +142,25 @@ def _prefilter(selectors: Sequence[Selector]) -> Callable[[str], bool]:
     return may_match
 
 
-def _wanted_at(nesting: Nesting, selectors: Sequence[Selector]) -> list[tuple[int, bool]]:
+def _progress_above(nesting: Nesting, selectors: Sequence[Selector], progress: Memo) -> list[int]:
+    """Per selector, how many of its steps the ancestors meet in order. A page shows a parent before its child."""
+    if nesting.depth <= 1:
+        return [0] * len(selectors)
+    before, mark = progress[nesting.parent], nesting.parent.tag.mark
+    if not mark:
+        return before
+    return [met + (not mark.isdisjoint(selector.steps[met : met + 1])) for met, selector in zip(before, selectors)]
+
+
+def _wanted_at(nesting: Nesting, selectors: Sequence[Selector], progress: Memo) -> list[tuple[int, bool]]:
     """The selectors, by number, that want something at this nesting, and whether it is the element or the text."""
+    of_element, of_text = ((element, progress[element]) for element in (nesting, nesting.container))
     wanted = []
     for n, selector in enumerate(selectors):
         takes_element = bool(selector.attribute is not None or selector.whole_text or selector.children)
-        marks = [element.tag.mark for element in (nesting if takes_element else nesting.container).path]
-        ancestors = iter(marks[:-1])
-        is_met = bool(marks and selector.steps) and selector.steps[-1] in marks[-1]
-        if is_met and all(any(step in mark for mark in ancestors) for step in selector.steps[:-1]):
+        element, met_above = of_element if takes_element else of_text
+        is_met = bool(element.depth and selector.steps) and selector.steps[-1] in element.tag.mark
+        if is_met and met_above[n] >= len(selector.steps) - 1:
             wanted.append((n, takes_element))
     return wanted
 
