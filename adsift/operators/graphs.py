@@ -1,6 +1,7 @@
 """Iterative jobs on a table of edges ``(source, target)``. Every pass ends in a table in the shared folder."""
 
-from itertools import count
+from functools import reduce
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,48 +10,48 @@ from pyspark.sql import functions as F
 from adsift.functions.expressions import ColumnOrName
 from adsift.operators.blocks import map_blocks
 from adsift.operators.chains import chain_depths, tree_roots, walk_in_blocks
-from adsift.operators.joins import lookup_join
-from adsift.operators.sizing import fits_broadcast, shuffle_partitions
-from adsift.sources.storage import materialize, release
+from adsift.operators.joins import NO_HOT_KEYS, keep_keys, lookup_join
+from adsift.operators.sizing import fits_broadcast
+from adsift.sources.storage import GrowingTable, materialize, materialize_bucketed, release
 
 # A search that is still going after this many passes takes a shortcut.
 _PASSES_PER_SHORTCUT = 8
 
-# The node that stands for "everywhere": pages without links pass their score to it.
-_EVERYWHERE = -1
+# PageRank plans this many of its rounds as one query, and then writes them out.
+_ROUNDS_PER_TABLE = 5
 
 
 def shortest_depths(starts: DataFrame, edges: DataFrame, locality: ColumnOrName = "node") -> DataFrame:
     """Every ``node`` reachable from the distinct start nodes, with the fewest edges to it as ``depth``.
 
-    Each pass follows the edges of the nodes whose depth has just improved. A long path would cost one pass
-    per edge, so from time to time the search runs ahead: along unbranched stretches by pointer jumping, and
-    over all edges within a ``locality``. Where that was not the shortest way, later passes correct it.
+    Each pass follows the edges of the nodes whose depth has just improved, and shuffles and writes only those.
+    A long path would cost one pass per edge, so from time to time the search runs ahead: along unbranched
+    stretches by pointer jumping, and over all edges within a ``locality``. Where that was not the shortest
+    way, later passes correct it.
     """
     starts = materialize(starts.select("node", F.lit(0).cast("bigint").alias("depth")))
     edges = edges.where("source != target").select("source", "target")
     edges = materialize(lookup_join(edges, starts.toDF("target", "depth"), "target", "left_anti").distinct())
-    improved, best = starts, starts.limit(0)
+    improved, found = starts, GrowingTable(starts)
     for pass_no in count(1):
-        offers = edges.join(improved.toDF("source", "depth"), "source").select(
-            F.col("target").alias("node"), (F.col("depth") + 1).alias("depth")
-        )
+        sources = improved.toDF("source", "depth")
+        followed = keep_keys(edges, sources.select("source")).join(sources, "source")
+        offers = followed.select(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
         if pass_no % _PASSES_PER_SHORTCUT == 0:
             jumped = chain_depths(offers, _only_links(edges), locality)
             offers = walk_in_blocks(jumped, edges.toDF("node", "next"), locality).drop("next")
-        compared = (
-            offers.unionByName(best.withColumn("before", F.col("depth")), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.min("depth").alias("depth"),
-                (~F.equal_null(F.min("depth"), F.min("before"))).alias("improved"),
-            )
-        )
-        compared = materialize(compared)
-        improved, best = compared.where("improved").drop("improved"), compared.drop("improved")
+        offers = materialize(_least_depths(offers))
+        before = keep_keys(found.rows, offers.select("node")).toDF("known", "before")
+        no_better = (F.col("node") == F.col("known")) & (F.col("depth") >= F.col("before"))
+        improved, spent = materialize(offers.join(before, no_better, "left_anti")), improved
+        release(offers, spent)
         if improved.isEmpty():
-            break
-    return starts.unionByName(best)
+            return _least_depths(found.rows)
+        found.append(improved)
+
+
+def _least_depths(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min("depth").alias("depth"))
 
 
 def _only_links(edges: DataFrame) -> DataFrame:
@@ -106,32 +107,40 @@ def _root(parents: dict, node: object) -> object:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Add the PageRank ``score`` to ``nodes``, whose non-negative ``id`` the distinct ``edges`` refer to.
+    """Add the PageRank ``score`` to ``nodes``, whose ``id`` the distinct ``edges`` refer to.
 
     Scores start out equal. Nodes without outgoing edges share their score among all nodes.
+
+    Each round passes the scores along the edges and then shares out evenly what is missing from 1. Both are
+    linear, so a score is a weighted sum of *flows*: what reaches the node in 0, 1, 2 ... steps if every node
+    starts with 1. Flows need no global sum between rounds, and their totals give the weights afterwards.
     """
-    out_links = edges.groupBy(F.col("source").alias("id")).agg(F.collect_list("target").alias("targets"))
-    out_links = nodes.select("id").join(out_links, "id", "left")
-    out_links = materialize(
-        out_links.withColumn("targets", F.coalesce("targets", F.array(F.lit(_EVERYWHERE))))
-    )
-    node_count = out_links.count()
+    node_count = nodes.count()
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
-    if not fits_broadcast(out_links):
-        # The links are shuffled once; from then on only scores travel.
-        out_links = (
-            out_links.repartition(shuffle_partitions(nodes), "id").sortWithinPartitions("id").persist()
-        )
-
-    score, received = F.lit(1 / node_count), nodes.select("id", F.lit(0.0).alias("received")).limit(0)
-    for _ in range(iterations):
-        shares = out_links.join(received, "id", "left").select(
-            "targets", (score / F.size("targets")).alias("share")
-        )
-        sent = shares.select(F.explode("targets").alias("id"), "share")
-        received = materialize(sent.groupBy("id").agg(F.sum("share").alias("received")))
-        unlinked = sum(row.received for row in received.where(F.col("id") == _EVERYWHERE).collect())
-        score = (1 - damping + damping * unlinked) / node_count + damping * F.zeroifnull("received")
-    out_links.unpersist()
-    return nodes.join(received, "id", "left").select(*nodes.columns, score.alias("score"))
+    out_links = edges.groupBy(F.col("source").alias("id")).agg(F.collect_list("target").alias("targets"))
+    if not fits_broadcast(out_links := materialize(out_links)):
+        out_links = materialize_bucketed(out_links, "id")
+
+    flow = nodes.select("id", F.lit(1.0).alias("flow"), F.lit(0).alias("steps"))
+    flows = [flow]
+    for rounds in batched(range(1, iterations + 1), _ROUNDS_PER_TABLE):
+        planned = [flow := _passed_on(flow, out_links, damping).withColumn("steps", F.lit(steps)) for steps in rounds]
+        flows.append(materialize(reduce(DataFrame.union, planned)))
+        flow = flows[-1].where(F.col("steps") == rounds[-1])
+    flows = reduce(DataFrame.union, flows)
+
+    totals, weights = dict(flows.groupBy("steps").sum("flow").collect()), []
+    for _ in range(iterations + 1):
+        passed_on = sum(weight * totals.get(steps, 0) for steps, weight in enumerate(weights, start=1))
+        weights.insert(0, (1 - passed_on) / node_count)
+    score = F.sum(F.lit(weights)[F.col("steps")] * F.col("flow"))
+    return nodes.join(flows.groupBy("id").agg(score.alias("score")), "id").select(*nodes.columns, "score")
+
+
+def _passed_on(flow: DataFrame, out_links: DataFrame, damping: float) -> DataFrame:
+    senders = lookup_join(flow, out_links, "id", "inner", NO_HOT_KEYS)
+    sent = senders.select("targets", (damping * F.col("flow") / F.size("targets")).alias("share"))
+    # The next round's join would add this filter itself, and so keep the two from sharing one shuffle.
+    sent = sent.select(F.explode("targets").alias("id"), "share").where(F.isnotnull("id"))
+    return sent.groupBy("id").agg(F.sum("share").alias("flow"))

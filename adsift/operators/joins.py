@@ -1,10 +1,12 @@
 """Joins made for hot keys, such as a pinned ad or the largest host, and for rows too wide to shuffle."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adsift.functions.expressions import ColumnOrName
 from adsift.operators.bloom import might_contain
 from adsift.operators.sizing import fits_broadcast, shuffle_partitions
 from adsift.sources.storage import materialize
@@ -12,26 +14,36 @@ from adsift.sources.storage import materialize
 # Only the most frequent keys can overload a task; all others are joined unsalted.
 _HOT_KEY_CANDIDATES = 100
 
+# For rows that hold each key only a few times.
+NO_HOT_KEYS: Mapping[int, int] = {}
+
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot_keys: bool = True
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot_keys: Mapping[int, int] | None = None
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per ``key``, however unevenly ``rows`` use the keys.
 
-    A table within the broadcast threshold is broadcast. Otherwise an extra pass over the keys of ``rows``
-    finds the hot ones; their rows are salted over many tasks and only their table rows are copied. A caller
-    whose keys are distinct saves that pass with ``hot_keys=False``.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    A table within the broadcast threshold is broadcast. Otherwise the rows of the ``hot_keys`` are salted over
+    many tasks, and only their table rows are copied. Unless the caller knows those keys, an extra pass over
+    ``rows`` finds them. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), key, how)
-    elif hot_keys and (tasks_per_key := _tasks_per_hot_key(rows, key)):
-        joined = _salted_join(rows, table, key, how, tasks_per_key)
+    elif hot_keys := find_hot_keys(rows, key) if hot_keys is None else hot_keys:
+        joined = _salted_join(rows, table, key, how, hot_keys)
     else:
         joined = rows.join(table, key, how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def find_hot_keys(rows: DataFrame, key: ColumnOrName) -> dict[int, int]:
+    """By its hash, over how many tasks to spread each key with more than half a shuffle partition's share."""
+    frequent = F.call_function("approx_top_k", F.xxhash64(key), F.lit(_HOT_KEY_CANDIDATES))
+    total, candidates = rows.agg(F.count("*"), frequent).first()
+    rows_per_task = max(total / (2 * shuffle_partitions(rows)), 1)
+    return {hashed: math.ceil(count / rows_per_task) for hashed, count in candidates if count > rows_per_task}
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Make a lookup table's size known. Estimates ignore filters, so one that seems large is written out."""
     return table if fits_broadcast(table) else materialize(table)
@@ -60,10 +72,8 @@ def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return probed.where("NOT _likely").union(compared.where("_key IS NULL").drop("_key")).drop("_likely")
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, tasks_per_key: dict[int, int]
-) -> DataFrame:
-    tasks = F.map_from_arrays(F.lit(list(tasks_per_key)).cast("array<bigint>"), F.lit(list(tasks_per_key.values())))
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot_keys: Mapping[int, int]) -> DataFrame:
+    tasks = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot_keys.items())})")
     salts = F.coalesce(tasks[F.xxhash64(F.col(key).cast(rows.schema[key].dataType))], F.lit(1))
     # Unlike a random number, this salt sends each row of a recomputed partition the same way again. The
     # partition's number parts equal rows, so no task gets many more of them than one had before.
@@ -71,11 +81,3 @@ def _salted_join(
     salted_rows = rows.withColumn("_salt", F.pmod(salt, salts).cast("int"))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_table, [key, "_salt"], how).drop("_salt")
-
-
-def _tasks_per_hot_key(rows: DataFrame, key: str) -> dict[int, int]:
-    """By its hash, over how many tasks to spread each key with more than half a shuffle partition's share."""
-    frequent = F.call_function("approx_top_k", F.xxhash64(key), F.lit(_HOT_KEY_CANDIDATES))
-    total, candidates = rows.agg(F.count("*"), frequent).first()
-    rows_per_task = max(total / (2 * shuffle_partitions(rows)), 1)
-    return {value: math.ceil(count / rows_per_task) for value, count in candidates if count > rows_per_task}

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsift.functions.expressions import ColumnOrName, required
+from adsift.functions.expressions import ColumnOrName, bind, required
 from adsift.functions.selectors import Selector, select_values
 from adsift.functions.urls import page_base, resolve_href, url_key, without_fragment
 from adsift.operators.sizing import spread
@@ -82,4 +82,8 @@ def linked_key(href: ColumnOrName, page_url: str = "url") -> Column:
 
 def linked_keys(hrefs: ColumnOrName) -> Column:
     """``linked_key`` for each of a page's hrefs."""
-    return F.transform(hrefs, lambda href: linked_key(href))
+
+    def keys_from(base: Column) -> Column:
+        return F.transform(hrefs, lambda href: url_key(resolve_href(base, href)))
+
+    return bind(F.when(F.size(hrefs) > 0, page_base("url", "base_href")), keys_from)

@@ -1,5 +1,6 @@
 """Which URLs a crawl may request: those on an allowed domain that their origin's robots rules permit."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -75,17 +76,21 @@ def current_rules(fetches: DataFrame, agent: str = DEFAULT_AGENT) -> DataFrame:
     return rules_by_origin(current_pages(robots_fetches(fetches), rules_of_fetch(agent)))
 
 
-def mark_permitted(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def mark_permitted(rows: DataFrame, rules: DataFrame, hot_origins: Mapping[int, int] | None = None) -> DataFrame:
     """Add ``permitted``: whether the ``rules`` of its origin let a crawler request the row's ``url_key``."""
     return (
-        lookup_join(rows.withColumn("origin", origin_of("url_key")), rules, "origin")
+        lookup_join(rows.withColumn("origin", origin_of("url_key")), rules, "origin", hot_keys=hot_origins)
         .withColumn("permitted", F.isnull(forbidding_pattern("rules", "url_key")))
         .drop("origin", "rules")
     )
 
 
 def mark_refusal(
-    rows: DataFrame, domains: AllowedDomains, rules: DataFrame, is_start: Column | None = None
+    rows: DataFrame,
+    domains: AllowedDomains,
+    rules: DataFrame,
+    is_start: Column | None = None,
+    hot_origins: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Add ``refusal``: why the row's ``url_key`` is not requested, or null if it is.
 
@@ -95,6 +100,5 @@ def mark_refusal(
     refusal = (
         F.when(F.isnull("url_key"), "invalid").when(~onsite, "offsite").when(~F.col("permitted"), "robots")
     )
-    return (
-        mark_permitted(domains.mark(rows), rules).withColumn("refusal", refusal).drop("onsite", "permitted")
-    )
+    marked = mark_permitted(domains.mark(rows), rules, hot_origins)
+    return marked.withColumn("refusal", refusal).drop("onsite", "permitted")

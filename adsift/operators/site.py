@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName
 from adsift.functions.robots import DEFAULT_AGENT
-from adsift.operators.joins import lookup_join, measured
+from adsift.functions.urls import origin_of
+from adsift.operators.joins import NO_HOT_KEYS, find_hot_keys, lookup_join, measured
 from adsift.operators.pages import current_pages, is_redirect, is_success
 from adsift.operators.policy import AllowedDomains, mark_refusal, rules_by_origin, rules_of_fetch
 from adsift.operators.redirects import redirect_destinations
-from adsift.sources.storage import materialize
+from adsift.operators.sizing import fits_broadcast
+from adsift.sources.storage import materialize, materialize_bucketed
 
 
 class StoredSites:
@@ -32,18 +34,22 @@ class StoredSites:
         self.pages = materialize(current_pages(fetches, "url", "location", rules_of_fetch(agent), *content))
         self._domains = AllowedDomains(domains)
         self._rules = measured(rules_by_origin(self.pages))
+        # Requests go where the pages are, so the largest origins are looked for once and not per lookup.
+        self._hot_origins = None if fits_broadcast(self._rules) else find_hot_keys(self.pages, origin_of("url_key"))
 
     def screen(self, requests: DataFrame, is_start: Column | None = None) -> DataFrame:
         """Add ``refusal``: ``invalid``, ``offsite``, ``robots`` or null, by the row's ``url_key``."""
-        return mark_refusal(requests, self._domains, self._rules, is_start)
+        return mark_refusal(requests, self._domains, self._rules, is_start, self._hot_origins)
 
-    def lookup(self, requests: DataFrame, is_start: Column | None = None) -> DataFrame:
+    def lookup(self, requests: DataFrame, is_start: Column | None = None, distinct: bool = False) -> DataFrame:
         """Add what a crawler would get for each row's ``url_key``: ``outcome``, ``final_key``, ``fetch_id``.
 
         The outcome is a refusal, ``missing``, ``too_many_redirects``, ``http_error`` or ``ok``. Every target
         of a redirect is screened again. ``final_key`` is the page reached, or the key found missing.
+        Requests that are known to be ``distinct`` are not searched for hot keys.
         """
-        screened = self.screen(lookup_join(requests, self._destinations, "url_key"), is_start)
+        found = lookup_join(requests, self._destinations, "url_key", hot_keys=NO_HOT_KEYS if distinct else None)
+        screened = self.screen(found, is_start)
         admitted = F.isnull("refusal")
         return screened.withColumns(
             {
@@ -55,7 +61,7 @@ class StoredSites:
 
     @cached_property
     def _destinations(self) -> DataFrame:
-        """The end of an admitted request, for every stored key."""
+        """The end of an admitted request, for every stored key. If large, it is shuffled once for all lookups."""
         direct = self.pages.where(~is_redirect()).select(
             "url_key",
             F.lit("landed").alias("outcome"),
@@ -67,7 +73,7 @@ class StoredSites:
             "url_key", "outcome", "final_key", "fetch_id", F.col("final_status").alias("status")
         )
         outcome = F.col("outcome")
-        return direct.unionByName(redirected).select(
+        destinations = direct.unionByName(redirected).select(
             "url_key",
             F.when(outcome != "landed", outcome)
             .when(is_success(), "ok")
@@ -76,6 +82,7 @@ class StoredSites:
             "final_key",
             "fetch_id",
         )
+        return destinations if fits_broadcast(destinations) else materialize_bucketed(destinations, "url_key")
 
 
 def reached_pages(looked_up: DataFrame, *groups: str) -> DataFrame:

@@ -16,6 +16,8 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from adsift.operators.sizing import shuffle_partitions
+
 log = logging.getLogger(__name__)
 
 
@@ -127,6 +129,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """``materialize`` for a table that is joined on ``key`` again and again: no such join has to shuffle it."""
+    spark, buckets = rows.sparkSession, shuffle_partitions(rows)
+    folder = OwnFolder(_scratch_folder(spark.sparkContext, shared_folder(spark)), "table")
+    name = f"adsift_{folder.name.replace('-', '_')}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=str(folder))
+    table = spark.table(name)
+    # The DataFrame keeps what it needs of the catalog's entry.
+    spark.sql(f"DROP TABLE {name}")
+    _scratch_tables[table] = folder
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of results of ``materialize`` that nothing reads any more. Other DataFrames are ignored."""
     for table in tables:
@@ -134,6 +150,19 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
+class GrowingTable:
+    """A scratch table that a loop appends to, so that a pass writes only what it adds."""
+
+    def __init__(self, first_rows: DataFrame):
+        self.rows = materialize(first_rows)
+        self._folder = str(_scratch_tables.pop(self.rows))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. A DataFrame made from ``self.rows`` before does not see them."""
+        rows.select(self.rows.columns).to(self.rows.schema).write.mode("append").parquet(self._folder)
+        self.rows = rows.sparkSession.read.schema(self.rows.schema).parquet(self._folder)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
     """The folder that the caller chose, or else a new one for this run of ``job`` in the shared folder."""
     if output_dir is not None:

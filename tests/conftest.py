@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from adsift.functions import selectors
 from adsift.operators import blocks
 from adsift.session import build_session
 from tests import odd_rows
@@ -16,9 +17,10 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A time zone far from UTC shows that no result depends on it.
     settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "Asia/Kathmandu"}
+    settings["spark.checkpoint.dir"] = str(tmp_path_factory.mktemp("shared"))
     session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -71,3 +73,16 @@ def tiny_blocks(spark, monkeypatch):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.fixture
+def parsed_bodies(spark, monkeypatch):
+    """Counts the page bodies that are sent to Python to be scraped."""
+    counter, map_pages = spark.sparkContext.accumulator(0), selectors.map_pages
+
+    def counting(bodies, new_reader):
+        counter.add(len(bodies) - bodies.null_count)
+        return map_pages(bodies, new_reader)
+
+    monkeypatch.setattr(selectors, "map_pages", counting)
+    return counter

@@ -3,7 +3,9 @@
 import math
 import os
 import time
+import uuid
 from collections import Counter, namedtuple
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
 from pathlib import Path
@@ -42,7 +44,7 @@ class Tables:
         row = namedtuple("Row", table.column_names)
         return [row(**values) for values in table.to_pylist()]
 
-    def add(self, **rows_by_table):
+    def add(self, days_old=0, **rows_by_table):
         """Let one more file arrive in each table. Rows are tuples in the order of the declared columns."""
         for name, rows in rows_by_table.items():
             columns = [column.split() for column in SCHEMAS[name].partition("<")[0].split(",")]
@@ -52,7 +54,7 @@ class Tables:
             file_no = len(list(folder.iterdir()))
             file = folder / f"{file_no}.parquet"
             pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), file)
-            os.utime(file, (time.time() + file_no,) * 2)
+            os.utime(file, (time.time() + file_no - days_old * 86_400,) * 2)
         return self
 
     def sql(self, statement):
@@ -110,3 +112,14 @@ def _is_close(got, wanted):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def spark_jobs(spark):
+    """Yields a list that holds, after the block, the ids of the Spark jobs that ran in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    yield jobs
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)

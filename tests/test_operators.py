@@ -1,20 +1,22 @@
 """The operators on their own, mostly with broadcasts off and rows spread over partitions as on a cluster."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from adsift.operators import graphs
 from adsift.operators.chains import chain_depths, chain_ends
 from adsift.operators.graphs import connected_components, page_rank, shortest_depths
 from adsift.operators.intervals import peak_overlap
-from adsift.operators.joins import lookup_join
+from adsift.operators.joins import drop_keys, keep_keys, lookup_join
 from adsift.operators.numbering import with_index_in_group, with_row_index
 from adsift.operators.policy import AllowedDomains
 from adsift.operators.similarity import cluster_sets
 from adsift.operators.versions import as_of_join
-from adsift.sources.storage import materialize
+from adsift.sources.storage import Folder, materialize, materialize_bucketed, release
 from tests.brute_force.crawler import breadth_first
 from tests.odd_rows import minutes
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -56,6 +58,48 @@ def test_a_hot_key_is_spread_over_tasks_unless_the_table_is_broadcast(spark, tab
     assert max(rows_per_task.values()) < 600
 
 
+def largest_task(rows):
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_equal_rows_are_spread_over_tasks(spark, table, like_a_cluster):
+    rows = spark.range(100_000, numPartitions=8).selectExpr("id DIV 100000 AS key")
+    assert largest_task(lookup_join(rows, table([(0,), (1,)], "key bigint"), "key")) <= 50_000
+
+
+def test_the_edges_of_a_star_never_meet_in_one_task(spark, like_a_cluster, monkeypatch):
+    largest = []
+
+    def watched_join(*arguments):
+        joined = lookup_join(*arguments)
+        largest.append(0 if joined.isEmpty() else largest_task(joined))
+        return joined
+
+    monkeypatch.setattr(graphs, "lookup_join", watched_join)
+    star = materialize(spark.range(1, 100_001).selectExpr("id AS source", "0L AS target"))
+    assert connected_components(star).where("component = 0").count() == 100_000
+    assert 0 < max(largest) <= 50_000
+
+
+def test_wide_rows_are_parted_by_key_before_any_shuffle(spark, table, request):
+    rows = table([(n % 500 or None, f"body {n}") for n in range(1000)], "id bigint, body string")
+    keys = table([(n,) for n in [None, *range(0, 700, 7)]], "id bigint")
+    for _ in range(2):
+        assert_same_rows(keep_keys(rows, keys), rows.join(keys, "id", "left_semi"))
+        assert_same_rows(drop_keys(rows, keys), rows.join(keys, "id", "left_anti"))
+        request.getfixturevalue("like_a_cluster")
+    assert re.search(r"(?s)SortMergeJoin.*Exchange hash.*BroadcastHashJoin.*body", physical_plan(keep_keys(rows, keys)))
+
+
+def test_a_bucketed_table_is_joined_without_a_shuffle_and_can_be_released(spark, like_a_cluster):
+    bucketed = materialize_bucketed(spark.range(100), "id")
+    assert physical_plan(bucketed.join(spark.range(5).selectExpr("id * 2 AS id"), "id")).count("Exchange") == 1
+    folder = Folder(spark.sparkContext, bucketed.inputFiles()[0]).parent
+    assert bucketed.count() == 100 and folder.exists()
+    release(bucketed)
+    assert not folder.exists()
+
+
 def test_chain_ends(table, scattered):
     successors, _ = tangled_chains()
     links = table(
