@@ -13,14 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.operators.joins import lookup_join
-from adsift.operators.numbering import top_per_group, with_row_index
+from adsift.operators.numbering import with_row_index
 from adsift.sources.storage import materialize
 
 FOLDS = 3
 
-# A clue speaks only for the labels that it is most often seen with.
-_LABELS_PER_CLUE = 8
-
 _K_MEANS_STARTS = 4
 
 
@@ -71,10 +68,9 @@ def count_votes(rows: DataFrame) -> DataFrame:
         .groupBy("clue", "label")
         .count()
     )
-    # One label more than will vote, in case taking out a row's own vote changes which are the most frequent.
-    leading = top_per_group(counts, ["clue"], [F.desc("count"), F.desc("label")], _LABELS_PER_CLUE + 1)
-    votes = leading.groupBy("clue").agg(F.collect_list(F.struct("count", "label")).alias("votes"))
-    return votes.join(counts.groupBy("clue").agg(F.sum("count").alias("total")), "clue")
+    return counts.groupBy("clue").agg(
+        F.collect_list(F.struct("count", "label")).alias("votes"), F.sum("count").alias("total")
+    )
 
 
 def predict_by_votes(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
@@ -94,7 +90,7 @@ def predict_by_votes(rows: DataFrame, key: str, model: DataFrame) -> DataFrame:
         key,
         "label",
         (F.col("total") - F.isnotnull("label").cast("int")).alias("total"),
-        F.inline_outer(F.slice(F.sort_array(others_votes, asc=False), 1, _LABELS_PER_CLUE)),
+        F.inline_outer(others_votes),
     )
     # Decimals add up to the same sum in any order, so ties always fall the same way.
     weight = F.pow(F.col("count") / (F.col("total") + 1), 3).cast("decimal(20, 18)")

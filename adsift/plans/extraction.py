@@ -1,6 +1,8 @@
 """Scraping links and fields from every fetched page, without following anything."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from adsift.operators.pages import (
 from adsift.operators.phones import explode_phone_keys
 from adsift.operators.sizing import spread
 from adsift.profiles import AD_BOARD, ARTICLE_FIELDS, NAVIGATION_LINKS, SiteProfile
+from adsift.sources.storage import materialize
 from adsift.sources.tables import read_table
 
 __all__ = [
@@ -35,8 +38,8 @@ __all__ = [
     "harvest_navigation_links",
 ]
 
-# Every task needs every rule of a selector table, which is therefore limited like a setting.
-MAX_SELECTOR_RULES = 10_000
+# Every task holds the rules that it applies, so a larger selector table is applied in several passes.
+RULES_PER_PASS = 1_000
 
 
 def successful_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +114,23 @@ def extract_all_numbers(spark: SparkSession, data_dir: str, profile: SiteProfile
     return first_nodes.where("node_no > 0")
 
 
-def extract_by_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every rule of the ``field_selectors`` table to every successful fetch, reading each page once.
+def extract_by_selectors(spark: SparkSession, data_dir: str, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
+    """Apply every rule of the ``field_selectors`` table to every successful fetch, reading each page once per pass.
 
     There is one row per fetch and rule that finds something, with the first value and the number of values.
     """
-    selectors = load_selectors(read_table(spark, data_dir, "field_selectors")) or {"": Selector(())}
+    rules = read_table(spark, data_dir, "field_selectors").toLocalIterator()
+    passes = (_apply_rules(spark, data_dir, chunk) for chunk in batched(rules, rules_per_pass))
+    latest = next(passes, None) or _apply_rules(spark, data_dir, [])
+    earlier = []
+    for following in passes:
+        earlier.append(materialize(latest))
+        latest = following
+    return reduce(DataFrame.union, earlier, latest)
+
+
+def _apply_rules(spark: SparkSession, data_dir: str, rules: Iterable[Row]) -> DataFrame:
+    selectors = load_selectors(rules) or {"": Selector(())}
     # Users' field names may hold any character, so the rules go by number until they are rows.
     numbered = {f"rule_{n}": selector for n, selector in enumerate(selectors.values())}
     found = successful_fetches(spark, data_dir).select(
@@ -136,12 +150,9 @@ def extract_by_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_selectors(rules: DataFrame) -> dict[str, Selector]:
-    """The selectors that a table of ``field_name``, ``steps`` and ``take_attr`` describes."""
-    rows = rules.take(MAX_SELECTOR_RULES + 1)
-    if len(rows) > MAX_SELECTOR_RULES:
-        raise ValueError(f"More than {MAX_SELECTOR_RULES} selector rules; split them over several runs")
-    return {row.field_name: Selector(tuple(map(_step, row.steps)), _lower(row.take_attr)) for row in rows}
+def load_selectors(rules: Iterable[Row]) -> dict[str, Selector]:
+    """The selectors that rows of ``field_name``, ``steps`` and ``take_attr`` describe."""
+    return {rule.field_name: Selector(tuple(map(_step, rule.steps)), _lower(rule.take_attr)) for rule in rules}
 
 
 def _step(step: Row | None) -> Step:

@@ -117,7 +117,9 @@ def score_pairs(pairs: DataFrame, records: DataFrame, model_dir: str) -> DataFra
 
 
 def _with_pair_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    ads = records.select("record_id", *AD_FIELDS).distinct().select("record_id", comparable_ad())
+    paired = pairs.select(F.explode(F.array("left_record_id", "right_record_id")).alias("record_id")).distinct()
+    ads = records.select("record_id", *AD_FIELDS).join(paired, "record_id", "left_semi").distinct()
+    ads = materialize(ads.select("record_id", comparable_ad()))
     for side in ("left", "right"):
         pairs = lookup_join(pairs, ads.toDF(f"{side}_record_id", side), f"{side}_record_id", "inner")
     features = array_to_vector(pair_features(F.col("left"), F.col("right")))

@@ -7,6 +7,7 @@ import pytest
 from adsift.plans import extraction
 from tests.brute_force import pages, phones, urls
 from tests.brute_force.crawler import succeeded
+from tests.odd_rows import SITE, fetch
 from tests.support import assert_same_rows
 
 
@@ -97,6 +98,18 @@ def test_extract_by_selectors(spark, tables):
     assert_same_rows(extraction.extract_by_selectors(spark, str(tables)), expected, schema)
 
 
+def test_any_number_of_rules_is_applied(spark, new_tables):
+    steps = [{"tag": "p", "class_token": f"c{n}"} for n in range(10_001)]
+    new_tables.add(
+        field_selectors=[(f"field {n}", None, [step]) for n, step in enumerate(steps)],
+        page_fetches=[fetch(1, SITE, "<p class=c0>first<p class=c5000>middle<p class=c10000>last")],
+    )
+    assert_same_rows(
+        extraction.extract_by_selectors(spark, str(new_tables)),
+        [(1, "field 0", "first", 1), (1, "field 5000", "middle", 1), (1, "field 10000", "last", 1)],
+    )
+
+
 def test_scrape_article_pages(spark, tables):
     def scraped(page):
         root = pages.tree(page.html)

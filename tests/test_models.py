@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from adsift.operators.learning import count_votes, predict_by_votes
 from adsift.plans import models
 from tests.brute_force import phones
 from tests.odd_rows import SITE, fetch, record
@@ -53,6 +54,17 @@ def test_an_ad_never_votes_for_itself(spark, new_tables, categories, predicted):
     assert [row[2] for row in sorted(rows_of(models.predict_category(spark, str(new_tables))))] == predicted
 
 
+def test_every_vote_of_a_clue_with_many_categories_counts(spark):
+    # "rare" is the twentieth category of each clue, but the only one that all of them share.
+    examples = [(f"{clue}-{n}", [f"clue {clue}"]) for clue in range(9) for n in range(19)] * 2
+    examples += [("rare", [f"clue {clue}"]) for clue in range(9)]
+    model = count_votes(spark.createDataFrame(examples, "label string, clues array<string>"))
+    assert {len(row.votes) for row in model.collect()} == {20}
+    ad = [(1, None, [f"clue {clue}" for clue in range(9)])]
+    ad = spark.createDataFrame(ad, "id int, label string, clues array<string>")
+    assert_same_rows(predict_by_votes(ad, "id", model), [(1, None, "rare")])
+
+
 def test_predict_dead_ads_ranks_dead_pages_first(spark, sample_tables, output):
     rows = rows_of(models.predict_dead_ads(spark, str(sample_tables), str(output)))
     ads = {
