@@ -1,14 +1,17 @@
 """Keeping selectors in step with the sites: which templates they miss, and what would replace them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.layouts import as_css, candidate_selectors, layout_parts
 from adsift.functions.text import trim_white_space
+from adsift.functions.times import micros, micros_between
 from adsift.functions.urls import host_of
 from adsift.operators.joins import lookup_join
 from adsift.operators.numbering import top_per_group
-from adsift.operators.pages import FETCH_ORDER, current_pages, extract, with_url_key, ready_to_read
+from adsift.operators.pages import FETCH_ORDER, current_pages, extract, ready_to_read, with_url_key
 from adsift.operators.similarity import cluster_sets
 from adsift.operators.versions import newest
 from adsift.plans.extraction import successful_fetches
@@ -68,14 +71,18 @@ def learn_replacement_selectors(
     output_dir: str | None = None,
     min_confirmations: int = 2,
     min_agreement: float = 0.4,
+    recent_days: int = 7,
 ) -> DataFrame:
-    """Propose a selector for each host and field that the present one no longer finds, in the table ``selectors``.
+    """Find the hosts and fields whose selector is to be replaced, and by what, in the table ``selectors``.
 
     A candidate is confirmed by a page on which it gives a value that was scraped from the same ad before,
     be it in the records or from an older fetch. Hosts share templates, so confirmations are pooled:
     ``agreement`` is their share of all pages on which the candidate could be checked. Each host gets the
-    trusted candidate that repairs most of its pages; ``repaired_pages`` against ``ad_pages`` tells a
-    redesign from a stray variant. ``steps`` is in the form that ``extract_by_selectors`` takes.
+    trusted candidate that repairs most of its pages. ``steps`` is in the form that ``extract_by_selectors`` takes.
+
+    The candidate replaces the present selector only if it repairs more pages (``recent_repaired``) than that
+    one still reads (``recent_working``), among those fetched in the host's last ``recent_days``. Otherwise it
+    fits a stray variant of a layout that works, and goes to the table ``variants``.
     """
     fields = list(AD_BOARD.fields)
     ads = with_url_key(successful_fetches(spark, data_dir).where(F.col("url").rlike(AD_BOARD.ad_url_pattern)))
@@ -86,8 +93,12 @@ def learn_replacement_selectors(
             "url_key", *FETCH_ORDER, *fields, lost_fields.alias("lost_fields"), candidates.alias("candidates")
         )
     )
-    lost = newest(ads, ["url_key"], FETCH_ORDER).withColumn("field_name", F.explode("lost_fields"))
-    trials = materialize(lost.select("url_key", "field_name", F.inline("candidates")))
+    current = newest(ads, ["url_key"], FETCH_ORDER).withColumn("host", host_of("url_key"))
+    last_fetches = ads.groupBy(host_of("url_key").alias("host")).agg(F.max("fetched_at").alias("last_at"))
+    is_recent = micros_between("fetched_at", "last_at") <= micros(timedelta(days=recent_days))
+    current = materialize(lookup_join(current, last_fetches, "host").withColumn("is_recent", is_recent))
+    lost = current.withColumn("field_name", F.explode("lost_fields"))
+    trials = lost.select("url_key", "is_recent", "field_name", F.inline("candidates"))
     records = with_url_key(read_table(spark, data_dir, "ad_records"), "link")
     known = (
         records.select("url_key", *fields)
@@ -97,8 +108,10 @@ def learn_replacement_selectors(
         .unpivot("url_key", fields, "field_name", "text")
     )
     proposals = _best_per_host(materialize(_trials_per_host(trials, known)), min_confirmations, min_agreement)
-    hosts = ads.groupBy(host_of("url_key").alias("host")).agg(F.count_distinct("url_key").alias("ad_pages"))
-    proposals = proposals.join(hosts, "host").select(
+    working = [F.count_if(F.col("is_recent") & F.isnotnull(name)).alias(name) for name in fields]
+    hosts = current.groupBy("host").agg(F.count("*").alias("ad_pages"), *working)
+    hosts = hosts.unpivot(["host", "ad_pages"], fields, "field_name", "recent_working")
+    proposals = proposals.join(hosts, ["host", "field_name"]).select(
         "host",
         "field_name",
         as_css("steps").alias("selector"),
@@ -107,10 +120,12 @@ def learn_replacement_selectors(
         "repaired_pages",
         "confirmed_pages",
         "agreement",
+        "recent_repaired",
+        "recent_working",
     )
-    return publish_table(
-        proposals, output_folder(spark, output_dir, "learn_replacement_selectors") / "selectors"
-    )
+    proposals, output = materialize(proposals), output_folder(spark, output_dir, "learn_replacement_selectors")
+    publish_table(proposals.where("recent_repaired <= recent_working"), output / "variants")
+    return publish_table(proposals.where("recent_repaired > recent_working"), output / "selectors")
 
 
 def _best_per_host(per_host: DataFrame, min_confirmations: int, min_agreement: float) -> DataFrame:
@@ -140,6 +155,7 @@ def _trials_per_host(trials: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy(host_of("url_key").alias("host"), "field_name", "steps")
         .agg(
             F.count("*").alias("repaired_pages"),
+            F.count_if("is_recent").alias("recent_repaired"),
             F.count("checked").alias("checked_pages"),
             F.count("confirmed").alias("confirmed_pages"),
         )

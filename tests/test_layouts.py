@@ -1,8 +1,13 @@
 """A made-up redesign is found, and the selectors learned from it recover values that were held back."""
 
+from collections import defaultdict
+
 import pytest
 
+from adsift.functions.selectors import Selector, Step, page_scraper
 from adsift.plans import extraction, layouts
+from tests.brute_force import pages, urls
+from tests.brute_force.crawler import ad_fetches
 from tests.odd_rows import ad_page, fetch, listing_page, minutes, record
 from tests.support import Tables, assert_same_rows, rows_of
 
@@ -70,3 +75,21 @@ def test_learned_selectors_scrape_the_ads_that_were_never_seen_before(spark, red
         scraped,
         [(30 + n, *field) for n in range(20) for field in zip(["name", "category", "number"], values(n))],
     )
+
+
+def test_only_redesigned_hosts_are_told_to_replace_a_selector(spark, sample_tables, output):
+    current = [(urls.host_of(key), page) for key, page in sample_tables.crawler.pages.items() if ad_fetches([page])]
+    last_at = max(page.fetched_at for _, page in current)
+    recent = defaultdict(list)
+    for host, page in current:
+        if (last_at - page.fetched_at).days < 7:
+            recent[host].append(page.html or "")
+    broken = {host for host, bodies in recent.items() if not any(any(pages.record(body)) for body in bodies)}
+
+    learned = layouts.learn_replacement_selectors(spark, str(sample_tables), str(output)).collect()
+    # A single page cannot tell a redesign from a stray variant.
+    assert set() < {host for host in broken if len(recent[host]) > 1} <= {row.host for row in learned} <= broken
+    assert rows_of(output / "variants")
+    for row in learned:
+        scrape = page_scraper([Selector(tuple(Step(*step) for step in row.steps))])
+        assert sum(bool(scrape(body)[0]) for body in recent[row.host]) >= 0.7 * len(recent[row.host])
