@@ -1,5 +1,6 @@
 """Tables that are kept from run to run: the page store, the master table of ads, and erasure from them."""
 
+import sys
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,25 +160,30 @@ def recrawl_and_merge(
 def erase_opt_outs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Erase from the table ``records`` every ad that has ever shown a phone whose owner opted out.
 
-    A new table is first filled from the scraped records. Requests without a usable phone are listed in
-    ``unusable_requests``. The files that this run wrote before the erasure are removed. Those of earlier
-    runs are not the job's to delete: it raises ``IncompleteErasure``, naming them, until they are gone.
+    Scraped records that the table lacks are added, unless they are to be erased. Requests without a usable
+    phone are listed in ``unusable_requests``. The files that this run wrote before the erasure are removed.
+    Those of earlier runs are not the job's to delete: it raises ``IncompleteErasure``, naming them, until they
+    are gone.
     """
     output = output_folder(spark, output_dir, "erase_opt_outs")
     records = read_distinct(spark, data_dir, "ad_records", "*")
-    table = StoredTable(spark, output / "records", records.schema)
+    # Compaction would leave superseded folders behind, although nothing was erased.
+    table = StoredTable(spark, output / "records", records.schema, compact_after=sys.maxsize)
     if table.version < 0:
         table.replace(records)
     requests = read_table(spark, data_dir, "opt_outs")
     publish_table(requests.where(F.size(phone_keys("phone")) == 0), output / "unusable_requests")
 
     barred_phones = requests.select(F.explode(phone_keys("phone")).alias("phone_key")).distinct()
-    shown = explode_phone_keys(table.read()).select("link", "phone_key").distinct()
+    arrived = records.join(table.read().select("record_id"), "record_id", "left_anti")
+    shown = explode_phone_keys(table.read().union(arrived)).select("link", "phone_key").distinct()
     barred_links = materialize(
         lookup_join(shown, barred_phones, "phone_key", "left_semi").select("link").distinct()
     )
-    if not barred_links.isEmpty():
-        table.replace(lookup_join(table.read(), barred_links, "link", "left_anti"))
+    if not lookup_join(table.read(), barred_links, "link", "left_semi").isEmpty():
+        table.replace(lookup_join(table.read().union(arrived), barred_links, "link", "left_anti"))
+    elif not (admitted := lookup_join(arrived, barred_links, "link", "left_anti")).isEmpty():
+        table.upsert(admitted)
     if leftovers := table.obsolete_folders():
         raise IncompleteErasure(f"Delete these folders to complete the erasure: {', '.join(leftovers)}")
     return table.read().select("record_id", "run_date", *AD_FIELDS)
