@@ -42,7 +42,9 @@ _OPTION_TYPES = {
     float: {"type": float},
     datetime: {"type": _timestamp},
     datetime | None: {"type": _timestamp},
+    bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"nargs": "+"},
+    Sequence[str] | None: {"nargs": "+"},
 }
 
 

@@ -2,21 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import DEFAULT_AGENT
 from adsift.functions.urls import host_of, without_fragment
 from adsift.operators.chains import chain_depths, chain_ends
-from adsift.operators.joins import lookup_join
-from adsift.operators.pages import extract, linked_key, linked_keys, ready_to_read, with_url_key
+from adsift.operators.joins import keep_keys, lookup_join
+from adsift.operators.pages import extract, extract_records, linked_key, linked_keys, ready_to_read, with_url_key
 from adsift.operators.site import StoredSites, reached_pages
+from adsift.operators.sizing import spread
 from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.storage import materialize
 
 
+def read_pages(fetches: DataFrame, profile: SiteProfile = AD_BOARD) -> DataFrame:
+    """Add all that a crawl needs of each body: the fields, ``next_href``, ``ad_hrefs`` and ``base_href``."""
+    first = {**profile.fields, "next_href": profile.next_link}
+    return extract(ready_to_read(fetches), first, {"ad_hrefs": profile.ad_links}, with_base=True)
+
+
+def link_targets() -> list[Column]:
+    """``next_key`` and ``ad_keys``, the URL keys that the hrefs of ``read_pages`` lead to."""
+    return [linked_key("next_href").alias("next_key"), linked_keys("ad_hrefs").alias("ad_keys")]
+
+
+def scrape_fetches(fetches: DataFrame, wanted: DataFrame, profile: SiteProfile = AD_BOARD) -> DataFrame:
+    """Add ``link`` and the fields to ``wanted``, which names each ``fetch_id`` once. No other body is parsed."""
+    wanted = materialize(wanted)
+    bodies = keep_keys(spread(fetches, "fetch_id"), wanted.select("fetch_id"))
+    return extract_records(bodies, profile.fields, "fetch_id").distinct().join(wanted, "fetch_id")
+
+
 class Crawl:
-    """A crawl over stored pages. Its steps take and return DataFrames of pages named by ``url_key``."""
+    """A crawl over stored pages. Its steps take and return DataFrames of pages named by ``url_key``.
+
+    ``fetches`` is the fetch log or, if ``already_read``, what ``read_pages`` has made of it.
+    """
 
     def __init__(
         self,
@@ -24,17 +46,16 @@ class Crawl:
         domains: DataFrame,
         profile: SiteProfile = AD_BOARD,
         agent: str = DEFAULT_AGENT,
+        already_read: bool = False,
     ):
         self.fields = list(profile.fields)
-        first = {**profile.fields, "next_href": profile.next_link}
-        read = extract(ready_to_read(fetches), first, {"ad_hrefs": profile.ad_links}, with_base=True)
-        targets = [linked_key("next_href").alias("next_key"), linked_keys("ad_hrefs").alias("ad_keys")]
-        self.sites = StoredSites(read, domains, [*first, "ad_hrefs", *targets], agent)
+        read = fetches if already_read else read_pages(fetches, profile)
+        self.sites = StoredSites(read, domains, [*self.fields, "next_href", "ad_hrefs", *link_targets()], agent)
 
     def start_pages(self, start_urls: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """The pages that each group's start ``url`` values lead to."""
         starts = with_url_key(start_urls).select(*groups, "url_key").distinct()
-        return reached_pages(self.sites.lookup(starts, is_start=F.lit(True)), *groups)
+        return reached_pages(self.sites.lookup(starts, is_start=F.lit(True), distinct=True), *groups)
 
     def pagers(self, pages: DataFrame | None = None) -> DataFrame:
         """``page_key`` and target ``url_key`` of the non-empty next-page links on some or all pages."""
@@ -61,7 +82,8 @@ class Crawl:
 
     def ad_pages(self, listings: DataFrame) -> DataFrame:
         """The distinct pages that the listings' ad links lead to. A pinned ad is looked up only once."""
-        return reached_pages(self.sites.lookup(self.ad_links(listings).select("url_key").distinct()))
+        requests = self.ad_links(listings).select("url_key").distinct()
+        return reached_pages(self.sites.lookup(requests, distinct=True))
 
     def records(self, pages: DataFrame) -> DataFrame:
         """The columns of ``pages``, which names each page once, with the page's ``link`` and fields."""
@@ -87,10 +109,11 @@ class Crawl:
         )
         ends = chain_ends(links, host_of("node"))
         endless = ends.where(F.isnotnull("next"))
-        laps = materialize(_laps(links, endless))
-        approaches = links.join(endless, "node", "left_semi").join(laps, "node", "left_anti").drop("least")
-        ends_of_laps = chain_ends(approaches.unionByName(laps), host_of("node"))
-        ends = ends.where(F.isnull("next")).drop("least").unionByName(ends_of_laps)
+        if not endless.isEmpty():
+            laps = materialize(_laps(links, endless))
+            approaches = links.join(endless, "node", "left_semi").join(laps, "node", "left_anti").drop("least")
+            ends_of_laps = chain_ends(approaches.unionByName(laps), host_of("node"))
+            ends = ends.where(F.isnull("next")).drop("least").unionByName(ends_of_laps)
         return (
             start_pages.select(F.col("url_key").alias("node"))
             .join(ends, "node", "left")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adsift.functions.phones import phone_keys, phone_pieces
+from adsift.functions.phones import phone_key, phone_keys, phone_pieces
+from adsift.operators.joins import lookup_join
+from adsift.sources.storage import materialize
 
 
 def explode_pieces(rows: DataFrame) -> DataFrame:
@@ -18,3 +20,23 @@ def explode_pieces(rows: DataFrame) -> DataFrame:
 def explode_phone_keys(rows: DataFrame) -> DataFrame:
     """Repeat each row per distinct ``phone_key`` in its ``number``; rows without one are left out."""
     return rows.withColumn("phone_key", F.explode(phone_keys("number")))
+
+
+def new_contacts(ads: DataFrame, earlier: DataFrame, opt_outs: DataFrame) -> DataFrame:
+    """One row per ``phone_key`` of ``ads`` that no ``earlier`` record holds, from the ads without a barred phone.
+
+    ``ads`` has each ``link`` once. A phone is reduced to one row before it meets the known ones, which are
+    reduced likewise, so a switchboard costs no more than any other.
+    """
+    pieces = explode_pieces(ads).withColumn("phone_key", phone_key("phone")).drop("number")
+    pieces = materialize(pieces.where(F.isnotnull("phone_key")))
+    barred = opt_outs.select(F.explode(phone_keys("phone")).alias("phone_key")).distinct()
+    barred_links = lookup_join(pieces, barred, "phone_key", "left_semi").select("link")
+    first = F.min(F.struct("link", "piece_no", "phone", "name", "category"))
+    return (
+        pieces.join(barred_links, "link", "left_anti")
+        .groupBy("phone_key")
+        .agg(first.alias("first"), F.count_distinct("link").alias("ads"))
+        .join(explode_phone_keys(earlier).select("phone_key").distinct(), "phone_key", "left_anti")
+        .select("phone_key", "first.phone", "first.link", "first.name", "first.category", "ads")
+    )

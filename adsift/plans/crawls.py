@@ -1,15 +1,22 @@
-"""Whole crawls over the stored pages, from start URLs to a feed or workbooks."""
+"""Whole crawls over the stored pages, from start URLs to a feed or workbooks.
 
+The plain lists ``start_urls`` and ``domains`` take the place of the tables ``start_urls`` and ``allowed_domains``.
+"""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import DEFAULT_AGENT
 from adsift.functions.urls import host_of
-from adsift.operators.crawl import Crawl
+from adsift.operators.crawl import Crawl, scrape_fetches
 from adsift.operators.graphs import shortest_depths
-from adsift.operators.pages import linked_key
-from adsift.operators.phones import explode_pieces
-from adsift.profiles import AD_BOARD, SiteProfile
+from adsift.operators.pages import linked_key, with_url_key
+from adsift.operators.phones import explode_pieces, new_contacts
+from adsift.operators.site import StoredSites
+from adsift.profiles import AD_BOARD, AD_FIELDS, SiteProfile
 from adsift.sources.feeds import check_feed_format, write_feed
 from adsift.sources.storage import Folder, materialize, output_folder, publish_table
 from adsift.sources.tables import read_distinct, read_table
@@ -21,6 +28,7 @@ __all__ = [
     "scrape_content",
     "scrape_harvested_links",
     "crawl_to_phone_workbooks",
+    "deliver_new_contacts",
     "follow_pagination",
     "crawl_similar_ads",
 ]
@@ -30,20 +38,30 @@ LISTING_SPIDERS = ("main", "links")
 
 
 def open_crawl(
-    spark: SparkSession, data_dir: str, profile: SiteProfile = AD_BOARD, agent: str = DEFAULT_AGENT
+    spark: SparkSession,
+    data_dir: str,
+    profile: SiteProfile = AD_BOARD,
+    agent: str = DEFAULT_AGENT,
+    domains: Sequence[str] | None = None,
 ) -> Crawl:
     """Read all stored pages, ready to be crawled within the allowed domains."""
-    fetches, domains = (
-        read_table(spark, data_dir, "page_fetches"), read_table(spark, data_dir, "allowed_domains")
-    )
-    return Crawl(fetches, domains, profile, agent)
+    return Crawl(read_table(spark, data_dir, "page_fetches"), domains_of(spark, data_dir, domains), profile, agent)
 
 
-def start_urls_of(spark: SparkSession, data_dir: str, *spiders: str) -> DataFrame:
-    """The start URLs of the named spiders."""
+def start_urls_of(spark: SparkSession, data_dir: str, *spiders: str, urls: Sequence[str] | None = None) -> DataFrame:
+    """The given ``urls``, or else the named spiders' rows of the table ``start_urls``."""
+    if urls is not None:
+        return _as_table(spark, "url", urls)
     return read_table(spark, data_dir, "start_urls").where(F.col("spider").isin(*spiders))
 
 
+def domains_of(spark: SparkSession, data_dir: str, domains: Sequence[str] | None = None) -> DataFrame:
+    """The given ``domains``, or else the table ``allowed_domains``."""
+    if domains is not None:
+        return _as_table(spark, "domain_name", domains)
+    return read_table(spark, data_dir, "allowed_domains")
+
+
 def crawl_ads(
     spark: SparkSession,
     data_dir: str,
@@ -52,6 +70,8 @@ def crawl_ads(
     feed_format: str = "jsonlines",
     profile: SiteProfile = AD_BOARD,
     agent: str = DEFAULT_AGENT,
+    start_urls: Sequence[str] | None = None,
+    domains: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run the full crawl through pagination and ad links, and write one record per ad page to ``feed``.
 
@@ -59,7 +79,8 @@ def crawl_ads(
     reached.
     """
     check_feed_format(feed_format)
-    ads = open_crawl(spark, data_dir, profile, agent).ads(start_urls_of(spark, data_dir, spider))
+    crawl = open_crawl(spark, data_dir, profile, agent, domains)
+    ads = crawl.ads(start_urls_of(spark, data_dir, spider, urls=start_urls))
     return _export(ads.drop("url_key"), output_folder(spark, output_dir, "crawl_ads"), feed_format)
 
 
@@ -71,11 +92,13 @@ def crawl_links(
     feed_format: str = "jsonlines",
     profile: SiteProfile = AD_BOARD,
     agent: str = DEFAULT_AGENT,
+    start_urls: Sequence[str] | None = None,
+    domains: Sequence[str] | None = None,
 ) -> DataFrame:
     """Walk the pagination and write every ad href to ``feed`` as found: unresolved, unfiltered, repeats kept."""
     check_feed_format(feed_format)
-    crawl = open_crawl(spark, data_dir, profile.without_fields(), agent)
-    listings = crawl.listings(crawl.start_pages(start_urls_of(spark, data_dir, spider)))
+    crawl = open_crawl(spark, data_dir, profile.without_fields(), agent, domains)
+    listings = crawl.listings(crawl.start_pages(start_urls_of(spark, data_dir, spider, urls=start_urls)))
     hrefs = crawl.ad_links(listings).select("href")
     return _export(hrefs, output_folder(spark, output_dir, "crawl_links"), feed_format)
 
@@ -88,14 +111,17 @@ def scrape_content(
     feed_format: str = "jsonlines",
     profile: SiteProfile = AD_BOARD,
     agent: str = DEFAULT_AGENT,
+    start_urls: Sequence[str] | None = None,
+    domains: Sequence[str] | None = None,
 ) -> DataFrame:
     """Scrape the ads that the start URLs name, following no link, and write their fields to ``feed``."""
     check_feed_format(feed_format)
-    crawl = open_crawl(spark, data_dir, profile.without_links(), agent)
-    records = crawl.records(crawl.start_pages(start_urls_of(spark, data_dir, spider)))
-    return _export(
-        records.select(crawl.fields), output_folder(spark, output_dir, "scrape_content"), feed_format
-    )
+    fetches = read_table(spark, data_dir, "page_fetches")
+    sites = StoredSites(fetches, domains_of(spark, data_dir, domains), agent=agent)
+    requests = with_url_key(start_urls_of(spark, data_dir, spider, urls=start_urls)).select("url_key").distinct()
+    reached = sites.lookup(requests, is_start=F.lit(True), distinct=True).where("outcome = 'ok'")
+    records = scrape_fetches(fetches, reached.select("fetch_id").distinct(), profile).select(*profile.fields)
+    return _export(records, output_folder(spark, output_dir, "scrape_content"), feed_format)
 
 
 def scrape_harvested_links(
@@ -112,20 +138,21 @@ def scrape_harvested_links(
     """
     check_feed_format(feed_format)
     output = output_folder(spark, output_dir, "scrape_harvested_links")
-    crawl = open_crawl(spark, data_dir, profile.without_links(), agent)
+    fetches = read_table(spark, data_dir, "page_fetches")
+    sites = StoredSites(fetches, domains_of(spark, data_dir), agent=agent)
     links = read_distinct(spark, data_dir, "link_records", "*").withColumn(
         "url_key", linked_key("href", "page_url")
     )
-    links = materialize(crawl.sites.lookup(links))
+    links = materialize(sites.lookup(links))
     publish_table(
         links.where("outcome != 'ok'").select("link_id", "page_url", "href", "outcome"), output / "rejected"
     )
     ad_pages = (
         links.where("outcome = 'ok'")
-        .groupBy(F.col("final_key").alias("url_key"))
+        .groupBy("fetch_id")
         .agg(F.count("*").alias("times_linked"), F.min("harvested_at").alias("first_harvested_at"))
     )
-    return _export(crawl.records(ad_pages).drop("url_key"), output, feed_format)
+    return _export(scrape_fetches(fetches, ad_pages, profile).drop("fetch_id"), output, feed_format)
 
 
 def crawl_to_phone_workbooks(
@@ -136,12 +163,15 @@ def crawl_to_phone_workbooks(
     max_rows: int = MAX_DATA_ROWS,
     profile: SiteProfile = AD_BOARD,
     agent: str = DEFAULT_AGENT,
+    start_urls: Sequence[str] | None = None,
+    domains: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run the full crawl and write every advertiser's phones to ``workbooks``, one per row.
 
     An ad without a number keeps one row, so every crawled ad appears.
     """
-    ads = open_crawl(spark, data_dir, profile, agent).ads(start_urls_of(spark, data_dir, spider))
+    crawl = open_crawl(spark, data_dir, profile, agent, domains)
+    ads = crawl.ads(start_urls_of(spark, data_dir, spider, urls=start_urls))
     ads = materialize(ads.drop("url_key"))
     phones = explode_pieces(ads)
     target = output_folder(spark, output_dir, "crawl_to_phone_workbooks") / "workbooks"
@@ -149,6 +179,29 @@ def crawl_to_phone_workbooks(
     return phones
 
 
+def deliver_new_contacts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    spider: str = "main",
+    max_rows: int = MAX_DATA_ROWS,
+    start_urls: Sequence[str] | None = None,
+    domains: Sequence[str] | None = None,
+) -> DataFrame:
+    """Run the full crawl and write to ``workbooks`` only the phones that no earlier crawl found.
+
+    An ad that shows any phone of the table ``opt_outs`` is left out whole. Each new phone comes once, as
+    written in the ad with the least link, and with the number of ``ads`` that show it.
+    """
+    crawl = open_crawl(spark, data_dir, domains=domains)
+    ads = crawl.ads(start_urls_of(spark, data_dir, spider, urls=start_urls))
+    earlier, opt_outs = (read_table(spark, data_dir, name) for name in ("ad_records", "opt_outs"))
+    contacts = materialize(new_contacts(ads.select(*AD_FIELDS), earlier, opt_outs))
+    target = output_folder(spark, output_dir, "deliver_new_contacts") / "workbooks"
+    write_workbooks(contacts, target, contacts.columns, ["phone_key"], max_rows=max_rows)
+    return contacts
+
+
 def follow_pagination(spark: SparkSession, data_dir: str, profile: SiteProfile = AD_BOARD) -> DataFrame:
     """Find every listing page that each spider reaches, with the fewest next-page links that it takes."""
     crawl = open_crawl(spark, data_dir, profile.without_fields())
@@ -173,6 +226,10 @@ def crawl_similar_ads(
     return crawl.records(pages).drop("url_key")
 
 
+def _as_table(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({name: pa.array(values, pa.string())}))
+
+
 def _export(items: DataFrame, output: Folder, feed_format: str) -> DataFrame:
     items = materialize(items)
     write_feed(items, output / "feed", feed_format)

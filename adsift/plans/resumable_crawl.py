@@ -1,7 +1,8 @@
 """A crawl in several runs, for a page store that is still being filled.
 
 A run saves the listings that it read, the records that it scraped and the URLs whose pages were missing.
-The next run starts from those waiting URLs alone. It reads no listing and scrapes no ad a second time.
+The next run starts from those waiting URLs alone. It reads no listing and scrapes no ad a second time,
+and of the fetch log it parses only the bodies that have arrived since.
 """
 
 from datetime import UTC, datetime
@@ -10,14 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.operators.crawl import Crawl
-from adsift.operators.joins import lookup_join
+from adsift.functions.robots import ROBOTS_PATH
+from adsift.operators.crawl import Crawl, read_pages
+from adsift.operators.joins import drop_keys, lookup_join
 from adsift.operators.pages import with_url_key
 from adsift.operators.site import reached_pages
 from adsift.plans.crawls import start_urls_of
 from adsift.profiles import AD_FIELDS
 from adsift.sources.feeds import check_feed_format, write_feed
-from adsift.sources.storage import materialize, output_folder
+from adsift.sources.storage import Folder, materialize, output_folder
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import read_table
 
@@ -71,7 +73,8 @@ def continue_crawl(
             waiting = with_url_key(start_urls_of(spark, data_dir, spider)).withColumn("kind", F.lit("start"))
         else:
             waiting = saved.where(F.col("kind").isin(*_WAITING) & (F.col("run_no") == last_run))
-        crawl = Crawl(fetches, read_table(spark, data_dir, "allowed_domains"))
+        read = _read_once(fetches, output / "readings")
+        crawl = Crawl(read, read_table(spark, data_dir, "allowed_domains"), already_read=True)
         state.upsert(_crawl_on(crawl, waiting, saved).withColumn("run_no", F.lit(run_no)), run_no)
     records = state.read().where("kind = 'record'").select(*AD_FIELDS, "run_no")
     feed = output / f"feed/run_no={run_no}"
@@ -80,13 +83,26 @@ def continue_crawl(
     return records
 
 
+def _read_once(fetches: DataFrame, folder: Folder) -> DataFrame:
+    """What ``read_pages`` gives, kept in a table so that each fetch is parsed by one run only."""
+
+    def readings(unread: DataFrame) -> DataFrame:
+        return read_pages(unread).withColumn("html", F.when(F.col("url").contains(ROBOTS_PATH), F.col("html")))
+
+    table = StoredTable(fetches.sparkSession, folder, readings(fetches).schema)
+    if table.version >= 0:
+        fetches = drop_keys(fetches, materialize(table.read().select("fetch_id").distinct()))
+    table.upsert(readings(fetches))
+    return table.read()
+
+
 def _crawl_on(crawl: Crawl, waiting: DataFrame, saved: DataFrame) -> DataFrame:
     """The state rows that a run adds: its listings and records, and the URLs that are waiting after it."""
     read_before = saved.where("kind = 'listing'").select("url_key")
     scraped_before = saved.where("kind = 'record'").select("url_key")
 
     resumed = materialize(
-        crawl.sites.lookup(waiting.select("kind", "url_key").distinct(), F.col("kind") == "start")
+        crawl.sites.lookup(waiting.select("kind", "url_key").distinct(), F.col("kind") == "start", distinct=True)
     )
     entry_pages = reached_pages(resumed.where("kind != 'ad'")).join(read_before, "url_key", "left_anti")
     next_links = materialize(
@@ -98,7 +114,7 @@ def _crawl_on(crawl: Crawl, waiting: DataFrame, saved: DataFrame) -> DataFrame:
         _union(
             resumed,
             _of_kind("next", next_links.join(listings.toDF("page_key"), "page_key", "left_semi")),
-            _of_kind("ad", crawl.sites.lookup(crawl.ad_links(listings).select("url_key").distinct())),
+            _of_kind("ad", crawl.sites.lookup(crawl.ad_links(listings).select("url_key").distinct(), distinct=True)),
         ).select("kind", "url_key", "outcome", "final_key")
     )
     ad_pages = reached_pages(requested.where("kind = 'ad'")).join(scraped_before, "url_key", "left_anti")

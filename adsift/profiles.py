@@ -19,10 +19,6 @@ class SiteProfile:
         """The profile for jobs that only follow links, and so need not look for the fields."""
         return replace(self, fields={})
 
-    def without_links(self) -> "SiteProfile":
-        """The profile for jobs that only scrape the pages that they are given."""
-        return replace(self, ad_links=Selector(()), next_link=Selector(()))
-
 
 # The markup of the classified-ads boards.
 AD_BOARD = SiteProfile(

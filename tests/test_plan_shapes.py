@@ -5,7 +5,9 @@ import re
 import pytest
 
 from adsift.cli import JOBS
-from tests.support import physical_plan
+from adsift.operators import joins
+from tests.brute_force.crawler import succeeded
+from tests.support import physical_plan, spark_jobs
 
 PAGE_READERS = [
     "extract_record",
@@ -69,3 +71,33 @@ def test_splitting_phones_needs_no_shuffle(spark, odd_tables):
 @pytest.mark.parametrize("job", ["top_advertisers", "review_sample"])
 def test_rankings_are_cut_before_the_shuffle(spark, odd_tables, job):
     assert re.search("WindowGroupLimit .*Partial", physical_plan(JOBS[job](spark, str(odd_tables))))
+
+
+@pytest.mark.parametrize("job", ["scrape_content", "scrape_harvested_links"])
+@pytest.mark.parametrize("settings", ["large_scans", "like_a_cluster"])
+def test_only_the_pages_asked_for_are_parsed(spark, sample_tables, parsed_bodies, request, job, settings):
+    request.getfixturevalue(settings)
+    records = JOBS[job](spark, str(sample_tables)).count()
+    # About one fetch in a hundred is in the log twice.
+    assert 0 < parsed_bodies.value <= 1.05 * records
+
+
+def test_a_resumed_crawl_parses_no_body_twice(spark, odd_tables, parsed_bodies):
+    JOBS["crawl_ads_resume"](spark, str(odd_tables))
+    bodies = [fetch for fetch in odd_tables["page_fetches"] if succeeded(fetch) and fetch.html is not None]
+    assert parsed_bodies.value == len(bodies)
+
+
+def test_a_crawl_without_broadcasts_repeats_no_work(spark, sample_tables, like_a_cluster, monkeypatch):
+    searched, find_hot_keys = [], joins.find_hot_keys
+    monkeypatch.setattr(joins, "find_hot_keys", lambda rows, key: searched.append(rows) or find_hot_keys(rows, key))
+    with spark_jobs(spark) as jobs:
+        JOBS["crawl_ads"](spark, str(sample_tables))
+    assert len(jobs) <= 60
+    assert not any("HashAggregate" in physical_plan(rows) for rows in searched)
+
+
+def test_page_rank_takes_about_one_job_per_round(spark, sample_tables):
+    with spark_jobs(spark) as jobs:
+        JOBS["page_link_rank"](spark, str(sample_tables)).collect()
+    assert len(jobs) <= 50
