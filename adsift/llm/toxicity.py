@@ -1,8 +1,8 @@
 """Scoring texts for toxicity after their disguised words have been restored (see ``deobfuscation``).
 
-A few words make a text toxic, however long it is. So each word gets a *suspicion*, the log odds ratio of its most
-telling stem among the labelled examples, and a logistic regression weighs a text's most suspicious words against
-its length, which gives chance more words to pick from.
+A few words make a text toxic, however long it is. So each word is as suspicious as its most telling stem is among
+the labelled examples, and a logistic regression weighs a text's most suspicious words against its length, which
+gives chance more words to pick from.
 """
 
 from collections.abc import Callable
@@ -25,10 +25,10 @@ from adsift.sources.storage import materialize, release
 # A stem is the start of a word. A blank marks the word's end, so the longest stem is the whole of most words.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 30)
 
-# Every stem is taken to be in this many further examples, as toxic as the average one.
-_PRIOR_EXAMPLES = 3
+# Every stem is taken to start this many further words, in examples as toxic as the average one.
+_PRIOR_WORDS = 3
 
-_WORDS_WEIGHED = 4
+_LEAST_ODDS_RATIO, _WORDS_WEIGHED = 1.5, 4
 
 # Texts with fewer distinct words count as this long, since being short does not make a text toxic.
 _LEAST_LENGTH = 64
@@ -36,7 +36,7 @@ _LEAST_LENGTH = 64
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Suspicious ``stems``, in how many ``toxic`` and ``clean`` examples each is, and the share of toxic ones."""
+    """Suspicious ``stems``, and how many of the distinct words of ``toxic`` and of ``clean`` examples each starts."""
 
     stems: pa.Array
     toxic: np.ndarray
@@ -44,7 +44,7 @@ class Lexicon:
     toxic_share: float
 
     def features(self, restored: pa.Array, labels: np.ndarray | None = None) -> np.ndarray:
-        """Per restored text: 1, the logarithm of its length, and its greatest suspicions in descending order.
+        """Per restored text: 1, the logarithm of its length, and by each measure its greatest suspicions summed.
 
         Given their ``labels``, the texts are examples and are left out of the counts, as a new text would be.
         """
@@ -54,28 +54,33 @@ class Lexicon:
         text_no, code = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], width)
         lengths = np.maximum(np.bincount(text_no, minlength=len(restored)) / _LEAST_LENGTH, 1)
 
-        entries = self._entries(words.vocabulary)
-        if labels is None:
-            suspicion = self._suspicions(entries, 0, 0)[code]
-        else:
-            suspicion = np.where(labels[text_no], *(self._suspicions(entries, *own)[code] for own in ((1, 0), (0, 1))))
-        text_no, suspicion = text_no[suspicion > 0], suspicion[suspicion > 0]
-        suspicion = suspicion[np.lexsort((-suspicion, text_no))]
-        place = np.arange(len(text_no)) - np.searchsorted(text_no, text_no)
-        greatest, weighed = np.zeros((len(restored), _WORDS_WEIGHED)), place < _WORDS_WEIGHED
-        greatest[text_no[weighed], place[weighed]] = suspicion[weighed]
-        return np.column_stack([np.ones(len(restored)), np.log(lengths), greatest])
+        entries = self._entries(words.vocabulary)[code]
+        word_no, entry = np.nonzero(entries >= 0)[0], entries[entries >= 0]
+        toxic, clean = self.toxic[entry], self.clean[entry]
+        if labels is not None:
+            *_, same, own = np.unique_all(text_no[word_no] * len(self.stems) + entry)
+            is_toxic = labels[text_no[word_no]]
+            toxic, clean = toxic - own[same] * is_toxic, clean - own[same] * ~is_toxic
+        firsts = np.flatnonzero(np.diff(word_no, prepend=-1))
+        greatest = [
+            _sum_of_greatest(np.maximum.reduceat(suspicion, firsts), text_no[word_no[firsts]], len(restored))
+            for suspicion in self._suspicions(toxic, clean)
+        ]
+        return np.column_stack([np.ones(len(restored)), np.log(lengths), *greatest])
 
     def _entries(self, words: pa.Array) -> np.ndarray:
-        """By stem length and word, the number of that stem, or -1."""
+        """By word and stem length, the number of that stem; -1 if it is unknown or the word was used up before."""
         ended = pc.binary_join_element_wise(words, "", " ")
         stems = pa.concat_arrays([pc.utf8_slice_codeunits(ended, 0, length) for length in STEM_LENGTHS])
-        return pc.index_in(stems, self.stems).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS), len(words))
+        entries = pc.index_in(stems, self.stems).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS), len(words)).T
+        return np.where(np.diff(entries, prepend=-1) != 0, entries, -1)
 
-    def _suspicions(self, entries: np.ndarray, own_toxic: int, own_clean: int) -> np.ndarray:
-        toxic, clean = self.toxic - own_toxic, np.maximum(self.clean - own_clean, 0)
-        odds_ratio = (toxic / self.toxic_share + _PRIOR_EXAMPLES) / (clean / (1 - self.toxic_share) + _PRIOR_EXAMPLES)
-        return np.append(np.where(toxic > 1, np.log(odds_ratio), 0), 0)[entries].max(axis=0)
+    def _suspicions(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        """Two measures per stem: how strongly it leans to toxic examples, and how surely that is no chance."""
+        share = (toxic + _PRIOR_WORDS * self.toxic_share) / (toxic + clean + _PRIOR_WORDS)
+        if_toxic, if_clean = np.log(share / self.toxic_share), np.log((1 - share) / (1 - self.toxic_share))
+        significance = np.log1p(np.maximum(toxic * if_toxic + clean * if_clean, 0))
+        return np.where((toxic > 1) & (if_toxic > 0), [if_toxic - if_clean, share * significance], 0)
 
 
 @dataclass(frozen=True)
@@ -119,6 +124,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score("text") < threshold)
 
 
+def _sum_of_greatest(values: np.ndarray, text_no: np.ndarray, texts: int) -> np.ndarray:
+    """Per text, the sum of its ``_WORDS_WEIGHED`` greatest values. ``text_no`` ascends."""
+    descending = values[np.argsort(text_no - values / (values.max(initial=0) + 1))]
+    weighed = np.arange(len(values)) - np.searchsorted(text_no, text_no) < _WORDS_WEIGHED
+    return np.bincount(text_no[weighed], descending[weighed], texts)
+
+
 def _scorer(gram_counts: dict[int, int], lexicon: Lexicon, weights: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     restore = Restorer(gram_counts)
     return lambda texts: pa.array(sigmoid(lexicon.features(restore(texts)) @ weights))
@@ -143,16 +155,15 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _lexicon(examples: DataFrame, max_stems: int) -> Lexicon:
-    def stems_of(word: Column) -> Column:
-        return F.array(*[F.left(word, F.lit(length)) for length in STEM_LENGTHS])
-
     tallies = F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
     all_toxic, all_clean = examples.agg(*tallies).first()
     share = (all_toxic + 1) / (all_toxic + all_clean + 2)
     words = F.array_distinct(F.regexp_extract_all(F.concat("text", F.lit(" ")), F.lit("[^ ]+ "), 0))
-    stem = F.explode(F.array_distinct(F.flatten(F.transform(words, stems_of))))
-    counts = examples.select("toxic", stem.alias("stem")).groupBy("stem").agg(*tallies)
-    odds_ratio = (F.col("toxic") / share + _PRIOR_EXAMPLES) / (F.col("clean") / (1 - share) + _PRIOR_EXAMPLES)
-    best = counts.where((F.col("toxic") > 1) & (odds_ratio > 1)).orderBy(-odds_ratio, "stem").limit(max_stems)
+    stem = F.explode(F.array_distinct(F.array(*[F.left("word", F.lit(length)) for length in STEM_LENGTHS])))
+    by_word = examples.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(*tallies)
+    counts = by_word.withColumn("stem", stem).groupBy("stem").sum("toxic", "clean").toDF("stem", "toxic", "clean")
+    odds_ratio = (F.col("toxic") / share + _PRIOR_WORDS) / (F.col("clean") / (1 - share) + _PRIOR_WORDS)
+    suspicious = counts.where((F.col("toxic") > 1) & (odds_ratio > _LEAST_ODDS_RATIO))
+    best = suspicious.orderBy(-F.col("toxic") * F.log(odds_ratio), "stem").limit(max_stems)
     stems, toxic, clean = best.toArrow().columns
     return Lexicon(stems.combine_chunks(), toxic.to_numpy(), clean.to_numpy(), share)

@@ -1,6 +1,7 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for the tests."""
 
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,9 @@ def test_words_that_accompany_a_copied_insult_stay_harmless(spark):
 
 
 def test_an_example_is_no_evidence_for_itself():
-    lexicon = Lexicon(pa.array(["dolt ", "oaf"]), np.array([2, 9]), np.array([0, 1]), toxic_share=0.5)
-    texts = pa.array(["oafish dolt dolt dolts", "dolt", "oaf"])
-    assert np.exp(lexicon.features(texts)[0]) == pytest.approx([np.e, 1, 21 / 5, 7 / 3, 1, 1])
-    assert np.exp(lexicon.features(texts, np.array([True, True, False]))[:, 2]) == pytest.approx([19 / 5, 1, 7])
+    stems, texts = pa.array(["dolt ", "oaf"]), pa.array(["oafish oafs dolt dolt dolts", "oaf and"])
+    lexicon = Lexicon(stems, np.array([2, 9]), np.array([0, 1]), toxic_share=0.5)
+    of_toxic, of_clean = lexicon.features(texts, np.array([True, False]))
+    assert np.exp(lexicon.features(texts)[:, 2]) == pytest.approx([21 / 5 * 21 / 5 * 7 / 3, 21 / 5])
+    assert of_toxic == pytest.approx(replace(lexicon, toxic=np.array([1, 7])).features(texts)[0])
+    assert of_clean == pytest.approx(replace(lexicon, clean=np.array([0, 0])).features(texts)[1])
