@@ -65,10 +65,15 @@ def flat_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets - offsets[0]
 
 
-def cut_strings(data: np.ndarray, starts: np.ndarray) -> pa.StringArray:
-    """UTF-8 bytes as the strings that begin at ``starts``, without a copy."""
+def cut_bytes(data: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """Bytes as the values that begin at ``starts``, without a copy."""
     offsets = np.append(starts, len(data)).astype(np.int32)
-    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def cut_strings(data: np.ndarray, starts: np.ndarray) -> pa.StringArray:
+    """``cut_bytes`` for UTF-8 that is cut between characters."""
+    return cut_bytes(data, starts).view(pa.string())
 
 
 def python_strings(strings: pa.Array) -> list[str]:

@@ -6,17 +6,17 @@ leaves, so a piece of n bytes takes O(n log n), also if it is a megabyte without
 
 import base64
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName
-from adsift.llm.batches import PerWorker, flat_values, map_batches, whole_text
-from adsift.llm.tokens import ChunkEncoder
+from adsift.llm.batches import PerWorker, cut_bytes, flat_bytes, map_batches, python_strings, whole_text
+from adsift.llm.tokens import ID_TYPE, ChunkEncoder, pack_ids
 
 # Cuts a text into the pieces that are encoded one by one (Radford et al. 2019).
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -40,18 +40,19 @@ class ByteBpe:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def encode(self, text: ColumnOrName) -> Column:
-        """The ids of a whole text, without special tokens. A null or empty text has none."""
-        return map_batches(self._encode, whole_text(text), "array<int>")
+        """The packed ids of a whole text, without special tokens. A null or empty text has none."""
+        return map_batches(self._encode, whole_text(text), "binary")
 
     def decode(self, token_ids: ColumnOrName) -> Column:
-        """The bytes that ids stand for. A null array gives none; an id outside the vocabulary is an error."""
+        """The bytes that packed ids stand for. Null counts as no ids; one beyond the vocabulary is an error."""
         tokens = self._tokens
 
-        def join_tokens(lists: pa.ListArray) -> pa.Array:
-            ids, offsets = flat_values(lists)
-            return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens(ids)), b"")
+        def join_tokens(packed: pa.BinaryArray) -> pa.BinaryArray:
+            ids, offsets = flat_bytes(packed)
+            data, token_starts = flat_bytes(tokens(ids.view(ID_TYPE)))
+            return cut_bytes(data, token_starts[offsets[:-1] // ID_TYPE.itemsize])
 
-        return map_batches(join_tokens, token_ids, "binary")
+        return map_batches(join_tokens, F.coalesce(token_ids, F.lit(b"")), "binary")
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -99,11 +100,10 @@ def _set_leaf(tree: list[float], node: int, value: float) -> None:
 def _encoder(ranks: Mapping[bytes, int]) -> ChunkEncoder:
     pieces = regex.compile(SPLIT_PATTERN).findall
 
-    def encode(chunks: list[str]) -> Iterator[list[int]]:
-        for chunk in chunks:
-            yield [token for piece in pieces(chunk) for token in merge_bytes(piece.encode(), ranks)]
+    def encode(chunk: str) -> list[int]:
+        return [token for piece in pieces(chunk) for token in merge_bytes(piece.encode(), ranks)]
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(lambda chunks: pack_ids(map(encode, python_strings(chunks))))
 
 
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from adsift.llm.batches import bound_batches, whole_text
-from adsift.llm.tokens import DocumentTokenizer
+from adsift.llm.batches import bound_batches, cut_bytes, whole_text
+from adsift.llm.tokens import ID_TYPE, DocumentTokenizer
 
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
-_SEQUENCE = pa.schema({"sequence_id": pa.int64(), "input_ids": pa.list_(pa.int32()), "pieces": pa.list_(_PIECE)})
+_SEQUENCE = pa.schema({"sequence_id": pa.int64(), "input_ids": pa.binary(), "pieces": pa.list_(_PIECE)})
 
 # A sequence's id is its partition's number, followed by this many bits of its place in the partition.
 _PLACE_BITS = 33
@@ -89,7 +89,7 @@ class _OpenSequences:
 def pack_documents(
     docs: DataFrame, tokenizer: DocumentTokenizer, shape: Harmonic = Harmonic(), pad_id: int = 0
 ) -> DataFrame:
-    """One row per sequence: a unique ``sequence_id``, its padded ``input_ids`` and its ``pieces``.
+    """One row per sequence: a unique ``sequence_id``, its padded ``input_ids`` in packed form, and its ``pieces``.
 
     A piece tells its ``doc_id``, its ``start`` among that document's ``doc_tokens``, its ``length`` and its
     ``offset`` in the sequence. Every row of ``docs`` is packed, also a repeated one or one with a null id; a
@@ -118,16 +118,14 @@ def pack_documents(
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of ``pack_documents``, with the ``token_ids`` that its sequence holds for it."""
-    pieces = F.transform(
-        "pieces",
-        lambda piece: piece.withField("token_ids", F.slice("input_ids", piece.offset + 1, piece.length)),
-    )
-    return sequences.select("sequence_id", F.inline(pieces))
+    """One row per piece of ``pack_documents``, with the packed ``token_ids`` that its sequence holds for it."""
+    width = ID_TYPE.itemsize
+    token_ids = F.substr("input_ids", F.col("offset") * width + 1, F.col("length") * width)
+    return sequences.select("*", F.inline("pieces")).withColumn("token_ids", token_ids).drop("input_ids", "pieces")
 
 
 def _sequence_batch(sequences: list[list[Piece]], first_id: int, capacity: int, pad_id: int) -> pa.RecordBatch:
-    input_ids, contents = np.full((len(sequences), capacity), pad_id, np.int32), []
+    input_ids, contents = np.full((len(sequences), capacity), pad_id, ID_TYPE), []
     for row, pieces in zip(input_ids, sequences):
         contents.append([])
         offset = 0
@@ -135,6 +133,6 @@ def _sequence_batch(sequences: list[list[Piece]], first_id: int, capacity: int,
             row[offset : offset + len(piece.ids)] = piece.ids
             contents[-1].append((piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, offset))
             offset += len(piece.ids)
-    rows = np.arange(len(sequences) + 1)
-    padded = pa.ListArray.from_arrays(rows * capacity, input_ids.ravel())
-    return pa.record_batch([first_id + rows[:-1], padded, contents], _SEQUENCE)
+    rows = np.arange(len(sequences))
+    packed = cut_bytes(input_ids.ravel().view(np.uint8), rows * capacity * ID_TYPE.itemsize)
+    return pa.record_batch([first_id + rows, packed, contents], _SEQUENCE)

@@ -3,14 +3,11 @@
 Tokenizer files are taken from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm.batches import map_batches
 from adsift.llm.bpe import ByteBpe
 from adsift.llm.digest_index import DigestIndex
 from adsift.llm.jaccard import JaccardJoin
@@ -21,7 +18,7 @@ from adsift.llm.pii import PiiModel
 from adsift.llm.pii_labelers import KINDS
 from adsift.llm.quality import apply_rules
 from adsift.llm.token_files import read_token_files, write_token_files
-from adsift.llm.tokens import DocumentTokenizer, ids_crc32, little_endian
+from adsift.llm.tokens import ID_TYPE, DocumentTokenizer
 from adsift.llm.toxicity import ToxicityModel
 from adsift.operators.sizing import spread
 from adsift.sources.storage import output_folder
@@ -62,15 +59,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every text, and give the number of ids and the SHA-256 of both results."""
     bpe = ByteBpe.from_file(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
-    encoded = read_documents(spark, data_dir).select("doc_id", bpe.encode("text").alias("ids"))
-    ids_sha256 = map_batches(
-        lambda lists: pa.array([hashlib.sha256(ids).hexdigest() for ids in little_endian(lists)], pa.string()),
-        "ids",
-        "string",
-    )
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids").select(
-        "doc_id", "n_tokens", ids_sha256.alias("ids_sha256"), F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256")
-    )
+    encoded = read_documents(spark, data_dir).select("doc_id", bpe.encode("text").alias("token_ids"))
+    digested = encoded.select("doc_id", _token_count(), F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
+    return digested.withColumn("decoded_sha256", F.sha2(bpe.decode("token_ids"), 256)).drop("token_ids")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +130,8 @@ def export_token_ids(
     tokenizer = DocumentTokenizer(_tokenizer_file(tokenizer_dir, "word_bpe_49k.json"), end_id=2)
     folder = output_folder(spark, output_dir, "token_ids") / "tokens"
     write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer, folder)
-    stored = read_token_files(spark, folder).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
-    return stored.select("doc_id", "start", "n_tokens", ids_crc32("token_ids").alias("ids_crc32"))
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", _token_count(), F.crc32("token_ids").alias("ids_crc32"))
 
 
 def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -149,13 +140,13 @@ def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of the packed ``docs``, each with its ``token_ids`` and their checksum."""
+    """The pieces of the packed ``docs``, each with its packed ``token_ids`` and their checksum."""
     tokenizer = DocumentTokenizer(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), end_id=0)
     return packed_pieces(pack_documents(docs, tokenizer)).select(
         "doc_id",
         "start",
         "length",
-        ids_crc32("token_ids").alias("ids_crc32"),
+        F.crc32("token_ids").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         "offset",
@@ -175,5 +166,9 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return ToxicityModel.fit(docs, docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where(~held_out()))
 
 
+def _token_count() -> Column:
+    return F.expr(f"length(token_ids) DIV {ID_TYPE.itemsize}").alias("n_tokens")
+
+
 def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

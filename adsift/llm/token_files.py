@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adsift.llm.batches import bound_batches, flat_values, owners, whole_text
-from adsift.llm.tokens import DocumentTokenizer
+from adsift.llm.batches import bound_batches, cut_bytes, flat_values, owners, whole_text
+from adsift.llm.tokens import ID_TYPE, DocumentTokenizer
 from adsift.operators.sizing import shuffle_partitions
 from adsift.sources.storage import Folder, publishing
 
@@ -71,7 +71,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """One row per document: ``doc_id``, the number of ids before it as ``start``, and its ``token_ids``."""
+    """One row per document: ``doc_id``, the number of ids before it as ``start``, and its packed ``token_ids``."""
     folder_uri = folder.uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,7 @@ def read_token_files(spark: SparkSession, folder: Folder) -> DataFrame:
     earlier = Window.orderBy("partition", "part").rowsBetween(Window.unboundedPreceding, -1)
     shards = manifest.select("file", F.zeroifnull(F.sum("tokens").over(earlier)).alias("start"))
     return shards.repartition(shuffle_partitions(shards)).mapInArrow(
-        read, "doc_id bigint, start bigint, token_ids array<int>"
+        read, "doc_id bigint, start bigint, token_ids binary"
     )
 
 
@@ -114,18 +114,18 @@ class TokenFile:
 
         The last document of a record batch may go on in the next one, and is carried over until it ends.
         """
-        ids, offsets, doc_ids = np.empty(0, np.int32), np.empty(0, np.int64), pa.array([], pa.int64())
+        ids, offsets, doc_ids = np.empty(0, ID_TYPE), np.empty(0, np.int64), pa.array([], pa.int64())
         for batch_no in range(self._reader.num_record_batches):
             batch = self._reader.get_batch(batch_no)
             in_sequence, per_sequence = flat_values(batch["doc_offsets"])
             offsets = np.append(offsets, len(ids) + owners(per_sequence) * self.sequence_length + in_sequence)
             doc_ids = pa.concat_arrays([doc_ids, batch["doc_ids"].flatten()])
             unpadded = batch["input_ids"].flatten().filter(batch["attention_mask"].flatten())
-            ids = np.append(ids, unpadded.to_numpy().astype(np.int32))
+            ids = np.append(ids, unpadded.to_numpy())
             if batch_no == self._reader.num_record_batches - 1:
                 offsets = np.append(offsets, len(ids))
             complete, used = len(offsets) - 1, int(offsets[-1])
-            token_ids = pa.ListArray.from_arrays(offsets, ids[:used])
+            token_ids = cut_bytes(ids[:used].view(np.uint8), offsets[:-1] * ID_TYPE.itemsize)
             yield pa.record_batch({"doc_id": doc_ids[:complete], "start": start + offsets[:-1], "token_ids": token_ids})
             ids, offsets, doc_ids, start = ids[used:], offsets[-1:] - used, doc_ids[complete:], start + used
 

@@ -1,23 +1,28 @@
-"""Turning batches of texts into token ids, encoding every distinct word only once per worker."""
+"""Turning batches of texts into token ids, encoding every frequent word only once per worker.
+
+Columns hold ids *packed*, as a binary value of little-endian unsigned 32-bit integers. That passes between Spark
+and Python without a conversion, and ``numpy.frombuffer(value, ID_TYPE)`` reads it.
+"""
 
 import os
-import zlib
-from array import array
 from collections.abc import Callable, Iterable
-from itertools import islice, pairwise
+from functools import partial
+from itertools import chain, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from adsift.functions.expressions import ColumnOrName
-from adsift.llm.batches import PerWorker, cut_strings, flat_bytes, flat_values, map_batches, python_strings
+from adsift.llm.batches import PerWorker, cut_bytes, cut_strings, flat_bytes, python_strings
+
+ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many chunks, of at most this many characters: about 100 MB.
-_CACHED_CHUNKS, _CACHED_LENGTH = 600_000, 40
+# A worker remembers chunks of this total size: some 700,000 words, which take 25 MB with their ids.
+_CACHED_BYTES = 8 << 20
 
-_ID_BYTES = 4
+_WORDS_PER_TEXT = 100
 
 # Has every kind of place at which texts are cut into chunks.
 _PROBE = "One two,  three.\nIt's 3.14, x1 \t é è\r\n\n (ΟΔΟΣ) 中文 e\u0301 \u0301a... end. "
@@ -35,30 +40,36 @@ class ChunkEncoder:
     pre-tokenisers never join across such a place, so the ids are those of the whole text.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, encode_chunks: Callable[[pa.StringArray], pa.BinaryArray]):
         self._encode_chunks = encode_chunks
-        self._known: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
+    def __call__(self, texts: pa.Array) -> pa.BinaryArray:
         data, bounds = flat_bytes(texts)
         starts = _chunk_starts(data, bounds)
         chunks = cut_strings(data, starts).dictionary_encode()
-        packed = pa.array(self._packed_ids(python_strings(chunks.dictionary)), pa.binary())
-        ids, offsets = flat_bytes(packed.take(chunks.indices))
-        return pa.ListArray.from_arrays(offsets[np.searchsorted(starts, bounds)] // _ID_BYTES, ids.view(np.int32))
-
-    def _packed_ids(self, chunks: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_CHUNKS:
-            # Frequent chunks are met early, so it is the latest entries that make room.
-            for chunk in list(islice(self._known, _CACHED_CHUNKS * 4 // 5, None)):
-                del self._known[chunk]
-        packed = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._encode_chunks([chunks[place] for place in missing])):
-            packed[place] = array("i", ids).tobytes()
-            if len(chunks[place]) <= _CACHED_LENGTH:
-                self._known[chunks[place]] = packed[place]
-        return packed
+        ids, offsets = flat_bytes(self._ids_of(chunks.dictionary).take(chunks.indices))
+        return cut_bytes(ids, offsets[np.searchsorted(starts, bounds[:-1])])
+
+    def _ids_of(self, chunks: pa.StringArray) -> pa.BinaryArray:
+        places, rows = pc.index_in(self._known, chunks), np.full(len(chunks), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(self._known) + np.arange(len(missing))
+        known = pa.concat_arrays([self._known, new := chunks.take(missing)])
+        known_ids = pa.concat_arrays([self._known_ids, self._encode_chunks(new)])
+        # Frequent chunks are met early, so it is the latest entries that make room.
+        _, ends = flat_bytes(known)
+        kept = len(known) if ends[-1] <= _CACHED_BYTES else np.searchsorted(ends, 0.8 * _CACHED_BYTES) - 1
+        self._known, self._known_ids = known[:kept], known_ids[:kept]
+        return known_ids.take(rows)
+
+
+def pack_ids(lists: Iterable[list[int]]) -> pa.BinaryArray:
+    """Each list of ids in packed form."""
+    lists = list(lists)
+    starts = np.cumsum([0, *map(len, lists)])[:-1]
+    return cut_bytes(np.fromiter(chain.from_iterable(lists), ID_TYPE).view(np.uint8), starts * ID_TYPE.itemsize)
 
 
 def _chunk_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -93,36 +104,37 @@ class DocumentTokenizer:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets at which the texts start and end."""
-        ids, offsets = flat_values(self._encode(texts))
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        packed, offsets = flat_bytes(self._encode(texts))
+        offsets = offsets // ID_TYPE.itemsize
+        return np.insert(packed.view(ID_TYPE), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
 
-def _library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+def _library_encoder(definition: str) -> Callable[[pa.Array], pa.BinaryArray]:
     # Spark gives a task one core, while the library would start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoded.ids for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    by_chunks = ChunkEncoder(encode)
-    if by_chunks(pa.array([_PROBE])).to_pylist() == encode([_PROBE]):
-        return by_chunks
-    return lambda texts: pa.array(encode(python_strings(texts)), pa.list_(pa.int32()))
-
-
-def little_endian(token_ids: pa.ListArray) -> list[np.ndarray]:
-    """Each list of ids as a buffer of little-endian unsigned 32-bit integers."""
-    ids, offsets = flat_values(token_ids)
-    ids = ids.astype("<u4")
-    return [ids[start:end] for start, end in pairwise(offsets.tolist())]
-
-
-def ids_crc32(token_ids: ColumnOrName) -> Column:
-    """The CRC-32 of an array of ids in ``little_endian`` form."""
-    return map_batches(
-        lambda lists: pa.array(map(zlib.crc32, little_endian(lists)), pa.int64()), token_ids, "bigint"
-    )
+    by_chunks, whole = ChunkEncoder(partial(_encode_chunks, tokenizer)), partial(_encode_each, tokenizer)
+    return by_chunks if by_chunks(pa.array([_PROBE])) == whole(pa.array([_PROBE])) else whole
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
+    return pack_ids(one.ids for one in tokenizer.encode_batch_fast(python_strings(texts), add_special_tokens=False))
+
+
+def _encode_chunks(tokenizer: Tokenizer, chunks: pa.StringArray) -> pa.BinaryArray:
+    """A text costs the library as much again as a word does. So words go to it together, and offsets part the ids."""
+    is_word = pc.match_substring_regex(chunks, r"^[ \n]\pL+$").to_numpy(zero_copy_only=False)
+    words, others = chunks.filter(is_word), chunks.filter(~is_word)
+    text, word_starts = flat_bytes(words)[0].tobytes().decode(), np.append(0, np.cumsum(pc.utf8_length(words)))
+    ids, token_ends = [], [np.empty(0, int)]
+    for start, end in pairwise([*word_starts[:-1:_WORDS_PER_TEXT], len(text)]):
+        encoded = tokenizer.encode(text[start:end], add_special_tokens=False)
+        ids += encoded.ids
+        token_ends.append(start + np.fromiter(map(itemgetter(1), encoded.offsets), int))
+    first_tokens = np.searchsorted(np.concatenate(token_ends), word_starts[:-1], side="right")
+    word_ids = cut_bytes(np.array(ids, ID_TYPE).view(np.uint8), first_tokens * ID_TYPE.itemsize)
+    places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+    return pa.concat_arrays([word_ids, _encode_each(tokenizer, others)]).take(places)

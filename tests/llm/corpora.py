@@ -1,6 +1,7 @@
 """Folders with a table of documents, and awkward rows to fill them with."""
 
 import random
+import struct
 from functools import cached_property
 from pathlib import Path
 
@@ -97,3 +98,7 @@ def documents(spark, rows):
         **dict.fromkeys(CLASHING_COLUMNS, pa.array(["clash"] * len(rows), pa.string())),
     }
     return spark.createDataFrame(pa.table(table))
+
+
+def packed(ids):
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -2,7 +2,6 @@
 
 import base64
 import hashlib
-import struct
 
 import pyarrow as pa
 import pytest
@@ -12,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from adsift.llm import bpe, queries, tokens
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, packed
 from tests.support import assert_same_rows, physical_plan
 
 AWKWARD = st.text(st.sampled_from("ab's1Z.,!? \n\t\r\x1c\x85\xa0 　́éΣ×中😀न"), max_size=30)
@@ -34,7 +33,7 @@ def test_round_trip_matches_the_library(spark, corpus, library):
     expected = []
     for doc_id, text in corpus.texts.items():
         ids = library.encode_ordinary(text)
-        digests = [hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode())]
+        digests = [hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode())]
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(
         queries.bpe_round_trip(spark, str(corpus)),
@@ -49,7 +48,8 @@ def test_chunks_give_the_ids_of_the_whole_text(ranks, library):
     @settings(max_examples=400, deadline=None)
     @given(TEXTS)
     def check(texts):
-        assert encode(pa.array(texts, pa.string())).to_pylist() == list(map(library.encode_ordinary, texts))
+        expected = [packed(library.encode_ordinary(text)) for text in texts]
+        assert encode(pa.array(texts, pa.string())).to_pylist() == expected
 
     check()
 
@@ -60,11 +60,12 @@ def test_chunks_give_the_ids_of_a_tokenizer_file(tokenizer_dir, name):
     if not name.endswith("json"):
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     encode = tokens._library_encoder(tokenizer.to_str())
+    assert isinstance(encode, tokens.ChunkEncoder) == name.endswith("json")
 
     @settings(max_examples=300, deadline=None)
     @given(TEXTS)
     def check(texts):
-        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        expected = [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
         assert encode(pa.array(texts, pa.string())).to_pylist() == expected
 
     check()
@@ -81,11 +82,11 @@ def test_the_tree_merges_like_a_plain_scan(text, merges):
 
 
 def test_the_cache_is_bounded(monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHED_CHUNKS", 50)
-    encode = tokens.ChunkEncoder(lambda chunks: [[int(chunk)] for chunk in chunks])
+    monkeypatch.setattr(tokens, "_CACHED_BYTES", 800)
+    encode = tokens.ChunkEncoder(lambda chunks: tokens.pack_ids([int(chunk.as_py())] for chunk in chunks))
     for start in range(1000, 3000, 100):
         numbers = list(range(start, start + 100))
-        assert encode(pa.array([" ".join(map(str, numbers))])).to_pylist() == [numbers]
+        assert encode(pa.array([" ".join(map(str, numbers))])).to_pylist() == [packed(numbers)]
     assert len(encode._known) <= 150
 
 
@@ -93,7 +94,7 @@ def test_every_row_is_encoded_without_a_shuffle(spark):
     codec = bpe.ByteBpe({bytes([byte]): byte for byte in range(256)} | {b"aa": 300})
     encoded = documents(spark, [(1, "aaa"), (1, "aaa"), (None, None)]).withColumn("size", codec.encode("text"))
     decoded = encoded.select("doc_id", "size", codec.decode("size"))
-    assert_same_rows(decoded, [(1, (300, 97), b"aaa"), (1, (300, 97), b"aaa"), (None, (), b"")])
+    assert_same_rows(decoded, [(1, packed([300, 97]), b"aaa")] * 2 + [(None, b"", b"")])
     assert "Exchange" not in physical_plan(decoded)
 
 

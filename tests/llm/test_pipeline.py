@@ -37,7 +37,7 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, sample_corpus
 
     ids = {doc_id: [] for doc_id in masked}
     for piece in sorted(pieces):
-        ids[piece.doc_id] += piece.token_ids
+        ids[piece.doc_id] += memoryview(piece.token_ids).cast("I")
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
     assert {doc_id: tokenizer.decode(found[:-1]) for doc_id, found in ids.items()} == masked
 

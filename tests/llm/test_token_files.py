@@ -1,6 +1,5 @@
 """Token ids in Arrow files."""
 
-import struct
 import zlib
 
 import pyarrow as pa
@@ -11,7 +10,7 @@ from adsift.llm import queries, token_files
 from adsift.llm.token_files import TokenFile, read_token_files, write_token_files
 from adsift.llm.tokens import DocumentTokenizer
 from adsift.sources.storage import Folder
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, packed, prose
 from tests.support import assert_same_rows
 
 
@@ -34,7 +33,7 @@ def test_the_files_hold_the_ids_of_the_library(spark, corpus, stream_of):
     assert_same_rows(
         queries.export_token_ids(spark, str(corpus)),
         [
-            (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+            (doc_id, start, len(ids), zlib.crc32(packed(ids)))
             for doc_id, start, ids in stream_of(sorted(corpus.texts.items()))
         ],
         "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
@@ -53,7 +52,8 @@ def test_documents_span_sequences_batches_and_shards(
     assert len(list(output.glob("*.arrow"))) > 4
     # What a failed attempt of a task leaves behind is not in the manifest.
     (output / "000000-0000-deadbeef.arrow").write_bytes(b"cut off")
-    assert_same_rows(read_token_files(spark, folder), stream_of(rows, end_id))
+    expected = [(doc_id, start, packed(ids)) for doc_id, start, ids in stream_of(rows, end_id)]
+    assert_same_rows(read_token_files(spark, folder), expected)
 
 
 def test_any_sequence_is_read_without_a_copy(spark, monkeypatch, output, tokenizer_dir, stream_of):
