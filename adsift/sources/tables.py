@@ -24,6 +24,9 @@ SCHEMAS = {
         "field_name string, take_attr string, "
         "steps array<struct<tag: string, class_token: string, attr_name: string, attr_value: string>>"
     ),
+    "recorded_responses": (
+        "response_id bigint, url string, status int, error string, location string, html string, elapsed_ms int"
+    ),
     "pages": "page_id bigint, url string, html string",
 }
 
@@ -49,7 +52,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that arrive in it, oldest first."""
-    reader = spark.readStream.schema(_checked_schema(spark, data_dir, name))
+    # By default Spark skips files that are a week older than the newest, as a backfill's are.
+    reader = spark.readStream.schema(_checked_schema(spark, data_dir, name)).option("maxFileAge", "365000d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's path must be a folder or a pattern. The braces make it a pattern, so a lone file works too.

@@ -48,18 +48,17 @@ def stream_fetch_health(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
-    max_disorder: str = "7 days",
 ) -> DataFrame:
     """Keep the table ``health``: fetches, errors, throttling and the slowest download per host and hour.
 
-    A fetch stored more than an hour after it was made goes to the table ``late`` instead. Files must arrive
-    in order of ``stored_at``, give or take ``max_disorder``; that is how long ids are kept to spot copies.
+    A fetch stored more than an hour after it was made goes to the table ``late`` instead. Files may arrive
+    in any order: a watermark would drop rows, so the seen ids are never forgotten.
     """
     output = output_folder(spark, output_dir, "stream_fetch_health")
     fetches = (
         stream_table(spark, data_dir, "page_fetches", files_per_batch)
         .select("fetch_id", "host", "status", "elapsed_ms", "fetched_at", "stored_at")
-        .transform(first_arrivals, ["fetch_id", "stored_at"], watermark=("stored_at", max_disorder))
+        .transform(first_arrivals, ["fetch_id"])
     )
     health = StoredTable(spark, output / "health", _as_hours(fetches).schema, _merge_hours)
     late = StoredTable(spark, output / "late", fetches.schema)

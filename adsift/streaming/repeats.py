@@ -7,10 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_arrivals(
-    stream: DataFrame, keys: Sequence[str], watermark: tuple[str, str] | None = None
-) -> DataFrame:
-    """Pass on one row per key. A ``watermark``, a time column among the keys and a delay, lets old keys go.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row per key, however late its repeats come.
 
     A stream's ``dropDuplicates`` has no map-side step, and would send every request for a pinned ad to one
     task. So repeats within an Arrow batch are dropped before the shuffle.
@@ -21,5 +19,4 @@ def first_arrivals(
             numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
             yield batch.take(numbered.group_by(keys).aggregate([("_row", "min")])["_row_min"].to_numpy())
 
-    thinned = stream.mapInArrow(drop_nearby_repeats, stream.schema)
-    return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates(list(keys))
+    return stream.mapInArrow(drop_nearby_repeats, stream.schema).dropDuplicates(list(keys))

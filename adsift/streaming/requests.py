@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import DEFAULT_AGENT
-from adsift.functions.times import HOUR, is_within, micros, micros_between
+from adsift.functions.times import HOUR, micros, micros_between
 from adsift.operators.joins import lookup_join
 from adsift.operators.pages import with_url_key
 from adsift.operators.policy import AllowedDomains, current_rules, mark_refusal
@@ -69,12 +69,13 @@ def stream_request_fetch_match(
         fetches.select("url_key", F.col("fetched_at").alias("at"), "fetch_id", "status"),
         allowMissingColumns=True,
     )
+    arrivals = arrivals.withColumn("slot", F.floor(F.unix_micros("at") / micros(MAX_WAIT)))
     events = StoredTable(spark, output / "events", arrivals.schema)
     match_schema = "request_id bigint, match struct<wait_micros: bigint, fetch_id: bigint, status: int>"
     matches = StoredTable(spark, output / "matches", match_schema, _earliest_matches)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        events.upsert(batch.distinct(), batch_id)
+        events.upsert(batch.distinct().sortWithinPartitions("slot"), batch_id)
         matches.upsert(_first_fetches(_around(batch, events.read())), batch_id)
 
     for_each_batch(arrivals, match, output, poll_seconds)
@@ -83,9 +84,12 @@ def stream_request_fetch_match(
 
 
 def _around(batch: DataFrame, events: DataFrame) -> DataFrame:
-    """The events that a batch can match: those of its URLs, close enough in time. The time range prunes the scan."""
-    first, last = batch.agg(F.unix_micros(F.min("at")), F.unix_micros(F.max("at"))).first()
-    nearby = events.where(is_within("at", first - micros(MAX_WAIT), last + micros(MAX_WAIT)))
+    """The events that a batch can match: those of its URLs, in its time slots or next to them.
+
+    Events are stored in order of slot, so the list of slots prunes the scan, and a late row adds only three.
+    """
+    slots = {row.slot + step for row in batch.select("slot").distinct().collect() for step in (-1, 0, 1)}
+    nearby = events.where(f"slot IN ({', '.join(map(str, sorted(slots)))})")
     return lookup_join(nearby, batch.select("url_key").distinct(), "url_key", "left_semi")
 
 
