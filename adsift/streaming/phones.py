@@ -1,20 +1,16 @@
-"""Phone tables that follow arriving records and workbooks."""
+"""A table of phones that follows the arriving records."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.operators.joins import lookup_join
 from adsift.operators.phones import explode_phone_keys
 from adsift.operators.records import RECORD_ORDER
-from adsift.operators.sheets import WORKBOOK_ORDER, is_data_row, phone_rows, unusable_workbooks
-from adsift.profiles import AD_FIELDS
 from adsift.sources.storage import output_folder
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import stream_table
-from adsift.sources.workbooks import sheet_rows
 from adsift.streaming.runner import for_each_batch
 
-__all__ = ["stream_phone_registry", "clean_phones_inbox"]
+__all__ = ["stream_phone_registry"]
 
 
 def stream_phone_registry(
@@ -52,40 +48,3 @@ def _merge_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("phone_key").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.max("last_named").alias("last_named")
     )
-
-
-def clean_phones_inbox(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    poll_seconds: int | None = None,
-) -> DataFrame:
-    """Keep the table ``phones`` as workbooks arrive: the cleaned rows of each path's newest usable version.
-
-    A newer version replaces all rows of its path, even if it has only a header. An older or unusable one
-    changes nothing; unusable ones are listed in the table ``rejected``.
-    """
-    output = output_folder(spark, output_dir, "clean_phones_inbox")
-    sheets = sheet_rows(stream_table(spark, data_dir, "workbooks", files_per_batch))
-    result = ["file_path", "workbook_id", "row_index", *AD_FIELDS, "phone"]
-    stored = [*result, "modified_at", "row_no"]
-    phones = StoredTable(spark, output / "phones", phone_rows(sheets).select(stored).schema, _newest_versions)
-    rejected = StoredTable(spark, output / "rejected", unusable_workbooks(sheets).schema)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        rejected.upsert(unusable_workbooks(batch), batch_id)
-        phones.upsert(phone_rows(batch).select(stored), batch_id)
-
-    for_each_batch(sheets, store, output, poll_seconds)
-    return phones.read().where(is_data_row()).select(result)
-
-
-def _newest_versions(rows: DataFrame) -> DataFrame:
-    version = F.struct(*WORKBOOK_ORDER)
-    latest = (
-        rows.where(~is_data_row())
-        .groupBy("file_path")
-        .agg(F.max_by("workbook_id", version).alias("workbook_id"))
-    )
-    return lookup_join(rows, latest.select("workbook_id"), "workbook_id", "left_semi")

@@ -141,6 +141,8 @@ def json_spans(text):
             depth -= 1
             if not depth:
                 yield text[start : position + 1]
+    if depth:
+        yield from json_spans(text[start + 1 :])
 
 
 def salvaged_items(text, feed_format):

@@ -2,25 +2,31 @@
 
 import pytest
 
-from adsift.streaming import streams_sql
+from adsift.sources.storage import materialize
+from adsift.streaming import requests, streams_sql
 from adsift.streaming.fetches import stream_crawl_sessions, stream_fetch_health, stream_pages_to_phones
-from adsift.streaming.phones import clean_phones_inbox, stream_phone_registry
+from adsift.streaming.inbox import clean_phones_inbox
+from adsift.streaming.phones import stream_phone_registry
 from adsift.streaming.requests import stream_admit_requests, stream_request_fetch_match
 from tests.brute_force import files, pages, phones, urls
 from tests.brute_force.crawler import ad_fetches
 from tests.odd_rows import SITE, fetch, minutes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 AD = "link string, name string, category string, number string"
 
 
 @pytest.fixture
 def run_with_a_stop(spark, new_tables, output):
-    """Let rows arrive in three batches. The job stops after storing the second, but before its checkpoint says so."""
+    """Let rows arrive in three batches. The job stops after storing the second, but before its checkpoint says so.
+
+    The third is a backfill, whose files are dated a month back.
+    """
 
     def run(job, **arriving):
         def let_arrive(third):
             new_tables.add(
+                days_old=30 * (third == 2),
                 **{
                     name: rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3]
                     for name, rows in arriving.items()
@@ -56,10 +62,10 @@ def inbox_rows(tables):
 
 
 def assert_admitted_once(result, tables):
-    requests = {(row.page_role, urls.key_of(row.url), row.request_id) for row in tables["crawl_requests"]}
+    queued = {(row.page_role, urls.key_of(row.url), row.request_id) for row in tables["crawl_requests"]}
     admissible = {
         row
-        for row in requests
+        for row in queued
         if row[1] and tables.crawler.onsite(row[1]) and tables.crawler.permitted(row[1])
     }
     assert result.dtypes == [("page_role", "string"), ("url_key", "string"), ("request_id", "bigint")]
@@ -114,6 +120,21 @@ def test_waiting_requests_survive_a_stop(run_with_a_stop, odd_tables):
     assert_same_rows(result, odd_tables.sql(streams_sql.STREAM_REQUEST_FETCH_MATCH))
 
 
+def test_a_late_row_adds_only_its_own_hours_to_the_scan(spark):
+    events = materialize(spark.range(1000).selectExpr("'key' AS url_key", "id AS slot"))
+    around = requests._around(events.where("slot IN (5, 900)"), events)
+    assert_same_rows(around.select("slot"), [(4,), (5,), (6,), (899,), (900,), (901,)])
+    assert "PushedFilters: [In(slot, [4,5,6,899,900,901])" in physical_plan(around)
+
+
+def test_health_drops_no_fetch_of_files_that_arrive_weeks_out_of_order(run_with_a_stop, output):
+    days = [40, 20, 0]
+    arriving = [fetch(day + delay, SITE, at=minutes(day * 1440), delay=delay) for day in days for delay in (1, 100)]
+    health = run_with_a_stop(stream_fetch_health, page_fetches=arriving)
+    assert_same_rows(health, [("ads.example", minutes(day * 1440), 1, 0, 0, 5) for day in days])
+    assert sorted(row[0] for row in rows_of(output / "late")) == [100, 120, 140]
+
+
 def test_health_counts_each_fetch_once_across_a_stop(run_with_a_stop, odd_tables, output):
     arriving = sorted(odd_tables["page_fetches"] * 2, key=lambda row: row.stored_at)
     assert_same_rows(
