@@ -1,0 +1,59 @@
+"""URLs that differ only in their numbers, such as the pages of a search, and following links among them in a task.
+
+Page n + 1 of a search is known only once page n has been downloaded, and a Spark job per page would be far too
+slow. So a task walks on by itself, but only along links so plain that their URL key is beyond doubt. All others
+are left to the column functions of ``urls``.
+"""
+
+import re
+from collections.abc import Iterable, Mapping
+from urllib.parse import quote
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from adsift.functions.expressions import ColumnOrName
+
+_SITE_OR_NUMBER = "^([a-z]+://[^/]*)|[0-9]+"
+_KEY = re.compile("([a-z]+://[^/]*)([^?]*)")
+
+# A path without a scheme, a host or dot segments, and a query; no fragment and no white space at either end.
+_PLAIN_HREF = re.compile(r"(?=.)(?!//)((?:/|[\w~%-][\w~%.-]*+)*+)(?:\?([^#\x00-\x1f\x7f]*))?(?<! )")
+_VISIBLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
+
+
+def series_of(key: ColumnOrName) -> Column:
+    """A URL key without the digits of its path and query."""
+    return F.regexp_replace(key, _SITE_OR_NUMBER, "$1")
+
+
+def in_one_series(key: str, other_key: str) -> bool:
+    return re.sub(_SITE_OR_NUMBER, r"\1", key) == re.sub(_SITE_OR_NUMBER, r"\1", other_key)
+
+
+def plain_link_key(page_key: str, href: str, base_href: str | None = None) -> str | None:
+    """The URL key that a plain href on the page's own site leads to; ``None`` for any other href."""
+    site, page_path = _KEY.match(page_key).groups()
+    if base_href is not None and not href.startswith(f"{site}/"):
+        base_key = plain_link_key(page_key, base_href)
+        return base_key and plain_link_key(base_key, href)
+    if not (plain := _PLAIN_HREF.fullmatch(href[len(site) :] if href.startswith(f"{site}/") else href)):
+        return None
+    path, query = (_percent_encoded(part) for part in plain.groups(""))
+    if not path.startswith("/"):
+        if "/." in page_path:
+            return None
+        path = f"{page_path.rpartition('/')[0]}/{path}" if path else page_path
+    pairs = sorted(pair.partition("=")[::2] for pair in query.split("&") if pair)
+    return site + path + "?" * bool(pairs) + "&".join(map("=".join, pairs))
+
+
+def is_permitted(rules: Iterable[Mapping] | None, key: str) -> bool:
+    """Decide a URL key by the rules that ``robots.robots_rules`` has put in order of precedence."""
+    path = key[_KEY.match(key).end(1) :]
+    matching = (rule for rule in rules or () if path.startswith(rule["head"]) and re.match(rule["regex"] or "", path))
+    return next(matching, {"allow": True})["allow"]
+
+
+def _percent_encoded(text: str) -> str:
+    return re.sub("%[0-9a-fA-F]{2}", lambda escape: escape[0].upper(), quote(text, _VISIBLE_ASCII))

@@ -2,13 +2,14 @@
 
 import time
 import urllib.request
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import chain, islice
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,35 +17,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from adsift.functions.robots import DEFAULT_AGENT, ROBOTS_PATH
+from adsift.functions.robots import DEFAULT_AGENT
 from adsift.functions.urls import host_of
-from adsift.operators.numbering import with_row_index
 from adsift.operators.pages import MAX_RETRIES, RETRYABLE_STATUSES
 
 MAX_CONCURRENT_REQUESTS = 2048
 MAX_REQUESTS_PER_HOST = 8
 
-# Takes a URL and returns status, body and redirect target. Raises OSError if there is no response.
-Transport = Callable[[str], tuple[int, str | None, str | None]]
+# Takes a URL and returns status, body, redirect target and, if it knows better than the clock, the milliseconds
+# taken. Raises OSError if there is no response.
+Transport = Callable[[str], tuple]
+RESPONSE_FIELDS = ("status", "html", "location", "elapsed_ms")
 
-_ATTEMPTS = (
-    "fetch_id bigint, host string, url string, html string, status int, location string, "
-    "elapsed_ms int, fetched_at timestamp, error string"
-)
-_URLS_PER_CHUNK = 1_000
+TRY_COLUMNS = "html string, status int, location string, elapsed_ms int, fetched_at timestamp, error string"
+
+_ROWS_PER_CHUNK = 1_000
 
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """One GET request. Redirects are returned, since their targets must be screened; a robots file's are followed."""
+    """One GET request. A redirect is returned and never followed, since its target must be screened first."""
 
     agent: str = DEFAULT_AGENT
     timeout_seconds: float = 30.0
 
     def __call__(self, url: str) -> tuple[int, str | None, str | None]:
-        opener = urllib.request.build_opener(*(() if url.endswith(ROBOTS_PATH) else (_KeepRedirects,)))
         try:
-            response = opener.open(
+            response = urllib.request.build_opener(_KeepRedirects).open(
                 urllib.request.Request(url, headers={"User-Agent": self.agent}), timeout=self.timeout_seconds
             )
         except urllib.error.HTTPError as error_response:
@@ -63,57 +62,75 @@ class _KeepRedirects(urllib.request.HTTPRedirectHandler):
         return None
 
 
-def download(
-    requests: DataFrame,
-    transport: Transport,
-    first_id: int = 0,
+class RecordedTransport:
+    """Answers each try at a URL with its next recorded response, and with the last one when they run out."""
+
+    def __init__(self, responses: Iterable[tuple[str, dict]]):
+        self._waiting = defaultdict(deque)
+        for url, response in sorted(responses, key=lambda recorded: recorded[1]["response_id"]):
+            self._waiting[url].append(response)
+
+    def __call__(self, url: str) -> tuple:
+        if not (waiting := self._waiting[url]):
+            raise ConnectionError("not recorded")
+        response = waiting.popleft() if len(waiting) > 1 else waiting[0]
+        if response["status"] is None:
+            raise ConnectionError(response["error"])
+        return itemgetter(*RESPONSE_FIELDS)(response)
+
+
+def try_url(url: str, transport: Transport) -> list[dict]:
+    """The ``TRY_COLUMNS`` of each try at a URL; passing failures are retried.
+
+    A try without a response has no ``status`` but an ``error``.
+    """
+    tries = []
+    while not tries or (len(tries) <= MAX_RETRIES and tries[-1].get("status") in (None, *RETRYABLE_STATUSES)):
+        fetched_at, started = datetime.now(UTC), time.monotonic()
+        try:
+            result = dict(zip(RESPONSE_FIELDS, transport(url)))
+        except (OSError, HTTPException, ValueError) as error:
+            result = {"error": f"{type(error).__name__}: {error}"}
+        tries.append({"fetched_at": fetched_at, "elapsed_ms": int((time.monotonic() - started) * 1000)} | result)
+    return tries
+
+
+def in_lanes(
+    rows: DataFrame,
+    work: Callable[[list[dict]], Iterable[dict]],
+    columns: str,
     max_concurrent: int = MAX_CONCURRENT_REQUESTS,
     per_host: int = MAX_REQUESTS_PER_HOST,
 ) -> DataFrame:
-    """One row per attempt at each ``url_key``, with ids from ``first_id`` on; passing failures are retried.
+    """Apply ``work``, which makes one request at a time, to the rows of each ``unit``: a URL key or a series.
 
-    A host's URLs are dealt to ``per_host`` lanes, each worked off by one thread at a time, and tasks times
+    A host's units are dealt to ``per_host`` lanes, each worked off by one thread at a time, and tasks times
     threads never exceeds ``max_concurrent``. So both caps hold without any coordination between executors.
-    An attempt without a response has a null ``status`` and an ``error``. Computing the result makes the
-    requests, so write it out before using it twice.
+    The result has the ``columns`` of the work and a unique ``row_no`` that ascends within a unit. Computing it
+    makes the requests, so write it out before using it twice.
     """
-    tasks = min(requests.sparkSession.sparkContext.defaultParallelism, max_concurrent)
-    schema = StructType.fromDDL(_ATTEMPTS)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, max_concurrent)
+    schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
-    planned = with_row_index(requests.select("url_key"), ["url_key"]).select(
-        (first_id + F.col("row_index") * (1 + MAX_RETRIES)).alias("fetch_id"),
-        host_of("url_key").alias("host"),
-        F.col("url_key").alias("url"),
-        F.pmod(F.xxhash64("url_key"), F.lit(per_host)).alias("lane"),
-    )
 
     def work_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = (request for batch in batches for request in batch.to_pylist())
         with ThreadPoolExecutor(max_concurrent // tasks) as threads:
-            while chunk := list(islice(waiting, _URLS_PER_CHUNK)):
-                lanes = defaultdict(list)
-                for request in chunk:
-                    lanes[request["host"], request["lane"]].append(request)
-                attempts = threads.map(lambda lane: list(_download_lane(lane, transport)), lanes.values())
-                yield pa.RecordBatch.from_pylist(list(chain.from_iterable(attempts)), arrow_schema)
-
-    mixed = planned.repartition(tasks, "host", "lane").sortWithinPartitions(F.hash("url"))
-    return mixed.mapInArrow(work_off, schema)
-
-
-def _download_lane(requests: list[dict], transport: Transport) -> Iterator[dict]:
-    for request in requests:
-        for retries in range(1 + MAX_RETRIES):
-            attempt = _attempt(request["url"], transport)
-            yield request | attempt | {"fetch_id": request["fetch_id"] + retries}
-            if attempt.get("status") not in (None, *RETRYABLE_STATUSES):
-                break
-
-
-def _attempt(url: str, transport: Transport) -> dict:
-    fetched_at, started = datetime.now(UTC), time.monotonic()
-    try:
-        result = dict(zip(("status", "html", "location"), transport(url)))
-    except (OSError, HTTPException, ValueError) as error:
-        result = {"error": f"{type(error).__name__}: {error}"}
-    return result | {"fetched_at": fetched_at, "elapsed_ms": int((time.monotonic() - started) * 1000)}
+            for lanes in _chunks(row for batch in batches for row in batch.to_pylist()):
+                done = threads.map(lambda lane: [result for unit in lane for result in work(unit)], lanes)
+                yield pa.RecordBatch.from_pylist(list(chain.from_iterable(done)), arrow_schema)
+
+    lane = F.concat_ws(" ", host_of("unit"), F.pmod(F.xxhash64("unit"), F.lit(per_host)))
+    mixed = rows.withColumn("lane", lane).repartition(tasks, "lane").sortWithinPartitions(F.hash("unit"), "unit")
+    place_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    return mixed.mapInArrow(work_off, schema).withColumn("row_no", place_in_task * tasks + F.spark_partition_id())
+
+
+def _chunks(rows: Iterator[dict]) -> Iterator[list[list[list[dict]]]]:
+    """Whole units, about ``_ROWS_PER_CHUNK`` rows at a time, grouped by lane."""
+    lanes, held = defaultdict(list), 0
+    for (lane, _), unit in groupby(rows, itemgetter("lane", "unit")):
+        lanes[lane].append(list(unit))
+        if (held := held + len(lanes[lane][-1])) >= _ROWS_PER_CHUNK:
+            yield list(lanes.values())
+            lanes, held = defaultdict(list), 0
+    yield list(lanes.values())

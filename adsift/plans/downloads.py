@@ -1,19 +1,30 @@
-"""Filling the page store from the live sites."""
+"""Filling a page store from the live sites.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Both jobs download over HTTP. If the folder of the input tables has ``recorded_responses``, that recording answers
+their tries instead and the network is not touched.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.functions.robots import DEFAULT_AGENT, ROBOTS_PATH
-from adsift.functions.urls import origin_of, resolve_href
-from adsift.operators.download import MAX_CONCURRENT_REQUESTS, HttpTransport, Transport, download
-from adsift.operators.joins import lookup_join, measured
-from adsift.operators.pages import RETRYABLE_STATUSES, current_pages, is_redirect, with_url_key
-from adsift.operators.policy import AllowedDomains, mark_permitted, rules_by_origin, rules_of_fetch
-from adsift.operators.redirects import MAX_REDIRECTS
+from adsift.functions.robots import DEFAULT_AGENT, is_robots_file
+from adsift.functions.selectors import Selector
+from adsift.functions.urls import without_fragment
+from adsift.operators.download import MAX_CONCURRENT_REQUESTS, HttpTransport, Transport
+from adsift.operators.live_crawl import AD, LISTING, PAGE, LiveCrawl, failed_for_now
+from adsift.operators.pages import MAX_RETRIES, is_success, with_url_key
+from adsift.plans.crawls import domains_of, start_urls_of
+from adsift.profiles import AD_BOARD, SiteProfile
+from adsift.sources.feeds import check_feed_format, write_feed
+from adsift.sources.page_store import PageStore
 from adsift.sources.storage import Folder, materialize, output_folder
-from adsift.sources.tables import SCHEMAS, read_table
+from adsift.sources.tables import read_table
+
+__all__ = ["fetch_live_pages", "crawl_live_site"]
 
-__all__ = ["fetch_live_pages"]
+_NOTHING_TO_SCRAPE = SiteProfile(ad_links=Selector(()), next_link=Selector(()), fields={}, ad_url_pattern="")
 
 
 def fetch_live_pages(
@@ -22,6 +33,7 @@ def fetch_live_pages(
     output_dir: str | None = None,
     agent: str = DEFAULT_AGENT,
     max_concurrent: int = MAX_CONCURRENT_REQUESTS,
+    wait_for_robots: bool = True,
     transport: Transport | None = None,
 ) -> DataFrame:
     """Download the queued URLs and their redirect targets into ``page_fetches.parquet``, and return that table.
@@ -29,68 +41,58 @@ def fetch_live_pages(
     Only allowed domains are contacted, and an origin's robots file is fetched before anything else. An
     origin whose file cannot be had is left for a later run, as are requests without a response, which are
     listed in ``failures``. Pages that the store already holds are skipped unless they failed for a passing
-    reason, so a stopped run can simply be started again.
+    reason, so a stopped run can simply be started again. Robots files are fetched anew by every run.
     """
-    output = output_folder(spark, output_dir, "fetch_live_pages")
-    store = _PageStore(spark, output, transport or HttpTransport(agent), max_concurrent)
-    domains = AllowedDomains(read_table(spark, data_dir, "allowed_domains"))
-
-    settled = materialize(current_pages(store.read(), "url", "location").where(~_failed_for_now()))
-    requests = with_url_key(read_table(spark, data_dir, "crawl_requests")).select("url_key")
-    requests, done = requests.unionByName(_redirect_targets(settled)), settled.select("url_key")
-    robots = current_pages(store.read().limit(0), rules_of_fetch(agent))
-    for _ in range(1 + MAX_REDIRECTS):
-        onsite = domains.mark(requests.distinct()).where("onsite").join(done, "url_key", "left_anti")
-        requests = materialize(onsite.select("url_key", _robots_key().alias("robots_key")))
-        if requests.isEmpty():
-            break
-        unknown = (
-            requests.select(F.col("robots_key").alias("url_key"))
-            .distinct()
-            .join(robots, "url_key", "left_anti")
-        )
-        if not unknown.isEmpty():
-            fetched = current_pages(store.fetch(unknown), rules_of_fetch(agent))
-            robots = materialize(robots.unionByName(fetched))
-        answered = robots.where(~_failed_for_now()).select(F.col("url_key").alias("robots_key"))
-        decidable = lookup_join(requests.where("url_key != robots_key"), answered, "robots_key", "left_semi")
-        permitted = mark_permitted(decidable, measured(rules_by_origin(robots))).where("permitted")
-        done = done.unionByName(requests.select("url_key"))
-        requests = _redirect_targets(store.fetch(permitted))
-    return store.read()
-
-
-class _PageStore:
-    """The fetch log that downloads are appended to, with ids that continue from its greatest."""
-
-    def __init__(self, spark: SparkSession, output: Folder, transport: Transport, max_concurrent: int):
-        self._spark, self._transport, self._max_concurrent = spark, transport, max_concurrent
-        self._fetches, self._failures = output / "page_fetches.parquet", output / "failures"
-        self._fetches.create()
-
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS["page_fetches"]).parquet(str(self._fetches))
-
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Download and store ``requests``; return all attempts, those without a response too."""
-        first_id = self.read().agg(F.max("fetch_id") + 1).first()[0] or 0
-        attempts = materialize(download(requests, self._transport, first_id, self._max_concurrent))
-        responses = (
-            attempts.where(F.isnull("error")).drop("error").withColumn("stored_at", F.current_timestamp())
-        )
-        responses.write.mode("append").parquet(str(self._fetches))
-        failures = attempts.where(F.isnotnull("error")).select("url", "fetched_at", "error")
-        failures.write.mode("append").parquet(str(self._failures))
-        return attempts
-
+    store = PageStore(spark, output_folder(spark, output_dir, "fetch_live_pages"))
+    source, domains = transport or _source(spark, data_dir, agent), domains_of(spark, data_dir)
+    finished = ~failed_for_now() & ~is_robots_file("url_key")
+    crawl = LiveCrawl(store, source, domains, finished, wait_for_robots, _NOTHING_TO_SCRAPE, agent, max_concurrent)
+    queued = with_url_key(read_table(spark, data_dir, "crawl_requests")).select("url_key")
+    requests = queued.union(crawl.pages.select("redirect_key").dropna()).distinct()
+    crawl.run(requests.join(crawl.pages, "url_key", "left_anti"), PAGE, check_domain=True)
+    return store.fetches()
 
-def _failed_for_now() -> Column:
-    return F.isnull("status") | F.col("status").isin(*RETRYABLE_STATUSES)
-
-
-def _robots_key() -> Column:
-    return F.concat(origin_of("url_key"), F.lit(ROBOTS_PATH))
 
+def crawl_live_site(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    spider: str = "main",
+    feed_format: str = "jsonlines",
+    profile: SiteProfile = AD_BOARD,
+    agent: str = DEFAULT_AGENT,
+    max_concurrent: int = MAX_CONCURRENT_REQUESTS,
+    wait_for_robots: bool = False,
+    start_urls: Sequence[str] | None = None,
+    domains: Sequence[str] | None = None,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Crawl from nothing but start URLs: fill ``page_fetches.parquet``, and write one record per ad to ``feed``.
 
-def _redirect_targets(fetches: DataFrame) -> DataFrame:
-    return with_url_key(fetches.where(is_redirect()), resolve_href("url", "location")).select("url_key")
+    The rules are those of ``crawl_ads``, so an origin whose robots file cannot be had is open unless
+    ``wait_for_robots`` is set. There is one row per URL key tried, robots files, redirects and failures
+    included, with what it turned out to be. Run again with the same ``output_dir``, the crawl downloads only
+    the URLs that have neither a final answer nor used up their retries.
+    """
+    check_feed_format(feed_format)
+    output = output_folder(spark, output_dir, "crawl_live_site")
+    source, allowed = transport or _source(spark, data_dir, agent), domains_of(spark, data_dir, domains)
+    finished = ~failed_for_now() | (F.col("tries") > MAX_RETRIES)
+    store = PageStore(spark, output)
+    crawl = LiveCrawl(store, source, allowed, finished, wait_for_robots, profile, agent, max_concurrent)
+    crawl.run(with_url_key(start_urls_of(spark, data_dir, spider, urls=start_urls)), LISTING, check_domain=False)
+
+    reached_as = [F.count_if(is_success() & (F.col("role") == role)) > 0 for role in (LISTING, AD)]
+    roles = crawl.visits.groupBy("url_key").agg(*reached_as).toDF("url_key", "is_listing", "is_ad")
+    fields = [F.when(F.col("is_ad"), F.col(name)).alias(name) for name in profile.fields]
+    tried = crawl.pages.join(roles, "url_key").select("url_key", "url", "tries", "status", *roles.columns[1:], *fields)
+    tried = materialize(tried)
+    ads = tried.where("is_ad").select(without_fragment("url").alias("link"), *profile.fields)
+    write_feed(ads, output / "feed", feed_format)
+    return tried.drop("url")
+
+
+def _source(spark: SparkSession, data_dir: str, agent: str) -> Transport | DataFrame:
+    if Folder(spark.sparkContext, f"{data_dir}/recorded_responses.parquet").exists():
+        return read_table(spark, data_dir, "recorded_responses")
+    return HttpTransport(agent)

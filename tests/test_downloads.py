@@ -5,16 +5,30 @@ import time
 import urllib.request
 import urllib.response
 from email import message_from_string
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
-
-from adsift.operators.download import HttpTransport, download
-from adsift.plans.downloads import fetch_live_pages
+from pyspark.sql import functions as F
+
+from adsift.functions.robots import forbidding_pattern, robots_rules
+from adsift.functions.series import is_permitted, plain_link_key
+from adsift.operators import live_crawl
+from adsift.operators.download import HttpTransport, in_lanes
+from adsift.operators.pages import linked_key
+from adsift.plans.downloads import crawl_live_site, fetch_live_pages
+from adsift.sources.page_store import PageStore
 from adsift.sources.tables import read_table
-from tests.odd_rows import SITE, START
+from tests.brute_force import urls
+from tests.brute_force.files import feed_in_folder
+from tests.brute_force.live_crawler import LiveCrawler
+from tests.odd_rows import SITE, START, ad_page, listing_page
 from tests.support import assert_same_rows, rows_of
 
+TRIED = (
+    "url_key string, tries int, status int, is_listing boolean, is_ad boolean, "
+    "name string, category string, number string"
+)
+
 
 def transport_for(responses):
     def transport(url):
@@ -70,19 +84,19 @@ def test_downloads_obey_domains_and_robots_and_resume(spark, new_tables, output)
 
 
 def test_concurrent_requests_stay_within_both_caps(spark):
-    def slow(url):
+    def slow(unit):
         started = time.time()
         time.sleep(0.05)
-        return 200, f"{started} {time.time()}", None
+        return [{"host": unit[0]["unit"].split("/")[2], "html": f"{started} {time.time()}"}]
 
     def most_at_once(bodies):
         moments = sorted((float(at), step) for body in bodies for at, step in zip(body.split(), (1, -1)))
         return max(accumulate(step for _, step in moments))
 
     keys = spark.createDataFrame(
-        [(f"https://h{n % 2 * n}.example/{n}",) for n in range(120)], "url_key string"
+        [(f"https://h{n % 2 * n}.example/{n}",) for n in range(120)], "unit string"
     )
-    rows = rows_of(download(keys, slow, max_concurrent=16, per_host=3).select("host", "html"))
+    rows = rows_of(in_lanes(keys, slow, "host string, html string", max_concurrent=16, per_host=3).drop("row_no"))
     assert len(rows) == 120 and 1 < most_at_once(body for _, body in rows) <= 16
     assert most_at_once(body for host, body in rows if host == "h0.example") <= 3
 
@@ -93,7 +107,8 @@ def test_concurrent_requests_stay_within_both_caps(spark):
         ("/latin", (200, "ü adbot", None)),
         ("/unknown-charset", (404, "\N{REPLACEMENT CHARACTER} adbot", None)),
         ("/moved", (301, "\N{REPLACEMENT CHARACTER} adbot", "/latin")),
-        ("/robots.txt", (200, "ü adbot", None)),
+        ("/robots.txt", (301, "\N{REPLACEMENT CHARACTER} adbot", "/latin")),
+        ("/go?to=/robots.txt", (301, "\N{REPLACEMENT CHARACTER} adbot", "/latin")),
     ],
 )
 def test_http_transport(monkeypatch, path, expected):
@@ -109,3 +124,106 @@ def test_http_transport(monkeypatch, path, expected):
 
     monkeypatch.setattr(urllib.request.HTTPHandler, "http_open", answer)
     assert HttpTransport()(f"http://ads.example{path}") == expected
+
+
+@pytest.fixture
+def recorded_site(new_tables):
+    """A made-up site with a long search, redirects of every kind, failing pages and odd robots files."""
+
+    def page(html):
+        return 200, None, None, html
+
+    def moved(location):
+        return 302, None, location, None
+
+    down, busy, ad = (None, "timeout", None, None), (503, None, None, None), page(ad_page("N", "(C)", "01"))
+    ads = "flaky dead gone loop go/1 far/0 private/x out?to=/robots.txt s?page=3 //m.ads.example/a //x.ads.example/a"
+    responses = {
+        "robots.txt": [busy, moved("/rules")],
+        "rules": [page("User-agent: *\nDisallow: /private\nDisallow: /s?page=50$")],
+        **{f"s?page={n}": [page(listing_page([f"ad-{n % 7}"], f"?page={n + 1}"))] for n in range(60)},
+        "s?page=20": [page(listing_page(ads.split(), "./s?page=21#top"))],
+        "s?page=30": [moved("s?page=31")],
+        **{f"ad-{n}": [ad, busy] for n in range(7)},
+        **{f"{way}/{n}": [moved(str(n + 1)) if n < 21 else ad] for way in ("go", "far") for n in range(22)},
+        "flaky": [down, busy, ad],
+        "dead": [busy, down],
+        "loop": [moved("loop")],
+        "private/x": [ad],
+        "out?to=/robots.txt": [moved("//other.test/x")],
+    }
+    responses = {f"{SITE}/{path}": tries for path, tries in responses.items()} | {
+        "https://other.test/robots.txt": [moved("/rules")],
+        "https://other.test/1": [page(listing_page(["x", f"{SITE}/ad-1"], "2"))],
+        "https://m.ads.example/robots.txt": [down],
+        "https://x.ads.example/robots.txt": [page("User-agent: adbot\nDisallow: /")],
+        **{url: [ad] for url in ["https://other.test/2", "https://other.test/x", "HTTPS://M.ads.example/a#"]},
+    }
+    rows = [(url, *one, 7) for url, tries in responses.items() for one in tries]
+    starts = [f"{SITE}/s?page=1", f"{SITE}/s?page=1#again", f"{SITE}/s?page=9", "https://other.test/1", "junk"]
+    return new_tables.add(
+        recorded_responses=[(n, *row) for n, row in enumerate(rows)][::-1],
+        start_urls=[(url, "main") for url in starts],
+        allowed_domains=[("ads.example",)],
+    )
+
+
+@pytest.mark.parametrize("site", ["sample_tables", "recorded_site"])
+def test_a_live_crawl_tries_what_a_plain_crawler_tries(spark, request, output, site):
+    tables = request.getfixturevalue(site)
+    crawler = LiveCrawler(tables)
+    expected = crawler.crawl(row.url for row in tables["start_urls"] if row.spider == "main")
+    assert_same_rows(crawl_live_site(spark, str(tables), str(output)), expected, TRIED)
+    assert_same_rows(read_table(spark, str(output), "page_fetches").select("url", "status"), crawler.responses())
+    assert_same_rows(feed_in_folder(output / "feed", "jsonlines"), [(row[0], *row[5:]) for row in expected if row[4]])
+
+
+def test_a_stopped_live_crawl_downloads_nothing_twice(spark, recorded_site, output, monkeypatch):
+    append, stored = PageStore.append, []
+
+    def append_until_the_stop(store, tries):
+        stored.append(tries)
+        if len(stored) == 5:
+            raise KeyboardInterrupt
+        append(store, tries)
+
+    monkeypatch.setattr(PageStore, "append", append_until_the_stop)
+    monkeypatch.setattr(live_crawl, "REQUESTS_PER_BATCH", 12)
+    with pytest.raises(KeyboardInterrupt):
+        crawl_live_site(spark, str(recorded_site), str(output))
+    assert not read_table(spark, str(output), "page_fetches").isEmpty()
+
+    crawler = LiveCrawler(recorded_site)
+    expected = crawler.crawl(row.url for row in recorded_site["start_urls"])
+    assert_same_rows(crawl_live_site(spark, str(recorded_site), str(output)), expected)
+    store = read_table(spark, str(output), "page_fetches")
+    assert_same_rows(store.select("url", "status"), crawler.responses())
+    assert store.select("fetch_id").distinct().count() == store.count()
+
+
+def test_queued_urls_are_downloaded_from_a_recording(spark, sample_tables):
+    crawler = LiveCrawler(sample_tables)
+    for row in sample_tables["crawl_requests"]:
+        crawler.request(urls.key_of(row.url))
+    fetched = fetch_live_pages(spark, str(sample_tables), wait_for_robots=False)
+    assert_same_rows(fetched.select("url", "status"), crawler.responses())
+
+
+def test_a_task_follows_a_link_only_to_where_spark_would(spark):
+    parts = ["", "/", "//", "2", "a.b", "..", ".", "?", "b=2&a&&b=1", " ü%c3", "#", ":", f"{SITE}/", "\n"]
+    hrefs = sorted({"".join(chosen) for chosen in product(parts, repeat=3)})
+    links = [(f"{SITE}/s/p?page=1", base, href) for base in (None, "", "/x/y?z", "//other.test/") for href in hrefs]
+    links += [(f"{SITE}/s/../p", None, href) for href in hrefs]
+    keys = spark.createDataFrame(links, "url string, base_href string, href string").select("*", linked_key("href"))
+    followed = [(plain_link_key(url, href, base), key) for url, base, href, key in keys.collect()]
+    assert [pair for pair in followed if pair[0] not in (None, pair[1])] == []
+    assert sum(plain is not None for plain, _ in followed) > 500
+
+
+def test_a_task_reads_robots_rules_as_spark_does(spark):
+    file = "User-agent: *\nDisallow: /a\nAllow: /a*b*.c$\nDisallow: /*?p=(1)+\nAllow: /a/ü\nDisallow: /x$"
+    paths = "/ /a /ab.c /a/b/b.c /abxc /ab.cd /x /xy /s?p=(1)+ /s?p=11 /a/%C3%BC".split()
+    keys = spark.createDataFrame([(SITE + path,) for path in paths], "key string")
+    keys = keys.withColumn("rules", robots_rules(F.lit(file)))
+    for key, rules, forbidding in keys.select("*", forbidding_pattern("rules", "key")).collect():
+        assert is_permitted(rules, key) == (forbidding is None)
