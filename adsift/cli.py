@@ -5,7 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -14,8 +14,10 @@ from adsift import plans, streaming
 from adsift.session import build_session
 from adsift.sources.tables import SchemaError
 
+Job = Callable[..., DataFrame]
 
-def _find_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def _find_jobs() -> dict[str, Job]:
     """The functions that the modules of ``plans`` and ``streaming`` name in ``__all__``."""
     modules = [
         importlib.import_module(found.name)
@@ -48,13 +50,13 @@ _OPTION_TYPES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(
         prog="adsift", description="Run one job over a folder of Parquet tables."
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -73,11 +75,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+    job, result_dir = jobs[options.pop("job")], options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("adsift").setLevel(logging.INFO)
     spark = build_session()

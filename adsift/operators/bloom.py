@@ -38,7 +38,7 @@ def probe_filter(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
 def might_contain(rows: DataFrame, key: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add a ``flag`` that is true wherever ``key`` is one of the distinct ``keys``, without shuffling ``rows``."""
     blocks = min(_blocks_for(keys.count()), _BROADCAST_BLOCKS)
-    return _probed(rows, key, F.broadcast(_filter_words(keys, key, blocks)), blocks, flag)
+    return _probed(rows, key, F.broadcast(_filter_words(keys, *keys.columns, blocks)), blocks, flag)
 
 
 def _blocks_for(keys: int) -> int:

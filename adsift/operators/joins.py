@@ -54,22 +54,30 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Keys that are too many to broadcast are first applied as a Bloom filter, so unwanted rows are not shuffled.
     """
-    (key,) = keys.columns
+    numbered, key, keys = _with_numbered_columns(rows, keys)
     if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys.toDF("_key")), F.col(key) == F.col("_key"), "left_semi")
-    likely = might_contain(rows, key, keys, "_likely").where("_likely").drop("_likely")
+        return numbered.join(F.broadcast(keys), F.col(key) == F.col("key"), "left_semi").toDF(*rows.columns)
+    likely = might_contain(numbered, key, keys, "likely").where("likely")
     # Catalyst would push a semi-join below the filter; it leaves an inner join where it is.
-    return likely.join(keys.toDF("_key"), F.col(key) == F.col("_key")).drop("_key")
+    return likely.join(keys, F.col(key) == F.col("key")).select(numbered.columns).toDF(*rows.columns)
 
 
 def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``keep_keys`` leaves out. Those that the Bloom filter clears are not shuffled."""
-    (key,) = keys.columns
+    numbered, key, keys = _with_numbered_columns(rows, keys)
     if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys.toDF("_key")), F.col(key) == F.col("_key"), "left_anti")
-    probed = might_contain(rows, key, keys, "_likely")
-    compared = probed.where("_likely").join(keys.toDF("_key"), F.col(key) == F.col("_key"), "left")
-    return probed.where("NOT _likely").union(compared.where("_key IS NULL").drop("_key")).drop("_likely")
+        return numbered.join(F.broadcast(keys), F.col(key) == F.col("key"), "left_anti").toDF(*rows.columns)
+    probed = might_contain(numbered, key, keys, "likely")
+    unmatched = probed.where("likely").join(keys, F.col(key) == F.col("key"), "left").where("key IS NULL")
+    return probed.where("NOT likely").union(unmatched.drop("key")).drop("likely").toDF(*rows.columns)
+
+
+def _with_numbered_columns(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, str, DataFrame]:
+    """``rows`` under names that clash with nothing, their key's new name, and the ``key`` column in its type."""
+    (key,) = keys.columns
+    numbered = rows.toDF(*[f"c{place}" for place in range(len(rows.columns))])
+    typed = keys.select(F.col(key).cast(rows.schema[key].dataType).alias("key"))
+    return numbered, f"c{rows.columns.index(key)}", typed
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot_keys: Mapping[int, int]) -> DataFrame:
