@@ -64,7 +64,7 @@ _PUNCTUATED = (
 )
 _DISGUISED = regex.compile(r"(\p{L})\1\1|\p{L}[^\p{L}\p{M}'’]|[^\p{L}\p{M}'’]\p{L}")
 
-_REMEMBERED = 200_000
+_REMEMBERED, _REMEMBERED_LENGTH = 200_000, 30
 _WORD_START = sum(BLANK << (CHARACTER_BITS * place) for place in range(len(MASKS) - 1))
 
 
@@ -111,7 +111,7 @@ class Restorer:
     def __init__(self, gram_counts: dict[int, int]):
         self._model = CharacterModel(gram_counts)
         self._readings = lru_cache(_REMEMBERED)(_readings)
-        self._restored = lru_cache(_REMEMBERED)(lambda word: self.decode(word) if _DISGUISED.search(word) else word)
+        self._remembered = lru_cache(_REMEMBERED)(self._restored)
 
     def decode(self, written: str) -> str:
         """The likeliest reading of a lower-cased string, in time linear in its length."""
@@ -133,6 +133,9 @@ class Restorer:
             backwards.append(read)
         return "".join(reversed(backwards))
 
+    def _restored(self, written: str) -> str:
+        return self.decode(written) if _DISGUISED.search(written) else written
+
     def _lattice(self, written: str) -> Iterator[list[tuple[str, int, float]]]:
         for character, run in groupby(written):
             repeats, readings = len(list(run)) - 1, self._readings(character)
@@ -144,7 +147,7 @@ class Restorer:
         words = split_words(texts)
         plain = _without_outer_punctuation(pc.utf8_lower(words.vocabulary))
         written = python_strings(plain)
-        restored = list(map(self._restored, written))
+        restored = [(self._remembered if len(word) <= _REMEMBERED_LENGTH else self._restored)(word) for word in written]
 
         codes, dropped = words.codes.copy(), np.zeros(len(words.codes), bool)
         for start, end in _spelled_out(words, pc.utf8_length(plain).to_numpy() == 1):

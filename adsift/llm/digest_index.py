@@ -68,13 +68,12 @@ def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
     Rows whose text is unique are never shuffled.
     """
-    contested = index.add(docs).where("group_size > 1 OR NOT kept")
-    contested = materialize(contested.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)).distinct())
-    keepers = index.entries().toDF("_digest", "_keep_id")
+    contested = materialize(index.add(docs).where("group_size > 1 OR NOT kept").select("doc_id").distinct())
     doubtful = keep_keys(docs, contested).union(docs.where(F.isnull("doc_id")))
-    winners = doubtful.join(keepers, (_digest() == F.col("_digest")) & F.equal_null("doc_id", "_keep_id"))
-    winners = winners.dropDuplicates(["_digest"]).drop(*keepers.columns)
-    return drop_keys(docs.where(F.isnotnull("doc_id")), contested).union(winners)
+    entered = doubtful.select(_digest().alias("digest"), F.struct("*").alias("row")).alias("entered")
+    is_keeper = (F.col("entered.digest") == F.col("index.digest")) & F.equal_null("row.doc_id", "keep_id")
+    winners = entered.join(index.entries().alias("index"), is_keeper).select("entered.*").dropDuplicates(["digest"])
+    return drop_keys(docs.where(F.isnotnull("doc_id")), contested).union(winners.select("row.*"))
 
 
 def _digest() -> Column:

@@ -165,8 +165,7 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each component keep the document with the smallest id, with all its columns. Rows without an id stay."""
     components = JaccardJoin(docs, width, threshold).components()
-    others = components.where("doc_id != component_id").select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
-    return drop_keys(docs, materialize(others))
+    return drop_keys(docs, materialize(components.where("doc_id != component_id").select("doc_id")))
 
 
 def _share(fraction: Fraction, count: Column) -> Column:

@@ -99,7 +99,8 @@ def redact_documents(docs: DataFrame, model: PiiModel) -> DataFrame:
     redacted = docs.select(F.struct("*").alias("row"), model.redact("text").alias("redacted"))
     row, changed = F.col("row").withField("text", F.col("redacted")), F.col("redacted") != F.col("row.text")
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(changed, F.length("redacted")).otherwise(F.col("row.n_chars")))
+        length = F.length("redacted").try_cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
     return redacted.select(row.alias("row")).select("row.*")
 
 

@@ -23,6 +23,19 @@ from adsift.llm.toxicity import ToxicityModel
 from adsift.operators.sizing import spread
 from adsift.sources.storage import output_folder
 
+__all__ = [
+    "quality_report",
+    "bpe_round_trip",
+    "near_duplicate_groups",
+    "exact_duplicate_groups",
+    "personal_data_report",
+    "license_report",
+    "language_report",
+    "export_token_ids",
+    "packing_report",
+    "toxicity_report",
+]
+
 # A smaller share of a table is not worth a task that has to load a model first.
 _LEAST_TASK_BYTES = 1 << 20
 
