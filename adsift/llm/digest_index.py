@@ -52,8 +52,9 @@ class DigestIndex:
         """
         digests = materialize(docs.select(F.col("doc_id").cast("bigint"), _digest().alias("digest")))
         groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        # One partition per bucket: the join needs no further shuffle, and a batch adds one file to each.
-        groups = groups.repartition(self.buckets, "digest")
+        # Written out, or Catalyst would join before it aggregates and send all copies of a text to one task.
+        # With one partition per bucket, the join needs no further shuffle and a batch adds one file to each.
+        groups = materialize(groups).repartition(self.buckets, "digest")
         unseen = groups.join(self.entries().hint("merge"), "digest", "left_anti")
         unseen.select("digest", "keep_id").write.insertInto(self._table)
 
