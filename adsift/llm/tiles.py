@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsift.llm.batches import flat_values, owners
+from adsift.operators.joins import keep_keys
 
 # What a tile holds on average at most: 8 MB of hashes.
 TILE_SETS, TILE_ELEMENTS = 2048, 1 << 20
@@ -30,7 +31,7 @@ def compare_in_tiles(
     """Links ``source``, ``target``, ``similarity`` between sets of a block that reach the Jaccard ``threshold``.
 
     ``sets`` has ``set_id`` and ``shingles``. ``members`` has ``block``, ``set_id``, ``size``, the ``component``
-    known so far, and ``settled`` for sets that need no comparing with each other; it is read twice.
+    known so far, and ``settled`` for sets that need no comparing with each other; it is read again.
 
     With ``spanning``, sets that are already connected are not compared, so a dense group costs about one
     intersection per set. With ``nearby_only`` a tile meets just its neighbours, which is linear but incomplete.
@@ -42,6 +43,7 @@ def compare_in_tiles(
     # Bands grow geometrically, so a block has few cells.
     cells = cells.groupBy("block").agg(F.collect_list(F.struct("band", "settled", "tiles")).alias("cells"))
 
+    needed_sets = keep_keys(sets.select("set_id", "shingles"), members.select("set_id").distinct())
     band, settled, number = F.col("band"), F.col("settled"), F.col("number")
     own_cell = F.filter("cells", lambda cell: (cell.band == band) & (cell.settled == settled))[0]
     other_cells = F.filter("cells", lambda cell: (F.abs(cell.band - band) <= 1) & ~(cell.settled & settled))
@@ -52,7 +54,7 @@ def compare_in_tiles(
     dealt = (
         members.join(cells, "block")
         .select("*", F.pmod(F.xxhash64("set_id"), own_cell.tiles).alias("number"), other_cells.alias("others"))
-        .join(sets.select("set_id", "shingles"), "set_id")
+        .join(needed_sets, "set_id")
         .withColumn("other", F.explode("others"))
         .withColumn("other_number", F.explode(nearby if nearby_only else F.sequence(F.lit(0), last)))
         .select(
