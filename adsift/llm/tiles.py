@@ -21,6 +21,9 @@ from adsift.operators.joins import keep_keys
 # What a tile holds on average at most: 8 MB of hashes.
 TILE_SETS, TILE_ELEMENTS = 2048, 1 << 20
 
+# A tile that meets only its neighbours is copied as often however small it is, and small ones even out the tasks.
+_NEARBY_TILE_SETS = 64
+
 _BITS_PER_ELEMENT = 4
 _LINKS = pa.schema({"source": pa.int64(), "target": pa.int64(), "similarity": pa.float64()})
 
@@ -38,7 +41,8 @@ def compare_in_tiles(
     """
     band_ratio = float(1 / threshold) * 1.001
     members = members.withColumn("band", F.floor(F.log(band_ratio, "size")))
-    weight = F.greatest("size", F.lit(TILE_ELEMENTS // TILE_SETS))
+    tile_sets = min(TILE_SETS, _NEARBY_TILE_SETS) if nearby_only else TILE_SETS
+    weight = F.greatest("size", F.lit(TILE_ELEMENTS // tile_sets))
     cells = members.groupBy("block", "band", "settled").agg(F.ceil(F.sum(weight) / TILE_ELEMENTS).alias("tiles"))
     # Bands grow geometrically, so a block has few cells.
     cells = cells.groupBy("block").agg(F.collect_list(F.struct("band", "settled", "tiles")).alias("cells"))
