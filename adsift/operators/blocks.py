@@ -30,3 +30,13 @@ def map_blocks(rows: DataFrame, locality: ColumnOrName, combine: Callable[[pa.Ta
 
     together = rows.withColumn("_locality", column(locality)).hint("rebalance", "_locality").drop("_locality")
     return together.mapInArrow(per_block, rows.schema)
+
+
+def map_one_block(rows: DataFrame, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Apply ``combine`` to all ``rows`` at once. The caller has counted fewer than ``BLOCK_ROWS`` of them."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if block := list(batches):
+            yield from combine(pa.Table.from_batches(block)).to_batches()
+
+    return rows.coalesce(1).mapInArrow(whole, rows.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName
-from adsift.operators.blocks import map_blocks
+from adsift.operators import blocks
 from adsift.operators.chains import chain_depths, tree_roots, walk_in_blocks
 from adsift.operators.joins import NO_HOT_KEYS, keep_keys, lookup_join
 from adsift.operators.sizing import fits_broadcast
@@ -66,18 +66,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each phase nodes attach to their least neighbour, pointer jumping finds the roots of the trees that
     this makes, and each tree becomes one node. Two phases at least halve the nodes, whatever the diameter.
+    Once the remaining edges fit into one block, a single task finishes them.
     """
     labels = edges.select("source", "target").toDF("node", "component").limit(0)
     spent = []
     while True:
         edges = edges.where("source != target").select("source", "target")
-        stars = materialize(map_blocks(edges, "target", _stars_in_block))
+        stars = materialize(blocks.map_blocks(edges, "target", _stars_in_block))
         release(*spent)
-        if stars.isEmpty():
-            return labels
-        parents = stars.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("next"))
-        roots = tree_roots(parents).toDF("node", "component")
+        remaining = stars.count()
+        is_last = not remaining or (remaining < blocks.BLOCK_ROWS and fits_broadcast(stars))
+        if is_last:
+            roots = materialize(blocks.map_one_block(stars, _stars_in_block))
+        else:
+            roots = tree_roots(stars.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("next")))
+        roots = roots.toDF("node", "component")
         merged = materialize(_relabeled(labels, "component", roots).unionByName(roots)) if spent else roots
+        if is_last:
+            release(stars, labels)
+            return merged
         labels, spent = merged, [stars, labels]
         # Once its sources are relabelled, all edges of a star are equal; only one of them is looked up again.
         edges = _relabeled(_relabeled(stars, "source", roots).distinct(), "target", roots)
