@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 # Names that the operators use for their own results and intermediate columns.
-CLASHING_COLUMNS = "kept n_words score digest size count partition row found block group family toxic key likely c0".split()
+CLASHING_COLUMNS = "kept n_words score digest size count partition row found block group toxic key likely c0".split()
 
 
 def prose(seed, words):
