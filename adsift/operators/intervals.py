@@ -1,30 +1,40 @@
-"""How many intervals overlap at most, by a sweep that is split into minutes."""
+"""How many intervals overlap at most, by a sweep that is split into seconds and hours."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adsift.functions.times import MINUTE, slot_start
+from adsift.functions.times import HOUR, slot_start
 
 
 def peak_overlap(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Per key: the ``peak`` number of intervals open at once, and ``peak_at``, when it was first reached.
 
-    An interval is open from its start until just before its end. A minute's own peak is found without knowing
-    what was open when it began; that is added afterwards from one row per minute.
+    An interval is open from its start until just before its end. A stretch of time has a peak of its own,
+    whatever was open when it began. So instants are summed up into seconds, those into hours and those into the
+    whole, and no task sees more than a second of a key's traffic.
     """
-    changes = (
+    stretches = (
         intervals.select(key, F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "change"))
         .groupBy(key, "at")
-        .agg(F.sum("change").alias("change"), slot_start("at", MINUTE).alias("minute"))
+        .agg(F.sum("change").alias("change"), F.sum("change").alias("peak"))
     )
-    first_peak = [F.max("peak").alias("peak"), F.min_by("at", F.struct(-F.col("peak"), "at")).alias("at")]
-    earlier = Window.partitionBy(key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    for slot in (slot_start("at", timedelta(seconds=1)), slot_start("at", HOUR), F.lit(0)):
+        stretches = _joined_up(stretches, key, slot)
+    return stretches.select(key, "peak", F.col("at").alias("peak_at"))
+
+
+def _joined_up(stretches: DataFrame, key: str, slot: Column) -> DataFrame:
+    """One stretch per key and slot: its net ``change``, and its first ``peak`` with the time ``at`` which it is."""
+    earlier = Window.partitionBy(key, "slot").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        changes.withColumn("peak", F.sum("change").over(Window.partitionBy(key, "minute").orderBy("at")))
-        .groupBy(key, "minute")
-        .agg(*first_peak, F.sum("change").alias("change"))
+        stretches.withColumn("slot", slot)
         .withColumn("peak", F.col("peak") + F.zeroifnull(F.sum("change").over(earlier)))
-        .groupBy(key)
-        .agg(*first_peak)
-        .withColumnRenamed("at", "peak_at")
+        .groupBy(key, "slot")
+        .agg(
+            F.max("peak").alias("peak"),
+            F.min_by("at", F.struct(-F.col("peak"), "at")).alias("at"),
+            F.sum("change").alias("change"),
+        )
     )
