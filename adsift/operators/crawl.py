@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import DEFAULT_AGENT
 from adsift.functions.urls import host_of, without_fragment
 from adsift.operators.chains import chain_depths, chain_ends
 from adsift.operators.joins import keep_keys, lookup_join
-from adsift.operators.pages import extract, extract_records, linked_key, linked_keys, ready_to_read, with_url_key
+from adsift.operators.pages import extract, extract_records, linked_keys, ready_to_read, with_url_key
 from adsift.operators.site import StoredSites, reached_pages
 from adsift.operators.sizing import spread
 from adsift.profiles import AD_BOARD, SiteProfile
@@ -22,9 +22,10 @@ def read_pages(fetches: DataFrame, profile: SiteProfile = AD_BOARD) -> DataFrame
     return extract(ready_to_read(fetches), first, {"ad_hrefs": profile.ad_links}, with_base=True)
 
 
-def link_targets() -> list[Column]:
-    """``next_key`` and ``ad_keys``, the URL keys that the hrefs of ``read_pages`` lead to."""
-    return [linked_key("next_href").alias("next_key"), linked_keys("ad_hrefs").alias("ad_keys")]
+def with_link_targets(read: DataFrame) -> DataFrame:
+    """Add ``next_key`` and ``ad_keys``, the URL keys that the hrefs of ``read_pages`` lead to."""
+    keys = read.withColumn("_keys", linked_keys(F.array_prepend("ad_hrefs", F.col("next_href"))))
+    return keys.selectExpr("* EXCEPT (_keys)", "_keys[0] AS next_key", "slice(_keys, 2, size(_keys)) AS ad_keys")
 
 
 def scrape_fetches(fetches: DataFrame, wanted: DataFrame, profile: SiteProfile = AD_BOARD) -> DataFrame:
@@ -50,7 +51,8 @@ class Crawl:
     ):
         self.fields = list(profile.fields)
         read = fetches if already_read else read_pages(fetches, profile)
-        self.sites = StoredSites(read, domains, [*self.fields, "next_href", "ad_hrefs", *link_targets()], agent)
+        content = [*self.fields, "next_href", "ad_hrefs", "next_key", "ad_keys"]
+        self.sites = StoredSites(with_link_targets(read), domains, content, agent)
 
     def start_pages(self, start_urls: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """The pages that each group's start ``url`` values lead to."""

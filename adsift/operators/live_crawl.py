@@ -13,6 +13,7 @@ import math
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from adsift.functions.robots import DEFAULT_AGENT, ROBOTS_PATH, forbidding_pattern, robots_rules
 from adsift.functions.selectors import Selector, page_scraper
 from adsift.functions.series import in_one_series, is_permitted, plain_link_key, series_of
-from adsift.functions.urls import host_of, origin_of, resolve_href, url_key
-from adsift.operators.crawl import link_targets, read_pages
+from adsift.functions.urls import host_of, origin_of
+from adsift.operators.crawl import read_pages, with_link_targets
 from adsift.operators.download import (
     MAX_CONCURRENT_REQUESTS,
     TRY_COLUMNS,
@@ -48,7 +49,7 @@ REQUESTS_PER_BATCH = 200_000
 _LONGEST_WALK = 2_000
 
 # What is kept of a page with each visit to it.
-_OUTCOME = ("status", "rules")
+_OUTCOME = ("status", "rules", "redirect_key", "next_key", "ad_keys")
 
 
 def failed_for_now() -> Column:
@@ -81,8 +82,9 @@ class LiveCrawl:
         if isinstance(source, DataFrame):
             answer = F.struct(*source.drop("url").columns).alias("answer")
             self._transport, self._recording = None, materialize(with_url_key(source).select("url_key", answer))
-        self._pages = GrowingTable(self._described(store.tries()).where(finished))
-        self._visits = GrowingTable(self.pages.limit(0).selectExpr("url_key", "'' AS role", "0 AS hops", *_OUTCOME))
+        self._pages = GrowingTable(self._described(with_url_key(store.tries())).where(finished))
+        no_visits = self.pages.limit(0).selectExpr("url_key", "'' AS role", "0 AS hops", "0 AS round_no", *_OUTCOME)
+        self._visits = GrowingTable(no_visits)
 
     @property
     def pages(self) -> DataFrame:
@@ -97,17 +99,17 @@ class LiveCrawl:
     def run(self, requests: DataFrame, role: str, check_domain: bool) -> None:
         """Visit each ``url_key`` of ``requests``, and all that follows from it."""
         frontier = requests.select("url_key", F.lit(role).alias("role"), F.lit(0).alias("hops"))
-        frontier, spent = self._onsite(frontier) if check_domain else frontier, []
-        while True:
-            planned = materialize(self._plan(frontier))
-            release(*spent)
-            ready, frontier, spent = planned.where("is_ready"), planned.where("NOT is_ready"), [planned]
+        planned = materialize(self._plan(self._onsite(frontier) if check_domain else frontier))
+        for round_no in count():
+            ready = planned.where("is_ready")
             if not (batches := math.ceil(ready.count() / REQUESTS_PER_BATCH)):
                 return
-            frontier = frontier.select("url_key", "role", "hops")
             for batch in range(batches):
-                spent.append(self._visit(ready.where(F.pmod(F.hash("url_key"), F.lit(batches)) == batch)))
-                frontier = frontier.union(self._onsite(_onward(spent[-1])))
+                self._visit(ready.where(F.pmod(F.hash("url_key"), F.lit(batches)) == batch), round_no)
+            onward = self._onsite(_onward(self.visits.where(F.col("round_no") == round_no)))
+            waiting = planned.where("NOT is_ready").select(onward.columns)
+            planned, spent = materialize(self._plan(waiting.union(onward))), planned
+            release(spent)
 
     def _onsite(self, requests: DataFrame) -> DataFrame:
         return self._domains.mark(requests).where("onsite").drop("onsite")
@@ -143,61 +145,58 @@ class LiveCrawl:
         planned = self._domains.mark(planned).withColumn("walks", in_chain & F.col("onsite"))
         return planned.select(*robots.columns, "walks", F.when(F.col("walks"), F.col("rules")).alias("rules"))
 
-    def _visit(self, requests: DataFrame) -> DataFrame:
-        """Download and store what the requests need. Returns the visits made, each with its page's links."""
+    def _visit(self, requests: DataFrame, round_no: int) -> None:
+        """Download and store what the requests need, and note the visits made, each with its page's links."""
+        requests = materialize(_with_units(requests))
+        units = requests.unionByName(self._supplies(requests), allowMissingColumns=True)
         work = partial(_walk, transport=self._transport, next_link=self._profile.next_link)
         columns = f"url_key string, role string, hops int, {TRY_COLUMNS}"
-        done = materialize(in_lanes(self._units(requests), work, columns, self._max_concurrent))
+        done = materialize(in_lanes(units, work, columns, self._max_concurrent))
         tries = done.where(F.isnull("role")).withColumns(
             {"fetch_id": self._store.next_id + F.col("row_no"), "host": host_of("url_key"), "url": F.col("url_key")}
         )
         self._store.append(tries)
         self._pages.append(self._described(tries))
 
-        visits = done.where(F.isnotnull("role")).select("url_key", "role", "hops")
-        links = self.pages.select("url_key", *_OUTCOME, "redirect_key", "next_key", "ad_keys")
-        visits = materialize(visits.join(links, "url_key"))
-        self._visits.append(visits)
-        release(done)
-        return visits
-
-    def _units(self, requests: DataFrame) -> DataFrame:
-        """The requests, known pages and recorded answers by ``unit``: a series that is walked, or else a key.
-
-        A key belongs to one unit only, so no two tasks download it.
-        """
-        requests = requests.withColumn("series", series_of("url_key"))
-        walked = requests.where("walks").selectExpr("series", "series AS unit").distinct()
-        requests = requests.join(walked, "series", "left").withColumn("unit", F.coalesce("unit", "url_key"))
-        requests = materialize(requests.drop("series"))
+        visits = done.where(F.isnotnull("role")).select("url_key", "role", "hops", F.lit(round_no).alias("round_no"))
+        self._visits.append(visits.join(self.pages.select("url_key", *_OUTCOME), "url_key"))
+        release(requests, done)
 
+    def _supplies(self, requests: DataFrame) -> DataFrame:
+        """The ``known`` pages and the recorded answers of the requests' units."""
         supplies = self.pages.select("url_key", F.struct("redirect_key", "next_key").alias("known"))
         if self._recording:
             supplies = supplies.unionByName(self._recording, allowMissingColumns=True)
-        # A key without digits is its own series. Others are offered under both names, of which one is in use.
-        supplies = supplies.withColumn("unit", F.explode(F.array_distinct(F.array("url_key", series_of("url_key")))))
-        supplies = keep_keys(supplies, requests.select("unit").distinct())
-        return requests.unionByName(supplies, allowMissingColumns=True)
+        possible_units = F.array_distinct(F.array("url_key", series_of("url_key")))
+        return keep_keys(supplies.withColumn("unit", F.explode(possible_units)), requests.select("unit").distinct())
 
     def _described(self, tries: DataFrame) -> DataFrame:
         """One row per key, without bodies. Any page may be the end of a robots file's redirects."""
         may_have_rules = is_success() & F.col("html").rlike("(?i)user-agent")
-        described = read_pages(tries, self._profile).select(
-            url_key("url").alias("url_key"),
+        # A redirect has no body and so no pager; its location is resolved in the pager's place.
+        onward = F.when(is_redirect(), F.col("location")).otherwise(F.nullif("next_href", F.lit("")))
+        described = with_link_targets(read_pages(tries, self._profile).withColumn("next_href", onward)).select(
+            "url_key",
             "fetch_id",
             "url",
             "status",
             F.lit(1).alias("tries"),
             F.when(may_have_rules, robots_rules("html", self._agent)).alias("rules"),
-            F.when(is_redirect(), url_key(resolve_href("url", "location"))).alias("redirect_key"),
-            *link_targets(),
+            F.when(is_redirect(), F.col("next_key")).alias("redirect_key"),
+            F.when(is_success(), F.col("next_key")).alias("next_key"),
+            "ad_keys",
             *self._profile.fields,
-            "next_href",
         )
-        described = described.withColumn("next_key", F.when(F.col("next_href") != "", F.col("next_key")))
         return newest(described, ["url_key"], ["fetch_id"], {"tries": F.count("*").cast("int")})
 
 
+def _with_units(requests: DataFrame) -> DataFrame:
+    """Add ``unit``: the series if any request walks it, or else the key. So no two tasks download one key."""
+    requests = requests.withColumn("series", series_of("url_key"))
+    walked = requests.where("walks").selectExpr("series", "series AS unit").distinct()
+    return requests.join(walked, "series", "left").withColumn("unit", F.coalesce("unit", "url_key")).drop("series")
+
+
 def _onward(visits: DataFrame) -> DataFrame:
     """The requests that visits lead to."""
 

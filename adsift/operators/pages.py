@@ -84,6 +84,6 @@ def linked_keys(hrefs: ColumnOrName) -> Column:
     """``linked_key`` for each of a page's hrefs."""
 
     def keys_from(base: Column) -> Column:
-        return F.transform(hrefs, lambda href: url_key(resolve_href(base, href)))
+        return F.transform(hrefs, lambda href: F.when(F.isnotnull(href), url_key(resolve_href(base, href))))
 
-    return bind(F.when(F.size(hrefs) > 0, page_base("url", "base_href")), keys_from)
+    return bind(F.when(F.exists(hrefs, F.isnotnull), page_base("url", "base_href")), keys_from)
