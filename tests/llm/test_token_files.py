@@ -4,6 +4,7 @@ import zlib
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from adsift.llm import queries, token_files
@@ -11,7 +12,7 @@ from adsift.llm.token_files import TokenFile, read_token_files, write_token_file
 from adsift.llm.tokens import DocumentTokenizer
 from adsift.sources.storage import Folder
 from tests.llm.corpora import documents, packed, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -50,8 +51,6 @@ def test_documents_span_sequences_batches_and_shards(
     folder = Folder(spark.sparkContext, output)
     write_token_files(documents(spark, rows[::-1]), tokenizer, folder, sequence_length=8, shard_tokens=300)
     assert len(list(output.glob("*.arrow"))) > 4
-    # What a failed attempt of a task leaves behind is not in the manifest.
-    (output / "000000-0000-deadbeef.arrow").write_bytes(b"cut off")
     expected = [(doc_id, start, packed(ids)) for doc_id, start, ids in stream_of(rows, end_id)]
     assert_same_rows(read_token_files(spark, folder), expected)
 
@@ -70,3 +69,17 @@ def test_any_sequence_is_read_without_a_copy(spark, monkeypatch, output, tokeniz
     assert [one for _, mask in sequences for one in mask.to_pylist()] == [True] * len(ids) + [False] * padding
     with pytest.raises(IndexError):
         shard[len(shard)]
+
+
+def test_a_retried_task_adds_nothing_twice(spark, tiny_blocks, output, tokenizer_dir, stream_of):
+    class FailingOnce(DocumentTokenizer):
+        def __call__(self, texts):
+            if TaskContext.get().attemptNumber() == 0 and "text 8" in texts.to_pylist():
+                raise OSError("made-up loss of an executor")
+            return super().__call__(texts)
+
+    rows, folder = [(n, f"text {n}") for n in range(9)], Folder(spark.sparkContext, output)
+    tokenizer = FailingOnce(str(tokenizer_dir / "word_bpe_49k.json"), 2)
+    write_token_files(documents(spark, rows), tokenizer, folder, shard_tokens=1)
+    assert len(list(output.glob("*.arrow"))) > len(rows_of(output / "manifest"))
+    assert_same_rows(read_token_files(spark, folder), [(n, start, packed(ids)) for n, start, ids in stream_of(rows)])
