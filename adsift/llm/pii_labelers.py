@@ -25,6 +25,8 @@ _TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra"
 _CAPITALISED = r"\p{Lu}\p{Ll}+"
 _SECRET_NAMES = "password|passwd|pwd|secret|token|key"
 _KEY_PREFIXES = "AKIA|ASIA|AIza|ghp_|gho_|glpat-|sk-|sk_live_|xox[abp]-"
+_CARD_ISSUERS = "^(4|5[1-5]|3[47]|6011|65)"
+_CARD_CUES = "card|visa|mastercard|amex|kreditkarte|carte|tarjeta"
 _PHONE_CUES = "phone|tel|telefon|téléphone|teléfono|mobile|cell|call|fax"
 
 # Words after which a number or a code names a thing and not a person.
@@ -42,11 +44,9 @@ def _is_address(text: str) -> bool:
     return all(len(part := padded.lstrip("0")) <= 3 and int(part or 0) <= 255 for padded in text.split("."))
 
 
-def _is_card(text: str) -> bool:
-    """16 to 19 digits that pass the Luhn check."""
-    digits = _digits(text)
-    doubled = (sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits)))
-    return 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+def _passes_luhn(text: str) -> bool:
+    doubled = (int(digit) << place % 2 for place, digit in enumerate(reversed(_digits(text))))
+    return sum(value // 10 + value % 10 for value in doubled) % 10 == 0
 
 
 def _is_iban(text: str) -> bool:
@@ -101,10 +101,10 @@ KINDS = (
     Kind(
         "card",
         r"[0-9](?:[ -]?[0-9]){12,}",
-        is_valid=_is_card,
-        typical=r"^(4|5[1-5]|3[47]|6011|65)",
+        is_valid=lambda text: 16 <= len(_digits(text)) <= 19 and _passes_luhn(text),
+        typical=_CARD_ISSUERS,
         impersonal=r"^97[89]",
-        cues="card|visa|mastercard|amex|kreditkarte|carte|tarjeta",
+        cues=_CARD_CUES,
         is_base=True,
     ),
     Kind(
@@ -116,6 +116,15 @@ KINDS = (
         cues=_PHONE_CUES,
         is_base=True,
     ),
+    # Cards of 15 digits, and those that the pattern above runs together with a number beside them.
+    Kind(
+        "other_card",
+        r"\b(?:[0-9]{15,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
+        is_valid=_passes_luhn,
+        typical=_CARD_ISSUERS,
+        impersonal="^0000",
+        cues=_CARD_CUES,
+    ),
     Kind(
         "local_phone",
         r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b|\b0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4}\b",
