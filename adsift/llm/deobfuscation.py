@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName
-from adsift.llm.batches import PerWorker, Words, map_batches, owners, python_strings, split_words, whole_text
+from adsift.llm.batches import PerWorker, Words, flat_bytes, map_batches, python_strings, split_words, whole_text
 from adsift.llm.char_ngrams import BLANK, CHARACTER_BITS, MASKS, count_grams, folded
 
 # The letters that a character may stand for in leetspeak, or hide.
@@ -62,6 +62,7 @@ _PUNCTUATED = (
     r"(?s)^[^\pL\pN]*?([@$]{0,2}[\pL\pN](?:.*[\pL\pN\pM])?)"
     r"(?:([@$]{1,2})(?:[^\pL\pN@$][^\pL\pN]*)?|[^\pL\pN]*)$"
 )
+_USUAL_MARKS = ".,:;!?\"'()[]#%&*-"
 _DISGUISED = regex.compile(r"(\p{L})\1\1|\p{L}[^\p{L}\p{M}'’]|[^\p{L}\p{M}'’]\p{L}")
 
 _REMEMBERED, _REMEMBERED_LENGTH = 200_000, 30
@@ -146,16 +147,23 @@ class Restorer:
         """The restored words of each text, with one blank between them."""
         words = split_words(texts)
         plain = _without_outer_punctuation(pc.utf8_lower(words.vocabulary))
-        written = python_strings(plain)
-        restored = [(self._remembered if len(word) <= _REMEMBERED_LENGTH else self._restored)(word) for word in written]
+        doubtful = pa.array(_may_be_disguised(plain))
+        restored = pc.replace_with_mask(plain, doubtful, self._restore_all(python_strings(plain.filter(doubtful))))
 
-        codes, dropped = words.codes.copy(), np.zeros(len(words.codes), bool)
-        for start, end in _spelled_out(words, pc.utf8_length(plain).to_numpy() == 1):
-            restored.append(self._restored(" ".join(written[code] for code in codes[start:end])))
-            codes[start], dropped[start + 1 : end] = len(restored) - 1, True
-        offsets = words.offsets - np.searchsorted(np.flatnonzero(dropped), words.offsets)
-        running = pa.array(restored, pa.string()).take(codes[~dropped])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, running), " ")
+        # A spelled-out run becomes a further entry of the vocabulary, and takes the place of its first word.
+        starts, lengths = _spelled_out(words, pc.utf8_length(plain).to_numpy() == 1)
+        run_offsets = np.append(0, np.cumsum(lengths))
+        in_runs = np.repeat(starts - run_offsets[:-1], lengths) + np.arange(run_offsets[-1])
+        spelled = pc.binary_join(pa.ListArray.from_arrays(run_offsets, plain.take(words.codes[in_runs])), " ")
+        codes = words.codes.copy()
+        codes[in_runs], codes[starts] = -1, len(restored) + np.arange(len(starts))
+        restored = pa.concat_arrays([restored, self._restore_all(python_strings(spelled))])
+        offsets = words.offsets - np.searchsorted(np.flatnonzero(codes < 0), words.offsets)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, restored.take(codes[codes >= 0])), " ")
+
+    def _restore_all(self, written: list[str]) -> pa.Array:
+        restored = [(self._remembered if len(one) <= _REMEMBERED_LENGTH else self._restored)(one) for one in written]
+        return pa.array(restored, pa.string())
 
 
 def _readings(character: str) -> list[tuple[str, int, float]]:
@@ -171,17 +179,27 @@ def _readings(character: str) -> list[tuple[str, int, float]]:
 
 
 def _without_outer_punctuation(words: pa.Array) -> pa.Array:
-    punctuated = pc.invert(pc.utf8_is_alnum(words))
-    trimmed = pc.replace_substring_regex(words.filter(punctuated), _PUNCTUATED, r"\1\2")
-    return pc.replace_with_mask(words, punctuated, trimmed)
+    """The pattern is slow, so it gets only the words for which trimming the usual marks is not enough."""
+    trimmed = pc.ascii_trim(words, _USUAL_MARKS)
+    others = pc.invert(pc.utf8_is_alnum(trimmed))
+    return pc.replace_with_mask(trimmed, others, pc.replace_substring_regex(words.filter(others), _PUNCTUATED, r"\1\2"))
+
+
+def _may_be_disguised(words: pa.Array) -> np.ndarray:
+    """Rules out most words at once: those of letters only, in which no character ends like the two before it."""
+    doubtful = ~pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+    data, offsets = flat_bytes(words)
+    ends = np.flatnonzero(np.append(data, 0)[1:] >> 6 != 0b10)
+    repeats = np.diff(data[ends]) == 0
+    doubtful[np.searchsorted(offsets, ends[2:][repeats[1:] & repeats[:-1]], side="right") - 1] = True
+    return doubtful
 
 
-def _spelled_out(words: Words, is_one_character: np.ndarray) -> list[list[int]]:
-    """Where the long runs of one-character words start and end among the running words."""
+def _spelled_out(words: Words, is_one_character: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the long runs of one-character words start among the running words, and their lengths."""
     singles = np.flatnonzero(is_one_character[words.codes])
     # Adding the text's number leaves a gap between the last word of one text and the first of the next.
-    spaced = singles + owners(words.offsets)[singles]
+    spaced = singles + np.searchsorted(words.offsets, singles, side="right")
     firsts = np.flatnonzero(np.diff(spaced, prepend=-2) > 1)
     lengths = np.diff(firsts, append=len(singles))
-    runs = np.stack([singles[firsts], singles[firsts] + lengths], axis=1)
-    return runs[lengths >= _LEAST_SPELLED].tolist()
+    return singles[firsts][lengths >= _LEAST_SPELLED], lengths[lengths >= _LEAST_SPELLED]

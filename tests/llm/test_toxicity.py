@@ -54,6 +54,7 @@ def test_disguised_words_are_restored_and_plain_ones_kept(model):
     expected = DISGUISES | unchanged | {"The (Zoo), in 2024.\n": "the zoo in 2024"}
     restored = Restorer(model.gram_counts)(pa.array(list(expected))).to_pylist()
     assert dict(zip(expected, restored)) == expected
+    assert Restorer(model.gram_counts)(pa.array(["", " "])).to_pylist() == ["", ""]
 
 
 def test_disguised_insults_are_dropped_from_texts_of_any_length(spark, model):
