@@ -28,6 +28,7 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 30)
 # Every stem is taken to start this many further words, in examples as toxic as the average one.
 _PRIOR_WORDS = 3
 
+# A stem is suspicious above this odds ratio, and a text is judged by this many of its words.
 _LEAST_ODDS_RATIO, _WORDS_WEIGHED = 1.5, 4
 
 # Texts with fewer distinct words count as this long, since being short does not make a text toxic.
