@@ -20,7 +20,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     # A time zone far from UTC shows that no result depends on it.
     settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    settings["spark.checkpoint.dir"] = str(tmp_path_factory.mktemp("shared"))
+    settings |= {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.driver.memory": "4g"}
     session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
