@@ -14,6 +14,9 @@ from adsift.sources.storage import materialize
 # Only the most frequent keys can overload a task; all others are joined unsalted.
 _HOT_KEY_CANDIDATES = 100
 
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 4
+
 # For rows that hold each key only a few times.
 NO_HOT_KEYS: Mapping[int, int] = {}
 
@@ -82,7 +85,7 @@ def _with_numbered_columns(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame,
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot_keys: Mapping[int, int]) -> DataFrame:
     tasks = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot_keys.items())})")
-    salts = F.coalesce(tasks[F.xxhash64(F.col(key).cast(rows.schema[key].dataType))], F.lit(1))
+    salts = F.coalesce(tasks[F.xxhash64(F.col(key).cast(rows.schema[key].dataType))] * _SALTS_PER_TASK, F.lit(1))
     # Unlike a random number, this salt sends each row of a recomputed partition the same way again. The
     # partition's number parts equal rows, so no task gets many more of them than one had before.
     salt = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
