@@ -1,7 +1,7 @@
 """What the Python side of a task needs: batches of bounded size, their bytes and words, and per-worker state."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +17,10 @@ BATCH_BYTES = 3 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Limit the batches that Python workers get to ``BATCH_BYTES``, unless the session has its own limit."""
+def bound_batches(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> None:
+    """Limit the size of the batches that Python workers get, unless the session has its own limit."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+        spark.conf.set(_BATCH_SETTING, batch_bytes)
 
 
 def whole_text(text: ColumnOrName) -> Column:
@@ -33,12 +33,21 @@ def map_batches(function: Callable[[pa.Array], pa.Array], value: ColumnOrName, r
     never computes it twice."""
 
     def apply(values: pa.Array) -> pa.Array:
-        return function(values)
+        result = function(values)
+        pa.default_memory_pool().release_unused()
+        return result
 
     bound_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type).asNondeterministic()(value)
 
 
+def frugally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a task. After each, Arrow hands back what it has freed and would keep for the worker's life."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 class PerWorker:
     """A function that each Python worker builds once, so that its model and its caches outlast a task."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName, column
-from adsift.llm.batches import bound_batches, python_strings, split_words, whole_text
+from adsift.llm.batches import bound_batches, frugally, python_strings, split_words, whole_text
 
 ORDER, CHARACTER_BITS = 4, 16
 MASKS = (0xFFFF, 0xFFFF_FFFF, 0xFFFF_FFFF_FFFF, -1)
@@ -46,7 +46,7 @@ def count_grams(docs: DataFrame, group: ColumnOrName) -> DataFrame:
     """Per integer ``group`` of documents, every ``gram`` of their whole texts with its ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in frugally(batches):
             for number in pc.unique(batch["group"]):
                 words = split_words(batch["text"].filter(pc.equal(batch["group"], number)))
                 grams, word_of_gram = word_grams(words.vocabulary)

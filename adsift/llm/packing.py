@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from adsift.llm.batches import bound_batches, cut_bytes, whole_text
+from adsift.llm.batches import bound_batches, cut_bytes, frugally, whole_text
 from adsift.llm.tokens import ID_TYPE, DocumentTokenizer
 
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
@@ -98,7 +98,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished, first_id, made = _OpenSequences(shape), 0, 0
-        for batch in batches:
+        for batch in frugally(batches):
             first_id = batch["partition"][0].as_py() << _PLACE_BITS
             ids, offsets = tokenizer(batch["text"])
             finished = [
