@@ -8,6 +8,7 @@ rows and empty tables are handled as each operator's docstring says.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adsift.llm.batches import bound_batches
 from adsift.llm.digest_index import DigestIndex, drop_exact_duplicates
 from adsift.llm.jaccard import drop_near_duplicates
 from adsift.llm.pii import PiiModel, redact_documents
@@ -15,9 +16,13 @@ from adsift.llm.queries import read_documents, toxicity_model, training_pieces
 from adsift.llm.toxicity import drop_toxic
 from adsift.sources.storage import materialize, output_folder, release
 
+# The joins fill the executors' heaps, so Python gets smaller batches here than an operator alone would use.
+BATCH_BYTES = 3 << 19
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic, under a model learned from the table ``labels``."""
+    bound_batches(spark, BATCH_BYTES)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
@@ -28,16 +33,19 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of texts linked by similar five-word shingles keep the one with the smallest id."""
+    bound_batches(spark, BATCH_BYTES)
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with marks in the place of its personal data."""
+    bound_batches(spark, BATCH_BYTES)
     return redact_documents(docs, PiiModel.fit(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 1024."""
+    bound_batches(spark, BATCH_BYTES)
     return training_pieces(docs)
 
 
