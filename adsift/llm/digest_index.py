@@ -69,7 +69,8 @@ def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
     Rows whose text is unique are never shuffled.
     """
-    contested = materialize(index.add(docs).where("group_size > 1 OR NOT kept").select("doc_id").distinct())
+    copies = index.add(docs).where((F.col("group_size") > 1) | ~F.col("kept"))
+    contested = materialize(copies.select("doc_id").distinct())
     doubtful = keep_keys(docs, contested).union(docs.where(F.isnull("doc_id")))
     entered = doubtful.select(_digest().alias("digest"), F.struct("*").alias("row")).alias("entered")
     is_keeper = (F.col("entered.digest") == F.col("index.digest")) & F.equal_null("row.doc_id", "keep_id")

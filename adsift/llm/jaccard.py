@@ -114,7 +114,7 @@ class JaccardJoin:
         counted = shingles.groupBy("shingle").agg(
             F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("holders")
         )
-        unshared = counted.where("holders = 1").groupBy("doc_id", "size").count()
+        unshared = counted.where(F.col("holders") == 1).groupBy("doc_id", "size").count()
         loners = unshared.where(F.col("count") > F.col("size") - _share(threshold, F.col("size"))).drop("count")
         ids = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
         return ids.join(loners.withColumn("rows", F.lit(1)), ["doc_id", "rows"], "left").drop("rows")
@@ -138,7 +138,7 @@ class JaccardJoin:
         spare = _share(_INDEXED, needed)
         head = F.slice("shingles", 1, (F.col("size") - needed + spare).cast("int"))
         shingles = self._sets.select("set_id", "size", F.explode(head).alias("shingle"))
-        shared = shingles.join(shingles.groupBy("shingle").count().where("count > 1"), "shingle")
+        shared = shingles.join(shingles.groupBy("shingle").count().where(F.col("count") > 1), "shingle")
         commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
         rarest = shared.withColumn("place", F.row_number().over(commonest_first)).where(F.col("place") >= spare)
         return materialize(rarest.select("set_id", "size", "shingle"))
@@ -157,7 +157,7 @@ class JaccardJoin:
             F.max(F.struct("weight", "component")).component.alias("block"),
             (F.min("component") != F.max("component")).alias("mixed"),
         )
-        members = prefixes.join(blocks.where("mixed"), "shingle").select("block", "set_id", "size", "component")
+        members = prefixes.join(blocks.where(F.col("mixed")), "shingle").select("block", "set_id", "size", "component")
         settled = (F.col("component") == F.col("block")).alias("settled")
         return members.distinct().select("*", settled)
 
@@ -165,7 +165,7 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each component keep the document with the smallest id, with all its columns. Rows without an id stay."""
     components = JaccardJoin(docs, width, threshold).components()
-    return drop_keys(docs, materialize(components.where("doc_id != component_id").select("doc_id")))
+    return drop_keys(docs, materialize(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")))
 
 
 def _share(fraction: Fraction, count: Column) -> Column:

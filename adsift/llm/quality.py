@@ -24,16 +24,16 @@ STOP_WORDS = (
     *"el los las y del se por con no para al su".split(),
 )
 
-# What a rule can test, as SQL over a text's counts. A ratio without a denominator is null and breaks no rule.
+# What a rule can test: a count, and the count that it is divided by. A ratio over 0 is null and breaks no rule.
 MEASURES = {
-    "words": "n_words",
-    "word_length": "try_divide(word_chars, n_words)",
-    "symbol_ratio": "try_divide(n_symbols, n_words)",
-    "stop_word_ratio": "try_divide(n_stop_words, n_words)",
-    "repeat_ratio": "try_divide(n_repeat_words, n_words)",
-    "duplicate_line_ratio": "try_divide(n_dup_lines, n_lines)",
-    "bullet_line_ratio": "try_divide(n_bullet_lines, n_lines)",
-    "ellipsis_line_ratio": "try_divide(n_ellipsis_lines, n_lines)",
+    "words": ("n_words", None),
+    "word_length": ("word_chars", "n_words"),
+    "symbol_ratio": ("n_symbols", "n_words"),
+    "stop_word_ratio": ("n_stop_words", "n_words"),
+    "repeat_ratio": ("n_repeat_words", "n_words"),
+    "duplicate_line_ratio": ("n_dup_lines", "n_lines"),
+    "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
+    "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
 }
 
 
@@ -46,6 +46,11 @@ class Rule:
     least: float = 0.0
     most: float = float("inf")
 
+    def is_broken(self) -> Column:
+        count, per = MEASURES[self.measure]
+        value = F.try_divide(count, per) if per else F.col(count)
+        return ~value.between(self.least, self.most)
+
 
 DEFAULT_RULES = (
     Rule("too_short", "words", least=50),
@@ -73,9 +78,7 @@ def apply_rules(
     Every row is judged by itself, repeated ones too. A null or empty text has counts of 0. Columns that have
     the name of a result are replaced.
     """
-    broken = F.array(
-        *[F.when(~F.expr(MEASURES[rule.measure]).between(rule.least, rule.most), rule.name) for rule in rules]
-    )
+    broken = F.array(*[F.when(rule.is_broken(), rule.name) for rule in rules])
     counts = bind(whole_text("text"), lambda text: _counts(text, stop_words))
     names = docs.select(counts.alias("counts")).select("counts.*").columns
     # ``inline`` turns the struct into columns and, unlike field access, never has it computed twice.

@@ -180,7 +180,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def _token_count() -> Column:
-    return F.expr(f"length(token_ids) DIV {ID_TYPE.itemsize}").alias("n_tokens")
+    return F.floor(F.length("token_ids") / ID_TYPE.itemsize).alias("n_tokens")
 
 
 def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
