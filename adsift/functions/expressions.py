@@ -14,24 +14,13 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def bind(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once per row even if ``body`` uses it inside an array lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def bind(value: ColumnOrName, *steps: Callable[[Column], Column]) -> Column:
+    """Pass ``value`` through ``steps``, evaluating each result once however often the next step uses it.
 
-
-def pipe(value: ColumnOrName, *steps: str) -> Column:
-    """Pass ``value`` through SQL lambdas such as ``"text -> lower(text)"``.
-
-    Nesting column functions copies the inner expression once per use. A lambda binds its argument
-    instead, so each step is planned and evaluated once however often the next one mentions it.
+    Nesting column functions copies the inner expression once per use, and into every call of an array lambda.
+    The argument of a lambda is computed only once, so the value travels in an array of one element.
     """
-    step = steps[0] if len(steps) == 1 else f"value -> {piped('value', *steps)}"
-    return F.call_function("transform", F.array(value), F.expr(step))[0]
-
-
-def piped(value: str, *steps: str) -> str:
-    """``pipe`` for a value in SQL, to be used inside another step."""
-    return reduce(lambda boxed, step: f"transform({boxed}, {step})", steps, f"array({value})") + "[0]"
+    return reduce(F.transform, steps, F.array(value))[0]
 
 
 def required(value: Column) -> Column:

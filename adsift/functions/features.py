@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adsift.functions.expressions import ColumnOrName, pipe
+from adsift.functions.expressions import ColumnOrName, bind
 from adsift.functions.phones import phone_keys
 from adsift.functions.text import category_key, null_if_empty
 from adsift.functions.urls import host_of, path_and_query
@@ -19,27 +19,24 @@ def advertiser_clues(name: ColumnOrName, number: ColumnOrName) -> Column:
 
     Every ad has the clue ``any``, which decides when nothing else is known.
     """
-    return pipe(
-        F.struct(name_words(name).alias("words"), phone_keys(number).alias("phones")),
-        """ad -> array_distinct(concat(
-            array('any', 'name ' || array_join(ad.words, ' ')),
-            array(concat_ws(' ', 'sizes', size(ad.words), size(ad.phones))),
-            transform(ad.words, word -> 'word ' || word),
-            transform(ad.phones, phone -> 'phone ' || phone)))""",
-    )
+
+    def clues(ad: Column) -> Column:
+        whole_name = F.concat(F.lit("name "), F.array_join(ad.words, " "))
+        sizes = F.concat_ws(" ", F.lit("sizes"), F.size(ad.words), F.size(ad.phones))
+        words = F.transform(ad.words, lambda word: F.concat(F.lit("word "), word))
+        phones = F.transform(ad.phones, lambda phone: F.concat(F.lit("phone "), phone))
+        return F.array_distinct(F.concat(F.array(F.lit("any"), whole_name, sizes), words, phones))
+
+    return bind(F.struct(name_words(name).alias("words"), phone_keys(number).alias("phones")), clues)
 
 
 def url_tokens(key: ColumnOrName) -> Column:
     """A URL key's host, folders, query parameter names, and the size of its numbers, which tells an ad's age."""
-    return pipe(
-        F.struct(host_of(key).alias("host"), path_and_query(key).alias("rest")),
-        r"""url -> array_distinct(concat(
-            array(url.host),
-            regexp_extract_all(url.rest, r'/[^/?]*+(?=/)|(?<=[?&])[^?&=]*+=', 0),
-            transform(
-                regexp_extract_all(url.rest, r'[0-9]{3,}', 0),
-                digits -> rpad(left(digits, 2), length(digits), '0'))))""",
-    )
+    rest = path_and_query(key)
+    names = F.regexp_extract_all(rest, F.lit("/[^/?]*+(?=/)|(?<=[?&])[^?&=]*+="), 0)
+    numbers = F.regexp_extract_all(rest, F.lit("[0-9]{3,}"), 0)
+    sizes = F.transform(numbers, lambda digits: F.rpad(F.substring(digits, 1, 2), F.length(digits), "0"))
+    return F.array_distinct(F.concat(F.array(host_of(key)), names, sizes))
 
 
 def comparable_ad() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from adsift.functions.expressions import ColumnOrName, pipe
+from adsift.functions.expressions import ColumnOrName
 from adsift.functions.markup import Memo, Nesting, Page, attributes_of, class_tokens, map_pages, page_reader
 from adsift.functions.selectors import Step
 
@@ -19,9 +19,6 @@ STEPS_TYPE = "array<struct<tag: string, class_token: string, attr_name: string,
 _TEMPLATE_ATTRIBUTES = ("id", "itemprop", "role", "style")
 _DIGITS = re.compile(r"\d+")
 
-_AS_CSS = """steps -> array_join(transform(steps, step -> concat_ws('',
-    step.tag, '.' || step.class_token, '[' || step.attr_name || '="' || step.attr_value || '"]')), ' ')"""
-
 
 def layout_parts(html: ColumnOrName) -> Column:
     """The sorted set of a page's ``parent>child`` elements. It ignores text, numbers and repetition."""
@@ -37,7 +34,12 @@ def candidate_selectors(html: ColumnOrName) -> Column:
 
 def as_css(steps: ColumnOrName) -> Column:
     """A selector's steps in the notation that people know."""
-    return pipe(steps, _AS_CSS)
+
+    def written(step: Column) -> Column:
+        attribute = F.concat(F.lit("["), step.attr_name, F.lit('="'), step.attr_value, F.lit('"]'))
+        return F.concat_ws("", step.tag, F.concat(F.lit("."), step.class_token), attribute)
+
+    return F.array_join(F.transform(steps, written), " ")
 
 
 def _per_page(html: ColumnOrName, new_reader: Callable[[], Callable[[str], list]], result: str) -> Column:

@@ -7,54 +7,15 @@ A URL is thus decided by one many-to-one join on its origin, however many rules
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adsift.functions.expressions import ColumnOrName, column, pipe, piped
+from adsift.functions.expressions import ColumnOrName, bind, column
 from adsift.functions.text import without_byte_order_mark
-from adsift.functions.urls import PERCENT_ENCODE, path_and_query
+from adsift.functions.urls import path_and_query, percent_encoded
 
 DEFAULT_AGENT = "adbot"
 ROBOTS_PATH = "/robots.txt"
 
-# The lines that matter, each as "field:value\n", with field and agent names in lower case.
-_TIDY_LINES = r"""text -> array_join(transform(
-    regexp_extract_all(text, r'(?i)(?<![^\r\n])[ \t]*+((?:user-agent|allow|disallow)[ \t]*+:[^#\r\n]*)', 1),
-    line -> concat(
-        lower(regexp_extract(line, '^[A-Za-z-]+', 0)), ':',
-        btrim(substr(if(line ILIKE 'user%', lower(line), line), instr(line, ':') + 1), ' \t'), '\n')), '')"""
-
-_GROUPS = r"""lines -> transform(
-    regexp_extract_all(lines, r'(?dm)^(?:user-agent:.*\n)++(?:(?:dis)?allow:.*\n)*+', 0),
-    block -> split(block, '\n'))"""
-
-_GROUPS_FOR_AGENT = """blocks -> if(
-    exists(blocks, lines -> array_contains(lines, file.agent_line)),
-    filter(blocks, lines -> array_contains(lines, file.agent_line)),
-    filter(blocks, lines -> array_contains(lines, 'user-agent:*')))"""
-
-_PATTERN = piped("substr(line, instr(line, ':') + 1)", *PERCENT_ENCODE)
-
-_RULES = f"""blocks -> transform(
-    filter(flatten(blocks), line -> line RLIKE '(?s)^(?:dis)?allow:.'),
-    line -> named_struct('pattern', {_PATTERN}, 'allow', line LIKE 'allow%'))"""
-
-# The longest pattern comes first, then Allow before Disallow. `head` and `tail` are the literal text before
-# the first and after the last wildcard; they settle most rules without a regex. The regex takes each inner
-# literal at its first occurrence and never backtracks into it, so many wildcards cannot stall a task.
-_BY_PRECEDENCE = r"""rules -> sort_array(transform(array_distinct(rules), rule -> named_struct(
-    'precedence', -2 * length(rule.pattern) - int(rule.allow),
-    'pattern', rule.pattern,
-    'allow', rule.allow,
-    'head', substring_index(regexp_replace(rule.pattern, '[$]$', ''), '*', 1),
-    'tail', substring_index(regexp_replace(rule.pattern, '[$]$', ''), '*', -1),
-    'regex', if(
-        rule.pattern RLIKE '[*]|[$]$',
-        '^' || replace(regexp_replace(
-            regexp_replace(rule.pattern, r'[^\w*$]|[$](?!$)', r'\\$0'),
-            '[*]([^*]*+)(?=[*])', '(?>*?$1)'), '*', '.*'),
-        NULL))))"""
-
-_FIRST_MATCH = """request -> get(filter(request.rules, rule ->
-    startswith(request.path, rule.head)
-    AND (rule.regex IS NULL OR (contains(request.path, rule.tail) AND request.path RLIKE rule.regex))), 0)"""
+_LINE_THAT_MATTERS = r"(?i)(?<![^\r\n])[ \t]*+((?:user-agent|allow|disallow)[ \t]*+:[^#\r\n]*)"
+_GROUP = r"(?dm)^(?:user-agent:.*\n)++(?:(?:dis)?allow:.*\n)*+"
 
 
 def is_robots_file(key: ColumnOrName) -> Column:
@@ -64,15 +25,62 @@ def is_robots_file(key: ColumnOrName) -> Column:
 
 def robots_rules(text: ColumnOrName, agent: str = DEFAULT_AGENT) -> Column:
     """The distinct rules of a robots file that bind ``agent``: its own groups', or else those for ``*``."""
-    file = F.struct(
-        without_byte_order_mark(text).alias("text"), F.lit(f"user-agent:{agent.lower()}").alias("agent_line")
-    )
-    return pipe(
-        file, "file -> " + piped("file.text", _TIDY_LINES, _GROUPS, _GROUPS_FOR_AGENT, _RULES, _BY_PRECEDENCE)
-    )
+
+    def binding(groups: Column) -> Column:
+        own = F.filter(groups, lambda group: F.array_contains(group, f"user-agent:{agent.lower()}"))
+        for_all = F.filter(groups, lambda group: F.array_contains(group, "user-agent:*"))
+        return F.when(F.size(own) > 0, own).otherwise(for_all)
+
+    def rule(line: Column) -> Column:
+        return F.struct(percent_encoded(_value(line)).alias("pattern"), line.startswith("allow").alias("allow"))
+
+    lines = F.regexp_extract_all(without_byte_order_mark(text), F.lit(_LINE_THAT_MATTERS), 1)
+    blocks = F.regexp_extract_all(F.array_join(F.transform(lines, _tidy_line), ""), F.lit(_GROUP), 0)
+    groups = bind(F.transform(blocks, lambda block: F.split(block, "\n")), binding)
+    rule_lines = F.filter(F.flatten(groups), lambda line: line.rlike("(?s)^(?:dis)?allow:."))
+    return F.sort_array(F.transform(F.array_distinct(F.transform(rule_lines, rule)), _ready_to_match))
 
 
 def forbidding_pattern(rules: ColumnOrName, key: ColumnOrName) -> Column:
     """The Disallow pattern that decides against a URL key; null if it is permitted or ``rules`` is null."""
-    request = F.struct(column(rules).alias("rules"), path_and_query(key).alias("path"))
-    return pipe(request, _FIRST_MATCH, "rule -> if(rule.allow, NULL, rule.pattern)")
+
+    def first_match(path: Column) -> Column:
+        def matches(rule: Column) -> Column:
+            wildcards_match = path.contains(rule.tail) & F.rlike(path, rule.regex)
+            return path.startswith(rule.head) & (rule.regex.isNull() | wildcards_match)
+
+        return F.get(F.filter(rules, matches), 0)
+
+    return bind(path_and_query(key), first_match, lambda rule: F.when(~rule.allow, rule.pattern))
+
+
+def _value(line: Column) -> Column:
+    return F.substr(line, F.instr(line, ":") + 1)
+
+
+def _tidy_line(line: Column) -> Column:
+    """``field:value`` and a line break, with field and agent names in lower case."""
+    value = _value(F.when(line.ilike("user%"), F.lower(line)).otherwise(line))
+    field = F.lower(F.regexp_extract(line, "^[A-Za-z-]+", 0))
+    return F.concat(field, F.lit(":"), F.btrim(value, F.lit(" \t")), F.lit("\n"))
+
+
+def _ready_to_match(rule: Column) -> Column:
+    """A rule that sorts by precedence: the longest pattern first, then Allow before Disallow.
+
+    ``head`` and ``tail`` are the literal text before the first and after the last wildcard; they settle most
+    rules without a regex. The regex takes each inner literal at its first occurrence and never backtracks into
+    it, so many wildcards cannot stall a task.
+    """
+    unanchored = F.regexp_replace(rule.pattern, "[$]$", "")
+    escaped = F.regexp_replace(rule.pattern, r"[^\w*$]|[$](?!$)", r"\\$0")
+    atomic = F.regexp_replace(escaped, "[*]([^*]*+)(?=[*])", "(?>*?$1)")
+    regex = F.concat(F.lit("^"), F.replace(atomic, F.lit("*"), F.lit(".*")))
+    return F.struct(
+        (-2 * F.length(rule.pattern) - rule.allow.cast("int")).alias("precedence"),
+        rule.pattern.alias("pattern"),
+        rule.allow.alias("allow"),
+        F.substring_index(unanchored, "*", 1).alias("head"),
+        F.substring_index(unanchored, "*", -1).alias("tail"),
+        F.when(rule.pattern.rlike("[*]|[$]$"), regex).alias("regex"),
+    )

@@ -7,32 +7,14 @@ links are full of. None of these functions fails on any input.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adsift.functions.expressions import ColumnOrName, pipe, piped
+from adsift.functions.expressions import ColumnOrName, bind
 from adsift.functions.text import WHITE_SPACE
 
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
 _AUTHORITY = "(?://[^/?#]*+)?+"
-
-# Trimming a set of characters is slow, so it is only done where an end may need it.
-_STRIP = "text -> if(least(ascii(text), ascii(right(text, 1))) > 32, text, btrim(text, ' \t\n\v\f\r'))"
-
-# url_encode escapes too much. The escapes that are wanted get a second layer, then one layer is decoded.
-_ESCAPE_UNPRINTABLE = """text -> if(
-    text RLIKE '[^!-~]',
-    url_decode(replace(regexp_replace(url_encode(text), '%(?=[0189A-F]|7F)', '%25'), '+', '%2520')),
-    text)"""
-
-_UPPER_CASE_ESCAPES = r"""text -> if(
-    text RLIKE '%[0-9A-F]?[a-f]',
-    array_join(transform(
-        regexp_extract_all(text, r'%\p{XDigit}{2}|%|[^%]+', 0),
-        piece -> if(startswith(piece, '%'), upper(piece), piece)), ''),
-    text)"""
-
-# The steps that escape spaces, control and non-ASCII characters as UTF-8, and put all escapes in upper case.
-PERCENT_ENCODE = (_ESCAPE_UNPRINTABLE, _UPPER_CASE_ESCAPES)
-
 _PATH_AND_QUERY = "://[^/?#]*([^#]*)"
+_URL_PARTS = f"(?s)^({_SCHEME}{_AUTHORITY}/)([^?#]*)(.*)"
+_ABSOLUTE = rf"^{_SCHEME}(?:(?!//)|//(?:[^/?#\[\]]++|\[[^/?#\[\]]*+\])*+(?![\[\]]))"
 
 # Most URLs are their own key: a lower-case host, no query, no fragment and nothing left to escape.
 _OWN_KEY = r'^https?://[a-z0-9._-]++/(?:[!"$&->@-~]++|%[0-9A-F]{2})*+\z'
@@ -42,74 +24,18 @@ _WEB_ROOT = (
     rf"[^/?#:\[\]{WHITE_SPACE}]++(?::[^/?#\[\]{WHITE_SPACE}]*+)?(?![^/?#])"
 )
 
-_LOWER_CASE_ROOT = """root -> CASE
-    WHEN contains(root, '@') THEN concat(
-        lower(substring_index(root, ':', 1)),
-        regexp_extract(root, '://[^/]*@', 0),
-        lower(substring_index(root, '@', -1)))
-    WHEN root != '' THEN lower(root) END"""
-
-_ROOTED_PATH = "target -> if(startswith(target, '/'), target, '/' || target)"
-
-# Encoded text has no spaces left, and a space sorts before every other character. With a space between
-# name and value, a plain sort therefore orders the pairs by name, then value.
-_SORT_QUERY = """target -> if(
-    contains(target, '?'),
-    regexp_replace(
-        concat(substring_index(target, '?', 1), '?', replace(array_join(sort_array(regexp_extract_all(
-            regexp_replace(substr(target, instr(target, '?') + 1), '(?=[^&])([^&=]*)=?([^&]*)', '$1 $2'),
-            '[^&]+', 0)), '&'), ' ', '=')),
-        '^([^?]*+)[?]$', '$1'),
-    target)"""
-
-_KEY_ROOT = piped(f"regexp_extract(url, r'{_WEB_ROOT}', 0)", _LOWER_CASE_ROOT)
-_KEY_REST = piped(f"regexp_extract(url, '{_PATH_AND_QUERY}', 1)", *PERCENT_ENCODE, _ROOTED_PATH, _SORT_QUERY)
-_KEY = f"url -> if(url RLIKE r'{_OWN_KEY}', url, {_KEY_ROOT} || {_KEY_REST})"
-
-# RFC 3986 section 5.2.2: how an href begins decides how much of the base stands before it.
-_MERGE = rf"""link -> named_struct(
-    'has_path', link.href RLIKE '^[^?#]',
-    'url', CASE
-        WHEN link.href RLIKE '^{_SCHEME}' THEN ''
-        WHEN startswith(link.href, '//') THEN regexp_extract(link.base, '^{_SCHEME}', 0)
-        WHEN startswith(link.href, '/') THEN regexp_extract(link.base, '^{_SCHEME}{_AUTHORITY}', 0)
-        WHEN startswith(link.href, '?') THEN regexp_extract(link.base, '^[^?#]*', 0)
-        WHEN startswith(link.href, '#') OR link.href = '' THEN substring_index(link.base, '#', 1)
-        ELSE regexp_replace(
-            regexp_extract(link.base, '^{_SCHEME}{_AUTHORITY}(?:[^?#]*/)?', 0), r'^[^:]*://[^/]*\z', '$0/')
-    END || link.href)"""
-
-_URL_PARTS = f"(?s)^({_SCHEME}{_AUTHORITY}/)([^?#]*)(.*)"
-
-_REMOVE_DOT_SEGMENTS = rf"""merged -> if(
-    merged.has_path AND contains(merged.url, '/.') AND merged.url RLIKE '{_URL_PARTS}',
-    concat(
-        regexp_extract(merged.url, '{_URL_PARTS}', 1),
-        array_join(aggregate(
-            split(regexp_replace(regexp_extract(merged.url, '{_URL_PARTS}', 2), r'(^|/)\.\.?\z', '$0/'), '/'),
-            CAST(array() AS array<string>),
-            (kept, segment) -> CASE segment
-                WHEN '.' THEN kept
-                WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 0))
-                ELSE concat(kept, array(segment)) END), '/'),
-        regexp_extract(merged.url, '{_URL_PARTS}', 3)),
-    merged.url)"""
-
-_ONLY_IF_ABSOLUTE = rf"""url -> if(
-    url RLIKE r'^{_SCHEME}(?:(?!//)|//(?:[^/?#\[\]]++|\[[^/?#\[\]]*+\])*+(?![\[\]]))', url, NULL)"""
-
-
-def _resolved(base: str, href: str) -> str:
-    link = f"named_struct('base', {piped(base, _STRIP)}, 'href', {piped(href, _STRIP)})"
-    return piped(link, _MERGE, _REMOVE_DOT_SEGMENTS, _ONLY_IF_ABSOLUTE)
-
 
 def resolve_href(base: ColumnOrName, href: ColumnOrName) -> Column:
     """Make ``href`` absolute by RFC 3986, without encoding, decoding or changing case.
 
     The result is null if it has no scheme, or an unpaired square bracket in its authority.
     """
-    return pipe(F.array(base, href), f"pair -> {_resolved('pair[0]', 'pair[1]')}")
+    return bind(
+        F.transform(F.array(base, href), _stripped),
+        lambda pair: _merged(pair[0], pair[1]),
+        lambda merged: _without_dot_segments(merged.url, merged.has_path),
+        lambda url: F.when(url.rlike(_ABSOLUTE), url),
+    )
 
 
 def page_base(page_url: ColumnOrName, base_href: ColumnOrName) -> Column:
@@ -123,7 +49,18 @@ def url_key(url: ColumnOrName) -> Column:
     Scheme and host go to lower case, the fragment is dropped, path and query are percent-encoded and the
     query's pairs are sorted. User info, port, path case, dot segments and repeated pairs stay significant.
     """
-    return pipe(url, _STRIP, _KEY)
+
+    def key(stripped: Column) -> Column:
+        root = bind(F.regexp_extract(stripped, _WEB_ROOT, 0), _lower_case_root)
+        rest = bind(percent_encoded(path_and_query(stripped)), _rooted, _with_sorted_query)
+        return F.when(stripped.rlike(_OWN_KEY), stripped).otherwise(F.concat(root, rest))
+
+    return bind(url, _stripped, key)
+
+
+def percent_encoded(text: ColumnOrName) -> Column:
+    """Escape spaces, control and non-ASCII characters as UTF-8, and put all escapes in upper case."""
+    return bind(text, _escape_unprintable, _upper_case_escapes)
 
 
 def without_fragment(url: ColumnOrName) -> Column:
@@ -164,5 +101,74 @@ def parameter_name(pair: ColumnOrName) -> Column:
 def without_parameter(key: ColumnOrName, name: Column) -> Column:
     """The URL key that is left when all pairs of that name are removed."""
     others = F.filter(query_pairs(key), lambda pair: parameter_name(pair) != name)
-    query = pipe(others, "pairs -> if(size(pairs) > 0, '?' || array_join(pairs, '&'), '')")
-    return F.concat(F.substring_index(key, "?", 1), query)
+    query = bind(others, lambda pairs: F.when(F.size(pairs) > 0, F.array_join(pairs, "&")))
+    return F.concat(F.substring_index(key, "?", 1), F.coalesce(F.concat(F.lit("?"), query), F.lit("")))
+
+
+def _stripped(text: Column) -> Column:
+    """Trimming a set of characters is slow, so it is only done where an end may need it."""
+    ends_are_visible = F.least(F.ascii(text), F.ascii(F.substring(text, -1, 1))) > ord(" ")
+    return F.when(ends_are_visible, text).otherwise(F.btrim(text, F.lit(" \t\n\v\f\r")))
+
+
+def _merged(base: Column, href: Column) -> Column:
+    """RFC 3986 section 5.2.2: how an href begins decides how much of the base stands before it."""
+    folder = F.regexp_extract(base, f"^{_SCHEME}{_AUTHORITY}(?:[^?#]*/)?", 0)
+    inherited = (
+        F.when(href.rlike(f"^{_SCHEME}"), "")
+        .when(href.startswith("//"), F.regexp_extract(base, f"^{_SCHEME}", 0))
+        .when(href.startswith("/"), F.regexp_extract(base, f"^{_SCHEME}{_AUTHORITY}", 0))
+        .when(href.startswith("?"), F.regexp_extract(base, "^[^?#]*", 0))
+        .when(href.startswith("#") | (href == ""), without_fragment(base))
+        .otherwise(F.regexp_replace(folder, r"^[^:]*://[^/]*\z", "$0/"))
+    )
+    return F.struct(F.concat(inherited, href).alias("url"), href.rlike("^[^?#]").alias("has_path"))
+
+
+def _without_dot_segments(url: Column, has_path: Column) -> Column:
+    def step(kept: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == ".", kept)
+            .when(segment == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
+            .otherwise(F.concat(kept, F.array(segment)))
+        )
+
+    root, path, rest = (F.regexp_extract(url, _URL_PARTS, part) for part in (1, 2, 3))
+    segments = F.split(F.regexp_replace(path, r"(^|/)\.\.?\z", "$0/"), "/")
+    plain_path = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+    may_have_dots = has_path & url.contains("/.") & url.rlike(_URL_PARTS)
+    return F.when(may_have_dots, F.concat(root, plain_path, rest)).otherwise(url)
+
+
+def _escape_unprintable(text: Column) -> Column:
+    """``url_encode`` escapes too much. The escapes that are wanted get a second layer, then one layer is decoded."""
+    twice = F.regexp_replace(F.url_encode(text), "%(?=[0189A-F]|7F)", "%25")
+    return F.when(text.rlike("[^!-~]"), F.url_decode(F.replace(twice, F.lit("+"), F.lit("%2520")))).otherwise(text)
+
+
+def _upper_case_escapes(text: Column) -> Column:
+    pieces = F.regexp_extract_all(text, F.lit(r"%\p{XDigit}{2}|%|[^%]+"), 0)
+    upper = F.transform(pieces, lambda piece: F.when(piece.startswith("%"), F.upper(piece)).otherwise(piece))
+    return F.when(text.rlike("%[0-9A-F]?[a-f]"), F.array_join(upper, "")).otherwise(text)
+
+
+def _lower_case_root(root: Column) -> Column:
+    """User info keeps its case, and an empty root becomes null."""
+    scheme, host = F.substring_index(root, ":", 1), F.substring_index(root, "@", -1)
+    with_user = F.concat(F.lower(scheme), F.regexp_extract(root, "://[^/]*@", 0), F.lower(host))
+    return F.when(root.contains("@"), with_user).when(root != "", F.lower(root))
+
+
+def _rooted(target: Column) -> Column:
+    return F.when(target.startswith("/"), target).otherwise(F.concat(F.lit("/"), target))
+
+
+def _with_sorted_query(target: Column) -> Column:
+    # Encoded text has no spaces left, and a space sorts before every other character. With a space between
+    # name and value, a plain sort therefore orders the pairs by name, then value.
+    query = F.substr(target, F.instr(target, "?") + 1)
+    spaced = F.regexp_replace(query, "(?=[^&])([^&=]*)=?([^&]*)", "$1 $2")
+    pairs = F.sort_array(F.regexp_extract_all(spaced, F.lit("[^&]+"), 0))
+    ordered = F.replace(F.array_join(pairs, "&"), F.lit(" "), F.lit("="))
+    rebuilt = F.concat(F.substring_index(target, "?", 1), F.lit("?"), ordered)
+    return F.when(target.contains("?"), F.regexp_replace(rebuilt, "^([^?]*+)[?]$", "$1")).otherwise(target)

@@ -65,4 +65,5 @@ def _block(key: str, blocks: int) -> Column:
 
 def _bit(key: str, word: int) -> Column:
     """The key's bit in one word, chosen by six bits of a second hash."""
-    return F.expr(f"shiftleft(1L, int(shiftright(xxhash64(1, `{key}`), {6 * word}) & 63))")
+    place = F.shiftright(F.xxhash64(F.lit(1), key), 6 * word).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -57,7 +57,7 @@ def chain_ends(links: DataFrame, locality: ColumnOrName = "node", max_steps: int
 
 def tree_roots(parents: DataFrame) -> DataFrame:
     """``node`` and ``root`` for links without cycles, in which ``next`` is a node's parent."""
-    links = parents.selectExpr("node", "next", "1L AS steps", "next AS root")
+    links = parents.select("node", "next", F.lit(1).cast("bigint").alias("steps"), F.col("next").alias("root"))
     return chain_ends(links).select("node", "root")
 
 
@@ -78,7 +78,7 @@ def chain_depths(
         walked = walked.join(links.toDF("node", "known_next"), "node", "left")
         walked = materialize(walked.select(*starts.columns, interrupted))
         walks.append(walked.drop("interrupted"))
-        starts = walked.where("interrupted").drop("interrupted")
+        starts = walked.where(F.col("interrupted")).drop("interrupted")
         if starts.isEmpty():
             break
     else:
@@ -175,7 +175,8 @@ def _along_path(name: str) -> Column:
     if name in ("node", "next"):
         return F.col(name)
     if name == "steps":
-        return F.expr(f"least(aggregate(path.steps, 0L, (total, steps) -> total + steps), {_ENDLESS})")
+        walked = F.aggregate("path.steps", F.lit(0).cast("bigint"), lambda total, steps: total + steps)
+        return F.least(walked, F.lit(_ENDLESS))
     return F.array_min("path.least") if name == "least" else F.element_at(f"path.{name}", -1)
 
 

@@ -25,7 +25,8 @@ def read_pages(fetches: DataFrame, profile: SiteProfile = AD_BOARD) -> DataFrame
 def with_link_targets(read: DataFrame) -> DataFrame:
     """Add ``next_key`` and ``ad_keys``, the URL keys that the hrefs of ``read_pages`` lead to."""
     keys = read.withColumn("_keys", linked_keys(F.array_prepend("ad_hrefs", F.col("next_href"))))
-    return keys.selectExpr("* EXCEPT (_keys)", "_keys[0] AS next_key", "slice(_keys, 2, size(_keys)) AS ad_keys")
+    targets = {"next_key": F.col("_keys")[0], "ad_keys": F.slice("_keys", 2, F.size("_keys"))}
+    return keys.withColumns(targets).drop("_keys")
 
 
 def scrape_fetches(fetches: DataFrame, wanted: DataFrame, profile: SiteProfile = AD_BOARD) -> DataFrame:
@@ -61,7 +62,7 @@ class Crawl:
 
     def pagers(self, pages: DataFrame | None = None) -> DataFrame:
         """``page_key`` and target ``url_key`` of the non-empty next-page links on some or all pages."""
-        pagers = self._stored(pages).where("next_href != ''")
+        pagers = self._stored(pages).where(F.col("next_href") != "")
         return pagers.select("url_key", "next_key").toDF("page_key", "url_key")
 
     def next_links(self) -> DataFrame:
@@ -73,7 +74,7 @@ class Crawl:
     ) -> DataFrame:
         """Every page that next-page links reach from a group's start pages, with its least ``depth``."""
         next_links = materialize(self.next_links()) if next_links is None else next_links
-        links = next_links.where("outcome = 'ok'").select("page_key", "final_key").toDF("node", "next")
+        links = next_links.where(F.col("outcome") == "ok").select("page_key", "final_key").toDF("node", "next")
         starts = start_pages.select(*groups, F.col("url_key").alias("node"), F.lit(0).alias("depth"))
         return chain_depths(starts, links, host_of("node"), groups).withColumnRenamed("node", "url_key")
 
@@ -139,7 +140,7 @@ def _laps(links: DataFrame, endless: DataFrame) -> DataFrame:
     """
     landings = endless.select(F.col("next").alias("node")).distinct()
     cycles = endless.join(landings, "node", "left_semi").select("least").distinct()
-    starts = cycles.selectExpr("least AS cycle", "least AS node", "0 AS depth")
+    starts = cycles.select(F.col("least").alias("cycle"), F.col("least").alias("node"), F.lit(0).alias("depth"))
     members = chain_depths(starts, links, host_of("node"), ["cycle"])
     lengths = members.groupBy("cycle").agg(F.count("*").alias("length"))
     return lookup_join(members.join(links, "node"), lengths, "cycle").select(

@@ -30,7 +30,7 @@ def shortest_depths(starts: DataFrame, edges: DataFrame, locality: ColumnOrName
     way, later passes correct it.
     """
     starts = materialize(starts.select("node", F.lit(0).cast("bigint").alias("depth")))
-    edges = edges.where("source != target").select("source", "target")
+    edges = edges.where(F.col("source") != F.col("target")).select("source", "target")
     edges = materialize(lookup_join(edges, starts.toDF("target", "depth"), "target", "left_anti").distinct())
     improved, found = starts, GrowingTable(starts)
     for pass_no in count(1):
@@ -58,7 +58,7 @@ def _only_links(edges: DataFrame) -> DataFrame:
     fanned = edges.groupBy(F.col("source").alias("node")).agg(
         F.min("target").alias("next"), F.count("*").alias("n")
     )
-    return materialize(fanned.where("n = 1").drop("n"))
+    return materialize(fanned.where(F.col("n") == 1).drop("n"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.select("source", "target").toDF("node", "component").limit(0)
     spent = []
     while True:
-        edges = edges.where("source != target").select("source", "target")
+        edges = edges.where(F.col("source") != F.col("target")).select("source", "target")
         stars = materialize(blocks.map_blocks(edges, "target", _stars_in_block))
         release(*spent)
         remaining = stars.count()

@@ -60,7 +60,7 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     numbered, key, keys = _with_numbered_columns(rows, keys)
     if fits_broadcast(keys):
         return numbered.join(F.broadcast(keys), F.col(key) == F.col("key"), "left_semi").toDF(*rows.columns)
-    likely = might_contain(numbered, key, keys, "likely").where("likely")
+    likely = might_contain(numbered, key, keys, "likely").where(F.col("likely"))
     # Catalyst would push a semi-join below the filter; it leaves an inner join where it is.
     return likely.join(keys, F.col(key) == F.col("key")).select(numbered.columns).toDF(*rows.columns)
 
@@ -71,8 +71,8 @@ def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if fits_broadcast(keys):
         return numbered.join(F.broadcast(keys), F.col(key) == F.col("key"), "left_anti").toDF(*rows.columns)
     probed = might_contain(numbered, key, keys, "likely")
-    unmatched = probed.where("likely").join(keys, F.col(key) == F.col("key"), "left").where("key IS NULL")
-    return probed.where("NOT likely").union(unmatched.drop("key")).drop("likely").toDF(*rows.columns)
+    unmatched = probed.where(F.col("likely")).join(keys, F.col(key) == F.col("key"), "left").where(F.isnull("key"))
+    return probed.where(~F.col("likely")).union(unmatched.drop("key")).drop("likely").toDF(*rows.columns)
 
 
 def _with_numbered_columns(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, str, DataFrame]:
@@ -84,7 +84,7 @@ def _with_numbered_columns(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame,
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot_keys: Mapping[int, int]) -> DataFrame:
-    tasks = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot_keys.items())})")
+    tasks = F.map_from_arrays(F.lit(list(hot_keys)).cast("array<bigint>"), F.lit(list(hot_keys.values())))
     salts = F.coalesce(tasks[F.xxhash64(F.col(key).cast(rows.schema[key].dataType))] * _SALTS_PER_TASK, F.lit(1))
     # Unlike a random number, this salt sends each row of a recomputed partition the same way again. The
     # partition's number parts equal rows, so no task gets many more of them than one had before.

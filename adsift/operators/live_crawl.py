@@ -83,7 +83,9 @@ class LiveCrawl:
             answer = F.struct(*source.drop("url").columns).alias("answer")
             self._transport, self._recording = None, materialize(with_url_key(source).select("url_key", answer))
         self._pages = GrowingTable(self._described(with_url_key(store.tries())).where(finished))
-        no_visits = self.pages.limit(0).selectExpr("url_key", "'' AS role", "0 AS hops", "0 AS round_no", *_OUTCOME)
+        no_visits = self.pages.limit(0).select(
+            "url_key", F.lit("").alias("role"), F.lit(0).alias("hops"), F.lit(0).alias("round_no"), *_OUTCOME
+        )
         self._visits = GrowingTable(no_visits)
 
     @property
@@ -101,18 +103,18 @@ class LiveCrawl:
         frontier = requests.select("url_key", F.lit(role).alias("role"), F.lit(0).alias("hops"))
         planned = materialize(self._plan(self._onsite(frontier) if check_domain else frontier))
         for round_no in count():
-            ready = planned.where("is_ready")
+            ready = planned.where(F.col("is_ready"))
             if not (batches := math.ceil(ready.count() / REQUESTS_PER_BATCH)):
                 return
             for batch in range(batches):
                 self._visit(ready.where(F.pmod(F.hash("url_key"), F.lit(batches)) == batch), round_no)
             onward = self._onsite(_onward(self.visits.where(F.col("round_no") == round_no)))
-            waiting = planned.where("NOT is_ready").select(onward.columns)
+            waiting = planned.where(~F.col("is_ready")).select(onward.columns)
             planned, spent = materialize(self._plan(waiting.union(onward))), planned
             release(spent)
 
     def _onsite(self, requests: DataFrame) -> DataFrame:
-        return self._domains.mark(requests).where("onsite").drop("onsite")
+        return self._domains.mark(requests).where(F.col("onsite")).drop("onsite")
 
     def _plan(self, frontier: DataFrame) -> DataFrame:
         """The permitted new requests. Those whose origin's rules are not known yet wait for its robots file."""
@@ -120,7 +122,7 @@ class LiveCrawl:
         seen = self.visits.select("url_key", "role", F.col("hops").alias("seen"))
         fewest = frontier.unionByName(seen, allowMissingColumns=True).groupBy("url_key", "role")
         fresh = fewest.agg(F.min("hops").alias("hops"), F.min("seen").alias("seen"))
-        fresh = fresh.where("hops < coalesce(seen, hops + 1)").drop("seen")
+        fresh = fresh.where(F.isnull("seen") | (F.col("hops") < F.col("seen"))).drop("seen")
 
         is_robots = ~F.col("role").isin(LISTING, AD, PAGE)
         pending = fresh.where(is_robots).withColumn("is_ready", F.lit(True))
@@ -137,7 +139,8 @@ class LiveCrawl:
         requests = fresh.where(~is_robots).withColumn("origin", origin_of("url_key")).join(origins, "origin", "left")
         closed = F.isnotnull(forbidding_pattern("rules", "url_key")) | (F.col("failed") & self._wait_for_robots)
         unknown = requests.where(F.isnull("is_ready")).select(F.col("origin").alias("role")).distinct()
-        robots = unknown.selectExpr(f"role || '{ROBOTS_PATH}' AS url_key", "role", "0 AS hops", "true AS is_ready")
+        robots_key = F.concat("role", F.lit(ROBOTS_PATH)).alias("url_key")
+        robots = unknown.select(robots_key, "role", F.lit(0).alias("hops"), F.lit(True).alias("is_ready"))
         requests = requests.fillna({"is_ready": False}).where(~(F.col("is_ready") & closed))
         planned = requests.unionByName(pending.union(robots), allowMissingColumns=True)
 
@@ -193,7 +196,7 @@ class LiveCrawl:
 def _with_units(requests: DataFrame) -> DataFrame:
     """Add ``unit``: the series if any request walks it, or else the key. So no two tasks download one key."""
     requests = requests.withColumn("series", series_of("url_key"))
-    walked = requests.where("walks").selectExpr("series", "series AS unit").distinct()
+    walked = requests.where(F.col("walks")).select("series", F.col("series").alias("unit")).distinct()
     return requests.join(walked, "series", "left").withColumn("unit", F.coalesce("unit", "url_key")).drop("series")
 
 

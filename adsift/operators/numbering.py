@@ -58,5 +58,5 @@ def missing_ranges(rows: DataFrame, key: str, number: str) -> DataFrame:
     return (
         blocks.withColumn("before_block", before_block)
         .select(key, F.inline(between))
-        .where("first_missing <= last_missing")
+        .where(F.col("first_missing") <= F.col("last_missing"))
     )

@@ -6,14 +6,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsift.functions.expressions import pipe
-from adsift.functions.robots import (
-    DEFAULT_AGENT,
-    ROBOTS_PATH,
-    forbidding_pattern,
-    is_robots_file,
-    robots_rules,
-)
+from adsift.functions.expressions import bind
+from adsift.functions.robots import DEFAULT_AGENT, ROBOTS_PATH, forbidding_pattern, is_robots_file, robots_rules
 from adsift.functions.urls import host_of, origin_of, parent_domains
 from adsift.operators.joins import lookup_join
 from adsift.operators.pages import current_pages, is_success
@@ -26,19 +20,16 @@ class AllowedDomains:
     """A table of ``domain_name`` values, each allowing itself and its subdomains, in any case."""
 
     def __init__(self, domains: DataFrame):
-        self._domains = domains.where("domain_name != ''").select(F.lower("domain_name").alias("domain"))
+        self._domains = domains.where(F.col("domain_name") != "").select(F.lower("domain_name").alias("domain"))
 
     @cached_property
     def _literal_test(self) -> Column | None:
         suffixes = [f".{row.domain}" for row in self._domains.take(_MAX_LITERAL_DOMAINS + 1)]
         if len(suffixes) > _MAX_LITERAL_DOMAINS:
             return None
-        test = F.struct(
-            host_of("url_key").alias("host"), F.lit(suffixes).cast("array<string>").alias("suffixes")
-        )
-        return pipe(
-            test, "test -> exists(test.suffixes, suffix -> endswith('.' || test.host, suffix)) IS TRUE"
-        )
+        allowed = F.lit(suffixes).cast("array<string>")
+        onsite = bind(F.concat(F.lit("."), host_of("url_key")), lambda host: F.exists(allowed, host.endswith))
+        return F.coalesce(onsite, F.lit(False))
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``onsite``: whether the host of the row's ``url_key`` is allowed."""

@@ -27,7 +27,8 @@ def one_edit_pairs(rows: DataFrame, text: str, scope: str) -> DataFrame:
     places = texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text))))
     # Size estimates overlook that the texts have multiplied, and would have the cuts broadcast.
     cuts = places.select("id", "place", hashed(F.overlay(text, F.lit(""), "place", 1))).hint("merge")
-    replaced = cuts.join(cuts.withColumnRenamed("id", "other_id"), ["place", "hash"]).where("id < other_id")
+    same_cut = cuts.join(cuts.withColumnRenamed("id", "other_id"), ["place", "hash"])
+    replaced = same_cut.where(F.col("id") < F.col("other_id"))
     inserted = cuts.join(texts.select(F.col("id").alias("other_id"), hashed(F.col(text))), "hash")
     return (
         replaced.unionByName(inserted)
@@ -48,15 +49,20 @@ def cluster_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
     two common sets through a rare one between them. Candidates come from MinHash buckets, each of which
     proposes only its heaviest set, so the work is linear however full a bucket is.
     """
-    signature = F.expr(
-        f"""transform(sequence(0, {_BANDS - 1}), band -> xxhash64(band, transform(sequence(1, {_HASHES_PER_BAND}),
-            n -> array_min(transform(items, item -> xxhash64(item, band, n))))))"""
-    )
+
+    def bucket(band: Column) -> Column:
+        least_hashes = F.transform(
+            F.sequence(F.lit(1), F.lit(_HASHES_PER_BAND)),
+            lambda n: F.array_min(F.transform("items", lambda item: F.xxhash64(item, band, n))),
+        )
+        return F.xxhash64(band, least_hashes)
+
+    signature = F.transform(F.sequence(F.lit(0), F.lit(_BANDS - 1)), bucket)
     sets = sets.select("node", "weight", F.transform("items", lambda item: F.xxhash64(item)).alias("items"))
     buckets = sets.select("node", "weight", F.explode(signature).alias("bucket"))
     heaviest = buckets.groupBy("bucket").agg(F.max_by("node", F.struct("weight", "node")).alias("next"))
     candidates = (
-        lookup_join(buckets, heaviest, "bucket").where("node != next").select("node", "next").distinct()
+        lookup_join(buckets, heaviest, "bucket").where(F.col("node") != F.col("next")).select("node", "next").distinct()
     )
     others = sets.select("node", "items").toDF("next", "others")
     compared = lookup_join(candidates, others, "next").join(sets, "node")

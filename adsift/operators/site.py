@@ -87,4 +87,4 @@ class StoredSites:
 
 def reached_pages(looked_up: DataFrame, *groups: str) -> DataFrame:
     """The distinct ``url_key`` of the pages that lookups ended on successfully, per group."""
-    return looked_up.where("outcome = 'ok'").select(*groups, F.col("final_key").alias("url_key")).distinct()
+    return looked_up.where(F.col("outcome") == "ok").select(*groups, F.col("final_key").alias("url_key")).distinct()

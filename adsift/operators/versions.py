@@ -57,7 +57,7 @@ def as_of_join(
     return (
         timeline.unionByName(carried_over, allowMissingColumns=True)
         .withColumn("match", best("match").over(within_minute.rowsBetween(Window.unboundedPreceding, 0)))
-        .where("_is_event")
+        .where(F.col("_is_event"))
         .select(*events.columns, "match")
     )
 
@@ -113,7 +113,7 @@ def version_history(rows: DataFrame, key: str, time: str, values: Sequence[str])
             F.struct(*values).alias("_state"),
         )
         .withColumn("_repeats", F.equal_null("_state", F.lag("_state").over(within_minute)))
-        .where("NOT _repeats")
+        .where(~F.col("_repeats"))
         .drop("_repeats")
         .withColumn("_place", F.row_number().over(within_minute))
         .withColumn("_next_in_minute", F.lead("valid_from").over(within_minute))

@@ -85,7 +85,7 @@ def phone_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         cohorts.withColumn("runs", all_runs(records))
         .withColumn("run_date", F.explode("runs"))
-        .where("run_date >= cohort_date")
+        .where(F.col("run_date") >= F.col("cohort_date"))
         .select(
             "cohort_date",
             "run_date",

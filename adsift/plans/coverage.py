@@ -33,7 +33,7 @@ def broken_ad_links(
     """List every ad anchor that the full crawl loses, with its listing page and the reason."""
     crawl = open_crawl(spark, data_dir, profile.without_fields())
     listings = crawl.listings(crawl.start_pages(start_urls_of(spark, data_dir, spider)))
-    lost = crawl.sites.lookup(crawl.ad_links(listings)).where("outcome != 'ok'")
+    lost = crawl.sites.lookup(crawl.ad_links(listings)).where(F.col("outcome") != "ok")
     return lost.select(F.col("page_key").alias("listing_key"), "link_no", "href", "outcome")
 
 
@@ -49,7 +49,9 @@ def orphan_ad_pages(
     found = crawl.ad_pages(crawl.listings(crawl.start_pages(start_urls_of(spark, data_dir, spider))))
     stored_ads = crawl.sites.pages.dropna(how="all", subset=crawl.fields).select("url_key")
     linked = (
-        crawl.ad_links().where("url_key != page_key").select("url_key", F.lit("unreached").alias("reason"))
+        crawl.ad_links()
+        .where(F.col("url_key") != F.col("page_key"))
+        .select("url_key", F.lit("unreached").alias("reason"))
     )
     return (
         crawl.sites.screen(stored_ads)
@@ -80,7 +82,7 @@ def search_page_gaps(spark: SparkSession, data_dir: str, parameter: str = "page"
         .where(is_success())
         .select(without_parameter("url_key", F.lit(parameter)).alias("search_key"), page_no.alias("page_no"))
     )
-    return missing_ranges(numbered.where("page_no >= 1"), "search_key", "page_no")
+    return missing_ranges(numbered.where(F.col("page_no") >= 1), "search_key", "page_no")
 
 
 def most_linked_ads(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
@@ -110,7 +112,8 @@ def page_link_rank(
     pages = materialize(pages.select("url_key", targets, F.monotonically_increasing_id().alias("id")))
     nodes = pages.select("url_key", "id")
     links = pages.select(F.col("id").alias("source"), F.explode("targets").alias("url_key"))
-    edges = lookup_join(links, nodes.toDF("url_key", "target"), "url_key", "inner").where("source != target")
+    edges = lookup_join(links, nodes.toDF("url_key", "target"), "url_key", "inner")
+    edges = edges.where(F.col("source") != F.col("target"))
     edges = materialize(edges.select("source", "target").distinct())
     in_links = edges.groupBy(F.col("target").alias("id")).agg(F.count("*").alias("in_links"))
     scored = page_rank(nodes, edges, iterations, damping).join(in_links, "id", "left")
@@ -151,7 +154,7 @@ def redirect_sinks(spark: SparkSession, data_dir: str, min_redirects: int = 3) -
     """
     return (
         resolve_redirects(spark, data_dir)
-        .where("outcome = 'landed'")
+        .where(F.col("outcome") == "landed")
         .groupBy("final_key", "final_status")
         .agg(F.count("*").alias("redirects"), F.count_distinct(host_of("url_key")).alias("hosts"))
         .where(F.col("redirects") >= min_redirects)

@@ -119,7 +119,7 @@ def scrape_content(
     fetches = read_table(spark, data_dir, "page_fetches")
     sites = StoredSites(fetches, domains_of(spark, data_dir, domains), agent=agent)
     requests = with_url_key(start_urls_of(spark, data_dir, spider, urls=start_urls)).select("url_key").distinct()
-    reached = sites.lookup(requests, is_start=F.lit(True), distinct=True).where("outcome = 'ok'")
+    reached = sites.lookup(requests, is_start=F.lit(True), distinct=True).where(F.col("outcome") == "ok")
     records = scrape_fetches(fetches, reached.select("fetch_id").distinct(), profile).select(*profile.fields)
     return _export(records, output_folder(spark, output_dir, "scrape_content"), feed_format)
 
@@ -145,10 +145,10 @@ def scrape_harvested_links(
     )
     links = materialize(sites.lookup(links))
     publish_table(
-        links.where("outcome != 'ok'").select("link_id", "page_url", "href", "outcome"), output / "rejected"
+        links.where(F.col("outcome") != "ok").select("link_id", "page_url", "href", "outcome"), output / "rejected"
     )
     ad_pages = (
-        links.where("outcome = 'ok'")
+        links.where(F.col("outcome") == "ok")
         .groupBy("fetch_id")
         .agg(F.count("*").alias("times_linked"), F.min("harvested_at").alias("first_harvested_at"))
     )
@@ -218,7 +218,7 @@ def crawl_similar_ads(
     """
     crawl = open_crawl(spark, data_dir, profile)
     listings = crawl.listings(crawl.start_pages(start_urls_of(spark, data_dir, spider)))
-    followed = crawl.sites.lookup(crawl.ad_links()).where("outcome = 'ok'")
+    followed = crawl.sites.lookup(crawl.ad_links()).where(F.col("outcome") == "ok")
     edges = materialize(followed.select("page_key", "final_key").toDF("source", "target"))
     listed = edges.join(listings.select(F.col("url_key").alias("source")), "source", "left_semi")
     found = shortest_depths(listed.select(F.col("target").alias("node")).distinct(), edges, host_of("node"))

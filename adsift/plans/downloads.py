@@ -87,7 +87,7 @@ def crawl_live_site(
     fields = [F.when(F.col("is_ad"), F.col(name)).alias(name) for name in profile.fields]
     tried = crawl.pages.join(roles, "url_key").select("url_key", "url", "tries", "status", *roles.columns[1:], *fields)
     tried = materialize(tried)
-    ads = tried.where("is_ad").select(without_fragment("url").alias("link"), *profile.fields)
+    ads = tried.where(F.col("is_ad")).select(without_fragment("url").alias("link"), *profile.fields)
     write_feed(ads, output / "feed", feed_format)
     return tried.drop("url")
 

@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from adsift.functions.expressions import required
 from adsift.functions.selectors import Selector, Step, select_values
 from adsift.functions.urls import host_of, parent_domains
-from adsift.operators.pages import (
-    current_pages,
-    extract,
-    extract_records,
-    is_success,
-    linked_key,
-    ready_to_read,
-)
+from adsift.operators.pages import current_pages, extract, extract_records, is_success, linked_key, ready_to_read
 from adsift.operators.phones import explode_phone_keys
 from adsift.operators.sizing import spread
 from adsift.profiles import AD_BOARD, ARTICLE_FIELDS, NAVIGATION_LINKS, SiteProfile
@@ -87,7 +80,7 @@ def extract_next_page(spark: SparkSession, data_dir: str, profile: SiteProfile =
     found = extract(
         successful_fetches(spark, data_dir), first={"next_href": profile.next_link}, with_base=True
     )
-    pagers = found.where("next_href != ''")
+    pagers = found.where(F.col("next_href") != "")
     return pagers.select("fetch_id", "next_href", linked_key("next_href").alias("next_key")).distinct()
 
 
@@ -95,7 +88,7 @@ def filter_has_next(spark: SparkSession, data_dir: str, profile: SiteProfile = A
     """Keep the pages whose pagination goes on: their newest fetch has a non-empty next-page link."""
     fetches = ready_to_read(read_table(spark, data_dir, "page_fetches"))
     pages = current_pages(extract(fetches, first={"next_href": profile.next_link}), "next_href")
-    return pages.where("next_href != ''").select("url_key", "fetch_id", "next_href")
+    return pages.where(F.col("next_href") != "").select("url_key", "fetch_id", "next_href")
 
 
 def extract_all_numbers(spark: SparkSession, data_dir: str, profile: SiteProfile = AD_BOARD) -> DataFrame:
@@ -111,7 +104,7 @@ def extract_all_numbers(spark: SparkSession, data_dir: str, profile: SiteProfile
     first_nodes = (
         explode_phone_keys(nodes).groupBy("url_key", "phone_key").agg(F.min("node_no").alias("node_no"))
     )
-    return first_nodes.where("node_no > 0")
+    return first_nodes.where(F.col("node_no") > 0)
 
 
 def extract_by_selectors(spark: SparkSession, data_dir: str, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:

@@ -8,14 +8,7 @@ from adsift.functions.urls import host_of, page_base, resolve_href, url_key
 from adsift.operators.download import MAX_CONCURRENT_REQUESTS
 from adsift.operators.joins import lookup_join, measured
 from adsift.operators.numbering import with_index_in_group, with_row_index
-from adsift.operators.pages import (
-    FETCH_ORDER,
-    MAX_RETRIES,
-    RETRYABLE_STATUSES,
-    current_pages,
-    is_success,
-    with_url_key,
-)
+from adsift.operators.pages import FETCH_ORDER, MAX_RETRIES, RETRYABLE_STATUSES, current_pages, is_success, with_url_key
 from adsift.operators.policy import AllowedDomains, current_rules, mark_permitted
 from adsift.operators.redirects import redirect_destinations
 from adsift.operators.site import StoredSites
@@ -101,7 +94,7 @@ def filter_allowed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the requests for an allowed domain or one of its subdomains."""
     domains = AllowedDomains(read_table(spark, data_dir, "allowed_domains"))
     requests = domains.mark(with_url_key(read_table(spark, data_dir, "crawl_requests")))
-    return requests.where("onsite").select("request_id", "url", host_of("url_key").alias("host")).distinct()
+    return requests.where(F.col("onsite")).select("request_id", "url", host_of("url_key").alias("host")).distinct()
 
 
 def parse_robots(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT) -> DataFrame:
@@ -114,7 +107,7 @@ def filter_robots(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT
     """Keep the requests that their origin's current robots file permits, on any domain."""
     rules = measured(current_rules(read_table(spark, data_dir, "page_fetches"), agent))
     requests = with_url_key(read_table(spark, data_dir, "crawl_requests")).select("request_id", "url_key")
-    return mark_permitted(requests.distinct(), rules).where("permitted").select("request_id", "url_key")
+    return mark_permitted(requests.distinct(), rules).where(F.col("permitted")).select("request_id", "url_key")
 
 
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +142,7 @@ def next_fetch_batches(
     missing = (
         _stored_sites(spark, data_dir, agent)
         .lookup(queued)
-        .where("outcome = 'missing'")
+        .where(F.col("outcome") == "missing")
         .groupBy(F.col("final_key").alias("url_key"))
         .agg(F.min("queued_at").alias("first_queued_at"))
         .withColumn("host", host_of("url_key"))

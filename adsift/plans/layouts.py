@@ -124,8 +124,8 @@ def learn_replacement_selectors(
         "recent_working",
     )
     proposals, output = materialize(proposals), output_folder(spark, output_dir, "learn_replacement_selectors")
-    publish_table(proposals.where("recent_repaired <= recent_working"), output / "variants")
-    return publish_table(proposals.where("recent_repaired > recent_working"), output / "selectors")
+    publish_table(proposals.where(F.col("recent_repaired") <= F.col("recent_working")), output / "variants")
+    return publish_table(proposals.where(F.col("recent_repaired") > F.col("recent_working")), output / "selectors")
 
 
 def _best_per_host(per_host: DataFrame, min_confirmations: int, min_agreement: float) -> DataFrame:
@@ -136,7 +136,8 @@ def _best_per_host(per_host: DataFrame, min_confirmations: int, min_agreement: f
         .where((F.col("confirmations") >= min_confirmations) & (F.col("agreement") >= min_agreement))
     )
     # Of equally good candidates, one that names its element outlasts a bare tag, and a short one a long one.
-    is_bare = F.expr("coalesce(element_at(steps, -1).class_token, element_at(steps, -1).attr_name) IS NULL")
+    last_step = F.element_at("steps", -1)
+    is_bare = last_step.class_token.isNull() & last_step.attr_name.isNull()
     order = [F.desc(F.col("repaired_pages") * F.col("agreement")), is_bare, F.size("steps"), F.col("rule")]
     return top_per_group(lookup_join(per_host, trusted, "rule", "inner"), ["host", "field_name"], order, 1)
 
@@ -145,7 +146,7 @@ def _trials_per_host(trials: DataFrame, known: DataFrame) -> DataFrame:
     """Per host and ``rule`` (field and steps): on how many pages it gives text, can be checked, and is right."""
 
     def comparable(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("text", trim_white_space("text")).where("text != ''")
+        return rows.withColumn("text", trim_white_space("text")).where(F.col("text") != "")
 
     field, known = ["url_key", "field_name"], comparable(known).distinct()
     return (

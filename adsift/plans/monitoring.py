@@ -123,7 +123,7 @@ def page_change_rates(spark: SparkSession, data_dir: str, profile: SiteProfile =
     days = days_between("first_at", "last_at")
     return (
         count_changes(states.distinct(), "url_key", FETCH_ORDER, counters)
-        .where("versions > 1")
+        .where(F.col("versions") > 1)
         .select(
             "url_key",
             F.col("versions").alias("fetches"),
@@ -170,7 +170,7 @@ def recrawl_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = intervals * F.log((intervals + 0.5) / (intervals - F.col("changes") + 0.5))
     return (
         count_changes(bodies.distinct(), "url_key", FETCH_ORDER, {"changes": "body"})
-        .where("last_at > first_at")
+        .where(F.col("last_at") > F.col("first_at"))
         .select(
             "url_key",
             days_between("last_at", fetches.select(F.max("fetched_at")).scalar()).alias("age_days"),
@@ -193,7 +193,7 @@ def peak_concurrency(
     ended_at = F.timestamp_micros(F.unix_micros("fetched_at") + F.col("elapsed_ms").cast("bigint") * 1000)
     downloads = (
         read_distinct(spark, data_dir, "page_fetches", "fetch_id", "host", "fetched_at", "elapsed_ms")
-        .where("elapsed_ms > 0")
+        .where(F.col("elapsed_ms") > 0)
         .select(
             F.explode(F.array("host", F.lit(None))).alias("host"), "fetched_at", ended_at.alias("ended_at")
         )

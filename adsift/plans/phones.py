@@ -33,7 +33,7 @@ def reset_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every non-empty piece its phone key, which is null for pieces that are no phone numbers."""
     pieces = explode_pieces(read_distinct(spark, data_dir, "ad_records", "record_id", "number"))
-    return pieces.where("phone != ''").select(
+    return pieces.where(F.col("phone") != "").select(
         "record_id", "piece_no", "phone", phone_key("phone").alias("phone_key")
     )
 

@@ -45,8 +45,8 @@ def validate_ad_records(spark: SparkSession, data_dir: str, output_dir: str | No
         .withColumn("accepted", ~F.arrays_overlap("problems", F.lit(list(BLOCKING_PROBLEMS))))
     )
     output = output_folder(spark, output_dir, "validate_ad_records")
-    publish_table(checked.where("accepted").drop("problems", "accepted"), output / "clean")
-    publish_table(checked.where("NOT accepted").drop("accepted"), output / "quarantine")
+    publish_table(checked.where(F.col("accepted")).drop("problems", "accepted"), output / "clean")
+    publish_table(checked.where(~F.col("accepted")).drop("accepted"), output / "quarantine")
     return checked.select("record_id", "problems", "accepted")
 
 

@@ -76,7 +76,7 @@ def continue_crawl(
         read = _read_once(fetches, output / "readings")
         crawl = Crawl(read, read_table(spark, data_dir, "allowed_domains"), already_read=True)
         state.upsert(_crawl_on(crawl, waiting, saved).withColumn("run_no", F.lit(run_no)), run_no)
-    records = state.read().where("kind = 'record'").select(*AD_FIELDS, "run_no")
+    records = state.read().where(F.col("kind") == "record").select(*AD_FIELDS, "run_no")
     feed = output / f"feed/run_no={run_no}"
     if not feed.exists():
         write_feed(records.where(F.col("run_no") == run_no).drop("run_no"), feed, feed_format)
@@ -98,13 +98,13 @@ def _read_once(fetches: DataFrame, folder: Folder) -> DataFrame:
 
 def _crawl_on(crawl: Crawl, waiting: DataFrame, saved: DataFrame) -> DataFrame:
     """The state rows that a run adds: its listings and records, and the URLs that are waiting after it."""
-    read_before = saved.where("kind = 'listing'").select("url_key")
-    scraped_before = saved.where("kind = 'record'").select("url_key")
+    read_before = saved.where(F.col("kind") == "listing").select("url_key")
+    scraped_before = saved.where(F.col("kind") == "record").select("url_key")
 
     resumed = materialize(
         crawl.sites.lookup(waiting.select("kind", "url_key").distinct(), F.col("kind") == "start", distinct=True)
     )
-    entry_pages = reached_pages(resumed.where("kind != 'ad'")).join(read_before, "url_key", "left_anti")
+    entry_pages = reached_pages(resumed.where(F.col("kind") != "ad")).join(read_before, "url_key", "left_anti")
     next_links = materialize(
         lookup_join(crawl.next_links(), read_before.toDF("final_key"), "final_key", "left_anti")
     )
@@ -117,9 +117,9 @@ def _crawl_on(crawl: Crawl, waiting: DataFrame, saved: DataFrame) -> DataFrame:
             _of_kind("ad", crawl.sites.lookup(crawl.ad_links(listings).select("url_key").distinct(), distinct=True)),
         ).select("kind", "url_key", "outcome", "final_key")
     )
-    ad_pages = reached_pages(requested.where("kind = 'ad'")).join(scraped_before, "url_key", "left_anti")
+    ad_pages = reached_pages(requested.where(F.col("kind") == "ad")).join(scraped_before, "url_key", "left_anti")
     return _union(
-        requested.where("outcome = 'missing'").select("kind", "url_key").distinct(),
+        requested.where(F.col("outcome") == "missing").select("kind", "url_key").distinct(),
         _of_kind("listing", listings),
         _of_kind("record", crawl.records(ad_pages)),
     )

@@ -65,7 +65,7 @@ def approx_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         runs.toDF("run_a", "sketch_a")
         .withColumn("runs", all_runs(runs))
         .withColumn("run_b", F.explode("runs"))
-        .where("run_a < run_b")
+        .where(F.col("run_a") < F.col("run_b"))
         .join(runs.toDF("run_b", "sketch_b"), "run_b")
         .select("run_a", "run_b", either.alias("phones_either"), F.least(both, either).alias("phones_both"))
     )

@@ -89,7 +89,7 @@ def _around(batch: DataFrame, events: DataFrame) -> DataFrame:
     Events are stored in order of slot, so the list of slots prunes the scan, and a late row adds only three.
     """
     slots = {row.slot + step for row in batch.select("slot").distinct().collect() for step in (-1, 0, 1)}
-    nearby = events.where(f"slot IN ({', '.join(map(str, sorted(slots)))})")
+    nearby = events.where(F.col("slot").isin(sorted(slots)))
     return lookup_join(nearby, batch.select("url_key").distinct(), "url_key", "left_semi")
 
 
