@@ -8,14 +8,26 @@ import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from adsift import plans, streaming
-from adsift.session import build_session
-from adsift.sources.tables import SchemaError
+from adsift.sources.tables import SchemaError, check_tables
 
 Job = Callable[..., DataFrame]
 
+# What suits these jobs. No result depends on it, so any other session works too.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "50",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def _find_jobs() -> dict[str, Job]:
     """The functions that the modules of ``plans`` and ``streaming`` name in ``__all__``."""
@@ -82,11 +94,12 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS)
     job, result_dir = jobs[options.pop("job")], options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("adsift").setLevel(logging.INFO)
-    spark = build_session()
+    spark = SparkSession.builder.appName("adsift").config(map=SESSION_SETTINGS).getOrCreate()
     try:
-        result = job(spark, **options)
+        check_tables(spark, options["data_dir"])
     except SchemaError as error:
         parser.exit(1, f"{error}\n")
+    result = job(spark, **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -16,7 +16,7 @@ from adsift.operators.phones import explode_phone_keys
 from adsift.operators.records import CONTACT_FIELDS, all_runs, newest_per_link
 from adsift.operators.similarity import one_edit_pairs
 from adsift.sources.storage import materialize, output_folder, publish_table
-from adsift.sources.tables import read_table
+from adsift.sources.tables import AD_RECORDS
 
 __all__ = [
     "phone_directory",
@@ -32,7 +32,8 @@ def phone_directory(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Only each ad's newest record counts. Of equally frequent values the least is taken.
     """
-    ads = newest_per_link(read_table(spark, data_dir, "ad_records"), *CONTACT_FIELDS)
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    ads = newest_per_link(records, *CONTACT_FIELDS)
     ads = ads.withColumns({field: null_if_empty(trim_white_space(field)) for field in ("name", "category")})
     votes = (
         explode_phone_keys(ads)
@@ -60,7 +61,8 @@ def phone_directory(spark: SparkSession, data_dir: str, output_dir: str | None =
 def top_advertisers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Rank the phones with the most ads in each crawl run and category."""
     groups = ["run_date", "category_key"]
-    records = read_table(spark, data_dir, "ad_records").withColumn("category_key", category_key("category"))
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = records.withColumn("category_key", category_key("category"))
     counts = (
         explode_phone_keys(records).groupBy(*groups, "phone_key").agg(F.count_distinct("link").alias("ads"))
     )
@@ -71,7 +73,7 @@ def top_advertisers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
 
 def phone_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many phones each crawl run brought for the first time, and how many advertise in each later run."""
-    records = read_table(spark, data_dir, "ad_records")
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
     cohorts = (
         explode_phone_keys(records)
         .groupBy("phone_key")
@@ -98,7 +100,8 @@ def phone_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advertiser_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group phones into advertisers: phones that share an ad belong together, over chains of any length."""
-    records = read_table(spark, data_dir, "ad_records").withColumn("phones", phone_keys("number"))
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = records.withColumn("phones", phone_keys("number"))
     # Linking a record's phones to its least one connects them without forming all their pairs.
     stars = materialize(
         records.select(F.explode("phones").alias("source"), F.array_min("phones").alias("target")).distinct()
@@ -129,7 +132,8 @@ def similar_advertiser_names(spark: SparkSession, data_dir: str, min_length: int
     gives the shared phones without joining a busy name to every phone that it ever showed.
     """
     all_names = ""
-    records = read_table(spark, data_dir, "ad_records").where(F.isnotnull("name"))
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = records.where(F.isnotnull("name"))
     scopes = F.explode(F.array_append(phone_keys("number"), all_names))
     names = (
         records.select("name", scopes.alias("scope"))

@@ -17,7 +17,7 @@ from adsift.operators.versions import newest
 from adsift.plans.extraction import successful_fetches
 from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.storage import materialize, output_folder, publish_table
-from adsift.sources.tables import read_table
+from adsift.sources.tables import AD_RECORDS, PAGE_FETCHES
 
 __all__ = ["cluster_page_layouts", "learn_replacement_selectors"]
 
@@ -36,7 +36,8 @@ def cluster_page_layouts(
     share of its pages that each selector matches.
     """
     selectors = {**profile.fields, "ad_link": profile.ad_links}
-    fetches = ready_to_read(read_table(spark, data_dir, "page_fetches"))
+    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = ready_to_read(fetches)
     matched = [F.isnotnull(name).alias(name) for name in selectors]
     pages = current_pages(extract(fetches, first=selectors), layout_parts("html").alias("items"), *matched)
     pages = materialize(pages.where(F.size("items") > 0).withColumn("node", F.md5(F.to_json("items"))))
@@ -99,7 +100,8 @@ def learn_replacement_selectors(
     current = materialize(lookup_join(current, last_fetches, "host").withColumn("is_recent", is_recent))
     lost = current.withColumn("field_name", F.explode("lost_fields"))
     trials = lost.select("url_key", "is_recent", "field_name", F.inline("candidates"))
-    records = with_url_key(read_table(spark, data_dir, "ad_records"), "link")
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = with_url_key(records, "link")
     known = (
         records.select("url_key", *fields)
         .unionByName(ads.select("url_key", *fields))

@@ -28,7 +28,7 @@ from adsift.operators.records import CONTACT_FIELDS, newest_per_link
 from adsift.profiles import AD_BOARD, AD_FIELDS, SiteProfile
 from adsift.sources.feeds import write_feed
 from adsift.sources.storage import Folder, materialize, output_folder, publish_table, publishing
-from adsift.sources.tables import read_table
+from adsift.sources.tables import AD_RECORDS, MATCH_LABELS, PAGE_FETCHES
 
 __all__ = ["predict_category", "predict_dead_ads", "match_advertisers", "advertiser_segments"]
 
@@ -38,8 +38,9 @@ DEAD_STATUSES = (404, 410)
 def predict_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each ad's advertiser category from name and number, to fill it in where none was found."""
     output = output_folder(spark, output_dir, "predict_category")
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
     ads = materialize(
-        newest_per_link(read_table(spark, data_dir, "ad_records"), *CONTACT_FIELDS).select(
+        newest_per_link(records, *CONTACT_FIELDS).select(
             "link",
             null_if_empty(category_key("category")).alias("label"),
             advertiser_clues("name", "number").alias("clues"),
@@ -69,7 +70,8 @@ def predict_dead_ads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: SiteProfile = AD_BOARD
 ) -> DataFrame:
     """Estimate from its URL alone the ``risk`` that an ad page is gone, so that promising links go first."""
-    ads = current_pages(read_table(spark, data_dir, "page_fetches")).where(
+    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    ads = current_pages(fetches).where(
         F.col("url_key").rlike(profile.ad_url_pattern)
     )
     ads = ads.select(
@@ -97,9 +99,9 @@ def score_urls(urls: DataFrame, model_dir: str) -> DataFrame:
 
 def match_advertisers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from the verdicts on pairs of ads whether they have one advertiser, and score all pairs."""
-    pairs = _with_pair_features(
-        read_table(spark, data_dir, "match_labels"), read_table(spark, data_dir, "ad_records")
-    )
+    pairs = spark.read.schema(MATCH_LABELS).parquet(f"{data_dir}/match_labels.parquet")
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    pairs = _with_pair_features(pairs, records)
     pairs = pairs.select("pair_id", F.col("same_advertiser").alias("label"), "links", "features")
     classifier = Pipeline(stages=[LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4)])
     # Folds go by the two ads, so a pair that was judged twice cannot give its own verdict away.
@@ -141,8 +143,9 @@ def advertiser_segments(spark: SparkSession, data_dir: str, segments: int = 5) -
     Most phones have the same few counts, so only the distinct points are clustered, weighted by their phones.
     """
     counted = {"ads": "link", "runs": "run_date", "name_count": "name"}
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
     phones = materialize(
-        explode_phone_keys(read_table(spark, data_dir, "ad_records"))
+        explode_phone_keys(records)
         .groupBy("phone_key")
         .agg(*[F.count_distinct(source).alias(name) for name, source in counted.items()])
         .withColumn("counts", F.concat_ws(" ", *counted))

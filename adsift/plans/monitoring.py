@@ -16,7 +16,7 @@ from adsift.operators.versions import as_of_join, count_changes, newest
 from adsift.plans.extraction import successful_fetches
 from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.storage import materialize
-from adsift.sources.tables import read_distinct, read_table
+from adsift.sources.tables import PAGE_FETCHES
 
 __all__ = [
     "fetch_status_rollup",
@@ -31,7 +31,8 @@ __all__ = [
 
 def fetch_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report fetches, response classes, bytes and download time per host and day, per host, and overall."""
-    fetches = read_table(spark, data_dir, "page_fetches").select(
+    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = fetches.select(
         "fetch_id",
         "host",
         utc_date("fetched_at").alias("fetch_date"),
@@ -96,7 +97,8 @@ def selector_drift(
 
 def robots_compliance_audit(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT) -> DataFrame:
     """Find the fetches that the robots file known at their time forbade, and whether today's file still does."""
-    fetches = with_url_key(read_table(spark, data_dir, "page_fetches"))
+    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = with_url_key(fetches)
     fetches = materialize(fetches.select("url_key", *FETCH_ORDER, rules_of_fetch(agent)).distinct())
     fetches = fetches.withColumn("origin", origin_of("url_key"))
     files = measured(fetches.where(is_robots_file("url_key")))
@@ -138,7 +140,8 @@ def ignorable_url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page's twin is the same URL without the parameter; ``same_share`` says how often their bodies are equal.
     """
-    pages = current_pages(read_table(spark, data_dir, "page_fetches"), _body_digest())
+    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    pages = current_pages(fetches, _body_digest())
     pages = materialize(pages.where(is_success() & F.isnotnull("body")).select("url_key", "body"))
     names = F.array_distinct(F.transform(query_pairs("url_key"), parameter_name))
     variants = pages.withColumn("parameter_name", F.explode(names)).withColumn(
@@ -162,7 +165,7 @@ def recrawl_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     Changes are taken to come at random. Several can fall between two fetches and be seen as one, so the rate
     is corrected as by Cho and Garcia-Molina (2003). Pages with the highest ``stale_probability`` go first.
     """
-    fetches = read_table(spark, data_dir, "page_fetches")
+    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
     bodies = with_url_key(fetches.where(is_success() & F.isnotnull("html"))).select(
         "url_key", *FETCH_ORDER, _body_digest()
     )
@@ -192,7 +195,9 @@ def peak_concurrency(
     """
     ended_at = F.timestamp_micros(F.unix_micros("fetched_at") + F.col("elapsed_ms").cast("bigint") * 1000)
     downloads = (
-        read_distinct(spark, data_dir, "page_fetches", "fetch_id", "host", "fetched_at", "elapsed_ms")
+        spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+        .select("fetch_id", "host", "fetched_at", "elapsed_ms")
+        .distinct()
         .where(F.col("elapsed_ms") > 0)
         .select(
             F.explode(F.array("host", F.lit(None))).alias("host"), "fetched_at", ended_at.alias("ended_at")

@@ -7,32 +7,35 @@ from adsift.functions.phones import phone_key, phone_keys, phone_pieces, with_pl
 from adsift.operators.numbering import with_row_index
 from adsift.operators.phones import explode_pieces
 from adsift.profiles import AD_FIELDS
-from adsift.sources.tables import read_distinct, read_table
+from adsift.sources.tables import AD_RECORDS
 
 __all__ = ["split_phones", "explode_phones", "reset_row_index", "normalize_phones", "recover_missed_phones"]
 
 
 def split_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to every record the list ``phone``: its number split at commas and the white space after them."""
-    records = read_table(spark, data_dir, "ad_records")
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
     return records.select("record_id", *AD_FIELDS, phone_pieces("number").alias("phone"))
 
 
 def explode_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat every record once per piece of its number. Empty pieces and records without a number stay."""
-    return explode_pieces(read_table(spark, data_dir, "ad_records").select("record_id", *AD_FIELDS))
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    return explode_pieces(records.select("record_id", *AD_FIELDS))
 
 
 def reset_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the phone rows of all distinct records from 0 without gaps, by record and piece."""
-    records = read_distinct(spark, data_dir, "ad_records", "record_id", "number")
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = records.select("record_id", "number").distinct()
     pieces = explode_pieces(records).drop("number")
     return with_row_index(pieces, ["record_id", "piece_no"]).select("row_index", *pieces.columns)
 
 
 def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every non-empty piece its phone key, which is null for pieces that are no phone numbers."""
-    pieces = explode_pieces(read_distinct(spark, data_dir, "ad_records", "record_id", "number"))
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    pieces = explode_pieces(records.select("record_id", "number").distinct())
     return pieces.where(F.col("phone") != "").select(
         "record_id", "piece_no", "phone", phone_key("phone").alias("phone_key")
     )
@@ -44,7 +47,8 @@ def recover_missed_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     Only pieces without a phone key are looked at again. They are cut at everything that cannot be part of one
     number, such as ``;``, ``/`` or a word. There is one row per record and phone that it did not have before.
     """
-    records = read_distinct(spark, data_dir, "ad_records", "record_id", "number")
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = records.select("record_id", "number").distinct()
     unusable = F.filter(phone_pieces("number"), lambda piece: F.isnull(phone_key(piece)))
     recovered = phone_keys(with_plain_separators(F.array_join(unusable, ",")))
     return records.select(

@@ -11,7 +11,7 @@ from adsift.operators.records import CONTACT_FIELDS, RECORD_ORDER, all_runs, new
 from adsift.operators.totals import with_total_if_empty
 from adsift.operators.versions import newest, version_history
 from adsift.sources.storage import materialize, output_folder, publish_table
-from adsift.sources.tables import read_distinct, read_table
+from adsift.sources.tables import AD_RECORDS
 
 __all__ = [
     "validate_ad_records",
@@ -38,7 +38,8 @@ def validate_ad_records(spark: SparkSession, data_dir: str, output_dir: str | No
         ),
     }
     checked = materialize(
-        read_distinct(spark, data_dir, "ad_records", "*")
+        spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+        .distinct()
         .withColumn(
             "problems", F.array_compact(F.array(*[F.when(test, name) for name, test in tests.items()]))
         )
@@ -56,7 +57,8 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFra
     The ads whose link has the least SHA-256 are drawn, so the sample repeats and follows ads from run to run.
     """
     groups = ["run_date", "category_key"]
-    ads = newest_per_run(read_table(spark, data_dir, "ad_records"), *CONTACT_FIELDS)
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    ads = newest_per_run(records, *CONTACT_FIELDS)
     ads = ads.withColumn("category_key", category_key("category"))
     weights = ads.groupBy(groups).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
     drawn = top_per_group(ads, groups, [F.sha2("link", 256)], size).join(weights, groups)
@@ -65,7 +67,8 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFra
 
 def ad_contact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table ``history``: each ad's versions of name, category and number, with validity periods."""
-    records = read_table(spark, data_dir, "ad_records").select("link", *RECORD_ORDER, *CONTACT_FIELDS)
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = records.select("link", *RECORD_ORDER, *CONTACT_FIELDS)
     history = version_history(
         newest(records, ["link", "scraped_at"], ["record_id"]), "link", "scraped_at", CONTACT_FIELDS
     )
@@ -74,7 +77,7 @@ def ad_contact_history(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def crawl_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ads ``added``, ``removed`` or ``changed`` in each crawl run, against the run before it."""
-    records = read_table(spark, data_dir, "ad_records")
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
     state = F.struct(
         F.array_position("runs", F.col("run_date")).alias("run_no"),
         F.struct(*CONTACT_FIELDS).alias("contact"),
@@ -115,7 +118,7 @@ def ad_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ads that are still up in the last run count as at risk, but not as ended.
     """
-    records = read_table(spark, data_dir, "ad_records")
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
     ads = records.groupBy("link").agg(
         F.min("run_date").alias("first_run"),
         F.max("run_date").alias("last_run"),
@@ -141,9 +144,8 @@ def ad_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count records, ads, ads with a phone and distinct phones by crawl run and category, with all subtotals."""
-    records = read_distinct(
-        spark, data_dir, "ad_records", "record_id", "run_date", "link", "category", "number"
-    )
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = records.select("record_id", "run_date", "link", "category", "number").distinct()
     records = records.select(
         "run_date",
         category_key("category").alias("category_key"),

@@ -6,7 +6,6 @@ and of the fetch log it parses only the bodies that have arrived since.
 """
 
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from adsift.profiles import AD_FIELDS
 from adsift.sources.feeds import check_feed_format, write_feed
 from adsift.sources.storage import Folder, materialize, output_folder
 from adsift.sources.stored_table import StoredTable
-from adsift.sources.tables import read_table
+from adsift.sources.tables import ALLOWED_DOMAINS, PAGE_FETCHES
 
 __all__ = ["crawl_ads_resume", "continue_crawl"]
 
@@ -65,7 +64,7 @@ def continue_crawl(
     state = StoredTable(spark, output / "state", _STATE)
     last_run = state.version
     if run_no > last_run:
-        fetches = read_table(spark, data_dir, "page_fetches")
+        fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
         if stored_before:
             fetches = fetches.where(F.col("stored_at") < F.lit(stored_before))
         saved = state.read()
@@ -74,7 +73,8 @@ def continue_crawl(
         else:
             waiting = saved.where(F.col("kind").isin(*_WAITING) & (F.col("run_no") == last_run))
         read = _read_once(fetches, output / "readings")
-        crawl = Crawl(read, read_table(spark, data_dir, "allowed_domains"), already_read=True)
+        domains = spark.read.schema(ALLOWED_DOMAINS).parquet(f"{data_dir}/allowed_domains.parquet")
+        crawl = Crawl(read, domains, already_read=True)
         state.upsert(_crawl_on(crawl, waiting, saved).withColumn("run_no", F.lit(run_no)), run_no)
     records = state.read().where(F.col("kind") == "record").select(*AD_FIELDS, "run_no")
     feed = output / f"feed/run_no={run_no}"
@@ -110,24 +110,18 @@ def _crawl_on(crawl: Crawl, waiting: DataFrame, saved: DataFrame) -> DataFrame:
     )
     listings = crawl.listings(entry_pages, next_links=next_links).select("url_key")
 
+    next_requests = next_links.join(listings.toDF("page_key"), "page_key", "left_semi")
+    ad_requests = crawl.sites.lookup(crawl.ad_links(listings).select("url_key").distinct(), distinct=True)
     requested = materialize(
-        _union(
-            resumed,
-            _of_kind("next", next_links.join(listings.toDF("page_key"), "page_key", "left_semi")),
-            _of_kind("ad", crawl.sites.lookup(crawl.ad_links(listings).select("url_key").distinct(), distinct=True)),
-        ).select("kind", "url_key", "outcome", "final_key")
+        resumed.unionByName(next_requests.withColumn("kind", F.lit("next")), allowMissingColumns=True)
+        .unionByName(ad_requests.withColumn("kind", F.lit("ad")), allowMissingColumns=True)
+        .select("kind", "url_key", "outcome", "final_key")
     )
     ad_pages = reached_pages(requested.where(F.col("kind") == "ad")).join(scraped_before, "url_key", "left_anti")
-    return _union(
-        requested.where(F.col("outcome") == "missing").select("kind", "url_key").distinct(),
-        _of_kind("listing", listings),
-        _of_kind("record", crawl.records(ad_pages)),
+    return (
+        requested.where(F.col("outcome") == "missing")
+        .select("kind", "url_key")
+        .distinct()
+        .unionByName(listings.withColumn("kind", F.lit("listing")), allowMissingColumns=True)
+        .unionByName(crawl.records(ad_pages).withColumn("kind", F.lit("record")), allowMissingColumns=True)
     )
-
-
-def _of_kind(kind: str, rows: DataFrame) -> DataFrame:
-    return rows.withColumn("kind", F.lit(kind))
-
-
-def _union(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

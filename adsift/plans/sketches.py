@@ -11,7 +11,7 @@ from adsift.operators.pages import with_url_key
 from adsift.operators.phones import explode_phone_keys
 from adsift.operators.records import all_runs
 from adsift.sources.storage import materialize, output_folder, publish_table
-from adsift.sources.tables import read_distinct, read_table
+from adsift.sources.tables import AD_RECORDS, CRAWL_REQUESTS, PAGE_FETCHES
 
 __all__ = [
     "approx_distinct_urls",
@@ -33,8 +33,9 @@ def approx_distinct_urls(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The weekly sketches are kept in ``sketches``, and can be merged for any period or set of hosts.
     """
+    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
     weekly = (
-        with_url_key(read_table(spark, data_dir, "page_fetches"))
+        with_url_key(fetches)
         .groupBy("host", utc_week_start("fetched_at").alias("week_start"))
         .agg(F.hll_sketch_agg("url_key", _SKETCH_SIZE_LOG2).alias("sketch"))
     )
@@ -55,7 +56,8 @@ def _distinct_count(sketch: Column) -> Column:
 
 def approx_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many phones any two crawl runs have together and in common, from one theta sketch per run."""
-    mentions = explode_phone_keys(read_table(spark, data_dir, "ad_records"))
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    mentions = explode_phone_keys(records)
     runs = materialize(
         mentions.groupBy("run_date").agg(F.theta_sketch_agg("phone_key", _SKETCH_SIZE_LOG2).alias("sketch"))
     )
@@ -81,8 +83,9 @@ def approx_frequent_phones(spark: SparkSession, data_dir: str, min_share: float
     frequent = F.call_function(
         "approx_top_k", F.col("phone_key"), F.lit(math.ceil(2 / min_share)), F.lit(counters)
     )
+    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
     return (
-        explode_phone_keys(read_table(spark, data_dir, "ad_records"))
+        explode_phone_keys(records)
         .agg(F.count("*").alias("total"), frequent.alias("frequent"))
         .select("total", F.inline("frequent").alias("phone_key", "mentions"))
         .where(F.col("mentions") >= 0.75 * min_share * F.col("total"))
@@ -95,7 +98,9 @@ def approx_fetch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     percents = (50, 95, 99)
     quantiles = F.percentile_approx("elapsed_ms", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
-        read_distinct(spark, data_dir, "page_fetches", "fetch_id", "host", "elapsed_ms")
+        spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+        .select("fetch_id", "host", "elapsed_ms")
+        .distinct()
         .where(F.isnotnull("elapsed_ms"))
         .groupBy("host")
         .agg(
@@ -107,10 +112,12 @@ def approx_fetch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_seen_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a Bloom filter of all stored URLs as ``seen_filter``, and test the queued URLs against it alone."""
-    stored = with_url_key(read_table(spark, data_dir, "page_fetches")).select("url_key")
+    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    stored = with_url_key(fetches).select("url_key")
     bloom = publish_table(
         build_filter(stored, "url_key"),
         output_folder(spark, output_dir, "approx_seen_filter") / "seen_filter",
     )
-    queued = with_url_key(read_table(spark, data_dir, "crawl_requests")).select("url_key").distinct()
+    requests = spark.read.schema(CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+    queued = with_url_key(requests).select("url_key").distinct()
     return probe_filter(queued, "url_key", bloom)

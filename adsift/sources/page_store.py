@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.sources.storage import Folder
-from adsift.sources.tables import SCHEMAS
+from adsift.sources.tables import PAGE_FETCHES
 
 _FAILURES = "url string, fetched_at timestamp, error string, fetch_id bigint"
 
@@ -19,7 +19,7 @@ class PageStore:
         self.next_id = self.tries().agg(F.max("fetch_id") + 1).first()[0] or 0
 
     def fetches(self) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS["page_fetches"]).parquet(str(self._fetches))
+        return self._spark.read.schema(PAGE_FETCHES).parquet(str(self._fetches))
 
     def tries(self) -> DataFrame:
         """Both tables as one. The ids of a URL's tries ascend, and a try without a response has a null status."""

@@ -1,35 +1,62 @@
-"""The input tables: one Parquet file or folder ``<name>.parquet`` each, read with a declared schema."""
+"""The schemas of the input tables, each of which is one Parquet file or folder ``<name>.parquet``.
 
-from pyspark.sql import DataFrame, SparkSession
+A stream's path must be a folder or a pattern. Streams therefore read ``{<name>.parquet}``, a pattern that a lone
+file matches too.
+"""
+
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from adsift.sources.storage import Folder
+
+PAGE_FETCHES = (
+    "fetch_id bigint, host string, url string, html string, status int, location string, "
+    "elapsed_ms int, fetched_at timestamp, stored_at timestamp"
+)
+START_URLS = "url string, spider string"
+CRAWL_REQUESTS = "request_id bigint, url string, page_role string, queued_at timestamp, logged_at timestamp"
+LINK_RECORDS = "link_id bigint, page_url string, base_href string, href string, harvested_at timestamp"
+AD_RECORDS = (
+    "record_id bigint, run_date date, link string, name string, category string, "
+    "number string, scraped_at timestamp, received_at timestamp"
+)
+WORKBOOKS = "workbook_id bigint, file_path string, modified_at timestamp, file_bytes binary"
+FEED_FILES = "feed_id bigint, file_path string, feed_format string, written_at timestamp, file_text string"
+MATCH_LABELS = "pair_id bigint, left_record_id bigint, right_record_id bigint, same_advertiser boolean"
+OPT_OUTS = "opt_out_id bigint, phone string, requested_at timestamp"
+ALLOWED_DOMAINS = "domain_name string"
+FIELD_SELECTORS = (
+    "field_name string, take_attr string, "
+    "steps array<struct<tag: string, class_token: string, attr_name: string, attr_value: string>>"
+)
+RECORDED_RESPONSES = (
+    "response_id bigint, url string, status int, error string, location string, html string, "
+    "elapsed_ms int"
+)
+PAGES = "page_id bigint, url string, html string"
+
 SCHEMAS = {
-    "page_fetches": (
-        "fetch_id bigint, host string, url string, html string, status int, location string, "
-        "elapsed_ms int, fetched_at timestamp, stored_at timestamp"
-    ),
-    "start_urls": "url string, spider string",
-    "crawl_requests": "request_id bigint, url string, page_role string, queued_at timestamp, logged_at timestamp",
-    "link_records": "link_id bigint, page_url string, base_href string, href string, harvested_at timestamp",
-    "ad_records": (
-        "record_id bigint, run_date date, link string, name string, category string, number string, "
-        "scraped_at timestamp, received_at timestamp"
-    ),
-    "workbooks": "workbook_id bigint, file_path string, modified_at timestamp, file_bytes binary",
-    "feed_files": "feed_id bigint, file_path string, feed_format string, written_at timestamp, file_text string",
-    "match_labels": "pair_id bigint, left_record_id bigint, right_record_id bigint, same_advertiser boolean",
-    "opt_outs": "opt_out_id bigint, phone string, requested_at timestamp",
-    "allowed_domains": "domain_name string",
-    "field_selectors": (
-        "field_name string, take_attr string, "
-        "steps array<struct<tag: string, class_token: string, attr_name: string, attr_value: string>>"
-    ),
-    "recorded_responses": (
-        "response_id bigint, url string, status int, error string, location string, html string, elapsed_ms int"
-    ),
-    "pages": "page_id bigint, url string, html string",
+    "page_fetches": PAGE_FETCHES,
+    "start_urls": START_URLS,
+    "crawl_requests": CRAWL_REQUESTS,
+    "link_records": LINK_RECORDS,
+    "ad_records": AD_RECORDS,
+    "workbooks": WORKBOOKS,
+    "feed_files": FEED_FILES,
+    "match_labels": MATCH_LABELS,
+    "opt_outs": OPT_OUTS,
+    "allowed_domains": ALLOWED_DOMAINS,
+    "field_selectors": FIELD_SELECTORS,
+    "recorded_responses": RECORDED_RESPONSES,
+    "pages": PAGES,
 }
 
+# A stream's maxFileAge. By default Spark skips files that are a week older than the newest, as a backfill's are.
+ANY_AGE = "365000d"
+
+# A stream's maxFilesPerTrigger when a batch is to take all files that have arrived.
+ALL_FILES = 2**31 - 1
+
 # (stored type, declared type) that the Parquet reader converts without loss.
 _CONVERTIBLE = {("timestamp_ntz", "timestamp"), ("int", "bigint"), ("smallint", "int")}
 
@@ -38,39 +65,21 @@ class SchemaError(ValueError):
     """An input lacks a declared column, or holds it with another type."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table's declared columns; raise ``SchemaError`` if the files do not have them."""
-    return spark.read.schema(_checked_schema(spark, data_dir, name)).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_distinct(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """Read some columns of a log, each entry once. Rows with equal ids are copies, so name the id too."""
-    return read_table(spark, data_dir, name).select(*columns).distinct()
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream of the files that arrive in it, oldest first."""
-    # By default Spark skips files that are a week older than the newest, as a backfill's are.
-    reader = spark.readStream.schema(_checked_schema(spark, data_dir, name)).option("maxFileAge", "365000d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream's path must be a folder or a pattern. The braces make it a pattern, so a lone file works too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
+def check_tables(spark: SparkSession, data_dir: str) -> None:
+    """Raise ``SchemaError`` if a table in the folder does not have its declared columns.
 
-def _checked_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
-    """Without this check Spark would fill a missing column with nulls, and jobs would quietly find nothing."""
-    declared = StructType.fromDDL(SCHEMAS[name])
-    stored = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
-    problems = []
-    for field in declared:
-        found, wanted = stored.get(field.name), field.dataType.simpleString()
-        if found is None:
-            problems.append(f"column {field.name} is missing")
-        elif found != wanted and (found, wanted) not in _CONVERTIBLE:
-            problems.append(f"column {field.name} is {found}, not {wanted}")
-    if problems:
-        raise SchemaError(f"Table {name} in {data_dir}: {'; '.join(problems)}")
-    return declared
+    Spark fills a declared column that the files lack with nulls, so a job would quietly find nothing.
+    """
+    for name, schema in SCHEMAS.items():
+        path = f"{data_dir}/{name}.parquet"
+        if not Folder(spark.sparkContext, path).exists():
+            continue
+        stored, problems = dict(spark.read.parquet(path).dtypes), []
+        for field in StructType.fromDDL(schema):
+            found, wanted = stored.get(field.name), field.dataType.simpleString()
+            if found is None:
+                problems.append(f"column {field.name} is missing")
+            elif found != wanted and (found, wanted) not in _CONVERTIBLE:
+                problems.append(f"column {field.name} is {found}, not {wanted}")
+        if problems:
+            raise SchemaError(f"Table {name} in {data_dir}: {'; '.join(problems)}")

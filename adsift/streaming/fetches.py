@@ -12,7 +12,7 @@ from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.feeds import JSON_OPTIONS
 from adsift.sources.storage import output_folder
 from adsift.sources.stored_table import StoredTable
-from adsift.sources.tables import stream_table
+from adsift.sources.tables import ALL_FILES, ANY_AGE, PAGE_FETCHES
 from adsift.streaming.repeats import first_arrivals
 from adsift.streaming.runner import for_each_batch, run_stream
 
@@ -32,7 +32,11 @@ def stream_pages_to_phones(
     Each fetch is handled once, however late or often it arrives, so the seen ids are never forgotten.
     """
     output = output_folder(spark, output_dir, "stream_pages_to_phones")
-    fetches = stream_table(spark, data_dir, "page_fetches", files_per_batch)
+    fetches = (
+        spark.readStream.schema(PAGE_FETCHES)
+        .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
+        .parquet(f"{data_dir}/{{page_fetches.parquet}}")
+    )
     ads = fetches.where(is_success() & F.col("url").rlike(profile.ad_url_pattern))
     phones = explode_pieces(first_arrivals(extract_records(ads, profile.fields, "fetch_id"), ["fetch_id"]))
     feed = str(output / "feed")
@@ -56,7 +60,9 @@ def stream_fetch_health(
     """
     output = output_folder(spark, output_dir, "stream_fetch_health")
     fetches = (
-        stream_table(spark, data_dir, "page_fetches", files_per_batch)
+        spark.readStream.schema(PAGE_FETCHES)
+        .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
+        .parquet(f"{data_dir}/{{page_fetches.parquet}}")
         .select("fetch_id", "host", "status", "elapsed_ms", "fetched_at", "stored_at")
         .transform(first_arrivals, ["fetch_id"])
     )
@@ -105,7 +111,9 @@ def stream_crawl_sessions(
     output = output_folder(spark, output_dir, "stream_crawl_sessions")
     gap = timedelta(minutes=gap_minutes)
     slots = (
-        stream_table(spark, data_dir, "page_fetches", files_per_batch)
+        spark.readStream.schema(PAGE_FETCHES)
+        .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
+        .parquet(f"{data_dir}/{{page_fetches.parquet}}")
         .select("fetch_id", "host", "status", "fetched_at")
         .transform(first_arrivals, ["fetch_id"])
         .select(

@@ -7,7 +7,7 @@ from adsift.operators.phones import explode_phone_keys
 from adsift.operators.records import RECORD_ORDER
 from adsift.sources.storage import output_folder
 from adsift.sources.stored_table import StoredTable
-from adsift.sources.tables import stream_table
+from adsift.sources.tables import AD_RECORDS, ALL_FILES, ANY_AGE
 from adsift.streaming.runner import for_each_batch
 
 __all__ = ["stream_phone_registry"]
@@ -26,7 +26,12 @@ def stream_phone_registry(
     is all the state that the stream needs.
     """
     output = output_folder(spark, output_dir, "stream_phone_registry")
-    sightings = explode_phone_keys(stream_table(spark, data_dir, "ad_records", files_per_batch)).select(
+    records = (
+        spark.readStream.schema(AD_RECORDS)
+        .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
+        .parquet(f"{data_dir}/{{ad_records.parquet}}")
+    )
+    sightings = explode_phone_keys(records).select(
         "phone_key",
         F.struct(*RECORD_ORDER, "link").alias("first"),
         F.struct(*RECORD_ORDER, "link").alias("last"),

@@ -11,7 +11,7 @@ from adsift.operators.policy import AllowedDomains, current_rules, mark_refusal
 from adsift.operators.versions import as_of_join
 from adsift.sources.storage import materialize, output_folder
 from adsift.sources.stored_table import StoredTable
-from adsift.sources.tables import read_table, stream_table
+from adsift.sources.tables import ALL_FILES, ALLOWED_DOMAINS, ANY_AGE, CRAWL_REQUESTS, PAGE_FETCHES
 from adsift.streaming.repeats import first_arrivals
 from adsift.streaming.runner import for_each_batch
 
@@ -34,9 +34,15 @@ def stream_admit_requests(
     The seen set is the stream's state. It has no watermark, since a URL must never be forgotten.
     """
     output = output_folder(spark, output_dir, "stream_admit_requests")
-    domains = AllowedDomains(read_table(spark, data_dir, "allowed_domains"))
-    rules = materialize(current_rules(read_table(spark, data_dir, "page_fetches"), agent))
-    requests = with_url_key(stream_table(spark, data_dir, "crawl_requests", files_per_batch))
+    domains = AllowedDomains(spark.read.schema(ALLOWED_DOMAINS).parquet(f"{data_dir}/allowed_domains.parquet"))
+    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    rules = materialize(current_rules(fetches, agent))
+    requests = (
+        spark.readStream.schema(CRAWL_REQUESTS)
+        .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
+        .parquet(f"{data_dir}/{{crawl_requests.parquet}}")
+    )
+    requests = with_url_key(requests)
     requests = requests.select("page_role", "url_key", "request_id")
     unseen = first_arrivals(requests, ["page_role", "url_key"])
     queue = StoredTable(spark, output / "queue", requests.schema)
@@ -63,8 +69,18 @@ def stream_request_fetch_match(
     around it. A request stays unmatched until its fetch arrives, and an earlier fetch can still replace that.
     """
     output = output_folder(spark, output_dir, "stream_request_fetch_match")
-    requests = with_url_key(stream_table(spark, data_dir, "crawl_requests", files_per_batch))
-    fetches = with_url_key(stream_table(spark, data_dir, "page_fetches", files_per_batch))
+    requests = (
+        spark.readStream.schema(CRAWL_REQUESTS)
+        .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
+        .parquet(f"{data_dir}/{{crawl_requests.parquet}}")
+    )
+    requests = with_url_key(requests)
+    fetches = (
+        spark.readStream.schema(PAGE_FETCHES)
+        .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
+        .parquet(f"{data_dir}/{{page_fetches.parquet}}")
+    )
+    fetches = with_url_key(fetches)
     arrivals = requests.select("url_key", F.col("queued_at").alias("at"), "request_id").unionByName(
         fetches.select("url_key", F.col("fetched_at").alias("at"), "fetch_id", "status"),
         allowMissingColumns=True,

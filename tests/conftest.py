@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
+from adsift.cli import SESSION_SETTINGS
 from adsift.functions import selectors
 from adsift.operators import blocks
-from adsift.session import build_session
 from tests import odd_rows
 from tests.support import Tables
 
@@ -21,7 +22,7 @@ def spark(tmp_path_factory):
     # A time zone far from UTC shows that no result depends on it.
     settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "Asia/Kathmandu"}
     settings |= {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.driver.memory": "4g"}
-    session = build_session("local[4,2]", settings)
+    session = SparkSession.builder.master("local[4,2]").config(map=SESSION_SETTINGS | settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

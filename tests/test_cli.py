@@ -10,7 +10,8 @@ from tests.support import rows_of
 
 @pytest.fixture(autouse=True)
 def test_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    """The command line joins the running session, and must leave its time zone as it is."""
+    monkeypatch.setattr(cli, "SESSION_SETTINGS", {})
 
 
 def test_a_job_takes_its_options_and_saves_its_result(odd_tables, output, tmp_path):

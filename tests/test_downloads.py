@@ -17,7 +17,7 @@ from adsift.operators.download import HttpTransport, in_lanes
 from adsift.operators.pages import linked_key
 from adsift.plans.downloads import crawl_live_site, fetch_live_pages
 from adsift.sources.page_store import PageStore
-from adsift.sources.tables import read_table
+from adsift.sources.tables import PAGE_FETCHES
 from tests.brute_force import urls
 from tests.brute_force.files import feed_in_folder
 from tests.brute_force.live_crawler import LiveCrawler
@@ -76,7 +76,7 @@ def test_downloads_obey_domains_and_robots_and_resume(spark, new_tables, output)
     fetch_live_pages(
         spark, str(new_tables), str(output), transport=transport_for(wanted | unwanted | recovered)
     )
-    store = read_table(spark, str(output), "page_fetches")
+    store = spark.read.schema(PAGE_FETCHES).parquet(f"{output}/page_fetches.parquet")
     assert_same_rows(
         store.select("url", "status"), expected + [(url, 200) for url in [*recovered, f"{SITE}/robots.txt"]]
     )
@@ -174,7 +174,8 @@ def test_a_live_crawl_tries_what_a_plain_crawler_tries(spark, request, output, s
     crawler = LiveCrawler(tables)
     expected = crawler.crawl(row.url for row in tables["start_urls"] if row.spider == "main")
     assert_same_rows(crawl_live_site(spark, str(tables), str(output)), expected, TRIED)
-    assert_same_rows(read_table(spark, str(output), "page_fetches").select("url", "status"), crawler.responses())
+    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{output}/page_fetches.parquet")
+    assert_same_rows(fetches.select("url", "status"), crawler.responses())
     assert_same_rows(feed_in_folder(output / "feed", "jsonlines"), [(row[0], *row[5:]) for row in expected if row[4]])
 
 
@@ -191,12 +192,13 @@ def test_a_stopped_live_crawl_downloads_nothing_twice(spark, recorded_site, outp
     monkeypatch.setattr(live_crawl, "REQUESTS_PER_BATCH", 12)
     with pytest.raises(KeyboardInterrupt):
         crawl_live_site(spark, str(recorded_site), str(output))
-    assert not read_table(spark, str(output), "page_fetches").isEmpty()
+    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{output}/page_fetches.parquet")
+    assert not fetches.isEmpty()
 
     crawler = LiveCrawler(recorded_site)
     expected = crawler.crawl(row.url for row in recorded_site["start_urls"])
     assert_same_rows(crawl_live_site(spark, str(recorded_site), str(output)), expected)
-    store = read_table(spark, str(output), "page_fetches")
+    store = spark.read.schema(PAGE_FETCHES).parquet(f"{output}/page_fetches.parquet")
     assert_same_rows(store.select("url", "status"), crawler.responses())
     assert store.select("fetch_id").distinct().count() == store.count()
 
