@@ -1,4 +1,7 @@
 """Operators that turn a table of documents (``doc_id``, ``text``) into training data for language models.
 
+Each operator's module opens with the job that applies it to the table ``documents`` of a folder. Tokenizer files
+are taken from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR`` names.
+
 Nothing else in the library depends on this package.
 """

@@ -1,7 +1,20 @@
 """The command line: ``python -m adsift.llm QUERY DATA_DIR [options]``."""
 
 from adsift.cli import main
-from adsift.llm import queries
+from adsift.llm import bpe, digest_index, jaccard, language, licenses, packing, pii, quality, token_files, toxicity
+
+JOBS = [
+    quality.quality_report,
+    bpe.bpe_round_trip,
+    jaccard.near_duplicate_groups,
+    digest_index.exact_duplicate_groups,
+    pii.personal_data_report,
+    licenses.license_report,
+    language.language_report,
+    token_files.export_token_ids,
+    packing.packing_report,
+    toxicity.toxicity_report,
+]
 
 if __name__ == "__main__":
-    main(jobs={name: getattr(queries, name) for name in queries.__all__})
+    main(jobs={job.__name__: job for job in JOBS})

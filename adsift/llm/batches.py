@@ -16,6 +16,9 @@ from adsift.functions.expressions import ColumnOrName
 BATCH_BYTES = 3 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# A smaller share of a table is not worth a task that has to load a model first.
+LEAST_TASK_BYTES = 1 << 20
+
 
 def bound_batches(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> None:
     """Limit the size of the batches that Python workers get, unless the session has its own limit."""

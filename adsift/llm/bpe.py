@@ -6,17 +6,27 @@ leaves, so a piece of n bytes takes O(n log n), also if it is a megabyte without
 
 import base64
 import math
+import os
 from collections.abc import Mapping
 from pathlib import Path
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName
-from adsift.llm.batches import PerWorker, cut_bytes, flat_bytes, map_batches, python_strings, whole_text
+from adsift.llm.batches import (
+    LEAST_TASK_BYTES,
+    PerWorker,
+    cut_bytes,
+    flat_bytes,
+    map_batches,
+    python_strings,
+    whole_text,
+)
 from adsift.llm.tokens import ID_TYPE, ChunkEncoder, pack_ids
+from adsift.operators.sizing import spread
 
 # Cuts a text into the pieces that are encoded one by one (Radford et al. 2019).
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -24,6 +34,17 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _NO_PAIR = math.inf
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every text, and give the number of ids and the SHA-256 of both results."""
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    bpe = ByteBpe.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    encoded = docs.select("doc_id", bpe.encode("text").alias("token_ids"))
+    n_tokens = F.floor(F.length("token_ids") / ID_TYPE.itemsize).alias("n_tokens")
+    digested = encoded.select("doc_id", n_tokens, F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
+    return digested.withColumn("decoded_sha256", F.sha2(bpe.decode("token_ids"), 256)).drop("token_ids")
+
+
 class ByteBpe:
     """Column functions for one vocabulary. They work row by row, without a shuffle."""
 

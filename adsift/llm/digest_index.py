@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 from adsift.operators.joins import drop_keys, keep_keys, lookup_join
 from adsift.operators.sizing import shuffle_partitions
-from adsift.sources.storage import Folder, materialize
+from adsift.sources.storage import Folder, materialize, output_folder
 
 _BUCKETS_PREFIX = "buckets-"
 
 
+def exact_duplicate_groups(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Enter the documents into a digest index, by default a new one, and tell which of equal texts stays."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    index = DigestIndex(spark, output_folder(spark, index_dir, "digest_index"))
+    verdicts = index.add(docs)
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
 class DigestIndex:
     """The ``digest`` of every text seen so far, with the ``keep_id`` of the document that stands for it.
 
@@ -80,3 +88,11 @@ def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 def _digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+# What exact_duplicate_groups computes, stated plainly in DuckDB SQL.
+EXACT_DUPLICATE_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""

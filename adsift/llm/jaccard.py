@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word n-grams.
 
-Sets are compared in size-banded tiles (see ``tiles``). Bands alone would pair every document with a fixed share
-of the corpus, so three steps first narrow down who can be similar to whom. None of them loses a link:
+Sets are compared in size-banded tiles. Bands alone would pair every document with a fixed share of the corpus,
+so three steps first narrow down who can be similar to whom. None of them loses a link:
 
 1. A set that has more shingles to itself than a similar set may lack is linked with nothing. Most are.
 2. Of the rest, equal sets form a *class*, for which the smallest ``doc_id`` stands.
@@ -10,26 +10,61 @@ of the corpus, so three steps first narrow down who can be similar to whom. None
 Steps 1 and 3 look only at the *head* of a set, its smallest hashes. If two sets share o elements, the smallest
 c * o of those are within the first n - (1 - c) * o elements of a set of size n. So heads of that length overlap
 in all but as many elements as the sets themselves may differ in, whatever c is.
+
+The sets of a *block* may be similar to each other. They fall into *bands* by size, so wide that similar sets are
+in equal or neighbouring ones, and each band into *tiles* of bounded size. A task compares two tiles at a time,
+so a block may be as large as it likes. Hashed bitmaps bound the overlap of two sets from above (Sandes, Teodoro
+and Melo 2020), and only the pairs that this leaves have their sorted arrays intersected.
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import cached_property
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adsift.llm.batches import map_batches, whole_text
-from adsift.llm.shingles import shingle_sets
-from adsift.llm.tiles import compare_in_tiles
+from adsift.llm.batches import (
+    LEAST_TASK_BYTES,
+    flat_values,
+    map_batches,
+    owners,
+    python_strings,
+    split_words,
+    whole_text,
+)
 from adsift.operators.graphs import connected_components
 from adsift.operators.joins import drop_keys, keep_keys, lookup_join
+from adsift.operators.sizing import spread
 from adsift.sources.storage import materialize, release
 
 # The c of steps 1 and 3. A longer head costs a larger shuffle and leaves less for later; the result is the same.
 _SCREENED, _INDEXED = Fraction(1, 8), Fraction(1, 2)
 
+# What a tile holds on average at most: 8 MB of hashes.
+TILE_SETS, TILE_ELEMENTS = 2048, 1 << 20
+
+# A tile that meets only its neighbours is copied as often however small it is, and small ones even out the tasks.
+_NEARBY_TILE_SETS = 64
+
+_BITS_PER_ELEMENT = 4
+_LINKS = pa.schema({"source": pa.int64(), "target": pa.int64(), "similarity": pa.float64()})
+
+# An odd multiplier without structure: 2 ** 64 divided by the golden ratio.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
+    return JaccardJoin(docs).components()
+
 
 class JaccardJoin:
     """The documents whose sets of ``width``-word shingles have a similarity of ``threshold`` or more.
@@ -178,3 +213,139 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``set_id`` and ``component``, once the components that ``links`` connect have become one."""
     roots = connected_components(links).toDF("component", "root")
     return labels.join(roots, "component", "left").select("set_id", F.coalesce("root", "component").alias("component"))
+
+
+def compare_in_tiles(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, spanning: bool, nearby_only: bool = False
+) -> DataFrame:
+    """Links ``source``, ``target``, ``similarity`` between sets of a block that reach the Jaccard ``threshold``.
+
+    ``sets`` has ``set_id`` and ``shingles``. ``members`` has ``block``, ``set_id``, ``size``, the ``component``
+    known so far, and ``settled`` for sets that need no comparing with each other; it is read again.
+
+    With ``spanning``, sets that are already connected are not compared, so a dense group costs about one
+    intersection per set. With ``nearby_only`` a tile meets just its neighbours, which is linear but incomplete.
+    """
+    band_ratio = float(1 / threshold) * 1.001
+    members = members.withColumn("band", F.floor(F.log(band_ratio, "size")))
+    tile_sets = min(TILE_SETS, _NEARBY_TILE_SETS) if nearby_only else TILE_SETS
+    weight = F.greatest("size", F.lit(TILE_ELEMENTS // tile_sets))
+    cells = members.groupBy("block", "band", "settled").agg(F.ceil(F.sum(weight) / TILE_ELEMENTS).alias("tiles"))
+    # Bands grow geometrically, so a block has few cells.
+    cells = cells.groupBy("block").agg(F.collect_list(F.struct("band", "settled", "tiles")).alias("cells"))
+
+    needed_sets = keep_keys(sets.select("set_id", "shingles"), members.select("set_id").distinct())
+    band, settled, number = F.col("band"), F.col("settled"), F.col("number")
+    own_cell = F.filter("cells", lambda cell: (cell.band == band) & (cell.settled == settled))[0]
+    other_cells = F.filter("cells", lambda cell: (F.abs(cell.band - band) <= 1) & ~(cell.settled & settled))
+    last = F.col("other.tiles") - 1
+    nearby = F.filter(F.sequence(number - 1, number + 1), lambda tile: tile.between(0, last))
+    own_tile = F.struct("band", "settled", "number")
+    other_tile = F.struct("other.band", "other.settled", F.col("other_number").alias("number"))
+    dealt = (
+        members.join(cells, "block")
+        .select("*", F.pmod(F.xxhash64("set_id"), own_cell.tiles).alias("number"), other_cells.alias("others"))
+        .join(needed_sets, "set_id")
+        .withColumn("other", F.explode("others"))
+        .withColumn("other_number", F.explode(nearby if nearby_only else F.sequence(F.lit(0), last)))
+        .select(
+            F.struct("block", F.sort_array(F.array(own_tile, other_tile))).cast("string").alias("tile_pair"),
+            (own_tile <= other_tile).alias("is_left"),
+            (own_tile >= other_tile).alias("is_right"),
+            "set_id",
+            "component",
+            "shingles",
+        )
+    )
+
+    def compare(tile_pair: pa.Table) -> pa.Table:
+        found = list(_TilePair(tile_pair, threshold).links(spanning))
+        return pa.table(list(map(np.concatenate, zip(*found))), schema=_LINKS) if found else _LINKS.empty_table()
+
+    return dealt.groupBy("tile_pair").applyInArrow(compare, "source bigint, target bigint, similarity double")
+
+
+def bitmap_signatures(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row of 64-bit words per set, in which each of its hashes has set one bit."""
+    words = math.ceil(np.diff(offsets).max() * _BITS_PER_ELEMENT / 64)
+    bits = np.zeros((len(offsets) - 1, 64 * words), bool)
+    bits[owners(offsets), elements % (64 * words)] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def overlap_bounds(signatures: np.ndarray, sizes: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """The most that set ``one`` can share with ``others``: every differing bit is an element of one set alone."""
+    differing = np.bitwise_count(signatures[others] ^ signatures[one]).sum(axis=1, dtype=np.int64)
+    return np.minimum(np.minimum(sizes[others], sizes[one]), (sizes[others] + sizes[one] - differing) // 2)
+
+
+class _TilePair:
+    """The sets of two tiles, or of one that is compared with itself, known by their row numbers."""
+
+    def __init__(self, rows: pa.Table, threshold: Fraction):
+        self._threshold = threshold
+        self._ids, self._components = rows["set_id"].to_numpy(), rows["component"].to_numpy().copy()
+        self._is_left, self._is_right = rows["is_left"].to_numpy(), rows["is_right"].to_numpy()
+        self._elements, self._offsets = flat_values(rows["shingles"].combine_chunks())
+        self._sizes = np.diff(self._offsets).astype(np.int64)
+
+    def links(self, spanning: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        ids, components, sizes = self._ids, self._components, self._sizes
+        signatures, right = bitmap_signatures(self._elements, self._offsets), np.flatnonzero(self._is_right)
+        for one in np.flatnonzero(self._is_left):
+            others = right[right > one] if self._is_right[one] else right
+            others = others[components[others] != components[one]]
+            if len(others):
+                others = others[self._suffices(overlap_bounds(signatures, sizes, one, others), one, others)]
+            # The first link often connects all the rest, so the portions start small.
+            portion = 1
+            while len(others):
+                some, others, portion = others[:portion], others[portion:], 2 * portion
+                overlaps = self._overlaps(one, some)
+                if (similar := self._suffices(overlaps, one, some)).any():
+                    linked, overlaps = some[similar], overlaps[similar]
+                    similarity = overlaps / (sizes[one] + sizes[linked] - overlaps)
+                    yield np.maximum(ids[one], ids[linked]), np.minimum(ids[one], ids[linked]), similarity
+                    if spanning:
+                        components[(components[:, None] == components[linked]).any(axis=1)] = components[one]
+                        others = others[components[others] != components[one]]
+
+    def _suffices(self, overlaps: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+        unions = self._sizes[one] + self._sizes[others] - overlaps
+        return overlaps * self._threshold.denominator >= unions * self._threshold.numerator
+
+    def _overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
+        own, probes = self._set(one), np.concatenate([self._set(other) for other in others])
+        shared = own.take(np.searchsorted(own, probes), mode="clip") == probes
+        sizes = self._sizes[others]
+        return np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+
+    def _set(self, row: int) -> np.ndarray:
+        return self._elements[self._offsets[row] : self._offsets[row + 1]]
+
+
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Per text, its distinct runs of ``width`` words, with A to Z lower-cased, in ascending order of hash.
+
+    A shorter text is one shingle, and a text without words has none.
+    """
+    words = split_words(pc.ascii_lower(texts))
+    spellings = python_strings(words.vocabulary.cast(pa.binary()))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+    # Zeros between the texts keep shingles from reaching into the next one.
+    gap = width - 1
+    padded = np.zeros(len(words.codes) + gap * (len(texts) + 1), np.uint64)
+    padded[np.arange(len(words.codes)) + gap * owners(words.offsets)] = hashes[words.codes]
+    shingles = np.zeros(len(padded) - gap, np.uint64)
+    for word in range(width):
+        shingles += padded[word : word + len(shingles)]
+        shingles *= _MIXER
+        shingles ^= shingles >> np.uint64(32)
+
+    sets = []
+    for number, (first, end) in enumerate(pairwise(words.offsets.tolist())):
+        start, count = first + gap * number, max(end - first - gap, min(end - first, 1))
+        ordered = np.sort(shingles[start : start + count].view(np.int64))
+        sets.append(np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]]))
+    return sets

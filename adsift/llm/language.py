@@ -8,12 +8,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName
-from adsift.llm.batches import PerWorker, Words, flat_bytes, map_batches, owners, split_words, whole_text
-from adsift.llm.char_ngrams import BLANK, MASKS, count_grams, word_grams
+from adsift.llm.batches import (
+    LEAST_TASK_BYTES,
+    PerWorker,
+    Words,
+    flat_bytes,
+    map_batches,
+    owners,
+    split_words,
+    whole_text,
+)
+from adsift.llm.learning import BLANK, MASKS, count_grams, held_out, word_grams
+from adsift.operators.sizing import spread
 
 UNDETERMINED = "und"
 
@@ -51,6 +61,20 @@ _RULED_OUT = -1e4
 _RESULT = "struct<lang: string, score: double, spans: array<struct<lang: string, start: bigint, end: bigint>>>"
 
 
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from the documents that are not held out, and identify that of every document."""
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
+    model = LanguageModel.fit(docs.where(~held_out()))
+    spans = F.transform("found.spans", lambda span: F.concat_ws(":", span.lang, span.start, span.end))
+    return docs.select("doc_id", model.identify("text").alias("found")).select(
+        "doc_id",
+        held_out(),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """What was learned from labelled documents. Its size depends only on the number of languages."""

@@ -1,4 +1,4 @@
-"""The character n-grams of words as integers, and their counts over a corpus.
+"""What the learned operators share: held-out documents, character n-gram counts and logistic regression.
 
 A *gram* is a character with the three before it, 16 bits each and the latest lowest, so its last n characters
 are ``gram & MASKS[n - 1]``. Letters are lower-cased; all else, and both ends of a word, count as ``BLANK``.
@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName, column
@@ -22,6 +22,14 @@ BLANK = ord(" ")
 # Characters beyond 16 bits share the numbers of the surrogates, which no text has.
 _SURROGATES = range(0xD800, 0xE000)
 
+_RIDGE = 0.05
+_MAX_STEPS, _TOLERANCE = 200, 1e-7
+
+
+def held_out() -> Column:
+    """The fifth of the documents whose labels no model learns from."""
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5, F.lit(0)).alias("held_out")
+
 
 def folded(code_points: np.ndarray) -> np.ndarray:
     """Code points in 16 bits."""
@@ -59,3 +67,26 @@ def count_grams(docs: DataFrame, group: ColumnOrName) -> DataFrame:
     texts = docs.select(column(group).cast("int").alias("group"), whole_text("text").alias("text"))
     per_batch = texts.mapInArrow(count, "group int, gram bigint, count bigint")
     return per_batch.groupBy("group", "gram").agg(F.sum("count").alias("count"))
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 * (1 + np.tanh(log_odds / 2))
+
+
+def fit_logistic(features: np.ndarray, positive: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The weights for rows that occur ``counts`` times and are ``positive`` with that probability.
+
+    The table is small because Spark has aggregated or sampled it. This is Newton's method, with a small ridge
+    and with steps of bounded length.
+    """
+    weights = np.zeros(features.shape[1])
+    for _ in range(_MAX_STEPS):
+        predicted = sigmoid(features @ weights)
+        gradient = features.T @ (counts * (predicted - positive)) + _RIDGE * weights
+        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), gradient)
+        longest = np.abs(step).max(initial=0)
+        weights -= step / max(longest, 1)
+        if longest < _TOLERANCE:
+            break
+    return weights

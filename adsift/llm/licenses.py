@@ -13,11 +13,12 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import bind
-from adsift.llm.batches import whole_text
+from adsift.llm.batches import LEAST_TASK_BYTES, whole_text
+from adsift.operators.sizing import spread
 
 # In lower-cased text: runs of ASCII letters, digits and all characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -25,6 +26,21 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: where licences are named, and the labels of those and of all notices that it contains."""
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
+    return scan_licenses(docs).select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 class Template(NamedTuple):
     """A sentence that announces a licence."""
 

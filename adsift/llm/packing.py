@@ -5,6 +5,7 @@ That needs one open sequence per class and no knowledge of other pieces, so ever
 in constant memory and no token is shuffled.
 """
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -12,12 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from adsift.llm.batches import bound_batches, cut_bytes, frugally, whole_text
+from adsift.llm.batches import LEAST_TASK_BYTES, bound_batches, cut_bytes, frugally, whole_text
 from adsift.llm.tokens import ID_TYPE, DocumentTokenizer
+from adsift.operators.sizing import spread
 
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
 _SEQUENCE = pa.schema({"sequence_id": pa.int64(), "input_ids": pa.binary(), "pieces": pa.list_(_PIECE)})
@@ -26,6 +28,28 @@ _SEQUENCE = pa.schema({"sequence_id": pa.int64(), "input_ids": pa.binary(), "pie
 _PLACE_BITS = 33
 
 
+def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1024 ids, and tell where each piece lies."""
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
+    return training_pieces(docs, tokenizer_dir).drop("token_ids")
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of the packed ``docs``, each with its packed ``token_ids`` and their checksum."""
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizer = DocumentTokenizer(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), end_id=0)
+    return packed_pieces(pack_documents(docs, tokenizer)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "token_ids",
+    )
+
+
 class Piece(NamedTuple):
     """Consecutive ids of one document."""
 

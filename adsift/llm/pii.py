@@ -1,27 +1,55 @@
-"""Finding and masking personal data by weak supervision.
+"""Finding and masking personal data by weak supervision (Ratner et al. 2016).
 
-Patterns propose spans, and regex, gazetteer and context labelers vote on each (see ``pii_labelers``). Spark
-counts how often every combination of votes and span features occurs in the corpus. On those counts,
-expectation-maximisation estimates how reliable each labeler is, and a logistic regression learns to tell
-personal spans from the probabilistic labels that follow. Texts are scanned but never shuffled.
+Patterns propose spans, and regex, gazetteer and context labelers vote on each: 1 for personal, -1 for harmless
+and 0 for no opinion. Spark counts how often every combination of votes and span features occurs in the corpus.
+On those counts, expectation-maximisation estimates how reliable each labeler is, and a logistic regression learns
+to tell personal spans from the probabilistic labels that follow. Texts are scanned but never shuffled.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from adsift.functions.expressions import ColumnOrName
-from adsift.llm.batches import map_batches, whole_text
-from adsift.llm.logistic import fit_logistic, sigmoid
-from adsift.llm.pii_labelers import KINDS, LABELERS, Candidate, find_candidates
-from adsift.llm.weak_supervision import estimate_accuracies
+from adsift.llm.batches import LEAST_TASK_BYTES, map_batches, whole_text
+from adsift.llm.learning import fit_logistic, sigmoid
+from adsift.operators.sizing import spread
+
+# Common given names and family names in English, German, French and Spanish.
+GIVEN_NAMES = (
+    "Alice Ana Andrew Anna Antonio Barbara Carlos Carmen Charles Claire Daniel David Elizabeth Emily Emma Hans "
+    "Isabel Jacques James Jane Javier Jean Jennifer John José Joseph Juan Julia Klaus Laura Linda Luis Manuel "
+    "Maria María Marie Mary Michael Monika Nicolas Patricia Paul Peter Pierre Richard Robert Sabine Sarah Sophie "
+    "Stefan Susan Thomas William Wolfgang"
+).split()
+FAMILY_NAMES = (
+    "Anderson Becker Bernard Brown Davis Dubois Dupont Durand Fernández Fischer García González Johnson Jones "
+    "López Martin Martínez Meyer Miller Moreau Müller Pérez Rodríguez Sánchez Schmidt Schneider Smith Taylor "
+    "Wagner Weber Williams Wilson"
+).split()
+
+_TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra"
+_CAPITALISED = r"\p{Lu}\p{Ll}+"
+_SECRET_NAMES = "password|passwd|pwd|secret|token|key"
+_KEY_PREFIXES = "AKIA|ASIA|AIza|ghp_|gho_|glpat-|sk-|sk_live_|xox[abp]-"
+_CARD_ISSUERS = "^(4|5[1-5]|3[47]|6011|65)"
+_CARD_CUES = "card|visa|mastercard|amex|kreditkarte|carte|tarjeta"
+_PHONE_CUES = "phone|tel|telefon|téléphone|teléfono|mobile|cell|call|fax"
+
+# Words after which a number or a code names a thing and not a person.
+_IMPERSONAL_CUES = "version|release|build|isbn|doi|order|invoice|serial|sku|model|commit|checksum|sha1|sha256|md5"
+
+# Context labelers look at this many characters before a span.
+_CONTEXT = 32
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, is_base: boolean, probability: double>>"
 _EVIDENCE = "array<struct<votes: array<tinyint>, features: array<string>>>"
@@ -29,6 +57,217 @@ _EVIDENCE = "array<struct<votes: array<tinyint>, features: array<string>>>"
 # A span on which the labelers are silent or divided has about even odds, and is left alone.
 _LEAST_PROBABILITY = 0.6
 
+# Before any data, a labeler counts as right on 8 of 10 votes. It is always taken to be better than chance.
+_PRIOR_RIGHT, _PRIOR_VOTES = 8.0, 10.0
+_ACCURACY_RANGE = (0.6, 0.99)
+
+_MAX_STEPS, _TOLERANCE = 200, 1e-7
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its base spans counted by kind and digested, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
+    base = F.filter("spans", lambda span: span.is_base)
+    return docs.select("doc_id", PiiModel.fit(docs).spans("text").alias("spans")).select(
+        "doc_id",
+        *[count_of(kind.name) for kind in KINDS if kind.is_base],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _digits(text: str) -> str:
+    return "".join(filter(str.isdigit, text))
+
+
+def _is_address(text: str) -> bool:
+    return all(len(part := padded.lstrip("0")) <= 3 and int(part or 0) <= 255 for padded in text.split("."))
+
+
+def _passes_luhn(text: str) -> bool:
+    doubled = (int(digit) << place % 2 for place, digit in enumerate(reversed(_digits(text))))
+    return sum(value // 10 + value % 10 for value in doubled) % 10 == 0
+
+
+def _is_iban(text: str) -> bool:
+    """The check of ISO 13616: the remainder by 97 is 1."""
+    compact = text.replace(" ", "")
+    return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
+
+
+def _is_social_security_number(text: str) -> bool:
+    area, group, serial = map(int, text.split("-"))
+    return 0 < area < 900 and area != 666 and group > 0 and serial > 0
+
+
+def _looks_random(text: str) -> bool:
+    return len(set(text)) >= 5 and not (text.isalpha() and (text.islower() or text.istitle()))
+
+
+class Kind(NamedTuple):
+    """One kind of personal data. All patterns but the first are searched for without regard to case."""
+
+    name: str
+    pattern: str  # Valid for RE2 too. The span is the group "value", or else the whole match.
+    is_valid: Callable[[str], bool] | None
+    typical: str  # Gazetteer of what real values have.
+    impersonal: str  # Gazetteer of values that belong to nobody.
+    cues: str  # Words that announce a value.
+    is_base: bool = False  # A valid match is personal data whatever the votes are.
+    guard: str = ""  # Precedes the pattern to keep the search linear; it changes no match.
+
+
+KINDS = (
+    Kind(
+        "email",
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+        is_valid=None,
+        typical=r"\.(com|org|net|edu|gov|info|[a-z]{2})$",
+        impersonal=r"^(no-?reply|info|support|sales|admin|webmaster|postmaster)@",
+        cues="e-?mail|mailto|contact|write|kontakt|courriel|correo",
+        is_base=True,
+        guard=r"(?:\G|(?<![A-Za-z0-9._%+-]))",
+    ),
+    Kind(
+        "ip",
+        r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+        is_valid=_is_address,
+        typical=r"^[1-9][0-9]{1,2}\.",
+        impersonal=r"^(0|10|127|169\.254|192\.168|255)\.",
+        cues="ip|address|host|server|client|login",
+        is_base=True,
+        guard="(?<![0-9])",
+    ),
+    Kind(
+        "card",
+        r"[0-9](?:[ -]?[0-9]){12,}",
+        is_valid=lambda text: 16 <= len(_digits(text)) <= 19 and _passes_luhn(text),
+        typical=_CARD_ISSUERS,
+        impersonal=r"^97[89]",
+        cues=_CARD_CUES,
+        is_base=True,
+    ),
+    Kind(
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        is_valid=lambda text: 8 <= len(_digits(text)) <= 15,
+        typical=r"^\+(1|7|3[0-49]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])\b",
+        impersonal=r"^\+(0|1\W*8(00|88)\b)",
+        cues=_PHONE_CUES,
+        is_base=True,
+    ),
+    # Cards of 15 digits, and those that the pattern above runs together with a number beside them.
+    Kind(
+        "other_card",
+        r"\b(?:[0-9]{15,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
+        is_valid=_passes_luhn,
+        typical=_CARD_ISSUERS,
+        impersonal="^0000",
+        cues=_CARD_CUES,
+    ),
+    Kind(
+        "local_phone",
+        r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b|\b0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4}\b",
+        is_valid=lambda text: 10 <= len(_digits(text)) <= 12,
+        typical=r"^(\([2-9]|0[1-7])",
+        impersonal=r"^\(?0?8(00|88)\b",
+        cues=_PHONE_CUES,
+    ),
+    Kind(
+        "ssn",
+        r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
+        is_valid=_is_social_security_number,
+        typical=r"^[0-7]",
+        impersonal=r"^123-45-6789",
+        cues="ssn|social security",
+    ),
+    Kind(
+        "iban",
+        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b",
+        is_valid=_is_iban,
+        typical="^(AT|BE|CH|DE|DK|ES|FR|GB|IE|IT|NL|NO|PL|PT|SE)",
+        impersonal="^XX",
+        cues="iban|account|konto|compte|cuenta",
+    ),
+    Kind(
+        "secret",
+        rf"""(?i:{_SECRET_NAMES})["']? ?[=:] ?["']?(?P<value>[A-Za-z0-9_+/=-]{{8,}})""",
+        is_valid=_looks_random,
+        typical=r"^[0-9a-f]{16,}$",
+        impersonal="^(changeme|example|password|redacted|required|your)",
+        cues=_SECRET_NAMES,
+    ),
+    Kind(
+        "access_key",
+        rf"\b(?:{_KEY_PREFIXES})[A-Za-z0-9_-]{{16,}}",
+        is_valid=_looks_random,
+        typical=r"^(A[KS]IA\w{16}|AIza.{35}|gh._\w{36}|glpat-.{20}|sk[_-]\w{24,})$",
+        impersonal="example",
+        cues=f"{_SECRET_NAMES}|bearer",
+    ),
+    Kind(
+        "person",
+        rf"\b(?:(?:{_TITLES})\.?(?: {_CAPITALISED})?|{'|'.join(GIVEN_NAMES)}) {_CAPITALISED}",
+        is_valid=None,
+        typical=rf"^({_TITLES})\b| ({'|'.join(FAMILY_NAMES)})$",
+        impersonal=" (Street|Avenue|Road|Square|Park|Island|River|University|College|Hospital|Foundation|Award)$",
+        cues="name is|name|dear|signed|contact|patient|regards",
+    ),
+)
+
+
+class Candidate(NamedTuple):
+    """A match of a kind's pattern, in code points with the end exclusive."""
+
+    kind: Kind
+    start: int
+    end: int
+    text: str
+    before: str
+    after: str
+
+    @property
+    def is_base(self) -> bool:
+        return self.kind.is_base and _checksum(self) >= 0
+
+
+def find_candidates(kind: Kind, text: str) -> Iterator[Candidate]:
+    """The leftmost matches of one kind that do not overlap."""
+    for match in regex.finditer(kind.guard + kind.pattern, text):
+        start, end = match.span("value" if "value" in match.re.groupindex else 0)
+        yield Candidate(kind, start, end, text[start:end], text[max(start - _CONTEXT, 0) : start], text[end : end + 2])
+
+
+def _has(pattern: str, text: str) -> bool:
+    return regex.search(pattern, text, regex.IGNORECASE) is not None
+
+
+def _follows(cues: str, span: Candidate) -> bool:
+    """Whether a cue stands before the span, with at most two words between them."""
+    return _has(rf"(?<!\p{{L}})({cues})(\P{{L}}+\p{{L}}+){{0,2}}[^\p{{L}}\p{{N}}]*$", span.before)
+
+
+def _checksum(span: Candidate) -> int:
+    return 0 if span.kind.is_valid is None else 1 if span.kind.is_valid(span.text) else -1
+
+
+LABELERS: dict[str, Callable[[Candidate], int]] = {
+    "regex_checksum": _checksum,
+    "regex_placeholder": lambda span: -_has(r"([0-9x])(\W?\1){7}|1\W?2\W?3\W?4\W?5\W?6\W?7\W?8", span.text),
+    "regex_fragment": lambda span: -(_has(r"([\w$€£/]|\w[.-])$", span.before) or _has(r"^(\w|[.-]\d)", span.after)),
+    "gazetteer_typical": lambda span: +_has(span.kind.typical, span.text),
+    "gazetteer_impersonal": lambda span: -_has(span.kind.impersonal, span.text),
+    "context_personal": lambda span: +_follows(span.kind.cues, span),
+    "context_impersonal": lambda span: -_follows(_IMPERSONAL_CUES, span),
+}
+
 
 @dataclass(frozen=True)
 class PiiModel:
@@ -140,3 +379,20 @@ def _features(span: Candidate, votes: list[int]) -> list[str]:
         f"shape={span.kind.name},{shape},{min(len(span.text) // 8, 3)}",
         *(f"{name}={vote}" for name, vote in zip(LABELERS, votes) if vote),
     ]
+
+
+def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each labeler's accuracy and each pattern's probability of being positive, by expectation-maximisation.
+
+    ``votes`` has a row per pattern and a column per labeler: 1, -1, or 0 to abstain. Labelers are taken to err
+    independently (Dawid and Skene 1979), so one that often contradicts the others loses weight.
+    """
+    accuracies = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
+    for _ in range(_MAX_STEPS):
+        positive = sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
+        right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
+        before = accuracies
+        accuracies = np.clip((right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES), *_ACCURACY_RANGE)
+        if np.allclose(accuracies, before, rtol=0, atol=_TOLERANCE):
+            break
+    return accuracies, positive

@@ -6,11 +6,12 @@ A table of thresholds is compiled into one projection of built-in functions: no
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import bind
-from adsift.llm.batches import whole_text
+from adsift.llm.batches import LEAST_TASK_BYTES, whole_text
+from adsift.operators.sizing import spread
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
@@ -37,6 +38,26 @@ MEASURES = {
 }
 
 
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, the quality rules that it breaks, and whether it is kept.
+
+    ``base_failed`` marks what no table of rules can save: under 50 words, or over half of them repeated.
+    """
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
+    base_failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
+    return apply_rules(docs.select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base_failed.alias("base_failed"),
+        (F.col("kept") & ~base_failed).alias("kept"),
+        F.array_join("broken_rules", ",").alias("broken_rules"),
+    )
+
+
 @dataclass(frozen=True)
 class Rule:
     """One of the ``MEASURES`` must lie between two inclusive thresholds."""
@@ -129,3 +150,29 @@ def _words_in_repeated_windows(words: Column) -> Column:
     starts = bind(F.sort_array(windows), repeated).start
     covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
     return F.size(F.array_distinct(covered))
+
+
+# What quality_report computes, stated plainly in DuckDB SQL.
+QUALITY_COUNTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word, 1) OVER ahead || ' ' || lead(word, 2) OVER ahead AS phrase
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)
+), repeated AS (
+    SELECT doc_id, place FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place) AS repeats
+    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS place FROM repeated) GROUP BY doc_id
+), lined AS (
+    SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM split
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(repeats, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM lined LEFT JOIN covered USING (doc_id)
+"""

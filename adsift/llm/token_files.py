@@ -9,6 +9,7 @@ equally long record batches with a footer, so any sequence is found by arithmeti
 - ``doc_ids`` and ``doc_offsets``: the documents that begin in the sequence, and where.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from adsift.llm.batches import bound_batches, cut_bytes, flat_values, owners, whole_text
 from adsift.llm.tokens import ID_TYPE, DocumentTokenizer
 from adsift.operators.sizing import shuffle_partitions
-from adsift.sources.storage import Folder, publishing
+from adsift.sources.storage import Folder, output_folder, publishing
 
 # A shard is closed once it has this many ids, which bounds the memory of the task that writes it.
 SHARD_TOKENS = 16 << 20
@@ -31,6 +32,20 @@ _TOKENS_PER_BATCH = 1 << 19
 _MANIFEST = "partition int, part int, file string, documents bigint, tokens bigint"
 
 
+def export_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents' ids as Arrow files to ``tokens``, and report each one's place and checksum from them."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizer = DocumentTokenizer(os.path.join(tokenizer_dir, "word_bpe_49k.json"), end_id=2)
+    folder = output_folder(spark, output_dir, "token_ids") / "tokens"
+    write_token_files(docs, tokenizer, folder)
+    stored = read_token_files(spark, folder)
+    n_tokens = F.floor(F.length("token_ids") / ID_TYPE.itemsize).alias("n_tokens")
+    return stored.select("doc_id", "start", n_tokens, F.crc32("token_ids").alias("ids_crc32"))
+
+
 def write_token_files(
     docs: DataFrame,
     tokenizer: DocumentTokenizer,

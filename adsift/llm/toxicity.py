@@ -1,27 +1,91 @@
-"""Scoring texts for toxicity after their disguised words have been restored (see ``deobfuscation``).
+"""Scoring texts for toxicity after restoring disguised words such as ``1d10t``, ``i d i o t`` and ``idiooot``.
+
+Each written character offers a few readings: itself, a letter that it resembles, or nothing if it is a spacer
+or a repeat. The Viterbi algorithm picks the way through this lattice that is likeliest under the costs of those
+changes together with a character language model of the corpus. Words without a sign of disguise are only
+lower-cased. This is noisy-channel decoding.
 
 A few words make a text toxic, however long it is. So each word is as suspicious as its most telling stem is among
 the labelled examples, and a logistic regression weighs a text's most suspicious words against its length, which
 gives chance more words to pick from.
 """
 
-from collections.abc import Callable
+import math
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName
-from adsift.llm.batches import PerWorker, map_batches, owners, split_words, whole_text
-from adsift.llm.deobfuscation import Restorer, corpus_grams, restored_text
-from adsift.llm.logistic import fit_logistic, sigmoid
-from adsift.llm.shingles import shingle_sets
+from adsift.llm.batches import (
+    LEAST_TASK_BYTES,
+    PerWorker,
+    Words,
+    flat_bytes,
+    map_batches,
+    owners,
+    python_strings,
+    split_words,
+    whole_text,
+)
+from adsift.llm.jaccard import shingle_sets
+from adsift.llm.learning import BLANK, CHARACTER_BITS, MASKS, count_grams, fit_logistic, folded, held_out, sigmoid
+from adsift.operators.sizing import spread
 from adsift.sources.storage import materialize, release
 
+# The letters that a character may stand for in leetspeak, or hide.
+LOOKALIKES = {
+    "0": "o",
+    "1": "il",
+    "2": "z",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "6": "gb",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "il",
+    "|": "il",
+    "+": "t",
+    "(": "c",
+    "*": "aeiou",
+}
+SPACERS = " .-_*~/"
+
+# What each reading of a character costs, as a negative log-probability.
+_LOOKALIKE, _DROPPED_SPACER, _KEPT_SPACER, _KEPT_SYMBOL = 1.5, 0.5, 1.0, 9.0
+
+# The same for dropping a repeat. A doubled letter is mostly meant, and a longer run is not.
+_UNDOUBLED, _SHORTENED = 7.0, 1.0
+
+# No character costs more, so that a word which the corpus lacks is not mangled into one that it has.
+_MOST_PER_CHARACTER = 10.0
+
+# So many one-character words in a row may be a word that is spelled out.
+_LEAST_SPELLED = 3
+
+# Punctuation at the ends of a word, but for one or two of the characters that often stand for a letter there.
+_PUNCTUATED = (
+    r"(?s)^[^\pL\pN]*?([@$]{0,2}[\pL\pN](?:.*[\pL\pN\pM])?)"
+    r"(?:([@$]{1,2})(?:[^\pL\pN@$][^\pL\pN]*)?|[^\pL\pN]*)$"
+)
+_USUAL_MARKS = ".,:;!?\"'()[]#%&*-"
+_DISGUISED = regex.compile(r"(\p{L})\1\1|\p{L}[^\p{L}\p{M}'’]|[^\p{L}\p{M}'’]\p{L}")
+
+_REMEMBERED, _REMEMBERED_LENGTH = 200_000, 30
+_WORD_START = sum(BLANK << (CHARACTER_BITS * place) for place in range(len(MASKS) - 1))
+
 # A stem is the start of a word. A blank marks the word's end, so the longest stem is the whole of most words.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 30)
 
@@ -35,6 +99,151 @@ _LEAST_ODDS_RATIO, _WORDS_WEIGHED = 1.5, 4
 _LEAST_LENGTH = 64
 
 
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labels that are not held out, and score every document for toxicity."""
+    docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = ToxicityModel.fit(docs, labels.where(~held_out()))
+    scored = docs.select("doc_id", model.score("text").alias("score"))
+    return scored.select("doc_id", held_out(), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def corpus_grams(docs: DataFrame, max_grams: int = 200_000) -> dict[int, int]:
+    """The counts, over all texts, of the ``max_grams`` most frequent grams: a pruned character language model."""
+    counts = count_grams(docs, F.lit(0)).orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
+    return dict(zip(counts["gram"].to_numpy().view(np.uint64).tolist(), counts["count"].to_pylist()))
+
+
+def restored_text(text: ColumnOrName, gram_counts: dict[int, int]) -> Column:
+    """The words of a whole text as ``Restorer`` gives them. A null text is empty."""
+    return map_batches(PerWorker(lambda: Restorer(gram_counts)), whole_text(text), "string")
+
+
+class CharacterModel:
+    """A character 4-gram model, interpolated by the method of Witten and Bell 1991."""
+
+    def __init__(self, gram_counts: dict[int, int]):
+        # No character is 0, so n-grams of different lengths are different numbers.
+        self._counts, self._totals, self._kinds = Counter(), Counter(), Counter()
+        for gram, count in gram_counts.items():
+            for mask in MASKS:
+                self._counts[gram & mask] += count
+        for gram, count in self._counts.items():
+            self._totals[gram >> CHARACTER_BITS] += count
+            self._kinds[gram >> CHARACTER_BITS] += 1
+        self.step = lru_cache(_REMEMBERED)(self._step)
+
+    def _step(self, context: int, character: int) -> tuple[float, int]:
+        """The cost of a character after three others, and the context of the next one."""
+        if character == BLANK and context == _WORD_START:
+            return 0.0, context
+        gram, probability = context << CHARACTER_BITS | character, 0.01
+        for mask in MASKS:
+            if kinds := self._kinds[before := (gram & mask) >> CHARACTER_BITS]:
+                probability = (self._counts[gram & mask] + kinds * probability) / (self._totals[before] + kinds)
+        cost = min(-math.log(probability), _MOST_PER_CHARACTER)
+        return cost, _WORD_START if character == BLANK else gram & MASKS[-2]
+
+
+class Restorer:
+    """Turns batches of texts into their words: lower-cased, without outer punctuation and without disguise."""
+
+    def __init__(self, gram_counts: dict[int, int]):
+        self._model = CharacterModel(gram_counts)
+        self._readings = lru_cache(_REMEMBERED)(_readings)
+        self._remembered = lru_cache(_REMEMBERED)(self._restored)
+
+    def decode(self, written: str) -> str:
+        """The likeliest reading of a lower-cased string, in time linear in its length."""
+        # Per context of three characters: the least cost, and its reading as a list linked from the end.
+        paths = {_WORD_START: (0.0, None)}
+        for readings in self._lattice(written):
+            extended = {}
+            for read, code, channel_cost in readings:
+                for context, (cost, reading) in paths.items():
+                    model_cost, context = self._model.step(context, code) if read else (0.0, context)
+                    cost += channel_cost + model_cost
+                    if context not in extended or cost < extended[context][0]:
+                        extended[context] = cost, (read, reading)
+            paths = extended
+        best = min(paths, key=lambda context: paths[context][0] + self._model.step(context, BLANK)[0])
+        backwards, reading = [], paths[best][1]
+        while reading:
+            read, reading = reading
+            backwards.append(read)
+        return "".join(reversed(backwards))
+
+    def _restored(self, written: str) -> str:
+        return self.decode(written) if _DISGUISED.search(written) else written
+
+    def _lattice(self, written: str) -> Iterator[list[tuple[str, int, float]]]:
+        for character, run in groupby(written):
+            repeats, readings = len(list(run)) - 1, self._readings(character)
+            yield readings
+            yield from repeat([*readings, ("", BLANK, _SHORTENED if repeats > 1 else _UNDOUBLED)], repeats)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The restored words of each text, with one blank between them."""
+        words = split_words(texts)
+        plain = _without_outer_punctuation(pc.utf8_lower(words.vocabulary))
+        doubtful = pa.array(_may_be_disguised(plain))
+        restored = pc.replace_with_mask(plain, doubtful, self._restore_all(python_strings(plain.filter(doubtful))))
+
+        # A spelled-out run becomes a further entry of the vocabulary, and takes the place of its first word.
+        starts, lengths = _spelled_out(words, pc.utf8_length(plain).to_numpy() == 1)
+        run_offsets = np.append(0, np.cumsum(lengths))
+        in_runs = np.repeat(starts - run_offsets[:-1], lengths) + np.arange(run_offsets[-1])
+        spelled = pc.binary_join(pa.ListArray.from_arrays(run_offsets, plain.take(words.codes[in_runs])), " ")
+        codes = words.codes.copy()
+        codes[in_runs], codes[starts] = -1, len(restored) + np.arange(len(starts))
+        restored = pa.concat_arrays([restored, self._restore_all(python_strings(spelled))])
+        offsets = words.offsets - np.searchsorted(np.flatnonzero(codes < 0), words.offsets)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, restored.take(codes[codes >= 0])), " ")
+
+    def _restore_all(self, written: list[str]) -> pa.Array:
+        restored = [(self._remembered if len(one) <= _REMEMBERED_LENGTH else self._restored)(one) for one in written]
+        return pa.array(restored, pa.string())
+
+
+def _readings(character: str) -> list[tuple[str, int, float]]:
+    """What a written character may stand for: the text, its number in the language model, and the cost."""
+    readings = [(letter, ord(letter), _LOOKALIKE) for letter in LOOKALIKES.get(character, "")]
+    if character.isalpha():
+        readings.append((character, int(folded(np.array(ord(character)))), 0.0))
+    elif character in SPACERS:
+        readings += [("", BLANK, _DROPPED_SPACER), (" ", BLANK, _KEPT_SPACER)]
+    else:
+        readings.append((character, BLANK, _KEPT_SYMBOL))
+    return readings
+
+
+def _without_outer_punctuation(words: pa.Array) -> pa.Array:
+    """The pattern is slow, so it gets only the words for which trimming the usual marks is not enough."""
+    trimmed = pc.ascii_trim(words, _USUAL_MARKS)
+    others = pc.invert(pc.utf8_is_alnum(trimmed))
+    return pc.replace_with_mask(trimmed, others, pc.replace_substring_regex(words.filter(others), _PUNCTUATED, r"\1\2"))
+
+
+def _may_be_disguised(words: pa.Array) -> np.ndarray:
+    """Rules out most words at once: those of letters only, in which no character ends like the two before it."""
+    doubtful = ~pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+    data, offsets = flat_bytes(words)
+    ends = np.flatnonzero(np.append(data, 0)[1:] >> 6 != 0b10)
+    repeats = np.diff(data[ends]) == 0
+    doubtful[np.searchsorted(offsets, ends[2:][repeats[1:] & repeats[:-1]], side="right") - 1] = True
+    return doubtful
+
+
+def _spelled_out(words: Words, is_one_character: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the long runs of one-character words start among the running words, and their lengths."""
+    singles = np.flatnonzero(is_one_character[words.codes])
+    # Adding the text's number leaves a gap between the last word of one text and the first of the next.
+    spaced = singles + np.searchsorted(words.offsets, singles, side="right")
+    firsts = np.flatnonzero(np.diff(spaced, prepend=-2) > 1)
+    lengths = np.diff(firsts, append=len(singles))
+    return singles[firsts][lengths >= _LEAST_SPELLED], lengths[lengths >= _LEAST_SPELLED]
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Suspicious ``stems``, and how many of the distinct words of ``toxic`` and of ``clean`` examples each starts."""

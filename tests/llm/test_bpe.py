@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from adsift.llm import bpe, queries, tokens
+from adsift.llm import bpe, tokens
+from adsift.llm.bpe import bpe_round_trip
 from tests.llm.corpora import documents, packed
 from tests.support import assert_same_rows, physical_plan
 
@@ -36,7 +37,7 @@ def test_round_trip_matches_the_library(spark, corpus, library):
         digests = [hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode())]
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(
-        queries.bpe_round_trip(spark, str(corpus)),
+        bpe_round_trip(spark, str(corpus)),
         expected,
         "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
     )

@@ -10,8 +10,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from adsift.llm import queries, tiles
-from adsift.llm.jaccard import JaccardJoin, drop_near_duplicates
+from adsift.llm import jaccard
+from adsift.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows
 
@@ -55,7 +55,7 @@ def families(seed):
 
 def test_components_match_all_pairs(spark, corpus):
     assert_same_rows(
-        queries.near_duplicate_groups(spark, str(corpus)),
+        near_duplicate_groups(spark, str(corpus)),
         all_pairs(corpus.texts)[0],
         "doc_id bigint, n_shingles bigint, component_id bigint, class_id bigint",
     )
@@ -63,7 +63,7 @@ def test_components_match_all_pairs(spark, corpus):
 
 @pytest.mark.parametrize("width, threshold", [(5, Fraction(4, 5)), (2, Fraction(1, 2))])
 def test_no_link_is_lost_between_small_tiles(spark, like_a_cluster, monkeypatch, width, threshold):
-    monkeypatch.setattr(tiles, "TILE_SETS", 4)
+    monkeypatch.setattr(jaccard, "TILE_SETS", 4)
     texts = families(width)
     components, links = all_pairs(texts, width, threshold)
     join = JaccardJoin(documents(spark, list(texts.items())), width, float(threshold))
@@ -88,14 +88,14 @@ def test_the_threshold_is_inclusive_and_repeated_ids_are_one_document(spark):
 @given(st.lists(st.sets(st.integers(-300, 300), min_size=1), min_size=2, max_size=5))
 def test_bit_counts_never_understate_an_overlap(sets):
     sizes = np.array([len(one) for one in sets])
-    signatures = tiles.bitmap_signatures(np.concatenate([sorted(one) for one in sets]), np.cumsum([0, *sizes]))
-    bounds = tiles.overlap_bounds(signatures, sizes, 0, np.arange(len(sets)))
+    signatures = jaccard.bitmap_signatures(np.concatenate([sorted(one) for one in sets]), np.cumsum([0, *sizes]))
+    bounds = jaccard.overlap_bounds(signatures, sizes, 0, np.arange(len(sets)))
     assert all(bound >= len(sets[0] & other) for bound, other in zip(bounds, sets))
 
 
 def test_a_dense_group_is_connected_by_few_links(spark, monkeypatch):
-    monkeypatch.setattr(tiles, "TILE_SETS", 50)
+    monkeypatch.setattr(jaccard, "TILE_SETS", 50)
     sets = spark.range(1000).selectExpr("id AS set_id", "array_append(sequence(1L, 30L), 100 + id) AS shingles")
     members = sets.selectExpr("0L AS block", "set_id", "31 AS size", "set_id AS component", "false AS settled")
-    links = tiles.compare_in_tiles(members, sets, Fraction(4, 5), spanning=True, nearby_only=True)
+    links = jaccard.compare_in_tiles(members, sets, Fraction(4, 5), spanning=True, nearby_only=True)
     assert 999 <= links.count() <= 5000

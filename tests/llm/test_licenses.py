@@ -6,8 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from adsift.llm import queries
-from adsift.llm.licenses import PHRASES, TEMPLATES, Template, matching_blocks, scan_licenses
+from adsift.llm.licenses import PHRASES, TEMPLATES, Template, license_report, matching_blocks, scan_licenses
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, physical_plan
 
@@ -41,7 +40,7 @@ def test_the_report_matches_a_plain_scan(spark, corpus):
         score = max([float(bool(base)), *(match[3] for match in matches)])
         ends = min(starts, default=None), max(starts, default=None)
         expected.append((doc_id, len(words), len(places), *ends, *labels, score))
-    report = queries.license_report(spark, str(corpus))
+    report = license_report(spark, str(corpus))
     assert "Python" not in physical_plan(report)
     assert_same_rows(
         report,

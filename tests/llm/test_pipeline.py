@@ -5,7 +5,6 @@ import re
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from adsift.llm.queries import read_documents
 from adsift.sources.storage import materialize
 from tests.llm.corpora import documents, prose
 from tests.llm.test_jaccard import all_pairs
@@ -21,7 +20,7 @@ def stage_results(spark, docs, corpus):
 
 
 def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, sample_corpus, tokenizer_dir):
-    *tables, pieces = stage_results(spark, read_documents(spark, str(sample_corpus)), sample_corpus)
+    *tables, pieces = stage_results(spark, spark.read.parquet(f"{sample_corpus}/documents.parquet"), sample_corpus)
     polite, unique, distinct, masked = ({row.doc_id: row.text for row in rows} for rows in tables)
 
     toxic = sample_corpus.column("labels", "toxic")

@@ -1,16 +1,15 @@
 """Quality rules."""
 
-from adsift.llm import queries, queries_sql
-from adsift.llm.quality import Rule, apply_rules
+from adsift.llm.quality import QUALITY_COUNTS_SQL, Rule, apply_rules, quality_report
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def test_counts_match_sql(spark, corpus):
-    report = queries.quality_report(spark, str(corpus))
+    report = quality_report(spark, str(corpus))
     assert_same_rows(
         report.drop("kept", "broken_rules"),
-        corpus.sql(queries_sql.QUALITY_COUNTS),
+        corpus.sql(QUALITY_COUNTS_SQL),
         "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
         "n_repeat_words bigint, base_failed boolean",
     )
@@ -48,7 +47,7 @@ def test_thresholds_are_inclusive_and_every_row_is_judged(spark):
 
 def test_verdicts_agree_with_the_labels(spark, sample_corpus):
     quality = sample_corpus.column("labels", "quality")
-    report = [row for row in queries.quality_report(spark, str(sample_corpus)).collect() if row.doc_id in quality]
+    report = [row for row in quality_report(spark, str(sample_corpus)).collect() if row.doc_id in quality]
     good = [row.kept for row in report if quality[row.doc_id] and not row.base_failed]
     bad = [row.kept for row in report if not quality[row.doc_id]]
     assert sum(good) / len(good) > 0.98
@@ -56,6 +55,6 @@ def test_verdicts_agree_with_the_labels(spark, sample_corpus):
 
 
 def test_the_plan_is_one_scan_without_user_functions(spark, odd_corpus):
-    plan = physical_plan(queries.quality_report(spark, str(odd_corpus)))
+    plan = physical_plan(quality_report(spark, str(odd_corpus)))
     assert "Exchange" not in plan and "Python" not in plan
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan

@@ -7,8 +7,8 @@ import pytest
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from adsift.llm import queries, token_files
-from adsift.llm.token_files import TokenFile, read_token_files, write_token_files
+from adsift.llm import token_files
+from adsift.llm.token_files import TokenFile, export_token_ids, read_token_files, write_token_files
 from adsift.llm.tokens import DocumentTokenizer
 from adsift.sources.storage import Folder
 from tests.llm.corpora import documents, packed, prose
@@ -32,7 +32,7 @@ def stream_of(tokenizer_dir):
 
 def test_the_files_hold_the_ids_of_the_library(spark, corpus, stream_of):
     assert_same_rows(
-        queries.export_token_ids(spark, str(corpus)),
+        export_token_ids(spark, str(corpus)),
         [
             (doc_id, start, len(ids), zlib.crc32(packed(ids)))
             for doc_id, start, ids in stream_of(sorted(corpus.texts.items()))

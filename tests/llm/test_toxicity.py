@@ -7,9 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adsift.llm import queries
-from adsift.llm.deobfuscation import Restorer
-from adsift.llm.toxicity import Lexicon, ToxicityModel, drop_toxic
+from adsift.llm.learning import held_out
+from adsift.llm.toxicity import Lexicon, Restorer, ToxicityModel, drop_toxic, toxicity_report
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows
 
@@ -28,22 +27,24 @@ DISGUISES = {
 
 @pytest.fixture(scope="module")
 def model(spark, sample_corpus):
-    return queries.toxicity_model(queries.read_documents(spark, str(sample_corpus)), str(sample_corpus))
+    docs = spark.read.parquet(f"{sample_corpus}/documents.parquet")
+    labels = spark.read.parquet(f"{sample_corpus}/labels.parquet")
+    return ToxicityModel.fit(docs, labels.where(~held_out()))
 
 
 def test_every_document_is_scored(spark, corpus):
-    report = queries.toxicity_report(spark, str(corpus))
+    report = toxicity_report(spark, str(corpus))
     assert report.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
     rows = report.collect()
     assert sorted(row.doc_id for row in rows) == sorted(corpus.texts)
-    for doc_id, held_out, score, predicted in rows:
-        assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
+    for doc_id, is_held_out, score, predicted in rows:
+        assert is_held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 < score <= 1 and predicted == (score >= 0.5)
 
 
 def test_held_out_accuracy(spark, sample_corpus):
     toxic = sample_corpus.column("labels", "toxic")
-    rows = queries.toxicity_report(spark, str(sample_corpus)).where("held_out").collect()
+    rows = toxicity_report(spark, str(sample_corpus)).where("held_out").collect()
     for label, least in ((0, 0.97), (1, 0.75)):
         right = [row.predicted == label for row in rows if toxic.get(row.doc_id) == label]
         assert sum(right) / len(right) >= least
