@@ -8,12 +8,14 @@ rows and empty tables are handled as each operator's docstring says.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adsift.llm.batches import bound_batches
+from adsift.llm.batches import LEAST_TASK_BYTES, bound_batches
 from adsift.llm.digest_index import DigestIndex, drop_exact_duplicates
 from adsift.llm.jaccard import drop_near_duplicates
+from adsift.llm.learning import held_out
+from adsift.llm.packing import training_pieces
 from adsift.llm.pii import PiiModel, redact_documents
-from adsift.llm.queries import read_documents, toxicity_model, training_pieces
-from adsift.llm.toxicity import drop_toxic
+from adsift.llm.toxicity import ToxicityModel, drop_toxic
+from adsift.operators.sizing import spread
 from adsift.sources.storage import materialize, output_folder, release
 
 # The joins fill the executors' heaps, so Python gets smaller batches here than an operator alone would use.
@@ -23,7 +25,8 @@ BATCH_BYTES = 3 << 19
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic, under a model learned from the table ``labels``."""
     bound_batches(spark, BATCH_BYTES)
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return drop_toxic(docs, ToxicityModel.fit(docs, labels.where(~held_out())))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the result of the last."""
-    docs = read_documents(spark, sf_dir)
+    docs = spread(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
     for _, stage in STAGES:
         docs, spent = materialize(stage(spark, docs, sf_dir)), docs
         release(spent)
