@@ -7,20 +7,25 @@ walked by a single task, so the number of rounds does not grow with their length
 A *visit* is a request for a URL key in a ``role``, after so many redirect ``hops``. A key is downloaded by its
 first visit only; later ones use the stored page. Listings lead on to their next page and their ads, while ads and
 plain pages only follow redirects. The role of a robots file is the origin that it speaks for.
+
+A *series* is the URLs that differ only in their numbers. A task walks on only along links so plain that their URL
+key is beyond doubt. All others are left to the column functions of ``urls``.
 """
 
 import math
+import re
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import count
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adsift.functions.expressions import ColumnOrName
 from adsift.functions.robots import DEFAULT_AGENT, ROBOTS_PATH, forbidding_pattern, robots_rules
 from adsift.functions.selectors import Selector, page_scraper
-from adsift.functions.series import in_one_series, is_permitted, plain_link_key, series_of
 from adsift.functions.urls import host_of, origin_of
 from adsift.operators.crawl import read_pages, with_link_targets
 from adsift.operators.download import (
@@ -34,7 +39,7 @@ from adsift.operators.download import (
 from adsift.operators.joins import keep_keys
 from adsift.operators.pages import REDIRECT_STATUSES, RETRYABLE_STATUSES, is_redirect, is_success, with_url_key
 from adsift.operators.policy import AllowedDomains
-from adsift.operators.redirects import MAX_REDIRECTS
+from adsift.operators.site import MAX_REDIRECTS
 from adsift.operators.versions import newest
 from adsift.profiles import AD_BOARD, BASE_HREF, SiteProfile
 from adsift.sources.page_store import PageStore
@@ -51,6 +56,13 @@ _LONGEST_WALK = 2_000
 # What is kept of a page with each visit to it.
 _OUTCOME = ("status", "rules", "redirect_key", "next_key", "ad_keys")
 
+_SITE_OR_NUMBER = "^([a-z]+://[^/]*)|[0-9]+"
+_KEY = re.compile("([a-z]+://[^/]*)([^?]*)")
+
+# A path without a scheme, a host or dot segments, and a query; no fragment and no white space at either end.
+_PLAIN_HREF = re.compile(r"(?=.)(?!//)((?:/|[\w~%-][\w~%.-]*+)*+)(?:\?([^#\x00-\x1f\x7f]*))?(?<! )")
+_VISIBLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
+
 
 def failed_for_now() -> Column:
     """Whether a try's ``status`` says that another one may do better."""
@@ -247,3 +259,40 @@ def _plain_links(key: str, response: dict, scrape: Callable[[str], list[list[str
         return {"redirect_key": plain_link_key(key, response["location"])}
     next_hrefs, base_hrefs = scrape(response["html"] or "") if 200 <= status <= 299 else ([], [])
     return {"next_key": plain_link_key(key, next_hrefs[0], *base_hrefs[:1])} if next_hrefs else {}
+
+
+def series_of(key: ColumnOrName) -> Column:
+    """A URL key without the digits of its path and query."""
+    return F.regexp_replace(key, _SITE_OR_NUMBER, "$1")
+
+
+def in_one_series(key: str, other_key: str) -> bool:
+    return re.sub(_SITE_OR_NUMBER, r"\1", key) == re.sub(_SITE_OR_NUMBER, r"\1", other_key)
+
+
+def plain_link_key(page_key: str, href: str, base_href: str | None = None) -> str | None:
+    """The URL key that a plain href on the page's own site leads to; ``None`` for any other href."""
+    site, page_path = _KEY.match(page_key).groups()
+    if base_href is not None and not href.startswith(f"{site}/"):
+        base_key = plain_link_key(page_key, base_href)
+        return base_key and plain_link_key(base_key, href)
+    if not (plain := _PLAIN_HREF.fullmatch(href[len(site) :] if href.startswith(f"{site}/") else href)):
+        return None
+    path, query = (_percent_encoded(part) for part in plain.groups(""))
+    if not path.startswith("/"):
+        if "/." in page_path:
+            return None
+        path = f"{page_path.rpartition('/')[0]}/{path}" if path else page_path
+    pairs = sorted(pair.partition("=")[::2] for pair in query.split("&") if pair)
+    return site + path + "?" * bool(pairs) + "&".join(map("=".join, pairs))
+
+
+def is_permitted(rules: Iterable[Mapping] | None, key: str) -> bool:
+    """Decide a URL key by the rules that ``robots.robots_rules`` has put in order of precedence."""
+    path = key[_KEY.match(key).end(1) :]
+    matching = (rule for rule in rules or () if path.startswith(rule["head"]) and re.match(rule["regex"] or "", path))
+    return next(matching, {"allow": True})["allow"]
+
+
+def _percent_encoded(text: str) -> str:
+    return re.sub("%[0-9a-fA-F]{2}", lambda escape: escape[0].upper(), quote(text, _VISIBLE_ASCII))

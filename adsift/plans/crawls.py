@@ -14,7 +14,7 @@ from adsift.functions.urls import host_of
 from adsift.operators.crawl import Crawl, scrape_fetches
 from adsift.operators.graphs import shortest_depths
 from adsift.operators.pages import linked_key, with_url_key
-from adsift.operators.phones import explode_pieces, new_contacts
+from adsift.operators.records import explode_pieces, new_contacts
 from adsift.operators.site import StoredSites
 from adsift.profiles import AD_BOARD, AD_FIELDS, SiteProfile
 from adsift.sources.feeds import check_feed_format, write_feed

@@ -11,7 +11,7 @@ from adsift.functions.expressions import required
 from adsift.functions.selectors import Selector, Step, select_values
 from adsift.functions.urls import host_of, parent_domains
 from adsift.operators.pages import current_pages, extract, extract_records, is_success, linked_key, ready_to_read
-from adsift.operators.phones import explode_phone_keys
+from adsift.operators.records import explode_phone_keys
 from adsift.operators.sizing import spread
 from adsift.profiles import AD_BOARD, ARTICLE_FIELDS, NAVIGATION_LINKS, SiteProfile
 from adsift.sources.storage import materialize

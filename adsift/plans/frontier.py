@@ -10,8 +10,7 @@ from adsift.operators.joins import lookup_join, measured
 from adsift.operators.numbering import with_index_in_group, with_row_index
 from adsift.operators.pages import FETCH_ORDER, MAX_RETRIES, RETRYABLE_STATUSES, current_pages, is_success, with_url_key
 from adsift.operators.policy import AllowedDomains, current_rules, mark_permitted
-from adsift.operators.redirects import redirect_destinations
-from adsift.operators.site import StoredSites
+from adsift.operators.site import StoredSites, redirect_destinations
 from adsift.sources.storage import materialize, output_folder, publish_table
 from adsift.sources.tables import ALLOWED_DOMAINS, CRAWL_REQUESTS, LINK_RECORDS, PAGE_FETCHES, START_URLS
 

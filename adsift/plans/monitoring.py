@@ -1,17 +1,17 @@
 """Reports on the fetch log: volume, broken selectors, robots compliance, and how pages change."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import DEFAULT_AGENT, forbidding_pattern, is_robots_file
-from adsift.functions.times import days_between, utc_date
+from adsift.functions.times import HOUR, days_between, slot_start, utc_date
 from adsift.functions.urls import origin_of, parameter_name, query_pairs, without_parameter
 from adsift.operators.download import MAX_CONCURRENT_REQUESTS, MAX_REQUESTS_PER_HOST
-from adsift.operators.intervals import peak_overlap
 from adsift.operators.joins import lookup_join, measured
 from adsift.operators.pages import FETCH_ORDER, current_pages, extract, is_success, with_url_key
 from adsift.operators.policy import mark_permitted, rules_by_origin, rules_of_fetch
-from adsift.operators.totals import with_total_if_empty
 from adsift.operators.versions import as_of_join, count_changes, newest
 from adsift.plans.extraction import successful_fetches
 from adsift.profiles import AD_BOARD, SiteProfile
@@ -57,7 +57,11 @@ def fetch_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("elapsed_ms").alias("mean_elapsed_ms"),
         )
     )
-    return with_total_if_empty(report.select("grain", *report.drop("grain").columns), fetches, grain="all")
+    report = report.select("grain", *report.drop("grain").columns)
+    if fetches.isEmpty():
+        # A rollup of no rows lacks even the overall row.
+        return spark.createDataFrame([("all", None, None, 0, 0, 0, 0, 0, None)], report.schema)
+    return report
 
 
 def selector_drift(
@@ -212,3 +216,35 @@ def peak_concurrency(
 def _body_digest() -> Column:
     """Bodies are compared by their SHA-256, so that they need not be shuffled."""
     return F.unhex(F.sha2("html", 256)).alias("body")
+
+
+def peak_overlap(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Per key: the ``peak`` number of intervals open at once, and ``peak_at``, when it was first reached.
+
+    An interval is open from its start until just before its end. A stretch of time has a peak of its own,
+    whatever was open when it began. So instants are summed up into seconds, those into hours and those into the
+    whole, and no task sees more than a second of a key's traffic.
+    """
+    stretches = (
+        intervals.select(key, F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "change"))
+        .groupBy(key, "at")
+        .agg(F.sum("change").alias("change"), F.sum("change").alias("peak"))
+    )
+    for slot in (slot_start("at", timedelta(seconds=1)), slot_start("at", HOUR), F.lit(0)):
+        stretches = _joined_up(stretches, key, slot)
+    return stretches.select(key, "peak", F.col("at").alias("peak_at"))
+
+
+def _joined_up(stretches: DataFrame, key: str, slot: Column) -> DataFrame:
+    """One stretch per key and slot: its net ``change``, and its first ``peak`` with the time ``at`` which it is."""
+    earlier = Window.partitionBy(key, "slot").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        stretches.withColumn("slot", slot)
+        .withColumn("peak", F.col("peak") + F.zeroifnull(F.sum("change").over(earlier)))
+        .groupBy(key, "slot")
+        .agg(
+            F.max("peak").alias("peak"),
+            F.min_by("at", F.struct(-F.col("peak"), "at")).alias("at"),
+            F.sum("change").alias("change"),
+        )
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adsift.functions.phones import phone_key, phone_keys, phone_pieces, with_plain_separators
 from adsift.operators.numbering import with_row_index
-from adsift.operators.phones import explode_pieces
+from adsift.operators.records import explode_pieces
 from adsift.profiles import AD_FIELDS
 from adsift.sources.tables import AD_RECORDS
 

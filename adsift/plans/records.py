@@ -8,7 +8,6 @@ from adsift.functions.text import category_key, is_blank
 from adsift.functions.urls import url_key
 from adsift.operators.numbering import top_per_group
 from adsift.operators.records import CONTACT_FIELDS, RECORD_ORDER, all_runs, newest_per_run
-from adsift.operators.totals import with_total_if_empty
 from adsift.operators.versions import newest, version_history
 from adsift.sources.storage import materialize, output_folder, publish_table
 from adsift.sources.tables import AD_RECORDS
@@ -174,4 +173,7 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~F.col("is_ad")).alias("phones"),
         )
     )
-    return with_total_if_empty(summary, records)
+    if records.isEmpty():
+        # Grouping sets over no rows lack even the overall row.
+        return spark.createDataFrame([(None, None, 0, 0, 0, 0)], summary.schema)
+    return summary

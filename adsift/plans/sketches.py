@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from adsift.functions.times import utc_week_start
 from adsift.operators.bloom import build_filter, probe_filter
 from adsift.operators.pages import with_url_key
-from adsift.operators.phones import explode_phone_keys
-from adsift.operators.records import all_runs
+from adsift.operators.records import all_runs, explode_phone_keys
 from adsift.sources.storage import materialize, output_folder, publish_table
 from adsift.sources.tables import AD_RECORDS, CRAWL_REQUESTS, PAGE_FETCHES
 

@@ -11,8 +11,7 @@ from adsift.functions.times import is_within
 from adsift.functions.urls import url_key
 from adsift.operators.joins import lookup_join
 from adsift.operators.pages import FETCH_ORDER, is_success, with_url_key
-from adsift.operators.phones import explode_phone_keys
-from adsift.operators.records import CONTACT_FIELDS, RECORD_ORDER
+from adsift.operators.records import CONTACT_FIELDS, RECORD_ORDER, explode_phone_keys
 from adsift.operators.versions import newest
 from adsift.plans.crawls import open_crawl, start_urls_of
 from adsift.profiles import AD_FIELDS

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from adsift.functions.times import HOUR, micros, micros_between, slot_start
 from adsift.operators.pages import extract_records, is_success
-from adsift.operators.phones import explode_pieces
+from adsift.operators.records import explode_pieces
 from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.feeds import JSON_OPTIONS
 from adsift.sources.storage import output_folder
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import ALL_FILES, ANY_AGE, PAGE_FETCHES
-from adsift.streaming.repeats import first_arrivals
-from adsift.streaming.runner import for_each_batch, run_stream
+from adsift.streaming.runner import first_arrivals, for_each_batch, run_stream
 
 __all__ = ["stream_pages_to_phones", "stream_fetch_health", "stream_crawl_sessions"]
 

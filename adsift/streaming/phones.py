@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.operators.phones import explode_phone_keys
-from adsift.operators.records import RECORD_ORDER
+from adsift.operators.records import RECORD_ORDER, explode_phone_keys
 from adsift.sources.storage import output_folder
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import AD_RECORDS, ALL_FILES, ANY_AGE

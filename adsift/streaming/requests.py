@@ -12,8 +12,7 @@ from adsift.operators.versions import as_of_join
 from adsift.sources.storage import materialize, output_folder
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import ALL_FILES, ALLOWED_DOMAINS, ANY_AGE, CRAWL_REQUESTS, PAGE_FETCHES
-from adsift.streaming.repeats import first_arrivals
-from adsift.streaming.runner import for_each_batch
+from adsift.streaming.runner import first_arrivals, for_each_batch
 
 __all__ = ["stream_admit_requests", "stream_request_fetch_match"]
 

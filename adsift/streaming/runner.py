@@ -1,7 +1,9 @@
-"""Running a stream against its checkpoint, so that it continues after a stop where it left off."""
+"""Running a stream against its checkpoint, so that it continues where it stopped, and dropping its repeats."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -47,3 +49,18 @@ def for_each_batch(
     run_stream(
         stream.sparkSession, stream.writeStream.foreachBatch(handle_once_computed), output, poll_seconds
     )
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row per key, however late its repeats come.
+
+    A stream's ``dropDuplicates`` has no map-side step, and would send every request for a pinned ad to one
+    task. So repeats within an Arrow batch are dropped before the shuffle.
+    """
+
+    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", [np.arange(len(batch))])
+            yield batch.take(numbered.group_by(keys).aggregate([("_row", "min")])["_row_min"].to_numpy())
+
+    return stream.mapInArrow(drop_nearby_repeats, stream.schema).dropDuplicates(list(keys))

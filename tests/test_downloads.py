@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import forbidding_pattern, robots_rules
-from adsift.functions.series import is_permitted, plain_link_key
 from adsift.operators import live_crawl
 from adsift.operators.download import HttpTransport, in_lanes
+from adsift.operators.live_crawl import is_permitted, plain_link_key
 from adsift.operators.pages import linked_key
 from adsift.plans.downloads import crawl_live_site, fetch_live_pages
 from adsift.sources.page_store import PageStore

@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from adsift.operators.learning import count_votes, predict_by_votes
 from adsift.plans import models
+from adsift.plans.models import count_votes, predict_by_votes
 from tests.brute_force import phones
 from tests.odd_rows import SITE, fetch, record
 from tests.support import assert_same_rows, rows_of

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from adsift.operators import graphs
 from adsift.operators.chains import chain_depths, chain_ends
 from adsift.operators.graphs import connected_components, page_rank, shortest_depths
-from adsift.operators.intervals import peak_overlap
 from adsift.operators.joins import drop_keys, keep_keys, lookup_join
 from adsift.operators.numbering import with_index_in_group, with_row_index
 from adsift.operators.policy import AllowedDomains
-from adsift.operators.similarity import cluster_sets
 from adsift.operators.versions import as_of_join
+from adsift.plans.layouts import cluster_sets
+from adsift.plans.monitoring import peak_overlap
 from adsift.sources.storage import Folder, materialize, materialize_bucketed, release
 from tests.brute_force.crawler import breadth_first
 from tests.odd_rows import minutes
