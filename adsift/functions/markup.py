@@ -128,7 +128,7 @@ class Tag:
     mark: Hashable
 
 
-class Nesting(Memo):
+class Nesting(dict):
     """An element, known by its tag and those of its ancestors. ``nesting[tag]`` is the nesting after that tag.
 
     Unclosed tags can nest elements to any ``depth``. So besides its parent each one points to a farther
@@ -138,9 +138,8 @@ class Nesting(Memo):
     __hash__, __eq__ = object.__hash__, object.__eq__
 
     def __init__(self, tag: Tag | None = None, parent: "Nesting | None" = None):
-        super().__init__(self._after)
         self.tag, self.parent, self.container = tag, parent, self
-        self._children = Memo(lambda child: Nesting(child, self))
+        self._children, self._sought_in_vain = {}, ()
         self.depth, self._in_foreign, self._farther, self._passed = 0, False, self, frozenset()
         if parent is None:
             return
@@ -151,6 +150,10 @@ class Nesting(Memo):
         if parent.depth - above.depth == above.depth - above._farther.depth:
             self._farther, self._passed = above._farther, self._passed | parent._passed | above._passed
 
+    def __missing__(self, tag: Tag | None) -> "Nesting":
+        after = self[tag] = self._after(tag)
+        return after
+
     def _after(self, tag: Tag | None) -> "Nesting":
         nesting = self.container
         if tag is None:
@@ -160,6 +163,8 @@ class Nesting(Memo):
         for starts, ended, shields in _IMPLIED_ENDS:
             if tag.name in starts and (element := nesting._innermost(ended, shields)) is not None:
                 nesting = element.parent
+        if tag not in nesting._children:
+            nesting._children[tag] = Nesting(tag, nesting)
         return nesting._children[tag]
 
     def _after_end(self, name: str) -> "Nesting":
@@ -171,14 +176,16 @@ class Nesting(Memo):
         return self if element is None or name in ("body", "html") else element.parent
 
     def _innermost(self, names: frozenset[str], shields: frozenset[str]) -> "Nesting | None":
-        element = self
-        while element.depth:
+        """A search also ends at an ancestor whose last fruitless search was for the same."""
+        element, sought = self, (names, shields)
+        while element.depth and element._sought_in_vain != sought:
             if element.tag.name in names:
                 return element
             if element.tag.name in shields:
                 break
             is_clear = element._passed.isdisjoint(names) and element._passed.isdisjoint(shields)
             element = element._farther if is_clear else element.parent
+        self._sought_in_vain = sought
         return None
 
 
