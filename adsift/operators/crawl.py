@@ -24,9 +24,10 @@ def read_pages(fetches: DataFrame, profile: SiteProfile = AD_BOARD) -> DataFrame
 
 def with_link_targets(read: DataFrame) -> DataFrame:
     """Add ``next_key`` and ``ad_keys``, the URL keys that the hrefs of ``read_pages`` lead to."""
-    keys = read.withColumn("_keys", linked_keys(F.array_prepend("ad_hrefs", F.col("next_href"))))
+    hrefs = read.withColumn("_hrefs", F.array_prepend("ad_hrefs", F.col("next_href")))
+    keys = hrefs.withColumn("_keys", linked_keys("_hrefs"))
     targets = {"next_key": F.col("_keys")[0], "ad_keys": F.slice("_keys", 2, F.size("_keys"))}
-    return keys.withColumns(targets).drop("_keys")
+    return keys.withColumns(targets).drop("_hrefs", "_keys")
 
 
 def scrape_fetches(fetches: DataFrame, wanted: DataFrame, profile: SiteProfile = AD_BOARD) -> DataFrame:

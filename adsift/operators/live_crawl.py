@@ -89,7 +89,8 @@ class LiveCrawl:
         max_concurrent: int = MAX_CONCURRENT_REQUESTS,
     ):
         self._store, self._domains, self._wait_for_robots = store, AllowedDomains(domains), wait_for_robots
-        self._profile, self._agent, self._max_concurrent = profile, agent, max_concurrent
+        self._profile, self._max_concurrent = profile, max_concurrent
+        self._rules = robots_rules("html", agent)
         self._transport, self._recording = source, None
         if isinstance(source, DataFrame):
             answer = F.struct(*source.drop("url").columns).alias("answer")
@@ -196,7 +197,7 @@ class LiveCrawl:
             "url",
             "status",
             F.lit(1).alias("tries"),
-            F.when(may_have_rules, robots_rules("html", self._agent)).alias("rules"),
+            F.when(may_have_rules, self._rules).alias("rules"),
             F.when(is_redirect(), F.col("next_key")).alias("redirect_key"),
             F.when(is_success(), F.col("next_key")).alias("next_key"),
             "ad_keys",

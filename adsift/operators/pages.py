@@ -5,6 +5,7 @@ and only those values are shuffled.
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 RETRYABLE_STATUSES = (408, 429, 500, 502, 503, 504, 522, 524)
 MAX_RETRIES = 2
 
+# The URL expressions take a tenth of a second to build, so those over named columns are built once.
+_key_of_column = cache(url_key)
+
 
 def is_success() -> Column:
     """Whether a fetch's ``status`` is 2xx; only such pages are scraped."""
@@ -32,9 +36,9 @@ def is_redirect() -> Column:
     return F.col("status").isin(*REDIRECT_STATUSES) & (F.coalesce("location", F.lit("")) != "")
 
 
-def with_url_key(rows: DataFrame, url: ColumnOrName = "url") -> DataFrame:
+def with_url_key(rows: DataFrame, url: str = "url") -> DataFrame:
     """Add ``url_key``, and leave out the rows whose URL has none."""
-    return rows.withColumn("url_key", required(url_key(url)))
+    return rows.withColumn("url_key", required(_key_of_column(url)))
 
 
 def current_pages(fetches: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -75,12 +79,14 @@ def ready_to_read(fetches: DataFrame) -> DataFrame:
     return spread(fetches.withColumn("html", F.when(is_success(), F.col("html"))), "fetch_id")
 
 
-def linked_key(href: ColumnOrName, page_url: str = "url") -> Column:
+@cache
+def linked_key(href: str, page_url: str = "url") -> Column:
     """The URL key that an href leads to, from a row with the page's URL and ``base_href``."""
     return F.when(F.isnotnull(href), url_key(resolve_href(page_base(page_url, "base_href"), href)))
 
 
-def linked_keys(hrefs: ColumnOrName) -> Column:
+@cache
+def linked_keys(hrefs: str) -> Column:
     """``linked_key`` for each of a page's hrefs."""
 
     def keys_from(base: Column) -> Column:

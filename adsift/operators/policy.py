@@ -1,7 +1,7 @@
 """Which URLs a crawl may request: those on an allowed domain that their origin's robots rules permit."""
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +52,7 @@ def robots_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("url").contains(ROBOTS_PATH))
 
 
+@cache
 def rules_of_fetch(agent: str = DEFAULT_AGENT) -> Column:
     """The ``rules`` in a fetch with a ``url_key``; null unless it is a successfully fetched robots file."""
     return F.when(is_success() & is_robots_file("url_key"), robots_rules("html", agent)).alias("rules")

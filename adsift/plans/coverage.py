@@ -111,7 +111,8 @@ def page_link_rank(
     fetches = ready_to_read(fetches)
     read = extract(fetches, every={"hrefs": ALL_LINKS}, with_base=True)
     pages = current_pages(read, "url", "base_href", "hrefs").where(is_success())
-    targets = F.array_compact(linked_keys(F.array_distinct("hrefs"))).alias("targets")
+    pages = pages.withColumn("hrefs", F.array_distinct("hrefs"))
+    targets = F.array_compact(linked_keys("hrefs")).alias("targets")
     # Numbers are far cheaper to shuffle twenty times than URLs. Writing them out makes them stable.
     pages = materialize(pages.select("url_key", targets, F.monotonically_increasing_id().alias("id")))
     nodes = pages.select("url_key", "id")
