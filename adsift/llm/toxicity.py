@@ -5,27 +5,30 @@ or a repeat. The Viterbi algorithm picks the way through this lattice that is li
 changes together with a character language model of the corpus. Words without a sign of disguise are only
 lower-cased. This is noisy-channel decoding.
 
+The language model is a table of every n-gram in the corpus. While it is small, each worker holds it whole. Otherwise
+the texts are dealt into buckets, and each bucket is joined to the n-grams that its lattices need. The scores are equal.
+
 A few words make a text toxic, however long it is. So each word is as suspicious as its most telling stem is among
 the labelled examples, and a logistic regression weighs a text's most suspicious words against its length, which
 gives chance more words to pick from.
 """
 
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import groupby, repeat
+from itertools import groupby, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
-from adsift.functions.expressions import ColumnOrName
 from adsift.llm.batches import (
+    BATCH_BYTES,
     LEAST_TASK_BYTES,
     PerWorker,
     Words,
@@ -83,6 +86,9 @@ _PUNCTUATED = (
 _USUAL_MARKS = ".,:;!?\"'()[]#%&*-"
 _DISGUISED = regex.compile(r"(\p{L})\1\1|\p{L}[^\p{L}\p{M}'’]|[^\p{L}\p{M}'’]\p{L}")
 
+# A language model with more n-grams is not broadcast, but joined to buckets with about this many bytes of text.
+BROADCAST_GRAMS, BUCKET_BYTES = 1_000_000, 16 << 20
+
 _REMEMBERED, _REMEMBERED_LENGTH = 200_000, 30
 _WORD_START = sum(BLANK << (CHARACTER_BITS * place) for place in range(len(MASKS) - 1))
 
@@ -104,52 +110,110 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = ToxicityModel.fit(docs, labels.where(~held_out()))
-    scored = docs.select("doc_id", model.score("text").alias("score"))
+    scored = model.with_scores(docs.select("doc_id", "text"))
     return scored.select("doc_id", held_out(), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def corpus_grams(docs: DataFrame, max_grams: int = 200_000) -> dict[int, int]:
-    """The counts, over all texts, of the ``max_grams`` most frequent grams: a pruned character language model."""
-    counts = count_grams(docs, F.lit(0)).orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
-    return dict(zip(counts["gram"].to_numpy().view(np.uint64).tolist(), counts["count"].to_pylist()))
+def corpus_grams(docs: DataFrame) -> DataFrame:
+    """Every ``gram`` of up to four characters in the texts, with its ``count``.
+
+    As a context it is followed ``total`` times by a character, and by so many different ``kinds`` of them.
+    """
+    # No character is 0, so n-grams of different lengths are different numbers, and 0 is the empty context.
+    endings = F.explode(F.array(*[F.col("gram").bitwiseAND(mask) for mask in MASKS]))
+    counts = count_grams(docs, F.lit(0)).select(endings.alias("gram"), "count")
+    counts = counts.groupBy("gram").agg(F.sum("count").alias("count"))
+    itself_and_context = F.array("gram", F.shiftrightunsigned("gram", CHARACTER_BITS))
+    roles = counts.select(F.posexplode(itself_and_context).alias("role", "gram"), "count")
+    is_context = F.col("role") == 1
+    return roles.groupBy("gram").agg(
+        F.sum(F.when(is_context, 0).otherwise(F.col("count"))).alias("count"),
+        F.sum(F.when(is_context, F.col("count")).otherwise(0)).alias("total"),
+        F.count_if(is_context).alias("kinds"),
+    )
+
+
+def with_restored(
+    docs: DataFrame,
+    grams: DataFrame,
+    name: str,
+    measure: Callable[[pa.Array], pa.Array] = lambda restored: restored,
+    result_type: DataType = StringType(),
+) -> DataFrame:
+    """Add the column ``name``: each ``text`` as ``Restorer`` gives it, or a ``measure`` of that. Null is empty."""
+    if grams.count() <= BROADCAST_GRAMS:
+        whole_model = grams.toArrow()
+        restore = PerWorker(lambda: Restorer(CharacterModel(whole_model)))
+        return docs.withColumn(name, map_batches(lambda some: measure(restore(some)), whole_text("text"), result_type))
+
+    def needed_grams(rows: pa.Table) -> pa.Table:
+        recorder = _GramRecorder()
+        restore = Restorer(recorder)
+        for texts in _text_batches(rows["_text"]):
+            restore(texts)
+        needed = np.fromiter(recorder.grams, np.uint64).view(np.int64)
+        return pa.table({"_bucket": pa.repeat(rows["_bucket"][0], len(needed)), "gram": needed})
+
+    def restore_bucket(rows: pa.Table, bucket_grams: pa.Table) -> pa.Table:
+        restore = Restorer(CharacterModel(bucket_grams))
+        results = pa.chunked_array([measure(restore(texts)) for texts in _text_batches(rows["_text"])])
+        return rows.drop_columns(["_bucket", "_text"]).append_column(name, results)
+
+    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    bucketed = (
+        docs.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)))
+        .repartition("_bucket")
+        .withColumn("_text", whole_text("text"))
+        .groupBy("_bucket")
+    )
+    needed = bucketed.applyInArrow(needed_grams, "_bucket bigint, gram bigint").join(grams, "gram")
+    schema = StructType([*docs.schema, StructField(name, result_type)])
+    return bucketed.cogroup(needed.groupBy("_bucket")).applyInArrow(restore_bucket, schema)
 
 
-def restored_text(text: ColumnOrName, gram_counts: dict[int, int]) -> Column:
-    """The words of a whole text as ``Restorer`` gives them. A null text is empty."""
-    return map_batches(PerWorker(lambda: Restorer(gram_counts)), whole_text(text), "string")
+def _text_batches(texts: pa.ChunkedArray) -> Iterator[pa.Array]:
+    """A bucket's texts in their order, about ``BATCH_BYTES`` at a time."""
+    batch_no = np.cumsum(pc.binary_length(texts).to_numpy()) // BATCH_BYTES
+    for start, end in pairwise([*np.flatnonzero(np.diff(batch_no, prepend=-1)), len(texts)]):
+        yield pa.concat_arrays(texts[start:end].chunks)
 
 
 class CharacterModel:
-    """A character 4-gram model, interpolated by the method of Witten and Bell 1991."""
-
-    def __init__(self, gram_counts: dict[int, int]):
-        # No character is 0, so n-grams of different lengths are different numbers.
-        self._counts, self._totals, self._kinds = Counter(), Counter(), Counter()
-        for gram, count in gram_counts.items():
-            for mask in MASKS:
-                self._counts[gram & mask] += count
-        for gram, count in self._counts.items():
-            self._totals[gram >> CHARACTER_BITS] += count
-            self._kinds[gram >> CHARACTER_BITS] += 1
-        self.step = lru_cache(_REMEMBERED)(self._step)
-
-    def _step(self, context: int, character: int) -> tuple[float, int]:
-        """The cost of a character after three others, and the context of the next one."""
-        if character == BLANK and context == _WORD_START:
-            return 0.0, context
-        gram, probability = context << CHARACTER_BITS | character, 0.01
+    """A character 4-gram model, interpolated by the method of Witten and Bell 1991, from rows of ``corpus_grams``."""
+
+    def __init__(self, grams: pa.Table):
+        contexts = grams.filter(pc.field("kinds") > 0)
+        followers = zip(contexts["total"].to_pylist(), contexts["kinds"].to_pylist())
+        self._counts = dict(zip(grams["gram"].to_numpy().view(np.uint64).tolist(), grams["count"].to_numpy().tolist()))
+        self._contexts = dict(zip(contexts["gram"].to_numpy().view(np.uint64).tolist(), followers))
+
+    def cost(self, gram: int) -> float:
+        """The cost of a gram's last character after the three before it."""
+        probability = 0.01
         for mask in MASKS:
-            if kinds := self._kinds[before := (gram & mask) >> CHARACTER_BITS]:
-                probability = (self._counts[gram & mask] + kinds * probability) / (self._totals[before] + kinds)
-        cost = min(-math.log(probability), _MOST_PER_CHARACTER)
-        return cost, _WORD_START if character == BLANK else gram & MASKS[-2]
+            total, kinds = self._contexts.get((gram & mask) >> CHARACTER_BITS, (0, 0))
+            if kinds:
+                probability = (self._counts.get(gram & mask, 0) + kinds * probability) / (total + kinds)
+        return min(-math.log(probability), _MOST_PER_CHARACTER)
+
+
+class _GramRecorder:
+    """Notes the ``grams`` that a ``CharacterModel`` would look up. Decoding tries the same ones whatever they cost."""
+
+    def __init__(self):
+        self.grams = set()
+
+    def cost(self, gram: int) -> float:
+        for mask in MASKS:
+            self.grams.update((gram & mask, (gram & mask) >> CHARACTER_BITS))
+        return 0.0
 
 
 class Restorer:
     """Turns batches of texts into their words: lower-cased, without outer punctuation and without disguise."""
 
-    def __init__(self, gram_counts: dict[int, int]):
-        self._model = CharacterModel(gram_counts)
+    def __init__(self, model: CharacterModel | _GramRecorder):
+        self._step = lru_cache(_REMEMBERED)(partial(_step, model))
         self._readings = lru_cache(_REMEMBERED)(_readings)
         self._remembered = lru_cache(_REMEMBERED)(self._restored)
 
@@ -161,12 +225,12 @@ class Restorer:
             extended = {}
             for read, code, channel_cost in readings:
                 for context, (cost, reading) in paths.items():
-                    model_cost, context = self._model.step(context, code) if read else (0.0, context)
+                    model_cost, context = self._step(context, code) if read else (0.0, context)
                     cost += channel_cost + model_cost
                     if context not in extended or cost < extended[context][0]:
                         extended[context] = cost, (read, reading)
             paths = extended
-        best = min(paths, key=lambda context: paths[context][0] + self._model.step(context, BLANK)[0])
+        best = min(paths, key=lambda context: paths[context][0] + self._step(context, BLANK)[0])
         backwards, reading = [], paths[best][1]
         while reading:
             read, reading = reading
@@ -205,6 +269,14 @@ class Restorer:
         return pa.array(restored, pa.string())
 
 
+def _step(model: CharacterModel | _GramRecorder, context: int, character: int) -> tuple[float, int]:
+    """The cost of a character after three others, and the context of the next one."""
+    if character == BLANK and context == _WORD_START:
+        return 0.0, context
+    gram = context << CHARACTER_BITS | character
+    return model.cost(gram), _WORD_START if character == BLANK else gram & MASKS[-2]
+
+
 def _readings(character: str) -> list[tuple[str, int, float]]:
     """What a written character may stand for: the text, its number in the language model, and the cost."""
     readings = [(letter, ord(letter), _LOOKALIKE) for letter in LOOKALIKES.get(character, "")]
@@ -297,7 +369,7 @@ class Lexicon:
 class ToxicityModel:
     """A character model of the corpus, a lexicon, and the weights of its features."""
 
-    gram_counts: dict[int, int]
+    grams: DataFrame
     lexicon: Lexicon
     weights: np.ndarray
 
@@ -312,26 +384,25 @@ class ToxicityModel:
         copies count about once, or else every word of a much-copied insult would look toxic. The empty text is
         always one clean example, so without labels nothing is toxic.
         """
-        gram_counts = corpus_grams(docs)
-        examples = _examples(docs, labels, max_examples)
-        examples = materialize(examples.select("toxic", restored_text("text", gram_counts).alias("text")))
+        grams = materialize(corpus_grams(docs))
+        examples = with_restored(_examples(docs, labels, max_examples), grams, "restored")
+        examples = materialize(examples.select("toxic", F.col("restored").alias("text")))
         lexicon = _lexicon(examples, max_stems)
         describe = PerWorker(lambda: partial(_example_features, lexicon))
         described = examples.select("toxic", map_batches(describe, F.struct("text", "toxic"), "array<double>"))
         toxic, features = (values.to_pylist() for values in described.toArrow().columns)
         release(examples)
         features = np.array([*features, *lexicon.features(pa.array([""]))])
-        return cls(gram_counts, lexicon, fit_logistic(features, np.array([*toxic, 0.0]), np.ones(len(features))))
+        return cls(grams, lexicon, fit_logistic(features, np.array([*toxic, 0.0]), np.ones(len(features))))
 
-    def score(self, text: ColumnOrName) -> Column:
-        """The probability that a whole text is toxic. Null counts as empty."""
-        scorer = PerWorker(partial(_scorer, self.gram_counts, self.lexicon, self.weights))
-        return map_batches(scorer, whole_text(text), "double")
+    def with_scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
+        """Add the column ``name``: the probability that the whole ``text`` is toxic. Null counts as empty."""
+        return with_restored(docs, self.grams, name, partial(_scores, self.lexicon, self.weights), DoubleType())
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns. Each row is judged by itself."""
-    return docs.where(model.score("text") < threshold)
+    return model.with_scores(docs, "_toxicity").where(F.col("_toxicity") < threshold).drop("_toxicity")
 
 
 def _sum_of_greatest(values: np.ndarray, text_no: np.ndarray, texts: int) -> np.ndarray:
@@ -341,9 +412,8 @@ def _sum_of_greatest(values: np.ndarray, text_no: np.ndarray, texts: int) -> np.
     return np.bincount(text_no[weighed], descending[weighed], texts)
 
 
-def _scorer(gram_counts: dict[int, int], lexicon: Lexicon, weights: np.ndarray) -> Callable[[pa.Array], pa.Array]:
-    restore = Restorer(gram_counts)
-    return lambda texts: pa.array(sigmoid(lexicon.features(restore(texts)) @ weights))
+def _scores(lexicon: Lexicon, weights: np.ndarray, restored: pa.Array) -> pa.Array:
+    return pa.array(sigmoid(lexicon.features(restored) @ weights))
 
 
 def _example_features(lexicon: Lexicon, examples: pa.StructArray) -> pa.Array:
@@ -352,7 +422,7 @@ def _example_features(lexicon: Lexicon, examples: pa.StructArray) -> pa.Array:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``text`` and ``toxic`` of the sampled documents; of those with the same smallest shingle, one per label."""
+    """``doc_id``, ``text`` and ``toxic`` of the sample; of those with the same smallest shingle, one per label."""
     labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     sample = labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -361,7 +431,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         whole_text("text"),
         "bigint",
     )
-    return labelled.withColumn("family", family).groupBy("family", "toxic").agg(F.max("text").alias("text"))
+    families = labelled.withColumn("family", family).groupBy("family", "toxic")
+    return families.agg(F.min("doc_id").alias("doc_id"), F.max("text").alias("text"))
 
 
 def _lexicon(examples: DataFrame, max_stems: int) -> Lexicon:

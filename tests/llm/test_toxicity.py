@@ -1,14 +1,17 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for the tests."""
 
+import random
 import zlib
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from adsift.llm.learning import held_out
-from adsift.llm.toxicity import Lexicon, Restorer, ToxicityModel, drop_toxic, toxicity_report
+from adsift.llm import toxicity
+from adsift.llm.learning import MASKS, held_out, word_grams
+from adsift.llm.toxicity import CharacterModel, Lexicon, Restorer, ToxicityModel, drop_toxic, toxicity_report
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows
 
@@ -53,9 +56,10 @@ def test_held_out_accuracy(spark, sample_corpus):
 def test_disguised_words_are_restored_and_plain_ones_kept(model):
     unchanged = {text: text for text in ["", "x", "y z", "1 2 3"]}
     expected = DISGUISES | unchanged | {"The (Zoo), in 2024.\n": "the zoo in 2024"}
-    restored = Restorer(model.gram_counts)(pa.array(list(expected))).to_pylist()
+    restore = Restorer(CharacterModel(model.grams.toArrow()))
+    restored = restore(pa.array(list(expected))).to_pylist()
     assert dict(zip(expected, restored)) == expected
-    assert Restorer(model.gram_counts)(pa.array(["", " "])).to_pylist() == ["", ""]
+    assert restore(pa.array(["", " "])).to_pylist() == ["", ""]
 
 
 def test_disguised_insults_are_dropped_from_texts_of_any_length(spark, model):
@@ -68,6 +72,42 @@ def test_disguised_insults_are_dropped_from_texts_of_any_length(spark, model):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_rare_words_are_restored_beside_very_many_commoner_grams(spark, monkeypatch):
+    # Made-up noise in Hangul, each word twice, so that all its grams are commoner than those of the last text.
+    chance, syllables = random.Random(1), [chr(0xAC00 + n) for n in range(60)]
+    noise = ["".join(chance.choices(syllables, k=2_500)) for _ in range(100)]
+    docs = documents(spark, list(enumerate([*noise, *noise, "silly idiot"])))
+    grams = ToxicityModel.fit(docs, spark.createDataFrame([], "doc_id long, toxic int")).grams
+
+    longest = word_grams(pa.array([*noise, "silly", "idiot"]))[0]
+    assert len(set(longest)) > 200_000
+    assert grams.where(F.col("count") > 0).count() == len(np.unique([longest & mask for mask in MASKS]))
+    disguised = documents(spark, [(1, "s1l1y 1d10t"), (2, ".".join(noise[0]))])
+    for broadcast_grams in (toxicity.BROADCAST_GRAMS, 0):
+        monkeypatch.setattr(toxicity, "BROADCAST_GRAMS", broadcast_grams)
+        restored = toxicity.with_restored(disguised, grams, "restored").select("doc_id", "restored")
+        assert_same_rows(restored, [(1, "silly idiot"), (2, noise[0])])
+
+
+def test_a_joined_model_scores_like_a_broadcast_one(spark, corpus, like_a_cluster, monkeypatch):
+    expected = {row.doc_id: row.score for row in toxicity_report(spark, str(corpus)).collect()}
+    monkeypatch.setattr(toxicity, "BROADCAST_GRAMS", -1)
+    monkeypatch.setattr(toxicity, "BUCKET_BYTES", 500_000)
+    rows = toxicity_report(spark, str(corpus)).collect()
+    assert len(rows) == len(expected)
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_joined_model_keeps_odd_rows_and_all_columns(spark, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "BROADCAST_GRAMS", 0)
+    monkeypatch.setattr(toxicity, "BUCKET_BYTES", 4)
+    clean = [(1, "the"), (1, "the"), (None, "and"), (2, None), (3, "")]
+    docs = documents(spark, [*clean, (1, "stuuuupid l0$er"), (None, "scum, trash!")]).withColumn("score", F.lit(1))
+    kept = drop_toxic(docs, model)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_words_that_accompany_a_copied_insult_stay_harmless(spark):
     rows = [(n, f"{prose(n, 30)} {'nitwit' * (n % 5 == 0)}") for n in range(100)]
     rows += [(n, "lovely weather today you nitwit") for n in range(100, 600, 5)]
