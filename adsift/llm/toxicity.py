@@ -2,8 +2,8 @@
 
 Each written character offers a few readings: itself, a letter that it resembles, or nothing if it is a spacer
 or a repeat. The Viterbi algorithm picks the way through this lattice that is likeliest under the costs of those
-changes together with a character language model of the corpus. Words without a sign of disguise are only
-lower-cased. This is noisy-channel decoding.
+changes together with a character language model of the corpus. This is noisy-channel decoding. Short words in
+a row share one lattice, since they may be the fragments of one word. Words with a single reading are only lower-cased.
 
 The language model is a table of every n-gram in the corpus. While it is small, each worker holds it whole. Otherwise
 the texts are dealt into buckets, and each bucket is joined to the n-grams that its lattices need. The scores are equal.
@@ -66,6 +66,10 @@ LOOKALIKES = {
 }
 SPACERS = " .-_*~/"
 
+# At the ends of a word, these look-alikes may just as well be punctuation, and so may a long run of @ or $.
+_EDGE_MARKS = "!|+(*"
+_SYMBOLS = f"{_EDGE_MARKS}@$"
+
 # What each reading of a character costs, as a negative log-probability.
 _LOOKALIKE, _DROPPED_SPACER, _KEPT_SPACER, _KEPT_SYMBOL = 1.5, 0.5, 1.0, 9.0
 
@@ -75,16 +79,17 @@ _UNDOUBLED, _SHORTENED = 7.0, 1.0
 # No character costs more, so that a word which the corpus lacks is not mangled into one that it has.
 _MOST_PER_CHARACTER = 10.0
 
-# So many one-character words in a row may be a word that is spelled out.
-_LEAST_SPELLED = 3
+# Neighbouring words of up to this many characters may be fragments of one word.
+_LONGEST_FRAGMENT = 3
 
-# Punctuation at the ends of a word, but for one or two of the characters that often stand for a letter there.
-_PUNCTUATED = (
-    r"(?s)^[^\pL\pN]*?([@$]{0,2}[\pL\pN](?:.*[\pL\pN\pM])?)"
-    r"(?:([@$]{1,2})(?:[^\pL\pN@$][^\pL\pN]*)?|[^\pL\pN]*)$"
-)
-_USUAL_MARKS = ".,:;!?\"'()[]#%&*-"
-_DISGUISED = regex.compile(r"(\p{L})\1\1|\p{L}[^\p{L}\p{M}'’]|[^\p{L}\p{M}'’]\p{L}")
+# A blank between fragments is mostly meant, unless three or more single characters spell a word out.
+_CLOSED_GAP = 4.0
+_SPELLED_OUT = regex.compile(r"(?<![^ ])[!|+(*]?[^ ](?: [^ ]){2,}(?=[!|+(*]*+(?![^ ]))")
+
+# Punctuation at the ends of a word, but for the characters next to it that may stand for a letter.
+_PUNCTUATED = r"(?s)^[^\pL\pN]*?([@$!|+(*]*[\pL\pN](?:.*[\pL\pN\pM])?[@$!|+(*]*)[^\pL\pN]*$"
+_USUAL_MARKS = ".,:;?\"')[]#%&-"
+_DISGUISED = regex.compile(r"(\p{L})\1|\p{L}[^\p{L}\p{M}'’]|[^\p{L}\p{M}'’]\p{L}")
 
 # A language model with more n-grams is not broadcast, but joined to buckets with about this many bytes of text.
 BROADCAST_GRAMS, BUCKET_BYTES = 1_000_000, 16 << 20
@@ -92,6 +97,10 @@ BROADCAST_GRAMS, BUCKET_BYTES = 1_000_000, 16 << 20
 _REMEMBERED, _REMEMBERED_LENGTH = 200_000, 30
 _WORD_START = sum(BLANK << (CHARACTER_BITS * place) for place in range(len(MASKS) - 1))
 
+# Dropping a doubled letter or a blank sets this bit of the context. The gram across that place must then occur in
+# the corpus, or else a word that the corpus lacks would gain merely by being shorter.
+_ON_TRIAL = MASKS[-2] + 1
+
 # A stem is the start of a word. A blank marks the word's end, so the longest stem is the whole of most words.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 30)
 
@@ -187,6 +196,9 @@ class CharacterModel:
         self._counts = dict(zip(grams["gram"].to_numpy().view(np.uint64).tolist(), grams["count"].to_numpy().tolist()))
         self._contexts = dict(zip(contexts["gram"].to_numpy().view(np.uint64).tolist(), followers))
 
+    def has(self, gram: int) -> bool:
+        return gram in self._counts
+
     def cost(self, gram: int) -> float:
         """The cost of a gram's last character after the three before it."""
         probability = 0.01
@@ -203,6 +215,9 @@ class _GramRecorder:
     def __init__(self):
         self.grams = set()
 
+    def has(self, gram: int) -> bool:
+        return True
+
     def cost(self, gram: int) -> float:
         for mask in MASKS:
             self.grams.update((gram & mask, (gram & mask) >> CHARACTER_BITS))
@@ -225,7 +240,7 @@ class Restorer:
             extended = {}
             for read, code, channel_cost in readings:
                 for context, (cost, reading) in paths.items():
-                    model_cost, context = self._step(context, code) if read else (0.0, context)
+                    model_cost, context = self._step(context, code) if read else (0.0, context | code)
                     cost += channel_cost + model_cost
                     if context not in extended or cost < extended[context][0]:
                         extended[context] = cost, (read, reading)
@@ -238,13 +253,26 @@ class Restorer:
         return "".join(reversed(backwards))
 
     def _restored(self, written: str) -> str:
-        return self.decode(written) if _DISGUISED.search(written) else written
+        if _DISGUISED.search(written):
+            return self.decode(written)
+        return " ".join(word.strip(_EDGE_MARKS) or word for word in written.split(" "))
 
     def _lattice(self, written: str) -> Iterator[list[tuple[str, int, float]]]:
-        for character, run in groupby(written):
-            repeats, readings = len(list(run)) - 1, self._readings(character)
-            yield readings
-            yield from repeat([*readings, ("", BLANK, _SHORTENED if repeats > 1 else _UNDOUBLED)], repeats)
+        spelled_out = {place for run in _SPELLED_OUT.finditer(written) for place in range(*run.span())}
+        gap, place = [("", _ON_TRIAL, _CLOSED_GAP), (" ", BLANK, 0.0)], -1
+        for word in written.split(" "):
+            if place >= 0:
+                yield self._readings(" ") if place in spelled_out else gap
+            place += len(word) + 1
+            inside, start = range(len(word) - len(word.lstrip(_SYMBOLS)), len(word.rstrip(_SYMBOLS))), 0
+            for character, run in groupby(word):
+                repeats = len(list(run)) - 1
+                readings = self._readings(character, start not in inside and (character in _EDGE_MARKS or repeats > 1))
+                start += repeats + 1
+                yield readings
+                if repeats:
+                    dropped = ("", 0, _SHORTENED) if repeats > 1 else ("", _ON_TRIAL, _UNDOUBLED)
+                    yield from repeat([*readings, dropped], repeats)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The restored words of each text, with one blank between them."""
@@ -253,8 +281,9 @@ class Restorer:
         doubtful = pa.array(_may_be_disguised(plain))
         restored = pc.replace_with_mask(plain, doubtful, self._restore_all(python_strings(plain.filter(doubtful))))
 
-        # A spelled-out run becomes a further entry of the vocabulary, and takes the place of its first word.
-        starts, lengths = _spelled_out(words, pc.utf8_length(plain).to_numpy() == 1)
+        # A run of fragments becomes a further entry of the vocabulary, and takes the place of its first word.
+        is_short = pc.utf8_length(pc.ascii_trim(plain, _EDGE_MARKS)).to_numpy() <= _LONGEST_FRAGMENT
+        starts, lengths = _fragment_runs(words, is_short)
         run_offsets = np.append(0, np.cumsum(lengths))
         in_runs = np.repeat(starts - run_offsets[:-1], lengths) + np.arange(run_offsets[-1])
         spelled = pc.binary_join(pa.ListArray.from_arrays(run_offsets, plain.take(words.codes[in_runs])), " ")
@@ -271,19 +300,26 @@ class Restorer:
 
 def _step(model: CharacterModel | _GramRecorder, context: int, character: int) -> tuple[float, int]:
     """The cost of a character after three others, and the context of the next one."""
+    on_trial, context = divmod(context, _ON_TRIAL)
     if character == BLANK and context == _WORD_START:
         return 0.0, context
     gram = context << CHARACTER_BITS | character
-    return model.cost(gram), _WORD_START if character == BLANK else gram & MASKS[-2]
+    cost = math.inf if on_trial and not model.has(gram) else model.cost(gram)
+    return cost, _WORD_START if character == BLANK else gram & MASKS[-2]
 
 
-def _readings(character: str) -> list[tuple[str, int, float]]:
-    """What a written character may stand for: the text, its number in the language model, and the cost."""
+def _readings(character: str, is_edge_mark: bool = False) -> list[tuple[str, int, float]]:
+    """What a written character may stand for: the text, its number in the language model, and the cost.
+
+    An empty reading has no number, but the bits that it sets in the context.
+    """
     readings = [(letter, ord(letter), _LOOKALIKE) for letter in LOOKALIKES.get(character, "")]
-    if character.isalpha():
+    if is_edge_mark:
+        readings.append(("", BLANK, 0.0))
+    elif character.isalpha():
         readings.append((character, int(folded(np.array(ord(character)))), 0.0))
     elif character in SPACERS:
-        readings += [("", BLANK, _DROPPED_SPACER), (" ", BLANK, _KEPT_SPACER)]
+        readings += [("", 0, _DROPPED_SPACER), (" ", BLANK, _KEPT_SPACER)]
     else:
         readings.append((character, BLANK, _KEPT_SYMBOL))
     return readings
@@ -293,27 +329,28 @@ def _without_outer_punctuation(words: pa.Array) -> pa.Array:
     """The pattern is slow, so it gets only the words for which trimming the usual marks is not enough."""
     trimmed = pc.ascii_trim(words, _USUAL_MARKS)
     others = pc.invert(pc.utf8_is_alnum(trimmed))
-    return pc.replace_with_mask(trimmed, others, pc.replace_substring_regex(words.filter(others), _PUNCTUATED, r"\1\2"))
+    return pc.replace_with_mask(trimmed, others, pc.replace_substring_regex(words.filter(others), _PUNCTUATED, r"\1"))
 
 
 def _may_be_disguised(words: pa.Array) -> np.ndarray:
-    """Rules out most words at once: those of letters only, in which no character ends like the two before it."""
+    """Rules out most words at once: those of letters only, in which no character ends like the one before it."""
     doubtful = ~pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
     data, offsets = flat_bytes(words)
     ends = np.flatnonzero(np.append(data, 0)[1:] >> 6 != 0b10)
     repeats = np.diff(data[ends]) == 0
-    doubtful[np.searchsorted(offsets, ends[2:][repeats[1:] & repeats[:-1]], side="right") - 1] = True
+    word_no = np.searchsorted(offsets, ends[1:][repeats], side="right") - 1
+    doubtful[word_no[ends[:-1][repeats] >= offsets[word_no]]] = True
     return doubtful
 
 
-def _spelled_out(words: Words, is_one_character: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the long runs of one-character words start among the running words, and their lengths."""
-    singles = np.flatnonzero(is_one_character[words.codes])
+def _fragment_runs(words: Words, is_short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of two or more short words start among the running words, and their lengths."""
+    fragments = np.flatnonzero(is_short[words.codes])
     # Adding the text's number leaves a gap between the last word of one text and the first of the next.
-    spaced = singles + np.searchsorted(words.offsets, singles, side="right")
+    spaced = fragments + np.searchsorted(words.offsets, fragments, side="right")
     firsts = np.flatnonzero(np.diff(spaced, prepend=-2) > 1)
-    lengths = np.diff(firsts, append=len(singles))
-    return singles[firsts][lengths >= _LEAST_SPELLED], lengths[lengths >= _LEAST_SPELLED]
+    lengths = np.diff(firsts, append=len(fragments))
+    return fragments[firsts][lengths > 1], lengths[lengths > 1]
 
 
 @dataclass(frozen=True)

@@ -62,6 +62,20 @@ def test_disguised_words_are_restored_and_plain_ones_kept(model):
     assert restore(pa.array(["", " "])).to_pylist() == ["", ""]
 
 
+@pytest.mark.parametrize(
+    "expected",
+    [
+        {"stuupid": "stupid", "iddiot": "idiot", "worthless": "worthless"},
+        {"id iot": "idiot", "mo r on": "moron", "the and of": "the and of"},
+        {"!diot": "idiot", "(lown": "clown", "+rash": "trash", "idio+,": "idiot", "(trash!)": "trash", "(7!)": "7"},
+    ],
+    ids=["doubled letters", "fragments", "look-alikes at the ends"],
+)
+def test_slight_disguises_are_told_from_plain_writing(model, expected):
+    restored = Restorer(CharacterModel(model.grams.toArrow()))(pa.array(list(expected))).to_pylist()
+    assert dict(zip(expected, restored)) == expected
+
+
 def test_disguised_insults_are_dropped_from_texts_of_any_length(spark, model):
     padding = "the and of " * 20_000
     clean = [(1, padding), (1, padding), (None, "and"), (2, None), (3, "")]
