@@ -61,9 +61,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more, and count their links."""
     docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
-    return JaccardJoin(docs).components()
+    return JaccardJoin(docs).components_with_link_counts()
 
 
 class JaccardJoin:
@@ -130,6 +130,34 @@ class JaccardJoin:
             .select("doc_id", "n_shingles", component_id.alias("component_id"), "class_id")
         )
 
+    def components_with_link_counts(self) -> DataFrame:
+        """``components`` with ``n_links``, the number of other documents that are similar to this one.
+
+        No link leaves its component, so with these as blocks each pair meets exactly once. The work grows with the
+        square of a component's size, but links are summed within the tiles and never become rows.
+        """
+        threshold, components = self._threshold, materialize(self.components())
+        classes = components.groupBy(
+            F.col("class_id").alias("set_id"), F.col("component_id").alias("block"), F.col("n_shingles").alias("size")
+        ).agg(F.count("*").alias("copies"))
+        mixed = classes.where(F.col("set_id") != F.col("block")).select("block").distinct()
+        members = classes.join(mixed, "block").withColumns({"component": F.col("set_id"), "settled": F.lit(False)})
+
+        def count(tile_pair: pa.Table) -> pa.Table:
+            rows = tile_pair.sort_by("set_id")
+            ids, copies, linked = rows["set_id"].to_numpy(), rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+            for sources, targets, _ in _TilePair(rows, threshold).links(spanning=False):
+                sources, targets = np.searchsorted(ids, sources), np.searchsorted(ids, targets)
+                np.add.at(linked, sources, copies[targets])
+                np.add.at(linked, targets, copies[sources])
+            return pa.table({"class_id": ids, "n_links": linked}).filter(linked > 0)
+
+        tile_pairs = _tile_pairs(materialize(members), self._sets, threshold, carried=("copies",))
+        between = tile_pairs.groupBy("tile_pair").applyInArrow(count, "class_id bigint, n_links bigint")
+        within = classes.where(F.col("copies") > 1).select("set_id", F.col("copies") - 1).toDF("class_id", "n_links")
+        counts = between.unionByName(within).groupBy("class_id").agg(F.sum("n_links").alias("n_links"))
+        return lookup_join(components, materialize(counts), "class_id").fillna({"n_links": 0})
+
     def _screen(self, docs: DataFrame) -> DataFrame:
         """Every ``doc_id``, with the ``size`` of its set if that is certain to be linked with nothing."""
         width, threshold = self._width, self._threshold
@@ -226,6 +254,19 @@ def compare_in_tiles(
     With ``spanning``, sets that are already connected are not compared, so a dense group costs about one
     intersection per set. With ``nearby_only`` a tile meets just its neighbours, which is linear but incomplete.
     """
+
+    def compare(tile_pair: pa.Table) -> pa.Table:
+        found = list(_TilePair(tile_pair, threshold).links(spanning))
+        return pa.table(list(map(np.concatenate, zip(*found))), schema=_LINKS) if found else _LINKS.empty_table()
+
+    tile_pairs = _tile_pairs(members, sets, threshold, nearby_only)
+    return tile_pairs.groupBy("tile_pair").applyInArrow(compare, "source bigint, target bigint, similarity double")
+
+
+def _tile_pairs(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, nearby_only: bool = False, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """A copy of each member, with its ``shingles`` and its ``carried`` columns, for every ``tile_pair`` it is in."""
     band_ratio = float(1 / threshold) * 1.001
     members = members.withColumn("band", F.floor(F.log(band_ratio, "size")))
     tile_sets = min(TILE_SETS, _NEARBY_TILE_SETS) if nearby_only else TILE_SETS
@@ -242,7 +283,7 @@ def compare_in_tiles(
     nearby = F.filter(F.sequence(number - 1, number + 1), lambda tile: tile.between(0, last))
     own_tile = F.struct("band", "settled", "number")
     other_tile = F.struct("other.band", "other.settled", F.col("other_number").alias("number"))
-    dealt = (
+    return (
         members.join(cells, "block")
         .select("*", F.pmod(F.xxhash64("set_id"), own_cell.tiles).alias("number"), other_cells.alias("others"))
         .join(needed_sets, "set_id")
@@ -255,15 +296,10 @@ def compare_in_tiles(
             "set_id",
             "component",
             "shingles",
+            *carried,
         )
     )
 
-    def compare(tile_pair: pa.Table) -> pa.Table:
-        found = list(_TilePair(tile_pair, threshold).links(spanning))
-        return pa.table(list(map(np.concatenate, zip(*found))), schema=_LINKS) if found else _LINKS.empty_table()
-
-    return dealt.groupBy("tile_pair").applyInArrow(compare, "source bigint, target bigint, similarity double")
-
 
 def bitmap_signatures(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One row of 64-bit words per set, in which each of its hashes has set one bit."""

@@ -36,6 +36,16 @@ def all_pairs(texts, width=5, threshold=Fraction(4, 5)):
     return [(doc_id, len(one), component[doc_id], classes[doc_id]) for doc_id, one in sets.items()], links
 
 
+def with_link_counts(components, links):
+    """The rows of ``components``, each with the number of other documents in its class or in a linked one."""
+    classes = [row[-1] for row in components]
+    similar = {class_id: {class_id} for class_id in classes}
+    for one, other, _ in links:
+        similar[one].add(other)
+        similar[other].add(one)
+    return [(*row, sum(other in similar[row[-1]] for other in classes) - 1) for row in components]
+
+
 def families(seed):
     """Groups of edited copies near the threshold, a long chain, and texts that are mostly one shared passage."""
     chance, texts = random.Random(seed), []
@@ -56,8 +66,8 @@ def families(seed):
 def test_components_match_all_pairs(spark, corpus):
     assert_same_rows(
         near_duplicate_groups(spark, str(corpus)),
-        all_pairs(corpus.texts)[0],
-        "doc_id bigint, n_shingles bigint, component_id bigint, class_id bigint",
+        with_link_counts(*all_pairs(corpus.texts)),
+        "doc_id bigint, n_shingles bigint, component_id bigint, class_id bigint, n_links bigint",
     )
 
 
@@ -71,6 +81,14 @@ def test_no_link_is_lost_between_small_tiles(spark, like_a_cluster, monkeypatch,
     assert_same_rows(join.links(), links)
 
 
+def test_each_link_is_counted_once_and_for_every_copy(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SETS", 4)
+    texts = families(5)
+    texts |= {1000 + n: text for n, text in enumerate(list(texts.values())[::7] * 2)}
+    join = JaccardJoin(documents(spark, list(texts.items())))
+    assert_same_rows(join.components_with_link_counts(), with_link_counts(*all_pairs(texts)))
+
+
 def test_the_threshold_is_inclusive_and_repeated_ids_are_one_document(spark):
     words = prose(3, 14).split()
     ten, eight, six = (" ".join(words[: size + 4]) for size in (10, 8, 6))
