@@ -16,6 +16,9 @@ from adsift.functions.expressions import ColumnOrName
 BATCH_BYTES = 3 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Roughly what a row takes as Python objects, apart from its texts.
+_ROW_BYTES = 200
+
 # A smaller share of a table is not worth a task that has to load a model first.
 LEAST_TASK_BYTES = 1 << 20
 
@@ -51,6 +54,26 @@ def frugally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
 
 
+def rows_of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a task as one stream of tuples, for work that runs on across batches."""
+    for batch in frugally(batches):
+        yield from zip(*(values.to_pylist() for values in batch.columns))
+
+
+def batches_of_rows(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A stream of tuples as batches of about ``BATCH_BYTES``."""
+    texts = [place for place, field in enumerate(schema) if field.type == pa.string()]
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += _ROW_BYTES + sum(len(row[place] or "") for place in texts)
+        if size >= BATCH_BYTES:
+            yield pa.record_batch(list(zip(*held)), schema)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held)), schema)
+
+
 class PerWorker:
     """A function that each Python worker builds once, so that its model and its caches outlast a task."""
 
