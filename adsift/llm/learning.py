@@ -26,9 +26,9 @@ _RIDGE = 0.05
 _MAX_STEPS, _TOLERANCE = 200, 1e-7
 
 
-def held_out() -> Column:
-    """The fifth of the documents whose labels no model learns from."""
-    return F.equal_null(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5, F.lit(0)).alias("held_out")
+def held_out(folds: int = 5, fold: int = 0) -> Column:
+    """Whether a document is in the one of so many ``folds`` whose labels a model does not learn from."""
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(fold)).alias("held_out")
 
 
 def folded(code_points: np.ndarray) -> np.ndarray:
