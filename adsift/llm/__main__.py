@@ -1,7 +1,21 @@
 """The command line: ``python -m adsift.llm QUERY DATA_DIR [options]``."""
 
 from adsift.cli import main
-from adsift.llm import bpe, digest_index, jaccard, language, licenses, packing, pii, quality, token_files, toxicity
+from adsift.llm import (
+    bpe,
+    conversations,
+    digest_index,
+    infilling,
+    jaccard,
+    language,
+    licenses,
+    packing,
+    pii,
+    quality,
+    quality_trees,
+    token_files,
+    toxicity,
+)
 
 JOBS = [
     quality.quality_report,
@@ -14,6 +28,9 @@ JOBS = [
     token_files.export_token_ids,
     packing.packing_report,
     toxicity.toxicity_report,
+    conversations.repaired_conversations,
+    quality_trees.quality_scores,
+    infilling.infilling_round_trip,
 ]
 
 if __name__ == "__main__":
