@@ -13,7 +13,7 @@ from adsift.plans.crawls import open_crawl, start_urls_of
 from adsift.plans.frontier import resolve_redirects
 from adsift.profiles import AD_BOARD, ALL_LINKS, SiteProfile
 from adsift.sources.storage import materialize
-from adsift.sources.tables import LINK_RECORDS, PAGE_FETCHES
+from adsift.sources.tables import read_table
 
 __all__ = [
     "broken_ad_links",
@@ -74,7 +74,7 @@ def search_page_gaps(spark: SparkSession, data_dir: str, parameter: str = "page"
 
     A search is a URL without its page ``parameter``, which must occur once and hold a positive number.
     """
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     fetches = fetches.where(F.col("url").contains(f"{parameter}="))
     page_pairs = F.filter(query_pairs("url_key"), lambda pair: parameter_name(pair) == parameter)
     page_no = F.regexp_extract(F.array_join(page_pairs, "&"), "^[^=]*=([0-9]{1,9})$", 1).try_cast("int")
@@ -90,7 +90,7 @@ def most_linked_ads(spark: SparkSession, data_dir: str, top: int = 100) -> DataF
     """Rank the URLs that the harvested links show on the most listing pages: the pinned and promoted ads."""
     order = [F.desc("listings"), F.desc("anchors"), "url_key"]
     return (
-        spark.read.schema(LINK_RECORDS).parquet(f"{data_dir}/link_records.parquet")
+        read_table(spark, data_dir, "link_records")
         .select("link_id", "page_url", "base_href", "href")
         .distinct()
         .withColumn("page_key", required(url_key("page_url")))
@@ -107,7 +107,7 @@ def page_link_rank(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score the successfully stored pages by PageRank over all their links, to decide what to recrawl first."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     fetches = ready_to_read(fetches)
     read = extract(fetches, every={"hrefs": ALL_LINKS}, with_base=True)
     pages = current_pages(read, "url", "base_href", "hrefs").where(is_success())

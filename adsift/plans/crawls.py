@@ -19,7 +19,7 @@ from adsift.operators.site import StoredSites
 from adsift.profiles import AD_BOARD, AD_FIELDS, SiteProfile
 from adsift.sources.feeds import check_feed_format, write_feed
 from adsift.sources.storage import Folder, materialize, output_folder, publish_table
-from adsift.sources.tables import AD_RECORDS, ALLOWED_DOMAINS, LINK_RECORDS, OPT_OUTS, PAGE_FETCHES, START_URLS
+from adsift.sources.tables import read_table
 from adsift.sources.workbooks import MAX_DATA_ROWS, write_workbooks
 
 __all__ = [
@@ -45,7 +45,7 @@ def open_crawl(
     domains: Sequence[str] | None = None,
 ) -> Crawl:
     """Read all stored pages, ready to be crawled within the allowed domains."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     return Crawl(fetches, domains_of(spark, data_dir, domains), profile, agent)
 
 
@@ -53,7 +53,7 @@ def start_urls_of(spark: SparkSession, data_dir: str, *spiders: str, urls: Seque
     """The given ``urls``, or else the named spiders' rows of the table ``start_urls``."""
     if urls is not None:
         return spark.createDataFrame(pa.table({"url": pa.array(urls, pa.string())}))
-    start_urls = spark.read.schema(START_URLS).parquet(f"{data_dir}/start_urls.parquet")
+    start_urls = read_table(spark, data_dir, "start_urls")
     return start_urls.where(F.col("spider").isin(*spiders))
 
 
@@ -61,7 +61,7 @@ def domains_of(spark: SparkSession, data_dir: str, domains: Sequence[str] | None
     """The given ``domains``, or else the table ``allowed_domains``."""
     if domains is not None:
         return spark.createDataFrame(pa.table({"domain_name": pa.array(domains, pa.string())}))
-    return spark.read.schema(ALLOWED_DOMAINS).parquet(f"{data_dir}/allowed_domains.parquet")
+    return read_table(spark, data_dir, "allowed_domains")
 
 
 def crawl_ads(
@@ -118,7 +118,7 @@ def scrape_content(
 ) -> DataFrame:
     """Scrape the ads that the start URLs name, following no link, and write their fields to ``feed``."""
     check_feed_format(feed_format)
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     sites = StoredSites(fetches, domains_of(spark, data_dir, domains), agent=agent)
     requests = with_url_key(start_urls_of(spark, data_dir, spider, urls=start_urls)).select("url_key").distinct()
     reached = sites.lookup(requests, is_start=F.lit(True), distinct=True).where(F.col("outcome") == "ok")
@@ -140,9 +140,9 @@ def scrape_harvested_links(
     """
     check_feed_format(feed_format)
     output = output_folder(spark, output_dir, "scrape_harvested_links")
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     sites = StoredSites(fetches, domains_of(spark, data_dir), agent=agent)
-    links = spark.read.schema(LINK_RECORDS).parquet(f"{data_dir}/link_records.parquet")
+    links = read_table(spark, data_dir, "link_records")
     links = links.distinct().withColumn(
         "url_key", linked_key("href", "page_url")
     )
@@ -198,8 +198,8 @@ def deliver_new_contacts(
     """
     crawl = open_crawl(spark, data_dir, domains=domains)
     ads = crawl.ads(start_urls_of(spark, data_dir, spider, urls=start_urls))
-    earlier = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
-    opt_outs = spark.read.schema(OPT_OUTS).parquet(f"{data_dir}/opt_outs.parquet")
+    earlier = read_table(spark, data_dir, "ad_records")
+    opt_outs = read_table(spark, data_dir, "opt_outs")
     contacts = materialize(new_contacts(ads.select(*AD_FIELDS), earlier, opt_outs))
     target = output_folder(spark, output_dir, "deliver_new_contacts") / "workbooks"
     write_workbooks(contacts, target, contacts.columns, ["phone_key"], max_rows=max_rows)

@@ -20,7 +20,7 @@ from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.feeds import check_feed_format, write_feed
 from adsift.sources.page_store import PageStore
 from adsift.sources.storage import Folder, materialize, output_folder
-from adsift.sources.tables import CRAWL_REQUESTS, RECORDED_RESPONSES
+from adsift.sources.tables import read_table
 
 __all__ = ["fetch_live_pages", "crawl_live_site"]
 
@@ -47,7 +47,7 @@ def fetch_live_pages(
     source, domains = transport or _source(spark, data_dir, agent), domains_of(spark, data_dir)
     finished = ~failed_for_now() & ~is_robots_file("url_key")
     crawl = LiveCrawl(store, source, domains, finished, wait_for_robots, _NOTHING_TO_SCRAPE, agent, max_concurrent)
-    crawl_requests = spark.read.schema(CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+    crawl_requests = read_table(spark, data_dir, "crawl_requests")
     queued = with_url_key(crawl_requests).select("url_key")
     requests = queued.union(crawl.pages.select("redirect_key").dropna()).distinct()
     crawl.run(requests.join(crawl.pages, "url_key", "left_anti"), PAGE, check_domain=True)
@@ -95,5 +95,5 @@ def crawl_live_site(
 
 def _source(spark: SparkSession, data_dir: str, agent: str) -> Transport | DataFrame:
     if Folder(spark.sparkContext, f"{data_dir}/recorded_responses.parquet").exists():
-        return spark.read.schema(RECORDED_RESPONSES).parquet(f"{data_dir}/recorded_responses.parquet")
+        return read_table(spark, data_dir, "recorded_responses")
     return HttpTransport(agent)

@@ -15,7 +15,7 @@ from adsift.operators.records import explode_phone_keys
 from adsift.operators.sizing import spread
 from adsift.profiles import AD_BOARD, ARTICLE_FIELDS, NAVIGATION_LINKS, SiteProfile
 from adsift.sources.storage import materialize
-from adsift.sources.tables import FIELD_SELECTORS, PAGE_FETCHES, PAGES
+from adsift.sources.tables import read_table
 
 __all__ = [
     "extract_record",
@@ -37,7 +37,7 @@ RULES_PER_PASS = 1_000
 
 def successful_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches with a 2xx status, copies included: dropping those is cheaper once the body is gone."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     return spread(fetches.where(is_success()), "fetch_id")
 
 
@@ -87,7 +87,7 @@ def extract_next_page(spark: SparkSession, data_dir: str, profile: SiteProfile =
 
 def filter_has_next(spark: SparkSession, data_dir: str, profile: SiteProfile = AD_BOARD) -> DataFrame:
     """Keep the pages whose pagination goes on: their newest fetch has a non-empty next-page link."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     fetches = ready_to_read(fetches)
     pages = current_pages(extract(fetches, first={"next_href": profile.next_link}), "next_href")
     return pages.where(F.col("next_href") != "").select("url_key", "fetch_id", "next_href")
@@ -98,7 +98,7 @@ def extract_all_numbers(spark: SparkSession, data_dir: str, profile: SiteProfile
 
     ``node_no`` is the first telephone text, counted from 0, that shows the phone.
     """
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     fetches = ready_to_read(fetches)
     pages = current_pages(extract(fetches, every={"numbers": profile.fields["number"]}), "numbers")
     nodes = pages.where(F.size("numbers") > 1).select(
@@ -115,7 +115,7 @@ def extract_by_selectors(spark: SparkSession, data_dir: str, rules_per_pass: int
 
     There is one row per fetch and rule that finds something, with the first value and the number of values.
     """
-    rule_table = spark.read.schema(FIELD_SELECTORS).parquet(f"{data_dir}/field_selectors.parquet")
+    rule_table = read_table(spark, data_dir, "field_selectors")
     rules = rule_table.toLocalIterator()
     passes = (_apply_rules(spark, data_dir, chunk) for chunk in batched(rules, rules_per_pass))
     latest = next(passes, None) or _apply_rules(spark, data_dir, [])
@@ -166,7 +166,7 @@ def scrape_article_pages(
     spark: SparkSession, data_dir: str, fields: Mapping[str, Selector] = ARTICLE_FIELDS
 ) -> DataFrame:
     """Scrape headline, advert and footer from the article sites in ``pages``, however broken their markup."""
-    pages = spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet")
+    pages = read_table(spark, data_dir, "pages")
     return extract_records(spread(pages, "page_id"), fields, "page_id")
 
 
@@ -175,7 +175,7 @@ def harvest_navigation_links(spark: SparkSession, data_dir: str, domain: str = "
 
     There is one row per target, with the number of anchors and of distinct pages that lead to it.
     """
-    pages = spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet")
+    pages = read_table(spark, data_dir, "pages")
     pages = spread(pages.dropna(subset=["url", "html"]), "page_id")
     return (
         extract(pages, every={"hrefs": NAVIGATION_LINKS}, with_base=True)

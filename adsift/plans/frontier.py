@@ -12,7 +12,7 @@ from adsift.operators.pages import FETCH_ORDER, MAX_RETRIES, RETRYABLE_STATUSES,
 from adsift.operators.policy import AllowedDomains, current_rules, mark_permitted
 from adsift.operators.site import StoredSites, redirect_destinations
 from adsift.sources.storage import materialize, output_folder, publish_table
-from adsift.sources.tables import ALLOWED_DOMAINS, CRAWL_REQUESTS, LINK_RECORDS, PAGE_FETCHES, START_URLS
+from adsift.sources.tables import read_table
 
 __all__ = [
     "seed_urls",
@@ -36,7 +36,7 @@ def seed_urls(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
     URLs that cannot be crawled at all, such as blank or relative ones, are written to ``rejected``.
     """
-    starts = spark.read.schema(START_URLS).parquet(f"{data_dir}/start_urls.parquet")
+    starts = read_table(spark, data_dir, "start_urls")
     publish_table(
         starts.where(F.isnull(url_key("url"))), output_folder(spark, output_dir, "seed_urls") / "rejected"
     )
@@ -50,33 +50,33 @@ def seed_urls(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the fetch log to each URL's newest fetch. A later error hides an earlier success."""
     size = F.octet_length("html").cast("bigint").alias("html_bytes")
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     pages = current_pages(fetches, "url", "location", size)
     return pages.select("url_key", "fetch_id", "url", "status", "location", "fetched_at", "html_bytes")
 
 
 def filter_http_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fetches that reach extraction, each once: those with a 2xx status."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     return fetches.select("fetch_id", "url", "status").distinct().where(is_success())
 
 
 def resolve_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn harvested hrefs into absolute URLs, honouring their page's ``<base href>``."""
-    links = spark.read.schema(LINK_RECORDS).parquet(f"{data_dir}/link_records.parquet")
+    links = read_table(spark, data_dir, "link_records")
     links = links.select("link_id", "page_url", "base_href", "href").distinct()
     return links.select("link_id", resolve_href(page_base("page_url", "base_href"), "href").alias("url"))
 
 
 def canonical_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every request its URL key, the identity that all jobs match URLs on; null if it has none."""
-    requests = spark.read.schema(CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+    requests = read_table(spark, data_dir, "crawl_requests")
     return requests.select("request_id", url_key("url").alias("url_key")).distinct()
 
 
 def dedup_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the request log to one request per role and page, counting its requests and spellings."""
-    requests = spark.read.schema(CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+    requests = read_table(spark, data_dir, "crawl_requests")
     requests = requests.select("request_id", "page_role", "url", "queued_at").distinct()
     spellings = requests.groupBy("page_role", "url").agg(
         F.count("*").alias("requests"), F.min("queued_at").alias("queued_at")
@@ -95,31 +95,31 @@ def dedup_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_allowed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the requests for an allowed domain or one of its subdomains."""
-    domains = AllowedDomains(spark.read.schema(ALLOWED_DOMAINS).parquet(f"{data_dir}/allowed_domains.parquet"))
-    requests = spark.read.schema(CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+    domains = AllowedDomains(read_table(spark, data_dir, "allowed_domains"))
+    requests = read_table(spark, data_dir, "crawl_requests")
     requests = domains.mark(with_url_key(requests))
     return requests.where(F.col("onsite")).select("request_id", "url", host_of("url_key").alias("host")).distinct()
 
 
 def parse_robots(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT) -> DataFrame:
     """List the Allow and Disallow rules that each origin's current robots file sets for ``agent``."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     rules = current_rules(fetches, agent)
     return rules.select("origin", F.inline("rules")).select("origin", "pattern", "allow")
 
 
 def filter_robots(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT) -> DataFrame:
     """Keep the requests that their origin's current robots file permits, on any domain."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     rules = measured(current_rules(fetches, agent))
-    requests = spark.read.schema(CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+    requests = read_table(spark, data_dir, "crawl_requests")
     requests = with_url_key(requests).select("request_id", "url_key")
     return mark_permitted(requests.distinct(), rules).where(F.col("permitted")).select("request_id", "url_key")
 
 
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every redirecting URL to where it lands within 20 hops, and expose loops and dead ends."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     pages = materialize(current_pages(fetches, "url", "location"))
     return redirect_destinations(pages).drop("fetch_id")
 
@@ -142,7 +142,7 @@ def next_fetch_batches(
 
     Hosts take turns, each with its longest-waiting URL first, so that no batch hammers one host needlessly.
     """
-    requests = spark.read.schema(CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+    requests = read_table(spark, data_dir, "crawl_requests")
     queued = (
         with_url_key(requests)
         .groupBy("url_key")
@@ -173,7 +173,7 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The failures of a page are those after its last other fetch, so no page's fetches need sorting.
     """
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     fetches = with_url_key(fetches).select(
         "url_key", "status", *FETCH_ORDER
     )
@@ -201,6 +201,6 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_sites(spark: SparkSession, data_dir: str, agent: str) -> StoredSites:
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
-    domains = spark.read.schema(ALLOWED_DOMAINS).parquet(f"{data_dir}/allowed_domains.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
+    domains = read_table(spark, data_dir, "allowed_domains")
     return StoredSites(fetches, domains, agent=agent)

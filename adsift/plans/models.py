@@ -29,7 +29,7 @@ from adsift.operators.records import CONTACT_FIELDS, explode_phone_keys, newest_
 from adsift.profiles import AD_BOARD, AD_FIELDS, SiteProfile
 from adsift.sources.feeds import write_feed
 from adsift.sources.storage import Folder, materialize, output_folder, publish_table, publishing
-from adsift.sources.tables import AD_RECORDS, MATCH_LABELS, PAGE_FETCHES
+from adsift.sources.tables import read_table
 
 __all__ = ["predict_category", "predict_dead_ads", "match_advertisers", "advertiser_segments"]
 
@@ -43,7 +43,7 @@ _K_MEANS_STARTS = 4
 def predict_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each ad's advertiser category from name and number, to fill it in where none was found."""
     output = output_folder(spark, output_dir, "predict_category")
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = read_table(spark, data_dir, "ad_records")
     ads = materialize(
         newest_per_link(records, *CONTACT_FIELDS).select(
             "link",
@@ -75,7 +75,7 @@ def predict_dead_ads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, profile: SiteProfile = AD_BOARD
 ) -> DataFrame:
     """Estimate from its URL alone the ``risk`` that an ad page is gone, so that promising links go first."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     ads = current_pages(fetches).where(
         F.col("url_key").rlike(profile.ad_url_pattern)
     )
@@ -104,8 +104,8 @@ def score_urls(urls: DataFrame, model_dir: str) -> DataFrame:
 
 def match_advertisers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from the verdicts on pairs of ads whether they have one advertiser, and score all pairs."""
-    pairs = spark.read.schema(MATCH_LABELS).parquet(f"{data_dir}/match_labels.parquet")
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    pairs = read_table(spark, data_dir, "match_labels")
+    records = read_table(spark, data_dir, "ad_records")
     pairs = _with_pair_features(pairs, records)
     pairs = pairs.select("pair_id", F.col("same_advertiser").alias("label"), "links", "features")
     classifier = Pipeline(stages=[LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4)])
@@ -148,7 +148,7 @@ def advertiser_segments(spark: SparkSession, data_dir: str, segments: int = 5) -
     Most phones have the same few counts, so only the distinct points are clustered, weighted by their phones.
     """
     counted = {"ads": "link", "runs": "run_date", "name_count": "name"}
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = read_table(spark, data_dir, "ad_records")
     phones = materialize(
         explode_phone_keys(records)
         .groupBy("phone_key")

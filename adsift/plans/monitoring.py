@@ -16,7 +16,7 @@ from adsift.operators.versions import as_of_join, count_changes, newest
 from adsift.plans.extraction import successful_fetches
 from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.storage import materialize
-from adsift.sources.tables import PAGE_FETCHES
+from adsift.sources.tables import read_table
 
 __all__ = [
     "fetch_status_rollup",
@@ -31,7 +31,7 @@ __all__ = [
 
 def fetch_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report fetches, response classes, bytes and download time per host and day, per host, and overall."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     fetches = fetches.select(
         "fetch_id",
         "host",
@@ -101,7 +101,7 @@ def selector_drift(
 
 def robots_compliance_audit(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT) -> DataFrame:
     """Find the fetches that the robots file known at their time forbade, and whether today's file still does."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     fetches = with_url_key(fetches)
     fetches = materialize(fetches.select("url_key", *FETCH_ORDER, rules_of_fetch(agent)).distinct())
     fetches = fetches.withColumn("origin", origin_of("url_key"))
@@ -144,7 +144,7 @@ def ignorable_url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page's twin is the same URL without the parameter; ``same_share`` says how often their bodies are equal.
     """
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     pages = current_pages(fetches, _body_digest())
     pages = materialize(pages.where(is_success() & F.isnotnull("body")).select("url_key", "body"))
     names = F.array_distinct(F.transform(query_pairs("url_key"), parameter_name))
@@ -169,7 +169,7 @@ def recrawl_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     Changes are taken to come at random. Several can fall between two fetches and be seen as one, so the rate
     is corrected as by Cho and Garcia-Molina (2003). Pages with the highest ``stale_probability`` go first.
     """
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     bodies = with_url_key(fetches.where(is_success() & F.isnotnull("html"))).select(
         "url_key", *FETCH_ORDER, _body_digest()
     )
@@ -199,7 +199,7 @@ def peak_concurrency(
     """
     ended_at = F.timestamp_micros(F.unix_micros("fetched_at") + F.col("elapsed_ms").cast("bigint") * 1000)
     downloads = (
-        spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+        read_table(spark, data_dir, "page_fetches")
         .select("fetch_id", "host", "fetched_at", "elapsed_ms")
         .distinct()
         .where(F.col("elapsed_ms") > 0)

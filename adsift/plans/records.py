@@ -10,7 +10,7 @@ from adsift.operators.numbering import top_per_group
 from adsift.operators.records import CONTACT_FIELDS, RECORD_ORDER, all_runs, newest_per_run
 from adsift.operators.versions import newest, version_history
 from adsift.sources.storage import materialize, output_folder, publish_table
-from adsift.sources.tables import AD_RECORDS
+from adsift.sources.tables import read_table
 
 __all__ = [
     "validate_ad_records",
@@ -37,7 +37,7 @@ def validate_ad_records(spark: SparkSession, data_dir: str, output_dir: str | No
         ),
     }
     checked = materialize(
-        spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+        read_table(spark, data_dir, "ad_records")
         .distinct()
         .withColumn(
             "problems", F.array_compact(F.array(*[F.when(test, name) for name, test in tests.items()]))
@@ -56,7 +56,7 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFra
     The ads whose link has the least SHA-256 are drawn, so the sample repeats and follows ads from run to run.
     """
     groups = ["run_date", "category_key"]
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = read_table(spark, data_dir, "ad_records")
     ads = newest_per_run(records, *CONTACT_FIELDS)
     ads = ads.withColumn("category_key", category_key("category"))
     weights = ads.groupBy(groups).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
@@ -66,7 +66,7 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFra
 
 def ad_contact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table ``history``: each ad's versions of name, category and number, with validity periods."""
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = read_table(spark, data_dir, "ad_records")
     records = records.select("link", *RECORD_ORDER, *CONTACT_FIELDS)
     history = version_history(
         newest(records, ["link", "scraped_at"], ["record_id"]), "link", "scraped_at", CONTACT_FIELDS
@@ -76,7 +76,7 @@ def ad_contact_history(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def crawl_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ads ``added``, ``removed`` or ``changed`` in each crawl run, against the run before it."""
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = read_table(spark, data_dir, "ad_records")
     state = F.struct(
         F.array_position("runs", F.col("run_date")).alias("run_no"),
         F.struct(*CONTACT_FIELDS).alias("contact"),
@@ -117,7 +117,7 @@ def ad_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ads that are still up in the last run count as at risk, but not as ended.
     """
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = read_table(spark, data_dir, "ad_records")
     ads = records.groupBy("link").agg(
         F.min("run_date").alias("first_run"),
         F.max("run_date").alias("last_run"),
@@ -143,7 +143,7 @@ def ad_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count records, ads, ads with a phone and distinct phones by crawl run and category, with all subtotals."""
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = read_table(spark, data_dir, "ad_records")
     records = records.select("record_id", "run_date", "link", "category", "number").distinct()
     records = records.select(
         "run_date",

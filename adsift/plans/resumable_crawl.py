@@ -20,7 +20,7 @@ from adsift.profiles import AD_FIELDS
 from adsift.sources.feeds import check_feed_format, write_feed
 from adsift.sources.storage import Folder, materialize, output_folder
 from adsift.sources.stored_table import StoredTable
-from adsift.sources.tables import ALLOWED_DOMAINS, PAGE_FETCHES
+from adsift.sources.tables import read_table
 
 __all__ = ["crawl_ads_resume", "continue_crawl"]
 
@@ -64,7 +64,7 @@ def continue_crawl(
     state = StoredTable(spark, output / "state", _STATE)
     last_run = state.version
     if run_no > last_run:
-        fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+        fetches = read_table(spark, data_dir, "page_fetches")
         if stored_before:
             fetches = fetches.where(F.col("stored_at") < F.lit(stored_before))
         saved = state.read()
@@ -73,7 +73,7 @@ def continue_crawl(
         else:
             waiting = saved.where(F.col("kind").isin(*_WAITING) & (F.col("run_no") == last_run))
         read = _read_once(fetches, output / "readings")
-        domains = spark.read.schema(ALLOWED_DOMAINS).parquet(f"{data_dir}/allowed_domains.parquet")
+        domains = read_table(spark, data_dir, "allowed_domains")
         crawl = Crawl(read, domains, already_read=True)
         state.upsert(_crawl_on(crawl, waiting, saved).withColumn("run_no", F.lit(run_no)), run_no)
     records = state.read().where(F.col("kind") == "record").select(*AD_FIELDS, "run_no")

@@ -10,7 +10,7 @@ from adsift.operators.bloom import build_filter, probe_filter
 from adsift.operators.pages import with_url_key
 from adsift.operators.records import all_runs, explode_phone_keys
 from adsift.sources.storage import materialize, output_folder, publish_table
-from adsift.sources.tables import AD_RECORDS, CRAWL_REQUESTS, PAGE_FETCHES
+from adsift.sources.tables import read_table
 
 __all__ = [
     "approx_distinct_urls",
@@ -32,7 +32,7 @@ def approx_distinct_urls(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The weekly sketches are kept in ``sketches``, and can be merged for any period or set of hosts.
     """
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     weekly = (
         with_url_key(fetches)
         .groupBy("host", utc_week_start("fetched_at").alias("week_start"))
@@ -55,7 +55,7 @@ def _distinct_count(sketch: Column) -> Column:
 
 def approx_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many phones any two crawl runs have together and in common, from one theta sketch per run."""
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = read_table(spark, data_dir, "ad_records")
     mentions = explode_phone_keys(records)
     runs = materialize(
         mentions.groupBy("run_date").agg(F.theta_sketch_agg("phone_key", _SKETCH_SIZE_LOG2).alias("sketch"))
@@ -82,7 +82,7 @@ def approx_frequent_phones(spark: SparkSession, data_dir: str, min_share: float
     frequent = F.call_function(
         "approx_top_k", F.col("phone_key"), F.lit(math.ceil(2 / min_share)), F.lit(counters)
     )
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = read_table(spark, data_dir, "ad_records")
     return (
         explode_phone_keys(records)
         .agg(F.count("*").alias("total"), frequent.alias("frequent"))
@@ -97,7 +97,7 @@ def approx_fetch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     percents = (50, 95, 99)
     quantiles = F.percentile_approx("elapsed_ms", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
-        spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+        read_table(spark, data_dir, "page_fetches")
         .select("fetch_id", "host", "elapsed_ms")
         .distinct()
         .where(F.isnotnull("elapsed_ms"))
@@ -111,12 +111,12 @@ def approx_fetch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_seen_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save a Bloom filter of all stored URLs as ``seen_filter``, and test the queued URLs against it alone."""
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     stored = with_url_key(fetches).select("url_key")
     bloom = publish_table(
         build_filter(stored, "url_key"),
         output_folder(spark, output_dir, "approx_seen_filter") / "seen_filter",
     )
-    requests = spark.read.schema(CRAWL_REQUESTS).parquet(f"{data_dir}/crawl_requests.parquet")
+    requests = read_table(spark, data_dir, "crawl_requests")
     queued = with_url_key(requests).select("url_key").distinct()
     return probe_filter(queued, "url_key", bloom)

@@ -17,7 +17,7 @@ from adsift.plans.crawls import open_crawl, start_urls_of
 from adsift.profiles import AD_FIELDS
 from adsift.sources.storage import Folder, materialize, output_folder, publish_table
 from adsift.sources.stored_table import StoredTable
-from adsift.sources.tables import AD_RECORDS, OPT_OUTS, PAGE_FETCHES
+from adsift.sources.tables import read_table
 
 __all__ = ["page_store_merge", "ad_records_upsert", "recrawl_and_merge", "erase_opt_outs"]
 
@@ -52,7 +52,7 @@ def page_store_merge(
     boundaries nor loading a batch again change the table. Fetches without a URL key go to ``rejected``.
     """
     output = output_folder(spark, output_dir, "page_store_merge")
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    fetches = read_table(spark, data_dir, "page_fetches")
     publish_table(
         fetches.where(F.isnull(url_key("url"))).select("fetch_id", "url").distinct(), output / "rejected"
     )
@@ -103,7 +103,7 @@ def ad_records_upsert(
 
     Neither batch boundaries nor loading a batch again change the table. Ads of the latest run are ``active``.
     """
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = read_table(spark, data_dir, "ad_records")
     runs = [F.col("run_date").alias("first_run_date"), F.col("run_date").alias("last_run_date")]
     columns = ["link", *RECORD_ORDER, *CONTACT_FIELDS, *runs]
     folder = output_folder(spark, output_dir, "ad_records_upsert") / "ads"
@@ -127,7 +127,7 @@ def recrawl_and_merge(
 
     Each ad is marked ``new``, ``changed``, ``unchanged`` or ``not_seen``; the last keep their known values.
     """
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet")
+    records = read_table(spark, data_dir, "ad_records")
     records = with_url_key(records, "link").select(
         "url_key", *RECORD_ORDER, *AD_FIELDS
     )
@@ -166,12 +166,11 @@ def erase_opt_outs(spark: SparkSession, data_dir: str, output_dir: str | None =
     are gone.
     """
     output = output_folder(spark, output_dir, "erase_opt_outs")
-    records = spark.read.schema(AD_RECORDS).parquet(f"{data_dir}/ad_records.parquet").distinct()
+    records, requests = read_table(spark, data_dir, "ad_records").distinct(), read_table(spark, data_dir, "opt_outs")
     # Compaction would leave superseded folders behind, although nothing was erased.
     table = StoredTable(spark, output / "records", records.schema, compact_after=sys.maxsize)
     if table.version < 0:
         table.replace(records)
-    requests = spark.read.schema(OPT_OUTS).parquet(f"{data_dir}/opt_outs.parquet")
     publish_table(requests.where(F.size(phone_keys("phone")) == 0), output / "unusable_requests")
 
     barred_phones = requests.select(F.explode(phone_keys("phone")).alias("phone_key")).distinct()

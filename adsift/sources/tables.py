@@ -4,11 +4,10 @@ A stream's path must be a folder or a pattern. Streams therefore read ``{<name>.
 file matches too.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from adsift.sources.storage import Folder
-
 PAGE_FETCHES = (
     "fetch_id bigint, host string, url string, html string, status int, location string, "
     "elapsed_ms int, fetched_at timestamp, stored_at timestamp"
@@ -65,21 +64,34 @@ class SchemaError(ValueError):
     """An input lacks a declared column, or holds it with another type."""
 
 
-def check_tables(spark: SparkSession, data_dir: str) -> None:
-    """Raise ``SchemaError`` if a table in the folder does not have its declared columns.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table of that name with its declared schema, once ``check_table`` has passed it."""
+    check_table(spark, data_dir, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Raise ``SchemaError`` if the table does not have its declared columns. One without files yet passes.
 
     Spark fills a declared column that the files lack with nulls, so a job would quietly find nothing.
     """
-    for name, schema in SCHEMAS.items():
-        path = f"{data_dir}/{name}.parquet"
-        if not Folder(spark.sparkContext, path).exists():
-            continue
-        stored, problems = dict(spark.read.parquet(path).dtypes), []
-        for field in StructType.fromDDL(schema):
-            found, wanted = stored.get(field.name), field.dataType.simpleString()
-            if found is None:
-                problems.append(f"column {field.name} is missing")
-            elif found != wanted and (found, wanted) not in _CONVERTIBLE:
-                problems.append(f"column {field.name} is {found}, not {wanted}")
-        if problems:
-            raise SchemaError(f"Table {name} in {data_dir}: {'; '.join(problems)}")
+    try:
+        stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    else:
+        check_columns(stored, SCHEMAS[name], f"Table {name} in {data_dir}")
+
+
+def check_columns(rows: DataFrame, schema: str, label: str) -> None:
+    """Raise ``SchemaError``, naming every column of ``schema`` that ``rows`` lack or hold with another type."""
+    stored, problems = dict(rows.dtypes), []
+    for field in StructType.fromDDL(schema):
+        found, wanted = stored.get(field.name), field.dataType.simpleString()
+        if found is None:
+            problems.append(f"column {field.name} is missing")
+        elif found != wanted and (found, wanted) not in _CONVERTIBLE:
+            problems.append(f"column {field.name} is {found}, not {wanted}")
+    if problems:
+        raise SchemaError(f"{label}: {'; '.join(problems)}")

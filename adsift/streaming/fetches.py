@@ -12,7 +12,7 @@ from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.feeds import JSON_OPTIONS
 from adsift.sources.storage import output_folder
 from adsift.sources.stored_table import StoredTable
-from adsift.sources.tables import ALL_FILES, ANY_AGE, PAGE_FETCHES
+from adsift.sources.tables import ALL_FILES, ANY_AGE, PAGE_FETCHES, check_table
 from adsift.streaming.runner import first_arrivals, for_each_batch, run_stream
 
 __all__ = ["stream_pages_to_phones", "stream_fetch_health", "stream_crawl_sessions"]
@@ -31,6 +31,7 @@ def stream_pages_to_phones(
     Each fetch is handled once, however late or often it arrives, so the seen ids are never forgotten.
     """
     output = output_folder(spark, output_dir, "stream_pages_to_phones")
+    check_table(spark, data_dir, "page_fetches")
     fetches = (
         spark.readStream.schema(PAGE_FETCHES)
         .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
@@ -58,6 +59,7 @@ def stream_fetch_health(
     in any order: a watermark would drop rows, so the seen ids are never forgotten.
     """
     output = output_folder(spark, output_dir, "stream_fetch_health")
+    check_table(spark, data_dir, "page_fetches")
     fetches = (
         spark.readStream.schema(PAGE_FETCHES)
         .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
@@ -109,6 +111,7 @@ def stream_crawl_sessions(
     """
     output = output_folder(spark, output_dir, "stream_crawl_sessions")
     gap = timedelta(minutes=gap_minutes)
+    check_table(spark, data_dir, "page_fetches")
     slots = (
         spark.readStream.schema(PAGE_FETCHES)
         .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)

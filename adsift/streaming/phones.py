@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adsift.operators.records import RECORD_ORDER, explode_phone_keys
 from adsift.sources.storage import output_folder
 from adsift.sources.stored_table import StoredTable
-from adsift.sources.tables import AD_RECORDS, ALL_FILES, ANY_AGE
+from adsift.sources.tables import AD_RECORDS, ALL_FILES, ANY_AGE, check_table
 from adsift.streaming.runner import for_each_batch
 
 __all__ = ["stream_phone_registry"]
@@ -25,6 +25,7 @@ def stream_phone_registry(
     is all the state that the stream needs.
     """
     output = output_folder(spark, output_dir, "stream_phone_registry")
+    check_table(spark, data_dir, "ad_records")
     records = (
         spark.readStream.schema(AD_RECORDS)
         .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)

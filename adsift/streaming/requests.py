@@ -11,7 +11,7 @@ from adsift.operators.policy import AllowedDomains, current_rules, mark_refusal
 from adsift.operators.versions import as_of_join
 from adsift.sources.storage import materialize, output_folder
 from adsift.sources.stored_table import StoredTable
-from adsift.sources.tables import ALL_FILES, ALLOWED_DOMAINS, ANY_AGE, CRAWL_REQUESTS, PAGE_FETCHES
+from adsift.sources.tables import ALL_FILES, ANY_AGE, CRAWL_REQUESTS, PAGE_FETCHES, check_table, read_table
 from adsift.streaming.runner import first_arrivals, for_each_batch
 
 __all__ = ["stream_admit_requests", "stream_request_fetch_match"]
@@ -33,9 +33,10 @@ def stream_admit_requests(
     The seen set is the stream's state. It has no watermark, since a URL must never be forgotten.
     """
     output = output_folder(spark, output_dir, "stream_admit_requests")
-    domains = AllowedDomains(spark.read.schema(ALLOWED_DOMAINS).parquet(f"{data_dir}/allowed_domains.parquet"))
-    fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{data_dir}/page_fetches.parquet")
+    domains = AllowedDomains(read_table(spark, data_dir, "allowed_domains"))
+    fetches = read_table(spark, data_dir, "page_fetches")
     rules = materialize(current_rules(fetches, agent))
+    check_table(spark, data_dir, "crawl_requests")
     requests = (
         spark.readStream.schema(CRAWL_REQUESTS)
         .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
@@ -68,12 +69,14 @@ def stream_request_fetch_match(
     around it. A request stays unmatched until its fetch arrives, and an earlier fetch can still replace that.
     """
     output = output_folder(spark, output_dir, "stream_request_fetch_match")
+    check_table(spark, data_dir, "crawl_requests")
     requests = (
         spark.readStream.schema(CRAWL_REQUESTS)
         .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
         .parquet(f"{data_dir}/{{crawl_requests.parquet}}")
     )
     requests = with_url_key(requests)
+    check_table(spark, data_dir, "page_fetches")
     fetches = (
         spark.readStream.schema(PAGE_FETCHES)
         .options(maxFileAge=ANY_AGE, maxFilesPerTrigger=files_per_batch or ALL_FILES)
