@@ -3,14 +3,16 @@
 Nothing here deletes a folder that it has not just created itself.
 """
 
+import json
 import logging
 import re
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
-from functools import cache
+from functools import cache, reduce
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -59,6 +61,19 @@ class Folder:
             found.getPath().toString() for found in self._file_system.globStatus((self / pattern)._path)
         )
 
+    def file_sizes(self) -> dict[str, int]:
+        """The files in and below the folder by their relative names, without those that Spark's readers skip."""
+
+        def walk(path: object, prefix: str) -> Iterator[tuple[str, int]]:
+            for found in self._file_system.listStatus(path):
+                name = (child := found.getPath()).getName()
+                if found.isDirectory():
+                    yield from walk(child, f"{prefix}{name}/")
+                elif not name.startswith(("_", ".")):
+                    yield prefix + name, found.getLen()
+
+        return dict(sorted(walk(self._path, ""))) if self.exists() else {}
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._file_system.getContentSummary(self._path).getLength()
@@ -70,8 +85,17 @@ class Folder:
         """Create an empty file in the folder."""
         self._file_system.create((self / name)._path).close()
 
+    def write_text(self, text: str) -> None:
+        """Make the path a new file."""
+        with closing(self._file_system.create(self._path, False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def move_to(self, target: "Folder") -> None:
-        """Rename the folder; ``target`` must not exist."""
+        """Rename the folder or file; ``target`` must not exist."""
         target.parent.create()
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
@@ -172,22 +196,117 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Fold
     return folder
 
 
-@contextmanager
-def publishing(target: Folder) -> Iterator[Folder]:
-    """Yield a staging folder that becomes ``target`` once the block has succeeded.
+class DamagedExport(OSError):
+    """A file that an export's manifest names is missing or has another size."""
+
 
-    ``target`` thus holds one complete export, never a partial or a doubled one. The export that it held
-    before is kept beside it under ``_replaced``, a name that Spark's readers skip.
+class Export:
+    """An output folder whose content is committed by a manifest, so that a stop at any point leaves one whole export.
+
+    New files are written to a staging folder. The commit is the appearance of one small file, which names them with
+    their sizes. Only then are folders moved, which on an object store is a slow copy file by file: the earlier export
+    goes to ``_replaced``, and the new one takes its place. Meanwhile ``files`` finds each committed file wherever it
+    is, and if the moves are stopped, the next writer finishes them. There must be one writer at a time.
     """
+
+    def __init__(self, target: Folder):
+        self._target, self._manifests = target, target.parent / f"_manifests/{target.name}"
+
+    def commit(self, staging: Folder) -> None:
+        """Make the files in ``staging``, a folder in ``_staging`` beside the target, the export's content."""
+        self.settle()
+        manifest = {
+            "version": self._newest_manifest().get("version", 0) + 1,
+            "committed_at": _now(),
+            "staging": staging.name,
+            "files": staging.file_sizes(),
+        }
+        staging.create()
+        draft = self._manifests / f"{staging.name}.draft"
+        draft.write_text(json.dumps(manifest, indent=1))
+        draft.move_to(self._manifests / f"{manifest['version']:08d}.json")
+        self.settle()
+
+    def settle(self) -> None:
+        """Bring the committed files to the target folder, for tools that know nothing of manifests."""
+        manifest = self._newest_manifest()
+        if self._is_settled(manifest):
+            return
+        staging, version = self._staging(manifest), f"{manifest['version']:08d}"
+        if not (self._manifests / f"{version}.cleared").exists():
+            if self._target.exists():
+                self._target.move_to(self._target.parent / f"_replaced/{_now()}/{self._target.name}")
+            self._manifests.touch(f"{version}.cleared")
+        _move_all(staging, self._target)
+        self._manifests.touch(f"{version}.settled")
+
+    def files(self) -> list[str]:
+        """The paths for a reader: the committed files, checked by size, or else the folder if none are known."""
+        located = self._locate(self._newest_manifest())
+        return [f"{folder}/{name}" for name, folder in located.items()] or [str(self._target)]
+
+    def first_file(self, below: str) -> str | None:
+        """The path of one committed file in a subfolder, if it has any."""
+        manifest = self._newest_manifest()
+        name = next((name for name in manifest.get("files", ()) if name.startswith(f"{below}/")), None)
+        return name and f"{self._target if self._is_settled(manifest) else self._locate(manifest)[name]}/{name}"
+
+    def table(self, spark: SparkSession, below: str, schema: str) -> DataFrame:
+        """The committed Parquet table in a subfolder. It may be partitioned."""
+        manifest = self._newest_manifest()
+        if self._is_settled(manifest):
+            return spark.read.schema(schema).parquet(f"{self._target}/{below}")
+        paths = defaultdict(list)
+        for name, folder in self._locate(manifest).items():
+            if name.startswith(f"{below}/"):
+                paths[f"{folder}/{below}"].append(f"{folder}/{name}")
+        parts = [spark.read.schema(schema).option("basePath", base).parquet(*some) for base, some in paths.items()]
+        return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema).limit(0))
+
+    def _locate(self, manifest: dict) -> dict[str, Folder]:
+        """The folder that holds each committed file. A file leaves the staging folder only once it has arrived."""
+        if not manifest:
+            return {}
+        folders = [self._target] if self._is_settled(manifest) else [self._target, self._staging(manifest)]
+        found = {file: folder for folder in folders for file in folder.file_sizes().items()}
+        if lacking := [name for name, size in manifest["files"].items() if (name, size) not in found]:
+            raise DamagedExport(f"{len(lacking)} files of {self._target} are missing or altered, such as {lacking[0]}")
+        return {name: found[name, size] for name, size in manifest["files"].items()}
+
+    def _newest_manifest(self) -> dict:
+        paths = self._manifests.glob("*.json")
+        return json.loads((self._manifests / paths[-1].rpartition("/")[2]).read_text()) if paths else {}
+
+    def _is_settled(self, manifest: dict) -> bool:
+        return not manifest or (self._manifests / f"{manifest['version']:08d}.settled").exists()
+
+    def _staging(self, manifest: dict) -> Folder:
+        return self._target.parent / f"_staging/{manifest['staging']}"
+
+
+def _now() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
+def _move_all(source: Folder, target: Folder) -> None:
+    """Rename a folder, or move the files that a stopped attempt has left behind."""
+    if target.exists():
+        for name in sorted(source.file_sizes().keys() - target.file_sizes().keys()):
+            (source / name).move_to(target / name)
+    elif source.exists():
+        source.move_to(target)
+
+
+@contextmanager
+def publishing(target: Folder) -> Iterator[Folder]:
+    """Yield a staging folder that is committed as the ``Export`` in ``target`` once the block has succeeded."""
     staging = OwnFolder(target.parent / "_staging", target.name)
     try:
         yield staging
     except BaseException:
         staging.remove()
         raise
-    if target.exists():
-        target.move_to(target.parent / f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S%f}/{target.name}")
-    staging.move_to(target)
+    Export(target).commit(staging)
 
 
 def publish_table(rows: DataFrame, target: Folder) -> DataFrame:
