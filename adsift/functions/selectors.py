@@ -1,9 +1,11 @@
 """Selectors as plain data, and the column function that applies many of them in one reading of a page."""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import compress, count
+from operator import and_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,20 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from adsift.functions.expressions import ColumnOrName
-from adsift.functions.markup import (
-    Memo,
-    Nesting,
-    Page,
-    attributes_of,
-    class_tokens,
-    decode_entities,
-    map_pages,
-    page_reader,
-)
+from adsift.functions.expressions import ColumnOrName, column
+from adsift.functions.markup import Memo, Nesting, Page, attributes_of, class_tokens, map_pages, page_reader
 
-# The entities that can stand for an ASCII letter, digit or underscore.
-_ESCAPED_WORD = re.compile("&(?:#|lowbar;|UnderBar;|fjlig;)")
+# The entities that can stand for an ASCII letter, digit or underscore: those of the codes 48 to 127, and three names.
+_ESCAPED_WORD = (
+    r"&(?:#0*+(?:4[89]|[5-9][0-9]|1[0-2][0-9])(?![0-9])|#[xX]0*+[3-7]\p{XDigit}(?!\p{XDigit})|lowbar|UnderBar|fjlig)"
+)
 
 
 class Step(NamedTuple):
@@ -75,8 +70,22 @@ class Selector:
         return [*self.steps, *(child.step for child in self.children)]
 
 
-def select_values(html: ColumnOrName, selectors: Mapping[str, Selector]) -> Column:
-    """A struct with one array per selector: its values in document order. Null or broken HTML is no error."""
+def may_match(html: ColumnOrName, selectors: Iterable[Selector]) -> Column:
+    """False only for a page in which no selector finds anything: one that lacks a word of each, however spelled."""
+    source, possible = column(html), F.lit(False)
+    for steps in filter(None, map(Selector.all_steps, selectors)):
+        if words := sorted({word for step in steps for word in step.words()}, key=lambda word: (-len(word), word)):
+            possible |= reduce(and_, map(source.contains, words))
+        else:
+            possible |= source.rlike(f"(?iu)<{re.escape(steps[0].tag or '')}")
+    return possible | source.rlike(_ESCAPED_WORD)
+
+
+def select_values(html: ColumnOrName, selectors: Mapping[str, Selector], auxiliary: Collection[str] = ()) -> Column:
+    """A struct with one array per selector: its values in document order. Null or broken HTML is no error.
+
+    Only pages that ``may_match`` leave the JVM. Selectors named as ``auxiliary`` are no reason to read a page.
+    """
     names, rules = list(selectors), list(selectors.values())
 
     @F.arrow_udf(StructType([StructField(name, ArrayType(StringType())) for name in names]))
@@ -85,21 +94,22 @@ def select_values(html: ColumnOrName, selectors: Mapping[str, Selector]) -> Colu
         arrays = [pa.array([page[n] for page in pages], pa.list_(bodies.type)) for n in range(len(rules))]
         return pa.StructArray.from_arrays(arrays, names)
 
+    worth_reading = may_match(html, [selector for name, selector in selectors.items() if name not in auxiliary])
     # The mark keeps Catalyst from copying the call into filters on its result, which reads pages twice.
-    return select_from_html.asNondeterministic()(html)
+    return select_from_html.asNondeterministic()(F.when(worth_reading, column(html)))
 
 
 def page_scraper(selectors: Sequence[Selector]) -> Callable[[str], list[list[str]]]:
-    """A function that gives each selector's values in a page. It reads a page only if some selector may match."""
+    """A function that gives each selector's values in a page."""
     attributes = Memo(attributes_of)
-    read, may_match = page_reader(_steps_met(selectors, attributes)), _prefilter(selectors)
+    read = page_reader(_steps_met(selectors, attributes))
     progress = Memo(lambda nesting: _progress_above(nesting, selectors, progress))
     wanted_at = Memo(lambda nesting: _wanted_at(nesting, selectors, progress))
     child_steps = [(n, child.step) for n, selector in enumerate(selectors) for child in selector.children]
 
     def scrape(source: str) -> list[list[str]]:
         values = [[] for _ in selectors]
-        if not may_match(source):
+        if not source:
             return values
         page = read(source)
         lacking_children = {n for n, step in child_steps if not any(step in mark for mark in page.marks)}
@@ -128,20 +138,6 @@ def _steps_met(selectors: Sequence[Selector], attributes: Memo) -> Callable[[str
     return mark
 
 
-def _prefilter(selectors: Sequence[Selector]) -> Callable[[str], bool]:
-    """A search in a page's source that rules out most pages without any match, far quicker than reading them."""
-    needs = []
-    for steps in filter(None, map(Selector.all_steps, selectors)):
-        words = [word for step in steps for word in step.words()]
-        needs.append(list(map(re.compile, words or [f"<(?i:{re.escape(steps[0].tag or '')})"])))
-
-    def may_match(source: str) -> bool:
-        searched = source + decode_entities(source) if _ESCAPED_WORD.search(source) else source
-        return any(all(pattern.search(searched) for pattern in patterns) for patterns in needs)
-
-    return may_match
-
-
 def _progress_above(nesting: Nesting, selectors: Sequence[Selector], progress: Memo) -> list[int]:
     """Per selector, how many of its steps the ancestors meet in order. A page shows a parent before its child."""
     if nesting.depth <= 1:

@@ -57,13 +57,13 @@ def extract(
     """Read each ``html`` once and add one column per selector.
 
     Columns for ``first`` hold the first value or null, and those for ``every`` an array of all values.
-    ``with_base`` also adds the page's ``base_href``, which ``linked_key`` needs.
+    ``with_base`` also adds ``base_href``, which ``linked_key`` needs, to the pages that have any of those values.
     """
     first = {**(first or {}), **({"base_href": BASE_HREF} if with_base else {})}
     every = every or {}
     found = F.col("_found")
     return (
-        pages.withColumn("_found", select_values("html", {**first, **every}))
+        pages.withColumn("_found", select_values("html", {**first, **every}, ["base_href"] if with_base else []))
         .withColumns({name: F.get(found[name], 0) for name in first} | {name: found[name] for name in every})
         .drop("_found")
     )
