@@ -70,6 +70,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(_TAG_REST)
+_STARTS_TEXT_ONLY = re.compile(rf"(?ai)(?:{'|'.join(sorted(_TEXT_ONLY))})[{_SPACE}/>]")
+_COMMENT = re.compile("<(?:!(?!(?i:doctype))|[?]|/[^A-Za-z])")
 _NAME = re.compile(rf"/?([^{_SPACE}/>]+)")
 _ATTRIBUTE = re.compile(
     rf"""([^{_SPACE}/>][^{_SPACE}/>=]*)(?:[{_SPACE}]*=[{_SPACE}]*(?:"([^"]*)"|'([^']*)'|([^{_SPACE}>]*)))?"""
@@ -107,6 +109,17 @@ def class_tokens(attributes: dict[str, str]) -> list[str]:
     return _CLASS_TOKEN.findall(attributes.get("class", ""))
 
 
+def texts_and_comments(source: str) -> list[str]:
+    """All decoded text nodes of a page, whatever their element, and its comments with their delimiters."""
+    parts = _MARKUP.split(source := source.replace("\r", "\n"))
+    texts = list(map(decode_entities, filter(None, parts[::2])))
+    for markup in filter(_STARTS_TEXT_ONLY.match, filter(None, parts[1::2])):
+        content = markup[_TAG.match(markup).end() :]
+        texts.append(content if _NAME.match(markup)[1].lower() in _VERBATIM else decode_entities(content))
+    unnamed = (found[0] for found in _MARKUP.finditer(source) if found[1] is None) if _COMMENT.search(source) else ()
+    return [*texts, *filter(_COMMENT.match, unnamed)]
+
+
 class Memo(dict):
     """A dictionary that computes what it lacks. A hit costs no Python call, unlike one of a cached function."""
 

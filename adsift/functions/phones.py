@@ -1,5 +1,7 @@
 """Splitting telephone text into pieces and giving each number a comparable key."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ SEPARATOR = rf",[{WHITE_SPACE}\x1c-\x1f]*"
 # How many digits a phone number has.
 MIN_DIGITS, MAX_DIGITS = 7, 15
 
+# Matches the start of every text that can hold a phone key.
+ENOUGH_DIGITS = re.compile(f"(?:[^0-9]*+[0-9]){{{MIN_DIGITS}}}")
+
 
 def phone_pieces(number: ColumnOrName) -> Column:
     """The comma-separated pieces of telephone text. Empty and repeated pieces stay, untrimmed."""

@@ -39,6 +39,21 @@ def lookup_join(
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def indexed_join(
+    rows: DataFrame, index: DataFrame, key: str, how: str = "left", hot_keys: Mapping[int, int] | None = None
+) -> DataFrame:
+    """``lookup_join`` for a table that is bucketed by ``key`` and must stay in place, which salting would undo.
+
+    The rows of the hot keys are not shuffled at all: their entries, a hundred at most, are broadcast to them.
+    """
+    hot_keys = find_hot_keys(rows, key) if hot_keys is None else hot_keys
+    is_hot = F.xxhash64(key).isin(list(hot_keys))
+    joined = rows.where(~is_hot).join(index, key, how)
+    if hot_keys:
+        joined = joined.union(rows.where(is_hot).join(F.broadcast(index.where(is_hot)), key, how))
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
 def find_hot_keys(rows: DataFrame, key: ColumnOrName) -> dict[int, int]:
     """By its hash, over how many tasks to spread each key with more than half a shuffle partition's share."""
     frequent = F.call_function("approx_top_k", F.xxhash64(key), F.lit(_HOT_KEY_CANDIDATES))
@@ -65,6 +80,14 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return likely.join(keys, F.col(key) == F.col("key")).select(numbered.columns).toDF(*rows.columns)
 
 
+def thin_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like ``keep_keys``, but no row is ever shuffled: the others that a Bloom filter lets through stay as well."""
+    if fits_broadcast(keys):
+        return keep_keys(rows, keys)
+    numbered, key, keys = _with_numbered_columns(rows, keys)
+    return might_contain(numbered, key, keys, "likely").where(F.col("likely")).drop("likely").toDF(*rows.columns)
+
+
 def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``keep_keys`` leaves out. Those that the Bloom filter clears are not shuffled."""
     numbered, key, keys = _with_numbered_columns(rows, keys)
