@@ -1,7 +1,7 @@
 """Reading ``robots.txt`` files and deciding URLs by their rules (RFC 9309), with built-in expressions.
 
 A file is one row and so are its rules: an array of ``(pattern, allow, ...)`` in order of precedence.
-A URL is thus decided by one many-to-one join on its origin, however many rules there are.
+A URL is thus decided by one many-to-one join on its origin. ``operators.robots_index`` takes over for long files.
 """
 
 from pyspark.sql import Column
@@ -32,26 +32,32 @@ def robots_rules(text: ColumnOrName, agent: str = DEFAULT_AGENT) -> Column:
         return F.when(F.size(own) > 0, own).otherwise(for_all)
 
     def rule(line: Column) -> Column:
-        return F.struct(percent_encoded(_value(line)).alias("pattern"), line.startswith("allow").alias("allow"))
+        return F.struct(_value(line).alias("pattern"), line.startswith("allow").alias("allow"))
 
     lines = F.regexp_extract_all(without_byte_order_mark(text), F.lit(_LINE_THAT_MATTERS), 1)
     blocks = F.regexp_extract_all(F.array_join(F.transform(lines, _tidy_line), ""), F.lit(_GROUP), 0)
     groups = bind(F.transform(blocks, lambda block: F.split(block, "\n")), binding)
     rule_lines = F.filter(F.flatten(groups), lambda line: line.rlike("(?s)^(?:dis)?allow:."))
-    return F.sort_array(F.transform(F.array_distinct(F.transform(rule_lines, rule)), _ready_to_match))
+    # Equal strings are found by hashing, while structs would be compared pair by pair.
+    distinct_lines = F.array_distinct(F.transform(rule_lines, percent_encoded))
+    return F.sort_array(F.transform(F.transform(distinct_lines, rule), _ready_to_match))
 
 
 def forbidding_pattern(rules: ColumnOrName, key: ColumnOrName) -> Column:
     """The Disallow pattern that decides against a URL key; null if it is permitted or ``rules`` is null."""
+    return bind(
+        path_and_query(key), lambda path: deciding_rule(rules, path), lambda rule: F.when(~rule.allow, rule.pattern)
+    )
+
 
-    def first_match(path: Column) -> Column:
-        def matches(rule: Column) -> Column:
-            wildcards_match = path.contains(rule.tail) & F.rlike(path, rule.regex)
-            return path.startswith(rule.head) & (rule.regex.isNull() | wildcards_match)
+def deciding_rule(rules: ColumnOrName, path: Column) -> Column:
+    """The first of ``rules`` that matches a key's path and query; null if none does."""
 
-        return F.get(F.filter(rules, matches), 0)
+    def matches(rule: Column) -> Column:
+        wildcards_match = path.contains(rule.tail) & F.rlike(path, rule.regex)
+        return path.startswith(rule.head) & (rule.regex.isNull() | wildcards_match)
 
-    return bind(path_and_query(key), first_match, lambda rule: F.when(~rule.allow, rule.pattern))
+    return F.get(F.filter(rules, matches), 0)
 
 
 def _value(line: Column) -> Column:

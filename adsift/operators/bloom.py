@@ -15,7 +15,8 @@ _WORDS = 8
 _KEYS_PER_BLOCK = 32
 
 # A filter that is broadcast has at most 16 MB of bits. Beyond 8 million keys it lets more rows through.
-_BROADCAST_BLOCKS = 1 << 18
+BROADCAST_BYTES = 16 << 20
+_BROADCAST_BLOCKS = BROADCAST_BYTES // (8 * _WORDS)
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:

@@ -10,6 +10,7 @@ from adsift.functions.urls import host_of, without_fragment
 from adsift.operators.chains import chain_depths, chain_ends
 from adsift.operators.joins import keep_keys, lookup_join
 from adsift.operators.pages import extract, extract_records, linked_keys, ready_to_read, with_url_key
+from adsift.operators.policy import AllowedDomains
 from adsift.operators.site import StoredSites, reached_pages
 from adsift.operators.sizing import spread
 from adsift.profiles import AD_BOARD, SiteProfile
@@ -40,13 +41,14 @@ def scrape_fetches(fetches: DataFrame, wanted: DataFrame, profile: SiteProfile =
 class Crawl:
     """A crawl over stored pages. Its steps take and return DataFrames of pages named by ``url_key``.
 
-    ``fetches`` is the fetch log or, if ``already_read``, what ``read_pages`` has made of it.
+    ``fetches`` is the fetch log or, if ``already_read``, what ``read_pages`` has made of it. Every body in it is
+    parsed, so narrow it first with ``operators.scope``.
     """
 
     def __init__(
         self,
         fetches: DataFrame,
-        domains: DataFrame,
+        domains: AllowedDomains,
         profile: SiteProfile = AD_BOARD,
         agent: str = DEFAULT_AGENT,
         already_read: bool = False,
@@ -54,7 +56,7 @@ class Crawl:
         self.fields = list(profile.fields)
         read = fetches if already_read else read_pages(fetches, profile)
         content = [*self.fields, "next_href", "ad_hrefs", "next_key", "ad_keys"]
-        self.sites = StoredSites(with_link_targets(read), domains, content, agent)
+        self.sites = StoredSites.of_log(with_link_targets(read), domains, content, agent)
 
     def start_pages(self, start_urls: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """The pages that each group's start ``url`` values lead to."""

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import bind
-from adsift.functions.robots import DEFAULT_AGENT, ROBOTS_PATH, forbidding_pattern, is_robots_file, robots_rules
+from adsift.functions.robots import DEFAULT_AGENT, ROBOTS_PATH, is_robots_file, robots_rules
 from adsift.functions.urls import host_of, origin_of, parent_domains
 from adsift.operators.joins import lookup_join
 from adsift.operators.pages import current_pages, is_success
+from adsift.operators.robots_index import RobotsIndex
 
 # Up to this many domains are tested as a literal list; longer lists are joined.
 _MAX_LITERAL_DOMAINS = 200
@@ -23,19 +24,17 @@ class AllowedDomains:
         self._domains = domains.where(F.col("domain_name") != "").select(F.lower("domain_name").alias("domain"))
 
     @cached_property
-    def _literal_test(self) -> Column | None:
+    def _suffixes(self) -> Column | None:
         suffixes = [f".{row.domain}" for row in self._domains.take(_MAX_LITERAL_DOMAINS + 1)]
-        if len(suffixes) > _MAX_LITERAL_DOMAINS:
-            return None
-        allowed = F.lit(suffixes).cast("array<string>")
-        onsite = bind(F.concat(F.lit("."), host_of("url_key")), lambda host: F.exists(allowed, host.endswith))
-        return F.coalesce(onsite, F.lit(False))
-
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add ``onsite``: whether the host of the row's ``url_key`` is allowed."""
-        if self._literal_test is not None:
-            return rows.withColumn("onsite", self._literal_test)
-        rows = rows.withColumn("_host", host_of("url_key"))
+        return None if len(suffixes) > _MAX_LITERAL_DOMAINS else F.lit(suffixes).cast("array<string>")
+
+    def mark(self, rows: DataFrame, host: Column | None = None) -> DataFrame:
+        """Add ``onsite``: whether the row's ``host``, by default that of its ``url_key``, is allowed."""
+        host = host_of("url_key") if host is None else host
+        if self._suffixes is not None:
+            onsite = bind(F.concat(F.lit("."), host), lambda dotted: F.exists(self._suffixes, dotted.endswith))
+            return rows.withColumn("onsite", F.coalesce(onsite, F.lit(False)))
+        rows = rows.withColumn("_host", host)
         allowed_hosts = (
             rows.select("_host")
             .distinct()
@@ -68,19 +67,10 @@ def current_rules(fetches: DataFrame, agent: str = DEFAULT_AGENT) -> DataFrame:
     return rules_by_origin(current_pages(robots_fetches(fetches), rules_of_fetch(agent)))
 
 
-def mark_permitted(rows: DataFrame, rules: DataFrame, hot_origins: Mapping[int, int] | None = None) -> DataFrame:
-    """Add ``permitted``: whether the ``rules`` of its origin let a crawler request the row's ``url_key``."""
-    return (
-        lookup_join(rows.withColumn("origin", origin_of("url_key")), rules, "origin", hot_keys=hot_origins)
-        .withColumn("permitted", F.isnull(forbidding_pattern("rules", "url_key")))
-        .drop("origin", "rules")
-    )
-
-
 def mark_refusal(
     rows: DataFrame,
     domains: AllowedDomains,
-    rules: DataFrame,
+    robots: RobotsIndex,
     is_start: Column | None = None,
     hot_origins: Mapping[int, int] | None = None,
 ) -> DataFrame:
@@ -92,5 +82,5 @@ def mark_refusal(
     refusal = (
         F.when(F.isnull("url_key"), "invalid").when(~onsite, "offsite").when(~F.col("permitted"), "robots")
     )
-    marked = mark_permitted(domains.mark(rows), rules, hot_origins)
+    marked = robots.mark(domains.mark(rows), hot_origins)
     return marked.withColumn("refusal", refusal).drop("onsite", "permitted")

@@ -1,6 +1,6 @@
 """The stored pages as a stand-in for the live sites: requesting a URL becomes a join."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -10,38 +10,42 @@ from adsift.functions.expressions import ColumnOrName
 from adsift.functions.robots import DEFAULT_AGENT
 from adsift.functions.urls import host_of, origin_of, resolve_href, url_key
 from adsift.operators.chains import chain_ends
-from adsift.operators.joins import NO_HOT_KEYS, find_hot_keys, lookup_join, measured
+from adsift.operators.joins import NO_HOT_KEYS, find_hot_keys, indexed_join, lookup_join
 from adsift.operators.pages import current_pages, is_redirect, is_success
 from adsift.operators.policy import AllowedDomains, mark_refusal, rules_by_origin, rules_of_fetch
+from adsift.operators.robots_index import RobotsIndex
 from adsift.operators.sizing import fits_broadcast
 from adsift.sources.storage import materialize, materialize_bucketed
+from adsift.sources.url_index import UrlIndex
 
 MAX_REDIRECTS = 20
 
 
 class StoredSites:
-    """The current page of every URL in a fetch log, under a crawl's domain and robots rules.
+    """The current ``pages`` of some sites, each with the ``rules`` of a robots file, under a crawl's policy."""
 
-    The log is scanned once, when the object is made. ``pages`` keeps no bodies, only the ``content`` columns
-    that the caller has derived from them, so all later steps work on a small fraction of the data.
-    """
+    def __init__(self, pages: DataFrame, domains: AllowedDomains):
+        self.pages, self._domains = pages, domains
+        self._robots = RobotsIndex(rules_by_origin(pages))
+        # Requests go where the pages are, so the largest origins are looked for once and not per lookup.
+        needs_salt = not fits_broadcast(self._robots.origins)
+        self._hot_origins = find_hot_keys(pages, origin_of("url_key")) if needs_salt else None
 
-    def __init__(
-        self,
+    @classmethod
+    def of_log(
+        cls,
         fetches: DataFrame,
-        domains: DataFrame,
+        domains: AllowedDomains,
         content: Sequence[ColumnOrName] = (),
         agent: str = DEFAULT_AGENT,
-    ):
-        self.pages = materialize(current_pages(fetches, "url", "location", rules_of_fetch(agent), *content))
-        self._domains = AllowedDomains(domains)
-        self._rules = measured(rules_by_origin(self.pages))
-        # Requests go where the pages are, so the largest origins are looked for once and not per lookup.
-        self._hot_origins = None if fits_broadcast(self._rules) else find_hot_keys(self.pages, origin_of("url_key"))
+    ) -> "StoredSites":
+        """Scan a fetch log once. ``pages`` keeps no bodies, only the ``content`` columns that the caller has derived
+        from them, so all later steps work on a small fraction of the data."""
+        return cls(materialize(current_pages(fetches, "url", "location", rules_of_fetch(agent), *content)), domains)
 
     def screen(self, requests: DataFrame, is_start: Column | None = None) -> DataFrame:
         """Add ``refusal``: ``invalid``, ``offsite``, ``robots`` or null, by the row's ``url_key``."""
-        return mark_refusal(requests, self._domains, self._rules, is_start, self._hot_origins)
+        return mark_refusal(requests, self._domains, self._robots, is_start, self._hot_origins)
 
     def lookup(self, requests: DataFrame, is_start: Column | None = None, distinct: bool = False) -> DataFrame:
         """Add what a crawler would get for each row's ``url_key``: ``outcome``, ``final_key``, ``fetch_id``.
@@ -50,8 +54,7 @@ class StoredSites:
         of a redirect is screened again. ``final_key`` is the page reached, or the key found missing.
         Requests that are known to be ``distinct`` are not searched for hot keys.
         """
-        found = lookup_join(requests, self._destinations, "url_key", hot_keys=NO_HOT_KEYS if distinct else None)
-        screened = self.screen(found, is_start)
+        screened = self.screen(self._with_destinations(requests, NO_HOT_KEYS if distinct else None), is_start)
         admitted = F.isnull("refusal")
         return screened.withColumns(
             {
@@ -61,32 +64,50 @@ class StoredSites:
             }
         ).drop("refusal")
 
+    def _with_destinations(self, requests: DataFrame, hot_keys: Mapping[int, int] | None) -> DataFrame:
+        return lookup_join(requests, self._destinations, "url_key", hot_keys=hot_keys)
+
     @cached_property
     def _destinations(self) -> DataFrame:
         """The end of an admitted request, for every stored key. If large, it is shuffled once for all lookups."""
-        direct = self.pages.where(~is_redirect()).select(
-            "url_key",
-            F.lit("landed").alias("outcome"),
-            F.col("url_key").alias("final_key"),
-            "fetch_id",
-            "status",
-        )
-        redirected = redirect_destinations(self.pages, self.screen).select(
-            "url_key", "outcome", "final_key", "fetch_id", F.col("final_status").alias("status")
-        )
-        outcome = F.col("outcome")
-        destinations = direct.unionByName(redirected).select(
-            "url_key",
-            F.when(outcome != "landed", outcome)
-            .when(is_success(), "ok")
-            .otherwise("http_error")
-            .alias("outcome"),
-            "final_key",
-            "fetch_id",
-        )
+        redirected = _redirected(redirect_destinations(self.pages, self.screen))
+        destinations = _direct(self.pages).unionByName(redirected)
         return destinations if fits_broadcast(destinations) else materialize_bucketed(destinations, "url_key")
 
 
+class IndexedSites(StoredSites):
+    """Sites whose pages stay in the buckets of a ``UrlIndex``. Only requests, redirects and robots rules are moved."""
+
+    def __init__(self, index: UrlIndex, domains: AllowedDomains, agent: str = DEFAULT_AGENT):
+        super().__init__(index.pages().withColumn("rules", rules_of_fetch(agent)).drop("html"), domains)
+
+    def _with_destinations(self, requests: DataFrame, hot_keys: Mapping[int, int] | None) -> DataFrame:
+        requests = materialize(requests)
+        hot_keys = find_hot_keys(requests, "url_key") if hot_keys is None else hot_keys
+        end = F.struct("outcome", "final_key", "fetch_id")
+        direct, redirected = _direct(self.pages), self._redirects.select("url_key", end.alias("redirected"))
+        found = lookup_join(requests, redirected, "url_key", hot_keys=hot_keys)
+        found = indexed_join(found, direct.select("url_key", end.alias("direct")), "url_key", hot_keys=hot_keys)
+        return found.withColumn("end", F.coalesce("redirected", "direct")).select(*requests.columns, "end.*")
+
+    @cached_property
+    def _redirects(self) -> DataFrame:
+        return materialize(_redirected(redirect_destinations(self.pages, self.screen, indexed_join)))
+
+
+def _direct(pages: DataFrame) -> DataFrame:
+    """``outcome``, ``final_key`` and ``fetch_id`` for the ``url_key`` of each page that does not redirect."""
+    outcome = F.when(is_success(), "ok").otherwise("http_error").alias("outcome")
+    return pages.where(~is_redirect()).select("url_key", outcome, F.col("url_key").alias("final_key"), "fetch_id")
+
+
+def _redirected(destinations: DataFrame) -> DataFrame:
+    """The same for the rows of ``redirect_destinations``."""
+    outcome = F.when(F.col("outcome") != "landed", F.col("outcome")).when(is_success(), "ok").otherwise("http_error")
+    landed = destinations.withColumnRenamed("final_status", "status")
+    return landed.select("url_key", outcome.alias("outcome"), "final_key", "fetch_id")
+
+
 def reached_pages(looked_up: DataFrame, *groups: str) -> DataFrame:
     """The distinct ``url_key`` of the pages that lookups ended on successfully, per group."""
     return looked_up.where(F.col("outcome") == "ok").select(*groups, F.col("final_key").alias("url_key")).distinct()
@@ -97,7 +118,9 @@ def _refuse_invalid(targets: DataFrame) -> DataFrame:
 
 
 def redirect_destinations(
-    pages: DataFrame, screen: Callable[[DataFrame], DataFrame] = _refuse_invalid
+    pages: DataFrame,
+    screen: Callable[[DataFrame], DataFrame] = _refuse_invalid,
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = lookup_join,
 ) -> DataFrame:
     """One row per redirect among the current ``pages``, with the end of its chain.
 
@@ -110,7 +133,7 @@ def redirect_destinations(
     )
     stored = pages.select("url_key", "fetch_id", "status", is_redirect().alias("redirects"))
     admitted = F.isnull("refusal")
-    links = screen(lookup_join(targets, stored, "url_key")).select(
+    links = screen(join(targets, stored, "url_key")).select(
         "node",
         F.when(admitted & F.col("redirects"), F.col("url_key")).alias("next"),
         F.lit(1).cast("bigint").alias("steps"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsift.functions.times import MINUTE, slot_start
+from adsift.operators.numbering import with_row_index
 from adsift.sources.storage import materialize
 
 
@@ -24,6 +25,27 @@ def newest(
     return grouped.select([f"_newest.{name}" if name in taken else name for name in rows.columns])
 
 
+def runs_of_equal_state(rows: DataFrame, key: str, order: Sequence[str], state: str) -> DataFrame:
+    """One row per maximal run of a ``key``'s rows with equal ``state``. ``order`` must tell a key's rows apart.
+
+    A run has its ``first`` and ``last`` row as structs, its number of ``rows``, and whether it ``is_latest``. Rows are
+    numbered by two parallel sorts, one of them by state as well. The two numbers advance together exactly within a
+    run, so their difference names it, and a key may have any number of rows, even in one instant.
+    """
+    numbered = with_row_index(with_row_index(rows, [key, *order], "_place"), [key, state, "_place"], "_place_in_state")
+    row = F.struct(*[name for name in rows.columns if name not in (key, state)])
+    runs = materialize(
+        numbered.groupBy(key, state, (F.col("_place") - F.col("_place_in_state")).alias("_run")).agg(
+            F.min_by(row, "_place").alias("first"),
+            F.max_by(row, "_place").alias("last"),
+            F.count("*").alias("rows"),
+            F.max("_place").alias("_end"),
+        )
+    )
+    latest = runs.groupBy(key).agg(F.max("_end").alias("_end")).select("_end", F.lit(True).alias("is_latest"))
+    return runs.join(latest, "_end", "left").fillna({"is_latest": False}).drop("_run", "_end")
+
+
 def as_of_join(
     events: DataFrame, versions: DataFrame, key: str, time: str, forward: bool = False
 ) -> DataFrame:

@@ -31,8 +31,9 @@ def broken_ad_links(
     spark: SparkSession, data_dir: str, spider: str = "main", profile: SiteProfile = AD_BOARD
 ) -> DataFrame:
     """List every ad anchor that the full crawl loses, with its listing page and the reason."""
-    crawl = open_crawl(spark, data_dir, profile.without_fields())
-    listings = crawl.listings(crawl.start_pages(start_urls_of(spark, data_dir, spider)))
+    starts = start_urls_of(spark, data_dir, spider)
+    crawl = open_crawl(spark, data_dir, starts, profile.without_fields())
+    listings = crawl.listings(crawl.start_pages(starts))
     lost = crawl.sites.lookup(crawl.ad_links(listings)).where(F.col("outcome") != "ok")
     return lost.select(F.col("page_key").alias("listing_key"), "link_no", "href", "outcome")
 
@@ -45,7 +46,7 @@ def orphan_ad_pages(
     The reason is ``offsite`` or ``robots`` for blocked ones, ``unreached`` if another stored page has an ad
     link straight to them, and otherwise ``unlinked``.
     """
-    crawl = open_crawl(spark, data_dir, profile)
+    crawl = open_crawl(spark, data_dir, None, profile)
     found = crawl.ad_pages(crawl.listings(crawl.start_pages(start_urls_of(spark, data_dir, spider))))
     stored_ads = crawl.sites.pages.dropna(how="all", subset=crawl.fields).select("url_key")
     linked = (
@@ -65,8 +66,9 @@ def pagination_ends(
     spark: SparkSession, data_dir: str, spider: str = "main", profile: SiteProfile = AD_BOARD
 ) -> DataFrame:
     """Report for each start page how many listing pages its pagination visits, where it stops, and why."""
-    crawl = open_crawl(spark, data_dir, profile.without_fields())
-    return crawl.pagination_ends(crawl.start_pages(start_urls_of(spark, data_dir, spider)))
+    starts = start_urls_of(spark, data_dir, spider)
+    crawl = open_crawl(spark, data_dir, starts, profile.without_fields())
+    return crawl.pagination_ends(crawl.start_pages(starts))
 
 
 def search_page_gaps(spark: SparkSession, data_dir: str, parameter: str = "page") -> DataFrame:
@@ -133,8 +135,8 @@ def crawl_stats(
     Per kind and outcome, ``requests`` counts every link, ``urls`` the distinct URL keys among them, and
     ``pages`` the distinct stored pages that they end on.
     """
-    crawl = open_crawl(spark, data_dir, profile.without_fields())
     start_urls = start_urls_of(spark, data_dir, spider)
+    crawl = open_crawl(spark, data_dir, start_urls, profile.without_fields())
     listings = crawl.listings(crawl.start_pages(start_urls))
     requests = (
         start_urls.select(F.lit("start").alias("kind"), url_key("url").alias("url_key"))

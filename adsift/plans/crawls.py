@@ -1,6 +1,7 @@
 """Whole crawls over the stored pages, from start URLs to a feed or workbooks.
 
 The plain lists ``start_urls`` and ``domains`` take the place of the tables ``start_urls`` and ``allowed_domains``.
+``store_dir``, the folder ``store`` that ``compact_page_store`` wrote, takes the place of ``page_fetches``.
 """
 
 from collections.abc import Sequence
@@ -14,13 +15,17 @@ from adsift.functions.urls import host_of
 from adsift.operators.crawl import Crawl, scrape_fetches
 from adsift.operators.graphs import shortest_depths
 from adsift.operators.pages import linked_key, with_url_key
+from adsift.operators.policy import AllowedDomains
 from adsift.operators.records import explode_pieces, new_contacts
+from adsift.operators.scope import fetches_in_scope, pages_in_scope
 from adsift.operators.site import StoredSites
 from adsift.profiles import AD_BOARD, AD_FIELDS, SiteProfile
 from adsift.sources.feeds import check_feed_format, write_feed
+from adsift.sources.host_store import HostStore
 from adsift.sources.storage import Folder, materialize, output_folder, publish_table
 from adsift.sources.tables import read_table
-from adsift.sources.workbooks import MAX_DATA_ROWS, write_workbooks
+from adsift.sources.workbook_sink import MAX_DATA_ROWS
+from adsift.sources.workbooks import write_workbooks
 
 __all__ = [
     "crawl_ads",
@@ -40,13 +45,19 @@ LISTING_SPIDERS = ("main", "links")
 def open_crawl(
     spark: SparkSession,
     data_dir: str,
+    start_urls: DataFrame | None,
     profile: SiteProfile = AD_BOARD,
     agent: str = DEFAULT_AGENT,
     domains: Sequence[str] | None = None,
+    store_dir: str | None = None,
 ) -> Crawl:
-    """Read all stored pages, ready to be crawled within the allowed domains."""
-    fetches = read_table(spark, data_dir, "page_fetches")
-    return Crawl(fetches, domains_of(spark, data_dir, domains), profile, agent)
+    """Parse the current pages that a crawl from ``start_urls`` may visit, or without those the ones of all hosts."""
+    allowed = AllowedDomains(domains_of(spark, data_dir, domains))
+    if store_dir:
+        pages = pages_in_scope(HostStore(spark, Folder(spark.sparkContext, store_dir)), allowed, start_urls)
+    else:
+        pages = fetches_in_scope(read_table(spark, data_dir, "page_fetches"), allowed, start_urls)
+    return Crawl(pages, allowed, profile, agent)
 
 
 def start_urls_of(spark: SparkSession, data_dir: str, *spiders: str, urls: Sequence[str] | None = None) -> DataFrame:
@@ -74,15 +85,16 @@ def crawl_ads(
     agent: str = DEFAULT_AGENT,
     start_urls: Sequence[str] | None = None,
     domains: Sequence[str] | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Run the full crawl through pagination and ad links, and write one record per ad page to ``feed``.
 
     A link that fails drops only itself. An ad counts once, however often or by whichever redirect it is
-    reached.
+    reached. Older fetches and the pages of other sites are never parsed.
     """
     check_feed_format(feed_format)
-    crawl = open_crawl(spark, data_dir, profile, agent, domains)
-    ads = crawl.ads(start_urls_of(spark, data_dir, spider, urls=start_urls))
+    starts = start_urls_of(spark, data_dir, spider, urls=start_urls)
+    ads = open_crawl(spark, data_dir, starts, profile, agent, domains, store_dir).ads(starts)
     return _export(ads.drop("url_key"), output_folder(spark, output_dir, "crawl_ads"), feed_format)
 
 
@@ -96,12 +108,13 @@ def crawl_links(
     agent: str = DEFAULT_AGENT,
     start_urls: Sequence[str] | None = None,
     domains: Sequence[str] | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Walk the pagination and write every ad href to ``feed`` as found: unresolved, unfiltered, repeats kept."""
     check_feed_format(feed_format)
-    crawl = open_crawl(spark, data_dir, profile.without_fields(), agent, domains)
-    listings = crawl.listings(crawl.start_pages(start_urls_of(spark, data_dir, spider, urls=start_urls)))
-    hrefs = crawl.ad_links(listings).select("href")
+    starts = start_urls_of(spark, data_dir, spider, urls=start_urls)
+    crawl = open_crawl(spark, data_dir, starts, profile.without_fields(), agent, domains, store_dir)
+    hrefs = crawl.ad_links(crawl.listings(crawl.start_pages(starts))).select("href")
     return _export(hrefs, output_folder(spark, output_dir, "crawl_links"), feed_format)
 
 
@@ -119,7 +132,7 @@ def scrape_content(
     """Scrape the ads that the start URLs name, following no link, and write their fields to ``feed``."""
     check_feed_format(feed_format)
     fetches = read_table(spark, data_dir, "page_fetches")
-    sites = StoredSites(fetches, domains_of(spark, data_dir, domains), agent=agent)
+    sites = StoredSites.of_log(fetches, AllowedDomains(domains_of(spark, data_dir, domains)), agent=agent)
     requests = with_url_key(start_urls_of(spark, data_dir, spider, urls=start_urls)).select("url_key").distinct()
     reached = sites.lookup(requests, is_start=F.lit(True), distinct=True).where(F.col("outcome") == "ok")
     records = scrape_fetches(fetches, reached.select("fetch_id").distinct(), profile).select(*profile.fields)
@@ -141,11 +154,8 @@ def scrape_harvested_links(
     check_feed_format(feed_format)
     output = output_folder(spark, output_dir, "scrape_harvested_links")
     fetches = read_table(spark, data_dir, "page_fetches")
-    sites = StoredSites(fetches, domains_of(spark, data_dir), agent=agent)
-    links = read_table(spark, data_dir, "link_records")
-    links = links.distinct().withColumn(
-        "url_key", linked_key("href", "page_url")
-    )
+    sites = StoredSites.of_log(fetches, AllowedDomains(domains_of(spark, data_dir)), agent=agent)
+    links = read_table(spark, data_dir, "link_records").distinct().withColumn("url_key", linked_key("href", "page_url"))
     links = materialize(sites.lookup(links))
     publish_table(
         links.where(F.col("outcome") != "ok").select("link_id", "page_url", "href", "outcome"), output / "rejected"
@@ -168,13 +178,14 @@ def crawl_to_phone_workbooks(
     agent: str = DEFAULT_AGENT,
     start_urls: Sequence[str] | None = None,
     domains: Sequence[str] | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Run the full crawl and write every advertiser's phones to ``workbooks``, one per row.
 
     An ad without a number keeps one row, so every crawled ad appears.
     """
-    crawl = open_crawl(spark, data_dir, profile, agent, domains)
-    ads = crawl.ads(start_urls_of(spark, data_dir, spider, urls=start_urls))
+    starts = start_urls_of(spark, data_dir, spider, urls=start_urls)
+    ads = open_crawl(spark, data_dir, starts, profile, agent, domains, store_dir).ads(starts)
     ads = materialize(ads.drop("url_key"))
     phones = explode_pieces(ads)
     target = output_folder(spark, output_dir, "crawl_to_phone_workbooks") / "workbooks"
@@ -190,16 +201,16 @@ def deliver_new_contacts(
     max_rows: int = MAX_DATA_ROWS,
     start_urls: Sequence[str] | None = None,
     domains: Sequence[str] | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Run the full crawl and write to ``workbooks`` only the phones that no earlier crawl found.
 
     An ad that shows any phone of the table ``opt_outs`` is left out whole. Each new phone comes once, as
     written in the ad with the least link, and with the number of ``ads`` that show it.
     """
-    crawl = open_crawl(spark, data_dir, domains=domains)
-    ads = crawl.ads(start_urls_of(spark, data_dir, spider, urls=start_urls))
-    earlier = read_table(spark, data_dir, "ad_records")
-    opt_outs = read_table(spark, data_dir, "opt_outs")
+    earlier, opt_outs = read_table(spark, data_dir, "ad_records"), read_table(spark, data_dir, "opt_outs")
+    starts = start_urls_of(spark, data_dir, spider, urls=start_urls)
+    ads = open_crawl(spark, data_dir, starts, domains=domains, store_dir=store_dir).ads(starts)
     contacts = materialize(new_contacts(ads.select(*AD_FIELDS), earlier, opt_outs))
     target = output_folder(spark, output_dir, "deliver_new_contacts") / "workbooks"
     write_workbooks(contacts, target, contacts.columns, ["phone_key"], max_rows=max_rows)
@@ -208,9 +219,10 @@ def deliver_new_contacts(
 
 def follow_pagination(spark: SparkSession, data_dir: str, profile: SiteProfile = AD_BOARD) -> DataFrame:
     """Find every listing page that each spider reaches, with the fewest next-page links that it takes."""
-    crawl = open_crawl(spark, data_dir, profile.without_fields())
-    starts = crawl.start_pages(start_urls_of(spark, data_dir, *LISTING_SPIDERS), ["spider"])
-    return crawl.listings(starts, ["spider"]).withColumn("depth", F.col("depth").cast("int"))
+    starts = start_urls_of(spark, data_dir, *LISTING_SPIDERS)
+    crawl = open_crawl(spark, data_dir, starts, profile.without_fields())
+    listings = crawl.listings(crawl.start_pages(starts, ["spider"]), ["spider"])
+    return listings.withColumn("depth", F.col("depth").cast("int"))
 
 
 def crawl_similar_ads(
@@ -220,8 +232,9 @@ def crawl_similar_ads(
 
     ``distance`` is the fewest such links from an ad that a listing shows.
     """
-    crawl = open_crawl(spark, data_dir, profile)
-    listings = crawl.listings(crawl.start_pages(start_urls_of(spark, data_dir, spider)))
+    starts = start_urls_of(spark, data_dir, spider)
+    crawl = open_crawl(spark, data_dir, starts, profile)
+    listings = crawl.listings(crawl.start_pages(starts))
     followed = crawl.sites.lookup(crawl.ad_links()).where(F.col("outcome") == "ok")
     edges = materialize(followed.select("page_key", "final_key").toDF("source", "target"))
     listed = edges.join(listings.select(F.col("url_key").alias("source")), "source", "left_semi")

@@ -1,18 +1,23 @@
 """The URLs of a crawl: resolving, identifying, filtering and looking them up, and what to download next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import DEFAULT_AGENT
 from adsift.functions.urls import host_of, page_base, resolve_href, url_key
 from adsift.operators.download import MAX_CONCURRENT_REQUESTS
-from adsift.operators.joins import lookup_join, measured
+from adsift.operators.joins import lookup_join
 from adsift.operators.numbering import with_index_in_group, with_row_index
 from adsift.operators.pages import FETCH_ORDER, MAX_RETRIES, RETRYABLE_STATUSES, current_pages, is_success, with_url_key
-from adsift.operators.policy import AllowedDomains, current_rules, mark_permitted
-from adsift.operators.site import StoredSites, redirect_destinations
-from adsift.sources.storage import materialize, output_folder, publish_table
+from adsift.operators.policy import AllowedDomains, current_rules
+from adsift.operators.robots_index import RobotsIndex
+from adsift.operators.site import IndexedSites, StoredSites, redirect_destinations
+from adsift.sources.host_store import HostStore
+from adsift.sources.storage import Folder, materialize, output_folder, publish_table
 from adsift.sources.tables import read_table
+from adsift.sources.url_index import UrlIndex
 
 __all__ = [
     "seed_urls",
@@ -47,12 +52,23 @@ def seed_urls(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     )
 
 
-def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the fetch log to each URL's newest fetch. A later error hides an earlier success."""
+def page_scan(
+    spark: SparkSession, data_dir: str, hosts: Sequence[str] | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Reduce the fetch log to each URL's newest fetch, on all or some ``hosts``. A later error hides a success.
+
+    With ``store_dir``, the folder ``store`` of ``compact_page_store``, that is a scan without a shuffle, and it
+    opens only the partitions of those hosts.
+    """
     size = F.octet_length("html").cast("bigint").alias("html_bytes")
-    fetches = read_table(spark, data_dir, "page_fetches")
-    pages = current_pages(fetches, "url", "location", size)
-    return pages.select("url_key", "fetch_id", "url", "status", "location", "fetched_at", "html_bytes")
+    is_wanted = F.lit(True) if hosts is None else F.col("url_host").isin([host.lower() for host in hosts])
+    if store_dir:
+        store = HostStore(spark, Folder(spark.sparkContext, store_dir))
+        pages = store.current_pages(None if hosts is None else store.hosts().where(is_wanted)).select("*", size)
+    else:
+        pages = current_pages(read_table(spark, data_dir, "page_fetches"), "url", "location", size)
+        pages = pages.withColumn("url_host", host_of("url_key"))
+    return pages.where(is_wanted).select("url_key", "fetch_id", "url", "status", "location", "fetched_at", "html_bytes")
 
 
 def filter_http_success(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +126,9 @@ def parse_robots(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT)
 
 def filter_robots(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT) -> DataFrame:
     """Keep the requests that their origin's current robots file permits, on any domain."""
-    fetches = read_table(spark, data_dir, "page_fetches")
-    rules = measured(current_rules(fetches, agent))
-    requests = read_table(spark, data_dir, "crawl_requests")
-    requests = with_url_key(requests).select("request_id", "url_key")
-    return mark_permitted(requests.distinct(), rules).where(F.col("permitted")).select("request_id", "url_key")
+    robots = RobotsIndex(materialize(current_rules(read_table(spark, data_dir, "page_fetches"), agent)))
+    requests = with_url_key(read_table(spark, data_dir, "crawl_requests")).select("request_id", "url_key")
+    return robots.mark(requests.distinct()).where(F.col("permitted")).drop("permitted")
 
 
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +138,14 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     return redirect_destinations(pages).drop("fetch_id")
 
 
-def follow_links(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT) -> DataFrame:
-    """Pair each request with the stored page that it leads to, or say why a crawler would get none."""
-    found = _stored_sites(spark, data_dir, agent).lookup(canonical_url(spark, data_dir))
+def follow_links(
+    spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT, index_dir: str | None = None
+) -> DataFrame:
+    """Pair each request with the stored page that it leads to, or say why a crawler would get none.
+
+    With ``index_dir`` the current pages are kept there from run to run, and only the log's new files are read.
+    """
+    found = _stored_sites(spark, data_dir, agent, index_dir).lookup(canonical_url(spark, data_dir))
     page_key = F.when(F.isnotnull("fetch_id"), F.col("final_key"))
     return found.select("request_id", "outcome", page_key.alias("final_key"), "fetch_id")
 
@@ -137,10 +156,12 @@ def next_fetch_batches(
     output_dir: str | None = None,
     batch_size: int = MAX_CONCURRENT_REQUESTS,
     agent: str = DEFAULT_AGENT,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Plan the next downloads, written to ``fetch_list``: admissible URLs that have no stored page.
 
     Hosts take turns, each with its longest-waiting URL first, so that no batch hammers one host needlessly.
+    ``index_dir`` is as in ``follow_links``.
     """
     requests = read_table(spark, data_dir, "crawl_requests")
     queued = (
@@ -149,7 +170,7 @@ def next_fetch_batches(
         .agg(F.min("queued_at").alias("queued_at"))
     )
     missing = (
-        _stored_sites(spark, data_dir, agent)
+        _stored_sites(spark, data_dir, agent, index_dir)
         .lookup(queued)
         .where(F.col("outcome") == "missing")
         .groupBy(F.col("final_key").alias("url_key"))
@@ -200,7 +221,10 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored_sites(spark: SparkSession, data_dir: str, agent: str) -> StoredSites:
-    fetches = read_table(spark, data_dir, "page_fetches")
-    domains = read_table(spark, data_dir, "allowed_domains")
-    return StoredSites(fetches, domains, agent=agent)
+def _stored_sites(spark: SparkSession, data_dir: str, agent: str, index_dir: str | None) -> StoredSites:
+    domains = AllowedDomains(read_table(spark, data_dir, "allowed_domains"))
+    if not index_dir:
+        return StoredSites.of_log(read_table(spark, data_dir, "page_fetches"), domains, agent=agent)
+    index = UrlIndex(spark, Folder(spark.sparkContext, index_dir))
+    index.update(f"{data_dir}/page_fetches.parquet")
+    return IndexedSites(index, domains, agent)

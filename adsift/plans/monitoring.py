@@ -11,7 +11,8 @@ from adsift.functions.urls import origin_of, parameter_name, query_pairs, withou
 from adsift.operators.download import MAX_CONCURRENT_REQUESTS, MAX_REQUESTS_PER_HOST
 from adsift.operators.joins import lookup_join, measured
 from adsift.operators.pages import FETCH_ORDER, current_pages, extract, is_success, with_url_key
-from adsift.operators.policy import mark_permitted, rules_by_origin, rules_of_fetch
+from adsift.operators.policy import rules_by_origin, rules_of_fetch
+from adsift.operators.robots_index import RobotsIndex
 from adsift.operators.versions import as_of_join, count_changes, newest
 from adsift.plans.extraction import successful_fetches
 from adsift.profiles import AD_BOARD, SiteProfile
@@ -115,7 +116,7 @@ def robots_compliance_audit(spark: SparkSession, data_dir: str, agent: str = DEF
         .select(*in_force.columns, forbidding_pattern("rules", "url_key").alias("pattern"))
         .where(F.isnotnull("pattern"))
     )
-    today = mark_permitted(forbidden, rules_by_origin(newest(files, ["url_key"], FETCH_ORDER)))
+    today = RobotsIndex(rules_by_origin(newest(files, ["url_key"], FETCH_ORDER))).mark(forbidden)
     return today.select(*forbidden.columns, F.col("permitted").alias("permitted_now"))
 
 

@@ -15,11 +15,12 @@ from adsift.operators.records import CONTACT_FIELDS, RECORD_ORDER, explode_phone
 from adsift.operators.versions import newest
 from adsift.plans.crawls import open_crawl, start_urls_of
 from adsift.profiles import AD_FIELDS
+from adsift.sources.host_store import HostStore
 from adsift.sources.storage import Folder, materialize, output_folder, publish_table
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import read_table
 
-__all__ = ["page_store_merge", "ad_records_upsert", "recrawl_and_merge", "erase_opt_outs"]
+__all__ = ["compact_page_store", "page_store_merge", "ad_records_upsert", "recrawl_and_merge", "erase_opt_outs"]
 
 _PAGE_STORE = """
     url_key string,
@@ -43,6 +44,25 @@ def arrival_batches(rows: DataFrame, arrived_at: str, batches: int) -> Iterator[
         yield rows.where(is_within(arrived_at, start, start + length - 1))
 
 
+def compact_page_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Compact the fetch log into ``store``, split by host, and return the page versions that the store holds.
+
+    A version is a run of a URL's fetches with equal status, location and body, and only its last fetch is kept.
+    Crawls that are given the store as ``store_dir`` read just the current pages of the hosts that they may visit.
+    Fetches without a URL key go to ``rejected``. A rerun replaces the store as a whole, and the log is only read.
+    """
+    fetches = read_table(spark, data_dir, "page_fetches")
+    output = output_folder(spark, output_dir, "compact_page_store")
+    store = HostStore(spark, output / "store")
+    store.replace(fetches, buckets)
+    publish_table(fetches.where(F.isnull(url_key("url"))).distinct(), output / "rejected")
+    digest = F.sha2("html", 256).alias("html_sha256")
+    columns = ["fetch_id", "url_key", "url_host", "status", digest, "first_fetched_at", "fetched_at", "fetches"]
+    return store.versions().select(columns)
+
+
 def page_store_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -135,9 +155,10 @@ def recrawl_and_merge(
         "url_key", *AD_FIELDS, F.lit("not_seen").alias("change_kind")
     )
     table = StoredTable(spark, output_folder(spark, output_dir, "recrawl_and_merge") / "ads", known.schema)
+    starts = start_urls_of(spark, data_dir, spider)
+    fresh = open_crawl(spark, data_dir, starts).ads(starts)
     if table.version < 0:
         table.replace(known)
-    fresh = open_crawl(spark, data_dir).ads(start_urls_of(spark, data_dir, spider))
 
     def side(ads: DataFrame, name: str) -> DataFrame:
         return ads.select("url_key", F.struct("link", F.struct(*CONTACT_FIELDS).alias("contact")).alias(name))

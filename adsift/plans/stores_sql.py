@@ -2,6 +2,23 @@
 
 from adsift.plans.shared_sql import FETCHES, MENTIONS, RECORDS, phone_keys
 
+COMPACT_PAGE_STORE = f"""
+WITH compared AS (
+    SELECT *, [status::VARCHAR, location, html] IS DISTINCT FROM lag([status::VARCHAR, location, html]) OVER history
+        AS is_new
+    FROM {FETCHES}
+    WINDOW history AS (PARTITION BY url_key ORDER BY fetched_at, fetch_id)
+), numbered AS (
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY url_key ORDER BY fetched_at, fetch_id) AS version_no
+    FROM compared
+)
+SELECT fetch_id, url_key, regexp_extract(url_key, '://(?:[^/]*@)?([^/:]*)', 1) AS url_host, status,
+    sha256(html) AS html_sha256, min(fetched_at) OVER run AS first_fetched_at, fetched_at, count(*) OVER run AS fetches
+FROM numbered
+WINDOW run AS (PARTITION BY url_key, version_no)
+QUALIFY row_number() OVER (PARTITION BY url_key, version_no ORDER BY fetched_at DESC, fetch_id DESC) = 1
+"""
+
 PAGE_STORE_MERGE = f"""
 SELECT url_key,
     last(f.fetch_id ORDER BY fetched_at, f.fetch_id) AS fetch_id,

@@ -8,6 +8,7 @@ from adsift.functions.times import HOUR, micros, micros_between
 from adsift.operators.joins import lookup_join
 from adsift.operators.pages import with_url_key
 from adsift.operators.policy import AllowedDomains, current_rules, mark_refusal
+from adsift.operators.robots_index import RobotsIndex
 from adsift.operators.versions import as_of_join
 from adsift.sources.storage import materialize, output_folder
 from adsift.sources.stored_table import StoredTable
@@ -35,7 +36,7 @@ def stream_admit_requests(
     output = output_folder(spark, output_dir, "stream_admit_requests")
     domains = AllowedDomains(read_table(spark, data_dir, "allowed_domains"))
     fetches = read_table(spark, data_dir, "page_fetches")
-    rules = materialize(current_rules(fetches, agent))
+    robots = RobotsIndex(materialize(current_rules(fetches, agent)))
     check_table(spark, data_dir, "crawl_requests")
     requests = (
         spark.readStream.schema(CRAWL_REQUESTS)
@@ -48,7 +49,7 @@ def stream_admit_requests(
     queue = StoredTable(spark, output / "queue", requests.schema)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        admitted = mark_refusal(batch, domains, rules).where(F.isnull("refusal"))
+        admitted = mark_refusal(batch, domains, robots).where(F.isnull("refusal"))
         queue.upsert(admitted.select(batch.columns), batch_id)
 
     for_each_batch(unseen, admit, output, poll_seconds)

@@ -114,6 +114,13 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, jobs):
+    """How many rows these Spark jobs wrote to shuffles."""
+    context = spark.sparkContext
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def spark_jobs(spark):
     """Yields a list that holds, after the block, the ids of the Spark jobs that ran in it."""
