@@ -2,12 +2,14 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName
@@ -15,6 +17,10 @@ from adsift.functions.expressions import ColumnOrName
 # Working on a batch of texts takes some ten times its size, so Spark's default of 64 MB is too generous.
 BATCH_BYTES = 3 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_OWN_BATCH_SETTING = "spark.adsift.maxBytesPerBatch"
+
+# An odd multiplier without structure, for hashing: 2 ** 64 divided by the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # Roughly what a row takes as Python objects, apart from its texts.
 _ROW_BYTES = 200
@@ -24,9 +30,22 @@ LEAST_TASK_BYTES = 1 << 20
 
 
 def bound_batches(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> None:
-    """Limit the size of the batches that Python workers get, unless the session has its own limit."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
+    """Limit the size of the batches that Python workers get, unless the session's owner has set a limit.
+
+    A DataFrame reads the setting only when it runs, so it has to stay. The least size ever asked for holds.
+    """
+    current = spark.conf.get(_BATCH_SETTING, None)
+    if current is None or (current == spark.conf.get(_OWN_BATCH_SETTING, None) and batch_bytes < int(current)):
         spark.conf.set(_BATCH_SETTING, batch_bytes)
+        spark.conf.set(_OWN_BATCH_SETTING, batch_bytes)
+
+
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{wanted}"
+    while name in taken:
+        name += "_"
+    return name
 
 
 def whole_text(text: ColumnOrName) -> Column:
@@ -54,6 +73,14 @@ def frugally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
 
 
+def text_batches(texts: pa.Array | pa.ChunkedArray, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
+    """Whole texts in their order, about ``batch_bytes`` at a time."""
+    batch_no = np.cumsum(pc.binary_length(texts).to_numpy()) // batch_bytes
+    for start, end in pairwise([*np.flatnonzero(np.diff(batch_no, prepend=-1)), len(texts)]):
+        some = texts[start:end]
+        yield pa.concat_arrays(some.chunks) if isinstance(some, pa.ChunkedArray) else some
+
+
 def rows_of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of a task as one stream of tuples, for work that runs on across batches."""
     for batch in frugally(batches):

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from adsift.llm.batches import (
     LEAST_TASK_BYTES,
+    MIXER,
     flat_values,
     map_batches,
     owners,
@@ -42,7 +43,7 @@ from adsift.llm.batches import (
 from adsift.operators.graphs import connected_components
 from adsift.operators.joins import drop_keys, keep_keys, lookup_join
 from adsift.operators.sizing import spread
-from adsift.sources.storage import materialize, release
+from adsift.sources.storage import materialize, materialize_alone, release
 
 # The c of steps 1 and 3. A longer head costs a larger shuffle and leaves less for later; the result is the same.
 _SCREENED, _INDEXED = Fraction(1, 8), Fraction(1, 2)
@@ -56,14 +57,14 @@ _NEARBY_TILE_SETS = 64
 _BITS_PER_ELEMENT = 4
 _LINKS = pa.schema({"source": pa.int64(), "target": pa.int64(), "similarity": pa.float64()})
 
-# An odd multiplier without structure: 2 ** 64 divided by the golden ratio.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# In a component with more sets than this, the links among those close to its centre are counted without comparisons.
+CENTRED_SETS = 64
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more, and count their links."""
     docs = spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
-    return JaccardJoin(docs).components_with_link_counts()
+    return materialize_alone(lambda: JaccardJoin(docs).components_with_link_counts())
 
 
 class JaccardJoin:
@@ -115,33 +116,31 @@ class JaccardJoin:
         links = compare_in_tiles(members, self._sets, self._threshold, spanning=True, nearby_only=True)
         early = _merged(self._sets.select("set_id", F.col("set_id").alias("component")), links)
         weights = early.groupBy("component").agg(F.count("*").alias("weight"))
-        early = materialize(early.join(weights, "component"))
+        early = materialize(_lookup(early, weights, "component"))
 
         members = materialize(self._block_members(self._prefixes.join(early, "set_id")))
-        links = compare_in_tiles(members, self._sets, self._threshold, spanning=True)
+        links = materialize(compare_in_tiles(members, self._sets, self._threshold, spanning=True))
         for end in ("source", "target"):
-            links = links.join(early.select(F.col("set_id").alias(end), "component"), end)
+            links = lookup_join(links, early.select(F.col("set_id").alias(end), "component"), end, "inner")
             links = links.drop(end).withColumnRenamed("component", end)
-        final = _merged(early, links).toDF("class_id", "component_id")
-        component_id = F.coalesce("component_id", "doc_id")
-        return (
-            self.classes()
-            .join(final, "class_id", "left")
-            .select("doc_id", "n_shingles", component_id.alias("component_id"), "class_id")
-        )
+        final = materialize(_merged(early, links).toDF("class_id", "component_id"))
+        component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+        return lookup_join(self.classes(), final, "class_id").select("doc_id", "n_shingles", component_id, "class_id")
 
     def components_with_link_counts(self) -> DataFrame:
         """``components`` with ``n_links``, the number of other documents that are similar to this one.
 
-        No link leaves its component, so with these as blocks each pair meets exactly once. The work grows with the
-        square of a component's size, but links are summed within the tiles and never become rows.
+        No link leaves its component, so with these as blocks each pair meets at most once. The sets of a component's
+        core are all linked, so their total is their count and they are never compared. For n near copies of one text
+        the work is thus linear. All other links are found and summed within the tiles, and never become rows.
         """
         threshold, components = self._threshold, materialize(self.components())
         classes = components.groupBy(
             F.col("class_id").alias("set_id"), F.col("component_id").alias("block"), F.col("n_shingles").alias("size")
         ).agg(F.count("*").alias("copies"))
-        mixed = classes.where(F.col("set_id") != F.col("block")).select("block").distinct()
-        members = classes.join(mixed, "block").withColumns({"component": F.col("set_id"), "settled": F.lit(False)})
+        blocks = classes.groupBy("block").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
+        members = materialize(_lookup(classes, blocks, "block").withColumn("component", F.col("set_id")))
+        members = self._with_cores(members)
 
         def count(tile_pair: pa.Table) -> pa.Table:
             rows = tile_pair.sort_by("set_id")
@@ -152,11 +151,33 @@ class JaccardJoin:
                 np.add.at(linked, targets, copies[sources])
             return pa.table({"class_id": ids, "n_links": linked}).filter(linked > 0)
 
-        tile_pairs = _tile_pairs(materialize(members), self._sets, threshold, carried=("copies",))
+        tile_pairs = _tile_pairs(members, self._sets, threshold, carried=("copies",))
         between = tile_pairs.groupBy("tile_pair").applyInArrow(count, "class_id bigint, n_links bigint")
-        within = classes.where(F.col("copies") > 1).select("set_id", F.col("copies") - 1).toDF("class_id", "n_links")
-        counts = between.unionByName(within).groupBy("class_id").agg(F.sum("n_links").alias("n_links"))
-        return lookup_join(components, materialize(counts), "class_id").fillna({"n_links": 0})
+        within = classes.where(F.col("copies") > 1).select("set_id", F.col("copies") - 1)
+        cores = members.where(F.col("settled"))
+        cores = _lookup(cores, cores.groupBy("block").agg(F.sum("copies").alias("total")), "block")
+        counts = between.union(within).union(cores.select("set_id", F.col("total") - F.col("copies")))
+        counts = counts.groupBy("class_id").agg(F.sum("n_links").alias("n_links"))
+        return _lookup(components, counts, "class_id", "left").fillna({"n_links": 0})
+
+    def _with_cores(self, members: DataFrame) -> DataFrame:
+        """Mark as ``settled`` the sets so close to their block's *centre*, its majority's shingles, that any two link.
+
+        Two sets that lack a and b of a centre's c shingles share at least c - a - b. That reaches the threshold t if
+        (1 + t)(c - a - b) >= t times their summed sizes, and so whenever each set meets its own half of this.
+        """
+        large = members.where(F.col("sets") > CENTRED_SETS)
+        if large.isEmpty():
+            return members.withColumn("settled", F.lit(False))
+        sets = keep_keys(self._sets.select("set_id", "shingles"), large.select("set_id"))
+        sets = materialize(large.join(sets, "set_id"))
+        holders = sets.withColumn("shingle", F.explode("shingles")).groupBy("block", "sets", "shingle")
+        common = holders.count().where(2 * F.col("count") > F.col("sets"))
+        centred = _lookup(sets, common.groupBy("block").agg(F.collect_list("shingle").alias("centre")), "block")
+        lacking, (above, below) = F.size(F.array_except("centre", "shingles")), self._threshold.as_integer_ratio()
+        is_close = (F.size("centre") - 2 * lacking).cast("bigint") * (above + below) >= F.col("size") * (2 * above)
+        cores = centred.where(is_close).select("set_id", F.lit(True).alias("settled"))
+        return materialize(members.join(cores, "set_id", "left").fillna({"settled": False}))
 
     def _screen(self, docs: DataFrame) -> DataFrame:
         """Every ``doc_id``, with the ``size`` of its set if that is certain to be linked with nothing."""
@@ -201,7 +222,7 @@ class JaccardJoin:
         spare = _share(_INDEXED, needed)
         head = F.slice("shingles", 1, (F.col("size") - needed + spare).cast("int"))
         shingles = self._sets.select("set_id", "size", F.explode(head).alias("shingle"))
-        shared = shingles.join(shingles.groupBy("shingle").count().where(F.col("count") > 1), "shingle")
+        shared = _lookup(shingles, shingles.groupBy("shingle").count().where(F.col("count") > 1), "shingle")
         commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
         rarest = shared.withColumn("place", F.row_number().over(commonest_first)).where(F.col("place") >= spare)
         return materialize(rarest.select("set_id", "size", "shingle"))
@@ -220,9 +241,9 @@ class JaccardJoin:
             F.max(F.struct("weight", "component")).component.alias("block"),
             (F.min("component") != F.max("component")).alias("mixed"),
         )
-        members = prefixes.join(blocks.where(F.col("mixed")), "shingle").select("block", "set_id", "size", "component")
+        members = _lookup(prefixes, blocks.where(F.col("mixed")), "shingle")
         settled = (F.col("component") == F.col("block")).alias("settled")
-        return members.distinct().select("*", settled)
+        return members.select("block", "set_id", "size", "component").distinct().select("*", settled)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -237,10 +258,15 @@ def _share(fraction: Fraction, count: Column) -> Column:
     return F.call_function("div", scaled, F.lit(fraction.denominator))
 
 
+def _lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """One group may hold a third of the rows. ``lookup_join`` allows for that, given the table's true size."""
+    return lookup_join(rows, materialize(table), key, how)
+
+
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``set_id`` and ``component``, once the components that ``links`` connect have become one."""
-    roots = connected_components(links).toDF("component", "root")
-    return labels.join(roots, "component", "left").select("set_id", F.coalesce("root", "component").alias("component"))
+    rooted = _lookup(labels, connected_components(links).toDF("component", "root"), "component", "left")
+    return rooted.select("set_id", F.coalesce("root", "component").alias("component"))
 
 
 def compare_in_tiles(
@@ -284,7 +310,7 @@ def _tile_pairs(
     own_tile = F.struct("band", "settled", "number")
     other_tile = F.struct("other.band", "other.settled", F.col("other_number").alias("number"))
     return (
-        members.join(cells, "block")
+        _lookup(members, cells, "block")
         .select("*", F.pmod(F.xxhash64("set_id"), own_cell.tiles).alias("number"), other_cells.alias("others"))
         .join(needed_sets, "set_id")
         .withColumn("other", F.explode("others"))
@@ -376,7 +402,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     shingles = np.zeros(len(padded) - gap, np.uint64)
     for word in range(width):
         shingles += padded[word : word + len(shingles)]
-        shingles *= _MIXER
+        shingles *= MIXER
         shingles ^= shingles >> np.uint64(32)
 
     sets = []

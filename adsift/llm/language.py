@@ -1,7 +1,8 @@
 """Language identification word by word, for texts that may mix languages.
 
-A word's script decides which languages it can belong to, and naive Bayes over its character n-grams scores
-those. The Viterbi algorithm then finds the best language for every word, at a fixed penalty for each switch.
+A word ends at white space and wherever the script changes. Its script decides which languages it can belong to, and
+naive Bayes over its character n-grams scores those. The Viterbi algorithm then finds the best language for every word,
+at a fixed penalty for each switch.
 """
 
 from dataclasses import dataclass
@@ -13,26 +14,29 @@ from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName
 from adsift.llm.batches import (
+    BATCH_BYTES,
     LEAST_TASK_BYTES,
     PerWorker,
     Words,
+    cut_strings,
     flat_bytes,
     map_batches,
     owners,
     split_words,
+    text_batches,
     whole_text,
 )
-from adsift.llm.learning import BLANK, MASKS, count_grams, held_out, word_grams
+from adsift.llm.learning import BLANK, MASKS, count_grams, folded, held_out, word_grams
 from adsift.operators.sizing import spread
 
 UNDETERMINED = "und"
 
-# The model takes 0.8 MB per language on every worker.
-MAX_LANGUAGES = 256
+# Scores are kept by word and language, so with more languages than this a batch is worked off in smaller ones.
+_LANGUAGES_PER_BATCH = 32
 
 # The main Unicode ranges of the common scripts. Letters outside them count as one further script.
 SCRIPT_RANGES = {
-    "Latin": ((0x0041, 0x024F), (0x1E00, 0x1EFF)),
+    "Latin": ((0x0041, 0x02FF), (0x1E00, 0x1EFF)),
     "Greek": ((0x0370, 0x03FF), (0x1F00, 0x1FFF)),
     "Cyrillic": ((0x0400, 0x052F),),
     "Armenian": ((0x0530, 0x058F),),
@@ -51,8 +55,9 @@ SCRIPT_RANGES = {
 # A language is a candidate for a script in which at least this share of its letters is written.
 _LEAST_SCRIPT_SHARE = 0.01
 
-# A character is a feature of its own. Longer n-grams share a prime number of further features.
-_CHARACTERS, _SHARED_FEATURES = 1 << 16, (1 << 17) - 1
+# A character is a feature of its own. Longer n-grams share a prime number of further features. A prime
+# next to a power of two would all but add a gram's characters up.
+_CHARACTERS, _SHARED_FEATURES = 1 << 16, 150_001
 
 # The weight of the average over all languages in each one's probabilities; it bounds what one n-gram can cost.
 _SMOOTHING = 0.02
@@ -77,19 +82,25 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What was learned from labelled documents. Its size depends only on the number of languages."""
+    """What was learned from labelled documents, for any number of languages.
+
+    A feature that a language never showed is equally likely in all such languages. So each language keeps only its
+    own ``features``, and by how much their log-probabilities exceed that floor: 1.6 MB at the very most.
+    """
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray  # By feature and language.
+    features: list[np.ndarray]
+    excesses: list[np.ndarray]
     uses_script: np.ndarray  # By script and language.
 
     @classmethod
     def fit(cls, docs: DataFrame) -> "LanguageModel":
-        """Count the n-grams of every ``text`` that has a ``lang``. Repeated rows count as often as they come."""
+        """Count the n-grams of every ``text`` that has a ``lang``.
+
+        Repeated rows count as often as they come. Other columns are ignored, and an empty table teaches nothing.
+        """
         labelled = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
-        languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+        languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
         number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
         gram = F.col("gram")
         features = [_CHARACTERS + F.pmod(gram.bitwiseAND(mask), F.lit(_SHARED_FEATURES)) for mask in MASKS[1:]]
@@ -99,20 +110,23 @@ class LanguageModel:
             .groupBy("feature", "group")
             .sum("count")
         )
-        feature, language, count = (values.to_numpy() for values in totals.toArrow().columns)
-        counts = np.zeros((_CHARACTERS + _SHARED_FEATURES, len(languages) or 1), np.float32)
-        counts[feature, language] = count
-        return cls._from_counts(tuple(languages) or (UNDETERMINED,), counts)
+        counted = totals.toArrow().sort_by([("group", "ascending"), ("feature", "ascending")])
+        return cls._from_counts(tuple(languages) or (UNDETERMINED,), *(one.to_numpy() for one in counted.columns))
 
     @classmethod
-    def _from_counts(cls, languages: tuple[str, ...], counts: np.ndarray) -> "LanguageModel":
-        shares = counts / np.maximum(counts.sum(axis=0), 1)
-        smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING * shares.mean(axis=1, keepdims=True)
-        letters = np.zeros((len(SCRIPT_RANGES) + 1, len(languages)))
-        np.add.at(letters, _script_table()[BLANK + 1 :], counts[BLANK + 1 : _CHARACTERS])
+    def _from_counts(
+        cls, languages: tuple[str, ...], feature: np.ndarray, language: np.ndarray, count: np.ndarray
+    ) -> "LanguageModel":
+        shares = count / np.bincount(language, count)[language]
+        floors = _SMOOTHING * np.bincount(feature, shares)[feature] / len(languages)
+        excess = np.log1p((1 - _SMOOTHING) * shares / floors).astype(np.float32)
+        letters, is_letter = np.zeros((len(SCRIPT_RANGES) + 1, len(languages))), feature < _CHARACTERS
+        is_letter &= feature != BLANK
+        np.add.at(letters, (_script_table()[feature[is_letter]], language[is_letter]), count[is_letter])
         uses_script = letters > _LEAST_SCRIPT_SHARE * letters.sum(axis=0)
         uses_script[~uses_script.any(axis=1)] = True
-        return cls(languages, np.log(smoothed, out=np.zeros_like(smoothed), where=smoothed > 0), uses_script)
+        bounds = np.searchsorted(language, np.arange(1, len(languages)))
+        return cls(languages, np.split(feature.astype(np.int32), bounds), np.split(excess, bounds), uses_script)
 
     def identify(self, text: ColumnOrName, switch_penalty: float = 20.0) -> Column:
         """A struct of the ``lang`` that most letters are in, a ``score`` and the ``spans`` that cover the text.
@@ -121,12 +135,16 @@ class LanguageModel:
         code points, end exclusive. A text that is null or has no letter is ``und`` with score 0 and no spans;
         a model that saw no labels calls every text ``und``. Ties go to the language that sorts first.
         """
-        label = PerWorker(lambda: lambda texts: self._label(texts, switch_penalty))
-        return map_batches(label, whole_text(text), _RESULT)
+        batch_bytes = BATCH_BYTES * _LANGUAGES_PER_BATCH // len(self.languages) + 1
+
+        def label(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([self._label(some, switch_penalty) for some in text_batches(texts, batch_bytes)])
+
+        return map_batches(PerWorker(lambda: label), whole_text(text), _RESULT)
 
     def _label(self, texts: pa.Array, switch_penalty: float) -> pa.StructArray:
-        words, width = split_words(texts), len(self.languages)
-        scores, letters = self._word_scores(words.vocabulary)
+        words, width = _cut_between_scripts(split_words(texts)), len(self.languages)
+        scores, letters = self.word_scores(words.vocabulary)
         path = best_paths(scores, words.codes, words.offsets, switch_penalty)
 
         text_of_word = owners(words.offsets)
@@ -145,13 +163,15 @@ class LanguageModel:
         lang = names.take(np.where(total > 0, main, width))
         return pa.StructArray.from_arrays([lang, pa.array(score), spans], ["lang", "score", "spans"])
 
-    def _word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Log-likelihoods by word and language, and each word's number of letters."""
+    def word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For words of one script each: by language the log-likelihood less the best one, and their letter counts."""
         grams, word_of_gram = word_grams(words)
         characters = grams & MASKS[0]
         features = [characters, *(_CHARACTERS + (grams & mask) % _SHARED_FEATURES for mask in MASKS[1:])]
         scores = np.empty((len(words), len(self.languages)), np.float32)
-        for language, table in enumerate(self.log_probabilities.T):
+        for language, (own_features, excess) in enumerate(zip(self.features, self.excesses)):
+            table = np.zeros(_CHARACTERS + _SHARED_FEATURES, np.float32)
+            table[own_features] = excess
             # Each character is told by every order, so their mean does not count the same evidence four times.
             per_gram = sum(table[feature] for feature in features) / len(features)
             scores[:, language] = np.bincount(word_of_gram, per_gram, len(words))
@@ -175,7 +195,7 @@ def best_paths(scores: np.ndarray, codes: np.ndarray, offsets: np.ndarray, penal
     going = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0))).tolist()
 
     totals = np.zeros((len(lengths), scores.shape[1]), np.float32)
-    leader_before, stays = np.empty(len(codes), np.int16), np.empty((len(codes), scores.shape[1]), bool)
+    leader_before, stays = np.empty(len(codes), np.int32), np.empty((len(codes), scores.shape[1]), bool)
     for step, count in enumerate(going):
         at, current = firsts[:count] + step, totals[:count]
         leader_before[at] = current.argmax(axis=1)
@@ -184,7 +204,7 @@ def best_paths(scores: np.ndarray, codes: np.ndarray, offsets: np.ndarray, penal
         np.maximum(current, -penalty, out=current)
         current += scores.take(codes.take(at), axis=0)
 
-    path, state = np.empty(len(codes), np.int16), totals.argmax(axis=1)
+    path, state = np.empty(len(codes), np.int32), totals.argmax(axis=1)
     for step, count in reversed(list(enumerate(going))):
         at, current = firsts[:count] + step, state[:count]
         path[at] = current
@@ -192,6 +212,25 @@ def best_paths(scores: np.ndarray, codes: np.ndarray, offsets: np.ndarray, penal
     return path
 
 
+def _cut_between_scripts(words: Words) -> Words:
+    """Start a new word at every letter whose script is not that of the letter before it."""
+    data, bounds = flat_bytes(words.vocabulary)
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    is_letter = np.strings.isalpha(points.view("<U1"))
+    letter_starts = np.flatnonzero(data >> 6 != 0b10)[is_letter]
+    changes = np.flatnonzero(np.diff(_script_table()[folded(points[is_letter])]))
+    before, after = (np.searchsorted(bounds, letter_starts[changes + n], side="right") for n in (0, 1))
+    if not (before == after).any():
+        return words
+    starts = np.union1d(bounds[:-1], letter_starts[changes + 1][before == after])
+    first_piece = np.searchsorted(starts, bounds)
+    running = np.append(0, np.cumsum(np.diff(first_piece)[words.codes]))
+    word_no = owners(running)
+    codes = first_piece[words.codes[word_no]] + np.arange(running[-1]) - running[word_no]
+    piece_starts = words.starts[word_no] + starts[codes] - bounds[words.codes[word_no]]
+    return Words(cut_strings(data, starts), codes, running[words.offsets], piece_starts)
+
+
 def _spans(texts: pa.Array, words: Words, path: np.ndarray, has_letters: np.ndarray, names: pa.Array) -> pa.Array:
     """Each run of words in one language, from its first character up to the next run."""
     data, bounds = flat_bytes(texts)

@@ -1,9 +1,9 @@
 """Finding licence notices by an exact set-similarity join, in DataFrame operations only.
 
-A block of text matches a template if it contains a given share of the template's distinct words. The join is
-PPJoin (Xiao et al. 2008) for containment: words are ordered by their frequency in the whole corpus, rarest
-first, and only pairs that pass the prefix, length and positional filters are compared. None of the filters
-loses a match. Texts are scanned but never shuffled.
+A block of text matches a template if it contains a given share of the template's distinct words, within a window
+half again as long as the template. The join is PPJoin (Xiao et al. 2008) for containment: words are ordered by their
+frequency in the whole corpus, rarest first, and only pairs that pass the prefix, length and positional filters are
+compared. None of the filters loses a match. Texts are scanned but never shuffled.
 """
 
 import math
@@ -67,6 +67,14 @@ TEMPLATES = (
     Template("cc0", "CC0 1.0 Universal"),
     Template("cc-by", "licensed under a Creative Commons Attribution License"),
     Template("cc-by-nc", "Licensed under CC BY-NC"),
+    Template("cc-by-nc", "Creative Commons Attribution NonCommercial"),
+    Template("cc-by-nc", "Creative Commons Attribution Non-Commercial"),
+    Template("cc-by-nc-nd", "Licensed under CC BY-NC-ND"),
+    Template("cc-by-nc-nd", "Creative Commons Attribution NonCommercial NoDerivatives"),
+    Template("cc-by-nc-nd", "Creative Commons Attribution NonCommercial NoDerivs"),
+    Template("cc-by-nc-sa", "Licensed under CC BY-NC-SA"),
+    Template("cc-by-nc-sa", "Creative Commons Attribution NonCommercial ShareAlike"),
+    Template("cc-by-nd", "Creative Commons Attribution NoDerivs"),
     Template("cc-by-nd", "Creative Commons Attribution NoDerivatives"),
     Template("cc-by-sa", "Creative Commons Attribution ShareAlike"),
     Template("reserved", "All rights reserved"),
@@ -81,13 +89,14 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row of ``docs``: the columns of ``find_phrases``, all sorted ``labels``, and a ``score``.
 
+    A template's label gives way to a more specific one, that has all its parts and more: ``cc-by`` to ``cc-by-nc``.
     The score is the best containment of a matching template, 1 for a phrase and 0 without any label. A null or
     empty text has no words and no labels. Rows with equal ids, null included, each keep their own phrases but
     share their template matches. Other columns are ignored, and an empty table gives no rows.
     """
     matches = matching_blocks(docs, templates, threshold)
     per_document = matches.groupBy(F.col("doc_id").alias("matched_id")).agg(
-        F.collect_set("label").alias("matched"), F.max("containment").alias("containment")
+        _most_specific(F.collect_set("label")).alias("matched"), F.max("containment").alias("containment")
     )
     found = find_phrases(docs, phrases)
     return found.join(per_document, F.equal_null("doc_id", "matched_id"), "left").select(
@@ -97,6 +106,14 @@ def scan_licenses(
     )
 
 
+def _most_specific(labels: Column) -> Column:
+    def narrows(label: Column, wider: Column) -> Column:
+        parts, wider_parts = F.split(label, "-"), F.split(wider, "-")
+        return (F.size(parts) > F.size(wider_parts)) & (F.size(F.array_except(wider_parts, parts)) == 0)
+
+    return F.filter(labels, lambda wider: ~F.exists(labels, lambda label: narrows(label, wider)))
+
+
 def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_phrases`` found, their ``first_word`` and ``last_word`` starts, and their
     sorted ``phrase_labels``."""
@@ -133,15 +150,15 @@ def matching_blocks(
 ) -> DataFrame:
     """Every match, once: ``doc_id``, the word ``block_start``, ``template``, ``label`` and ``containment``.
 
-    Blocks are twice as long as the longest template and overlap by half, so a notice lies whole in one of them
-    however its lines are wrapped.
+    Blocks are twice as long as the longest window and overlap by half, so a notice lies whole in one of them
+    however its lines are wrapped. The containment is that of the best window that starts in a block's first half.
     """
     template_words = [_words_of(template.text) for template in templates]
     if not 0 < threshold <= 1 or not templates or not all(template_words):
         raise ValueError("The scan needs templates with words, and a threshold above 0 and at most 1")
     order = _rarest_first(docs, {word for words in template_words for word in words})
     index = _prefix_index(templates, order, Fraction(str(threshold)))
-    least_needed, stride = min(entry.needed for entry in index), max(map(len, template_words))
+    least_needed, stride = min(entry.needed for entry in index), max(entry.window for entry in index)
 
     def blocks_of(words: Column) -> Column:
         # Words of no template cannot add to an overlap. The intersection drops them and puts the rest in order.
@@ -150,6 +167,7 @@ def matching_blocks(
             lambda start: F.struct(
                 start.alias("block_start"),
                 F.array_intersect(F.lit(order), F.slice(words, start + 1, 2 * stride)).alias("block"),
+                F.array_join(F.slice(words, start + 1, 2 * stride), " ").alias("wording"),
             ),
         )
         return F.when(F.arrays_overlap(words, F.lit(sorted({entry.word for entry in index}))), blocks)
@@ -166,14 +184,23 @@ def matching_blocks(
     common = F.array_intersect("template_words", "block")
     # A pair is reported for its rarest common word only, which saves a distinct.
     verified = candidates.where((F.size(common) >= F.col("needed")) & (F.get(common, 0) == F.col("word")))
-    containment = F.size(common) / F.size("template_words")
-    return verified.select("doc_id", "block_start", "template", "label", containment.alias("containment"))
+
+    def best_overlap(words: Column) -> Column:
+        windows = F.transform(F.sequence(F.lit(1), F.lit(stride)), lambda start: F.slice(words, start, "window"))
+        return F.array_max(F.transform(windows, lambda window: F.size(F.array_intersect("template_words", window))))
+
+    # As a plain column, the overlap would be pushed into the join's condition and computed for every candidate.
+    measured = verified.withColumn("overlap", F.explode(F.array(bind(F.split("wording", " "), best_overlap))))
+    containment = (F.col("overlap") / F.size("template_words")).alias("containment")
+    matches = measured.where(F.col("overlap") >= F.col("needed"))
+    return matches.select("doc_id", "block_start", "template", "label", containment)
 
 
 class _IndexEntry(NamedTuple):
     word: str
     words_ahead: int
     needed: int
+    window: int
     template: int
     label: str
     template_words: list[str]
@@ -187,9 +214,9 @@ def _prefix_index(templates: Sequence[Template], order: list[str], threshold: Fr
     index = []
     for number, template in enumerate(templates):
         words = sorted(set(_words_of(template.text)), key=order.index)
-        needed = math.ceil(threshold * len(words))
+        needed, window = math.ceil(threshold * len(words)), len(_words_of(template.text)) * 3 // 2
         for place, word in enumerate(words[: len(words) - needed + 1]):
-            index.append(_IndexEntry(word, len(words) - place, needed, number, template.label, words))
+            index.append(_IndexEntry(word, len(words) - place, needed, window, number, template.label, words))
     return index
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ColumnOrName
-from adsift.llm.batches import LEAST_TASK_BYTES, flat_bytes, map_batches, owners, split_words, whole_text
+from adsift.llm.batches import LEAST_TASK_BYTES, MIXER, flat_bytes, map_batches, owners, split_words, whole_text
 from adsift.llm.learning import held_out, sigmoid
 from adsift.operators.sizing import spread
 
@@ -53,9 +53,6 @@ STATISTICS = (
 
 _SHORT_WORD, _LONG_WORD = 3, 20
 
-# A multiplier that spreads the numbers of neighbouring words over 64 bits.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Learn from the quality labels that are not held out, and score every document."""
@@ -215,7 +212,7 @@ def _word_statistics(texts: pa.Array) -> list[np.ndarray]:
 
     trigrams = text_no[2:].astype(np.uint64)
     for place in range(3):
-        trigrams = (trigrams * _MIXER) ^ words.codes[place:][: len(trigrams)].astype(np.uint64)
+        trigrams = (trigrams * MIXER) ^ words.codes[place:][: len(trigrams)].astype(np.uint64)
         trigrams ^= trigrams >> np.uint64(32)
     within_text = text_no[2:] == text_no[:-2]
     trigram_codes = pa.array(trigrams[within_text]).dictionary_encode().indices.to_numpy()

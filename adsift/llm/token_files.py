@@ -56,7 +56,7 @@ def write_token_files(
     """Publish the ids of all documents in ``target``.
 
     Texts are sorted into ranges of ids, and each task encodes and writes its range. Spark commits the manifest,
-    which therefore names the files of successful task attempts only.
+    which therefore names the files of successful task attempts only. No other file is published.
 
     Every row is written, repeated ones too; null ids come first, and equal ids go by their text. A null or
     empty text is just the end id. Other columns are ignored, and no documents give an empty manifest.
@@ -83,6 +83,10 @@ def write_token_files(
                 yield pa.record_batch({**place, "documents": [len(doc_ids)], "tokens": [len(ids)]})
 
         ordered.mapInArrow(write, _MANIFEST).write.parquet(str(staging / "manifest"))
+        manifest = docs.sparkSession.read.schema(_MANIFEST).parquet(str(staging / "manifest"))
+        written = {path.rpartition("/")[2] for path in staging.glob("*.arrow")}
+        for name in written - set(manifest.select("file").toArrow()["file"].to_pylist()):
+            (staging / name).move_to(staging.parent / f"{staging.name}-abandoned/{name}")
 
 
 def read_token_files(spark: SparkSession, folder: Folder) -> DataFrame:

@@ -1,106 +1,42 @@
-"""Scoring texts for toxicity after restoring disguised words such as ``1d10t``, ``i d i o t`` and ``idiooot``.
-
-Each written character offers a few readings: itself, a letter that it resembles, or nothing if it is a spacer
-or a repeat. The Viterbi algorithm picks the way through this lattice that is likeliest under the costs of those
-changes together with a character language model of the corpus. This is noisy-channel decoding. Short words in
-a row share one lattice, since they may be the fragments of one word. Words with a single reading are only lower-cased.
-
-The language model is a table of every n-gram in the corpus. While it is small, each worker holds it whole. Otherwise
-the texts are dealt into buckets, and each bucket is joined to the n-grams that its lattices need. The scores are equal.
+"""Scoring texts for toxicity, after ``deobfuscation`` has restored their disguised words.
 
 A few words make a text toxic, however long it is. So each word is as suspicious as its most telling stem is among
 the labelled examples, and a logistic regression weighs a text's most suspicious words against its length, which
 gives chance more words to pick from.
+
+Copies and boilerplate must not count as independent evidence, or every word of a much-copied insult would look toxic.
+So a word counts once per distinct *setting*, the words around it, and an example weighs as much as the share of its
+words that it is the first to bring. The words in which two examples differ always count for both.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import groupby, pairwise, repeat
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType
 
 from adsift.llm.batches import (
-    BATCH_BYTES,
     LEAST_TASK_BYTES,
+    MIXER,
     PerWorker,
-    Words,
-    flat_bytes,
+    frugally,
     map_batches,
     owners,
     python_strings,
     split_words,
-    whole_text,
+    unused_name,
 )
-from adsift.llm.jaccard import shingle_sets
-from adsift.llm.learning import BLANK, CHARACTER_BITS, MASKS, count_grams, fit_logistic, folded, held_out, sigmoid
+from adsift.llm.deobfuscation import corpus_grams, with_restored
+from adsift.llm.learning import fit_logistic, held_out, sigmoid
 from adsift.operators.sizing import spread
 from adsift.sources.storage import materialize, release
 
-# The letters that a character may stand for in leetspeak, or hide.
-LOOKALIKES = {
-    "0": "o",
-    "1": "il",
-    "2": "z",
-    "3": "e",
-    "4": "a",
-    "5": "s",
-    "6": "gb",
-    "7": "t",
-    "8": "b",
-    "9": "g",
-    "@": "a",
-    "$": "s",
-    "!": "il",
-    "|": "il",
-    "+": "t",
-    "(": "c",
-    "*": "aeiou",
-}
-SPACERS = " .-_*~/"
-
-# At the ends of a word, these look-alikes may just as well be punctuation, and so may a long run of @ or $.
-_EDGE_MARKS = "!|+(*"
-_SYMBOLS = f"{_EDGE_MARKS}@$"
-
-# What each reading of a character costs, as a negative log-probability.
-_LOOKALIKE, _DROPPED_SPACER, _KEPT_SPACER, _KEPT_SYMBOL = 1.5, 0.5, 1.0, 9.0
-
-# The same for dropping a repeat. A doubled letter is mostly meant, and a longer run is not.
-_UNDOUBLED, _SHORTENED = 7.0, 1.0
-
-# No character costs more, so that a word which the corpus lacks is not mangled into one that it has.
-_MOST_PER_CHARACTER = 10.0
-
-# Neighbouring words of up to this many characters may be fragments of one word.
-_LONGEST_FRAGMENT = 3
-
-# A blank between fragments is mostly meant, unless three or more single characters spell a word out.
-_CLOSED_GAP = 4.0
-_SPELLED_OUT = regex.compile(r"(?<![^ ])[!|+(*]?[^ ](?: [^ ]){2,}(?=[!|+(*]*+(?![^ ]))")
-
-# Punctuation at the ends of a word, but for the characters next to it that may stand for a letter.
-_PUNCTUATED = r"(?s)^[^\pL\pN]*?([@$!|+(*]*[\pL\pN](?:.*[\pL\pN\pM])?[@$!|+(*]*)[^\pL\pN]*$"
-_USUAL_MARKS = ".,:;?\"')[]#%&-"
-_DISGUISED = regex.compile(r"(\p{L})\1|\p{L}[^\p{L}\p{M}'’]|[^\p{L}\p{M}'’]\p{L}")
-
-# A language model with more n-grams is not broadcast, but joined to buckets with about this many bytes of text.
-BROADCAST_GRAMS, BUCKET_BYTES = 1_000_000, 16 << 20
-
-_REMEMBERED, _REMEMBERED_LENGTH = 200_000, 30
-_WORD_START = sum(BLANK << (CHARACTER_BITS * place) for place in range(len(MASKS) - 1))
-
-# Dropping a doubled letter or a blank sets this bit of the context. The gram across that place must then occur in
-# the corpus, or else a word that the corpus lacks would gain merely by being shorter.
-_ON_TRIAL = MASKS[-2] + 1
-
 # A stem is the start of a word. A blank marks the word's end, so the longest stem is the whole of most words.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 30)
 
@@ -113,6 +49,9 @@ _LEAST_ODDS_RATIO, _WORDS_WEIGHED = 1.5, 4
 # Texts with fewer distinct words count as this long, since being short does not make a text toxic.
 _LEAST_LENGTH = 64
 
+# A word's setting reaches this many words to either side.
+_SETTING = 2
+
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labels that are not held out, and score every document for toxicity."""
@@ -123,236 +62,6 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def corpus_grams(docs: DataFrame) -> DataFrame:
-    """Every ``gram`` of up to four characters in the texts, with its ``count``.
-
-    As a context it is followed ``total`` times by a character, and by so many different ``kinds`` of them.
-    """
-    # No character is 0, so n-grams of different lengths are different numbers, and 0 is the empty context.
-    endings = F.explode(F.array(*[F.col("gram").bitwiseAND(mask) for mask in MASKS]))
-    counts = count_grams(docs, F.lit(0)).select(endings.alias("gram"), "count")
-    counts = counts.groupBy("gram").agg(F.sum("count").alias("count"))
-    itself_and_context = F.array("gram", F.shiftrightunsigned("gram", CHARACTER_BITS))
-    roles = counts.select(F.posexplode(itself_and_context).alias("role", "gram"), "count")
-    is_context = F.col("role") == 1
-    return roles.groupBy("gram").agg(
-        F.sum(F.when(is_context, 0).otherwise(F.col("count"))).alias("count"),
-        F.sum(F.when(is_context, F.col("count")).otherwise(0)).alias("total"),
-        F.count_if(is_context).alias("kinds"),
-    )
-
-
-def with_restored(
-    docs: DataFrame,
-    grams: DataFrame,
-    name: str,
-    measure: Callable[[pa.Array], pa.Array] = lambda restored: restored,
-    result_type: DataType = StringType(),
-) -> DataFrame:
-    """Add the column ``name``: each ``text`` as ``Restorer`` gives it, or a ``measure`` of that. Null is empty."""
-    if grams.count() <= BROADCAST_GRAMS:
-        whole_model = grams.toArrow()
-        restore = PerWorker(lambda: Restorer(CharacterModel(whole_model)))
-        return docs.withColumn(name, map_batches(lambda some: measure(restore(some)), whole_text("text"), result_type))
-
-    def needed_grams(rows: pa.Table) -> pa.Table:
-        recorder = _GramRecorder()
-        restore = Restorer(recorder)
-        for texts in _text_batches(rows["_text"]):
-            restore(texts)
-        needed = np.fromiter(recorder.grams, np.uint64).view(np.int64)
-        return pa.table({"_bucket": pa.repeat(rows["_bucket"][0], len(needed)), "gram": needed})
-
-    def restore_bucket(rows: pa.Table, bucket_grams: pa.Table) -> pa.Table:
-        restore = Restorer(CharacterModel(bucket_grams))
-        results = pa.chunked_array([measure(restore(texts)) for texts in _text_batches(rows["_text"])])
-        return rows.drop_columns(["_bucket", "_text"]).append_column(name, results)
-
-    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
-    bucketed = (
-        docs.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)))
-        .repartition("_bucket")
-        .withColumn("_text", whole_text("text"))
-        .groupBy("_bucket")
-    )
-    needed = bucketed.applyInArrow(needed_grams, "_bucket bigint, gram bigint").join(grams, "gram")
-    schema = StructType([*docs.schema, StructField(name, result_type)])
-    return bucketed.cogroup(needed.groupBy("_bucket")).applyInArrow(restore_bucket, schema)
-
-
-def _text_batches(texts: pa.ChunkedArray) -> Iterator[pa.Array]:
-    """A bucket's texts in their order, about ``BATCH_BYTES`` at a time."""
-    batch_no = np.cumsum(pc.binary_length(texts).to_numpy()) // BATCH_BYTES
-    for start, end in pairwise([*np.flatnonzero(np.diff(batch_no, prepend=-1)), len(texts)]):
-        yield pa.concat_arrays(texts[start:end].chunks)
-
-
-class CharacterModel:
-    """A character 4-gram model, interpolated by the method of Witten and Bell 1991, from rows of ``corpus_grams``."""
-
-    def __init__(self, grams: pa.Table):
-        contexts = grams.filter(pc.field("kinds") > 0)
-        followers = zip(contexts["total"].to_pylist(), contexts["kinds"].to_pylist())
-        self._counts = dict(zip(grams["gram"].to_numpy().view(np.uint64).tolist(), grams["count"].to_numpy().tolist()))
-        self._contexts = dict(zip(contexts["gram"].to_numpy().view(np.uint64).tolist(), followers))
-
-    def has(self, gram: int) -> bool:
-        return gram in self._counts
-
-    def cost(self, gram: int) -> float:
-        """The cost of a gram's last character after the three before it."""
-        probability = 0.01
-        for mask in MASKS:
-            total, kinds = self._contexts.get((gram & mask) >> CHARACTER_BITS, (0, 0))
-            if kinds:
-                probability = (self._counts.get(gram & mask, 0) + kinds * probability) / (total + kinds)
-        return min(-math.log(probability), _MOST_PER_CHARACTER)
-
-
-class _GramRecorder:
-    """Notes the ``grams`` that a ``CharacterModel`` would look up. Decoding tries the same ones whatever they cost."""
-
-    def __init__(self):
-        self.grams = set()
-
-    def has(self, gram: int) -> bool:
-        return True
-
-    def cost(self, gram: int) -> float:
-        for mask in MASKS:
-            self.grams.update((gram & mask, (gram & mask) >> CHARACTER_BITS))
-        return 0.0
-
-
-class Restorer:
-    """Turns batches of texts into their words: lower-cased, without outer punctuation and without disguise."""
-
-    def __init__(self, model: CharacterModel | _GramRecorder):
-        self._step = lru_cache(_REMEMBERED)(partial(_step, model))
-        self._readings = lru_cache(_REMEMBERED)(_readings)
-        self._remembered = lru_cache(_REMEMBERED)(self._restored)
-
-    def decode(self, written: str) -> str:
-        """The likeliest reading of a lower-cased string, in time linear in its length."""
-        # Per context of three characters: the least cost, and its reading as a list linked from the end.
-        paths = {_WORD_START: (0.0, None)}
-        for readings in self._lattice(written):
-            extended = {}
-            for read, code, channel_cost in readings:
-                for context, (cost, reading) in paths.items():
-                    model_cost, context = self._step(context, code) if read else (0.0, context | code)
-                    cost += channel_cost + model_cost
-                    if context not in extended or cost < extended[context][0]:
-                        extended[context] = cost, (read, reading)
-            paths = extended
-        best = min(paths, key=lambda context: paths[context][0] + self._step(context, BLANK)[0])
-        backwards, reading = [], paths[best][1]
-        while reading:
-            read, reading = reading
-            backwards.append(read)
-        return "".join(reversed(backwards))
-
-    def _restored(self, written: str) -> str:
-        if _DISGUISED.search(written):
-            return self.decode(written)
-        return " ".join(word.strip(_EDGE_MARKS) or word for word in written.split(" "))
-
-    def _lattice(self, written: str) -> Iterator[list[tuple[str, int, float]]]:
-        spelled_out = {place for run in _SPELLED_OUT.finditer(written) for place in range(*run.span())}
-        gap, place = [("", _ON_TRIAL, _CLOSED_GAP), (" ", BLANK, 0.0)], -1
-        for word in written.split(" "):
-            if place >= 0:
-                yield self._readings(" ") if place in spelled_out else gap
-            place += len(word) + 1
-            inside, start = range(len(word) - len(word.lstrip(_SYMBOLS)), len(word.rstrip(_SYMBOLS))), 0
-            for character, run in groupby(word):
-                repeats = len(list(run)) - 1
-                readings = self._readings(character, start not in inside and (character in _EDGE_MARKS or repeats > 1))
-                start += repeats + 1
-                yield readings
-                if repeats:
-                    dropped = ("", 0, _SHORTENED) if repeats > 1 else ("", _ON_TRIAL, _UNDOUBLED)
-                    yield from repeat([*readings, dropped], repeats)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        """The restored words of each text, with one blank between them."""
-        words = split_words(texts)
-        plain = _without_outer_punctuation(pc.utf8_lower(words.vocabulary))
-        doubtful = pa.array(_may_be_disguised(plain))
-        restored = pc.replace_with_mask(plain, doubtful, self._restore_all(python_strings(plain.filter(doubtful))))
-
-        # A run of fragments becomes a further entry of the vocabulary, and takes the place of its first word.
-        is_short = pc.utf8_length(pc.ascii_trim(plain, _EDGE_MARKS)).to_numpy() <= _LONGEST_FRAGMENT
-        starts, lengths = _fragment_runs(words, is_short)
-        run_offsets = np.append(0, np.cumsum(lengths))
-        in_runs = np.repeat(starts - run_offsets[:-1], lengths) + np.arange(run_offsets[-1])
-        spelled = pc.binary_join(pa.ListArray.from_arrays(run_offsets, plain.take(words.codes[in_runs])), " ")
-        codes = words.codes.copy()
-        codes[in_runs], codes[starts] = -1, len(restored) + np.arange(len(starts))
-        restored = pa.concat_arrays([restored, self._restore_all(python_strings(spelled))])
-        offsets = words.offsets - np.searchsorted(np.flatnonzero(codes < 0), words.offsets)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, restored.take(codes[codes >= 0])), " ")
-
-    def _restore_all(self, written: list[str]) -> pa.Array:
-        restored = [(self._remembered if len(one) <= _REMEMBERED_LENGTH else self._restored)(one) for one in written]
-        return pa.array(restored, pa.string())
-
-
-def _step(model: CharacterModel | _GramRecorder, context: int, character: int) -> tuple[float, int]:
-    """The cost of a character after three others, and the context of the next one."""
-    on_trial, context = divmod(context, _ON_TRIAL)
-    if character == BLANK and context == _WORD_START:
-        return 0.0, context
-    gram = context << CHARACTER_BITS | character
-    cost = math.inf if on_trial and not model.has(gram) else model.cost(gram)
-    return cost, _WORD_START if character == BLANK else gram & MASKS[-2]
-
-
-def _readings(character: str, is_edge_mark: bool = False) -> list[tuple[str, int, float]]:
-    """What a written character may stand for: the text, its number in the language model, and the cost.
-
-    An empty reading has no number, but the bits that it sets in the context.
-    """
-    readings = [(letter, ord(letter), _LOOKALIKE) for letter in LOOKALIKES.get(character, "")]
-    if is_edge_mark:
-        readings.append(("", BLANK, 0.0))
-    elif character.isalpha():
-        readings.append((character, int(folded(np.array(ord(character)))), 0.0))
-    elif character in SPACERS:
-        readings += [("", 0, _DROPPED_SPACER), (" ", BLANK, _KEPT_SPACER)]
-    else:
-        readings.append((character, BLANK, _KEPT_SYMBOL))
-    return readings
-
-
-def _without_outer_punctuation(words: pa.Array) -> pa.Array:
-    """The pattern is slow, so it gets only the words for which trimming the usual marks is not enough."""
-    trimmed = pc.ascii_trim(words, _USUAL_MARKS)
-    others = pc.invert(pc.utf8_is_alnum(trimmed))
-    return pc.replace_with_mask(trimmed, others, pc.replace_substring_regex(words.filter(others), _PUNCTUATED, r"\1"))
-
-
-def _may_be_disguised(words: pa.Array) -> np.ndarray:
-    """Rules out most words at once: those of letters only, in which no character ends like the one before it."""
-    doubtful = ~pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-    data, offsets = flat_bytes(words)
-    ends = np.flatnonzero(np.append(data, 0)[1:] >> 6 != 0b10)
-    repeats = np.diff(data[ends]) == 0
-    word_no = np.searchsorted(offsets, ends[1:][repeats], side="right") - 1
-    doubtful[word_no[ends[:-1][repeats] >= offsets[word_no]]] = True
-    return doubtful
-
-
-def _fragment_runs(words: Words, is_short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of two or more short words start among the running words, and their lengths."""
-    fragments = np.flatnonzero(is_short[words.codes])
-    # Adding the text's number leaves a gap between the last word of one text and the first of the next.
-    spaced = fragments + np.searchsorted(words.offsets, fragments, side="right")
-    firsts = np.flatnonzero(np.diff(spaced, prepend=-2) > 1)
-    lengths = np.diff(firsts, append=len(fragments))
-    return fragments[firsts][lengths > 1], lengths[lengths > 1]
-
-
 @dataclass(frozen=True)
 class Lexicon:
     """Suspicious ``stems``, and how many of the distinct words of ``toxic`` and of ``clean`` examples each starts."""
@@ -362,24 +71,24 @@ class Lexicon:
     clean: np.ndarray
     toxic_share: float
 
-    def features(self, restored: pa.Array, labels: np.ndarray | None = None) -> np.ndarray:
+    def features(
+        self, restored: pa.Array, labels: np.ndarray | None = None, counted: pa.Array | None = None
+    ) -> np.ndarray:
         """Per restored text: 1, the logarithm of its length, and by each measure its greatest suspicions summed.
 
         Given their ``labels``, the texts are examples and are left out of the counts, as a new text would be.
+        ``counted`` has the words that each of them gave to the counts, if those were not all.
         """
-        words = split_words(restored)
-        width = max(len(words.vocabulary), 1)
-        pairs = np.sort(owners(words.offsets) * width + words.codes)
-        text_no, code = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], width)
+        text_no, word_no, entry = self._matches(restored)
         lengths = np.maximum(np.bincount(text_no, minlength=len(restored)) / _LEAST_LENGTH, 1)
-
-        entries = self._entries(words.vocabulary)[code]
-        word_no, entry = np.nonzero(entries >= 0)[0], entries[entries >= 0]
         toxic, clean = self.toxic[entry], self.clean[entry]
         if labels is not None:
-            *_, same, own = np.unique_all(text_no[word_no] * len(self.stems) + entry)
+            giver, given_word, given_entry = self._matches(restored if counted is None else counted)
+            given = np.sort(giver[given_word] * len(self.stems) + given_entry)
+            matched = text_no[word_no] * len(self.stems) + entry
+            own = np.searchsorted(given, matched, side="right") - np.searchsorted(given, matched)
             is_toxic = labels[text_no[word_no]]
-            toxic, clean = toxic - own[same] * is_toxic, clean - own[same] * ~is_toxic
+            toxic, clean = toxic - own * is_toxic, clean - own * ~is_toxic
         firsts = np.flatnonzero(np.diff(word_no, prepend=-1))
         greatest = [
             _sum_of_greatest(np.maximum.reduceat(suspicion, firsts), text_no[word_no[firsts]], len(restored))
@@ -387,6 +96,15 @@ class Lexicon:
         ]
         return np.column_stack([np.ones(len(restored)), np.log(lengths), *greatest])
 
+    def _matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text of each text's distinct words; and of each known stem of those, the word and the entry."""
+        words = split_words(texts)
+        width = max(len(words.vocabulary), 1)
+        pairs = np.sort(owners(words.offsets) * width + words.codes)
+        text_no, code = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], width)
+        entries = self._entries(words.vocabulary)[code]
+        return text_no, np.nonzero(entries >= 0)[0], entries[entries >= 0]
+
     def _entries(self, words: pa.Array) -> np.ndarray:
         """By word and stem length, the number of that stem; -1 if it is unknown or the word was used up before."""
         ended = pc.binary_join_element_wise(words, "", " ")
@@ -411,26 +129,29 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 25_000, max_stems: int = 100_000
-    ) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 25_000) -> "ToxicityModel":
         """Learn the character model from all ``docs``, and the rest from ``labels`` (``doc_id``, ``toxic``).
 
-        At most ``max_examples`` labels are used, chosen by a hash of their ids, and the ``max_stems`` most
-        suspicious stems. Null labels and ids are ignored, and so are labels without a document. Copies and near
-        copies count about once, or else every word of a much-copied insult would look toxic. The empty text is
-        always one clean example, so without labels nothing is toxic.
+        At most ``max_examples`` labels are used, chosen by a hash of their ids, and every suspicious stem in those
+        examples. Null labels and ids are ignored, and so are labels without a document. Rows that share an id are
+        one example per label. The empty text is always one clean example, so without labels nothing is toxic.
         """
         grams = materialize(corpus_grams(docs))
-        examples = with_restored(_examples(docs, labels, max_examples), grams, "restored")
-        examples = materialize(examples.select("toxic", F.col("restored").alias("text")))
-        lexicon = _lexicon(examples, max_stems)
+        examples = with_restored(_examples(docs, labels, max_examples), grams, "text")
+        examples = materialize(examples.select("doc_id", "toxic", "text"))
+        evidence = materialize(_first_settings(examples))
+        examples_read = examples.join(evidence, ["doc_id", "toxic"])
+        weight = F.size(F.split("counted", " ")) / F.size(F.array_distinct(F.split("text", " ")))
+        weighed = materialize(examples_read.withColumn("weight", weight))
+        lexicon = _lexicon(weighed)
         describe = PerWorker(lambda: partial(_example_features, lexicon))
-        described = examples.select("toxic", map_batches(describe, F.struct("text", "toxic"), "array<double>"))
-        toxic, features = (values.to_pylist() for values in described.toArrow().columns)
-        release(examples)
+        features = map_batches(describe, F.struct("text", "toxic", "counted"), "array<double>")
+        described = weighed.select("toxic", "weight", features).toArrow()
+        release(examples, evidence, weighed)
+        toxic, weights, features = (values.to_pylist() for values in described.columns)
         features = np.array([*features, *lexicon.features(pa.array([""]))])
-        return cls(grams, lexicon, fit_logistic(features, np.array([*toxic, 0.0]), np.ones(len(features))))
+        weights = np.append(np.array(weights) * len(weights) / (sum(weights) or 1), 1)
+        return cls(grams, lexicon, fit_logistic(features, np.array([*toxic, 0.0]), weights))
 
     def with_scores(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the column ``name``: the probability that the whole ``text`` is toxic. Null counts as empty."""
@@ -439,7 +160,8 @@ class ToxicityModel:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns. Each row is judged by itself."""
-    return model.with_scores(docs, "_toxicity").where(F.col("_toxicity") < threshold).drop("_toxicity")
+    score = unused_name(docs, "score")
+    return model.with_scores(docs, score).where(F.col(score) < threshold).drop(score)
 
 
 def _sum_of_greatest(values: np.ndarray, text_no: np.ndarray, texts: int) -> np.ndarray:
@@ -454,34 +176,57 @@ def _scores(lexicon: Lexicon, weights: np.ndarray, restored: pa.Array) -> pa.Arr
 
 
 def _example_features(lexicon: Lexicon, examples: pa.StructArray) -> pa.Array:
-    texts, toxic = examples.flatten()
-    return pa.array(list(lexicon.features(texts, toxic.to_numpy(zero_copy_only=False))), pa.list_(pa.float64()))
+    texts, toxic, counted = examples.flatten()
+    features = lexicon.features(texts, toxic.to_numpy(zero_copy_only=False), counted)
+    return pa.array(list(features), pa.list_(pa.float64()))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``toxic`` of the sample; of those with the same smallest shingle, one per label."""
-    labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    labels = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("boolean")).dropna()
     sample = labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    family = map_batches(
-        lambda texts: pa.array([one[0] if len(one) else 0 for one in shingle_sets(texts, 5)], pa.int64()),
-        whole_text("text"),
-        "bigint",
-    )
-    families = labelled.withColumn("family", family).groupBy("family", "toxic")
-    return families.agg(F.min("doc_id").alias("doc_id"), F.max("text").alias("text"))
+    labelled = docs.select(F.col("doc_id").cast("bigint"), "text").join(F.broadcast(sample), "doc_id")
+    return labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+
 
+def _first_settings(examples: DataFrame) -> DataFrame:
+    """Per example the words ``counted`` for it: those that no earlier one has in the same setting.
 
-def _lexicon(examples: DataFrame, max_stems: int) -> Lexicon:
+    Clean examples go first, since a passage that one of them has does not make a text toxic.
+    """
+    settings = examples.mapInArrow(_word_settings, "setting bigint, toxic boolean, doc_id bigint, word string")
+    owner = [F.min(F.when(F.col("toxic") == label, F.col("doc_id"))) for label in (False, True)]
+    firsts = settings.groupBy("setting", "word").agg(F.min("toxic").alias("toxic"), F.coalesce(*owner).alias("doc_id"))
+    return firsts.groupBy("doc_id", "toxic").agg(F.array_join(F.collect_list("word"), " ").alias("counted"))
+
+
+def _word_settings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct word of each example, with a hash of the words around its first use."""
+    for batch in frugally(batches):
+        words = split_words(batch["text"])
+        text_no = owners(words.offsets)
+        spellings = python_strings(words.vocabulary.cast(pa.binary()))
+        # Zeros between the texts keep a setting from reaching into the next one.
+        places = np.arange(len(text_no)) + _SETTING * (text_no + 1)
+        hashes = np.zeros(len(text_no) + _SETTING * (len(batch) + 1), np.uint64)
+        hashes[places] = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
+        _, firsts = np.unique(text_no << 32 | words.codes, return_index=True)
+        settings = np.zeros(len(firsts), np.uint64)
+        for distance in range(-_SETTING, _SETTING + 1):
+            settings = (settings + hashes[places[firsts] + distance]) * MIXER
+        example = batch.select(["toxic", "doc_id"]).take(text_no[firsts])
+        columns = [settings.view(np.int64), *example.columns, words.vocabulary.take(words.codes[firsts])]
+        yield pa.record_batch(columns, ["setting", "toxic", "doc_id", "word"])
+
+
+def _lexicon(examples: DataFrame) -> Lexicon:
+    weight_of_toxic = F.sum(F.col("weight") * F.col("toxic").cast("int"))
+    count, toxic_share = examples.agg(F.count("*"), F.zeroifnull(weight_of_toxic / F.sum("weight"))).first()
+    share = (count * toxic_share + 1) / (count + 2)
     tallies = F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
-    all_toxic, all_clean = examples.agg(*tallies).first()
-    share = (all_toxic + 1) / (all_toxic + all_clean + 2)
-    words = F.array_distinct(F.regexp_extract_all(F.concat("text", F.lit(" ")), F.lit("[^ ]+ "), 0))
-    stem = F.explode(F.array_distinct(F.array(*[F.left("word", F.lit(length)) for length in STEM_LENGTHS])))
-    by_word = examples.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(*tallies)
+    by_word = examples.select("toxic", F.explode(F.split("counted", " ")).alias("word")).groupBy("word").agg(*tallies)
+    ended = F.concat("word", F.lit(" "))
+    stem = F.explode(F.array_distinct(F.array(*[F.left(ended, F.lit(length)) for length in STEM_LENGTHS])))
     counts = by_word.withColumn("stem", stem).groupBy("stem").sum("toxic", "clean").toDF("stem", "toxic", "clean")
     odds_ratio = (F.col("toxic") / share + _PRIOR_WORDS) / (F.col("clean") / (1 - share) + _PRIOR_WORDS)
-    suspicious = counts.where((F.col("toxic") > 1) & (odds_ratio > _LEAST_ODDS_RATIO))
-    best = suspicious.orderBy(-F.col("toxic") * F.log(odds_ratio), "stem").limit(max_stems)
-    stems, toxic, clean = best.toArrow().columns
+    stems, toxic, clean = counts.where((F.col("toxic") > 1) & (odds_ratio > _LEAST_ODDS_RATIO)).toArrow().columns
     return Lexicon(stems.combine_chunks(), toxic.to_numpy(), clean.to_numpy(), share)

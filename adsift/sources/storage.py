@@ -9,8 +9,9 @@ import re
 import tempfile
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from functools import cache, reduce
 from weakref import WeakKeyDictionary
@@ -116,6 +117,7 @@ class OwnFolder(Folder):
 
 
 _scratch_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_intermediate_folders: ContextVar[list[OwnFolder]] = ContextVar("intermediate_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -139,6 +141,12 @@ def _scratch_folder(context: SparkContext, shared: str) -> Folder:
     return scratch
 
 
+def _table_folder(spark: SparkSession) -> OwnFolder:
+    folder = OwnFolder(_scratch_folder(spark.sparkContext, shared_folder(spark)), "table")
+    _intermediate_folders.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and read them back.
 
@@ -146,17 +154,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     It is removed by ``release``, or else when the application ends.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(_scratch_folder(spark.sparkContext, shared_folder(spark)), "table")
+    folder = _table_folder(spark)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(folder))
     table = spark.read.schema(rows.schema).parquet(str(folder))
     _scratch_tables[table] = folder
     return table
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove all the scratch tables that it made on the way."""
+    folders = []
+    outer = _intermediate_folders.set(folders)
+    try:
+        rows = build()
+    finally:
+        _intermediate_folders.reset(outer)
+    table = materialize(rows)
+    for folder in folders:
+        folder.remove()
+    return table
+
+
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """``materialize`` for a table that is joined on ``key`` again and again: no such join has to shuffle it."""
     spark, buckets = rows.sparkSession, shuffle_partitions(rows)
-    folder = OwnFolder(_scratch_folder(spark.sparkContext, shared_folder(spark)), "table")
+    folder = _table_folder(spark)
     name = f"adsift_{folder.name.replace('-', '_')}"
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(name, format="parquet", path=str(folder))

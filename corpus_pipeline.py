@@ -6,6 +6,8 @@ tasks. All stages but the last return the columns that they were given. Null ids
 rows and empty tables are handled as each operator's docstring says.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adsift.llm.batches import LEAST_TASK_BYTES, bound_batches
@@ -16,7 +18,7 @@ from adsift.llm.packing import training_pieces
 from adsift.llm.pii import PiiModel, redact_documents
 from adsift.llm.toxicity import ToxicityModel, drop_toxic
 from adsift.operators.sizing import spread
-from adsift.sources.storage import materialize, output_folder, release
+from adsift.sources.storage import materialize_alone, output_folder, release
 
 # The joins fill the executors' heaps, so Python gets smaller batches here than an operator alone would use.
 BATCH_BYTES = 3 << 19
@@ -65,6 +67,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the result of the last."""
     docs = spread(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id", LEAST_TASK_BYTES)
     for _, stage in STAGES:
-        docs, spent = materialize(stage(spark, docs, sf_dir)), docs
+        docs, spent = materialize_alone(partial(stage, spark, docs, sf_dir)), docs
         release(spent)
     return docs

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 # Names that the operators use for their own results and intermediate columns.
 CLASHING_COLUMNS = "kept n_words score digest size count partition row found block group toxic key likely c0".split()
+CLASHING_COLUMNS += "_toxicity _score _text _bucket _Result row_no cut form".split()
 
 
 def prose(seed, words):

@@ -83,6 +83,7 @@ def test_no_link_is_lost_between_small_tiles(spark, like_a_cluster, monkeypatch,
 
 def test_each_link_is_counted_once_and_for_every_copy(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(jaccard, "TILE_SETS", 4)
+    monkeypatch.setattr(jaccard, "CENTRED_SETS", 2)
     texts = families(5)
     texts |= {1000 + n: text for n, text in enumerate(list(texts.values())[::7] * 2)}
     join = JaccardJoin(documents(spark, list(texts.items())))
@@ -117,3 +118,18 @@ def test_a_dense_group_is_connected_by_few_links(spark, monkeypatch):
     members = sets.selectExpr("0L AS block", "set_id", "31 AS size", "set_id AS component", "false AS settled")
     links = jaccard.compare_in_tiles(members, sets, Fraction(4, 5), spanning=True, nearby_only=True)
     assert 999 <= links.count() <= 5000
+
+
+def test_the_links_of_many_near_copies_are_counted_without_comparing_them(spark, monkeypatch):
+    intersections, overlaps = spark.sparkContext.accumulator(0), jaccard._TilePair._overlaps
+
+    def counting(tile_pair, one, others):
+        intersections.add(len(others))
+        return overlaps(tile_pair, one, others)
+
+    monkeypatch.setattr(jaccard._TilePair, "_overlaps", counting)
+    words, copies = prose(5, 120).split(), 3_000
+    rows = [(n, " ".join([*words[: n % 120], f"edit{n}", *words[n % 120 + 1 :]])) for n in range(copies)]
+    counted = JaccardJoin(documents(spark, rows)).components_with_link_counts()
+    assert_same_rows(counted.select("component_id", "n_links").distinct(), [(0, copies - 1)])
+    assert 0 < intersections.value < 10 * copies

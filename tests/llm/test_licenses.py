@@ -1,5 +1,6 @@
 """The licence scan, against a comparison of every block with every template."""
 
+import math
 import random
 import re
 from fractions import Fraction
@@ -17,12 +18,15 @@ def words_of(text):
 
 def all_matches(text, templates=TEMPLATES, threshold=Fraction(9, 10)):
     words, sentences = words_of(text), [words_of(template.text) for template in templates]
-    stride = max(map(len, sentences))
+    stride = max(map(len, sentences)) * 3 // 2
     for start in range(0, len(words), stride):
-        block = set(words[start : start + 2 * stride])
-        for number, wanted in enumerate(map(set, sentences)):
-            if len(wanted & block) * threshold.denominator >= threshold.numerator * len(wanted):
-                yield start, number, templates[number].label, len(wanted & block) / len(wanted)
+        for number, sentence in enumerate(sentences):
+            wanted, window = set(sentence), len(sentence) * 3 // 2
+            needed = math.ceil(threshold * len(wanted))
+            if len(wanted.intersection(words[start : start + 2 * stride])) >= needed:
+                overlap = max(len(wanted.intersection(words[at : at + window])) for at in range(start, start + stride))
+                if overlap >= needed:
+                    yield start, number, templates[number].label, overlap / len(wanted)
 
 
 def test_the_report_matches_a_plain_scan(spark, corpus):
@@ -70,3 +74,16 @@ def test_a_wrapped_and_altered_notice_is_found_anywhere(spark):
         [(n, ("bsd",), 12 / 13) for n in range(20)]
         + [(None, ("reserved",), 1.0), (50, ("mit",), 1.0), (50, ("mit",), 1.0), (51, (), 0.0)],
     )
+
+
+def test_the_most_specific_notice_counts_and_scattered_words_are_none(spark):
+    notice = "This work is licensed under a Creative Commons Attribution{} 4.0 License".format
+    labels = {
+        notice(""): ["cc-by"],
+        notice("-NonCommercial"): ["cc-by-nc"],
+        notice("-NonCommercial-ShareAlike"): ["cc-by-nc-sa"],
+        notice("-NoDerivatives") + ". MIT license. All other rights reserved": ["cc-by-nd", "mit", "reserved"],
+        "We reserved a table so that all of us could talk about human rights": [],
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(labels))))
+    assert_same_rows(scanned.select("doc_id", "labels"), enumerate(labels.values()))

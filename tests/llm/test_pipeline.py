@@ -43,9 +43,10 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, sample_corpus
 
 def test_odd_rows_pass_all_stages(spark, odd_corpus, like_a_cluster):
     rows = [(1, None), (2, ""), (3, prose(1, 99)), (3, prose(1, 99)), (4, prose(1, 100)), (None, "no id")]
+    rows.append((5, prose(5, 60_000)))
     *_, masked, pieces = stage_results(spark, documents(spark, rows), odd_corpus)
-    assert sorted(map(str, (row.doc_id for row in masked))) == ["2", "3", "None"]
-    assert {piece.doc_id for piece in pieces} == {2, 3, None}
+    assert sorted(map(str, (row.doc_id for row in masked))) == ["2", "3", "5", "None"]
+    assert {piece.doc_id for piece in pieces} == {2, 3, 5, None}
 
 
 def test_an_empty_table_gives_no_pieces(spark, empty_corpus):

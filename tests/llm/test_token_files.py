@@ -81,5 +81,6 @@ def test_a_retried_task_adds_nothing_twice(spark, tiny_blocks, output, tokenizer
     rows, folder = [(n, f"text {n}") for n in range(9)], Folder(spark.sparkContext, output)
     tokenizer = FailingOnce(str(tokenizer_dir / "word_bpe_49k.json"), 2)
     write_token_files(documents(spark, rows), tokenizer, folder, shard_tokens=1)
-    assert len(list(output.glob("*.arrow"))) > len(rows_of(output / "manifest"))
+    assert len(list(output.parent.rglob("*.arrow"))) > len(rows_of(output / "manifest"))
+    assert {file.name for file in output.glob("*.arrow")} == {row[2] for row in rows_of(output / "manifest")}
     assert_same_rows(read_token_files(spark, folder), [(n, start, packed(ids)) for n, start, ids in stream_of(rows)])

@@ -1,17 +1,22 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for the tests."""
 
+import math
 import random
+import re
 import zlib
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from adsift.llm import toxicity
+from adsift.llm import deobfuscation
+from adsift.llm.deobfuscation import CharacterModel, Restorer
+from adsift.llm.language import language_report
 from adsift.llm.learning import MASKS, held_out, word_grams
-from adsift.llm.toxicity import CharacterModel, Lexicon, Restorer, ToxicityModel, drop_toxic, toxicity_report
+from adsift.llm.toxicity import STEM_LENGTHS, Lexicon, ToxicityModel, drop_toxic, toxicity_report
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows
 
@@ -68,8 +73,9 @@ def test_disguised_words_are_restored_and_plain_ones_kept(model):
         {"stuupid": "stupid", "iddiot": "idiot", "worthless": "worthless"},
         {"id iot": "idiot", "mo r on": "moron", "the and of": "the and of"},
         {"!diot": "idiot", "(lown": "clown", "+rash": "trash", "idio+,": "idiot", "(trash!)": "trash", "(7!)": "7"},
+        {"you s tupid d isgusting i diot": "you stupid disgusting idiot", "idio t": "idiot", "pathe tic": "pathetic"},
     ],
-    ids=["doubled letters", "fragments", "look-alikes at the ends"],
+    ids=["doubled letters", "fragments", "look-alikes at the ends", "long pieces"],
 )
 def test_slight_disguises_are_told_from_plain_writing(model, expected):
     restored = Restorer(CharacterModel(model.grams.toArrow()))(pa.array(list(expected))).to_pylist()
@@ -97,24 +103,24 @@ def test_rare_words_are_restored_beside_very_many_commoner_grams(spark, monkeypa
     assert len(set(longest)) > 200_000
     assert grams.where(F.col("count") > 0).count() == len(np.unique([longest & mask for mask in MASKS]))
     disguised = documents(spark, [(1, "s1l1y 1d10t"), (2, ".".join(noise[0]))])
-    for broadcast_grams in (toxicity.BROADCAST_GRAMS, 0):
-        monkeypatch.setattr(toxicity, "BROADCAST_GRAMS", broadcast_grams)
-        restored = toxicity.with_restored(disguised, grams, "restored").select("doc_id", "restored")
+    for broadcast_grams in (deobfuscation.BROADCAST_GRAMS, 0):
+        monkeypatch.setattr(deobfuscation, "BROADCAST_GRAMS", broadcast_grams)
+        restored = deobfuscation.with_restored(disguised, grams, "restored").select("doc_id", "restored")
         assert_same_rows(restored, [(1, "silly idiot"), (2, noise[0])])
 
 
 def test_a_joined_model_scores_like_a_broadcast_one(spark, corpus, like_a_cluster, monkeypatch):
     expected = {row.doc_id: row.score for row in toxicity_report(spark, str(corpus)).collect()}
-    monkeypatch.setattr(toxicity, "BROADCAST_GRAMS", -1)
-    monkeypatch.setattr(toxicity, "BUCKET_BYTES", 500_000)
+    monkeypatch.setattr(deobfuscation, "BROADCAST_GRAMS", -1)
+    monkeypatch.setattr(deobfuscation, "BUCKET_BYTES", 500_000)
     rows = toxicity_report(spark, str(corpus)).collect()
     assert len(rows) == len(expected)
     assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, rel=1e-9)
 
 
 def test_a_joined_model_keeps_odd_rows_and_all_columns(spark, model, monkeypatch):
-    monkeypatch.setattr(toxicity, "BROADCAST_GRAMS", 0)
-    monkeypatch.setattr(toxicity, "BUCKET_BYTES", 4)
+    monkeypatch.setattr(deobfuscation, "BROADCAST_GRAMS", 0)
+    monkeypatch.setattr(deobfuscation, "BUCKET_BYTES", 4)
     clean = [(1, "the"), (1, "the"), (None, "and"), (2, None), (3, "")]
     docs = documents(spark, [*clean, (1, "stuuuupid l0$er"), (None, "scum, trash!")]).withColumn("score", F.lit(1))
     kept = drop_toxic(docs, model)
@@ -138,3 +144,74 @@ def test_an_example_is_no_evidence_for_itself():
     assert np.exp(lexicon.features(texts)[:, 2]) == pytest.approx([21 / 5 * 21 / 5 * 7 / 3, 21 / 5])
     assert of_toxic == pytest.approx(replace(lexicon, toxic=np.array([1, 7])).features(texts)[0])
     assert of_clean == pytest.approx(replace(lexicon, clean=np.array([0, 0])).features(texts)[1])
+
+
+def test_the_decoder_finds_the_cheapest_of_all_readings(model):
+    characters = CharacterModel(model.grams.toArrow())
+    restore = Restorer(characters)
+
+    def cost(path):
+        total, context, on_trial = 0.0, "   ", False
+        for read, code, channel_cost in [*path, (" ", ord(" "), 0.0)]:
+            total, on_trial = total + channel_cost, on_trial or (not read and code)
+            if read and (letters := context + chr(code)).strip():
+                gram = int.from_bytes(letters.encode("utf-16-be"))
+                total += math.inf if on_trial and not characters.has(gram) else characters.cost(gram)
+                context = "   " if letters[-1] == " " else letters[1:]
+            on_trial = on_trial and not read
+        return total
+
+    chance = random.Random(2)
+    for _ in range(150):
+        written = " ".join("".join(chance.choices("idiotss10*-", k=chance.randint(1, 4))) for _ in range(2))
+        paths = [("".join(read for read, _, _ in path), cost(path)) for path in product(*restore.lattice(written))]
+        decoded = min(total for reading, total in paths if reading == restore.decode(written))
+        assert decoded == pytest.approx(min(total for _, total in paths))
+
+
+def test_cutting_the_lattice_at_blanks_changes_no_reading(model, sample_corpus):
+    chance, restore = random.Random(4), Restorer(CharacterModel(model.grams.toArrow()))
+    words = [word for word in " ".join(sample_corpus.texts.values()).lower().split() if word.isalpha()]
+    words = [word for word in words if not re.search(r"(.)\1", word)]
+
+    def broken(word):
+        return "".join(letter + " " * (chance.random() < 0.15) for letter in word)
+
+    texts = [" ".join(" ".join(map(broken, [*chance.sample(words, 30), "worthless"])).split()) for _ in range(300)]
+    restored = restore(pa.array(texts)).to_pylist()
+    assert restored == [restore.decode(text) for text in texts] != texts
+
+
+def test_the_score_is_that_of_a_plain_version(model, sample_corpus):
+    lexicon, base = model.lexicon, model.lexicon.toxic_share
+    counts = dict(zip(lexicon.stems.to_pylist(), zip(lexicon.toxic, lexicon.clean)))
+
+    def suspicions(toxic, clean):
+        share = (toxic + 3 * base) / (toxic + clean + 3)
+        if_toxic, if_clean = math.log(share / base), math.log((1 - share) / (1 - base))
+        return if_toxic - if_clean, share * math.log1p(max(toxic * if_toxic + clean * if_clean, 0))
+
+    def features(text):
+        stems = [{f"{word} "[:length] for length in STEM_LENGTHS} & counts.keys() for word in set(text.split())]
+        by_measure = [[max(suspicions(*counts[stem])[n] for stem in own) for own in stems if own] for n in (0, 1)]
+        return [1, math.log(max(len(stems) / 64, 1)), *(sum(sorted(values)[-4:]) for values in by_measure)]
+
+    texts = [text.lower() for text in sample_corpus.texts.values()][:200] + [""]
+    assert lexicon.features(pa.array(texts)) == pytest.approx(np.array(list(map(features, texts))))
+
+
+def test_a_footer_on_every_page_costs_no_example(spark):
+    insults, footer = ["nitwit", "dunce", "dimwit", "blockhead"], prose("footer", 300)
+    rows = [(n, f"{prose(n, 15)} {insults[n % 4] * (n % 9 == 0)} {prose(n + 600, 5)}\n{footer}") for n in range(600)]
+    labels = spark.createDataFrame([(n, int(n % 9 == 0)) for n in range(480)], "doc_id long, toxic int")
+    kept = drop_toxic(documents(spark, rows[480:]), ToxicityModel.fit(documents(spark, rows), labels))
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(480, 600) if n % 9])
+
+
+def test_held_out_labels_change_no_score_and_no_language(spark, sample_corpus, tmp_path):
+    for name, column, wrong in (("labels", "toxic", 1), ("documents", "lang", "xx")):
+        table = spark.read.parquet(f"{sample_corpus}/{name}.parquet")
+        table = table.withColumn(column, F.when(held_out(), wrong).otherwise(F.col(column)))
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    for report in (toxicity_report, language_report):
+        assert_same_rows(report(spark, str(tmp_path)), report(spark, str(sample_corpus)))

@@ -85,7 +85,8 @@ def test_only_the_pages_asked_for_are_parsed(spark, sample_tables, parsed_bodies
 def test_a_resumed_crawl_parses_no_body_twice(spark, odd_tables, parsed_bodies):
     JOBS["crawl_ads_resume"](spark, str(odd_tables))
     bodies = [fetch for fetch in odd_tables["page_fetches"] if succeeded(fetch) and fetch.html is not None]
-    assert parsed_bodies.value == len(bodies)
+    with_markup = [fetch for fetch in bodies if re.search("title_synopsis_adv|pageoff|itemprop", fetch.html)]
+    assert parsed_bodies.value == len(with_markup)
 
 
 def test_a_crawl_without_broadcasts_repeats_no_work(spark, sample_tables, like_a_cluster, monkeypatch):
