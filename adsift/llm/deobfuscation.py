@@ -75,6 +75,9 @@ _UNDOUBLED, _SHORTENED = 7.0, 1.0
 _MOST_PER_CHARACTER = 10.0
 _UNSEEN_CHARACTER = 0.01
 
+# Costs are whole multiples of this, so their sums are exact and the text before a tie has no say in it.
+_COST_UNIT = 2.0**-16
+
 # A blank is mostly meant, unless three or more single characters spell a word out.
 _CLOSED_GAP = 4.0
 _SPELLED_OUT = regex.compile(r"(?<![^ ])[!|+(*]?[^ ](?: [^ ]){2,}(?=[!|+(*]*+(?![^ ]))")
@@ -186,7 +189,7 @@ class CharacterModel:
             total, kinds = self._contexts.get((gram & mask) >> CHARACTER_BITS, (0, 0))
             if kinds:
                 probability = (self._counts.get(gram & mask, 0) + kinds * probability) / (total + kinds)
-        return min(-math.log(probability), _MOST_PER_CHARACTER)
+        return min(round(-math.log(probability) / _COST_UNIT) * _COST_UNIT, _MOST_PER_CHARACTER)
 
     def costs(self, grams: np.ndarray, on_trial: bool = False) -> np.ndarray:
         """``cost`` for many grams at once. ``on_trial``, one that the corpus lacks is impossible."""
@@ -197,7 +200,8 @@ class CharacterModel:
             row, context = self._rows(distinct & mask), self._rows((distinct & mask) >> CHARACTER_BITS)
             mass = total[context] + kinds[context]
             np.divide(count[row] + kinds[context] * probability, mass, out=probability, where=mass > 0)
-        costs = np.where(on_trial & (row < 0), np.inf, np.minimum(-np.log(probability), _MOST_PER_CHARACTER))
+        costs = np.minimum(np.rint(-np.log(probability) / _COST_UNIT) * _COST_UNIT, _MOST_PER_CHARACTER)
+        costs = np.where(on_trial & (row < 0), np.inf, costs)
         return np.where(distinct == _NO_GRAM, 0, costs)[encoded.indices.to_numpy()]
 
     def _rows(self, grams: np.ndarray) -> np.ndarray:
@@ -248,9 +252,11 @@ class Restorer:
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The restored words of each text, with one blank between them."""
         pieces = self._pieces(texts)
-        written = python_strings(pieces.vocabulary.filter(pieces.is_ambiguous))
+        undecided = pieces.is_ambiguous.copy()
+        undecided[undecided] = ~keeps_its_doubled_letter(pieces.vocabulary.filter(undecided), self._model)
+        written = python_strings(pieces.vocabulary.filter(undecided))
         readings = [(self._remembered if len(one) <= _REMEMBERED_LENGTH else self._restored)(one) for one in written]
-        restored = pc.replace_with_mask(pieces.vocabulary, pieces.is_ambiguous, pa.array(readings, pa.string()))
+        restored = pc.replace_with_mask(pieces.vocabulary, undecided, pa.array(readings, pa.string()))
         return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, restored.take(pieces.codes)), " ")
 
     def decode(self, written: str) -> str:
@@ -313,6 +319,29 @@ class Restorer:
         return words.joined(_Blanks(words).doubtful(self._model))
 
 
+def keeps_its_doubled_letter(pieces: pa.Array, model: CharacterModel) -> np.ndarray:
+    """Which pieces are a word of letters, one of them doubled, that is best read as it stands.
+
+    Most ambiguous words are such. Their lattice has two paths that differ in four grams, so all are decided at once.
+    """
+    gap = " " * _CONTEXT
+    points = np.frombuffer(gap.join(["", *python_strings(pieces), ""]).encode("utf-32-le"), "<u4")
+    ends = np.cumsum(pc.utf8_length(pieces).to_numpy() + _CONTEXT)
+    is_letter = np.strings.isalpha(points.view("<U1"))
+    letters = np.where(is_letter, folded(points), BLANK).astype(np.uint64)
+    repeats = np.flatnonzero(is_letter[1:] & (points[1:] == points[:-1])) + 1
+    piece_no = np.searchsorted(ends, repeats, side="right")
+
+    before = sum(letters[repeats - 1 - place] << CHARACTER_BITS * place for place in range(_CONTEXT))
+    after = sum(letters[repeats + 1 + place] << CHARACTER_BITS * place for place in range(_CONTEXT))
+    doubled, (across, *later) = before << CHARACTER_BITS | letters[repeats], _grams_after(before, after)
+    kept = sum(map(model.costs, [doubled, *_grams_after(doubled, after)]))
+    dropped = _UNDOUBLED + model.costs(across, on_trial=True) + sum(map(model.costs, later))
+
+    has_two_paths = (np.bincount(piece_no, minlength=len(pieces)) == 1) & np.asarray(pc.utf8_is_alpha(pieces))
+    return has_two_paths & (np.bincount(piece_no, kept < dropped, len(pieces)) == 1)
+
+
 def grams_across_blanks(texts: pa.Array) -> np.ndarray:
     """The grams whose costs tell which blanks of the texts are doubtful."""
     cases = _Blanks(_Pieces.words_of(texts)).cases()

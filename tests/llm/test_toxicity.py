@@ -182,6 +182,20 @@ def test_cutting_the_lattice_at_blanks_changes_no_reading(model, sample_corpus):
     assert restored == [restore.decode(text) for text in texts] != texts
 
 
+def test_doubled_letters_are_decided_in_bulk_as_by_the_lattice(model, sample_corpus):
+    chance, characters = random.Random(6), CharacterModel(model.grams.toArrow())
+    words = sorted({word for word in " ".join(sample_corpus.texts.values()).lower().split() if word.isalpha()})
+
+    def stuttered(word):
+        place = chance.randrange(len(word))
+        return word[: place + 1] + word[place:]
+
+    written = [*map(stuttered, chance.sample(words, 3_000)), "aa", "aaa", "𝒳𝒳"]
+    restore = Restorer(characters)
+    assert restore(pa.array(written)).to_pylist() == list(map(restore.decode, written))
+    assert 300 < deobfuscation.keeps_its_doubled_letter(pa.array(written), characters).sum() < len(written) - 300
+
+
 def test_the_score_is_that_of_a_plain_version(model, sample_corpus):
     lexicon, base = model.lexicon, model.lexicon.toxic_share
     counts = dict(zip(lexicon.stems.to_pylist(), zip(lexicon.toxic, lexicon.clean)))
