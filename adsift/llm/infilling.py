@@ -2,9 +2,10 @@
 
 A text is cut into prefix, middle and suffix, and written with its middle last so that a model learns to fill gaps.
 The parts are never concatenated in place. They are emitted as *pieces* of a bounded number of code points, keyed by
-document and position in the output. Spark partitions the pieces by document and sorts each partition by both keys,
-so a task meets every output front to back and can stream it into a digest. Restoring runs the other way: the
-sentinels in the stream tell where each piece belongs, and the partitions are sorted again, without a second shuffle.
+document and position in the output. One shuffle partitions the pieces by document and sorts each partition by both
+keys: ``repartitionAndSortWithinPartitions``, in its DataFrame form. So a task meets every output front to back and can
+stream it into a digest. Restoring runs the other way: the sentinels in the stream tell where each piece belongs, and
+the partitions are sorted again, without a second shuffle.
 """
 
 import hashlib
@@ -30,6 +31,9 @@ PLAIN = "plain"
 _SENTINEL = re.compile(f"({'|'.join(SENTINELS)})")
 _UNFINISHED_SENTINEL = re.compile(r"(?:<[PMS]?)?\Z")
 
+# monotonically_increasing_id keeps a row's place in its partition in so many low bits.
+_ROW_BITS = 33
+
 _CUT = pa.struct({"n": pa.int64(), "form": pa.string(), "prefix_chars": pa.int64(), "middle_chars": pa.int64()})
 _KEY = {"doc_id": pa.int64(), "row_no": pa.int64()}
 _PIECES = pa.schema(_KEY | {"position": pa.int64(), "piece": pa.string(), "cut": _CUT})
@@ -73,9 +77,11 @@ class FillInMiddle:
                 for position, piece in enumerate(_output_pieces(text, cut, piece_chars)):
                     yield doc_id, row_no, position, piece, None if position else cut
 
-        # The row number only tells equal ids apart. It may change in a retry, so it must not choose the partition.
+        # A retry may renumber the rows of a partition, but not the partition itself. With its number in the key,
+        # rows that share an id, or have none, stay as widely spread as they were read.
         pieces = _map_rows(self._with_cuts(docs), emit, _PIECES)
-        return pieces.repartition("doc_id").sortWithinPartitions(*_KEY, "position")
+        source_partition = F.shiftright("row_no", _ROW_BITS)
+        return pieces.repartition("doc_id", source_partition).sortWithinPartitions(*_KEY, "position")
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Per row of ``docs`` the ``doc_id``, the ``form`` and the transformed ``text``."""

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 # Names that the operators use for their own results and intermediate columns.
 CLASHING_COLUMNS = "kept n_words score digest size count partition row found block group toxic key likely c0".split()
@@ -101,5 +102,18 @@ def documents(spark, rows):
     return spark.createDataFrame(pa.table(table))
 
 
+def failing_once(rows):
+    """The same rows, from tasks whose first attempt is made to fail after half of them."""
+
+    def passing_on(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                yield batch[: len(batch) // 2]
+                raise OSError("made to fail")
+            yield batch
+
+    return rows.mapInArrow(passing_on, rows.schema)
+
+
 def packed(ids):
     return struct.pack(f"<{len(ids)}I", *ids)

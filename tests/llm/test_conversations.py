@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from adsift.llm import conversations
 from adsift.llm.conversations import Chart, ConversationRepair, best_repair, repaired_conversations
-from tests.llm.corpora import CLASHING_COLUMNS
+from tests.llm.corpora import CLASHING_COLUMNS, failing_once
 from tests.llm.plain_repair import REPORT, cheapest_edits, reports
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -109,6 +109,13 @@ def test_a_conversation_with_most_rows_is_parsed_in_segments(spark, like_a_clust
     assert not re.search("Window|SinglePartition|CartesianProduct", physical_plan(report))
 
 
+def test_a_very_long_conversation_survives_failing_tasks(spark):
+    chance = random.Random(8)
+    roles = [chance.choice([("user", "assistant")[n % 2]] * 8 + ["user", "system"]) for n in range(20_000)]
+    rows = [(1, n, role, chance.choice([f"Line {n}."] * 8 + ["", f"cut {n}"])) for n, role in enumerate(roles)]
+    assert_same_rows(ConversationRepair(failing_once(table(spark, rows))).report(), reports(rows), REPORT)
+
+
 def test_the_sample_conversations_come_out_sound(spark, sample_corpus):
     repaired = repaired_conversations(spark, str(sample_corpus))
     initials = {}

@@ -6,9 +6,10 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from adsift.llm.infilling import FillInMiddle, infilling_round_trip, parts_of_output, restore, round_trip_digests
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, failing_once
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 SCHEMA = (
@@ -71,6 +72,19 @@ def test_the_round_trip_takes_one_shuffle_and_two_sorts(spark):
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 2)
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_rows_that_share_an_id_are_not_gathered_in_one_task(spark, like_a_cluster, shared_id):
+    docs = spark.range(4_000, numPartitions=40).select(F.lit(shared_id).alias("doc_id"), F.hex("id").alias("text"))
+    report = round_trip_digests(FillInMiddle().pieces(docs))
+    assert_same_rows(report, digests((shared_id, f"{n:X}") for n in range(4_000)))
+    assert max(rows for _, rows in rows_of(report.groupBy(F.spark_partition_id()).count())) < 2_000
+
+
+def test_tasks_that_fail_halfway_change_no_digest(spark, like_a_cluster):
+    pieces = FillInMiddle(piece_chars=4).pieces(failing_once(documents(spark, ROWS)))
+    assert_same_rows(round_trip_digests(failing_once(pieces)), digests(ROWS), SCHEMA)
+
+
 def test_a_piece_must_hold_something():
     with pytest.raises(ValueError, match="at least one character"):
         FillInMiddle(piece_chars=0)
