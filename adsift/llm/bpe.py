@@ -46,7 +46,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 class ByteBpe:
-    """Column functions for one vocabulary. They work row by row, without a shuffle."""
+    """Column functions for one vocabulary.
+
+    They work row by row, without a shuffle: repeated rows each get a result, other columns are untouched whatever
+    their names, and an empty table gives no rows.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:

@@ -280,7 +280,8 @@ class PiiModel:
     def fit(cls, docs: DataFrame) -> "PiiModel":
         """Learn from the candidates in every ``text``. Without any, the model reports base spans only.
 
-        Votes and features have few values each, so the collected counts are bounded whatever the corpus is.
+        Repeated rows count as often as they come, and other columns are ignored. Votes and features have few values
+        each, so the collected counts are bounded whatever the corpus is.
         """
 
         def evidence(text: str, spans: list[Candidate]) -> list[tuple]:
@@ -334,7 +335,10 @@ class PiiModel:
 
 
 def redact_documents(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """All rows and columns of ``docs``, with ``text`` redacted and ``n_chars``, if there is one, kept true."""
+    """All rows and columns of ``docs``, with ``text`` redacted and ``n_chars``, if there is one, kept true.
+
+    Each row is treated by itself, so repeated ones stay, and an empty table gives no rows.
+    """
     redacted = docs.select(F.struct("*").alias("row"), model.redact("text").alias("redacted"))
     row, changed = F.col("row").withField("text", F.col("redacted")), F.col("redacted") != F.col("row.text")
     if "n_chars" in docs.columns:

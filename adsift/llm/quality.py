@@ -96,8 +96,11 @@ def apply_rules(
     - ``n_lines``: lines with a word. Of these, ``n_dup_lines`` equal an earlier one, ``n_bullet_lines`` start
       with a bullet and ``n_ellipsis_lines`` end in an ellipsis.
 
-    Every row is judged by itself, repeated ones too. A null or empty text has counts of 0. Columns that have
-    the name of a result are replaced.
+    Every row is judged by itself, repeated ones too. A null or empty text has counts of 0, and an empty table gives
+    no rows. Other columns stay, but those that have the name of a result are replaced.
+
+    The default stop words are English, German, French and Spanish. Texts in other languages break ``few_stop_words``
+    unless their own ``stop_words`` are given or that rule is left out.
     """
     broken = F.array(*[F.when(rule.is_broken(), rule.name) for rule in rules])
     counts = bind(whole_text("text"), lambda text: _counts(text, stop_words))

@@ -1,10 +1,42 @@
 """Quality rules."""
 
-from adsift.llm.quality import QUALITY_COUNTS_SQL, Rule, apply_rules, quality_report
+import re
+from collections import Counter
+
+from adsift.llm.quality import QUALITY_COUNTS_SQL, STOP_WORDS, Rule, apply_rules, quality_report
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 
+def plain_report(text):
+    """One text's row of the report, from word lists and counters."""
+    words = [word.decode() for word in text.encode().split()]
+    lines = [line for line in text.split("\n") if line.encode().split()]
+    windows = list(zip(words, words[1:], words[2:]))
+    uses = Counter(windows)
+    repeats = len({start + n for start, window in enumerate(windows) if uses[window] > 1 for n in range(3)})
+    chars, symbols, copied = sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+    bullets = sum(bool(re.match(r"\s*[-*•‣◦]\s", line, re.ASCII)) for line in lines)
+    rules = {
+        "too_short": len(words) < 50,
+        "odd_word_length": not 3 * len(words) <= chars <= 12 * len(words),
+        "many_symbols": 10 * symbols > len(words),
+        "few_stop_words": 20 * sum(map(set(STOP_WORDS).__contains__, words)) < len(words),
+        "repeated_phrases": 2 * repeats > len(words),
+        "repeated_lines": 10 * copied > 4 * len(lines),
+        "bullet_list": 10 * bullets > 9 * len(lines),
+        "teaser_lines": 10 * sum(line.rstrip(" \r").endswith(("...", "…")) for line in lines) > 3 * len(lines),
+    }
+    broken = [name for name, is_broken in rules.items() if is_broken]
+    base_failed = rules["too_short"] or rules["repeated_phrases"]
+    return len(words), chars, symbols, copied, repeats, base_failed, not broken, ",".join(broken)
+
+
+def test_the_report_matches_plain_python(spark, corpus):
+    expected = [(doc_id, *plain_report(text)) for doc_id, text in corpus.texts.items()]
+    assert_same_rows(quality_report(spark, str(corpus)), expected)
+
+
 def test_counts_match_sql(spark, corpus):
     report = quality_report(spark, str(corpus))
     assert_same_rows(
