@@ -43,6 +43,11 @@ def robots_rules(text: ColumnOrName, agent: str = DEFAULT_AGENT) -> Column:
     return F.sort_array(F.transform(F.transform(distinct_lines, rule), _ready_to_match))
 
 
+def forbid_everything() -> Column:
+    """The rules of an origin that is closed."""
+    return F.array(_ready_to_match(F.struct(F.lit("/").alias("pattern"), F.lit(False).alias("allow"))))
+
+
 def forbidding_pattern(rules: ColumnOrName, key: ColumnOrName) -> Column:
     """The Disallow pattern that decides against a URL key; null if it is permitted or ``rules`` is null."""
     return bind(

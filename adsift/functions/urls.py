@@ -105,6 +105,68 @@ def without_parameter(key: ColumnOrName, name: Column) -> Column:
     return F.concat(F.substring_index(key, "?", 1), F.coalesce(F.concat(F.lit("?"), query), F.lit("")))
 
 
+def link_pattern(page_key: ColumnOrName, key: ColumnOrName) -> Column:
+    """A Python regex for the usual spellings of a link from one page to another ``key`` of the same site.
+
+    It is for the href, a line break and the page's ``<base href>``, if it has one. Whatever it matches in full
+    resolves to ``key``: an absolute or rooted href, or without a base one of just the last segment or the query;
+    with the pairs in any order, and encoded or not. For a key that such links would not give, the result is null.
+    """
+
+    def assembled(site: Column, path: Column, page_path: Column, pairs: Column) -> Column:
+        name, (folder, page_folder) = F.substring_index(path, "/", -1), map(_folder, (path, page_path))
+
+        def of_spellings(spelled: Column) -> Column:
+            by_name = F.when((folder == page_folder) & name.rlike("^[^:]+$"), spelled[1])
+            by_query = F.when((path == page_path) & (F.size(pairs) > 0), "")
+            return F.format_string(
+                r"(?:(?:%1$s)?%2$s|(?=.*\n\Z)(?:%3$s))%4$s(?:#.*)?\n(?:(?:%1$s)?/(?!/).*)?",
+                _quoted(site),
+                spelled[0],
+                F.concat_ws("|", F.lit("(?!)"), by_name, by_query),
+                _query_pattern(F.slice(spelled, 3, F.size(pairs))),
+            )
+
+        is_plain = ~site.rlike("[^!-~]") & ~path.rlike(r"^//|/\.") & (F.array_distinct(pairs) == pairs)
+        return F.when(is_plain, bind(F.transform(F.concat(F.array(path, name), pairs), _spellings), of_spellings))
+
+    site, page_site = (F.substring_index(one, "/", 3) for one in (key, page_key))
+    paths = (F.substring_index(path_and_query(one), "?", 1) for one in (key, page_key))
+    parts = F.struct(F.array(site, *paths).alias("texts"), query_pairs(key).alias("pairs"))
+    return F.when(site == page_site, bind(parts, lambda one: assembled(*(one.texts[n] for n in range(3)), one.pairs)))
+
+
+def _folder(path: Column) -> Column:
+    return F.regexp_extract(path, "^.*/", 0)
+
+
+def _quoted(text: Column) -> Column:
+    return F.regexp_replace(text, r"[\p{Punct}&&[^%=]]", r"\\$0")
+
+
+def _spellings(part: Column) -> Column:
+    """A regex for a part of a key, with its escapes in either case, or decoded if encoding brings them back."""
+
+    def either(decoded: Column) -> Column:
+        is_faithful = part.contains("%") & (percent_encoded(decoded) == part) & ~decoded.rlike(r"\p{Cntrl}|^ | \z")
+        escaped = F.regexp_replace(_quoted(part), "%([0-9A-F]{2})", "%(?i:$1)")
+        return F.format_string("(?:%s)", F.concat_ws("|", escaped, F.when(is_faithful, _quoted(decoded))))
+
+    return bind(F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B"))), either)
+
+
+def _query_pattern(pairs: Column) -> Column:
+    """A query has all these distinct pairs and no others if each occurs in it and it has no more pieces."""
+
+    def occurs(pair: Column) -> Column:
+        blank_or_not = F.regexp_replace(pair, r"^(\(\?:[^=]+=)\)$", "$1?)")
+        return F.format_string(r"(?=(?:[^#\n]*&)?%s[&#\n])", blank_or_not)
+
+    each_pair = F.array_join(F.transform(pairs, occurs), "")
+    query = F.format_string(r"\?%s&*(?:[^&#\n]+&+){%d}[^&#\n]+&*", each_pair, F.size(pairs) - 1)
+    return F.when(F.size(pairs) > 0, query).otherwise("")
+
+
 def _stripped(text: Column) -> Column:
     """Trimming a set of characters is slow, so it is only done where an end may need it."""
     ends_are_visible = F.least(F.ascii(text), F.ascii(F.substring(text, -1, 1))) > ord(" ")

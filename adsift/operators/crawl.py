@@ -18,9 +18,14 @@ from adsift.sources.storage import materialize
 
 
 def read_pages(fetches: DataFrame, profile: SiteProfile = AD_BOARD) -> DataFrame:
+    """``with_page_content`` for the successful ones of some fetches; the others get no values."""
+    return with_page_content(ready_to_read(fetches), profile)
+
+
+def with_page_content(pages: DataFrame, profile: SiteProfile = AD_BOARD) -> DataFrame:
     """Add all that a crawl needs of each body: the fields, ``next_href``, ``ad_hrefs`` and ``base_href``."""
     first = {**profile.fields, "next_href": profile.next_link}
-    return extract(ready_to_read(fetches), first, {"ad_hrefs": profile.ad_links}, with_base=True)
+    return extract(pages, first, {"ad_hrefs": profile.ad_links}, with_base=True)
 
 
 def with_link_targets(read: DataFrame) -> DataFrame:

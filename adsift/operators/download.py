@@ -2,13 +2,13 @@
 
 import time
 import urllib.request
-from collections import defaultdict, deque
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import chain, groupby
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from adsift.functions.robots import DEFAULT_AGENT
 from adsift.functions.urls import host_of
-from adsift.operators.pages import MAX_RETRIES, RETRYABLE_STATUSES
+from adsift.operators.numbering import top_per_group
+from adsift.operators.pages import MAX_RETRIES, RETRYABLE_STATUSES, with_url_key
 
 MAX_CONCURRENT_REQUESTS = 2048
 MAX_REQUESTS_PER_HOST = 8
@@ -62,21 +63,22 @@ class _KeepRedirects(urllib.request.HTTPRedirectHandler):
         return None
 
 
-class RecordedTransport:
-    """Answers each try at a URL with its next recorded response, and with the last one when they run out."""
+def recorded_answers(responses: DataFrame) -> DataFrame:
+    """``url_key`` and ``answer`` of the recorded responses that a try can come to. Answers sort in their order."""
+    reachable = top_per_group(with_url_key(responses), ["url_key"], [F.col("response_id")], MAX_RETRIES + 1)
+    return reachable.select("url_key", F.struct("response_id", "error", *RESPONSE_FIELDS).alias("answer"))
 
-    def __init__(self, responses: Iterable[tuple[str, dict]]):
-        self._waiting = defaultdict(deque)
-        for url, response in sorted(responses, key=lambda recorded: recorded[1]["response_id"]):
-            self._waiting[url].append(response)
 
-    def __call__(self, url: str) -> tuple:
-        if not (waiting := self._waiting[url]):
-            raise ConnectionError("not recorded")
-        response = waiting.popleft() if len(waiting) > 1 else waiting[0]
-        if response["status"] is None:
-            raise ConnectionError(response["error"])
-        return itemgetter(*RESPONSE_FIELDS)(response)
+def replaying(answers: Sequence[dict]) -> Transport:
+    """A transport for one URL, which gives each try the next recorded answer, and the last one when they run out."""
+    upcoming = chain(answers, repeat(answers[-1] if answers else {"status": None, "error": "not recorded"}))
+
+    def transport(url: str) -> tuple:
+        if (answer := next(upcoming))["status"] is None:
+            raise ConnectionError(answer["error"])
+        return itemgetter(*RESPONSE_FIELDS)(answer)
+
+    return transport
 
 
 def try_url(url: str, transport: Transport) -> list[dict]:
@@ -102,7 +104,7 @@ def in_lanes(
     max_concurrent: int = MAX_CONCURRENT_REQUESTS,
     per_host: int = MAX_REQUESTS_PER_HOST,
 ) -> DataFrame:
-    """Apply ``work``, which makes one request at a time, to the rows of each ``unit``: a URL key or a series.
+    """Apply ``work``, which makes one request at a time, to the few rows of each ``unit``, a URL key.
 
     A host's units are dealt to ``per_host`` lanes, each worked off by one thread at a time, and tasks times
     threads never exceeds ``max_concurrent``. So both caps hold without any coordination between executors.

@@ -1,68 +1,48 @@
 """A crawl that downloads pages as it finds them.
 
-It goes in rounds. Spark screens the frontier and drops what has been visited, tasks download the rest, and the
-links of the new pages are the next frontier. Chains within one series of URLs, such as a search's pages, are
-walked by a single task, so the number of rounds does not grow with their length.
+It goes in rounds. Spark drops from the frontier what has been visited and screens the rest, tasks download it, and the
+links of the new pages are the next frontier. Chains such as a search's pages advance by whole ``legs``, so they take
+few rounds. A round shuffles only what concerns its own requests; earlier pages and visits are filtered in the scan.
 
 A *visit* is a request for a URL key in a ``role``, after so many redirect ``hops``. A key is downloaded by its
 first visit only; later ones use the stored page. Listings lead on to their next page and their ads, while ads and
 plain pages only follow redirects. The role of a robots file is the origin that it speaks for.
-
-A *series* is the URLs that differ only in their numbers. A task walks on only along links so plain that their URL
-key is beyond doubt. All others are left to the column functions of ``urls``.
 """
 
 import math
-import re
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import count
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsift.functions.expressions import ColumnOrName
-from adsift.functions.robots import DEFAULT_AGENT, ROBOTS_PATH, forbidding_pattern, robots_rules
-from adsift.functions.selectors import Selector, page_scraper
+from adsift.functions.robots import DEFAULT_AGENT, ROBOTS_PATH, forbid_everything, robots_rules
 from adsift.functions.urls import host_of, origin_of
-from adsift.operators.crawl import read_pages, with_link_targets
-from adsift.operators.download import (
-    MAX_CONCURRENT_REQUESTS,
-    TRY_COLUMNS,
-    RecordedTransport,
-    Transport,
-    in_lanes,
-    try_url,
-)
-from adsift.operators.joins import keep_keys
-from adsift.operators.pages import REDIRECT_STATUSES, RETRYABLE_STATUSES, is_redirect, is_success, with_url_key
+from adsift.operators.crawl import with_link_targets, with_page_content
+from adsift.operators.download import MAX_CONCURRENT_REQUESTS, Transport, recorded_answers
+from adsift.operators.joins import lookup_join, thin_to_keys
+from adsift.operators.legs import assign_stops, download_legs, foresee
+from adsift.operators.pages import RETRYABLE_STATUSES, is_redirect, is_success, with_url_key
 from adsift.operators.policy import AllowedDomains
+from adsift.operators.robots_index import RobotsIndex
 from adsift.operators.site import MAX_REDIRECTS
+from adsift.operators.sizing import fits_broadcast
 from adsift.operators.versions import newest
-from adsift.profiles import AD_BOARD, BASE_HREF, SiteProfile
+from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.page_store import PageStore
-from adsift.sources.storage import GrowingTable, materialize, release
+from adsift.sources.storage import GrowingTable, materialize, materialize_alone, release
+from adsift.sources.tables import RECORDED_RESPONSES
 
 LISTING, AD, PAGE = "listing", "ad", "page"
 
 # Downloads are stored after about this many requests, so a stop loses no more.
 REQUESTS_PER_BATCH = 200_000
 
-# A task walks this many pages beyond those that it was given; the next round goes on from there.
-_LONGEST_WALK = 2_000
+_VISIT = ("url_key", "role", "hops")
 
 # What is kept of a page with each visit to it.
 _OUTCOME = ("status", "rules", "redirect_key", "next_key", "ad_keys")
 
-_SITE_OR_NUMBER = "^([a-z]+://[^/]*)|[0-9]+"
-_KEY = re.compile("([a-z]+://[^/]*)([^?]*)")
-
-# A path without a scheme, a host or dot segments, and a query; no fragment and no white space at either end.
-_PLAIN_HREF = re.compile(r"(?=.)(?!//)((?:/|[\w~%-][\w~%.-]*+)*+)(?:\?([^#\x00-\x1f\x7f]*))?(?<! )")
-_VISIBLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
-
 
 def failed_for_now() -> Column:
     """Whether a try's ``status`` says that another one may do better."""
@@ -74,7 +54,7 @@ class LiveCrawl:
 
     Of the pages that the store already has, those that are ``finished`` are not downloaded again. A robots file
     that does not end in a success allows everything; with ``wait_for_robots``, one that failed for a passing
-    reason closes its origin for this run instead.
+    reason closes its origin for this run instead. Without a ``profile`` no HTML is read and only redirects lead on.
     """
 
     def __init__(
@@ -84,18 +64,21 @@ class LiveCrawl:
         domains: DataFrame,
         finished: Column,
         wait_for_robots: bool,
-        profile: SiteProfile = AD_BOARD,
+        profile: SiteProfile | None = AD_BOARD,
         agent: str = DEFAULT_AGENT,
         max_concurrent: int = MAX_CONCURRENT_REQUESTS,
     ):
         self._store, self._domains, self._wait_for_robots = store, AllowedDomains(domains), wait_for_robots
         self._profile, self._max_concurrent = profile, max_concurrent
         self._rules = robots_rules("html", agent)
-        self._transport, self._recording = source, None
         if isinstance(source, DataFrame):
-            answer = F.struct(*source.drop("url").columns).alias("answer")
-            self._transport, self._recording = None, materialize(with_url_key(source).select("url_key", answer))
-        self._pages = GrowingTable(self._described(with_url_key(store.tries())).where(finished))
+            self._transport, self._recording = None, materialize(recorded_answers(source))
+        else:
+            no_responses = domains.sparkSession.createDataFrame([], RECORDED_RESPONSES).limit(0)
+            self._transport, self._recording = source, recorded_answers(no_responses)
+        stored = with_url_key(store.tries() if store.next_id else store.tries().limit(0)).withColumn("tries", F.lit(1))
+        stored = newest(self._described(stored), ["url_key"], ["fetch_id"], {"tries": F.count("*").cast("int")})
+        self._pages = GrowingTable(stored.where(finished))
         no_visits = self.pages.limit(0).select(
             "url_key", F.lit("").alias("role"), F.lit(0).alias("hops"), F.lit(0).alias("round_no"), *_OUTCOME
         )
@@ -113,187 +96,123 @@ class LiveCrawl:
 
     def run(self, requests: DataFrame, role: str, check_domain: bool) -> None:
         """Visit each ``url_key`` of ``requests``, and all that follows from it."""
-        frontier = requests.select("url_key", F.lit(role).alias("role"), F.lit(0).alias("hops"))
-        planned = materialize(self._plan(self._onsite(frontier) if check_domain else frontier))
+        frontier = requests.select(F.inline(F.array(_request(F.col("url_key"), F.lit(role)))))
+        unseen = self._unseen(self._onsite(frontier) if check_domain else frontier)
         for round_no in count():
-            ready = planned.where(F.col("is_ready"))
-            if not (batches := math.ceil(ready.count() / REQUESTS_PER_BATCH)):
+            if unseen.isEmpty():
                 return
+            origins = materialize(self._origins(unseen))
+            stops = materialize_alone(partial(_permitted_stops, unseen, origins))
+            batches = math.ceil(stops.count() / REQUESTS_PER_BATCH)
             for batch in range(batches):
-                self._visit(ready.where(F.pmod(F.hash("url_key"), F.lit(batches)) == batch), round_no)
+                self._visit(stops.where(F.pmod(F.hash("unit"), F.lit(batches)) == batch), round_no)
             onward = self._onsite(_onward(self.visits.where(F.col("round_no") == round_no)))
-            waiting = planned.where(~F.col("is_ready")).select(onward.columns)
-            planned, spent = materialize(self._plan(waiting.union(onward))), planned
-            release(spent)
+            unseen, spent = self._unseen(_waiting(unseen, origins).unionByName(onward)), unseen
+            release(spent, origins, stops)
 
     def _onsite(self, requests: DataFrame) -> DataFrame:
         return self._domains.mark(requests).where(F.col("onsite")).drop("onsite")
 
-    def _plan(self, frontier: DataFrame) -> DataFrame:
-        """The permitted new requests. Those whose origin's rules are not known yet wait for its robots file."""
-        # A visit after fewer redirects is new too, since it may follow more of them.
+    def _unseen(self, frontier: DataFrame) -> DataFrame:
+        """The distinct new requests, written out. One after fewer redirects is new too, as it may follow more."""
         seen = self.visits.select("url_key", "role", F.col("hops").alias("seen"))
+        if not fits_broadcast(seen):
+            frontier = materialize(frontier)
+            seen = thin_to_keys(seen, frontier.select("url_key"))
         fewest = frontier.unionByName(seen, allowMissingColumns=True).groupBy("url_key", "role")
-        fresh = fewest.agg(F.min("hops").alias("hops"), F.min("seen").alias("seen"))
-        fresh = fresh.where(F.isnull("seen") | (F.col("hops") < F.col("seen"))).drop("seen")
-
-        is_robots = ~F.col("role").isin(LISTING, AD, PAGE)
-        pending = fresh.where(is_robots).withColumn("is_ready", F.lit(True))
-        answered = self.visits.where(is_robots).select("role", "rules", failed_for_now().alias("failed"))
-        origins = (
-            answered.unionByName(pending, allowMissingColumns=True)
-            .groupBy(F.col("role").alias("origin"))
-            .agg(
-                (F.count("is_ready") == 0).alias("is_ready"),
-                (F.count_if("failed") > 0).alias("failed"),
-                F.first("rules", ignorenulls=True).alias("rules"),
-            )
+        fewest = fewest.agg(*[F.min(name).alias(name) for name in ("hops", "previous_key", "seen")])
+        unseen = materialize(fewest.where(F.isnull("seen") | (F.col("hops") < F.col("seen"))).drop("seen"))
+        release(frontier)
+        return unseen
+
+    def _origins(self, requests: DataFrame) -> DataFrame:
+        """Per ``origin`` of the requests: whether it ``is_new``, whether they must ``wait``, and its ``rules`` now."""
+        origin = F.when(_is_for_robots(), F.col("role")).otherwise(origin_of("url_key")).alias("origin")
+        answered = self.visits.where(_is_for_robots()).select(origin, "rules", failed_for_now().alias("failed"))
+        states = requests.select(origin, _is_for_robots().alias("pending")).unionByName(answered, True)
+        states = states.groupBy("origin").agg(
+            F.bool_or("pending").alias("pending"),
+            F.bool_or("failed").alias("failed"),
+            F.first("rules", ignorenulls=True).alias("rules"),
         )
-        requests = fresh.where(~is_robots).withColumn("origin", origin_of("url_key")).join(origins, "origin", "left")
-        closed = F.isnotnull(forbidding_pattern("rules", "url_key")) | (F.col("failed") & self._wait_for_robots)
-        unknown = requests.where(F.isnull("is_ready")).select(F.col("origin").alias("role")).distinct()
-        robots_key = F.concat("role", F.lit(ROBOTS_PATH)).alias("url_key")
-        robots = unknown.select(robots_key, "role", F.lit(0).alias("hops"), F.lit(True).alias("is_ready"))
-        requests = requests.fillna({"is_ready": False}).where(~(F.col("is_ready") & closed))
-        planned = requests.unionByName(pending.union(robots), allowMissingColumns=True)
-
-        in_chain = (F.col("role") == LISTING) | (F.col("hops") > 0)
-        planned = self._domains.mark(planned).withColumn("walks", in_chain & F.col("onsite"))
-        return planned.select(*robots.columns, "walks", F.when(F.col("walks"), F.col("rules")).alias("rules"))
-
-    def _visit(self, requests: DataFrame, round_no: int) -> None:
-        """Download and store what the requests need, and note the visits made, each with its page's links."""
-        requests = materialize(_with_units(requests))
-        units = requests.unionByName(self._supplies(requests), allowMissingColumns=True)
-        work = partial(_walk, transport=self._transport, next_link=self._profile.next_link)
-        columns = f"url_key string, role string, hops int, {TRY_COLUMNS}"
-        done = materialize(in_lanes(units, work, columns, self._max_concurrent))
+        wait = F.col("pending") | F.isnull("failed")
+        is_closed = wait | (F.col("failed") & self._wait_for_robots)
+        return states.where(F.isnotnull("pending")).select(
+            "origin",
+            (~F.col("pending") & F.isnull("failed")).alias("is_new"),
+            wait.alias("wait"),
+            F.when(is_closed, forbid_everything()).otherwise(F.col("rules")).alias("rules"),
+        )
+
+    def _visit(self, stops: DataFrame, round_no: int) -> None:
+        """Download and store what the stops need, and note the visits made, each with its page's links."""
+        keys = stops.select("url_key")
+        known = self.pages.select("url_key", F.struct("redirect_key", "next_key").alias("known"))
+        assigned = assign_stops(stops, thin_to_keys(known.unionByName(self._recording, True), keys))
+        next_link = self._profile and self._profile.next_link
+        done = materialize(download_legs(assigned, self._transport, next_link, self._max_concurrent))
         tries = done.where(F.isnull("role")).withColumns(
             {"fetch_id": self._store.next_id + F.col("row_no"), "host": host_of("url_key"), "url": F.col("url_key")}
         )
         self._store.append(tries)
-        self._pages.append(self._described(tries))
-
-        visits = done.where(F.isnotnull("role")).select("url_key", "role", "hops", F.lit(round_no).alias("round_no"))
-        self._visits.append(visits.join(self.pages.select("url_key", *_OUTCOME), "url_key"))
-        release(requests, done)
+        self._pages.append(self._described(tries.where(F.isnotnull("tries"))))
 
-    def _supplies(self, requests: DataFrame) -> DataFrame:
-        """The ``known`` pages and the recorded answers of the requests' units."""
-        supplies = self.pages.select("url_key", F.struct("redirect_key", "next_key").alias("known"))
-        if self._recording:
-            supplies = supplies.unionByName(self._recording, allowMissingColumns=True)
-        possible_units = F.array_distinct(F.array("url_key", series_of("url_key")))
-        return keep_keys(supplies.withColumn("unit", F.explode(possible_units)), requests.select("unit").distinct())
+        visits = stops.where(F.col("step") == 0).select(*_VISIT).union(done.where(F.isnotnull("role")).select(*_VISIT))
+        outcomes = thin_to_keys(self.pages.select("url_key", *_OUTCOME), keys)
+        self._visits.append(visits.join(outcomes, "url_key").withColumn("round_no", F.lit(round_no)))
+        release(done)
 
     def _described(self, tries: DataFrame) -> DataFrame:
-        """One row per key, without bodies. Any page may be the end of a robots file's redirects."""
-        may_have_rules = is_success() & F.col("html").rlike("(?i)user-agent")
+        """The tries without their bodies. Any page may be the end of a robots file's redirects."""
+        if self._profile:
+            read = with_page_content(tries.withColumn("html", F.when(is_success(), F.col("html"))), self._profile)
+        else:
+            no_href, no_hrefs = F.lit(None).cast("string"), F.array().cast("array<string>")
+            read = tries.withColumns({"next_href": no_href, "base_href": no_href, "ad_hrefs": no_hrefs})
         # A redirect has no body and so no pager; its location is resolved in the pager's place.
         onward = F.when(is_redirect(), F.col("location")).otherwise(F.nullif("next_href", F.lit("")))
-        described = with_link_targets(read_pages(tries, self._profile).withColumn("next_href", onward)).select(
+        return with_link_targets(read.withColumn("next_href", onward)).select(
             "url_key",
             "fetch_id",
             "url",
             "status",
-            F.lit(1).alias("tries"),
-            F.when(may_have_rules, self._rules).alias("rules"),
+            "tries",
+            F.when(is_success() & F.col("html").rlike("(?i)user-agent"), self._rules).alias("rules"),
             F.when(is_redirect(), F.col("next_key")).alias("redirect_key"),
             F.when(is_success(), F.col("next_key")).alias("next_key"),
             "ad_keys",
-            *self._profile.fields,
+            *(self._profile.fields if self._profile else ()),
         )
-        return newest(described, ["url_key"], ["fetch_id"], {"tries": F.count("*").cast("int")})
 
 
-def _with_units(requests: DataFrame) -> DataFrame:
-    """Add ``unit``: the series if any request walks it, or else the key. So no two tasks download one key."""
-    requests = requests.withColumn("series", series_of("url_key"))
-    walked = requests.where(F.col("walks")).select("series", F.col("series").alias("unit")).distinct()
-    return requests.join(walked, "series", "left").withColumn("unit", F.coalesce("unit", "url_key")).drop("series")
+def _is_for_robots() -> Column:
+    return ~F.col("role").isin(LISTING, AD, PAGE)
 
 
-def _onward(visits: DataFrame) -> DataFrame:
-    """The requests that visits lead to."""
+def _request(key: Column, role: Column, hops: Column | int = 0, previous_key: Column | None = None) -> Column:
+    in_chain = F.lit(hops).alias("hops"), F.lit(previous_key).cast("string").alias("previous_key")
+    return F.struct(key.alias("url_key"), role.alias("role"), *in_chain)
 
-    def request(key: Column, role: Column, hops: Column) -> Column:
-        return F.struct(key.alias("url_key"), role.alias("role"), hops.alias("hops"))
-
-    role, hops, is_listing = F.col("role"), F.col("hops"), F.col("role") == LISTING
-    redirected = request(F.when(hops < MAX_REDIRECTS, F.col("redirect_key")), role, hops + 1)
-    next_page = request(F.when(is_listing, F.col("next_key")), role, F.lit(0))
-    ads = F.transform(F.when(is_listing, F.col("ad_keys")), lambda key: request(key, F.lit(AD), F.lit(0)))
-    requests = F.concat(F.array(redirected, next_page), F.coalesce(ads, F.array()))
-    return visits.select(F.inline(requests)).where(F.isnotnull("url_key"))
 
+def _permitted_stops(requests: DataFrame, origins: DataFrame) -> DataFrame:
+    """What may be downloaded now: of the requests, of what is foreseen for them, and the new origins' robots files."""
+    robots_file = _request(F.concat("origin", F.lit(ROBOTS_PATH)), F.col("origin"))
+    stops = foresee(requests.unionByName(origins.where(F.col("is_new")).select(F.inline(F.array(robots_file)))))
+    screened = RobotsIndex(origins.select("origin", "rules")).mark(stops)
+    return screened.where(F.col("permitted") | _is_for_robots()).drop("permitted")
 
-def _walk(unit: list[dict], transport: Transport | None, next_link: Selector) -> Iterator[dict]:
-    """Make a unit's visits, and those that follow within its series. Yields the visits and the tries."""
-    transport = transport or RecordedTransport((row["url_key"], row["answer"]) for row in unit if row["answer"])
-    known = {row["url_key"]: row["known"] for row in unit if row["known"]}
-    waiting, fewest_hops = deque(row for row in unit if row["role"]), {}
-    scrape = page_scraper([next_link, BASE_HREF]) if any(row["walks"] for row in waiting) else None
-    limit = len(known) + len(waiting) + _LONGEST_WALK
-    while waiting:
-        request = waiting.popleft()
-        key, role, hops = request["url_key"], request["role"], request["hops"]
-        if fewest_hops.get((key, role), math.inf) <= hops:
-            continue
-        fewest_hops[key, role] = hops
-        yield request
-        if key not in known:
-            tries = try_url(key, transport)
-            yield from ({"url_key": key} | one for one in tries)
-            known[key] = _plain_links(key, tries[-1], scrape) if scrape else {}
-        if target := known[key].get("redirect_key"):
-            hops += 1
-        else:
-            target, hops = role == LISTING and known[key].get("next_key"), 0
-        may_go_on = request["walks"] and target and hops <= MAX_REDIRECTS and len(known) < limit
-        if may_go_on and in_one_series(key, target) and is_permitted(request["rules"], target):
-            waiting.append(request | {"url_key": target, "hops": hops})
 
+def _waiting(requests: DataFrame, origins: DataFrame) -> DataFrame:
+    """The requests whose origin's rules are not known yet."""
+    located = requests.where(~_is_for_robots()).withColumn("origin", origin_of("url_key"))
+    return lookup_join(located, origins.where(F.col("wait")).select("origin"), "origin", "left_semi").drop("origin")
 
-def _plain_links(key: str, response: dict, scrape: Callable[[str], list[list[str]]]) -> dict[str, str | None]:
-    status = response.get("status", 0)
-    if status in REDIRECT_STATUSES and response["location"]:
-        return {"redirect_key": plain_link_key(key, response["location"])}
-    next_hrefs, base_hrefs = scrape(response["html"] or "") if 200 <= status <= 299 else ([], [])
-    return {"next_key": plain_link_key(key, next_hrefs[0], *base_hrefs[:1])} if next_hrefs else {}
 
-
-def series_of(key: ColumnOrName) -> Column:
-    """A URL key without the digits of its path and query."""
-    return F.regexp_replace(key, _SITE_OR_NUMBER, "$1")
-
-
-def in_one_series(key: str, other_key: str) -> bool:
-    return re.sub(_SITE_OR_NUMBER, r"\1", key) == re.sub(_SITE_OR_NUMBER, r"\1", other_key)
-
-
-def plain_link_key(page_key: str, href: str, base_href: str | None = None) -> str | None:
-    """The URL key that a plain href on the page's own site leads to; ``None`` for any other href."""
-    site, page_path = _KEY.match(page_key).groups()
-    if base_href is not None and not href.startswith(f"{site}/"):
-        base_key = plain_link_key(page_key, base_href)
-        return base_key and plain_link_key(base_key, href)
-    if not (plain := _PLAIN_HREF.fullmatch(href[len(site) :] if href.startswith(f"{site}/") else href)):
-        return None
-    path, query = (_percent_encoded(part) for part in plain.groups(""))
-    if not path.startswith("/"):
-        if "/." in page_path:
-            return None
-        path = f"{page_path.rpartition('/')[0]}/{path}" if path else page_path
-    pairs = sorted(pair.partition("=")[::2] for pair in query.split("&") if pair)
-    return site + path + "?" * bool(pairs) + "&".join(map("=".join, pairs))
-
-
-def is_permitted(rules: Iterable[Mapping] | None, key: str) -> bool:
-    """Decide a URL key by the rules that ``robots.robots_rules`` has put in order of precedence."""
-    path = key[_KEY.match(key).end(1) :]
-    matching = (rule for rule in rules or () if path.startswith(rule["head"]) and re.match(rule["regex"] or "", path))
-    return next(matching, {"allow": True})["allow"]
-
-
-def _percent_encoded(text: str) -> str:
-    return re.sub("%[0-9a-fA-F]{2}", lambda escape: escape[0].upper(), quote(text, _VISIBLE_ASCII))
+def _onward(visits: DataFrame) -> DataFrame:
+    """The requests that visits lead to."""
+    key, role, hops, is_listing = F.col("url_key"), F.col("role"), F.col("hops"), F.col("role") == LISTING
+    redirected = _request(F.when(hops < MAX_REDIRECTS, F.col("redirect_key")), role, hops + 1, key)
+    next_page = _request(F.when(is_listing, F.col("next_key")), role, 0, key)
+    ads = F.transform(F.when(is_listing, F.col("ad_keys")), lambda ad_key: _request(ad_key, F.lit(AD)))
+    requests = F.concat(F.array(redirected, next_page), F.coalesce(ads, F.array()))
+    return visits.select(F.inline(requests)).where(F.isnotnull("url_key"))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.functions.robots import DEFAULT_AGENT, is_robots_file
-from adsift.functions.selectors import Selector
 from adsift.functions.urls import without_fragment
 from adsift.operators.download import MAX_CONCURRENT_REQUESTS, HttpTransport, Transport
+from adsift.operators.joins import lookup_join
 from adsift.operators.live_crawl import AD, LISTING, PAGE, LiveCrawl, failed_for_now
 from adsift.operators.pages import MAX_RETRIES, is_success, with_url_key
 from adsift.plans.crawls import domains_of, start_urls_of
@@ -24,8 +24,6 @@ from adsift.sources.tables import read_table
 
 __all__ = ["fetch_live_pages", "crawl_live_site"]
 
-_NOTHING_TO_SCRAPE = SiteProfile(ad_links=Selector(()), next_link=Selector(()), fields={}, ad_url_pattern="")
-
 
 def fetch_live_pages(
     spark: SparkSession,
@@ -46,11 +44,11 @@ def fetch_live_pages(
     store = PageStore(spark, output_folder(spark, output_dir, "fetch_live_pages"))
     source, domains = transport or _source(spark, data_dir, agent), domains_of(spark, data_dir)
     finished = ~failed_for_now() & ~is_robots_file("url_key")
-    crawl = LiveCrawl(store, source, domains, finished, wait_for_robots, _NOTHING_TO_SCRAPE, agent, max_concurrent)
+    crawl = LiveCrawl(store, source, domains, finished, wait_for_robots, None, agent, max_concurrent)
     crawl_requests = read_table(spark, data_dir, "crawl_requests")
     queued = with_url_key(crawl_requests).select("url_key")
-    requests = queued.union(crawl.pages.select("redirect_key").dropna()).distinct()
-    crawl.run(requests.join(crawl.pages, "url_key", "left_anti"), PAGE, check_domain=True)
+    requests = queued.union(crawl.pages.select("redirect_key").dropna())
+    crawl.run(lookup_join(requests, crawl.pages.select("url_key"), "url_key", "left_anti"), PAGE, check_domain=True)
     return store.fetches()
 
 

@@ -1,6 +1,7 @@
 """The downloader, with made-up responses in place of the network."""
 
 import io
+import re
 import time
 import urllib.request
 import urllib.response
@@ -10,11 +11,9 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
-from adsift.functions.robots import forbidding_pattern, robots_rules
-from adsift.operators import live_crawl
+from adsift.functions.urls import link_pattern
+from adsift.operators import legs, live_crawl
 from adsift.operators.download import HttpTransport, in_lanes
-from adsift.operators.live_crawl import is_permitted, plain_link_key
-from adsift.operators.pages import linked_key
 from adsift.plans.downloads import crawl_live_site, fetch_live_pages
 from adsift.sources.page_store import PageStore
 from adsift.sources.tables import PAGE_FETCHES
@@ -189,7 +188,7 @@ def test_a_stopped_live_crawl_downloads_nothing_twice(spark, recorded_site, outp
         append(store, tries)
 
     monkeypatch.setattr(PageStore, "append", append_until_the_stop)
-    monkeypatch.setattr(live_crawl, "REQUESTS_PER_BATCH", 12)
+    monkeypatch.setattr(live_crawl, "REQUESTS_PER_BATCH", 300)
     with pytest.raises(KeyboardInterrupt):
         crawl_live_site(spark, str(recorded_site), str(output))
     fetches = spark.read.schema(PAGE_FETCHES).parquet(f"{output}/page_fetches.parquet")
@@ -211,21 +210,66 @@ def test_queued_urls_are_downloaded_from_a_recording(spark, sample_tables):
     assert_same_rows(fetched.select("url", "status"), crawler.responses())
 
 
-def test_a_task_follows_a_link_only_to_where_spark_would(spark):
-    parts = ["", "/", "//", "2", "a.b", "..", ".", "?", "b=2&a&&b=1", " ü%c3", "#", ":", f"{SITE}/", "\n"]
+def test_a_link_pattern_matches_only_what_resolves_to_its_key(spark):
+    parts = ["", "/", "//", "2", "a.b", "..", ".", "?", "b=2&a&&b=1", "&a", " ü%c3%a9", "%", "#", ":", f"{SITE}/", "\n"]
     hrefs = sorted({"".join(chosen) for chosen in product(parts, repeat=3)})
-    links = [(f"{SITE}/s/p?page=1", base, href) for base in (None, "", "/x/y?z", "//other.test/") for href in hrefs]
-    links += [(f"{SITE}/s/../p", None, href) for href in hrefs]
-    keys = spark.createDataFrame(links, "url string, base_href string, href string").select("*", linked_key("href"))
-    followed = [(plain_link_key(url, href, base), key) for url, base, href, key in keys.collect()]
-    assert [pair for pair in followed if pair[0] not in (None, pair[1])] == []
-    assert sum(plain is not None for plain, _ in followed) > 500
-
-
-def test_a_task_reads_robots_rules_as_spark_does(spark):
-    file = "User-agent: *\nDisallow: /a\nAllow: /a*b*.c$\nDisallow: /*?p=(1)+\nAllow: /a/ü\nDisallow: /x$"
-    paths = "/ /a /ab.c /a/b/b.c /abxc /ab.cd /x /xy /s?p=(1)+ /s?p=11 /a/%C3%BC".split()
-    keys = spark.createDataFrame([(SITE + path,) for path in paths], "key string")
-    keys = keys.withColumn("rules", robots_rules(F.lit(file)))
-    for key, rules, forbidding in keys.select("*", forbidding_pattern("rules", "key")).collect():
-        assert is_permitted(rules, key) == (forbidding is None)
+    links = list(product(hrefs, [None, "", "/x/y?z", f"{SITE}/x/", "x/", "//other.test/", "\n"]))
+    for page in (f"{SITE}/s/p?page=1", f"{SITE}/s/../p"):
+        targets = {f"{href}\n{base or ''}": urls.key_of(urls.resolve_on_page(page, base, href)) for href, base in links}
+        keys = sorted(filter(None, set(targets.values())))[::12]
+        patterns = spark.createDataFrame([(page, key) for key in keys], "page string, key string")
+        patterns = patterns.select("key", link_pattern("page", "key").alias("pattern")).dropna().collect()
+        matched = [(link, key) for key, pattern in patterns for link in filter(re.compile(pattern).fullmatch, targets)]
+        assert [(link, key) for link, key in matched if targets[link] != key] == []
+        assert len(matched) > 100
+
+
+def test_a_link_pattern_knows_the_usual_spellings(spark):
+    page, key = (F.lit(f"{SITE}/f%C3%BCr/s?blank=&page={n}&q=a%20%C3%A9") for n in (1, 2))
+    (pattern,) = spark.range(1).select(link_pattern(page, key)).first()
+    queries = ["?blank=&page=2&q=a%20%C3%A9", "?q=a é&page=2&blank", "?&page=2&&q=a%20%c3%a9&blank=&#top"]
+    for path, query in product(["", "s", "/für/s", f"{SITE}/f%c3%bcr/s"], queries):
+        assert re.fullmatch(pattern, f"{path}{query}\n")
+        assert bool(re.fullmatch(pattern, f"{path}{query}\n/elsewhere/")) == ("/" in path)
+
+
+@pytest.mark.parametrize(
+    "previous, path, hops, foreseen",
+    [
+        ("s?from=25&n=25", "s?from=50&n=25", 0, ["s?from=75&n=25", "s?from=100&n=25", "s?from=125&n=25"]),
+        ("p-007.html", "p-008.html", 0, ["p-009.html", "p-010.html", "p-011.html"]),
+        ("old/3", "old/2", 0, ["old/1", "old/0"]),
+        ("go/8/8", "go/8/9", 18, ["go/8/10", "go/8/11"]),
+        ("go/1", "go/2", 20, []),
+        ("a/1/1", "a/2/2", 0, []),
+        ("a/1", "a/1", 0, []),
+        ("a/1", "b/2", 0, []),
+        (None, "a/2", 0, []),
+    ],
+)
+def test_a_chain_is_foreseen_where_a_link_changes_one_number(spark, monkeypatch, previous, path, hops, foreseen):
+    monkeypatch.setattr(legs, "LONGEST_LEG", 3)
+    request = f"{SITE}/{path}", "listing", hops, previous and f"{SITE}/{previous}"
+    stops = legs.foresee(spark.createDataFrame([request], "url_key string, role string, hops int, previous_key string"))
+    assert_same_rows(stops.select("step", "url_key"), enumerate(f"{SITE}/{one}" for one in [path, *foreseen]))
+
+
+def test_a_long_search_is_downloaded_in_a_few_legs_of_bounded_size(spark, new_tables, output, monkeypatch):
+    def listing(n):
+        href, base = [("?page={}&q=ü", ""), ("/s?q=%C3%BC&page={}", "<base href=/b/>"), ("s?q=ü&page={}", "")][n % 3]
+        return listing_page([], href.format(n + 1) if n < 700 else None, base)
+
+    # The recording goes on for thousands of pages, to which nothing links.
+    new_tables.add(
+        recorded_responses=[(n, f"{SITE}/s?q=ü&page={n}", 200, None, None, listing(n), 7) for n in range(5_000)],
+        start_urls=[(f"{SITE}/s?q=ü&page=100", "main")],
+        allowed_domains=[("ads.example",)],
+    )
+    sent, download_legs = [], live_crawl.download_legs
+    monkeypatch.setattr(legs, "LONGEST_LEG", 250)
+    monkeypatch.setattr(
+        live_crawl, "download_legs", lambda stops, *how: sent.append(stops.count()) or download_legs(stops, *how)
+    )
+    tried = crawl_live_site(spark, str(new_tables), str(output)).select("url_key")
+    assert_same_rows(tried, [(f"{SITE}/robots.txt",), *((f"{SITE}/s?page={n}&q=%C3%BC",) for n in range(100, 701))])
+    assert sent == [1, 1, 251, 251, 251]
