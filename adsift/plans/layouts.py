@@ -34,8 +34,10 @@ STEPS_TYPE = "array<struct<tag: string, class_token: string, attr_name: string,
 _TEMPLATE_ATTRIBUTES = ("id", "itemprop", "role", "style")
 _DIGITS = re.compile(r"\d+")
 
-# Two sets with a similarity of 0.8 share a bucket in all but one of 100,000 cases.
-_BANDS, _HASHES_PER_BAND = 24, 4
+# The sets that share an item are compared in tiles of about this many, so that any number may share one.
+TILE_SETS = 256
+
+_ROUNDING_MARGIN = 1e-9
 
 
 def cluster_page_layouts(
@@ -269,33 +271,37 @@ def cluster_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
 
     A set attaches to the most similar heavier one, by Jaccard similarity, and sets that attach to none name
     the clusters (quick shift, Vedaldi and Soatto 2008). Unlike linking all similar pairs, this cannot merge
-    two common sets through a rare one between them. Candidates come from MinHash buckets, each of which
-    proposes only its heaviest set, so the work is linear however full a bucket is.
+    two common sets through a rare one between them.
     """
-
-    def bucket(band: Column) -> Column:
-        least_hashes = F.transform(
-            F.sequence(F.lit(1), F.lit(_HASHES_PER_BAND)),
-            lambda n: F.array_min(F.transform("items", lambda item: F.xxhash64(item, band, n))),
-        )
-        return F.xxhash64(band, least_hashes)
-
-    signature = F.transform(F.sequence(F.lit(0), F.lit(_BANDS - 1)), bucket)
-    sets = sets.select("node", "weight", F.transform("items", lambda item: F.xxhash64(item)).alias("items"))
-    buckets = sets.select("node", "weight", F.explode(signature).alias("bucket"))
-    heaviest = buckets.groupBy("bucket").agg(F.max_by("node", F.struct("weight", "node")).alias("next"))
-    candidates = (
-        lookup_join(buckets, heaviest, "bucket").where(F.col("node") != F.col("next")).select("node", "next").distinct()
-    )
-    others = sets.select("node", "items").toDF("next", "others")
-    compared = lookup_join(candidates, others, "next").join(sets, "node")
-    similarity = F.try_divide(
-        F.size(F.array_intersect("items", "others")), F.size(F.array_union("items", "others"))
-    )
-    attached = (
-        compared.where(similarity >= min_similarity)
-        .groupBy("node")
-        .agg(F.max_by("next", F.struct(similarity, "next")).alias("next"))
-    )
+    most_similar = F.max_by("next", F.struct("similarity", "next")).alias("next")
+    attached = similar_heavier_sets(sets, min_similarity).groupBy("node").agg(most_similar)
     rooted = sets.join(tree_roots(attached), "node", "left")
     return rooted.select("node", F.coalesce("root", "node").alias("cluster"))
+
+
+def similar_heavier_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Every ``node`` with each heavier one, as ``next``, whose ``similarity`` to it is at least ``min_similarity``.
+
+    With their items ordered from the rarest on, similar sets share one of their first few (the prefix filter of
+    Chaudhuri, Ganti and Kaushik 2006). Only such sets are compared, and no pair is missed. The greater node counts
+    as the heavier of equal ones.
+    """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"The least similarity must be above 0 and at most 1, not {min_similarity}")
+    hashed = F.array_distinct(F.transform("items", lambda item: F.xxhash64(item)))
+    held = sets.select(F.struct("weight", "node").alias("rank"), F.explode(hashed).alias("item"))
+    counted = lookup_join(held, materialize(held.groupBy("item").count()), "item")
+    ordered = counted.groupBy("rank").agg(F.sort_array(F.collect_list(F.struct("count", "item"))).alias("counted"))
+    spare = F.floor(F.size("counted") * (1 - min_similarity) + _ROUNDING_MARGIN).cast("int")
+    prefix = F.inline(F.slice("counted", 1, spare + 1))
+    prefixes = ordered.select("rank", F.col("counted.item").alias("items"), prefix)
+
+    tiles = F.ceil(F.col("count") / TILE_SETS)
+    in_one_tile = prefixes.select("item", F.pmod(F.xxhash64("rank"), tiles).alias("tile"), "rank", "items")
+    in_all_tiles = prefixes.select("item", F.explode(F.sequence(F.lit(0), tiles - 1)), "rank", "items")
+    pairs = in_one_tile.join(in_all_tiles.toDF("item", "tile", "heavier", "others"), ["item", "tile"])
+    common = F.array_intersect("items", "others")
+    similarity = (F.size(common) / (F.size("items") + F.size("others") - F.size(common))).alias("similarity")
+    # A pair is taken at its rarest common item only.
+    wanted = (F.col("rank") < F.col("heavier")) & (F.get(common, 0) == F.col("item")) & (similarity >= min_similarity)
+    return pairs.where(wanted).select("rank.node", F.col("heavier.node").alias("next"), similarity)

@@ -1,6 +1,8 @@
 """A made-up redesign is found, and the selectors learned from it recover values that were held back."""
 
+import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -56,6 +58,21 @@ def test_the_new_template_is_one_uncovered_layout(spark, redesign):
     }
 
 
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8])
+def test_every_similar_pair_of_sets_is_found_once(spark, like_a_cluster, monkeypatch, min_similarity):
+    monkeypatch.setattr(layouts, "TILE_SETS", 7)
+    chance = random.Random(min_similarity)
+    templates = [chance.sample(range(60), size) for size in (1, 2, 5, 10, 20, 20)]
+    variants = [{item for item in chance.choice(templates) if chance.random() < 0.9} for _ in range(300)]
+    sets = sorted((chance.randrange(4), node, items | {60 + node % 3}) for node, items in enumerate(variants))
+    pairs = [(one, other, len(a & b) / len(a | b)) for (_, one, a), (_, other, b) in combinations(sets, 2)]
+    rows = [(weight, node, list(items)) for weight, node, items in sets]
+    table = spark.createDataFrame(rows, "weight int, node int, items array<int>")
+    similar = [pair for pair in pairs if pair[2] >= min_similarity]
+    assert_same_rows(layouts.similar_heavier_sets(table, min_similarity), similar)
+    assert any(pair[2] == min_similarity for pair in similar)
+
+
 def test_learned_selectors_scrape_the_ads_that_were_never_seen_before(spark, redesign):
     learned = layouts.learn_replacement_selectors(spark, str(redesign)).collect()
     assert {(row.host, row.field_name, row.selector, row.repaired_pages) for row in learned} == {
