@@ -17,7 +17,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adsift.functions.robots import deciding_rule, forbidding_pattern
+from adsift.functions.expressions import bind
+from adsift.functions.robots import deciding_rule
 from adsift.functions.urls import origin_of, path_and_query
 from adsift.operators.joins import lookup_join, measured
 from adsift.sources.storage import materialize
@@ -47,16 +48,22 @@ class RobotsIndex:
         short_files = self._rules.where(F.size("rules") <= INLINE_RULES)
         return materialize(short_files.unionByName(sizes, allowMissingColumns=True))
 
-    def mark(self, rows: DataFrame, hot_origins: Mapping[int, int] | None = None) -> DataFrame:
-        """Add ``permitted``: whether the rules of its origin let a crawler request the row's ``url_key``."""
+    def decide(self, rows: DataFrame, hot_origins: Mapping[int, int] | None = None) -> DataFrame:
+        """Add ``deciding``: the rule, with its ``pattern`` and ``allow``, that prevails for ``url_key``, or null."""
         located = rows.withColumn("origin", origin_of("url_key"))
-        marked = lookup_join(located, self.origins, "origin", hot_keys=hot_origins)
-        marked = marked.withColumn("permitted", F.isnull(forbidding_pattern("rules", "url_key"))).drop("rules")
+        decided = lookup_join(located, self.origins, "origin", hot_keys=hot_origins)
+        inline = bind(path_and_query("url_key"), lambda path: deciding_rule("rules", path))
+        decided = decided.withColumn("deciding", inline).drop("rules")
         if self._filed is not None:
-            marked = materialize(marked)
-            marked = lookup_join(marked, materialize(self._forbidden(marked)), "url_key")
-            marked = marked.withColumn("permitted", F.col("permitted") & F.isnull("forbidden"))
-        return marked.select(*rows.columns, "permitted")
+            decided = materialize(decided)
+            decided = lookup_join(decided, materialize(self._prevailing(decided)), "url_key")
+            decided = decided.withColumn("deciding", F.coalesce("deciding", "prevailing"))
+        return decided.select(*rows.columns, "deciding")
+
+    def mark(self, rows: DataFrame, hot_origins: Mapping[int, int] | None = None) -> DataFrame:
+        """Add ``permitted``: whether the rules of its origin let a crawler request the row's ``url_key``."""
+        permitted = F.coalesce("deciding.allow", F.lit(True))
+        return self.decide(rows, hot_origins).withColumn("permitted", permitted).drop("deciding")
 
     def candidates(self, located: DataFrame) -> DataFrame:
         """``url_key``, ``path`` and the ``rules`` under each anchor that a row joined to ``origins`` has."""
@@ -75,10 +82,9 @@ class RobotsIndex:
         own_rules = F.filter("filed", lambda filed: filed.origin == F.col("origin")).rule
         return found.select("url_key", "path", own_rules.alias("rules"))
 
-    def _forbidden(self, located: DataFrame) -> DataFrame:
+    def _prevailing(self, located: DataFrame) -> DataFrame:
         matches = self.candidates(located).select("url_key", deciding_rule("rules", F.col("path")).alias("rule"))
-        verdicts = matches.groupBy("url_key").agg((~F.min_by("rule.allow", "rule.precedence")).alias("forbidden"))
-        return verdicts.where(F.col("forbidden"))
+        return matches.groupBy("url_key").agg(F.min("rule").alias("prevailing"))
 
     @cached_property
     def _entries(self) -> DataFrame:
@@ -89,7 +95,7 @@ class RobotsIndex:
     @cached_property
     def _filed(self) -> DataFrame | None:
         """Every ``rule`` of the long files with its anchor's ``origin``, ``is_gram`` and ``text``; None without any."""
-        if not self._long_files.count():
+        if self._long_files.isEmpty():
             return None
 
         def choice(is_gram: bool, text: Column) -> Column:

@@ -1,7 +1,8 @@
 """Whole crawls over the stored pages, from start URLs to a feed or workbooks.
 
 The plain lists ``start_urls`` and ``domains`` take the place of the tables ``start_urls`` and ``allowed_domains``.
-``store_dir``, the folder ``store`` that ``compact_page_store`` wrote, takes the place of ``page_fetches``.
+``store_dir``, the folder ``store`` that ``compact_page_store`` wrote, takes the place of the files of ``page_fetches``
+that it was made from.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from adsift.operators.graphs import shortest_depths
 from adsift.operators.pages import linked_key, with_url_key
 from adsift.operators.policy import AllowedDomains
 from adsift.operators.records import explode_pieces, new_contacts
-from adsift.operators.scope import fetches_in_scope, pages_in_scope
+from adsift.operators.scope import fetches_in_scope, pages_in_scope, workload_by_host
 from adsift.operators.site import StoredSites
 from adsift.profiles import AD_BOARD, AD_FIELDS, SiteProfile
 from adsift.sources.feeds import check_feed_format, write_feed
@@ -30,6 +31,7 @@ from adsift.sources.workbooks import write_workbooks
 __all__ = [
     "crawl_ads",
     "crawl_links",
+    "crawl_workload",
     "scrape_content",
     "scrape_harvested_links",
     "crawl_to_phone_workbooks",
@@ -54,7 +56,8 @@ def open_crawl(
     """Parse the current pages that a crawl from ``start_urls`` may visit, or without those the ones of all hosts."""
     allowed = AllowedDomains(domains_of(spark, data_dir, domains))
     if store_dir:
-        pages = pages_in_scope(HostStore(spark, Folder(spark.sparkContext, store_dir)), allowed, start_urls)
+        store = HostStore(spark, Folder(spark.sparkContext, store_dir))
+        pages = pages_in_scope(store, f"{data_dir}/page_fetches.parquet", allowed, start_urls)
     else:
         pages = fetches_in_scope(read_table(spark, data_dir, "page_fetches"), allowed, start_urls)
     return Crawl(pages, allowed, profile, agent)
@@ -118,6 +121,24 @@ def crawl_links(
     return _export(hrefs, output_folder(spark, output_dir, "crawl_links"), feed_format)
 
 
+def crawl_workload(
+    spark: SparkSession,
+    data_dir: str,
+    spider: str = "main",
+    profile: SiteProfile = AD_BOARD,
+    start_urls: Sequence[str] | None = None,
+    domains: Sequence[str] | None = None,
+) -> DataFrame:
+    """Tell per host, without parsing anything, how much of the fetch log a crawl would parse, to size it beforehand.
+
+    Of the stored ``fetches`` and their ``html_bytes``, those ``in_scope`` are current pages that the crawl may visit.
+    ``crawl_links`` reads the ``parsed_for_links`` among them, and ``crawl_ads`` the ``parsed_for_ads`` with their
+    ``parsed_bytes``. Copies of a row count, since they are read too. Few in scope mean that compaction would pay.
+    """
+    fetches, allowed = read_table(spark, data_dir, "page_fetches"), AllowedDomains(domains_of(spark, data_dir, domains))
+    return workload_by_host(fetches, allowed, start_urls_of(spark, data_dir, spider, urls=start_urls), profile)
+
+
 def scrape_content(
     spark: SparkSession,
     data_dir: str,

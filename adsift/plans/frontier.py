@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adsift.functions.expressions import required
 from adsift.functions.robots import DEFAULT_AGENT
-from adsift.functions.urls import host_of, page_base, resolve_href, url_key
+from adsift.functions.urls import host_of, origin_of, page_base, resolve_href, url_key
 from adsift.operators.download import MAX_CONCURRENT_REQUESTS
 from adsift.operators.joins import lookup_join
 from adsift.operators.numbering import with_index_in_group, with_row_index
@@ -29,6 +30,7 @@ __all__ = [
     "filter_allowed_domains",
     "parse_robots",
     "filter_robots",
+    "robots_rule_hits",
     "resolve_redirects",
     "follow_links",
     "next_fetch_batches",
@@ -57,17 +59,22 @@ def page_scan(
 ) -> DataFrame:
     """Reduce the fetch log to each URL's newest fetch, on all or some ``hosts``. A later error hides a success.
 
-    With ``store_dir``, the folder ``store`` of ``compact_page_store``, that is a scan without a shuffle, and it
-    opens only the partitions of those hosts.
+    With ``store_dir``, the folder ``store`` of ``compact_page_store``, it opens only the partitions of those hosts and
+    the files that the log has gained since. Without such files that is a scan without a shuffle.
     """
     size = F.octet_length("html").cast("bigint").alias("html_bytes")
     is_wanted = F.lit(True) if hosts is None else F.col("url_host").isin([host.lower() for host in hosts])
+
+    def newest_of(fetches: DataFrame) -> DataFrame:
+        return current_pages(fetches, "url", "location", size).withColumn("url_host", host_of("url_key"))
+
     if store_dir:
         store = HostStore(spark, Folder(spark.sparkContext, store_dir))
-        pages = store.current_pages(None if hosts is None else store.hosts().where(is_wanted)).select("*", size)
+        stored = store.current_pages(None if hosts is None else store.hosts().where(is_wanted))
+        later = store.later_fetches(f"{data_dir}/page_fetches.parquet")
+        pages = newest_of(stored.unionByName(later, allowMissingColumns=True)) if later else stored.select("*", size)
     else:
-        pages = current_pages(read_table(spark, data_dir, "page_fetches"), "url", "location", size)
-        pages = pages.withColumn("url_host", host_of("url_key"))
+        pages = newest_of(read_table(spark, data_dir, "page_fetches"))
     return pages.where(is_wanted).select("url_key", "fetch_id", "url", "status", "location", "fetched_at", "html_bytes")
 
 
@@ -131,6 +138,23 @@ def filter_robots(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT
     return robots.mark(requests.distinct()).where(F.col("permitted")).drop("permitted")
 
 
+def robots_rule_hits(spark: SparkSession, data_dir: str, agent: str = DEFAULT_AGENT) -> DataFrame:
+    """Count the requests and URLs that each robots rule decides, to see which rules cost the crawl most.
+
+    A URL counts only for the rule that prevails. Every rule has a row; one that decides nothing has no ``example_key``.
+    """
+    rules = materialize(current_rules(read_table(spark, data_dir, "page_fetches"), agent))
+    requested = canonical_url(spark, data_dir).groupBy("url_key").count()
+    decided = RobotsIndex(rules).decide(requested).withColumn("rule", required(F.col("deciding")))
+    hits = decided.select(origin_of("url_key").alias("origin"), "rule", "url_key", "count")
+    listed = rules.select("origin", F.explode("rules").alias("rule"))
+    return listed.unionByName(hits, allowMissingColumns=True).groupBy("origin", "rule.pattern", "rule.allow").agg(
+        F.zeroifnull(F.sum("count")).alias("requests"),
+        F.count("url_key").alias("urls"),
+        F.min("url_key").alias("example_key"),
+    )
+
+
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every redirecting URL to where it lands within 20 hops, and expose loops and dead ends."""
     fetches = read_table(spark, data_dir, "page_fetches")

@@ -36,6 +36,68 @@ def with_url_key(table: str, url: str = "url") -> str:
     )"""
 
 
+def with_resolved(table: str, base: str, href: str, name: str) -> str:
+    """A subquery of all rows of ``table``, with the absolute URL that ``href`` stands for at ``base`` as ``name``."""
+
+    def parts(url: str) -> str:
+        return rf"""regexp_extract(
+            regexp_replace({url}, '^[\t-\r ]+|[\t-\r ]+$', '', 'g'),
+            '(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?',
+            ['scheme', 'authority', 'path', 'query', 'fragment'])"""
+
+    return rf"""(
+        WITH parsed AS (SELECT *, {parts(base)} AS b, {parts(href)} AS r FROM {table}),
+        merged AS (
+            SELECT *, r.scheme || r.authority != '' AS stands_alone, if(stands_alone, r, b).authority AS authority,
+                CASE WHEN stands_alone OR starts_with(r.path, '/') THEN r.path
+                     WHEN r.path = '' THEN b.path
+                     WHEN b.authority != '' AND b.path = '' THEN '/' || r.path
+                     ELSE regexp_replace(b.path, '[^/]*$', '') || r.path END AS dotted
+            FROM parsed
+        ), stepped AS (
+            SELECT *, [''] || regexp_extract_all(regexp_replace(dotted, '/\.\.?$', '\0/'), '/[^/]*') AS segments
+            FROM merged
+        )
+        SELECT * EXCLUDE (b, r, stands_alone, authority, dotted, segments),
+            CASE WHEN regexp_full_match(authority, '([^\[\]]|\[[^\[\]]*\])*') THEN
+                coalesce(nullif(r.scheme, ''), nullif(b.scheme, '')) || authority
+                || if(r.path = '' OR NOT starts_with(dotted, '/'), dotted, list_reduce(segments, lambda kept, segment:
+                    CASE segment WHEN '/.' THEN kept WHEN '/..' THEN regexp_replace(kept, '/[^/]*$', '')
+                    ELSE kept || segment END))
+                || if(stands_alone OR r.path || r.query != '', r.query, b.query) || r.fragment
+            END AS {name}
+        FROM stepped
+    )"""
+
+
+def host_of(key: str) -> str:
+    """An expression for the host of a URL key."""
+    return f"regexp_extract({key}, '://(?:[^/]*@)?([^/:]*)', 1)"
+
+
+def origin_of(key: str) -> str:
+    """An expression for the scheme, host and port of a URL key."""
+    return rf"regexp_replace({key}, '(?s)://(?:[^/]*@)?([^/]*).*', '://\1')"
+
+
+def is_onsite(key: str) -> str:
+    """A test of whether a URL key is on an allowed domain."""
+    is_below = f"ends_with('.' || {host_of(key)}, '.' || lower(domain_name))"
+    return f"EXISTS (FROM allowed_domains WHERE domain_name != '' AND {is_below})"
+
+
+def deciding_rules(table: str) -> str:
+    """A subquery of each ``url_key`` in ``table`` that a robots rule matches, with the rule that prevails."""
+    return rf"""(
+        SELECT * FROM (SELECT DISTINCT url_key, {origin_of("url_key")} AS origin FROM {table})
+        JOIN {ROBOTS_RULES} USING (origin)
+        WHERE regexp_full_match(
+            regexp_extract(url_key, '://[^/]*(.*)', 1),
+            replace(regexp_escape(if(ends_with(pattern, '$'), left(pattern, -1), pattern || '*')), '\*', '.*'))
+        QUALIFY row_number() OVER (PARTITION BY url_key ORDER BY length(pattern) DESC, allow DESC, pattern) = 1
+    )"""
+
+
 def trimmed(text: str) -> str:
     """An expression for ``text`` without Unicode white space at its ends."""
     return rf"regexp_replace({text}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
@@ -68,6 +130,34 @@ CURRENT_PAGES = f"""(
     QUALIFY row_number() OVER (PARTITION BY url_key ORDER BY fetched_at DESC, fetch_id DESC) = 1
 )"""
 
+IS_ROBOTS_FILE = r"regexp_full_match(url_key, 'https?://[^/@]+/robots\.txt')"
+
+ROBOTS_RULES = rf"""(
+    WITH files AS (
+        SELECT {origin_of("url_key")} AS origin,
+            string_split_regex(regexp_replace(html, '^\x{{FEFF}}', ''), '[\r\n]') AS lines
+        FROM {CURRENT_PAGES} WHERE {IS_ROBOTS_FILE} AND status BETWEEN 200 AND 299
+    ), split AS (
+        SELECT origin, generate_subscripts(lines, 1) AS line_no, regexp_extract(
+            unnest(lines), '^[ \t]*([A-Za-z-]+)[ \t]*:[ \t]*([^#]*?)[ \t]*(?:#|$)', ['field', 'content']) AS line
+        FROM files
+    ), fields AS (
+        SELECT origin, line_no, lower(line.field) AS field, line.content AS content,
+            lag(lower(line.field), 1, '') OVER (PARTITION BY origin ORDER BY line_no) AS field_before
+        FROM split WHERE lower(line.field) IN ('user-agent', 'allow', 'disallow')
+    ), grouped AS (
+        SELECT *, count(*) FILTER (field = 'user-agent' AND field_before != field)
+            OVER (PARTITION BY origin ORDER BY line_no) AS group_no
+        FROM fields
+    ), ranked AS (
+        SELECT *, max(list_position(['*', 'adbot'], lower(content))) FILTER (field = 'user-agent')
+            OVER (PARTITION BY origin, group_no) AS fit
+        FROM grouped
+    )
+    SELECT DISTINCT origin, {_percent_encoded("content")} AS pattern, field = 'allow' AS allow
+    FROM (FROM ranked QUALIFY fit = max(fit) OVER (PARTITION BY origin)) WHERE field != 'user-agent' AND content != ''
+)"""
+
 REQUESTS = f"(SELECT DISTINCT * FROM {with_url_key('crawl_requests')})"
 
 RECORDS = f"""(

@@ -15,12 +15,21 @@ from adsift.operators.records import CONTACT_FIELDS, RECORD_ORDER, explode_phone
 from adsift.operators.versions import newest
 from adsift.plans.crawls import open_crawl, start_urls_of
 from adsift.profiles import AD_FIELDS
+from adsift.sources.fetch_log import FetchLog
 from adsift.sources.host_store import HostStore
 from adsift.sources.storage import Folder, materialize, output_folder, publish_table
 from adsift.sources.stored_table import StoredTable
-from adsift.sources.tables import read_table
-
-__all__ = ["compact_page_store", "page_store_merge", "ad_records_upsert", "recrawl_and_merge", "erase_opt_outs"]
+from adsift.sources.tables import check_table, read_table
+from adsift.sources.url_index import UrlIndex
+
+__all__ = [
+    "compact_page_store",
+    "update_url_index",
+    "page_store_merge",
+    "ad_records_upsert",
+    "recrawl_and_merge",
+    "erase_opt_outs",
+]
 
 _PAGE_STORE = """
     url_key string,
@@ -50,19 +59,36 @@ def compact_page_store(
     """Compact the fetch log into ``store``, split by host, and return the page versions that the store holds.
 
     A version is a run of a URL's fetches with equal status, location and body, and only its last fetch is kept.
-    Crawls that are given the store as ``store_dir`` read just the current pages of the hosts that they may visit.
-    Fetches without a URL key go to ``rejected``. A rerun replaces the store as a whole, and the log is only read.
+    Crawls that are given the store as ``store_dir`` read just the current pages of the hosts that they may visit, and
+    the files that have been added to the log since. Fetches without a URL key go to ``rejected``. A rerun replaces
+    the store as a whole, and the log is only read.
     """
+    # Listed first, so that a file which arrives just now is at worst read again.
+    log_files = FetchLog(spark, f"{data_dir}/page_fetches.parquet").files
     fetches = read_table(spark, data_dir, "page_fetches")
     output = output_folder(spark, output_dir, "compact_page_store")
     store = HostStore(spark, output / "store")
-    store.replace(fetches, buckets)
+    store.replace(fetches, log_files, buckets)
     publish_table(fetches.where(F.isnull(url_key("url"))).distinct(), output / "rejected")
     digest = F.sha2("html", 256).alias("html_sha256")
     columns = ["fetch_id", "url_key", "url_host", "status", digest, "first_fetched_at", "fetched_at", "fetches"]
     return store.versions().select(columns)
 
 
+def update_url_index(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Enter the fetch log's new files into the URL index, and return the current page of every URL key in it.
+
+    Run after each download, it shuffles only the new fetches. ``follow_links`` and ``next_fetch_batches`` with the same
+    ``index_dir`` then move no stored page. Of the bodies only a ``robots_text`` is kept. ``buckets`` sizes a new index.
+    """
+    check_table(spark, data_dir, "page_fetches")
+    index = UrlIndex(spark, output_folder(spark, index_dir, "update_url_index"), buckets)
+    index.update(f"{data_dir}/page_fetches.parquet")
+    return index.pages().withColumnRenamed("html", "robots_text")
+
+
 def page_store_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs in ``stores`` return, in DuckDB SQL."""
 
-from adsift.plans.shared_sql import FETCHES, MENTIONS, RECORDS, phone_keys
+from adsift.plans.shared_sql import CURRENT_PAGES, FETCHES, IS_ROBOTS_FILE, MENTIONS, RECORDS, host_of, phone_keys
 
 COMPACT_PAGE_STORE = f"""
 WITH compared AS (
@@ -12,13 +12,18 @@ WITH compared AS (
     SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY url_key ORDER BY fetched_at, fetch_id) AS version_no
     FROM compared
 )
-SELECT fetch_id, url_key, regexp_extract(url_key, '://(?:[^/]*@)?([^/:]*)', 1) AS url_host, status,
+SELECT fetch_id, url_key, {host_of("url_key")} AS url_host, status,
     sha256(html) AS html_sha256, min(fetched_at) OVER run AS first_fetched_at, fetched_at, count(*) OVER run AS fetches
 FROM numbered
 WINDOW run AS (PARTITION BY url_key, version_no)
 QUALIFY row_number() OVER (PARTITION BY url_key, version_no ORDER BY fetched_at DESC, fetch_id DESC) = 1
 """
 
+UPDATE_URL_INDEX = f"""
+SELECT url_key, fetched_at, fetch_id, status, url, location, CASE WHEN {IS_ROBOTS_FILE} THEN html END AS robots_text
+FROM {CURRENT_PAGES}
+"""
+
 PAGE_STORE_MERGE = f"""
 SELECT url_key,
     last(f.fetch_id ORDER BY fetched_at, f.fetch_id) AS fetch_id,

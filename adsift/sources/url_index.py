@@ -19,11 +19,10 @@ from adsift.functions.robots import is_robots_file
 from adsift.operators.pages import FETCH_ORDER, current_pages
 from adsift.operators.sizing import shuffle_partitions
 from adsift.operators.versions import newest
+from adsift.sources.fetch_log import LOG_FILES, FetchLog
 from adsift.sources.storage import Export, Folder, materialize, publishing, release
-from adsift.sources.tables import PAGE_FETCHES, check_columns
 
 _PAGES = "url_key string, fetched_at timestamp, fetch_id bigint, status int, url string, location string, html string"
-_LOG_FILES = "path string, length bigint, modificationTime timestamp"
 _BUCKETS_PREFIX = "buckets-"
 
 
@@ -40,21 +39,18 @@ class UrlIndex:
         existing = [int(path.rpartition(_BUCKETS_PREFIX)[2]) for path in self._pages.glob(f"{_BUCKETS_PREFIX}*")]
         self.buckets = existing[0] if existing else buckets or shuffle_partitions(spark.range(0))
 
-    def update(self, log: str) -> int:
-        """Enter the files of the Parquet table ``log`` that are new or changed, and return their number."""
+    def update(self, log_path: str) -> int:
+        """Enter the files of that Parquet table that are new or changed, and return their number."""
         self._log_files.create()
-        seen = self._spark.read.schema(_LOG_FILES).parquet(str(self._log_files))
-        listed = self._spark.read.format("binaryFile").load(log).select(seen.columns)
-        arrived = materialize(listed.join(seen, seen.columns, "left_anti"))
-        # No more than the driver holds anyway to plan a scan of these files.
-        paths = [row.path for row in arrived.select("path").collect()]
-        if paths:
-            self._append(self._read(log, paths))
+        log = FetchLog(self._spark, log_path)
+        arrived = materialize(log.files_beyond(self._spark.read.schema(LOG_FILES).parquet(str(self._log_files))))
+        if fetches := log.read(arrived):
+            self._append(fetches)
             arrived.coalesce(1).write.mode("append").parquet(str(self._log_files))
             if len(self._location(self._pages).glob("*_00000.*")) > self._compact_after:
                 self.compact()
         release(arrived)
-        return len(paths)
+        return len(fetches.inputFiles()) if fetches else 0
 
     def pages(self) -> DataFrame:
         """Per ``url_key`` its newest fetch, partitioned by that key. Only a robots file has its ``html``."""
@@ -66,12 +62,6 @@ class UrlIndex:
         with publishing(self._pages) as staging, self._table(staging) as table:
             self.pages().write.insertInto(table)
 
-    def _read(self, log: str, paths: list[str]) -> DataFrame:
-        is_one_file = paths == [str(Folder(self._spark.sparkContext, log))]
-        options = {} if is_one_file else {"basePath": log}
-        check_columns(self._spark.read.options(**options).parquet(*paths), PAGE_FETCHES, f"Table {log}")
-        return self._spark.read.options(**options).schema(PAGE_FETCHES).parquet(*paths)
-
     def _append(self, fetches: DataFrame) -> None:
         robots_text = F.when(is_robots_file("url_key"), F.col("html")).alias("html")
         entries = current_pages(fetches, "url", "location", robots_text).repartition(self.buckets, "url_key")

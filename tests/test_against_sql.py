@@ -6,6 +6,7 @@ from adsift.cli import JOBS
 from adsift.plans import (
     advertisers_sql,
     coverage_sql,
+    crawls_sql,
     feeds_sql,
     frontier_sql,
     monitoring_sql,
@@ -20,6 +21,7 @@ from tests.support import assert_same_rows
 MODULES = (
     advertisers_sql,
     coverage_sql,
+    crawls_sql,
     feeds_sql,
     frontier_sql,
     monitoring_sql,

@@ -7,7 +7,7 @@ import pytest
 
 from adsift.cli import JOBS
 from adsift.operators import bloom
-from adsift.plans.crawls import crawl_ads, crawl_links
+from adsift.plans.crawls import crawl_ads, crawl_links, crawl_workload
 from adsift.plans.frontier import page_scan
 from adsift.plans.stores import compact_page_store
 from adsift.plans.stores_sql import COMPACT_PAGE_STORE
@@ -90,6 +90,36 @@ def test_the_store_gives_the_same_rows_as_the_log(spark, odd_tables, odd_store,
     assert_same_rows(JOBS[job](spark, str(tmp_path / "rest"), store_dir=odd_store), JOBS[job](spark, str(odd_tables)))
 
 
+def test_readers_of_a_store_add_only_the_later_files_of_its_log(spark, many_sites, new_tables, output, parsed_bodies):
+    store = compacted(spark, new_tables.add(page_fetches=many_sites["page_fetches"]), output)
+    site = f"https://{HOSTS[0]}"
+    later = [
+        fetch(-1, f"{site}/", listing_page(["ad0", "ad1", "ad2", "fresh"]), at=minutes(9)),
+        fetch(-2, f"{site}/fresh", ad_page("New", None, "1"), at=minutes(9)),
+        fetch(-3, f"{site}/ad1", status=410, at=minutes(9)),
+        fetch(-4, f"{site}/ad2", ad_page("Late and outdated", None, "2"), at=minutes(1)),
+        fetch(-5, "https://elsewhere.example/ad", ad_page("Off-site", None, "3")),
+    ]
+    new_tables.add(page_fetches=later)
+
+    ads = crawl_ads(spark, str(new_tables), start_urls=[site], domains=HOSTS[:1], store_dir=store)
+    expected = [(f"{site}/ad0", HOSTS[0]), (f"{site}/ad2", HOSTS[0]), (f"{site}/fresh", "New")]
+    assert_same_rows(ads.select("link", "name"), expected)
+    assert parsed_bodies.value == ADS + 1
+    pages = page_scan(spark, str(new_tables), store_dir=store)
+    assert_same_rows(pages, page_scan(spark, str(new_tables)))
+    assert [file.rpartition("/")[2] for file in pages.inputFiles() if "/page_fetches." in file] == ["1.parquet"]
+
+
+def test_the_workload_foretells_what_the_crawls_parse(spark, odd_tables, parsed_bodies):
+    workload = crawl_workload(spark, str(odd_tables))
+    for_links, for_ads = workload.groupBy().sum("parsed_for_links", "parsed_for_ads").first()
+    crawl_links(spark, str(odd_tables), spider="main")
+    assert 0 < parsed_bodies.value == for_links < for_ads
+    crawl_ads(spark, str(odd_tables))
+    assert parsed_bodies.value == for_links + for_ads
+
+
 def test_scanning_one_host_opens_one_partition_and_shuffles_nothing(spark, many_sites, sites_store, capsys):
     pages = page_scan(spark, "no tables needed", hosts=["SITE3.example"], store_dir=sites_store)
     pages.explain("formatted")

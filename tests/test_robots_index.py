@@ -9,7 +9,7 @@ from adsift.functions.robots import robots_rules
 from adsift.functions.urls import origin_of
 from adsift.operators import robots_index
 from adsift.operators.robots_index import RobotsIndex
-from adsift.plans.frontier import filter_robots, follow_links
+from adsift.plans.frontier import filter_robots, follow_links, robots_rule_hits
 from tests.brute_force import urls
 from tests.odd_rows import SITE
 from tests.support import assert_same_rows, rows_of
@@ -61,7 +61,8 @@ def test_a_url_meets_a_handful_of_ten_thousand_rules(spark, pattern):
 
 
 def test_jobs_give_the_same_rows_when_every_file_is_indexed(spark, odd_tables, monkeypatch):
-    expected = [rows_of(job(spark, str(odd_tables))) for job in (filter_robots, follow_links)]
+    jobs = filter_robots, robots_rule_hits, follow_links
+    expected = [rows_of(job(spark, str(odd_tables))) for job in jobs]
     monkeypatch.setattr(robots_index, "INLINE_RULES", 0)
-    for job, rows in zip((filter_robots, follow_links), expected):
+    for job, rows in zip(jobs, expected):
         assert_same_rows(job(spark, str(odd_tables)), rows)
