@@ -1,11 +1,10 @@
 """Selectors as plain data, and the column function that applies many of them in one reading of a page."""
 
+import json
 import re
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import compress, count
-from operator import and_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -72,13 +71,14 @@ class Selector:
 
 def may_match(html: ColumnOrName, selectors: Iterable[Selector]) -> Column:
     """False only for a page in which no selector finds anything: one that lacks a word of each, however spelled."""
-    source, possible = column(html), F.lit(False)
+    source, word_lists, patterns = column(html), set(), {_ESCAPED_WORD}
     for steps in filter(None, map(Selector.all_steps, selectors)):
         if words := sorted({word for step in steps for word in step.words()}, key=lambda word: (-len(word), word)):
-            possible |= reduce(and_, map(source.contains, words))
+            word_lists.add(tuple(words))
         else:
-            possible |= source.rlike(f"(?iu)<{re.escape(steps[0].tag or '')}")
-    return possible | source.rlike(_ESCAPED_WORD)
+            patterns.add(f"(?iu:<{re.escape(steps[0].tag or '')})")
+    wanted = F.from_json(F.lit(json.dumps(sorted(word_lists))), "array<array<string>>")
+    return F.exists(wanted, lambda words: F.forall(words, source.contains)) | source.rlike("|".join(sorted(patterns)))
 
 
 def select_values(html: ColumnOrName, selectors: Mapping[str, Selector], auxiliary: Collection[str] = ()) -> Column:
