@@ -23,8 +23,8 @@ from adsift.functions.urls import origin_of, path_and_query
 from adsift.operators.joins import lookup_join, measured
 from adsift.sources.storage import materialize
 
-# A file with more rules is indexed.
-INLINE_RULES = 32
+# A file with more rules is indexed. Looking a URL up costs about as much as trying twice this many rules on it.
+INLINE_RULES = 256
 
 _GRAM = 8
 

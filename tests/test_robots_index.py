@@ -25,8 +25,9 @@ def keys_of(spark, keys):
 
 
 @pytest.mark.parametrize("settings", ["spark", "like_a_cluster"])
-def test_random_rules_decide_as_a_scan_does(spark, request, settings):
+def test_random_rules_decide_as_a_scan_does(spark, request, monkeypatch, settings):
     request.getfixturevalue(settings)
+    monkeypatch.setattr(robots_index, "INLINE_RULES", 32)
     chance = random.Random(settings)
 
     def text(alphabet, shortest, longest):
