@@ -23,13 +23,21 @@ from adsift.operators.sizing import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
+# Asking the JVM about more files than this, one by one, takes longer than a Spark job that lists them.
+FEW_FILES = 64
+
+
+@cache
+def _hadoop_path(context: SparkContext) -> Callable:
+    return context._jvm.org.apache.hadoop.fs.Path
+
 
 class Folder:
     """A path on any Hadoop file system. ``str()`` gives what Spark's readers and writers take."""
 
     def __init__(self, context: SparkContext, path: str):
         self._context = context
-        unqualified = context._jvm.org.apache.hadoop.fs.Path(str(path))
+        unqualified = _hadoop_path(context)(str(path))
         self._file_system = unqualified.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(unqualified)
         self._text = self._path.toString()
@@ -63,17 +71,23 @@ class Folder:
         )
 
     def file_sizes(self) -> dict[str, int]:
-        """The files in and below the folder by their relative names, without those that Spark's readers skip."""
+        """The files in and below the folder by their relative names, without the hidden and the empty ones."""
 
         def walk(path: object, prefix: str) -> Iterator[tuple[str, int]]:
             for found in self._file_system.listStatus(path):
-                name = (child := found.getPath()).getName()
+                if (name := (child := found.getPath()).getName()).startswith(("_", ".")) and "=" not in name:
+                    continue
                 if found.isDirectory():
                     yield from walk(child, f"{prefix}{name}/")
-                elif not name.startswith(("_", ".")):
-                    yield prefix + name, found.getLen()
+                elif size := found.getLen():
+                    yield prefix + name, size
 
-        return dict(sorted(walk(self._path, ""))) if self.exists() else {}
+        if not self.exists():
+            return {}
+        if self._file_system.getContentSummary(self._path).getFileCount() <= FEW_FILES:
+            return dict(sorted(walk(self._path, "")))
+        listed = SparkSession.active().read.format("binaryFile").load(self._text, recursiveFileLookup=True)
+        return {path[len(self._text) + 1 :]: size for path, size in sorted(listed.select("path", "length").collect())}
 
     def size(self) -> int:
         """The bytes of all files below the folder."""

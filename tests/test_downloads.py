@@ -216,7 +216,7 @@ def test_a_link_pattern_matches_only_what_resolves_to_its_key(spark):
     links = list(product(hrefs, [None, "", "/x/y?z", f"{SITE}/x/", "x/", "//other.test/", "\n"]))
     for page in (f"{SITE}/s/p?page=1", f"{SITE}/s/../p"):
         targets = {f"{href}\n{base or ''}": urls.key_of(urls.resolve_on_page(page, base, href)) for href, base in links}
-        keys = sorted(filter(None, set(targets.values())))[::12]
+        keys = sorted(filter(None, set(targets.values())))[::5]
         patterns = spark.createDataFrame([(page, key) for key in keys], "page string, key string")
         patterns = patterns.select("key", link_pattern("page", "key").alias("pattern")).dropna().collect()
         matched = [(link, key) for key, pattern in patterns for link in filter(re.compile(pattern).fullmatch, targets)]

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from adsift.sources import storage
 from adsift.sources.feeds import FEED_FORMATS, read_feed, write_feed
 from adsift.sources.storage import DamagedExport, Export, Folder, publishing
 from adsift.sources.workbook_sink import WorkbookWriter
@@ -161,3 +162,13 @@ def test_a_retry_that_names_its_files_differently_doubles_no_row(spark, output):
     write_sheets(sheets.mapInArrow(first_attempt_fails, sheets.schema), target, max_rows=4_000)
     assert len(list(output.rglob("*.xlsx"))) == 8
     assert_same_rows(read_workbooks(spark, str(target), ["id"]), rows.selectExpr("string(id)"))
+
+
+@pytest.mark.parametrize("few_files", [0, storage.FEW_FILES], ids=["by Spark", "one by one"])
+def test_both_ways_of_listing_give_the_same_files(spark, output, monkeypatch, few_files):
+    shown = {"a.xlsx": 1, "day=1%2F2/b c.xlsx": 2, "_day=3/ü#.xlsx": 3}
+    for name, size in (shown | {"_SUCCESS": 4, ".hidden": 5, "_drafts/d.xlsx": 6, "empty.xlsx": 0}).items():
+        (output / name).parent.mkdir(parents=True, exist_ok=True)
+        (output / name).write_bytes(bytes(size))
+    monkeypatch.setattr(storage, "FEW_FILES", few_files)
+    assert Folder(spark.sparkContext, str(output)).file_sizes() == shown
