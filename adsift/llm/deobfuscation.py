@@ -86,6 +86,7 @@ _SPELLED_OUT = regex.compile(r"(?<![^ ])[!|+(*]?[^ ](?: [^ ]){2,}(?=[!|+(*]*+(?!
 _PUNCTUATED = r"(?s)^[^\pL\pN]*?([@$!|+(*]*[\pL\pN](?:.*[\pL\pN\pM])?[@$!|+(*]*)[^\pL\pN]*$"
 _USUAL_MARKS = ".,:;?\"')[]#%&-"
 _DISGUISED = regex.compile(r"(\p{L})\1|\p{L}[^\p{L}\p{M}'’]|[^\p{L}\p{M}'’]\p{L}")
+_PLAIN_LETTERS = regex.compile(r"(?:(\p{L})(?!\1))*+")
 
 # A language model with more n-grams is not broadcast, but joined to buckets with about this many bytes of text.
 BROADCAST_GRAMS, BUCKET_BYTES = 1_000_000, 16 << 20
@@ -247,15 +248,14 @@ class Restorer:
         self._model = model
         self._step = lru_cache(_REMEMBERED)(partial(_step, model))
         self._readings = lru_cache(_REMEMBERED)(_readings)
-        self._remembered = lru_cache(_REMEMBERED)(self._restored)
+        self._remembered = lru_cache(_REMEMBERED)(self.decode)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The restored words of each text, with one blank between them."""
         pieces = self._pieces(texts)
         undecided = pieces.is_ambiguous.copy()
         undecided[undecided] = ~keeps_its_doubled_letter(pieces.vocabulary.filter(undecided), self._model)
-        written = python_strings(pieces.vocabulary.filter(undecided))
-        readings = [(self._remembered if len(one) <= _REMEMBERED_LENGTH else self._restored)(one) for one in written]
+        readings = list(map(self._restored, python_strings(pieces.vocabulary.filter(undecided))))
         restored = pc.replace_with_mask(pieces.vocabulary, undecided, pa.array(readings, pa.string()))
         return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, restored.take(pieces.codes)), " ")
 
@@ -310,9 +310,13 @@ class Restorer:
         return np.fromiter(grams, np.uint64, len(grams))
 
     def _restored(self, written: str) -> str:
-        if _DISGUISED.search(written):
-            return self.decode(written)
-        return " ".join(word.strip(_EDGE_MARKS) or word for word in written.split(" "))
+        if not _DISGUISED.search(written):
+            return " ".join(word.strip(_EDGE_MARKS) or word for word in written.split(" "))
+        # Letters more than a context away from any choice cost all readings the same, and what is left often recurs.
+        start, tail = (max(_PLAIN_LETTERS.match(side).end() - _CONTEXT, 0) for side in (written, written[::-1]))
+        end = len(written) - tail
+        decode = self._remembered if end - start <= _REMEMBERED_LENGTH else self.decode
+        return written[:start] + decode(written[start:end]) + written[end:]
 
     def _pieces(self, texts: pa.Array) -> _Pieces:
         words = _Pieces.words_of(texts)
