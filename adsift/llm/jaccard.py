@@ -51,6 +51,9 @@ _SCREENED, _INDEXED = Fraction(1, 8), Fraction(1, 2)
 # What a tile holds on average at most: 8 MB of hashes.
 TILE_SETS, TILE_ELEMENTS = 2048, 1 << 20
 
+# Sets that would fit into fewer tiles still get up to this many, of so many sets, or one task would compare them all.
+_SPREAD_TILES, _SPREAD_TILE_SETS = 8, 256
+
 # A tile that meets only its neighbours is copied as often however small it is, and small ones even out the tasks.
 _NEARBY_TILE_SETS = 64
 
@@ -297,7 +300,9 @@ def _tile_pairs(
     members = members.withColumn("band", F.floor(F.log(band_ratio, "size")))
     tile_sets = min(TILE_SETS, _NEARBY_TILE_SETS) if nearby_only else TILE_SETS
     weight = F.greatest("size", F.lit(TILE_ELEMENTS // tile_sets))
-    cells = members.groupBy("block", "band", "settled").agg(F.ceil(F.sum(weight) / TILE_ELEMENTS).alias("tiles"))
+    fewest = F.least(F.count("*") / _SPREAD_TILE_SETS, F.lit(_SPREAD_TILES))
+    tiles = F.ceil(F.greatest(F.sum(weight) / TILE_ELEMENTS, fewest)).alias("tiles")
+    cells = members.groupBy("block", "band", "settled").agg(tiles)
     # Bands grow geometrically, so a block has few cells.
     cells = cells.groupBy("block").agg(F.collect_list(F.struct("band", "settled", "tiles")).alias("cells"))
 
