@@ -52,7 +52,7 @@ _SCREENED, _INDEXED = Fraction(1, 8), Fraction(1, 2)
 TILE_SETS, TILE_ELEMENTS = 2048, 1 << 20
 
 # Sets that would fit into fewer tiles still get up to this many, of so many sets, or one task would compare them all.
-_SPREAD_TILES, _SPREAD_TILE_SETS = 8, 256
+_SPREAD_TILES, _SPREAD_TILE_SETS = 24, 128
 
 # A tile that meets only its neighbours is copied as often however small it is, and small ones even out the tasks.
 _NEARBY_TILE_SETS = 64

@@ -120,6 +120,13 @@ def test_a_dense_group_is_connected_by_few_links(spark, monkeypatch):
     assert 999 <= links.count() <= 5000
 
 
+def test_no_task_compares_more_than_a_small_share_of_a_group(spark):
+    sets = spark.range(2_000).selectExpr("id AS set_id", "sequence(id, id + 30) AS shingles")
+    members = sets.selectExpr("0L AS block", "set_id", "31 AS size", "set_id AS component", "false AS settled")
+    tile_pairs = jaccard._tile_pairs(members, sets, Fraction(4, 5)).groupBy("tile_pair").count().collect()
+    assert max(rows for _, rows in tile_pairs) < 400
+
+
 def test_the_links_of_many_near_copies_are_counted_without_comparing_them(spark, monkeypatch):
     intersections, overlaps = spark.sparkContext.accumulator(0), jaccard._TilePair._overlaps
 
