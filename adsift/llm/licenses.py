@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from adsift.functions.expressions import bind
 from adsift.llm.batches import LEAST_TASK_BYTES, whole_text
 from adsift.operators.sizing import spread
+from adsift.sources.storage import materialize
 
 # In lower-cased text: runs of ASCII letters, digits and all characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -94,11 +95,13 @@ def scan_licenses(
     empty text has no words and no labels. Rows with equal ids, null included, each keep their own phrases but
     share their template matches. Other columns are ignored, and an empty table gives no rows.
     """
-    matches = matching_blocks(docs, templates, threshold)
+    order, index = _ordered_index(docs, templates, threshold)
+    scanned = materialize(_scanned(docs, phrases, sorted({entry.word for entry in index})))
+    matches = _matches(scanned.where(F.isnotnull("text")), order, index)
     per_document = matches.groupBy(F.col("doc_id").alias("matched_id")).agg(
         _most_specific(F.collect_set("label")).alias("matched"), F.max("containment").alias("containment")
     )
-    found = find_phrases(docs, phrases)
+    found = scanned.drop("text")
     return found.join(per_document, F.equal_null("doc_id", "matched_id"), "left").select(
         *found.columns,
         F.sort_array(F.array_union("phrase_labels", F.coalesce("matched", F.array()))).alias("labels"),
@@ -117,6 +120,11 @@ def _most_specific(labels: Column) -> Column:
 def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_phrases`` found, their ``first_word`` and ``last_word`` starts, and their
     sorted ``phrase_labels``."""
+    return _scanned(docs, phrases, []).drop("text")
+
+
+def _scanned(docs: DataFrame, phrases: Mapping[str, str], prefix_words: list[str]) -> DataFrame:
+    """``find_phrases``, and from the same pass the ``text`` of the rows that have one of the ``prefix_words``."""
 
     def starts_of(phrase: list[str], words: Column) -> Column:
         wanted = F.lit(phrase)
@@ -132,16 +140,18 @@ def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataF
         ]
         found = F.array(*found).cast("array<struct<label: string, starts: array<bigint>>>")
         present = F.filter(found, lambda phrase: F.size(phrase.starts) > 0)
-        return F.struct(F.size(words).cast("bigint").alias("n_words"), present.alias("found"))
+        may_match = F.arrays_overlap(words, F.lit(prefix_words).cast("array<string>")).alias("may_match")
+        return F.struct(F.size(words).cast("bigint").alias("n_words"), present.alias("found"), may_match)
 
     starts = F.flatten("found.starts")
-    return docs.select("doc_id", F.inline(F.array(bind(_words(), places)))).select(
+    return docs.select("doc_id", "text", F.inline(F.array(bind(_words(), places)))).select(
         "doc_id",
         "n_words",
         F.size(starts).cast("bigint").alias("n_phrases"),
         F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"),
         F.sort_array(F.array_distinct("found.label")).alias("phrase_labels"),
+        F.when(F.col("may_match"), F.col("text")).alias("text"),
     )
 
 
@@ -153,11 +163,21 @@ def matching_blocks(
     Blocks are twice as long as the longest window and overlap by half, so a notice lies whole in one of them
     however its lines are wrapped. The containment is that of the best window that starts in a block's first half.
     """
+    return _matches(docs, *_ordered_index(docs, templates, threshold))
+
+
+def _ordered_index(
+    docs: DataFrame, templates: Sequence[Template], threshold: float
+) -> tuple[list[str], list["_IndexEntry"]]:
+    """The templates' words from the rarest in ``docs`` on, and the prefix index under that order."""
     template_words = [_words_of(template.text) for template in templates]
     if not 0 < threshold <= 1 or not templates or not all(template_words):
         raise ValueError("The scan needs templates with words, and a threshold above 0 and at most 1")
     order = _rarest_first(docs, {word for words in template_words for word in words})
-    index = _prefix_index(templates, order, Fraction(str(threshold)))
+    return order, _prefix_index(templates, order, Fraction(str(threshold)))
+
+
+def _matches(docs: DataFrame, order: list[str], index: list["_IndexEntry"]) -> DataFrame:
     least_needed, stride = min(entry.needed for entry in index), max(entry.window for entry in index)
 
     def blocks_of(words: Column) -> Column:

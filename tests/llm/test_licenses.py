@@ -7,7 +7,15 @@ from fractions import Fraction
 
 import pytest
 
-from adsift.llm.licenses import PHRASES, TEMPLATES, Template, license_report, matching_blocks, scan_licenses
+from adsift.llm.licenses import (
+    PHRASES,
+    TEMPLATES,
+    Template,
+    find_phrases,
+    license_report,
+    matching_blocks,
+    scan_licenses,
+)
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, physical_plan
 
@@ -87,3 +95,9 @@ def test_the_most_specific_notice_counts_and_scattered_words_are_none(spark):
     }
     scanned = scan_licenses(documents(spark, list(enumerate(labels))))
     assert_same_rows(scanned.select("doc_id", "labels"), enumerate(labels.values()))
+
+
+@pytest.mark.parametrize("phrase, unequal", [("work", "wor\N{KELVIN SIGN} é"), ("liberté", "LIBERTÉ")])
+def test_only_a_to_z_are_lower_cased(spark, phrase, unequal):
+    found = find_phrases(documents(spark, [(1, f"É {phrase.title()}"), (2, unequal)]), {phrase: "label"})
+    assert_same_rows(found.select("doc_id", "n_phrases"), [(1, 1), (2, 0)])
