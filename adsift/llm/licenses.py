@@ -21,8 +21,9 @@ from adsift.llm.batches import LEAST_TASK_BYTES, whole_text
 from adsift.operators.sizing import spread
 from adsift.sources.storage import materialize
 
-# In lower-cased text: runs of ASCII letters, digits and all characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of ASCII letters, digits and all characters beyond ASCII. The separators are listed one by one: Java looks such
+# a class up in a table, which is several times faster than its test of ranges.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -101,3 +101,9 @@ def test_the_most_specific_notice_counts_and_scattered_words_are_none(spark):
 def test_only_a_to_z_are_lower_cased(spark, phrase, unequal):
     found = find_phrases(documents(spark, [(1, f"É {phrase.title()}"), (2, unequal)]), {phrase: "label"})
     assert_same_rows(found.select("doc_id", "n_phrases"), [(1, 1), (2, 0)])
+
+
+def test_only_ascii_signs_and_blanks_part_words(spark):
+    rows = [(code, f"a{chr(code)}b") for code in [*range(300), 0x2003, 0x1F600]]
+    expected = [(code, len(words_of(text))) for code, text in rows]
+    assert_same_rows(find_phrases(documents(spark, rows)).select("doc_id", "n_words"), expected)
