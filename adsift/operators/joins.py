@@ -39,6 +39,13 @@ def lookup_join(
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def wide_lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup_join`` that never broadcasts: for bodies, which are far larger in memory than in files."""
+    table = table.hint("merge")
+    hot_keys = find_hot_keys(rows, key)
+    return _salted_join(rows, table, key, "left", hot_keys) if hot_keys else rows.join(table, key, "left")
+
+
 def indexed_join(
     rows: DataFrame, index: DataFrame, key: str, how: str = "left", hot_keys: Mapping[int, int] | None = None
 ) -> DataFrame:

@@ -36,6 +36,11 @@ def is_redirect() -> Column:
     return F.col("status").isin(*REDIRECT_STATUSES) & (F.coalesce("location", F.lit("")) != "")
 
 
+def body_digest() -> Column:
+    """The SHA-256 of a fetch's ``html`` as 32 bytes; null without a body."""
+    return F.unhex(F.sha2("html", 256))
+
+
 def with_url_key(rows: DataFrame, url: str = "url") -> DataFrame:
     """Add ``url_key``, and leave out the rows whose URL has none."""
     return rows.withColumn("url_key", required(_key_of_column(url)))

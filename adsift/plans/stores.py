@@ -16,14 +16,15 @@ from adsift.operators.versions import newest
 from adsift.plans.crawls import open_crawl, start_urls_of
 from adsift.profiles import AD_FIELDS
 from adsift.sources.fetch_log import FetchLog
-from adsift.sources.host_store import HostStore
-from adsift.sources.storage import Folder, materialize, output_folder, publish_table
+from adsift.sources.host_store import HostStore, check_buckets
+from adsift.sources.storage import Export, Folder, materialize, output_folder, publish_table
 from adsift.sources.stored_table import StoredTable
-from adsift.sources.tables import check_table, read_table
+from adsift.sources.tables import PAGE_FETCHES, check_table, read_table
 from adsift.sources.url_index import UrlIndex
 
 __all__ = [
     "compact_page_store",
+    "restore_fetch_log",
     "update_url_index",
     "page_store_merge",
     "ad_records_upsert",
@@ -54,7 +55,11 @@ def arrival_batches(rows: DataFrame, arrived_at: str, batches: int) -> Iterator[
 
 
 def compact_page_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    buckets: int | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Compact the fetch log into ``store``, split by host, and return the page versions that the store holds.
 
@@ -62,19 +67,43 @@ def compact_page_store(
     Crawls that are given the store as ``store_dir`` read just the current pages of the hosts that they may visit, and
     the files that have been added to the log since. Fetches without a URL key go to ``rejected``. A rerun replaces
     the store as a whole, and the log is only read.
+
+    An ``incremental`` run opens only the log's new files and merges them into the store, with the same result. The
+    files that a store has taken in may therefore be expired by their owner; ``restore_fetch_log`` gives the rows back.
     """
+    check_buckets(buckets)
     # Listed first, so that a file which arrives just now is at worst read again.
-    log_files = FetchLog(spark, f"{data_dir}/page_fetches.parquet").files
-    fetches = read_table(spark, data_dir, "page_fetches")
+    log = FetchLog(spark, f"{data_dir}/page_fetches.parquet")
     output = output_folder(spark, output_dir, "compact_page_store")
-    store = HostStore(spark, output / "store")
-    store.replace(fetches, log_files, buckets)
-    publish_table(fetches.where(F.isnull(url_key("url"))).distinct(), output / "rejected")
+    store, rejected, has_no_key = HostStore(spark, output / "store"), output / "rejected", F.isnull(url_key("url"))
+    # The store notes the files, so it is committed last: after a stop they are still new.
+    if not (incremental and store.has_ledger()):
+        fetches = read_table(spark, data_dir, "page_fetches")
+        publish_table(fetches.where(has_no_key).distinct(), rejected)
+        store.replace(fetches, log.files, buckets)
+    elif fetches := log.read(arrived := log.files_beyond(store.log_files())):
+        set_aside = spark.read.schema(PAGE_FETCHES).parquet(*Export(rejected).files())
+        publish_table(set_aside.union(fetches.where(has_no_key).select(set_aside.columns)).distinct(), rejected)
+        store.extend(fetches, arrived, buckets)
     digest = F.sha2("html", 256).alias("html_sha256")
     columns = ["fetch_id", "url_key", "url_host", "status", digest, "first_fetched_at", "fetched_at", "fetches"]
     return store.versions().select(columns)
 
 
+def restore_fetch_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Give back every fetch that a page store has taken in, once and with all its columns, without reading the log.
+
+    That serves the jobs which need all fetches after old log files have been expired. Without ``store_dir`` the log is
+    first compacted into a new store, to show that nothing would be lost. Fetches without a URL key are in no store.
+    """
+    if store_dir is None:
+        output = output_folder(spark, None, "restore_fetch_log")
+        compact_page_store(spark, data_dir, str(output))
+        store_dir = str(output / "store")
+    store = HostStore(spark, Folder(spark.sparkContext, store_dir))
+    return store.restore(store.ledger())
+
+
 def update_url_index(
     spark: SparkSession, data_dir: str, index_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:

@@ -19,6 +19,10 @@ WINDOW run AS (PARTITION BY url_key, version_no)
 QUALIFY row_number() OVER (PARTITION BY url_key, version_no ORDER BY fetched_at DESC, fetch_id DESC) = 1
 """
 
+RESTORE_FETCH_LOG = f"""
+SELECT fetch_id, host, url, html, status, location, elapsed_ms, fetched_at, stored_at FROM {FETCHES}
+"""
+
 UPDATE_URL_INDEX = f"""
 SELECT url_key, fetched_at, fetch_id, status, url, location, CASE WHEN {IS_ROBOTS_FILE} THEN html END AS robots_text
 FROM {CURRENT_PAGES}
