@@ -2,10 +2,12 @@
 
 The plain lists ``start_urls`` and ``domains`` take the place of the tables ``start_urls`` and ``allowed_domains``.
 ``store_dir``, the folder ``store`` that ``compact_page_store`` wrote, takes the place of the files of ``page_fetches``
-that it was made from.
+that it was made from. With a ``cache_dir`` that is kept from run to run, a crawl parses only the bodies that no earlier
+one has seen. ``as_of`` replays a crawl on the fetches made up to that instant.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from adsift.functions.urls import host_of
 from adsift.operators.crawl import Crawl, scrape_fetches
 from adsift.operators.graphs import shortest_depths
 from adsift.operators.pages import linked_key, with_url_key
+from adsift.operators.parse_cache import ParseCache
 from adsift.operators.policy import AllowedDomains
 from adsift.operators.records import explode_pieces, new_contacts
 from adsift.operators.scope import fetches_in_scope, pages_in_scope, workload_by_host
@@ -52,15 +55,22 @@ def open_crawl(
     agent: str = DEFAULT_AGENT,
     domains: Sequence[str] | None = None,
     store_dir: str | None = None,
+    cache_dir: str | None = None,
+    as_of: datetime | None = None,
 ) -> Crawl:
     """Parse the current pages that a crawl from ``start_urls`` may visit, or without those the ones of all hosts."""
+    if store_dir and as_of:
+        raise ValueError("A crawl as of an earlier instant reads the fetch log, not a store; see restore_fetch_log")
     allowed = AllowedDomains(domains_of(spark, data_dir, domains))
     if store_dir:
         store = HostStore(spark, Folder(spark.sparkContext, store_dir))
         pages = pages_in_scope(store, f"{data_dir}/page_fetches.parquet", allowed, start_urls)
     else:
-        pages = fetches_in_scope(read_table(spark, data_dir, "page_fetches"), allowed, start_urls)
-    return Crawl(pages, allowed, profile, agent)
+        fetches = read_table(spark, data_dir, "page_fetches")
+        pages = fetches_in_scope(fetches.where(F.col("fetched_at") <= as_of) if as_of else fetches, allowed, start_urls)
+    if cache_dir:
+        pages = ParseCache(spark, Folder(spark.sparkContext, cache_dir), profile).read_pages(pages)
+    return Crawl(pages, allowed, profile, agent, already_read=bool(cache_dir))
 
 
 def start_urls_of(spark: SparkSession, data_dir: str, *spiders: str, urls: Sequence[str] | None = None) -> DataFrame:
@@ -89,6 +99,8 @@ def crawl_ads(
     start_urls: Sequence[str] | None = None,
     domains: Sequence[str] | None = None,
     store_dir: str | None = None,
+    cache_dir: str | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Run the full crawl through pagination and ad links, and write one record per ad page to ``feed``.
 
@@ -97,7 +109,7 @@ def crawl_ads(
     """
     check_feed_format(feed_format)
     starts = start_urls_of(spark, data_dir, spider, urls=start_urls)
-    ads = open_crawl(spark, data_dir, starts, profile, agent, domains, store_dir).ads(starts)
+    ads = open_crawl(spark, data_dir, starts, profile, agent, domains, store_dir, cache_dir, as_of).ads(starts)
     return _export(ads.drop("url_key"), output_folder(spark, output_dir, "crawl_ads"), feed_format)
 
 
@@ -112,11 +124,13 @@ def crawl_links(
     start_urls: Sequence[str] | None = None,
     domains: Sequence[str] | None = None,
     store_dir: str | None = None,
+    cache_dir: str | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Walk the pagination and write every ad href to ``feed`` as found: unresolved, unfiltered, repeats kept."""
     check_feed_format(feed_format)
     starts = start_urls_of(spark, data_dir, spider, urls=start_urls)
-    crawl = open_crawl(spark, data_dir, starts, profile.without_fields(), agent, domains, store_dir)
+    crawl = open_crawl(spark, data_dir, starts, profile.without_fields(), agent, domains, store_dir, cache_dir, as_of)
     hrefs = crawl.ad_links(crawl.listings(crawl.start_pages(starts))).select("href")
     return _export(hrefs, output_folder(spark, output_dir, "crawl_links"), feed_format)
 
