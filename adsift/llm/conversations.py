@@ -13,6 +13,7 @@ A whole chart is cubic in the number of messages. But a repair can be cut betwee
 if a chart is at most ``CHART_WIDTH`` wide and its top cell is a leaf of the next chart. Spark shares the work out in
 the same way: messages are numbered by a parallel sort, each *segment* of them is parsed by itself, and only the
 segments' cells meet. A conversation's row thus holds a few bytes per message, as its audit does, and never its texts.
+The audit is turned back into messages by *stretches* no longer than a segment.
 """
 
 import hashlib
@@ -24,6 +25,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from adsift.llm.batches import batches_of_rows, bound_batches, map_batches, python_strings, rows_of_batches
 from adsift.operators.numbering import with_row_index
@@ -53,6 +55,9 @@ _REMEMBERED_CELLS = 20_000
 
 COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
 
+_STRETCH = pa.struct({"edits": pa.string(), "written_before": pa.int64(), "read_before": pa.int64()})
+_REPAIR = pa.struct({"cost": pa.int64(), "audit": pa.string(), "stretches": pa.list_(_STRETCH)})
+
 Cell = dict[str, tuple[int, str]]
 _INSERTIONS: Cell = {"uu": (COSTS["I"], "I"), "aa": (COSTS["I"], "I")}
 
@@ -142,6 +147,7 @@ class Chart(dict[str, Cell]):
         whole, bounds = "".join(leaves), list(accumulate(map(len, leaves), initial=0))
         if whole in self:
             return whole
+        known_cells = len(self)
         for length in range(2, len(leaves) + 1):
             for first in range(len(leaves) - length + 1):
                 start, *splits, end = bounds[first : first + length + 1]
@@ -150,6 +156,12 @@ class Chart(dict[str, Cell]):
                     for split in splits:
                         _combine(cell, self[whole[start:split]], self[whole[split:end]])
                     self[whole[start:end]] = _closed(cell)
+        if len(whole) > SEGMENT_ROWS:
+            # Spans this long do not recur, and their cells are as long as they are. Only the top one is needed again.
+            top = self[whole]
+            while len(self) > known_cells:
+                self.popitem()
+            self[whole] = top
         return whole
 
 
@@ -246,7 +258,7 @@ def _parsed_conversations(segments: DataFrame) -> DataFrame:
     initials, terminals = F.array_join("segments.initials", ""), F.array_join("segments.terminals", "")
     turn_range = F.array_max("outer_turns").cast("decimal(20, 0)") - F.array_min("outer_turns") + 1
     illegal = "|".join([*(f"{role}(?=[^{follower}])" for role, follower in FOLLOWER.items()), "x(?=.)"])
-    repair = map_batches(_best_repairs, "segments", "struct<cost: bigint, audit: string>")
+    repair = map_batches(_best_repairs, "segments", from_arrow_schema(pa.schema(_REPAIR)).simpleString())
     return conversations.withColumn("repair", repair).select(
         "conv_id",
         F.col("segments")[0].first_row.alias("first_row"),
@@ -267,30 +279,42 @@ def _best_repairs(conversations: pa.ListArray) -> pa.Array:
         for terminals, cell in leaves:
             if terminals not in chart:
                 chart[terminals] = {name: tuple(best) for name, best in json.loads(cell).items()}
-        repairs.append(best_repair(chart.parse([terminals for terminals, _ in leaves])))
-    return pa.array(repairs, pa.struct({"cost": pa.int64(), "audit": pa.string()}))
+        cost, audit = best_repair(chart.parse([terminals for terminals, _ in leaves]))
+        repairs.append((cost, audit, list(_stretches(audit))))
+    return pa.array(repairs, _REPAIR)
+
+
+def _stretches(audit: str) -> Iterator[tuple[str, int, int]]:
+    """An audit in bounded parts, each with the numbers of messages that the edits before it write and read."""
+    written = read = 0
+    for start in range(0, len(audit), SEGMENT_ROWS):
+        edits = audit[start : start + SEGMENT_ROWS]
+        yield edits, written, read
+        written += len(edits) - edits.count("D")
+        read += len(edits) - edits.count("I")
 
 
 def _steps(parsed: DataFrame) -> DataFrame:
     """Per repaired message its ``position``, ``edit`` and ``role``, and the ``row_no`` that it is made from."""
 
     def places(without: str, wanted: str) -> Column:
-        edits = F.split(F.replace("audit", F.lit(without)), "")
+        edits = F.split(F.replace("edits", F.lit(without)), "")
         numbered = F.transform(edits, lambda edit, place: F.struct(place.alias("place"), edit.alias("edit")))
         return F.filter(numbered, lambda step: step.edit.isin(*wanted))
 
     # The inserted messages come last, where the rows read have run out.
     written = F.concat(places(without="D", wanted="KR"), places(without="D", wanted="I")).alias("written")
-    lists = parsed.select("conv_id", "first_row", written, places(without="I", wanted="KR").alias("read"))
-    length = F.size("written").alias("length")
-    steps = lists.select("conv_id", "first_row", length, F.inline(F.arrays_zip("written", "read")))
-    position = F.col("written.place").cast("bigint")
+    measured = parsed.withColumn("length", F.length(F.replace("audit", F.lit("D"))))
+    stretches = measured.select("conv_id", "first_row", "length", F.inline("stretches"))
+    lists = stretches.select("*", written, places(without="I", wanted="KR").alias("read"))
+    steps = lists.select(*stretches.columns, F.inline(F.arrays_zip("written", "read")))
+    position = F.col("written_before") + F.col("written.place")
     return steps.select(
         "conv_id",
         position.alias("position"),
         "written.edit",
         F.when((F.col("length") - position) % 2 == 1, "assistant").otherwise("user").alias("role"),
-        (F.col("first_row") + F.col("read.place")).alias("row_no"),
+        (F.col("first_row") + F.col("read_before") + F.col("read.place")).alias("row_no"),
     )
 
 

@@ -74,6 +74,14 @@ def test_stacked_charts_lose_no_repair(terminals):
     assert best_repair(Chart().parse(terminals)) == cheapest_edits(terminals)
 
 
+def test_the_chart_of_a_long_conversation_keeps_one_cell_per_chart():
+    chance = random.Random(3)
+    segments = ["".join(chance.choices(["ua", "ua", "uA", "--"], k=conversations.SEGMENT_ROWS // 2)) for _ in range(16)]
+    chart = Chart(zip(segments, map(Chart().parse, segments)))
+    assert best_repair(chart.parse(segments)) == cheapest_edits("".join(segments))
+    assert len(chart) == len(segments) + 3
+
+
 def test_odd_rows(spark):
     repair = ConversationRepair(table(spark, ODD_ROWS))
     expected = spark.createDataFrame([(1,), (9,), (9,)], "conv_id bigint")
