@@ -3,6 +3,7 @@
 import shutil
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -172,3 +173,10 @@ def test_both_ways_of_listing_give_the_same_files(spark, output, monkeypatch, fe
         (output / name).write_bytes(bytes(size))
     monkeypatch.setattr(storage, "FEW_FILES", few_files)
     assert Folder(spark.sparkContext, str(output)).file_sizes() == shown
+
+
+def test_workbooks_can_be_written_from_any_thread(spark, output):
+    sheets = spark.sql("SELECT 'a' AS file, array('id') AS header, array('1') AS cells")
+    with ThreadPoolExecutor(1) as other_thread:
+        other_thread.submit(write_sheets, sheets, Folder(spark.sparkContext, output / "books")).result()
+    assert list(files.sheets_in_folder(output / "books").values()) == [[("id",), ("1",)]]
