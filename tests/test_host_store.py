@@ -165,3 +165,12 @@ def test_the_robots_file_of_a_start_on_another_site_still_binds(spark, new_table
     starts = [f"{SITE}/closed", f"{SITE}/open"]
     for store in (None, compacted(spark, new_tables, output)):
         assert_same_rows(crawl_links(spark, str(new_tables), start_urls=starts, domains=[], store_dir=store), [("b",)])
+
+
+def test_no_task_writes_more_than_one_slice(spark, new_tables, output, monkeypatch):
+    monkeypatch.setattr(host_store, "SLICE_BYTES", 200_000)
+    new_tables.add(page_fetches=[fetch(n, f"{SITE}/{n}", f"{n:02000d}") for n in range(2_000)])
+    assert compact_page_store(spark, str(new_tables), str(output)).count() == 2_000
+    pages = spark.read.parquet(str(output / "store/pages"))
+    by_task = pages.selectExpr("split(_metadata.file_name, '-')[1] AS task", "octet_length(html) AS size")
+    assert max(size for _, size in by_task.groupBy("task").sum("size").collect()) < 1.25 * 200_000
