@@ -4,6 +4,7 @@ import pytest
 
 from adsift.plans.stores import compact_page_store, restore_fetch_log
 from adsift.plans.stores_sql import COMPACT_PAGE_STORE, RESTORE_FETCH_LOG
+from adsift.sources import host_store
 from adsift.sources.host_store import HostStore
 from tests.odd_rows import SITE, fetch, minutes
 from tests.support import Tables, assert_same_rows, physical_plan
@@ -66,3 +67,12 @@ def test_a_stopped_run_is_made_good_and_an_idle_one_writes_nothing(spark, new_ta
         assert_same_rows(compact(), [(2, 2)])
     assert_same_rows(output / "rejected", [fetch(3, "junk")])
     assert len(list(output.glob("_manifests/store/*.json"))) == 2
+
+
+def test_bodies_that_compress_well_are_restored_by_many_tasks(spark, new_tables, monkeypatch):
+    monkeypatch.setattr(host_store, "SLICE_BYTES", 200_000)
+    fetches = [fetch(n, f"{SITE}/{n}", f"{n:02000d}") for n in range(2_000)]
+    restored = restore_fetch_log(spark, str(new_tables.add(page_fetches=fetches)))
+    assert_same_rows(restored, fetches)
+    by_task = restored.selectExpr("spark_partition_id() AS task", "octet_length(html) AS size")
+    assert max(size for _, size in by_task.groupBy("task").sum("size").collect()) < 1.25 * 200_000
