@@ -1,7 +1,7 @@
 """Keeping selectors in step with the sites: which templates they miss, and what would replace them."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 import pyarrow as pa
@@ -11,13 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from adsift.functions.expressions import ColumnOrName
-from adsift.functions.markup import Memo, Nesting, Page, attributes_of, class_tokens, map_pages, page_reader
+from adsift.functions.markup import Memo, Nesting, Page, attributes_of, class_tokens, page_reader, read_each
 from adsift.functions.selectors import Step
 from adsift.functions.text import trim_white_space
 from adsift.functions.times import micros, micros_between
 from adsift.functions.urls import host_of
 from adsift.operators.chains import tree_roots
-from adsift.operators.joins import lookup_join
+from adsift.operators.joins import lookup_join, thin_to_keys
 from adsift.operators.numbering import top_per_group
 from adsift.operators.pages import FETCH_ORDER, current_pages, extract, ready_to_read, with_url_key
 from adsift.operators.versions import newest
@@ -39,6 +39,9 @@ TILE_SETS = 256
 
 _ROUNDING_MARGIN = 1e-9
 
+# What is found in pages is far larger than they are, so it is handed back after about this many items.
+_ITEMS_PER_CHUNK = 5_000
+
 
 def cluster_page_layouts(
     spark: SparkSession,
@@ -104,19 +107,16 @@ def learn_replacement_selectors(
     fits a stray variant of a layout that works, and goes to the table ``variants``.
     """
     fields = list(AD_BOARD.fields)
-    ads = with_url_key(successful_fetches(spark, data_dir).where(F.col("url").rlike(AD_BOARD.ad_url_pattern)))
+    fetches = successful_fetches(spark, data_dir).where(F.col("url").rlike(AD_BOARD.ad_url_pattern))
     lost_fields = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in fields]))
-    candidates = candidate_selectors(F.when(F.size(lost_fields) > 0, F.col("html")))
-    ads = materialize(
-        extract(ads, first=AD_BOARD.fields).select(
-            "url_key", *FETCH_ORDER, *fields, lost_fields.alias("lost_fields"), candidates.alias("candidates")
-        )
-    )
+    ads = extract(with_url_key(fetches), first=AD_BOARD.fields)
+    ads = materialize(ads.select("url_key", *FETCH_ORDER, *fields, lost_fields.alias("lost_fields")))
     current = newest(ads, ["url_key"], FETCH_ORDER).withColumn("host", host_of("url_key"))
     last_fetches = ads.groupBy(host_of("url_key").alias("host")).agg(F.max("fetched_at").alias("last_at"))
     is_recent = micros_between("fetched_at", "last_at") <= micros(timedelta(days=recent_days))
     current = materialize(lookup_join(current, last_fetches, "host").withColumn("is_recent", is_recent))
-    lost = current.withColumn("field_name", F.explode("lost_fields"))
+    broken = current.where(F.size("lost_fields") > 0).select("fetch_id", "url_key", "is_recent", "lost_fields")
+    lost = _with_candidates(materialize(broken), fetches).withColumn("field_name", F.explode("lost_fields"))
     trials = lost.select("url_key", "is_recent", "field_name", F.inline("candidates"))
     records = read_table(spark, data_dir, "ad_records")
     records = with_url_key(records, "link")
@@ -148,6 +148,16 @@ def learn_replacement_selectors(
     return publish_table(proposals.where(F.col("recent_repaired") > F.col("recent_working")), output / "selectors")
 
 
+def _with_candidates(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add the ``candidates`` of each page's body, found by its ``fetch_id``.
+
+    This is a pass of its own, so that outdated fetches are not searched and a task needs only one Python worker.
+    """
+    bodies = thin_to_keys(fetches.select("fetch_id", "html"), pages.select("fetch_id"))
+    searched = bodies.select("fetch_id", candidate_selectors("html").alias("candidates"))
+    return materialize(searched.dropDuplicates(["fetch_id"]).hint("merge").join(pages, "fetch_id"))
+
+
 def _best_per_host(per_host: DataFrame, min_confirmations: int, min_agreement: float) -> DataFrame:
     trusted = (
         per_host.groupBy("rule")
@@ -210,12 +220,24 @@ def _per_page(html: ColumnOrName, new_reader: Callable[[], Callable[[str], list]
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     @F.arrow_udf(result)
-    def describe_pages(bodies: pa.Array) -> pa.Array:
-        return pa.array(map_pages(bodies, new_reader), arrow_type)
+    def describe_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for bodies in batches:
+            yield from _packed(read_each(bodies, new_reader), arrow_type)
 
     return describe_pages.asNondeterministic()(html)
 
 
+def _packed(lists: Iterator[list], arrow_type: pa.DataType) -> Iterator[pa.Array]:
+    chunk, items = [], 0
+    for found in lists:
+        chunk.append(found)
+        if (items := items + len(found)) >= _ITEMS_PER_CHUNK:
+            yield pa.array(chunk, arrow_type)
+            chunk, items = [], 0
+    if chunk:
+        yield pa.array(chunk, arrow_type)
+
+
 def _naming_steps(name: str, markup: str) -> tuple[Step, ...]:
     """The steps that tell an element from others of its tag."""
     attributes = attributes_of(markup)

@@ -1,11 +1,14 @@
 """A made-up redesign is found, and the selectors learned from it recover values that were held back."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from adsift.functions.markup import map_pages
 from adsift.functions.selectors import Selector, Step, page_scraper
 from adsift.plans import extraction, layouts
 from tests.brute_force import pages, urls
@@ -110,3 +113,32 @@ def test_only_redesigned_hosts_are_told_to_replace_a_selector(spark, sample_tabl
     for row in learned:
         scrape = page_scraper([Selector(tuple(Step(*step) for step in row.steps))])
         assert sum(bool(scrape(body)[0]) for body in recent[row.host]) >= 0.7 * len(recent[row.host])
+
+
+def test_candidates_are_sought_only_on_current_pages(spark, new_tables, monkeypatch):
+    searched, new_reader = spark.sparkContext.accumulator(0), layouts._candidates_reader
+
+    def counting_reader():
+        read = new_reader()
+        return lambda source: searched.add(bool(source)) or read(source)
+
+    monkeypatch.setattr(layouts, "_candidates_reader", counting_reader)
+    new_tables.add(
+        page_fetches=[fetch(n, NEW.format(n % 4), f"{redesigned(n % 4)}<!--{n}-->", at=minutes(n)) for n in range(40)],
+        ad_records=[record(n, NEW.format(n), *values(n)) for n in range(4)],
+    )
+    learned = layouts.learn_replacement_selectors(spark, str(new_tables))
+    assert_same_rows(learned.select("field_name", "repaired_pages"), [("name", 4), ("category", 4), ("number", 4)])
+    assert searched.value == 4
+
+
+def test_reading_a_batch_holds_only_a_few_of_its_bodies():
+    def peak_bytes(count):
+        bodies = pa.array([f"<p>{n:0100000d}" for n in range(count)])
+        tracemalloc.start()
+        assert map_pages(bodies, lambda: len) == [100_003] * count
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(400) < 1.2 * peak_bytes(40)
