@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import chain, groupby, repeat
+from itertools import batched, chain, groupby, islice, repeat
 from operator import itemgetter
 
 import pyarrow as pa
@@ -99,12 +99,13 @@ def try_url(url: str, transport: Transport) -> list[dict]:
 
 def in_lanes(
     rows: DataFrame,
-    work: Callable[[list[dict]], Iterable[dict]],
+    work: Callable[[Iterable[dict]], Iterable[dict]],
     columns: str,
     max_concurrent: int = MAX_CONCURRENT_REQUESTS,
     per_host: int = MAX_REQUESTS_PER_HOST,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply ``work``, which makes one request at a time, to the few rows of each ``unit``, a URL key.
+    """Apply ``work``, which makes one request at a time, to the rows of each ``unit``, a URL key, in their ``order``.
 
     A host's units are dealt to ``per_host`` lanes, each worked off by one thread at a time, and tasks times
     threads never exceeds ``max_concurrent``. So both caps hold without any coordination between executors.
@@ -113,26 +114,38 @@ def in_lanes(
     """
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, max_concurrent)
     schema = StructType.fromDDL(columns)
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, threads = to_arrow_schema(schema), max_concurrent // tasks
 
     def work_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(max_concurrent // tasks) as threads:
-            for lanes in _chunks(row for batch in batches for row in batch.to_pylist()):
-                done = threads.map(lambda lane: [result for unit in lane for result in work(unit)], lanes)
-                yield pa.RecordBatch.from_pylist(list(chain.from_iterable(done)), arrow_schema)
+        with ThreadPoolExecutor(threads) as pool:
+            arriving = (row for batch in batches for row in batch.to_pylist())
+            for done in batched(_results(arriving, work, pool.map if threads > 1 else map), _ROWS_PER_CHUNK):
+                yield pa.RecordBatch.from_pylist(list(done), arrow_schema)
 
     lane = F.concat_ws(" ", host_of("unit"), F.pmod(F.xxhash64("unit"), F.lit(per_host)))
-    mixed = rows.withColumn("lane", lane).repartition(tasks, "lane").sortWithinPartitions(F.hash("unit"), "unit")
+    dealt = rows.withColumn("lane", lane).repartition(tasks, "lane")
+    mixed = dealt.sortWithinPartitions(F.hash("unit"), "unit", *order)
     place_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     return mixed.mapInArrow(work_off, schema).withColumn("row_no", place_in_task * tasks + F.spark_partition_id())
 
 
-def _chunks(rows: Iterator[dict]) -> Iterator[list[list[list[dict]]]]:
-    """Whole units, about ``_ROWS_PER_CHUNK`` rows at a time, grouped by lane."""
+def _results(rows: Iterator[dict], work: Callable, map_lanes: Callable) -> Iterator[dict]:
+    """What ``work`` gives for each unit, with about ``_ROWS_PER_CHUNK`` rows held at a time.
+
+    Short units are gathered, and their lanes worked off side by side. A longer one streams through on its own.
+    """
+
+    def of_gathered() -> Iterator[dict]:
+        done = map_lanes(lambda units: [result for unit in units for result in work(unit)], lanes.values())
+        return chain.from_iterable(done)
+
     lanes, held = defaultdict(list), 0
     for (lane, _), unit in groupby(rows, itemgetter("lane", "unit")):
-        lanes[lane].append(list(unit))
-        if (held := held + len(lanes[lane][-1])) >= _ROWS_PER_CHUNK:
-            yield list(lanes.values())
+        if len(head := list(islice(unit, _ROWS_PER_CHUNK))) == _ROWS_PER_CHUNK:
+            yield from work(chain(head, unit))
+            continue
+        lanes[lane].append(head)
+        if (held := held + len(head)) >= _ROWS_PER_CHUNK:
+            yield from of_gathered()
             lanes, held = defaultdict(list), 0
-    yield list(lanes.values())
+    yield from of_gathered()

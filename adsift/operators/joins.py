@@ -98,8 +98,11 @@ def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def thin_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Like ``keep_keys``, but no row is ever shuffled: the others that a Bloom filter lets through stay as well."""
-    if fits_broadcast(keys):
-        return keep_keys(rows, keys)
+    return keep_keys(rows, keys) if fits_broadcast(keys) else thin_by_filter(rows, keys)
+
+
+def thin_by_filter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``thin_to_keys`` for keys that are known to be many, however small their files are."""
     numbered, key, keys = _with_numbered_columns(rows, keys)
     return might_contain(numbered, key, keys, "likely").where(F.col("likely")).drop("likely").toDF(*rows.columns)
 

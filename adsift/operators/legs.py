@@ -5,16 +5,18 @@ that would follow and screen them like any other request. A request and the keys
 *leg*, numbered by ``step``. A task downloads them in order, for as long as each page really links to the next stop.
 
 So nothing is requested that no page links to, and a wrong guess merely ends a leg early. Tasks keep no queue and no
-seen set, and know nothing of URL keys or robots rules. A leg has a bounded length, however long its chain is.
+seen set, and know nothing of URL keys or robots rules. Legs grow as their chain proves long, up to a bound, and a task
+holds only a stretch of one at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator
-from functools import cache, partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adsift.functions.markup import renewing
 from adsift.functions.selectors import Selector, page_scraper
 from adsift.functions.urls import link_pattern
 from adsift.operators.download import TRY_COLUMNS, Transport, in_lanes, replaying, try_url
@@ -23,19 +25,26 @@ from adsift.operators.site import MAX_REDIRECTS
 from adsift.profiles import BASE_HREF
 
 # A search that has come to page n is foreseen for so many times n pages, but for no more than the longest leg.
-_GROWTH, LONGEST_LEG = 16, 2_000
+_GROWTH, LONGEST_LEG = 16, 100_000
+
+# A large number may be an id and not a count. So a leg exceeds the unproven length only as a multiple of the last one.
+UNPROVEN_LEG, _PROVEN_GROWTH = 2_000, 4
 
 # Two URL keys with a # between them: what they begin with, the first one's number, their end, the second one's number.
 _ONE_NUMBER_APART = r"^([^/]*//[^/]*/[^#]*?)(?<!\d)(\d{1,12}+)(?!\d)([^#]*+)#\1(\d{1,12}+)\3$"
 
+# The digits of a link pattern that stand for themselves, and not for a number of repetitions.
+_LITERAL_NUMBER = re.compile(r"(?<![{0-9])([0-9]+)")
+
 _link_pattern_of_columns = cache(link_pattern)
 
 
-def foresee(requests: DataFrame) -> DataFrame:
+def foresee(requests: DataFrame, walked: Column | int = 0) -> DataFrame:
     """The stops for requests of ``url_key``, ``role``, ``hops`` and the ``previous_key`` in their chain, if any.
 
     Stops have those columns, their ``step``, the leg's last step as ``reach`` and its first key as ``unit``. A leg goes
-    on as it began: by redirects, which count as hops, or by next-page links.
+    on as it began: by redirects, which count as hops, or by next-page links. ``walked`` tells how many steps the leg
+    before it came.
     """
     both_keys = F.concat("previous_key", F.lit("#"), "url_key")
     parts = F.split(F.regexp_replace(both_keys, _ONE_NUMBER_APART, "$1#$3#$2#$4"), "#")
@@ -43,7 +52,8 @@ def foresee(requests: DataFrame) -> DataFrame:
     number, step, hops = digits.cast("bigint"), F.col("step"), F.col("hops")
     stride = F.nullif(number - earlier.cast("bigint"), F.lit(0))
     pages_ahead = F.when(stride < 0, F.floor(number / -stride)).otherwise(_GROWTH * F.ceil(number / stride))
-    reach = F.when(hops > 0, MAX_REDIRECTS - hops).otherwise(F.least(pages_ahead, F.lit(LONGEST_LEG)))
+    earned = F.greatest(_PROVEN_GROWTH * F.col("walked"), F.lit(UNPROVEN_LEG))
+    reach = F.when(hops > 0, MAX_REDIRECTS - hops).otherwise(F.least(pages_ahead, earned, F.lit(LONGEST_LEG)))
 
     def key_after(steps: Column) -> Column:
         written = (number + stride * steps).cast("string")
@@ -51,7 +61,7 @@ def foresee(requests: DataFrame) -> DataFrame:
         foreseen = F.concat(before, F.repeat(F.lit("0"), zeros), written, after)
         return F.when(steps == 0, F.col("unit")).when(steps > 0, foreseen)
 
-    legs = requests.select(F.col("url_key").alias("unit"), "role", "hops", parts.alias("parts"))
+    legs = requests.withColumns({"unit": F.col("url_key"), "parts": parts, "walked": F.lit(walked)})
     legs = legs.withColumn("reach", F.nvl2(stride, reach, F.lit(0)).cast("int"))
     stops = legs.withColumn("step", F.explode(F.sequence(F.lit(0), "reach"))).select(
         "unit",
@@ -78,7 +88,8 @@ def assign_stops(stops: DataFrame, supplies: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("answer")).alias("answers"),
     )
     assigned = assigned.where(F.isnotnull("claim")).select("url_key", "claim.*", "known", "answers")
-    return assigned.withColumn("link_pattern", _link_pattern_of_columns("previous_key", "url_key"))
+    assigned = assigned.withColumn("link_pattern", _link_pattern_of_columns("previous_key", "url_key"))
+    return assigned.drop("rank", "previous_key")
 
 
 def download_legs(
@@ -90,21 +101,26 @@ def download_legs(
     ``tries``. Computing the result makes the requests, so write it out before using it twice.
     """
     work = partial(_download_leg, transport=transport, next_link=next_link)
-    return in_lanes(assigned, work, f"url_key string, role string, hops int, tries int, {TRY_COLUMNS}", max_concurrent)
+    if transport is None:
+        # A recording keeps no one waiting, so further threads would only get in each other's way.
+        max_concurrent = min(max_concurrent, assigned.sparkSession.sparkContext.defaultParallelism)
+    columns = f"url_key string, role string, hops int, step int, tries int, {TRY_COLUMNS}"
+    return in_lanes(assigned, work, columns, max_concurrent, order=["step"])
 
 
-def _download_leg(leg: list[dict], transport: Transport | None, next_link: Selector | None) -> Iterator[dict]:
-    stops = {(stop["role"], stop["step"]): stop for stop in leg}
-    scrape = page_scraper([next_link, BASE_HREF]) if next_link and len(leg) > 1 else None
-    stop = next((stop for stop in leg if stop["step"] == 0), None)
+def _download_leg(leg: Iterable[dict], transport: Transport | None, next_link: Selector | None) -> Iterator[dict]:
+    stops, scrape = iter(leg), renewing(lambda: page_scraper([next_link, BASE_HREF]))
+    if (stop := next(stops))["step"]:
+        return
     while stop:
         key = {"url_key": stop["url_key"]}
         if stop["step"]:
-            yield key | {"role": stop["role"], "hops": stop["hops"]}
+            yield key | {"role": stop["role"], "hops": stop["hops"], "step": stop["step"]}
         tries = [] if stop["known"] else try_url(stop["url_key"], transport or replaying(stop["answers"]))
         yield from (key | one | {"tries": len(tries) if one is tries[-1] else None} for one in tries)
-        following = stops.get((stop["role"], stop["step"] + 1))
-        stop = following if following and _is_linked(following, stop["known"], tries, scrape) else None
+        following = next((later for later in stops if later["role"] == stop["role"]), None)
+        is_next = following and following["step"] == stop["step"] + 1
+        stop = following if is_next and _is_linked(following, stop["known"], tries, scrape) else None
 
 
 def _is_linked(stop: dict, known: dict | None, tries: list[dict], scrape: Callable[[str], list[list[str]]]) -> bool:
@@ -117,4 +133,20 @@ def _is_linked(stop: dict, known: dict | None, tries: list[dict], scrape: Callab
     elif not stop["hops"] and 200 <= status <= 299:
         hrefs, bases = scrape(tries[-1]["html"] or "")
     link = "\n".join(next(iter(values), "") for values in (hrefs, bases))
-    return bool(stop["link_pattern"] and re.fullmatch(stop["link_pattern"], link))
+    return bool(stop["link_pattern"]) and matches_link(stop["link_pattern"], link)
+
+
+def matches_link(pattern: str, link: str) -> bool:
+    """Whether a ``link_pattern`` matches in full.
+
+    Compiling one takes far longer than reading a page, and those of a leg differ only in numbers. So the numbers are
+    put before the link, and one compiled pattern refers back to them.
+    """
+    parts = _LITERAL_NUMBER.split(pattern)
+    return bool(_for_any_numbers(*parts[::2]).fullmatch(" ".join([*parts[1::2], link])))
+
+
+@lru_cache(maxsize=1024)
+def _for_any_numbers(head: str, *after_numbers: str) -> re.Pattern:
+    numbers = "".join(f"(?P<n{place}>[0-9]+) " for place in range(len(after_numbers)))
+    return re.compile(numbers + head + "".join(f"(?P=n{place}){text}" for place, text in enumerate(after_numbers)))

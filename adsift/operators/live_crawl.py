@@ -10,7 +10,7 @@ plain pages only follow redirects. The role of a robots file is the origin that
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from adsift.functions.robots import DEFAULT_AGENT, ROBOTS_PATH, forbid_everythin
 from adsift.functions.urls import host_of, origin_of
 from adsift.operators.crawl import with_link_targets, with_page_content
 from adsift.operators.download import MAX_CONCURRENT_REQUESTS, Transport, recorded_answers
-from adsift.operators.joins import lookup_join, thin_to_keys
+from adsift.operators.joins import lookup_join, thin_by_filter, thin_to_keys
 from adsift.operators.legs import assign_stops, download_legs, foresee
 from adsift.operators.pages import RETRYABLE_STATUSES, is_redirect, is_success, with_url_key
 from adsift.operators.policy import AllowedDomains
@@ -38,7 +38,7 @@ LISTING, AD, PAGE = "listing", "ad", "page"
 # Downloads are stored after about this many requests, so a stop loses no more.
 REQUESTS_PER_BATCH = 200_000
 
-_VISIT = ("url_key", "role", "hops")
+_VISIT = ("url_key", "role", "hops", "step")
 
 # What is kept of a page with each visit to it.
 _OUTCOME = ("status", "rules", "redirect_key", "next_key", "ad_keys")
@@ -79,9 +79,8 @@ class LiveCrawl:
         stored = with_url_key(store.tries() if store.next_id else store.tries().limit(0)).withColumn("tries", F.lit(1))
         stored = newest(self._described(stored), ["url_key"], ["fetch_id"], {"tries": F.count("*").cast("int")})
         self._pages = GrowingTable(stored.where(finished))
-        no_visits = self.pages.limit(0).select(
-            "url_key", F.lit("").alias("role"), F.lit(0).alias("hops"), F.lit(0).alias("round_no"), *_OUTCOME
-        )
+        numbers = [F.lit(0).alias(name) for name in ("hops", "step", "round_no")]
+        no_visits = self.pages.limit(0).select("url_key", F.lit("").alias("role"), *numbers, *_OUTCOME)
         self._visits = GrowingTable(no_visits)
 
     @property
@@ -103,9 +102,8 @@ class LiveCrawl:
                 return
             origins = materialize(self._origins(unseen))
             stops = materialize_alone(partial(_permitted_stops, unseen, origins))
-            batches = math.ceil(stops.count() / REQUESTS_PER_BATCH)
-            for batch in range(batches):
-                self._visit(stops.where(F.pmod(F.hash("unit"), F.lit(batches)) == batch), round_no)
+            if batches := math.ceil(stops.count() / REQUESTS_PER_BATCH):
+                self._visit(stops, batches, round_no)
             onward = self._onsite(_onward(self.visits.where(F.col("round_no") == round_no)))
             unseen, spent = self._unseen(_waiting(unseen, origins).unionByName(onward)), unseen
             release(spent, origins, stops)
@@ -120,7 +118,8 @@ class LiveCrawl:
             frontier = materialize(frontier)
             seen = thin_to_keys(seen, frontier.select("url_key"))
         fewest = frontier.unionByName(seen, allowMissingColumns=True).groupBy("url_key", "role")
-        fewest = fewest.agg(*[F.min(name).alias(name) for name in ("hops", "previous_key", "seen")])
+        least = [F.min(name).alias(name) for name in ("hops", "previous_key", "seen")]
+        fewest = fewest.agg(*least, F.max("walked").alias("walked"))
         unseen = materialize(fewest.where(F.isnull("seen") | (F.col("hops") < F.col("seen"))).drop("seen"))
         release(frontier)
         return unseen
@@ -144,23 +143,36 @@ class LiveCrawl:
             F.when(is_closed, forbid_everything()).otherwise(F.col("rules")).alias("rules"),
         )
 
-    def _visit(self, stops: DataFrame, round_no: int) -> None:
-        """Download and store what the stops need, and note the visits made, each with its page's links."""
-        keys = stops.select("url_key")
+    def _visit(self, stops: DataFrame, batches: int, round_no: int) -> None:
+        """Download and store what the stops need, and note the visits made, each with its page's links.
+
+        Only the downloads go batch by batch. The earlier pages and the recording are searched once for all of them.
+        """
+        keys, thin = stops.select("url_key"), thin_to_keys if batches == 1 else thin_by_filter
         known = self.pages.select("url_key", F.struct("redirect_key", "next_key").alias("known"))
-        assigned = assign_stops(stops, thin_to_keys(known.unionByName(self._recording, True), keys))
-        next_link = self._profile and self._profile.next_link
-        done = materialize(download_legs(assigned, self._transport, next_link, self._max_concurrent))
-        tries = done.where(F.isnull("role")).withColumns(
-            {"fetch_id": self._store.next_id + F.col("row_no"), "host": host_of("url_key"), "url": F.col("url_key")}
-        )
-        self._store.append(tries)
-        self._pages.append(self._described(tries.where(F.isnotnull("tries"))))
+        assigned = assign_stops(stops, thin(known.unionByName(self._recording, True), keys))
+        if batches == 1:
+            downloads = [self._download(assigned)]
+        else:
+            dealt = materialize(assigned.withColumn("batch", F.pmod(F.hash("unit"), F.lit(batches))), ["batch"])
+            downloads = [self._download(dealt.where(F.col("batch") == batch)) for batch in range(batches)]
+            release(dealt)
+        done = reduce(DataFrame.union, downloads)
+        self._pages.append(self._described(done.where(F.isnotnull("tries")).withColumn("url", F.col("url_key"))))
 
         visits = stops.where(F.col("step") == 0).select(*_VISIT).union(done.where(F.isnotnull("role")).select(*_VISIT))
-        outcomes = thin_to_keys(self.pages.select("url_key", *_OUTCOME), keys)
+        outcomes = thin(self.pages.select("url_key", *_OUTCOME), keys)
         self._visits.append(visits.join(outcomes, "url_key").withColumn("round_no", F.lit(round_no)))
-        release(done)
+        release(*downloads)
+
+    def _download(self, assigned: DataFrame) -> DataFrame:
+        """Work off whole legs and store their tries. The result is that of ``download_legs``, with ``fetch_id``."""
+        next_link = self._profile and self._profile.next_link
+        done = download_legs(assigned, self._transport, next_link, self._max_concurrent)
+        done = materialize(done.withColumn("fetch_id", self._store.next_id + F.col("row_no")).drop("row_no"))
+        tries = done.where(F.isnull("role"))
+        self._store.append(tries.withColumns({"host": host_of("url_key"), "url": F.col("url_key")}))
+        return done
 
     def _described(self, tries: DataFrame) -> DataFrame:
         """The tries without their bodies. Any page may be the end of a robots file's redirects."""
@@ -189,15 +201,18 @@ def _is_for_robots() -> Column:
     return ~F.col("role").isin(LISTING, AD, PAGE)
 
 
-def _request(key: Column, role: Column, hops: Column | int = 0, previous_key: Column | None = None) -> Column:
+def _request(
+    key: Column, role: Column, hops: Column | int = 0, previous_key: Column | None = None, walked: Column | int = 0
+) -> Column:
     in_chain = F.lit(hops).alias("hops"), F.lit(previous_key).cast("string").alias("previous_key")
-    return F.struct(key.alias("url_key"), role.alias("role"), *in_chain)
+    return F.struct(key.alias("url_key"), role.alias("role"), *in_chain, F.lit(walked).alias("walked"))
 
 
 def _permitted_stops(requests: DataFrame, origins: DataFrame) -> DataFrame:
     """What may be downloaded now: of the requests, of what is foreseen for them, and the new origins' robots files."""
     robots_file = _request(F.concat("origin", F.lit(ROBOTS_PATH)), F.col("origin"))
-    stops = foresee(requests.unionByName(origins.where(F.col("is_new")).select(F.inline(F.array(robots_file)))))
+    robots_files = origins.where(F.col("is_new")).select(F.inline(F.array(robots_file)))
+    stops = foresee(requests.unionByName(robots_files), F.col("walked"))
     screened = RobotsIndex(origins.select("origin", "rules")).mark(stops)
     return screened.where(F.col("permitted") | _is_for_robots()).drop("permitted")
 
@@ -212,7 +227,7 @@ def _onward(visits: DataFrame) -> DataFrame:
     """The requests that visits lead to."""
     key, role, hops, is_listing = F.col("url_key"), F.col("role"), F.col("hops"), F.col("role") == LISTING
     redirected = _request(F.when(hops < MAX_REDIRECTS, F.col("redirect_key")), role, hops + 1, key)
-    next_page = _request(F.when(is_listing, F.col("next_key")), role, 0, key)
+    next_page = _request(F.when(is_listing, F.col("next_key")), role, 0, key, F.col("step"))
     ads = F.transform(F.when(is_listing, F.col("ad_keys")), lambda ad_key: _request(ad_key, F.lit(AD)))
     requests = F.concat(F.array(redirected, next_page), F.coalesce(ads, F.array()))
     return visits.select(F.inline(requests)).where(F.isnotnull("url_key"))

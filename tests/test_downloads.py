@@ -273,3 +273,47 @@ def test_a_long_search_is_downloaded_in_a_few_legs_of_bounded_size(spark, new_ta
     tried = crawl_live_site(spark, str(new_tables), str(output)).select("url_key")
     assert_same_rows(tried, [(f"{SITE}/robots.txt",), *((f"{SITE}/s?page={n}&q=%C3%BC",) for n in range(100, 701))])
     assert sent == [1, 1, 251, 251, 251]
+
+
+def test_legs_grow_with_the_pages_that_a_search_has_really_had(spark, new_tables, output, monkeypatch):
+    numbers = range(70_000, 73_500)
+    pages = [(n, listing_page([], f"?after={n + 1}" if n + 1 in numbers else None)) for n in range(70_000, 74_000)]
+    new_tables.add(
+        recorded_responses=[(n, f"{SITE}/s?after={n}", 200, None, None, html, 7) for n, html in pages],
+        start_urls=[(f"{SITE}/s?after=70000", "main")],
+        allowed_domains=[("ads.example",)],
+    )
+    sent, download_legs = [], live_crawl.download_legs
+    monkeypatch.setattr(
+        live_crawl, "download_legs", lambda stops, *how: sent.append(stops.count()) or download_legs(stops, *how)
+    )
+    tried = crawl_live_site(spark, str(new_tables), str(output)).select("url_key")
+    assert_same_rows(tried, [(f"{SITE}/robots.txt",), *((f"{SITE}/s?after={n}",) for n in numbers)])
+    assert sent == [1, 1, 2_001, 8_001]
+
+
+def test_the_batches_of_a_round_share_one_search_of_the_recording(spark, new_tables, monkeypatch):
+    queued = [f"{SITE}/{name}" for name in "abcdefghi"]
+    new_tables.add(
+        recorded_responses=[(n, url, 200, None, None, url, 7) for n, url in enumerate(queued)],
+        crawl_requests=[(n, url, "ad", START, START) for n, url in enumerate(queued)],
+        allowed_domains=[("ads.example",)],
+    )
+    calls, assign_stops, append = [], live_crawl.assign_stops, PageStore.append
+    monkeypatch.setattr(live_crawl, "REQUESTS_PER_BATCH", 3)
+    monkeypatch.setattr(live_crawl, "assign_stops", lambda *what: calls.append("search") or assign_stops(*what))
+    monkeypatch.setattr(PageStore, "append", lambda *what: calls.append("store") or append(*what))
+    fetched = fetch_live_pages(spark, str(new_tables), wait_for_robots=False)
+    assert_same_rows(fetched.select("url", "html"), zip(queued, queued))
+    assert calls == ["search", "store", "search", "store", "store", "store"]
+
+
+def test_link_patterns_match_alike_when_they_share_a_compiled_form(spark):
+    key = f"{SITE}/f%C3%BCr/2/s?n=2&page={{}}&q=a%20b"
+    pairs = spark.createDataFrame([(key.format(n), key.format(n + 1)) for n in range(30)], "page string, key string")
+    patterns = [pattern for pattern, in pairs.select(link_pattern("page", "key")).collect()]
+    spellings = ["?n=2&page={}&q=a b", "/für/2/s?page={}&q=a%20b&n=2", "?n={}&page=2&q=a b", "2 ?n=2&page={}&q=a b"]
+    links = [spelling.format(n) + "\n" for spelling in spellings for n in [*range(32), "02", ""]]
+    expected = [pair for pair in product(patterns, links) if re.fullmatch(*pair)]
+    assert len(expected) > 60
+    assert [pair for pair in product(patterns, links) if legs.matches_link(*pair)] == expected
