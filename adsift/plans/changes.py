@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.operators.crawl import Crawl
-from adsift.plans.crawls import open_crawl, start_urls_of
+from adsift.plans.crawls import open_crawls, start_urls_of
 from adsift.profiles import AD_BOARD, SiteProfile
 from adsift.sources.storage import materialize, output_folder
 from adsift.sources.tables import read_table
@@ -38,10 +38,7 @@ def crawl_changes(
     starts = start_urls_of(spark, data_dir, spider, urls=start_urls)
     since = since or _newest_fetch(read_table(spark, data_dir, "page_fetches")) - timedelta(weeks=1)
     cache_dir = str(output_folder(spark, cache_dir, "crawl_changes"))
-    earlier, current = (
-        open_crawl(spark, data_dir, starts, profile, domains=domains, cache_dir=cache_dir, as_of=instant)
-        for instant in (since, None)
-    )
+    earlier, current = open_crawls(spark, data_dir, starts, [since, None], cache_dir, profile, domains)
 
     def ads_of(crawl: Crawl, side: str) -> DataFrame:
         ad = F.struct("link", F.struct(*profile.fields).alias("values"))

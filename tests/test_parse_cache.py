@@ -5,6 +5,7 @@ from datetime import UTC, timedelta
 
 import pytest
 
+from adsift.operators import crawl
 from adsift.plans.changes import crawl_changes
 from adsift.plans.crawls import crawl_ads, crawl_links
 from adsift.plans.stores import compact_page_store
@@ -109,3 +110,17 @@ def test_every_change_has_its_reason(spark, new_tables):
 
 def test_an_empty_log_has_no_changes(spark, new_tables):
     assert crawl_changes(spark, str(new_tables.add(page_fetches=[])), **ONE_SITE).isEmpty()
+
+
+def test_a_fetch_that_both_crawls_share_has_its_links_resolved_once(spark, new_tables, monkeypatch):
+    resolved, with_link_targets = [], crawl.with_link_targets
+    monkeypatch.setattr(crawl, "with_link_targets", lambda read: resolved.append(read) or with_link_targets(read))
+    versions = [fetch(n, f"{SITE}/ad", ad_page(f"Seller {n}", None, "1"), at=minutes(n // 2)) for n in range(1, 8)]
+    new_tables.add(page_fetches=[fetch(0, f"{SITE}/", listing_page(["ad"]), at=START), *versions])
+    changes = crawl_changes(spark, str(new_tables), minutes(1), **ONE_SITE)
+    assert_same_rows(changes.select("change_kind", "old_name", "name"), [("changed", "Seller 3", "Seller 7")])
+    assert sorted(row.fetch_id for read in resolved for row in read.collect()) == [0, 3, 7]
+
+
+def test_changes_among_copies_and_odd_rows_need_no_broadcast(spark, odd_tables, like_a_cluster):
+    assert_same_rows(crawl_changes(spark, str(odd_tables), START), plain_changes(odd_tables, START))
