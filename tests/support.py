@@ -116,9 +116,13 @@ def physical_plan(frame):
 
 def shuffled_rows(spark, jobs):
     """How many rows these Spark jobs wrote to shuffles."""
-    context = spark.sparkContext
-    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    tracker, store, written = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore(), {}
+    for job in jobs:
+        # In a long session Spark soon forgets the stages that it skipped. All those that ran must still be known.
+        known = [store.lastStageAttempt(n) for n in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(n)]
+        assert sum(stage.status().name() == "COMPLETE" for stage in known) >= store.job(job).numCompletedStages()
+        written |= {stage.stageId(): stage.shuffleWriteRecords() for stage in known}
+    return sum(written.values())
 
 
 @contextmanager
