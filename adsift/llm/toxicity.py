@@ -17,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from adsift.functions.expressions import required
 from adsift.llm.batches import (
     LEAST_TASK_BYTES,
     MIXER,
@@ -139,15 +140,13 @@ class ToxicityModel:
         grams = materialize(corpus_grams(docs))
         examples = with_restored(_examples(docs, labels, max_examples), grams, "text")
         examples = materialize(examples.select("doc_id", "toxic", "text"))
-        evidence = materialize(_first_settings(examples))
-        examples_read = examples.join(evidence, ["doc_id", "toxic"])
-        weight = F.size(F.split("counted", " ")) / F.size(F.array_distinct(F.split("text", " ")))
-        weighed = materialize(examples_read.withColumn("weight", weight))
+        weight = F.size(F.split("counted", " ")) / F.size(F.split("words", " "))
+        weighed = materialize(_first_settings(examples).withColumn("weight", weight))
         lexicon = _lexicon(weighed)
         describe = PerWorker(lambda: partial(_example_features, lexicon))
-        features = map_batches(describe, F.struct("text", "toxic", "counted"), "array<double>")
+        features = map_batches(describe, F.struct("words", "toxic", "counted"), "array<double>")
         described = weighed.select("toxic", "weight", features).toArrow()
-        release(examples, evidence, weighed)
+        release(examples, weighed)
         toxic, weights, features = (values.to_pylist() for values in described.columns)
         features = np.array([*features, *lexicon.features(pa.array([""]))])
         weights = np.append(np.array(weights) * len(weights) / (sum(weights) or 1), 1)
@@ -189,14 +188,24 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _first_settings(examples: DataFrame) -> DataFrame:
-    """Per example the words ``counted`` for it: those that no earlier one has in the same setting.
+    """Per example its distinct ``words``, and those ``counted`` for it: that no earlier one has in the same setting.
 
-    Clean examples go first, since a passage that one of them has does not make a text toxic.
+    Clean examples go first, since a passage that one of them has does not make a text toxic. An example for which no
+    word counts has no row. Most settings occur once, so only the repeats are sent back to their examples. A setting
+    has at most one row per example, which bounds its window.
     """
-    settings = examples.mapInArrow(_word_settings, "setting bigint, toxic boolean, doc_id bigint, word string")
-    owner = [F.min(F.when(F.col("toxic") == label, F.col("doc_id"))) for label in (False, True)]
-    firsts = settings.groupBy("setting", "word").agg(F.min("toxic").alias("toxic"), F.coalesce(*owner).alias("doc_id"))
-    return firsts.groupBy("doc_id", "toxic").agg(F.array_join(F.collect_list("word"), " ").alias("counted"))
+    settings = examples.mapInArrow(_word_settings, "toxic boolean, doc_id bigint, word string, setting bigint")
+    turn = F.row_number().over(Window.partitionBy("setting", "word").orderBy("toxic", "doc_id"))
+    repeats = settings.withColumn("turn", turn).where(F.col("turn") > 1)
+    repeats = repeats.groupBy("doc_id", "toxic").agg(F.collect_list("word").alias("repeated"))
+    words = F.array_join(F.array_distinct(F.split("text", " ")), " ").alias("words")
+    firsts = F.array_except(F.array_remove(F.split("words", " "), ""), F.coalesce("repeated", F.array()))
+    return (
+        examples.select("doc_id", "toxic", words)
+        .join(repeats, ["doc_id", "toxic"], "left")
+        .withColumn("counted", required(F.nullif(F.array_join(firsts, " "), F.lit(""))))
+        .drop("repeated")
+    )
 
 
 def _word_settings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,8 +223,8 @@ def _word_settings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for distance in range(-_SETTING, _SETTING + 1):
             settings = (settings + hashes[places[firsts] + distance]) * MIXER
         example = batch.select(["toxic", "doc_id"]).take(text_no[firsts])
-        columns = [settings.view(np.int64), *example.columns, words.vocabulary.take(words.codes[firsts])]
-        yield pa.record_batch(columns, ["setting", "toxic", "doc_id", "word"])
+        columns = [*example.columns, words.vocabulary.take(words.codes[firsts]), settings.view(np.int64)]
+        yield pa.record_batch(columns, ["toxic", "doc_id", "word", "setting"])
 
 
 def _lexicon(examples: DataFrame) -> Lexicon:
@@ -226,7 +235,10 @@ def _lexicon(examples: DataFrame) -> Lexicon:
     by_word = examples.select("toxic", F.explode(F.split("counted", " ")).alias("word")).groupBy("word").agg(*tallies)
     ended = F.concat("word", F.lit(" "))
     stem = F.explode(F.array_distinct(F.array(*[F.left(ended, F.lit(length)) for length in STEM_LENGTHS])))
-    counts = by_word.withColumn("stem", stem).groupBy("stem").sum("toxic", "clean").toDF("stem", "toxic", "clean")
+    recurs = F.col("toxic") > 1
+    # No other word adds to a stem that is a whole word, so a rare one can be dropped before the shuffle.
+    by_stem = by_word.withColumn("stem", stem).where(recurs | ~F.col("stem").endswith(" ")).groupBy("stem")
+    counts = by_stem.sum("toxic", "clean").toDF("stem", "toxic", "clean")
     odds_ratio = (F.col("toxic") / share + _PRIOR_WORDS) / (F.col("clean") / (1 - share) + _PRIOR_WORDS)
-    stems, toxic, clean = counts.where((F.col("toxic") > 1) & (odds_ratio > _LEAST_ODDS_RATIO)).toArrow().columns
+    stems, toxic, clean = counts.where(recurs & (odds_ratio > _LEAST_ODDS_RATIO)).toArrow().columns
     return Lexicon(stems.combine_chunks(), toxic.to_numpy(), clean.to_numpy(), share)

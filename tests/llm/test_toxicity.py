@@ -12,13 +12,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from adsift.llm import deobfuscation
+from adsift.llm import deobfuscation, toxicity
 from adsift.llm.deobfuscation import CharacterModel, Restorer
 from adsift.llm.language import language_report
 from adsift.llm.learning import MASKS, held_out, word_grams
 from adsift.llm.toxicity import STEM_LENGTHS, Lexicon, ToxicityModel, drop_toxic, toxicity_report
 from tests.llm.corpora import documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, spark_jobs, stages_of
 
 DISGUISES = {
     "1d10t": "idiot",
@@ -137,6 +137,33 @@ def test_words_that_accompany_a_copied_insult_stay_harmless(spark):
     assert_same_rows(kept.select("doc_id"), [(1,)])
 
 
+def test_a_word_counts_for_the_first_example_with_its_setting(spark, like_a_cluster):
+    rows = [(1, True, "a b c d e f"), (2, False, "a b c d e g"), (3, False, "a b c d e g"), (2, True, " x  a x ")]
+    examples = spark.createDataFrame([*rows, (4, True, ""), (5, False, " ")], "doc_id long, toxic boolean, text string")
+    counted = toxicity._first_settings(examples).select("doc_id", "toxic", F.sort_array(F.split("counted", " ")))
+    assert_same_rows(counted, [(1, True, [*"def"]), (2, False, [*"abcdeg"]), (2, True, [*"ax"])])
+
+
+def test_null_and_repeated_rows_add_no_evidence(spark):
+    rows = [(1, "you oaf dolts"), (1, "an oaf"), *[(2, "oaf dolted")] * 2, (3, "fine oafs"), (4, None), (5, "")]
+    labels = [(1, 1), (1, 1), (2, 1), (3, 0), (3, None), (4, 1), (5, 1), (6, 1), (None, 1)]
+    docs = documents(spark, [*rows, (None, "what oaf")])
+    lexicon = ToxicityModel.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).lexicon
+    stems = zip(lexicon.stems.to_pylist(), lexicon.toxic, lexicon.clean)
+    assert_same_rows(stems, [("oaf ", 2, 0), ("dol", 2, 0), ("dolt", 2, 0)])
+    assert lexicon.toxic_share == pytest.approx(3 / 5)
+
+
+def test_words_in_new_settings_are_not_shuffled_back(spark, like_a_cluster):
+    chance, vocabulary = random.Random(8), ["".join(letters) for letters in product("bdk", "aeo", "lmn", "iu", "st")]
+    docs = documents(spark, [(n, " ".join(chance.sample(vocabulary, 100))) for n in range(500)])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(500)], "doc_id long, toxic int")
+    with spark_jobs(spark) as jobs:
+        ToxicityModel.fit(docs, labels)
+    bytes_per_word = sum(stage.shuffleWriteBytes() for stage in stages_of(spark, jobs)) / (500 * 100)
+    assert bytes_per_word < 30
+
+
 def test_an_example_is_no_evidence_for_itself():
     stems, texts = pa.array(["dolt ", "oaf"]), pa.array(["oafish oafs dolt dolt dolts", "oaf and"])
     lexicon = Lexicon(stems, np.array([2, 9]), np.array([0, 1]), toxic_share=0.5)

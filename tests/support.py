@@ -114,15 +114,20 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(spark, jobs):
-    """How many rows these Spark jobs wrote to shuffles."""
-    tracker, store, written = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore(), {}
+def stages_of(spark, jobs):
+    """The metrics of each stage of these Spark jobs."""
+    tracker, store, stages = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore(), {}
     for job in jobs:
         # In a long session Spark soon forgets the stages that it skipped. All those that ran must still be known.
         known = [store.lastStageAttempt(n) for n in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(n)]
         assert sum(stage.status().name() == "COMPLETE" for stage in known) >= store.job(job).numCompletedStages()
-        written |= {stage.stageId(): stage.shuffleWriteRecords() for stage in known}
-    return sum(written.values())
+        stages |= {stage.stageId(): stage for stage in known}
+    return list(stages.values())
+
+
+def shuffled_rows(spark, jobs):
+    """How many rows these Spark jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, jobs))
 
 
 @contextmanager
