@@ -75,16 +75,14 @@ def compact_page_store(
     # Listed first, so that a file which arrives just now is at worst read again.
     log = FetchLog(spark, f"{data_dir}/page_fetches.parquet")
     output = output_folder(spark, output_dir, "compact_page_store")
-    store, rejected, has_no_key = HostStore(spark, output / "store"), output / "rejected", F.isnull(url_key("url"))
+    store, rejected = HostStore(spark, output / "store"), output / "rejected"
     # The store notes the files, so it is committed last: after a stop they are still new.
     if not (incremental and store.has_ledger()):
         fetches = read_table(spark, data_dir, "page_fetches")
-        publish_table(fetches.where(has_no_key).distinct(), rejected)
-        store.replace(fetches, log.files, buckets)
+        store.replace(fetches, log.files, buckets, lambda rows: publish_table(rows, rejected))
     elif fetches := log.read(arrived := log.files_beyond(store.log_files())):
         set_aside = spark.read.schema(PAGE_FETCHES).parquet(*Export(rejected).files())
-        publish_table(set_aside.union(fetches.where(has_no_key).select(set_aside.columns)).distinct(), rejected)
-        store.extend(fetches, arrived, buckets)
+        store.extend(fetches, arrived, buckets, lambda rows: publish_table(set_aside.union(rows).distinct(), rejected))
     digest = F.sha2("html", 256).alias("html_sha256")
     columns = ["fetch_id", "url_key", "url_host", "status", digest, "first_fetched_at", "fetched_at", "fetches"]
     return store.versions().select(columns)

@@ -130,6 +130,11 @@ def shuffled_rows(spark, jobs):
     return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, jobs))
 
 
+def scanned_rows(spark, jobs):
+    """How many rows these Spark jobs read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, jobs))
+
+
 @contextmanager
 def spark_jobs(spark):
     """Yields a list that holds, after the block, the ids of the Spark jobs that ran in it."""

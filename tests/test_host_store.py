@@ -16,7 +16,7 @@ from adsift.sources.host_store import HostStore
 from adsift.sources.storage import Folder
 from tests.brute_force import urls
 from tests.odd_rows import SITE, ad_page, fetch, listing_page, minutes
-from tests.support import Tables, assert_same_rows, physical_plan, rows_of
+from tests.support import Tables, assert_same_rows, physical_plan, rows_of, scanned_rows, spark_jobs
 
 HOSTS = [f"site{n}.example" for n in range(12)]
 ADS = 5
@@ -70,6 +70,28 @@ def test_a_return_to_earlier_content_is_a_new_version(spark, new_tables, output)
     assert_same_rows(stored.select(stored.columns[:9]), [fetches[n] for n, _, _ in runs])
 
 
+def test_fetches_without_a_key_are_set_aside_whole_and_once(spark, new_tables, output):
+    junk = [fetch(1, "junk", "x"), fetch(1, "junk", "y"), fetch(2, None), fetch(None, "", "", status=None)]
+    new_tables.add(page_fetches=[*junk, fetch(1, SITE, "a"), *junk])
+    assert_same_rows(compact_page_store(spark, str(new_tables), str(output)).select("fetch_id", "fetches"), [(1, 1)])
+    assert_same_rows(output / "rejected", junk)
+    assert [len(row) for row in rows_of(output / "store/ledger")] == [11]
+
+
+def test_compaction_reads_the_log_only_for_digests_and_for_bodies(spark, new_tables, output):
+    new_tables.add(page_fetches=[fetch(1, SITE, "a"), fetch(2, "junk", "b")] * 500)
+    with spark_jobs(spark) as jobs:
+        compact_page_store(spark, str(new_tables), str(output))
+    assert scanned_rows(spark, jobs) // 1_000 == 2
+
+
+def test_compaction_makes_few_passes_over_its_scratch_tables(spark, new_tables, output):
+    new_tables.add(page_fetches=[fetch(n, f"{SITE}/{n}", "a") for n in range(1_000)])
+    with spark_jobs(spark) as jobs:
+        compact_page_store(spark, str(new_tables), str(output))
+    assert scanned_rows(spark, jobs) // 1_000 <= 11
+
+
 def test_the_largest_host_is_written_by_many_tasks(spark, odd_tables, output, like_a_cluster, monkeypatch):
     monkeypatch.setattr(host_store, "SLICE_BYTES", 5_000)
     compact_page_store(spark, str(odd_tables), str(output), buckets=1)

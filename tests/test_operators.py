@@ -3,17 +3,18 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from adsift.operators import graphs
+from adsift.operators import graphs, versions
 from adsift.operators.chains import chain_depths, chain_ends
 from adsift.operators.graphs import connected_components, page_rank, shortest_depths
 from adsift.operators.joins import drop_keys, keep_keys, lookup_join
 from adsift.operators.numbering import with_index_in_group, with_row_index
 from adsift.operators.policy import AllowedDomains
-from adsift.operators.versions import as_of_join
+from adsift.operators.versions import as_of_join, runs_of_equal_state
 from adsift.plans.layouts import cluster_sets
 from adsift.plans.monitoring import peak_overlap
 from adsift.sources.storage import Folder, materialize, materialize_bucketed, release
@@ -192,6 +193,20 @@ def test_as_of_join(table, like_a_cluster, forward):
     assert_same_rows(joined, [(*event, match(*event[:2])) for event in events])
 
 
+@pytest.mark.parametrize("block_rows", [1, 7, 4096])
+def test_runs_of_equal_state_span_any_number_of_blocks(table, like_a_cluster, monkeypatch, block_rows):
+    monkeypatch.setattr(versions, "_BLOCK_ROWS", block_rows)
+    rng = random.Random(5)
+    states = [state for state in rng.choices(["x", "y", None], k=80) for _ in range(rng.choice([1, 1, 2, 5, 40]))]
+    rows = [(rng.choice(["a", "a", "a", "b", None]), state, n) for n, state in enumerate(states)] + [("c", "x", 0)]
+    expected = []
+    for key in ("a", "b", "c", None):
+        runs = [list(run) for _, run in groupby((row for row in rows if row[0] == key), lambda row: row[1])]
+        expected += [(*run[0][:2], run[0][2:], run[-1][2:], len(run), run is runs[-1]) for run in runs]
+    shuffled = table(rng.sample(rows, len(rows)), "k string, state string, n int")
+    assert_same_rows(runs_of_equal_state(shuffled, "k", ["n"], "state"), expected)
+
+
 def test_numbering_across_partitions(table, like_a_cluster):
     values = sorted((min(n % 7, 2), n) for n in range(500))
     rows = table(random.Random(3).sample(values, 500), "g int, n int")
