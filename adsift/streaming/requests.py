stream_request_fetch_match: match a batch without reading it back

Symptom: Matching 430,461 requests and fetches read 2,289,621 rows.
Evidence: Each batch was stored, then scanned four times from the events table and joined to its own URL keys four times, once for every branch of the as-of join.
Fix: Drop a batch's copies once, match it from the cache that already held it, and look up only the events of earlier batches, once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 538 -> 397 s, shuffle 2.42 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.04 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 189 MB; at 6 GB of input CPU 1722 -> 1013 s, shuffle 15.07 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 20.78 -> 18.64 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 536 -> 383 s, shuffle 2.42 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.04 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 189 MB.

@@ -10,7 +10,7 @@ from adsift.operators.pages import with_url_key
 from adsift.operators.policy import AllowedDomains, current_rules, mark_refusal
 from adsift.operators.robots_index import RobotsIndex
 from adsift.operators.versions import as_of_join
-from adsift.sources.storage import materialize, output_folder
+from adsift.sources.storage import materialize, output_folder, release
 from adsift.sources.stored_table import StoredTable
 from adsift.sources.tables import ALL_FILES, ANY_AGE, CRAWL_REQUESTS, PAGE_FETCHES, check_table, read_table
 from adsift.streaming.runner import first_arrivals, for_each_batch
@@ -94,10 +94,13 @@ def stream_request_fetch_match(
     matches = StoredTable(spark, output / "matches", match_schema, _earliest_matches)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        events.upsert(batch.distinct().sortWithinPartitions("slot"), batch_id)
-        matches.upsert(_first_fetches(_around(batch, events.read())), batch_id)
+        # Looked up before the batch is stored, since its own rows are at hand. A replay finds them again, harmlessly.
+        earlier = materialize(_around(batch, events.read()))
+        events.upsert(batch.sortWithinPartitions("slot"), batch_id)
+        matches.upsert(_first_fetches(batch.unionByName(earlier)), batch_id)
+        release(earlier)
 
-    for_each_batch(arrivals, match, output, poll_seconds)
+    for_each_batch(arrivals, match, output, poll_seconds, distinct=True)
     wait_ms = F.floor(F.col("match.wait_micros") / 1000).alias("wait_ms")
     return matches.read().select("request_id", "match.fetch_id", "match.status", wait_ms)
 

@@ -11,6 +11,7 @@ from adsift.sources.storage import Folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ADAPT_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def run_stream(
@@ -33,11 +34,22 @@ def run_stream(
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: Folder, poll_seconds: int | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    output: Folder,
+    poll_seconds: int | None,
+    distinct: bool = False,
 ) -> None:
-    """``run_stream`` with a handler for each non-empty batch, which must ignore a batch id that it has stored."""
+    """``run_stream`` with a handler for each non-empty batch, which must ignore a batch id that it has stored.
+
+    With ``distinct`` the copies within a batch are dropped first, once for all the handler's uses of it.
+    """
 
     def handle_once_computed(batch: DataFrame, batch_id: int) -> None:
+        if distinct:
+            # The session is the stream's own. Without the setting even a tiny batch keeps all shuffle partitions.
+            batch.sparkSession.conf.set(_ADAPT_CACHED, True)
+            batch = batch.distinct()
         # Counting computes all of the batch, which commits the stream's state even if the handler skips it.
         batch.persist()
         try:

@@ -1,6 +1,7 @@
 """The streams give the same result however the rows arrive, also across a stop."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from adsift.sources.storage import materialize
 from adsift.streaming import requests, streams_sql
@@ -120,6 +121,34 @@ def test_waiting_requests_survive_a_stop(run_with_a_stop, odd_tables):
     assert_same_rows(result, odd_tables.sql(streams_sql.STREAM_REQUEST_FETCH_MATCH))
 
 
+def test_a_batch_is_matched_without_reading_it_back(spark, new_tables, monkeypatch):
+    looked_through, scans, around, first_fetches = [], [], requests._around, requests._first_fetches
+    monkeypatch.setattr(requests, "_around", lambda new, old: looked_through.append(old.count()) or around(new, old))
+    monkeypatch.setattr(requests, "_first_fetches", lambda rows: scans.append(rows.inputFiles()) or first_fetches(rows))
+    for n in (1, 2):
+        request = (n, SITE, "ad", minutes(n), minutes(n))
+        new_tables.add(crawl_requests=[request] * 2, page_fetches=[fetch(n, SITE, at=minutes(5 - n))] * 2)
+    result = stream_request_fetch_match(spark, str(new_tables), files_per_batch=1)
+    assert_same_rows(result, [(1, 2, 200, 120_000), (2, 2, 200, 60_000)])
+    assert looked_through == [0, 2]
+    assert not any("/events/" in file for scan in scans for file in scan)
+
+
+def test_odd_rows_are_matched_after_a_stop_between_the_two_tables(spark, new_tables, output, monkeypatch):
+    queued = [(1, SITE), (1, SITE), (2, f"{SITE}/unserved"), (3, None), (4, "junk"), (None, SITE)]
+    fetches = [fetch(None, SITE), fetch(6, None), *[fetch(n, SITE, status=None, at=minutes(60)) for n in (8, 7, 7)]]
+    new_tables.add(crawl_requests=[(*row, "ad", minutes(0), minutes(0)) for row in queued], page_fetches=fetches)
+
+    def stop(_):
+        raise RuntimeError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        patch.setattr(requests, "_first_fetches", stop)
+        stream_request_fetch_match(spark, str(new_tables), str(output))
+    result = stream_request_fetch_match(spark, str(new_tables), str(output))
+    assert_same_rows(result, [(1, 7, None, 3_600_000), (2, None, None, None)])
+
+
 def test_a_late_row_adds_only_its_own_hours_to_the_scan(spark):
     events = materialize(spark.range(1000).selectExpr("'key' AS url_key", "id AS slot"))
     around = requests._around(events.where("slot IN (5, 900)"), events)
